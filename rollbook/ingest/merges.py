@@ -13,7 +13,7 @@ from rollbook.sources.deliveries import FILE_FIELDS, accepted_rows, check_lines,
 from rollbook.sources.records import Source, open_records
 from rollbook.sources.schemas import TABLES
 from rollbook.sources.scratch import materialize, scratch_folder
-from rollbook.sources.stored import Batch, KeyedTable
+from rollbook.sources.stored import Batch, StoredTable
 
 _NOT_DELIVERED = [name for name in TABLES["students"] if name not in FILE_FIELDS["students"]]
 
@@ -42,9 +42,9 @@ def merge_students(spark: SparkSession, source: Source, *, output: str | None =
     return merged.select(*TABLES["students"], action.alias("action"))
 
 
-def stored_students(spark: SparkSession, output: str) -> KeyedTable:
+def stored_students(spark: SparkSession, output: str) -> StoredTable:
     """The merged students. ``line_id`` names the line that a row came from, if any."""
-    return KeyedTable(spark, f"{output}/students", ["student_id"], precedence=["line_id"])
+    return StoredTable(spark, f"{output}/students", key=["student_id"], precedence=["line_id"])
 
 
 def apply_student_lines(lines: DataFrame, output: str) -> None:
@@ -54,7 +54,7 @@ def apply_student_lines(lines: DataFrame, output: str) -> None:
     """
     spark = lines.sparkSession
     checked = materialize(check_lines(lines, "students"))
-    KeyedTable(spark, f"{output}/quarantine", ["line_id"]).upsert(rejected_lines(checked))
+    StoredTable(spark, f"{output}/quarantine", key=["line_id"]).upsert(rejected_lines(checked))
 
     students = stored_students(spark, output)
     accepted = accepted_rows(checked, "students").select("line_id", *FILE_FIELDS["students"])
@@ -87,9 +87,9 @@ def merge_enrollments(
     )
 
 
-def stored_seats(spark: SparkSession, output: str) -> KeyedTable:
+def stored_seats(spark: SparkSession, output: str) -> StoredTable:
     """The current entry of every seat."""
-    return KeyedTable(spark, f"{output}/seats", SEAT, precedence=ENTRY_ORDER)
+    return StoredTable(spark, f"{output}/seats", key=SEAT, precedence=ENTRY_ORDER)
 
 
 def apply_entries(entries: DataFrame, output: str, batch: Batch | None = None) -> None:
@@ -99,6 +99,6 @@ def apply_entries(entries: DataFrame, output: str, batch: Batch | None = None) -
     not be read, and neither the order of batches nor their repetition can change the outcome.
     """
     spark = entries.sparkSession
-    quarantine = KeyedTable(spark, f"{output}/quarantine", ["enrollment_id"])
+    quarantine = StoredTable(spark, f"{output}/quarantine", key=["enrollment_id"])
     quarantine.upsert(entries.where(~has_seat()).distinct(), batch)
     stored_seats(spark, output).upsert(current_entries(entries, "grade_id", "credits"), batch)

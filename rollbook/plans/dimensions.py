@@ -85,12 +85,12 @@ def offering_rows(records: Records, *dimensions: str) -> DataFrame:
 
 def with_matching(rows: DataFrame, records: Records, *dimensions: str) -> DataFrame:
     """Inner-join any rows that carry the needed keys, such as totals per student or offering."""
-    return _join_branches(rows, records, dimensions, "inner")
+    return _join_branches(rows, records, _with_parents(dimensions), "inner")
 
 
 def with_optional(rows: DataFrame, records: Records, *dimensions: str) -> DataFrame:
     """Left-join the dimensions, keeping every row; :func:`matches` tells which were found."""
-    return _join_branches(rows, records, dimensions, "left")
+    return _join_branches(rows, records, _with_parents(dimensions), "left")
 
 
 def matches(*dimensions: str) -> Column:
@@ -105,13 +105,14 @@ def prejoin(records: Records) -> Records:
 
 
 def _join_branches(
-    rows: DataFrame, records: Records, dimensions: Iterable[str], how: str
+    rows: DataFrame, records: Records, wanted: list[str], how: str, parent: str | None = None
 ) -> DataFrame:
-    wanted = _with_parents(dimensions)
-    for root in (name for name in wanted if _DIMENSIONS[name].parent is None):
-        tables = [records[_DIMENSIONS[name].table] for name in wanted if _path(name)[0] == root]
-        branch = broadcast_if_small(_branch(records, root, wanted, how), tables)
-        rows = rows.join(branch, _DIMENSIONS[root].key, how)
+    for name in (name for name in wanted if _DIMENSIONS[name].parent == parent):
+        branch = _branch(records, name, wanted, how)
+        tables = [records[_DIMENSIONS[other].table] for other in wanted if name in _path(other)]
+        if len(tables) > 1:
+            branch = broadcast_if_small(branch, tables)
+        rows = rows.join(branch, _DIMENSIONS[name].key, how)
     return rows
 
 
@@ -122,10 +123,7 @@ def _branch(records: Records, name: str, wanted: list[str], how: str) -> DataFra
         rows = rows.withColumnsRenamed(dimension.renamed)
     if how == "left":
         rows = rows.withColumn(f"has_{name}", F.lit(True))
-    for child in wanted:
-        if _DIMENSIONS[child].parent == name:
-            rows = rows.join(_branch(records, child, wanted, how), _DIMENSIONS[child].key, how)
-    return rows
+    return _join_branches(rows, records, wanted, how, parent=name)
 
 
 def _with_parents(dimensions: Iterable[str]) -> list[str]:

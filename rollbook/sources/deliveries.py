@@ -139,6 +139,9 @@ def _field(place: int) -> Column:
 
 
 def _marked_files(spark: SparkSession, folder: str, text: DataFrame) -> list[str]:
-    root = Folder(spark, folder)
-    names = ("/".join(path.split("/")[-2:]) for path in text.inputFiles())
-    return [name for name in names if root.starts_with(unquote(name), BYTE_ORDER_MARK.encode())]
+    root, mark = Folder(spark, folder), BYTE_ORDER_MARK.encode()
+    return [
+        f"{int(delivery)}/{name}"
+        for *_, delivery, name in (path.split("/") for path in text.inputFiles())
+        if root.starts_with(f"{delivery}/{unquote(name)}", mark)
+    ]

@@ -31,6 +31,10 @@ class Records:
     def __getitem__(self, table: str) -> DataFrame:
         return self._open_table(table)
 
+    def replacing(self, **frames: DataFrame) -> Records:
+        """Return the same records with some tables swapped for the given DataFrames."""
+        return Records(lambda table: frames[table] if table in frames else self[table])
+
     @classmethod
     def from_folder(cls, spark: SparkSession, folder: str | os.PathLike) -> Records:
         """Read ``<folder>/<table>.parquet``, a file or a folder, with the declared schema."""

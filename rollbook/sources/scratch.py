@@ -4,14 +4,18 @@ from __future__ import annotations
 
 import re
 import tempfile
+import uuid
 from typing import Any
+from weakref import WeakKeyDictionary
 
+from pyspark import SparkContext
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from rollbook.sources.folders import Folder
 
 _LOCAL_MASTER = re.compile(r"local(\[.*\])?")
+_homes: WeakKeyDictionary[SparkContext, str] = WeakKeyDictionary()
 
 
 def shared_root(spark: SparkSession) -> str:
@@ -25,8 +29,11 @@ def shared_root(spark: SparkSession) -> str:
 
 
 def scratch_folder(spark: SparkSession, label: str) -> str:
-    """Create a new shared folder that lasts until the application exits."""
-    return Folder(spark, shared_root(spark)).make_temporary(f"rollbook-{label}")
+    """Name a new shared folder, whose contents last until the application exits."""
+    context = spark.sparkContext
+    if context not in _homes:
+        _homes[context] = Folder(spark, shared_root(spark)).make_temporary("rollbook")
+    return f"{_homes[context]}/{label}-{uuid.uuid4().hex}"
 
 
 def materialize(rows: DataFrame) -> DataFrame:
@@ -37,7 +44,7 @@ def materialize(rows: DataFrame) -> DataFrame:
     """
     spark = rows.sparkSession
     path = f"{scratch_folder(spark, 'step')}/rows"
-    rows.write.parquet(path)
+    rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false").parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
 
 

@@ -33,21 +33,30 @@ class Batch(NamedTuple):
 
 
 class StoredTable:
-    """A table in a folder, with one writer at a time."""
+    """A table in a folder, with one writer at a time. Reading needs only the path.
+
+    A table with a ``key`` takes upserts, which append and so cost only as much as their batch.
+    Reading keeps each key's row with the greatest ``precedence`` columns, and among equals the one
+    written last. Beyond ``max_commits`` appends, the recent ones are folded into one.
+    """
 
     def __init__(
         self,
         spark: SparkSession,
         path: str | os.PathLike,
         *,
+        key: Sequence[str] = (),
+        precedence: Sequence[str] = (),
         partition_by: Sequence[str] = (),
         file_format: FileFormat = PARQUET,
+        max_commits: int = 16,
     ):
         self._spark = spark
         self._folder = Folder(spark, path)
         self._manifest = Manifest(spark, self._folder / "_manifest")
-        self._partition_by = list(partition_by)
-        self._format = file_format
+        self._layout = {"format": file_format.name, "key": [*key], "precedence": [*precedence]}
+        self._partition_by = partition_by
+        self._max_commits = max_commits
 
     def exists(self) -> bool:
         return bool(self._state())
@@ -55,9 +64,18 @@ class StoredTable:
     def has_applied(self, batch: Batch) -> bool:
         return _is_applied(self._state(), batch)
 
-    def read(self) -> DataFrame:
-        """Return the current rows, with the schema they were written with."""
-        return self._scan(self._state()).drop(_COMMIT)
+    def read(self, matching: DataFrame | None = None) -> DataFrame:
+        """Return the current rows, or those that agree with ``matching`` on its (key) columns."""
+        state = self._state()
+        if not state:
+            raise FileNotFoundError(f"no table has been stored in {self._folder.path}")
+        rows = self._scan(state, state["folders"])
+        if matching is not None:
+            rows = rows.join(matching, matching.columns, "left_semi").select(rows.columns)
+        if state["key"]:
+            rows = _resolve(rows, state) if len(state["folders"]) > 1 else rows
+            rows = rows.where(~F.col(_REMOVED))
+        return rows.drop(_COMMIT, _REMOVED)
 
     def current_folders(self) -> list[str]:
         """List the folders that hold the current rows."""
@@ -70,11 +88,7 @@ class StoredTable:
 
     def replace(self, rows: DataFrame, batch: Batch | None = None) -> None:
         """Make ``rows`` the whole table."""
-        self._commit(rows, batch, lambda current, written: written)
-
-    def append(self, rows: DataFrame, batch: Batch | None = None) -> None:
-        """Add ``rows`` to the table."""
-        self._commit(rows, batch, lambda current, written: current + written)
+        self._commit(rows, batch, keeps=lambda folder: False)
 
     def replace_partitions(
         self, rows: DataFrame, partitions: Iterable[Sequence], batch: Batch | None = None
@@ -84,54 +98,65 @@ class StoredTable:
             tuple(_NULL_PARTITION if value in (None, "") else str(value) for value in values)
             for values in partitions
         }
+        self._commit(rows, batch, keeps=lambda folder: _partition_values(folder) not in replaced)
 
-        def swap(current: list[str], written: list[str]) -> list[str]:
-            return [name for name in current if _partition_values(name) not in replaced] + written
-
-        self._commit(rows, batch, swap)
+    def append(self, rows: DataFrame, batch: Batch | None = None) -> None:
+        """Add ``rows`` to the table."""
+        state = self._commit(rows, batch, keeps=lambda folder: True)
+        if len(state["folders"]) > self._max_commits and not self._partition_by:
+            self._fold_recent(state)
 
-    def _commit(
-        self,
-        rows: DataFrame,
-        batch: Batch | None,
-        next_folders: Callable[[list[str], list[str]], list[str]],
+    def upsert(
+        self, rows: DataFrame, batch: Batch | None = None, *, remove_if: Column | None = None
     ) -> None:
+        """Store ``rows``, one per key. A row that meets ``remove_if`` takes its key out instead."""
+        if not self._layout["key"]:
+            raise ValueError("only a table opened with a key takes upserts")
+        removed = F.lit(False) if remove_if is None else remove_if.eqNullSafe(True)
+        self.append(rows.withColumn(_REMOVED, removed), batch)
+
+    def _fold_recent(self, state: dict) -> None:
+        """Leave alone each commit that outweighs all later ones, so history is rarely rewritten."""
+        recent = list(state["folders"])
+        sizes = {name: self._folder.size_of(name) for name in recent}
+        while len(recent) > 2 and sizes[recent[0]] > sum(sizes[name] for name in recent[1:]):
+            del recent[0]
+        rows = self._scan(state, recent)
+        if state["key"]:
+            rows = _resolve(rows, state)
+        self._commit(rows.drop(_COMMIT), None, keeps=lambda folder: folder not in recent)
+
+    def _commit(self, rows: DataFrame, batch: Batch | None, keeps: Callable[[str], bool]) -> dict:
         revision, state = self._manifest.load()
-        applied = state.get("applied", {})
-        if batch:
-            if _is_applied(state, batch):
-                return
-            applied[batch.feed] = batch.number
-        written = self._write_files(rows)
-        self._manifest.save(
-            revision + 1,
-            {
-                "format": self._format.name,
-                "schema": rows.schema.toNullable().jsonValue(),
-                "folders": next_folders(state.get("folders", []), written),
-                "applied": applied,
-            },
-        )
+        if batch and _is_applied(state, batch):
+            return state
+        state = {
+            **self._layout,
+            "schema": rows.schema.toNullable().jsonValue(),
+            "folders": [*filter(keeps, state.get("folders", [])), *self._write_files(rows)],
+            "applied": state.get("applied", {}) | ({batch.feed: batch.number} if batch else {}),
+        }
+        self._manifest.save(revision + 1, state)
+        return state
 
     def _write_files(self, rows: DataFrame) -> list[str]:
         number = 1 + max((int(name.partition("=")[2]) for name in self._commits()), default=0)
         folders = [f"{_COMMIT}={number}"]
-        writer = rows.write.format(self._format.name).options(**self._format.write_options)
+        file_format = FORMATS[self._layout["format"]]
+        writer = rows.write.format(file_format.name).options(**file_format.write_options)
         writer.partitionBy(*self._partition_by).save(self._folder / folders[0])
         for _ in self._partition_by:
             folders = [f"{top}/{name}" for top in folders for name in self._folder.names(top)]
         return folders
 
-    def _scan(self, state: dict) -> DataFrame:
-        if not state:
-            raise FileNotFoundError(f"no table has been stored in {self._folder.path}")
+    def _scan(self, state: dict, folders: list[str]) -> DataFrame:
         schema = StructType.fromJson(state["schema"]).add(_COMMIT, "long")
-        if not state["folders"]:
+        if not folders:
             return self._spark.createDataFrame([], schema).limit(0)
         file_format = FORMATS[state["format"]]
         reader = self._spark.read.format(file_format.name).schema(schema)
         reader = reader.options(basePath=self._folder.path, **file_format.read_options)
-        return reader.load([self._folder / name for name in state["folders"]]).select(schema.names)
+        return reader.load([self._folder / name for name in folders]).select(schema.names)
 
     def _state(self) -> dict:
         return self._manifest.load()[1]
@@ -140,51 +165,6 @@ class StoredTable:
         return [name for name in self._folder.names() if name.startswith(f"{_COMMIT}=")]
 
 
-class KeyedTable(StoredTable):
-    """A stored table with one row per key, whose upserts cost only as much as their batch.
-
-    An upsert appends. Reading keeps each key's row with the greatest ``precedence`` columns, and
-    among equals the one written last. Every ``compact_after`` upserts that outcome is written back.
-    """
-
-    def __init__(
-        self,
-        spark: SparkSession,
-        path: str | os.PathLike,
-        key: Sequence[str],
-        *,
-        precedence: Sequence[str] = (),
-        compact_after: int = 16,
-    ):
-        super().__init__(spark, path)
-        self._key = list(key)
-        self._precedence = list(precedence)
-        self._compact_after = compact_after
-
-    def read(self, matching: DataFrame | None = None) -> DataFrame:
-        """Return the current rows, or those that agree with ``matching`` on its key columns."""
-        state = self._state()
-        rows = self._scan(state)
-        if matching is not None:
-            rows = rows.join(matching, matching.columns, "left_semi").select(rows.columns)
-        if len(state["folders"]) > 1:
-            rows = latest_rows(rows, self._key, [*self._precedence, _COMMIT])
-        return rows.where(~F.col(_REMOVED)).drop(_COMMIT, _REMOVED)
-
-    def upsert(
-        self, rows: DataFrame, batch: Batch | None = None, *, remove_if: Column | None = None
-    ) -> None:
-        """Store ``rows``, one per key. A row that meets ``remove_if`` takes its key out instead."""
-        removed = F.lit(False) if remove_if is None else remove_if.eqNullSafe(True)
-        self.append(rows.withColumn(_REMOVED, removed), batch)
-        if len(self.current_folders()) > self._compact_after:
-            self.compact()
-
-    def compact(self) -> None:
-        """Rewrite the current rows as one commit, which then reads without a shuffle."""
-        self.replace(self.read().withColumn(_REMOVED, F.lit(False)))
-
-
 def store(
     rows: DataFrame,
     path: str | os.PathLike,
@@ -197,6 +177,10 @@ def store(
     return table.read()
 
 
+def _resolve(rows: DataFrame, state: dict) -> DataFrame:
+    return latest_rows(rows, state["key"], [*state["precedence"], _COMMIT])
+
+
 def _is_applied(state: dict, batch: Batch) -> bool:
     return batch.number <= state.get("applied", {}).get(batch.feed, -1)
 

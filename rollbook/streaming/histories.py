@@ -11,7 +11,7 @@ from rollbook.plans.seats import ENTRY_ORDER, SEAT
 from rollbook.sources.deliveries import accepted_rows, check_lines, rejected_lines
 from rollbook.sources.records import Source, open_records
 from rollbook.sources.scratch import materialize, scratch_folder
-from rollbook.sources.stored import Batch, KeyedTable, StoredTable
+from rollbook.sources.stored import Batch, StoredTable
 from rollbook.streaming.feed import follow
 
 _DETAILS = ("first_name", "middle_name", "last_name", "campus_id")
@@ -27,9 +27,9 @@ def stream_student_deliveries(
     """
     records = open_records(spark, source)
     output = output or scratch_folder(spark, "student-history")
-    quarantine = KeyedTable(spark, f"{output}/quarantine", ["line_id"])
+    quarantine = StoredTable(spark, f"{output}/quarantine", key=["line_id"])
     lines = StoredTable(spark, f"{output}/lines")
-    history = KeyedTable(spark, f"{output}/history", ["student_id", "version"])
+    history = StoredTable(spark, f"{output}/history", key=["student_id", "version"])
 
     def update(arrived: DataFrame, batch: Batch) -> None:
         checked = materialize(check_lines(arrived, "students"))
@@ -55,7 +55,7 @@ def stream_grade_changes(
     records = open_records(spark, source)
     output = output or scratch_folder(spark, "grade-changes")
     entries = StoredTable(spark, f"{output}/entries")
-    changes = KeyedTable(spark, f"{output}/changes", ["enrollment_id"])
+    changes = StoredTable(spark, f"{output}/changes", key=["enrollment_id"])
 
     def update(arrived: DataFrame, batch: Batch) -> None:
         finished = arrived.select(*SEAT, *ENTRY_ORDER, "grade_id").dropna().where(is_finished())

@@ -11,7 +11,7 @@ from rollbook.plans.seats import ENTRY_ORDER, SEAT, current_entries, has_seat
 from rollbook.policy import BREAK_EVEN_STUDENTS, GRADE_DEADLINE_DAYS
 from rollbook.sources.records import Source, open_records
 from rollbook.sources.scratch import materialize, scratch_folder
-from rollbook.sources.stored import Batch, KeyedTable, StoredTable
+from rollbook.sources.stored import Batch, StoredTable
 from rollbook.streaming.feed import follow
 
 
@@ -26,7 +26,7 @@ def stream_break_even_monitor(
     records = open_records(spark, source)
     output = output or scratch_folder(spark, "break-even")
     seats = StoredTable(spark, f"{output}/seats")
-    headcounts = KeyedTable(spark, f"{output}/headcounts", ["offering_id"])
+    headcounts = StoredTable(spark, f"{output}/headcounts", key=["offering_id"])
 
     def update(arrived: DataFrame, batch: Batch) -> None:
         seen = arrived.where(has_seat()).groupBy(*SEAT).agg(F.min("recorded_at").alias("moment"))
@@ -53,8 +53,8 @@ def stream_probation_watch(
     """
     records = open_records(spark, source)
     output = output or scratch_folder(spark, "probation-watch")
-    seats = KeyedTable(spark, f"{output}/seats", SEAT, precedence=ENTRY_ORDER)
-    watch_list = KeyedTable(spark, f"{output}/watch_list", ["student_id"])
+    seats = StoredTable(spark, f"{output}/seats", key=SEAT, precedence=ENTRY_ORDER)
+    watch_list = StoredTable(spark, f"{output}/watch_list", key=["student_id"])
 
     def update(arrived: DataFrame, batch: Batch) -> None:
         entries = with_matching(arrived, records, "grade")
@@ -83,7 +83,7 @@ def stream_daily_grade_postings(
     records = open_records(spark, source)
     output = output or scratch_folder(spark, "grade-postings")
     day, counts = ["department_id", "posting_date"], ["posted", "failing", "overdue"]
-    postings = KeyedTable(spark, f"{output}/postings", day)
+    postings = StoredTable(spark, f"{output}/postings", key=day)
 
     def update(arrived: DataFrame, batch: Batch) -> None:
         per_offering = (
