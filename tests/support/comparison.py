@@ -21,7 +21,7 @@ def run_sql(sql: str, folder: str | Path) -> pa.Table:
             if path.exists():
                 files = path / "*.parquet" if path.is_dir() else path
                 database.execute(f"CREATE VIEW {table} AS FROM read_parquet('{files}')")
-        return database.execute(sql).to_arrow_table()
+        return database.sql(sql).to_arrow_table()
 
 
 def assert_matches_sql(result: DataFrame, sql: str, folder: str | Path) -> None:
