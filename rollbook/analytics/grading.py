@@ -85,7 +85,8 @@ def hardest_courses(
     before the shuffle, so a department's courses are never gathered in one.
     """
     records = open_records(spark, source)
-    hardest_first = Window.partitionBy("department_id", "year").orderBy(
+    league = ("department_id", "year")
+    hardest_first = Window.partitionBy(*league).orderBy(
         F.desc("fail_percent"), F.desc("graded_rows"), "course_id"
     )
     keys = ["teaching_department_id", "year", "course_id"]
@@ -97,9 +98,7 @@ def hardest_courses(
         .withColumn("fail_percent", percent("fail_count", "graded_rows"))
         .withColumn("place", F.row_number().over(hardest_first))
         .where(F.col("place") <= places)
-        .select(
-            "department_id", "year", "place", "course_id", "graded_rows", "fail_count", "fail_percent"
-        )
+        .select(*league, "place", "course_id", "graded_rows", "fail_count", "fail_percent")
     )
 
 
@@ -152,7 +151,9 @@ def adjusted_course_grades(
     )
 
 
-def approx_gpa_percentiles(spark: SparkSession, source: Source, *, accuracy: int = 2000) -> DataFrame:
+def approx_gpa_percentiles(
+    spark: SparkSession, source: Source, *, accuracy: int = 2000
+) -> DataFrame:
     """Estimate the spread of semester GPAs in each program, for honors and warning cutoffs.
 
     Each figure is an actual GPA whose rank is within ``1 / accuracy`` of the wanted one. It comes

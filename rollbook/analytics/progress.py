@@ -81,10 +81,11 @@ def study_breaks(spark: SparkSession, source: Source) -> DataFrame:
     """
     records = open_records(spark, source)
     regular = student_semesters(records).where(F.col("semester").isin("Spring", "Fall"))
+    number = 2 * F.col("year").cast("bigint") + (F.col("semester") == "Fall").cast("int")
     in_order = Window.partitionBy("student_id").orderBy("number")
     return (
         with_matching(regular, records, "student")
-        .withColumn("number", 2 * F.col("year").cast("long") + (F.col("semester") == "Fall").cast("int"))
+        .withColumn("number", number)
         .withColumn("next", F.lead(F.struct("number", *SEMESTER, "gpa")).over(in_order))
         .select(
             "student_id",

@@ -8,7 +8,8 @@ WITH attempts AS (
     JOIN courses USING (course_id)
     WHERE quality_point IS NOT NULL
     QUALIFY row_number() OVER (
-        PARTITION BY student_id, offering_id ORDER BY recorded_at DESC NULLS LAST, enrollment_id DESC
+        PARTITION BY student_id, offering_id
+        ORDER BY recorded_at DESC NULLS LAST, enrollment_id DESC
     ) = 1
 ),
 tries AS (

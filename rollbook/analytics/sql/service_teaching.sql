@@ -6,7 +6,8 @@ SELECT
     count(*) AS enrollment_rows,
     count(DISTINCT student_id) AS student_count,
     CAST(sum(credits) AS BIGINT) AS credit_hours,
-    100 * count(*) / sum(count(*)) OVER (PARTITION BY teaching.department_id) AS percent_of_teaching,
+    100 * count(*) / sum(count(*)) OVER (PARTITION BY teaching.department_id)
+        AS percent_of_teaching,
     100 * count(*) / sum(count(*)) OVER () AS percent_of_all
 FROM enrollments
 JOIN offerings USING (offering_id)

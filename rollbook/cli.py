@@ -46,7 +46,8 @@ def main(argv: Sequence[str] | None = None) -> None:
 
 def job_arguments(job: Job, assignments: Sequence[str]) -> dict[str, Any]:
     """Turn ``name=value`` texts into a job's keyword arguments, typed like their defaults."""
-    defaults = {name: value for name, value in (job.__kwdefaults__ or {}).items() if name != "output"}
+    defaults = dict(job.__kwdefaults__ or {})
+    defaults.pop("output", None)
     bundle = defaults.pop("parameters", None)
     bundled = dataclasses.asdict(bundle) if bundle else {}
     values = _parse_assignments(assignments, defaults | bundled)
@@ -67,9 +68,7 @@ def _parser() -> argparse.ArgumentParser:
     tables.add_argument("--database", help="catalog database that holds the tables")
     run.add_argument("--deliveries", help="read extract_lines from <folder>/<number>/<table>.csv")
     run.add_argument("--output", help="folder to store the result in; without it, show a preview")
-    run.add_argument(
-        "--format", choices=FORMATS, default="parquet", help="for jobs without a layout of their own"
-    )
+    run.add_argument("--format", choices=FORMATS, default="parquet", help="unless the job has one")
     run.add_argument(
         "--set",
         action="append",

@@ -26,6 +26,7 @@ def course_sequence_outcomes(
     graded try at each course is used, and the earlier course must end before the later one starts.
     """
     records = open_records(spark, source)
+    track = ("student_id", "subject_id")
     # Inverting the id makes the newest entry win among those of the earliest term.
     precedence = F.struct("start_date", F.bitwise_not("enrollment_id"))
     outcome = F.struct("start_date", "end_date", is_pass().alias("passed"))
@@ -33,15 +34,15 @@ def course_sequence_outcomes(
         enrollment_rows(records, "grade", "term", "subject", "student")
         .where(is_graded())
         .dropna(subset=["start_date", "end_date"])
-        .groupBy("student_id", "subject_id", "course_id")
+        .groupBy(*track, "course_id")
         .agg(F.min_by(outcome, precedence).alias("first"))
-        .select("student_id", "subject_id", "course_id", "first.*")
+        .select(*track, "course_id", "first.*")
     )
     earlier, later = F.col("course_id_a"), F.col("course_id_b")
     follows = (earlier != later) & (F.col("end_date_a") < F.col("start_date_b"))
     prepared, passed = F.col("passed_a"), F.col("passed_b")
     return (
-        frequent_pairs(first_tries, ["student_id", "subject_id"], "course_id", follows, min_students)
+        frequent_pairs(first_tries, track, "course_id", follows, min_students)
         .groupBy(earlier.alias("earlier_course_id"), later.alias("later_course_id"))
         .agg(
             F.count("*").alias("student_count"),

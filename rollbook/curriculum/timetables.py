@@ -8,7 +8,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rollbook.functions.numbers import bitset_bit, bitset_word
+from rollbook.functions.numbers import bitset_bit, bitset_word, zero_if_null
 from rollbook.operators.coloring import first_fit_colors
 from rollbook.operators.components import connected_components
 from rollbook.operators.groups import OrderedGroups, with_group_totals
@@ -88,7 +88,7 @@ def exam_blocks(spark: SparkSession, source: Source) -> DataFrame:
     """
     records = open_records(spark, source)
     seats = _term_seats(records, anchor_id=F.min("offering_id"))
-    ties = materialize(seats.groupBy("offering_id", "anchor_id").agg(F.count("*").alias("students")))
+    ties = materialize(seats.groupBy("offering_id", "anchor_id").count())
     is_anchor = F.col("offering_id") == F.col("anchor_id")
     linked = connected_components(ties.where(~is_anchor).select("offering_id", "anchor_id"))
     offerings = materialize(
@@ -100,7 +100,7 @@ def exam_blocks(spark: SparkSession, source: Source) -> DataFrame:
             "term_id",
             F.coalesce("component", "offering_id").alias("block_id"),
             # Each student is counted at their anchor only, so a plain sum counts them once.
-            F.coalesce("students", F.lit(0)).alias("anchored"),
+            zero_if_null("count").alias("anchored"),
         )
     )
     sizes = {"block_offerings": F.count("*"), "block_students": F.sum("anchored")}
@@ -114,7 +114,8 @@ def exam_slots(spark: SparkSession, source: Source) -> DataFrame:
     not always the shortest possible. ``clash_count`` is the number of offerings it clashes with.
     """
     records = open_records(spark, source)
-    seats = materialize(_term_seats(records, load=F.count("*")).where(F.col("load") > 1).drop("load"))
+    seats = _term_seats(records, exams=F.count("*"))
+    seats = materialize(seats.where(F.col("exams") > 1).drop("exams"))
     members = seats.select("term_id", "student_id", "offering_id").toDF("part", "group", "node")
     return (
         offering_rows(records, "term")

@@ -15,16 +15,8 @@ _PLAIN_LETTERS = {"ø": "o", "đ": "d", "ð": "d", "ħ": "h", "ı": "i", "ł": "
 # The Latin and Greek blocks that hold letters with accents.
 _ACCENTED_RANGES = (range(0x00C0, 0x0250), range(0x0386, 0x03CF), range(0x1E00, 0x1F00))
 
-# Spellings that usually sound alike in names, and what they are reduced to, applied in this order.
-_SOUND_ALIKE = (
-    ("ph", "f"),
-    ("th", "t"),
-    ("c[hk]?|q", "k"),
-    ("z", "s"),
-    ("y", "i"),
-    ("w", "v"),
-    (r"(\p{L})\1++", "$1"),
-)
+# Letters that usually sound alike in names, and the letter that each is reduced to.
+_SOUND_ALIKE = {"c": "k", "q": "k", "w": "v", "y": "i", "z": "s"}
 
 
 def is_one_of(column: str, values: Iterable | str | int) -> Column:
@@ -51,9 +43,10 @@ def folded_name(name: Column | str) -> Column:
 
 def spelling_key(folded: Column | str) -> Column:
     """A key that common spelling variants of a :func:`folded_name` share."""
-    for pattern, replacement in _SOUND_ALIKE:
-        folded = F.regexp_replace(folded, pattern, replacement)
-    return folded
+    without_ph = F.replace(folded, F.lit("ph"), F.lit("f"))
+    sounds = F.translate(without_ph, "".join(_SOUND_ALIKE), "".join(_SOUND_ALIKE.values()))
+    silent_h_or_double = r"(?<=[kt])h|(.)(?=\1)"
+    return F.regexp_replace(sounds, silent_h_or_double, "")
 
 
 def _unaccented_letters() -> dict[str, str]:

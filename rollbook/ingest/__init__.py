@@ -1,7 +1,7 @@
 """Jobs that load deliveries, keep stored tables up to date and publish them.
 
-Each takes an ``output`` folder and returns rows read back from what it stored there. Without one it
-works in shared scratch space. Every job can be run again, also after a stop, with the same outcome.
+Each stores its tables in an ``output`` folder, or without one in shared scratch space. Every job
+can be run again, also after a stop, with the same outcome.
 """
 
 from rollbook.ingest.loads import load_lookup_csvs, load_room_directory, load_students_csv

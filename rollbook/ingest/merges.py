@@ -82,9 +82,8 @@ def merge_enrollments(
     for number, files in enumerate(arrivals.batches()):
         arrived = spark.read.schema(entries.schema).parquet(*files)
         apply_entries(arrived, output, Batch("backfill", number))
-    return stored_seats(spark, output).read().select(
-        *SEAT, "enrollment_id", "grade_id", "credits", "recorded_at"
-    )
+    seats = stored_seats(spark, output).read()
+    return seats.select(*SEAT, "enrollment_id", "grade_id", "credits", "recorded_at")
 
 
 def stored_seats(spark: SparkSession, output: str) -> StoredTable:

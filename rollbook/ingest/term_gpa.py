@@ -8,11 +8,14 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rollbook.functions.grading import is_graded
-from rollbook.plans.dimensions import with_matching
+from rollbook.functions.numbers import zero_if_null
+from rollbook.plans.dimensions import enrollment_rows
 from rollbook.sources.records import Records, Source, open_records
 from rollbook.sources.scratch import materialize_measured, scratch_folder
 from rollbook.sources.stored import Batch, StoredTable
 
+_KEY = ["student_id", "term_id"]
+
 
 def refresh_term_gpa(
     spark: SparkSession,
@@ -41,7 +44,7 @@ def refresh_term_gpa(
         .when(F.col("earlier_rows") == 0, "added")
         .otherwise("revised")
     )
-    return table.read().select("student_id", "term_id", "graded_rows", "gpa", status.alias("status"))
+    return table.read().select(*_KEY, "graded_rows", "gpa", status.alias("status"))
 
 
 def stored_term_gpas(spark: SparkSession, output: str) -> StoredTable:
@@ -58,9 +61,9 @@ def add_grades(entries: DataFrame, records: Records, output: str, batch_name: st
     if table.has_applied(batch):
         return
     additions = (
-        with_matching(entries, records, "grade", "term", "student")
+        enrollment_rows(records.replacing(enrollments=entries), "grade", "term", "student")
         .where(is_graded())
-        .groupBy("student_id", "term_id")
+        .groupBy(*_KEY)
         .agg(F.sum("quality_point").alias("points"), F.count("*").alias("graded_rows"))
         .withColumns({"changed_by": F.lit(batch_name), "earlier_rows": F.lit(0).cast("bigint")})
     )
@@ -75,23 +78,22 @@ def add_grades(entries: DataFrame, records: Records, output: str, batch_name: st
 
 def _combine(stored: DataFrame, additions: DataFrame) -> DataFrame:
     def total(name: str) -> Column:
-        return (F.nvl(f"old.{name}", F.lit(0)) + F.nvl(f"new.{name}", F.lit(0))).alias(name)
+        return (zero_if_null(f"old.{name}") + zero_if_null(f"new.{name}")).alias(name)
 
-    untouched = F.col("new.changed_by").isNull()
-    rows_before = F.coalesce("old.graded_rows", "new.earlier_rows")
+    earlier_rows = F.nvl2("new.changed_by", zero_if_null("old.graded_rows"), "old.earlier_rows")
     return (
         stored.alias("old")
-        .join(additions.alias("new"), ["student_id", "term_id"], "full")
+        .join(additions.alias("new"), _KEY, "full")
         .select(
-            "student_id",
-            "term_id",
+            *_KEY,
             total("points"),
             total("graded_rows"),
             F.coalesce("new.changed_by", "old.changed_by").alias("changed_by"),
-            F.when(untouched, F.col("old.earlier_rows")).otherwise(rows_before).alias("earlier_rows"),
+            earlier_rows.alias("earlier_rows"),
         )
     )
 
 
 def _for_storage(sums: DataFrame) -> DataFrame:
-    return sums.withColumn("gpa", F.col("points") / F.col("graded_rows")).hint("rebalance", "term_id")
+    gpas = sums.withColumn("gpa", F.col("points") / F.col("graded_rows"))
+    return gpas.hint("rebalance", "term_id")

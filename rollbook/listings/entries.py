@@ -35,14 +35,15 @@ def finished_entries(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def oversized_entries(spark: SparkSession, source: Source, *, max_credits: int = 6) -> DataFrame:
-    """List the rows with more credit hours than a course carries, which are likely typing errors."""
+    """List the rows with more credit hours than a course carries: likely typing errors."""
     return enrollment_entries(spark, source).where(F.col("credits") > max_credits)
 
 
 def passing_entries(spark: SparkSession, source: Source) -> DataFrame:
     """List the rows whose grade the grade table has as C or better, by both letter and points."""
     records = open_records(spark, source)
-    passing = records["grades"].where(is_one_of("grade", PASSING_GRADES) & is_finished() & is_pass())
+    c_or_better = is_one_of("grade", PASSING_GRADES) & is_finished() & is_pass()
+    passing = records["grades"].where(c_or_better)
     return records["enrollments"].join(passing, "grade_id", "left_semi").select(*_ENTRY, "grade_id")
 
 
@@ -72,7 +73,9 @@ def failed_credit_entries(spark: SparkSession, source: Source) -> DataFrame:
 
 def entry_outcomes(spark: SparkSession, source: Source) -> DataFrame:
     """Say of each row whether it is in progress, passed or failed; null if it carries no points."""
-    outcome = F.when(~is_finished(), "in progress").when(is_pass(), "passed").when(is_fail(), "failed")
+    outcome = (
+        F.when(~is_finished(), "in progress").when(is_pass(), "passed").when(is_fail(), "failed")
+    )
     rows = enrollment_rows(open_records(spark, source), "grade")
     return rows.select(*_ENTRY, outcome.alias("outcome"))
 

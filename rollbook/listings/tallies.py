@@ -80,17 +80,14 @@ def program_shares(spark: SparkSession, source: Source) -> DataFrame:
     records = open_records(spark, source)
     # The window is over one row per program, which does not grow with the records.
     all_programs = Window.partitionBy()
+    all_students = F.sum("student_count").over(all_programs)
     return (
         records["students"]
         .join(records["programs"], "program_id", "left_semi")
         .groupBy("program_id")
         .agg(F.count("*").alias("student_count"))
-        .withColumns(
-            {
-                "percent_of_all": percent("student_count", F.sum("student_count").over(all_programs)),
-                "program_count": F.count("*").over(all_programs),
-            }
-        )
+        .withColumn("percent_of_all", percent("student_count", all_students))
+        .withColumn("program_count", F.count("*").over(all_programs))
     )
 
 

@@ -1,4 +1,4 @@
-"""Predictions and projections. Each learns from earlier years only, so it can be checked on later."""
+"""Predictions, projections and groupings for advisers and planners."""
 
 from rollbook.models.advice import course_recommendations, grade_prediction
 from rollbook.models.forecasts import graduation_outlook, subject_demand_forecast

@@ -14,6 +14,9 @@ from rollbook.policy import HIGHEST_POINTS, PASS_MARK
 from rollbook.sources.records import Records, Source, open_records
 from rollbook.sources.scratch import materialize
 
+# A tenth of a point is well inside the error of any single prediction.
+_PREDICTION_TOLERANCE = 0.1
+
 _COURSES_PER_STAGE = 8
 _LAST_STAGE = 3
 _EVERYONE = "all"
@@ -35,7 +38,7 @@ def grade_prediction(
         "course_id",
         "quality_point",
         penalty=penalty,
-        tolerance=0.02,
+        tolerance=_PREDICTION_TOLERANCE,
     )
     strengths = materialize(model.rows.toDF("student_id", "strength"))
     leniencies = model.columns.select("course_id", F.col("effect").alias("leniency"))

@@ -62,7 +62,9 @@ def subject_demand_forecast(spark: SparkSession, source: Source) -> DataFrame:
     """
     records = open_records(spark, source)
     sizes = (
-        records["enrollments"].groupBy("offering_id").agg(F.count_distinct("student_id").alias("seats"))
+        records["enrollments"]
+        .groupBy("offering_id")
+        .agg(F.count_distinct("student_id").alias("seats"))
     )
     held_in = F.collect_set("year").over(Window.partitionBy("semester"))
     series = (
@@ -89,9 +91,10 @@ def subject_demand_forecast(spark: SparkSession, source: Source) -> DataFrame:
 def _yearly_moves(records: Records, observed_through: int) -> DataFrame:
     """Count moves per program, ``stage`` and ``next_stage``, which is null for leaving."""
     earned = F.sum("new_credits").over(so_far(by_year()))
+    stage = clamp(F.floor(earned * _GRADUATED / GRADUATION_CREDITS), 0, _GRADUATED)
     return (
         with_matching(student_years(records), records, "program")
-        .withColumn("stage", clamp(F.floor(earned * _GRADUATED / GRADUATION_CREDITS), 0, _GRADUATED))
+        .withColumn("stage", stage)
         .withColumn("next_stage", F.lead("stage").over(by_year()))
         .where((F.col("year") <= observed_through) & (F.col("stage") < _GRADUATED))
         .groupBy("program_id", "stage", "next_stage")

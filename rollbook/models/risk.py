@@ -6,12 +6,8 @@ later periods can be scored without training again; use a new folder to retrain.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
-from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.functions import vector_to_array
+from pyspark.ml.functions import array_to_vector
+from pyspark.ml.regression import GeneralizedLinearRegression, GeneralizedLinearRegressionModel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -29,7 +25,6 @@ from rollbook.plans.semesters import (
 )
 from rollbook.policy import GRADUATION_CREDITS, PROBATION_GPA
 from rollbook.sources.folders import Folder
-from rollbook.sources.literals import literal_table
 from rollbook.sources.records import Source, open_records
 from rollbook.sources.scratch import materialize, scratch_folder
 
@@ -73,8 +68,8 @@ def probation_risk_model(
         .where(F.col("margin").isNotNull())
     )
     model = _stored_model(examples.where("is_known"), list(features), "low_gpa", output)
-    later = examples.where(F.col("year") > train_through)
-    return _with_risk(later, model).select("student_id", *SEMESTER, "low_gpa", "risk")
+    later = _with_vector(examples.where(F.col("year") > train_through), list(features))
+    return model.transform(later).select("student_id", *SEMESTER, "low_gpa", "risk")
 
 
 def dropout_risk_model(
@@ -113,39 +108,40 @@ def dropout_risk_model(
         .where(F.col("year") <= year)
     )
     model = _stored_model(examples.where(F.col("year") < year), list(features), "departed", output)
-    current = examples.where(F.col("year") == year)
-    return _with_risk(current, model).select("student_id", "departed", "risk")
+    current = _with_vector(examples.where(F.col("year") == year), list(features))
+    return model.transform(current).select("student_id", "departed", "risk")
 
 
 def _as_doubles(features: dict[str, Column]) -> list[Column]:
     return [value.cast("double").alias(name) for name, value in features.items()]
 
 
+def _with_vector(examples: DataFrame, features: list[str]) -> DataFrame:
+    return examples.withColumn("features", array_to_vector(F.array(*features)))
+
+
 def _stored_model(
-    examples: DataFrame, features: Sequence[str], outcome: str, output: str | None
-) -> PipelineModel:
+    examples: DataFrame, features: list[str], outcome: str, output: str | None
+) -> GeneralizedLinearRegressionModel:
     spark = examples.sparkSession
     folder = Folder(spark, output or scratch_folder(spark, "risk-model"))
     if not folder.has("model"):
         with folder.draft_of("model") as draft:
             _train(examples, features, outcome).save(draft)
-    return PipelineModel.load(folder / "model")
+    return GeneralizedLinearRegressionModel.load(folder / "model")
 
 
-def _train(examples: DataFrame, features: Sequence[str], outcome: str) -> PipelineModel:
+def _train(
+    examples: DataFrame, features: list[str], outcome: str
+) -> GeneralizedLinearRegressionModel:
+    """Fit by reweighted least squares, which for so few features needs a handful of passes."""
     # One neutral example of each outcome keeps the fit defined when history is short or one-sided.
-    neutral = literal_table(
-        examples.sparkSession,
-        [(*(0.0 for _ in features), label) for label in (0.0, 1.0)],
-        dict.fromkeys([*features, "label"], "double"),
+    neutral = examples.sparkSession.range(2, numPartitions=1).select(
+        array_to_vector(F.array_repeat(F.lit(0.0), len(features))).alias("features"),
+        F.col("id").cast("double").alias("label"),
     )
-    training = examples.select(*features, F.col(outcome).cast("double").alias("label"))
-    stages = [
-        VectorAssembler(inputCols=list(features), outputCol="features"),
-        LogisticRegression(regParam=1e-3, maxIter=50, tol=1e-5),
-    ]
-    return Pipeline(stages=stages).fit(training.unionByName(neutral))
-
-
-def _with_risk(examples: DataFrame, model: PipelineModel) -> DataFrame:
-    return model.transform(examples).withColumn("risk", vector_to_array(F.col("probability"))[1])
+    training = _with_vector(examples, features).select("features", F.col(outcome).cast("double"))
+    logistic = GeneralizedLinearRegression(
+        family="binomial", regParam=1e-3, tol=1e-3, predictionCol="risk"
+    )
+    return logistic.fit(neutral.union(training))

@@ -13,15 +13,14 @@ from rollbook.sources.records import Records, Source, open_records
 from rollbook.sources.scratch import materialize_measured
 
 _PROFILE = ("student_id", "graded_rows", "gpa", "grade_spread", "fail_share")
+_STARTS = 3
 
 
-def student_segments(
-    spark: SparkSession, source: Source, *, segments: int = 5, starts: int = 2
-) -> DataFrame:
+def student_segments(spark: SparkSession, source: Source, *, segments: int = 5) -> DataFrame:
     """Group graded students by the level, steadiness and length of their record.
 
-    The groups come from k-means on standardized GPA, spread of grades, share of fails and logarithm
-    of the number of grades, keeping the tightest of ``starts`` runs. Segment 1 has the lowest GPA.
+    The groups come from k-means on the standardized GPA, spread of grades, share of fails and
+    logarithm of the number of grades. Segment 1 has the lowest mean GPA.
     """
     traits = [F.col("gpa"), F.col("grade_spread"), F.col("fail_share"), F.log("graded_rows")]
     profiles, moments = materialize_measured(
@@ -36,10 +35,9 @@ def student_segments(
         for trait, mean, spread in zip(traits, moments["means"], moments["spreads"], strict=True)
     ]
     points = profiles.withColumn("features", array_to_vector(F.array(*scaled)))
-    models = (KMeans(k=segments, seed=seed, maxIter=60, tol=5e-3).fit(points) for seed in range(starts))
-    clustered = min(models, key=_shortcomings).transform(points)
-    by_gpa = clustered.groupBy("prediction").agg(F.avg("gpa").alias("gpa")).orderBy("gpa", "prediction")
-    order = F.lit([cluster.prediction for cluster in by_gpa.take(segments)])
+    clustered = _fit(points, segments).transform(points)
+    gpas = clustered.groupBy("prediction").agg(F.avg("gpa").alias("gpa"))
+    order = F.lit([row.prediction for row in gpas.orderBy("gpa", "prediction").take(segments)])
     return clustered.select(
         *_PROFILE, F.array_position(order, F.col("prediction")).cast("int").alias("segment")
     )
@@ -63,7 +61,10 @@ def _profiles(records: Records) -> DataFrame:
     return with_matching(profiles, records, "student").select(*_PROFILE)
 
 
-def _shortcomings(model: KMeansModel) -> tuple[int, float]:
-    """Prefer the run that uses the most segments, and then the tightest."""
-    used = sum(size > 0 for size in model.summary.clusterSizes)
-    return -used, model.summary.trainingCost
+def _fit(points: DataFrame, segments: int) -> KMeansModel:
+    """Run k-means, and again from another start in the rare case that a segment ends up empty."""
+    for seed in range(_STARTS):
+        model = KMeans(k=segments, seed=seed, maxIter=60, tol=0.01).fit(points)
+        if sum(size > 0 for size in model.summary.clusterSizes) == segments:
+            break
+    return model

@@ -8,7 +8,7 @@ from __future__ import annotations
 from functools import reduce
 
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rollbook.session import MAX_TASK_ROWS
@@ -28,36 +28,41 @@ def first_fit_colors(members: DataFrame) -> DataFrame:
     What then remains of each part is small enough to finish in a single task, node by node.
     """
     limit = MAX_TASK_ROWS.get(members.sparkSession)
-    pending = members.select("node").distinct().withColumn("taken", F.array().cast("array<int>"))
+    blocked = members.select("node", _no_colors().alias("taken")).limit(0)
     colored = []
     while not members.groupBy("part").count().where(F.col("count") > limit).isEmpty():
-        winners = materialize(_winning_bids(members, pending, seed=len(colored)))
+        winners = materialize(_winning_bids(members, blocked, seed=len(colored)))
         colored.append(winners)
-        claims = materialize(members.join(winners, "node").select(*_GROUP, "color"))
+        claims = members.join(winners, "node").select(*_GROUP, "color")
         members = materialize(members.join(winners, "node", "left_anti"))
-        news = members.join(claims, _GROUP).groupBy("node").agg(F.collect_set("color").alias("new"))
-        pending = materialize(
-            pending.join(winners, "node", "left_anti")
-            .join(news, "node", "left")
-            .select("node", F.coalesce(F.array_union("taken", "new"), "taken").alias("taken"))
+        earlier = blocked.join(winners, "node", "left_anti").select("node", F.explode("taken"))
+        blocked = materialize(
+            members.join(claims, _GROUP)
+            .select("node", "color")
+            .union(earlier)
+            .groupBy("node")
+            .agg(F.collect_set("color").alias("taken"))
         )
-    return reduce(DataFrame.unionByName, colored, _finish_parts(members, pending))
+    return reduce(DataFrame.unionByName, colored, _finish_parts(members, blocked))
 
 
-def _winning_bids(members: DataFrame, pending: DataFrame, seed: int) -> DataFrame:
+def _winning_bids(members: DataFrame, blocked: DataFrame, seed: int) -> DataFrame:
     palette = F.sequence(F.lit(1), F.size("taken") + 1)
-    bids = pending.select("node", F.array_min(F.array_except(palette, "taken")).alias("color"))
+    lowest_free = F.array_min(F.array_except(palette, "taken"))
+    nodes = _with_taken(members.select("node").distinct(), blocked)
+    bids = materialize(nodes.select("node", lowest_free.alias("color")))
     placed = members.join(bids, "node")
+    luckiest = F.max_by("node", F.xxhash64(F.lit(seed), "node"))
     contested = materialize(
         placed.groupBy(*_GROUP, "color")
-        .agg(F.max_by("node", F.xxhash64(F.lit(seed), "node")).alias("best"), F.count("*").alias("n"))
-        .where(F.col("n") > 1)
+        .agg(luckiest.alias("winner"), F.count("*").alias("bidders"))
+        .where(F.col("bidders") > 1)
     )
-    outbid = placed.join(contested, [*_GROUP, "color"]).where(F.col("node") != F.col("best"))
+    outbid = placed.join(contested, [*_GROUP, "color"]).where(F.col("node") != F.col("winner"))
     return bids.join(outbid.select("node").distinct(), "node", "left_anti")
 
 
-def _finish_parts(members: DataFrame, pending: DataFrame) -> DataFrame:
+def _finish_parts(members: DataFrame, blocked: DataFrame) -> DataFrame:
     # Defined here so that it is shipped by value and executors need not have this package.
     def color_part(nodes: pd.DataFrame) -> pd.DataFrame:
         """Color the nodes with the most groups first. Bit c of a mask stands for color c."""
@@ -75,10 +80,18 @@ def _finish_parts(members: DataFrame, pending: DataFrame) -> DataFrame:
             colors.append(lowest_free.bit_length() - 1)
         return pd.DataFrame({"node": nodes["node"], "color": colors})
 
-    return (
-        members.groupBy("part", "node")
-        .agg(F.collect_list("group").alias("groups"), F.count("*").alias("size"))
-        .join(pending, "node")
-        .groupBy("part")
-        .applyInPandas(color_part, "node bigint, color int")
+    nodes = members.groupBy("part", "node").agg(
+        F.collect_list("group").alias("groups"), F.count("*").alias("size")
     )
+    parts = _with_taken(nodes, blocked).groupBy("part")
+    return parts.applyInPandas(color_part, "node bigint, color int")
+
+
+def _with_taken(nodes: DataFrame, blocked: DataFrame) -> DataFrame:
+    """Add the colors that each node's neighbors have already kept."""
+    joined = nodes.join(blocked, "node", "left")
+    return joined.withColumn("taken", F.coalesce("taken", _no_colors()))
+
+
+def _no_colors() -> Column:
+    return F.array().cast("array<int>")

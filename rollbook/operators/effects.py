@@ -13,6 +13,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from rollbook.operators.repeated_join import RepeatedJoin
 from rollbook.sources.scratch import materialize, materialize_measured
 
 _MAX_ITERATIONS = 1000
@@ -43,37 +44,48 @@ def fit_effects(
         ),
         mean=F.try_divide(F.sum("total"), F.sum("count")),
     )
-    centered = F.col("total") - F.col("count") * (overall["mean"] or 0.0)
-    system = _System(cells.withColumn("centered", centered), penalty)
-    columns = system.solve(tolerance)
+    cells = cells.withColumn("centered", F.col("total") - F.col("count") * (overall["mean"] or 0.0))
+    with RepeatedJoin(cells, "row") as by_row, RepeatedJoin(cells, "column") as by_column:
+        columns = _System(cells, by_row, by_column, penalty).solve(tolerance)
     unexplained = F.col("centered") - F.col("count") * F.col("effect")
-    rows = system.shrunk_by_row(columns.select("column", "effect"), effect=unexplained)
+    explained = cells.join(columns.select("column", "effect"), "column")
     return Effects(
         overall["mean"],
-        rows.withColumnRenamed("row", row),
+        _shrunk_by_row(explained, penalty, effect=unexplained).withColumnRenamed("row", row),
         columns.select(F.col("column").alias(column), "effect", "count", "total"),
     )
 
 
+def _shrunk_by_row(cells: DataFrame, penalty: float, **amounts: Column) -> DataFrame:
+    """Average each amount over a row key's observations, pulled towards 0 by the penalty."""
+    weight = F.sum("count") + penalty
+    return cells.groupBy("row").agg(
+        *((F.sum(amount) / weight).alias(name) for name, amount in amounts.items())
+    )
+
+
 @dataclass(frozen=True)
 class _System:
     cells: DataFrame
+    by_row: RepeatedJoin
+    by_column: RepeatedJoin
     penalty: float
 
     def solve(self, tolerance: float) -> DataFrame:
+        """Return the state, one row per column key, once its ``effect`` is close enough."""
         effect, residual = F.col("effect"), F.col("residual")
-        direction, image, weight = F.col("direction"), F.col("image"), self._weight()
+        direction, image, weight = F.col("direction"), F.col("image"), F.col("weight")
+        measures = {
+            # A is diagonally dominant by ``slack``, so this bounds the error of every effect.
+            "error": F.max(F.abs(residual) / F.col("slack")),
+            "curvature": F.sum(direction * image),
+            "size": F.sum(residual * residual / weight),
+            "overlap": F.sum(residual * image / weight),
+            "image_size": F.sum(image * image / weight),
+        }
         state = self._start()
         for _ in range(_MAX_ITERATIONS):
-            state, sums = materialize_measured(
-                self._with_image(state),
-                # A is diagonally dominant by ``slack``, so this bounds the error of every effect.
-                error=F.max(F.abs(residual) / F.col("slack")),
-                curvature=F.sum(direction * image),
-                size=F.sum(residual * residual / weight),
-                overlap=F.sum(residual * image / weight),
-                image_size=F.sum(image * image / weight),
-            )
+            state, sums = materialize_measured(self._with_image(state), **measures)
             if (sums["error"] or 0.0) <= tolerance:
                 return state
             step = sums["size"] / sums["curvature"]
@@ -84,41 +96,31 @@ class _System:
             ).withColumn("direction", residual / weight + next_size / sums["size"] * direction)
         raise ArithmeticError(f"the effects did not come within {tolerance} of the minimum")
 
-    def shrunk_by_row(self, per_column: DataFrame | None, **amounts: Column) -> DataFrame:
-        """Average each amount over a row key's cells, pulled towards 0 by the penalty."""
-        cells = self.cells if per_column is None else self.cells.join(per_column, "column")
-        weight = F.sum("count") + self.penalty
-        return cells.groupBy("row").agg(
-            *((F.sum(amount) / weight).alias(name) for name, amount in amounts.items())
-        )
-
     def _start(self) -> DataFrame:
         """Begin at effects of 0, where the residual is ``b``."""
         count = F.col("count")
-        per_row = materialize(self.shrunk_by_row(None, level=F.col("centered"), absorbs=count))
+        per_row = _shrunk_by_row(self.cells, self.penalty, level=F.col("centered"), absorbs=count)
         return materialize(
-            self.cells.join(per_row, "row")
+            self.by_row.join(materialize(per_row))
             .groupBy("column")
             .agg(
                 F.sum(count).alias("count"),
                 F.sum("total").alias("total"),
-                F.sum(F.col("centered") - count * F.col("level")).alias("residual"),
+                (F.sum(count) + self.penalty).alias("weight"),
                 (F.sum(count * (1 - F.col("absorbs"))) + self.penalty).alias("slack"),
+                F.sum(F.col("centered") - count * F.col("level")).alias("residual"),
             )
-            .withColumns({"effect": F.lit(0.0), "direction": F.col("residual") / self._weight()})
+            .withColumns({"effect": F.lit(0.0), "direction": F.col("residual") / F.col("weight")})
         )
 
     def _with_image(self, state: DataFrame) -> DataFrame:
         """Set ``image`` to ``A`` times ``direction``."""
-        moved = F.col("count") * F.col("direction")
-        per_row = materialize(self.shrunk_by_row(state.select("column", "direction"), shift=moved))
+        moved = self.by_column.join(state.select("column", "direction"))
+        per_row = _shrunk_by_row(moved, self.penalty, shift=F.col("count") * F.col("direction"))
         absorbed = (
-            self.cells.join(per_row, "row")
+            self.by_row.join(materialize(per_row))
             .groupBy("column")
             .agg(F.sum(F.col("count") * F.col("shift")).alias("absorbed"))
         )
-        image = self._weight() * F.col("direction") - F.col("absorbed")
+        image = F.col("weight") * F.col("direction") - F.col("absorbed")
         return state.join(absorbed, "column").withColumn("image", image).drop("absorbed")
-
-    def _weight(self) -> Column:
-        return F.col("count") + self.penalty

@@ -14,36 +14,14 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from rollbook.operators.joins import join_null_safe
-from rollbook.session import MAX_GROUP_ROWS, SHUFFLE_PARTITIONS
+from rollbook.operators.skew import crowded_keys
+from rollbook.session import SHUFFLE_PARTITIONS
 from rollbook.sources.scratch import materialize
 
-# A group outside the heaviest 10,000 holds under 0.01% of the rows: a task's fair share.
-_MAX_CROWDED_KEYS = 10_000
-_SAMPLED_ROWS_AT_LIMIT = 400
 _SLICE = "_slice"
 _TIE = "_tie"
 
 
-def crowded_keys(rows: DataFrame, keys: Sequence[str]) -> Column | None:
-    """Return a predicate for the groups above ``spark.rollbook.maxGroupRows``, or None if none is.
-
-    Sizes are estimated from a sample of the key columns. The estimate only picks a group's route.
-    """
-    limit = MAX_GROUP_ROWS.get(rows.sparkSession)
-    fraction = min(1.0, _SAMPLED_ROWS_AT_LIMIT / limit)
-    fingerprint = F.xxhash64(*keys)
-    heaviest = (
-        rows.select(*keys)
-        .sample(fraction, seed=0)
-        .groupBy(fingerprint.alias("fingerprint"))
-        .count()
-        .where(F.col("count") > limit * fraction)
-        .orderBy(F.desc("count"))
-        .take(_MAX_CROWDED_KEYS)
-    )
-    return fingerprint.isin([row.fingerprint for row in heaviest]) if heaviest else None
-
-
 def with_group_totals(
     rows: DataFrame,
     keys: Sequence[str],
@@ -95,9 +73,9 @@ class OrderedGroups:
             return cls(keys, order, rows)
         # The tie-breaker lets a run of identical rows span slices. It and the slice numbers depend
         # on how tasks happen to run, so each is written down before anything relies on it.
-        distinct = materialize(rows.where(crowded).withColumn(_TIE, F.monotonically_increasing_id()))
+        unique = materialize(rows.where(crowded).withColumn(_TIE, F.monotonically_increasing_id()))
         slices = SHUFFLE_PARTITIONS.get(rows.sparkSession)
-        ranges = distinct.repartitionByRange(slices, *keys, *order, _TIE)
+        ranges = unique.repartitionByRange(slices, *keys, *order, _TIE)
         sliced = materialize(ranges.withColumn(_SLICE, F.spark_partition_id()))
         return cls(keys, order, rows.where(~crowded), sliced)
 
@@ -133,15 +111,13 @@ class OrderedGroups:
     def totals(self, *within: str, **aggregates: Column) -> OrderedGroups:
         """Add aggregates over the group, or over its rows that agree on the ``within`` columns."""
         keys = [*self.keys, *within]
-        return replace(
-            self,
-            whole=_totals_by_window(self.whole, keys, aggregates),
-            sliced=self.sliced and _totals_by_join(self.sliced, keys, aggregates),
-        )
+        sliced = None if self.sliced is None else _totals_by_join(self.sliced, keys, aggregates)
+        return replace(self, whole=_totals_by_window(self.whole, keys, aggregates), sliced=sliced)
 
     def transform(self, step: Callable[[DataFrame], DataFrame]) -> OrderedGroups:
         """Filter rows or add columns between calculations; ``step`` must not drop columns."""
-        return replace(self, whole=step(self.whole), sliced=self.sliced and step(self.sliced))
+        sliced = None if self.sliced is None else step(self.sliced)
+        return replace(self, whole=step(self.whole), sliced=sliced)
 
     def rows(self) -> DataFrame:
         """Return all rows with the added columns, in no particular order."""
@@ -207,7 +183,8 @@ def _totals_by_join(
     rows: DataFrame, keys: Sequence[str], aggregates: Mapping[str, Column]
 ) -> DataFrame:
     # Written totals are broadcast if they are small, and otherwise leave the join splittable.
-    return join_null_safe(rows, materialize(rows.groupBy(*keys).agg(*_named(aggregates))), keys)
+    totals = materialize(rows.groupBy(*keys).agg(*_named(aggregates)))
+    return join_null_safe(rows.drop(*aggregates), totals, keys)
 
 
 def _named(columns: Mapping[str, Column]) -> list[Column]:

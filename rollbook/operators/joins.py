@@ -2,25 +2,32 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# How much larger than its compressed inputs a joined lookup is allowed to turn out.
-_EXPANSION = 4
+from rollbook.sources.scratch import materialize
 
 
-def broadcast_if_small(lookup: DataFrame, built_from: Iterable[DataFrame]) -> DataFrame:
-    """Hint a broadcast if the tables behind ``lookup`` are well within the session's threshold.
+def can_broadcast(*tables: DataFrame, expansion: int = 1) -> bool:
+    """Whether the planner's sizes for the tables add up to no more than the broadcast threshold."""
+    plans = (table._jdf.queryExecution().optimizedPlan() for table in tables)
+    size = sum(int(str(plan.stats().sizeInBytes())) for plan in plans)
+    settings = tables[0].sparkSession._jsparkSession.sessionState().conf()
+    return size * expansion <= settings.autoBroadcastJoinThreshold()
 
-    Spark estimates a join's size as the product of its sides, so it never plans to broadcast one.
-    A chain of many-to-one joins has no more rows than its first table, which makes the inputs'
-    sizes a far better guide. Beyond the threshold there is no hint and the join is shuffled.
+
+def keep_matching(rows: DataFrame, keys: DataFrame) -> DataFrame:
+    """Keep the rows that agree with some row of ``keys`` on its columns.
+
+    Keys that may be too many to broadcast are written first. The planner then knows their true
+    size, and if it still has to shuffle, adaptive execution is able to split a hot key.
     """
-    threshold = lookup.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    input_bytes = sum(_estimated_bytes(table) for table in built_from)
-    return F.broadcast(lookup) if input_bytes * _EXPANSION <= threshold else lookup
+    distinct = keys.distinct()
+    if not can_broadcast(distinct):
+        distinct = materialize(distinct)
+    return rows.join(distinct, keys.columns, "left_semi").select(rows.columns)
 
 
 def join_null_safe(
@@ -30,7 +37,3 @@ def join_null_safe(
     aliases = {key: f"_right_{key}" for key in keys}
     same = [F.col(key).eqNullSafe(F.col(alias)) for key, alias in aliases.items()]
     return left.join(right.withColumnsRenamed(aliases), same, how).drop(*aliases.values())
-
-
-def _estimated_bytes(table: DataFrame) -> int:
-    return int(str(table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rollbook.functions.numbers import zero_if_null
+from rollbook.operators.repeated_join import RepeatedJoin
 from rollbook.sources.scratch import materialize, materialize_measured
 
 
@@ -17,8 +18,8 @@ def page_rank(
     A node without outgoing edges divides its score evenly among all nodes. Each iteration is one
     join and one aggregation, and its scores are written, so a failure repeats only that iteration.
     """
-    edges = materialize(edges)
-    outgoing = edges.groupBy(F.col("source").alias("node")).agg(F.sum("weight").alias("outgoing"))
+    edges = materialize(edges.withColumnRenamed("source", "node"))
+    outgoing = edges.groupBy("node").agg(F.sum("weight").alias("outgoing"))
     is_dead_end = F.col("outgoing").isNull()
     nodes, counted = materialize_measured(
         nodes.join(outgoing, "node", "left"), nodes=F.count("*"), dead_ends=F.count_if(is_dead_end)
@@ -27,20 +28,17 @@ def page_rank(
     scores = nodes.withColumn("score", F.lit(even_share))
     stranded = counted["dead_ends"] * even_share
 
-    for _ in range(iterations):
-        inflows = edges.join(scores, F.col("source") == F.col("node")).select(
-            F.col("target").alias("node"),
-            (F.col("score") * F.col("weight") / F.col("outgoing")).alias("inflow"),
-        )
-        floor = (1 - damping + damping * stranded) * even_share
-        scores, measured = materialize_measured(
-            nodes.unionByName(inflows, allowMissingColumns=True)
-            .groupBy("node")
-            .agg(
-                F.max("outgoing").alias("outgoing"),
-                (floor + damping * zero_if_null(F.sum("inflow"))).alias("score"),
-            ),
-            stranded=F.sum(F.when(is_dead_end, F.col("score"))),
-        )
-        stranded = measured["stranded"] or 0.0
+    passed_on = F.col("score") * F.col("weight") / F.col("outgoing")
+    flow = [F.col("target").alias("node"), passed_on.alias("inflow")]
+    received = damping * zero_if_null(F.sum("inflow"))
+    with RepeatedJoin(edges, "node") as links:
+        for _ in range(iterations):
+            floor = (1 - damping + damping * stranded) * even_share
+            scores, measured = materialize_measured(
+                nodes.unionByName(links.join(scores).select(flow), allowMissingColumns=True)
+                .groupBy("node")
+                .agg(F.max("outgoing").alias("outgoing"), (floor + received).alias("score")),
+                stranded=F.sum(F.when(is_dead_end, F.col("score"))),
+            )
+            stranded = measured["stranded"] or 0.0
     return scores.select("node", "score")

@@ -15,6 +15,8 @@ from pyspark.sql import functions as F
 from rollbook.session import PAIR_TILE_ROWS, SHUFFLE_PARTITIONS
 from rollbook.sources.scratch import materialize, materialize_counted
 
+_SAMPLED_ROWS_PER_TILE = 25
+
 
 def pair_up(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Join on ``keys`` with bounded work per task; other columns get the suffixes _a and _b."""
@@ -23,12 +25,12 @@ def pair_up(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame
     sides = left.select(*keys, F.lit(True).alias("is_left")).unionByName(
         right.select(*keys, F.lit(False).alias("is_left"))
     )
-    tile_rows = PAIR_TILE_ROWS.get(left.sparkSession)
+    sample, tile_rows = _sample_for_sizing(sides)
     large, large_count = materialize_counted(
-        sides.groupBy(*keys)
+        sample.groupBy(*keys)
         .agg(
-            F.ceil(F.count_if("is_left") / tile_rows).alias("_tiles_a"),
-            F.ceil(F.count_if(~F.col("is_left")) / tile_rows).alias("_tiles_b"),
+            (F.floor(F.count_if("is_left") / tile_rows) + 1).alias("_tiles_a"),
+            (F.floor(F.count_if(~F.col("is_left")) / tile_rows) + 1).alias("_tiles_b"),
         )
         .where(F.greatest("_tiles_a", "_tiles_b") > 1)
     )
@@ -53,9 +55,9 @@ def frequent_pairs(
     small groups are looked up in the large ones. Only the remaining items are paired, in tiles.
     """
     keys = list(keys)
-    sizes = members.groupBy(*keys).count()
-    limit = PAIR_TILE_ROWS.get(members.sparkSession)
-    large_keys, large_count = materialize_counted(sizes.where(F.col("count") > limit))
+    sample, tile_rows = _sample_for_sizing(members.select(*keys))
+    sizes = sample.groupBy(*keys).count()
+    large_keys, large_count = materialize_counted(sizes.where(F.col("count") > tile_rows))
     small = members.join(large_keys, keys, "left_anti") if large_count else members
     pairs = _suffixed(small, keys, "a").join(_suffixed(small, keys, "b"), keys).where(condition)
     if not large_count:
@@ -67,9 +69,9 @@ def frequent_pairs(
     rare = large.join(common_items, item, "left_anti")
     seen = materialize(pairs.select(f"{item}_a", f"{item}_b").distinct())
 
-    def look_up(rare_side: str, partners: DataFrame, partner_side: str) -> DataFrame:
-        found = seen.join(_suffixed(rare, keys, rare_side), f"{item}_{rare_side}")
-        return found.join(_suffixed(partners, keys, partner_side), [*keys, f"{item}_{partner_side}"])
+    def look_up(side: str, partners: DataFrame, other: str) -> DataFrame:
+        found = seen.join(_suffixed(rare, keys, side), f"{item}_{side}")
+        return found.join(_suffixed(partners, keys, other), [*keys, f"{item}_{other}"])
 
     from_large = (
         pair_up(common, common, keys)
@@ -79,6 +81,13 @@ def frequent_pairs(
     return pairs.unionByName(from_large.where(condition))
 
 
+def _sample_for_sizing(keys: DataFrame) -> tuple[DataFrame, float]:
+    """Return a sample and how many of its rows stand for a tile. Sizes only pick the route."""
+    tile_rows = PAIR_TILE_ROWS.get(keys.sparkSession)
+    fraction = min(1.0, _SAMPLED_ROWS_PER_TILE / tile_rows)
+    return keys.sample(fraction, seed=0), tile_rows * fraction
+
+
 def _suffixed(rows: DataFrame, keys: Sequence[str], side: str) -> DataFrame:
     return rows.toDF(*(name if name in keys else f"{name}_{side}" for name in rows.columns))
 

@@ -12,8 +12,9 @@ Foreign keys may be null or dangle, so each inner join is also a filter, and job
 in which ones they apply. Naming a dimension implies those on the way to it.
 
 Each branch is assembled on its own before it meets the enrollments. The large table is therefore
-shuffled at most twice, by student and by offering, however many dimensions are used. Filters and
-column pruning applied to the result are pushed into the branches by the optimizer.
+shuffled at most twice, by student and by offering, however many dimensions are used, and the rows
+of a crowded student or offering are not shuffled by that key at all. Filters and column pruning
+applied to the result are pushed into the branches by the optimizer.
 """
 
 from __future__ import annotations
@@ -21,14 +22,14 @@ from __future__ import annotations
 import operator
 from collections.abc import Iterable, Mapping
 from dataclasses import dataclass, field
-from functools import reduce
+from functools import lru_cache, reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rollbook.operators.joins import broadcast_if_small
+from rollbook.operators.joins import can_broadcast
+from rollbook.operators.skew import crowded_keys, join_around_crowds
 from rollbook.sources.records import Records
-from rollbook.sources.scratch import materialize
 
 
 @dataclass(frozen=True)
@@ -67,15 +68,25 @@ _DIMENSIONS = {
 
 ALL_DIMENSIONS = tuple(_DIMENSIONS)
 
+# A margin for the values that a joined branch repeats on many rows.
+_JOINED_EXPANSION = 4
 
-def enrollment_rows(records: Records, *dimensions: str) -> DataFrame:
+
+def enrollment_rows(records: Records, *dimensions: str, how: str = "inner") -> DataFrame:
     """Return the enrollment rows that match all the dimensions, with the dimensions' columns.
 
     Branches are joined in the order they are first named, so name the most selective one first.
+    With ``how="left"`` every row is kept, and :func:`matches` tells which dimensions were found.
     """
-    if records.joined is not None:
-        return records.joined.where(matches(*dimensions))
-    return with_matching(records["enrollments"], records, *dimensions)
+    wanted = _with_parents(dimensions)
+    rows = records["enrollments"]
+    for name in _children(None, wanted):
+        key, branch = _DIMENSIONS[name].key, _branch(records, name, wanted, how)
+        if _is_small(records, name, wanted):
+            rows = rows.join(F.broadcast(branch), key, how)
+        else:
+            rows = join_around_crowds(rows, branch, key, _crowded(records, key, how), how)
+    return rows
 
 
 def offering_rows(records: Records, *dimensions: str) -> DataFrame:
@@ -84,46 +95,60 @@ def offering_rows(records: Records, *dimensions: str) -> DataFrame:
 
 
 def with_matching(rows: DataFrame, records: Records, *dimensions: str) -> DataFrame:
-    """Inner-join any rows that carry the needed keys, such as totals per student or offering."""
-    return _join_branches(rows, records, _with_parents(dimensions), "inner")
+    """Inner-join rows that were already reduced, such as distinct entries or totals per student."""
+    return _join_children(rows, None, records, _with_parents(dimensions), "inner")
 
 
 def with_optional(rows: DataFrame, records: Records, *dimensions: str) -> DataFrame:
-    """Left-join the dimensions, keeping every row; :func:`matches` tells which were found."""
-    return _join_branches(rows, records, _with_parents(dimensions), "left")
+    """Like :func:`with_matching`, but keep every row and leave nulls for what is not found."""
+    return _join_children(rows, None, records, _with_parents(dimensions), "left")
 
 
 def matches(*dimensions: str) -> Column:
-    """Whether a row from :func:`with_optional` found all the given dimensions; never null."""
+    """Whether a left-joined row found all the given dimensions; never null."""
     return reduce(operator.and_, (F.col(f"has_{name}").isNotNull() for name in dimensions))
 
 
-def prejoin(records: Records) -> Records:
-    """Join and write the enrollments once, so that a series of jobs only has to scan them."""
-    joined = materialize(with_optional(records["enrollments"], records, *ALL_DIMENSIONS))
-    return Records(records.__getitem__, joined)
+def _branch(records: Records, name: str, wanted: list[str], how: str) -> DataFrame:
+    dimension = _DIMENSIONS[name]
+    rows = records[dimension.table]
+    if dimension.renamed:
+        rows = rows.withColumnsRenamed(dimension.renamed)
+    if how == "left":
+        rows = rows.withColumn(f"has_{name}", F.lit(True))
+    return _join_children(rows, name, records, wanted, how)
 
 
-def _join_branches(
-    rows: DataFrame, records: Records, wanted: list[str], how: str, parent: str | None = None
+def _join_children(
+    rows: DataFrame, parent: str | None, records: Records, wanted: list[str], how: str
 ) -> DataFrame:
-    for name in (name for name in wanted if _DIMENSIONS[name].parent == parent):
+    for name in _children(parent, wanted):
         branch = _branch(records, name, wanted, how)
-        tables = [records[_DIMENSIONS[other].table] for other in wanted if name in _path(other)]
-        if len(tables) > 1:
-            branch = broadcast_if_small(branch, tables)
+        if _is_small(records, name, wanted):
+            branch = F.broadcast(branch)
         rows = rows.join(branch, _DIMENSIONS[name].key, how)
     return rows
 
 
-def _branch(records: Records, name: str, wanted: list[str], how: str) -> DataFrame:
-    dimension = _DIMENSIONS[name]
-    rows = records[dimension.table]
-    if dimension.renamed:
-        rows = rows.withColumnsRenamed(dimension.renamed)
-    if how == "left":
-        rows = rows.withColumn(f"has_{name}", F.lit(True))
-    return _join_branches(rows, records, wanted, how, parent=name)
+def _is_small(records: Records, name: str, wanted: list[str]) -> bool:
+    """Check a branch against the session's broadcast threshold.
+
+    Spark estimates a join's size as the product of its sides. A branch has no more rows than its
+    first table, so the sizes of its tables are a far better guide.
+    """
+    tables = [records[_DIMENSIONS[other].table] for other in wanted if name in _path(other)]
+    return can_broadcast(*tables, expansion=_JOINED_EXPANSION if len(tables) > 1 else 1)
+
+
+@lru_cache(maxsize=4)
+def _crowded(records: Records, key: str, how: str) -> Column | None:
+    """Look for hot keys once per bundle. An inner join drops null keys before it shuffles."""
+    entries = records["enrollments"]
+    return crowded_keys(entries.dropna(subset=key) if how == "inner" else entries, [key])
+
+
+def _children(parent: str | None, wanted: list[str]) -> list[str]:
+    return [name for name in wanted if _DIMENSIONS[name].parent == parent]
 
 
 def _with_parents(dimensions: Iterable[str]) -> list[str]:

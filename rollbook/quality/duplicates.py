@@ -50,10 +50,10 @@ def duplicate_students(spark: SparkSession, source: Source) -> DataFrame:
         ["card"],
         {"primary_student_id": F.min("student_id"), "record_count": F.count("*")},
     )
-    entries = records["enrollments"].groupBy("student_id").agg(F.count("*").alias("enrollment_rows"))
+    entries = records["enrollments"].groupBy("student_id").count()
     return (
         holders.where(F.col("record_count") > 1)
-        .join(entries, "student_id", "left")
+        .join(entries.toDF("student_id", "enrollment_rows"), "student_id", "left")
         .fillna({"enrollment_rows": 0})
     )
 

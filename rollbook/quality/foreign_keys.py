@@ -7,7 +7,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rollbook.plans.dimensions import ALL_DIMENSIONS, matches, with_optional
+from rollbook.plans.dimensions import ALL_DIMENSIONS, enrollment_rows, matches
 from rollbook.reports.inputs import REPORT_DIMENSIONS
 from rollbook.sources.literals import literal_table
 from rollbook.sources.records import Records, Source, open_records
@@ -71,7 +71,7 @@ def quarantine_enrollments(
         F.when(F.col("credits").isNull() | (F.col("credits") < 0), "credits"),
     )
     screened = (
-        with_optional(records["enrollments"], records, *needed)
+        enrollment_rows(records, *needed, how="left")
         .select(*TABLES["enrollments"], reason.alias("reason"))
         .withColumn("outcome", F.nvl2("reason", F.lit("quarantined"), F.lit("accepted")))
     )
@@ -96,7 +96,7 @@ def report_coverage(spark: SparkSession, source: Source) -> DataFrame:
         )
         for report, kept in keeps.items()
     ]
-    rows = with_optional(records["enrollments"], records, *ALL_DIMENSIONS)
+    rows = enrollment_rows(records, *ALL_DIMENSIONS, how="left")
     return rows.agg(F.array(*tallies).alias("tallies")).select(F.inline("tallies"))
 
 

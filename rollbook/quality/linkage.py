@@ -49,10 +49,11 @@ def link_student_records(
         "student_id", "person_id"
     )
     people = with_group_totals(people, ["person_id"], {"record_count": F.count("*")})
+    stronger_rule = F.when(F.bool_or(F.col("rule") == "card"), "card").otherwise("name")
     rules = (
         links.select(F.explode(F.array("student_id", "anchor_id")).alias("student_id"), "rule")
         .groupBy("student_id")
-        .agg(F.when(F.bool_or(F.col("rule") == "card"), "card").otherwise("name").alias("linked_by"))
+        .agg(stronger_rule.alias("linked_by"))
     )
     return (
         sightings.select("student_id")
@@ -101,23 +102,21 @@ def _card_links(sightings: DataFrame) -> DataFrame:
 
 
 def _name_links(sightings: DataFrame, max_chance_namesakes: float) -> DataFrame:
-    cards = sightings.groupBy("student_id").agg(F.min("card").alias("card"))
-    bearers, population = materialize_counted(
-        sightings.dropna(subset=_NAME).drop("card").distinct().join(cards, "student_id")
+    carded = with_group_totals(sightings, ["student_id"], {"card": F.min("card")})
+    bearers, population = materialize_counted(carded.dropna(subset=_NAME).distinct())
+    student, cardless = F.col("student_id"), F.col("card").isNull()
+    anchor = F.coalesce(F.min(F.when(~cardless, student)), F.min(student))
+    is_linkable = (
+        F.bool_or(cardless)
+        & (F.min(student) != F.max(student))
+        & F.min("card").eqNullSafe(F.max("card"))
+        & F.min("initial").eqNullSafe(F.max("initial"))
     )
-    cardless = F.col("card").isNull()
-    names = bearers.groupBy(*_NAME).agg(
-        F.coalesce(F.min(F.when(~cardless, F.col("student_id"))), F.min("student_id")).alias(
-            "anchor_id"
-        ),
-        (
-            F.bool_or(cardless)
-            & (F.min("student_id") != F.max("student_id"))
-            & F.min("card").eqNullSafe(F.max("card"))
-            & F.min("initial").eqNullSafe(F.max("initial"))
-        ).alias("is_linkable"),
+    names = (
+        bearers.groupBy(*_NAME)
+        .agg(anchor.alias("anchor_id"), is_linkable.alias("is_linkable"))
+        .where("is_linkable")
     )
-    names = names.where("is_linkable")
     for part in _NAME:
         names = names.join(bearers.groupBy(part).agg(F.count("*").alias(f"same_{part}")), part)
     by_chance = (F.col("same_first") - 1) / max(population, 1) * (F.col("same_last") - 1)

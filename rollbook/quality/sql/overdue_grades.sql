@@ -3,7 +3,8 @@ WITH current_entries AS (
     FROM enrollments
     WHERE student_id IS NOT NULL
     QUALIFY row_number() OVER (
-        PARTITION BY student_id, offering_id ORDER BY recorded_at DESC NULLS LAST, enrollment_id DESC
+        PARTITION BY student_id, offering_id
+        ORDER BY recorded_at DESC NULLS LAST, enrollment_id DESC
     ) = 1
 )
 SELECT

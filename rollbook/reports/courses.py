@@ -45,7 +45,7 @@ def course_pass_rates(
         )
         .drop("course_id")
         .distinct()
-        .orderBy("start_date", "end_date")
+        .orderBy("start_date", "end_date", "course_title")
     )
 
 
@@ -69,7 +69,7 @@ def low_enrollment_courses(
         .where(F.col("student_count") < break_even)
         .select("course_title", "student_count", *_TERM)
         .distinct()
-        .orderBy("start_date", "end_date")
+        .orderBy("start_date", "end_date", "course_title")
     )
 
 
@@ -82,27 +82,50 @@ def repeated_courses(
     own, so one line may mix attempts; the alphabetically first grade is shown as the final one.
     ``repeat_attempts`` gives the true first and last attempt.
     """
-    finished_grade = F.when(is_finished(), F.col("grade"))
-    still_running = F.max("end_date") == F.lit(current_term_end).cast("date")
-    final_grade = F.when(still_running, IN_PROGRESS_LABEL).otherwise(F.min(finished_grade))
-    extremes = {
-        "initial_semester": F.min("semester"),
-        "initial_end_date": F.min("end_date"),
-        "initial_grade": F.max(finished_grade),
-        "final_semester": F.max("semester"),
-        "final_end_date": F.max("end_date"),
-        "final_grade": final_grade,
-    }
-    return (
-        report_rows(open_records(spark, source), "repeated_courses")
-        .groupBy("student_id", "course_title", "first_name", "last_name")
-        .agg(F.count("*").alias("entries"), *(v.alias(name) for name, v in extremes.items()))
+    records = open_records(spark, source)
+    # Spark would sort all rows to take extremes of text, so places in these short lists stand in.
+    semesters = _in_order(records["terms"], "semester")
+    grades = _in_order(records["grades"], "grade")
+    repeats = (
+        report_rows(records, "repeated_courses")
+        .withColumn("semester", F.array_position(semesters, F.col("semester")))
+        .withColumn("grade", F.when(is_finished(), F.array_position(grades, F.col("grade"))))
+        .groupBy("student_id", "course_title")
+        .agg(
+            F.count("*").alias("entries"),
+            *(F.min(name).alias(f"least_{name}") for name in ("semester", "end_date", "grade")),
+            *(F.max(name).alias(f"greatest_{name}") for name in ("semester", "end_date", "grade")),
+        )
         .where(F.col("entries") > 1)
-        .select("student_id", "first_name", "last_name", *extremes, "course_title")
+    )
+    still_running = F.col("greatest_end_date") == F.lit(current_term_end).cast("date")
+    final_grade = F.when(still_running, IN_PROGRESS_LABEL).otherwise(_at(grades, "least_grade"))
+    return (
+        repeats.join(records["students"], "student_id")
+        .select(
+            "student_id",
+            "first_name",
+            "last_name",
+            _at(semesters, "least_semester").alias("initial_semester"),
+            F.col("least_end_date").alias("initial_end_date"),
+            _at(grades, "greatest_grade").alias("initial_grade"),
+            _at(semesters, "greatest_semester").alias("final_semester"),
+            F.col("greatest_end_date").alias("final_end_date"),
+            final_grade.alias("final_grade"),
+            "course_title",
+        )
         .orderBy("first_name", "course_title", "student_id")
     )
 
 
+def _in_order(lookup: DataFrame, column: str) -> Column:
+    return lookup.coalesce(1).agg(F.sort_array(F.collect_set(column))).scalar()
+
+
+def _at(texts: Column, place: str) -> Column:
+    return F.element_at(texts, F.col(place).cast("int"))
+
+
 def _by_course_and_term(
     rows: DataFrame, departments: Sequence[str], programs: Sequence[str]
 ) -> GroupedData:

@@ -13,8 +13,7 @@ from rollbook.sources.records import Source, open_records
 from rollbook.sources.scratch import scratch_folder
 from rollbook.sources.stored import store
 
-TRANSCRIPT_ORDER = ("student_id", "start_date", "end_date")
-
+_ORDER = ("student_id", "start_date", "end_date", "subject", "course_number")
 _LINE = (
     "student_id",
     "first_name",
@@ -50,9 +49,9 @@ def transcript_lines(spark: SparkSession, source: Source) -> DataFrame:
 
 def transcripts(spark: SparkSession, source: Source, *, output: str | None = None) -> DataFrame:
     """Write every student's transcript to a folder, each in term order, and return the lines."""
-    lines = transcript_lines(spark, source).orderBy(*TRANSCRIPT_ORDER)
+    lines = transcript_lines(spark, source).orderBy(*_ORDER)
     # The files are in order, but a scan takes them by size.
-    return store(lines, output or scratch_folder(spark, "transcripts")).orderBy(*TRANSCRIPT_ORDER)
+    return store(lines, output or scratch_folder(spark, "transcripts")).orderBy(*_ORDER)
 
 
 def transcript_request(
@@ -64,7 +63,9 @@ def transcript_request(
     gives no lines. The ids are pushed into the scans of both enrollments and students.
     """
     wanted = F.col("student_id").isin(_parse_ids(student_ids))
-    return transcript_lines(spark, source).where(wanted).orderBy("start_date", "end_date")
+    records = open_records(spark, source)
+    chosen = {table: records[table].where(wanted) for table in ("enrollments", "students")}
+    return transcript_lines(spark, records.replacing(**chosen)).orderBy("start_date", "end_date")
 
 
 def _parse_ids(requested: Sequence[str]) -> list[int]:

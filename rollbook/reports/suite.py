@@ -10,7 +10,6 @@ from typing import Any
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.util import inheritable_thread_target
 
-from rollbook.plans.dimensions import prejoin
 from rollbook.reports.courses import course_pass_rates, low_enrollment_courses, repeated_courses
 from rollbook.reports.headcounts import (
     classification_headcount,
@@ -42,9 +41,6 @@ _INPUT_TABLES = (
 )
 _WRITE_THEIR_OWN_FILES = (transcripts, program_scorecard)
 
-# From this many reports on, joining the enrollments once beats joining them in each report.
-_WORTH_PREJOINING = 3
-
 Report = Callable[..., DataFrame]
 
 
@@ -74,9 +70,6 @@ def run_report_suite(
         if finished.get(report.__name__, {}).get("parameters") != _as_json(arguments)
     }
     records = open_records(spark, source)
-    if len(pending) >= _WORTH_PREJOINING:
-        records = prejoin(records)
-
     with ThreadPoolExecutor(at_once) as pool:
         running = [
             pool.submit(inheritable_thread_target(spark)(_produce), spark, records, output, *job)
@@ -87,6 +80,7 @@ def run_report_suite(
                 finished |= done.result()
                 revision += 1
                 manifest.save(revision, finished)
+    # A failure is raised only now, so that the reports that did finish are all on record.
     for done in running:
         done.result()
 

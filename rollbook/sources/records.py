@@ -18,15 +18,10 @@ class SchemaError(ValueError):
 
 
 class Records:
-    """The academic tables by name, as in ``records["students"]``, each opened on first use.
+    """The academic tables by name, as in ``records["students"]``, each opened on first use."""
 
-    ``joined`` optionally holds the enrollments already joined to all their dimensions; see
-    :func:`rollbook.plans.dimensions.prejoin`.
-    """
-
-    def __init__(self, open_table: Callable[[str], DataFrame], joined: DataFrame | None = None):
+    def __init__(self, open_table: Callable[[str], DataFrame]):
         self._open_table = cache(open_table)
-        self.joined = joined
 
     def __getitem__(self, table: str) -> DataFrame:
         return self._open_table(table)

@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from rollbook.operators.joins import keep_matching
 from rollbook.operators.latest import latest_rows
 from rollbook.sources.folders import Folder, Manifest
 from rollbook.sources.formats import FORMATS, PARQUET, FileFormat
@@ -71,7 +72,7 @@ class StoredTable:
             raise FileNotFoundError(f"no table has been stored in {self._folder.path}")
         rows = self._scan(state, state["folders"])
         if matching is not None:
-            rows = rows.join(matching, matching.columns, "left_semi").select(rows.columns)
+            rows = keep_matching(rows, matching)
         if state["key"]:
             rows = _resolve(rows, state) if len(state["folders"]) > 1 else rows
             rows = rows.where(~F.col(_REMOVED))
@@ -112,8 +113,9 @@ class StoredTable:
         """Store ``rows``, one per key. A row that meets ``remove_if`` takes its key out instead."""
         if not self._layout["key"]:
             raise ValueError("only a table opened with a key takes upserts")
-        removed = F.lit(False) if remove_if is None else remove_if.eqNullSafe(True)
-        self.append(rows.withColumn(_REMOVED, removed), batch)
+        if remove_if is not None:
+            rows = rows.withColumn(_REMOVED, remove_if.eqNullSafe(True))
+        self.append(rows, batch)
 
     def _fold_recent(self, state: dict) -> None:
         """Leave alone each commit that outweighs all later ones, so history is rarely rewritten."""
@@ -130,6 +132,8 @@ class StoredTable:
         revision, state = self._manifest.load()
         if batch and _is_applied(state, batch):
             return state
+        if self._layout["key"] and _REMOVED not in rows.columns:
+            rows = rows.withColumn(_REMOVED, F.lit(False))
         state = {
             **self._layout,
             "schema": rows.schema.toNullable().jsonValue(),

@@ -7,7 +7,8 @@ WITH seats AS (
     JOIN grades USING (grade_id)
     JOIN courses USING (course_id)
     QUALIFY row_number() OVER (
-        PARTITION BY student_id, offering_id ORDER BY recorded_at DESC NULLS LAST, enrollment_id DESC
+        PARTITION BY student_id, offering_id
+        ORDER BY recorded_at DESC NULLS LAST, enrollment_id DESC
     ) = 1
 ),
 numbered AS (

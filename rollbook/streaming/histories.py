@@ -36,10 +36,9 @@ def stream_student_deliveries(
         quarantine.upsert(rejected_lines(checked).distinct(), batch)
         accepted = accepted_rows(checked, "students")
         lines.append(accepted.select("student_id", "line_id", "delivery_id", *_DETAILS), batch)
-        known = lines.read()
-        touched = known.join(accepted.select("student_id").distinct(), "student_id", "left_semi")
+        touched = lines.read(matching=accepted.select("student_id"))
         # More lines never mean fewer versions, so these overwrite all that the students had.
-        history.upsert(_versions(touched, sized_by=known), batch)
+        history.upsert(_versions(touched, sized_by=lines.read()), batch)
 
     follow(spark, records, "extract_lines", update, output, inbox)
     return history.read()
@@ -59,19 +58,18 @@ def stream_grade_changes(
 
     def update(arrived: DataFrame, batch: Batch) -> None:
         finished = arrived.select(*SEAT, *ENTRY_ORDER, "grade_id").dropna().where(is_finished())
-        entries.append(finished, batch)
+        entries.append(finished.distinct(), batch)
         # Nearly every seat has one grade throughout, and needs no ordering to rule out a change.
         regraded = (
-            entries.read()
-            .join(finished.select("offering_id").distinct(), "offering_id", "left_semi")
+            entries.read(matching=finished.select(*SEAT))
             .groupBy(*SEAT)
             .agg((F.min("grade_id") != F.max("grade_id")).alias("is_regraded"))
             .where("is_regraded")
         )
-        affected = entries.read().join(regraded, list(SEAT), "left_semi").distinct()
+        affected = entries.read(matching=materialize(regraded.select(*SEAT))).distinct()
         # A late entry can also show that a stored change was none.
         same_grade = F.col("old_grade_id") == F.col("new_grade_id")
-        changes.upsert(_successions(materialize(affected)), batch, remove_if=same_grade)
+        changes.upsert(_successions(affected, entries.read()), batch, remove_if=same_grade)
 
     follow(spark, records, "enrollments", update, output, inbox)
     return changes.read()
@@ -91,10 +89,10 @@ def _versions(lines: DataFrame, sized_by: DataFrame) -> DataFrame:
     )
 
 
-def _successions(entries: DataFrame) -> DataFrame:
+def _successions(entries: DataFrame, sized_by: DataFrame) -> DataFrame:
     """Put each entry beside the one directly before it in its seat."""
     return (
-        OrderedGroups.of(entries, SEAT, ENTRY_ORDER)
+        OrderedGroups.of(entries, SEAT, ENTRY_ORDER, sized_by=sized_by)
         .previous(previous_enrollment_id=F.col("enrollment_id"), old_grade_id=F.col("grade_id"))
         .rows()
         .where(F.col("previous_enrollment_id").isNotNull())

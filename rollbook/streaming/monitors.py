@@ -31,10 +31,10 @@ def stream_break_even_monitor(
     def update(arrived: DataFrame, batch: Batch) -> None:
         seen = arrived.where(has_seat()).groupBy(*SEAT).agg(F.min("recorded_at").alias("moment"))
         seen = with_matching(seen, records, "offering").select(*SEAT, "moment")
-        touched = arrived.select("offering_id").distinct()
-        known = seats.read() if seats.exists() else seen.select(*SEAT).limit(0)
-        known = known.join(touched, "offering_id", "left_semi").withColumn("added", F.lit(0))
-        seen = materialize(seen.join(known, list(SEAT), "left").fillna({"added": 1}))
+        touched = arrived.select("offering_id")
+        known = seats.read(matching=touched) if seats.exists() else seen.select(*SEAT).limit(0)
+        seen = seen.join(known.withColumn("added", F.lit(0)), list(SEAT), "left")
+        seen = materialize(seen.fillna({"added": 1}))
         stored = headcounts.read(matching=touched) if headcounts.exists() else None
         # The counts go first: until the seats are stored too, a retry finds the same ones new.
         headcounts.upsert(_headcounts(seen, stored), batch)
@@ -60,7 +60,7 @@ def stream_probation_watch(
         entries = with_matching(arrived, records, "grade")
         seats.upsert(current_entries(entries, "quality_point"), batch)
         gpas = (
-            seats.read(matching=arrived.select("student_id").distinct())
+            seats.read(matching=arrived.select("student_id"))
             .groupBy("student_id")
             .agg(F.count("quality_point").alias("graded_seats"), mean_points().alias("gpa"))
         )

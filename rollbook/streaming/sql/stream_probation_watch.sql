@@ -5,7 +5,8 @@ WITH current_entries AS (
     JOIN grades USING (grade_id)
     WHERE offering_id IS NOT NULL
     QUALIFY row_number() OVER (
-        PARTITION BY student_id, offering_id ORDER BY recorded_at DESC NULLS LAST, enrollment_id DESC
+        PARTITION BY student_id, offering_id
+        ORDER BY recorded_at DESC NULLS LAST, enrollment_id DESC
     ) = 1
 )
 SELECT student_id, program_id, count(quality_point) AS graded_seats, avg(quality_point) AS gpa

@@ -115,7 +115,9 @@ class College:
         title = title or f"Course {len(self.tables['courses']) + 1}"
         return self.add("courses", subject_id=subject_id, course_number="101", course_title=title)
 
-    def offering(self, term_id: int, course_id: int | None = None, employee_id: int | None = 1) -> int:
+    def offering(
+        self, term_id: int, course_id: int | None = None, employee_id: int | None = 1
+    ) -> int:
         course_id = course_id or self.course()
         return self.add("offerings", course_id=course_id, term_id=term_id, employee_id=employee_id)
 
@@ -143,7 +145,7 @@ class College:
         for grade in grades:
             self.enroll(student_id, self.offering(term_id), grade, credits)
 
-    def deliver(self, delivery_id: int, file_name: str, *lines: str, header: str = "ID,...") -> None:
+    def deliver(self, delivery_id: int, file_name: str, *lines: str, header: str = "ID") -> None:
         for line_no, line in enumerate([header, *lines], start=1):
             self.add(
                 "extract_lines",

@@ -1,4 +1,4 @@
-"""Hostile copies of the sample tables. The damage and all inserted text are made up for the tests."""
+"""Hostile copies of the sample tables. The damage and added text are made up for the tests."""
 
 from __future__ import annotations
 
@@ -18,8 +18,8 @@ _AWKWARD_TEXT = (
     ' say "hi", then\\ ',
     "two\nlines",
     "two\r\nlines\r",
-    "﻿é\U0001f393",
-    "Ａ#\t",
+    "\ufeffé\U0001f393",
+    "\uff21#\t",
 )
 _AWKWARD_LINES = {
     "students.csv": (
@@ -31,7 +31,7 @@ _AWKWARD_LINES = {
         "7,a,b,c,d,",
         "7\n,a,b,c,d",
         "-7,a,b,c,d",
-        "٧,a,b,c,d",
+        "\u0667,a,b,c,d",
         f"{'9' * 19},a,b,c,d",
         f"{'9' * 18},\ta ,b\\,#c,\x00",
         '8,"' + 'long ""name"" ' * 5000 + '",b,c,d',

@@ -45,7 +45,8 @@ def test_student_load_sets_bad_lines_aside_with_their_text(spark, college, outpu
         "3,Cy,Roe": "wrong_width",
         "NULL,Di,Roe,,C-4": "bad_id",
     }
-    college.deliver(4, "students.csv", *bad, ' 1 ,"Ada ""A""","Roe, Jr. ",NULL,c-1', header="﻿ID")
+    sound = ' 1 ,"Ada ""A""","Roe, Jr. ",NULL,c-1'
+    college.deliver(4, "students.csv", *bad, sound, header="\ufeffID")
     records = college.save()
 
     loaded = ingest.load_students_csv(spark, records, output=output)
@@ -148,8 +149,9 @@ def test_republishing_a_semester_leaves_the_others_untouched(spark, college, out
     ingest.publish_enrollment_facts(spark, college.save(), output=output)
     college.take(1, FALL_23, "F")
     college.take(1, SPRING_23, "F")
+    records = college.save()
 
-    facts = ingest.publish_enrollment_facts(spark, college.save(), output=output, only=(2023, "Fall"))
+    facts = ingest.publish_enrollment_facts(spark, records, output=output, only=(2023, "Fall"))
 
     assert values(facts, "semester", "grade") == [
         (None, "D"),
@@ -197,7 +199,7 @@ def test_a_second_export_replaces_the_first(spark, college, output):
     college.take(1, FALL_23, "A")
     college.enroll(1, college.offering(FALL_23, college.course(subject_id=other_subject)), "B")
     ingest.export_grade_sheets(spark, college.save(), output=output)
-    assert current_folders(spark, output) == {"commit=1/department_id=1", "commit=1/department_id=2"}
+    assert current_folders(spark, output) == {f"commit=1/department_id={n}" for n in (1, 2)}
     college.tables["enrollments"].pop()
 
     sheets = ingest.export_grade_sheets(spark, college.save(), output=output)

@@ -1,4 +1,4 @@
-"""Linking student records, on people whose identity is known. They are all made up for the tests."""
+"""Linking student records, on known people who are all made up for the tests."""
 
 from __future__ import annotations
 

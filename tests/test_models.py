@@ -27,7 +27,9 @@ _ENTRIES = """
     LEFT JOIN courses ON courses.course_id = offerings.course_id
     LEFT JOIN programs ON programs.program_id = students.program_id
     LEFT JOIN (
-        SELECT year, semester, rank() OVER (ORDER BY min(start_date) NULLS FIRST, year, semester) seq
+        SELECT
+            year, semester,
+            rank() OVER (ORDER BY min(start_date) NULLS FIRST, year, semester) AS seq
         FROM terms GROUP BY year, semester
     ) USING (year, semester)
 """
@@ -65,7 +67,8 @@ def test_probation_risk_holds_up_on_later_semesters(spark, medium_sample, entrie
     key = ["student_id", "year", "semester"]
     graded = entries.dropna(subset=["quality_point", "seq"])
     semesters = graded.groupby(["seq", *key]).quality_point.agg(["sum", "count"]).reset_index()
-    earlier = semesters.groupby("student_id")[["sum", "count"]].cumsum() - semesters[["sum", "count"]]
+    totals = semesters[["sum", "count"]]
+    earlier = totals.groupby(semesters.student_id).cumsum() - totals
     semesters["low"] = semesters["sum"] / semesters["count"] < 2
     examples = semesters.assign(earlier_gpa=earlier["sum"] / earlier["count"]).dropna()
 
@@ -180,7 +183,8 @@ def test_segments_are_tight_and_ordered_by_gpa(spark, medium_sample):
     profiles = """
         SELECT
             student_id, count(*) AS graded_rows, avg(quality_point) AS gpa,
-            stddev_pop(quality_point) AS grade_spread, avg(if(quality_point < 2, 1, 0)) AS fail_share
+            stddev_pop(quality_point) AS grade_spread,
+            avg(if(quality_point < 2, 1, 0)) AS fail_share
         FROM enrollments JOIN students USING (student_id) JOIN grades USING (grade_id)
         WHERE quality_point IS NOT NULL GROUP BY student_id ORDER BY student_id
     """

@@ -15,11 +15,13 @@ from rollbook.operators.bands import classify, define_band_function
 from rollbook.operators.coloring import first_fit_colors
 from rollbook.operators.components import connected_components
 from rollbook.operators.effects import fit_effects
-from rollbook.operators.groups import OrderedGroups, crowded_keys, with_group_totals
+from rollbook.operators.groups import OrderedGroups, with_group_totals
 from rollbook.operators.latest import latest_rows
 from rollbook.operators.page_rank import page_rank
 from rollbook.operators.pairs import frequent_pairs, pair_up
+from rollbook.operators.repeated_join import RepeatedJoin
 from rollbook.operators.similar_sets import similar_sets
+from rollbook.operators.skew import crowded_keys, join_around_crowds
 from rollbook.session import MAX_GROUP_ROWS, MAX_TASK_ROWS, PAIR_TILE_ROWS
 from rollbook.sources.records import Records
 from rollbook.sources.scratch import materialize
@@ -36,7 +38,8 @@ def rng():
 
 
 def test_latest_rows_puts_null_first_and_keeps_the_winners_nulls(spark):
-    rows = table(spark, [(1, None, "a"), (1, 2, None), (1, 1, "c"), (2, None, "d")], "k int, t int, v string")
+    versions = [(1, None, "a"), (1, 2, None), (1, 1, "c"), (2, None, "d")]
+    rows = table(spark, versions, "k int, t int, v string")
 
     assert values(latest_rows(rows, ["k"], ["t"])) == [(1, 2, None), (2, None, "d")]
 
@@ -89,9 +92,9 @@ def test_sliced_groups_give_what_a_plain_window_gives(session_with, rng):
     spark = session_with({MAX_GROUP_ROWS.key: 40})
     sizes = {1: 300, None: 120, 2: 3, 3: 1}
     rows = [
-        (key, place or None, rng.choice([None, None, -2, 5]) if place > 70 else None, place % 3 or None)
+        (key, at or None, rng.choice([None, None, -2, 5]) if at > 70 else None, at % 3 or None)
         for key, size in sizes.items()
-        for place in range(size)
+        for at in range(size)
     ]
     rows = table(spark, [*rows, *[(1, 1000, 7, 1)] * 400], "key int, at int, amount int, kind int")
     in_order = Window.partitionBy("key").orderBy("at")
@@ -121,13 +124,27 @@ def test_group_totals_are_the_same_for_crowded_groups(session_with):
     spark = session_with({MAX_GROUP_ROWS.key: 40})
     rows = spark.range(100).select("id", F.when(F.col("id") < 3, "few").alias("key"))
 
-    totals = with_group_totals(rows, ["key"], {"size": F.count("*"), "least": F.min("id")})
+    totals = with_group_totals(rows, ["key"], {"size": F.count("*"), "id": F.min("id")})
 
-    assert Counter(values(totals, "key", "size", "least")) == {("few", 3, 0): 3, (None, 97, 3): 97}
+    assert Counter(values(totals, "key", "size", "id")) == {("few", 3, 0): 3, (None, 97, 3): 97}
     assert rows.where(crowded_keys(rows, ["key"])).count() == 97
     assert crowded_keys(rows, ["id"]) is None
 
 
+def test_joins_that_spare_crowded_keys_equal_plain_ones(session_with):
+    spark = session_with({MAX_GROUP_ROWS.key: 10, "spark.sql.autoBroadcastJoinThreshold": -1})
+    keys = [*[1, None, 404] * 20, 2, 3, 405]
+    rows = table(spark, enumerate(keys), "n int, key long")
+    lookup = spark.range(5).selectExpr("id AS key", "-id AS value")
+
+    for how in ("inner", "left"):
+        joined = join_around_crowds(rows, lookup, "key", crowded_keys(rows, ["key"]), how)
+        assert values(joined) == values(rows.join(lookup, "key", how))
+    with RepeatedJoin(rows, "key") as repeated:
+        for part in (lookup, lookup.where("key > 1")):
+            assert values(repeated.join(part)) == values(rows.join(part, "key"))
+
+
 def test_tiled_pairing_lists_every_pair_once(session_with):
     spark = session_with({PAIR_TILE_ROWS.key: 4})
     sizes = {1: (30, 11), 2: (2, 3), 3: (1, 20), 4: (9, 0)}
@@ -148,9 +165,10 @@ def test_frequent_pairs_are_exact_without_expanding_a_few_large_groups(
     spark = session_with({PAIR_TILE_ROWS.key: 8})
     groups = [rng.sample(range(14), rng.randint(1, 5)) for _ in range(25)]
     groups += [rng.sample(range(80), 50) for _ in range(large_groups)]
-    members = table(spark, [(g, i) for g, items in enumerate(groups) for i in items], "g int, i int")
+    rows = [(group, item) for group, items in enumerate(groups) for item in items]
+    members, different = table(spark, rows, "g int, i int"), F.col("i_a") != F.col("i_b")
 
-    listed = values(frequent_pairs(members, ["g"], "i", F.col("i_a") != F.col("i_b"), 3), "i_a", "i_b")
+    listed = values(frequent_pairs(members, ["g"], "i", different, 3), "i_a", "i_b")
 
     def frequent(pairs):
         return {pair: count for pair, count in Counter(pairs).items() if count >= 3}
@@ -161,7 +179,8 @@ def test_frequent_pairs_are_exact_without_expanding_a_few_large_groups(
 
 def test_components_of_a_long_chain_a_star_and_a_loop(spark, rng):
     chain = rng.sample(range(100, 160), 60)
-    edges = [*zip(chain, chain[1:]), *[(-5, leaf) for leaf in range(20)], (70, 70), (81, 80), (80, 81)]
+    star = [(-5, leaf) for leaf in range(20)]
+    edges = [*zip(chain, chain[1:]), *star, (70, 70), (81, 80), (80, 81)]
 
     components = dict(values(connected_components(table(spark, edges, "a long, b long"))))
 
@@ -216,7 +235,9 @@ def test_page_rank_equals_the_matrix_iteration(spark, rng):
 
 def test_effects_equal_the_dense_ridge_solution(spark, rng):
     rows, columns, penalty = 25, 6, 5.0
-    observed = [(rng.randrange(rows), rng.randrange(columns), rng.randint(0, 8) / 2) for _ in range(200)]
+    observed = [
+        (rng.randrange(rows), rng.randrange(columns), rng.randint(0, 8) / 2) for _ in range(200)
+    ]
     observed += [observed[0]] * 100
     design = np.zeros((len(observed), rows + columns))
     for number, (row, column, _) in enumerate(observed):

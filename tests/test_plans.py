@@ -8,6 +8,7 @@ import pytest
 
 from rollbook import Records, analytics, reports, standing
 from rollbook.plans.dimensions import ALL_DIMENSIONS, enrollment_rows
+from rollbook.session import MAX_GROUP_ROWS
 
 
 @pytest.fixture(scope="module")
@@ -37,6 +38,16 @@ def test_enrollments_are_shuffled_twice_for_all_ten_dimensions(cluster, medium_s
     assert shuffle_keys(plan_of(rows), carrying="enrollment_id") == ["offering_id", "student_id"]
 
 
+def test_rows_of_a_crowded_offering_are_not_shuffled(session_with, medium_sample):
+    spark = session_with({"spark.sql.autoBroadcastJoinThreshold": -1, MAX_GROUP_ROWS.key: 1000})
+
+    plan = plan_of(enrollment_rows(Records.from_folder(spark, medium_sample), "offering"))
+
+    assert "Not(EqualTo(offering_id,1))" in scan_of("enrollments", plan)
+    assert shuffle_keys(plan, carrying="enrollment_id") == ["offering_id"]
+    assert "BroadcastHashJoin" in plan
+
+
 def test_small_branches_are_broadcast_instead(spark, medium_sample):
     rows = enrollment_rows(Records.from_folder(spark, medium_sample), *ALL_DIMENSIONS)
 

@@ -39,7 +39,7 @@ def test_transcript_merges_double_entries_and_needs_an_instructor(spark, college
     assert [line.grade for line in lines.collect()] == ["B", "In Progress"]
 
 
-@pytest.mark.parametrize("text", ["", "1.0", "1e2", "1_1", "abc", "١", "1 OR 1=1"])
+@pytest.mark.parametrize("text", ["", "1.0", "1e2", "1_1", "abc", "\u0661", "1 OR 1=1"])
 def test_transcript_request_refuses_ids_that_are_not_integers(spark, small_sample, text):
     with pytest.raises(ValueError, match="not an integer"):
         reports.transcript_request(spark, small_sample, student_ids=["111", text])
@@ -50,8 +50,8 @@ def test_transcript_files_keep_each_student_in_term_order(spark, small_sample, o
 
     order = ["student_id", "start_date", "end_date"]
     files = sorted(Path(output).rglob("*.parquet"))
-    stored = [row.values() for file in files for row in pq.ParquetFile(file).read(order).to_pylist()]
-    keys = [nulls_first(row) for row in stored]
+    stored = [row for file in files for row in pq.ParquetFile(file).read(order).to_pylist()]
+    keys = [nulls_first(row.values()) for row in stored]
     assert keys == sorted(keys)
     assert len(keys) == returned.count() > 0
 

@@ -39,7 +39,7 @@ def pairs(spark, *rows):
 
 @pytest.mark.parametrize("file_format", FORMATS)
 def test_every_value_reads_back_as_written(spark, output, file_format):
-    texts = [None, "NULL", "null", "\\N", *awkward_texts(3000, 'a", \\#\t\r\n\0﻿é\U0001f393')]
+    texts = [None, "NULL", "null", "\\N", *awkward_texts(3000, 'a", \\#\t\r\n\0\ufeffé\U0001f393')]
     rows = [(n, text, n / 7, texts[-n]) for n, text in enumerate(texts)]
     written = spark.createDataFrame(rows, "n long, text string, ratio double, last string")
 
@@ -139,7 +139,7 @@ def test_a_cluster_must_name_its_shared_folder(master):
 
 
 def test_delivered_fields_survive_any_valid_quoting(spark, college):
-    texts = iter(awkward_texts(1600, 'a", \\#\t\0﻿'))
+    texts = iter(awkward_texts(1600, 'a", \\#\t\0\ufeff'))
     records = [["1", *(next(texts) for _ in range(4))] for _ in range(400)]
 
     def quoted(text: str) -> str:
@@ -149,7 +149,9 @@ def test_delivered_fields_survive_any_valid_quoting(spark, college):
     college.deliver(1, "students.csv", *(",".join(map(quoted, record)) for record in records))
     lines = Records.from_folder(spark, college.save())["extract_lines"]
 
-    assert [row[1:] for row in values(check_lines(lines, "students"), "line_no", "fields", "fault")] == [
+    checked = values(check_lines(lines, "students"), "line_no", "fields", "fault")
+
+    assert [row[1:] for row in checked] == [
         ([text.strip(" ") or None for text in record], None) for record in records
     ]
 
@@ -157,9 +159,9 @@ def test_delivered_fields_survive_any_valid_quoting(spark, college):
 def test_delivered_files_are_numbered_across_tasks(session_with, tmp_path):
     spark = session_with({"spark.sql.files.maxPartitionBytes": 700, MAX_GROUP_ROWS.key: 50})
     files = {
-        ("002", "rooms.csv"): ["﻿RoomID,BuildingID,Room", "", '1,1,"open'],
+        ("002", "rooms.csv"): ["\ufeffRoomID,BuildingID,Room", "", '1,1,"open'],
         ("10", "buildings.csv"): ["BuildingID,Building", "1,2WEST"],
-        ("10", "students.csv"): ["﻿header", *(f"{n},Ada,Roe,,C-{n}" for n in range(300))],
+        ("10", "students.csv"): ["\ufeffheader", *(f"{n},Ada,Roe,,C-{n}" for n in range(300))],
     }
     for (delivery, name), lines in files.items():
         (tmp_path / delivery).mkdir(exist_ok=True)
@@ -191,7 +193,7 @@ def test_delivered_files_are_numbered_across_tasks(session_with, tmp_path):
 )
 def test_exported_tables_are_read_clean_and_typed(spark, tmp_path, table, line, expected):
     path = tmp_path / "export.csv"
-    path.write_text(f"﻿Any,Header\n{line}\n", encoding="utf-8")
+    path.write_text(f"\ufeffAny,Header\n{line}\n", encoding="utf-8")
 
     rows = read_csv_table(spark, str(path), table)
 
@@ -201,7 +203,7 @@ def test_exported_tables_are_read_clean_and_typed(spark, tmp_path, table, line,
 
 def test_conforming_goes_by_header_and_refuses_unfit_input(session_with):
     spark = session_with({"spark.sql.ansi.enabled": "false"})
-    headers = dict.fromkeys(["Programs", "Remarks", "﻿ProgramID"], "string")
+    headers = dict.fromkeys(["Programs", "Remarks", "\ufeffProgramID"], "string")
 
     def conform(*row):
         return conform_table(literal_table(spark, [row], headers), "programs")
