@@ -110,12 +110,12 @@ def retake_outcomes(
     ``mean_gain`` is the change in points from the first graded attempt to the last.
     """
     records = open_records(spark, source)
-    graded = enrollment_rows(records, "grade", "term", "course").where(is_graded())
+    graded = enrollment_rows(records, "grade", "term", "course", "student").where(is_graded())
     first, last = F.col("first.quality_point"), F.col("last.quality_point")
     retook = F.col("attempts") > 1
-    failed = course_attempts(graded, "quality_point").where(first < pass_mark)
     return (
-        with_matching(failed, records, "student")
+        course_attempts(graded, "quality_point")
+        .where(first < pass_mark)
         .groupBy("course_id")
         .agg(
             F.count("*").alias("failed_first"),
@@ -162,7 +162,7 @@ def approx_gpa_percentiles(
     records = open_records(spark, source)
     quantiles = F.percentile_approx("gpa", [p / 100 for p in _PERCENTILES], accuracy)
     return (
-        with_matching(student_semesters(records, graded_only=True), records, "program")
+        student_semesters(records, "program", graded_only=True)
         .groupBy("program_id", *SEMESTER)
         .agg(
             F.count("*").alias("student_count"),

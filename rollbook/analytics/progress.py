@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from rollbook.functions.numbers import percent, zero_if_null
-from rollbook.plans.dimensions import enrollment_rows, with_matching
+from rollbook.plans.dimensions import enrollment_rows
 from rollbook.plans.seats import SEAT
 from rollbook.plans.semesters import SEMESTER, student_semesters, with_progress
 from rollbook.policy import GRADUATION_CREDITS
@@ -22,18 +22,15 @@ def cohort_retention(spark: SparkSession, source: Source) -> DataFrame:
     records = open_records(spark, source)
     cohort = ["program_id", "entry_year"]
     careers = (
-        enrollment_rows(records, "term")
-        .select("student_id", "year")
+        enrollment_rows(records, "term", "program")
+        .select("student_id", "program_id", "year")
         .dropna()
         .distinct()
-        .groupBy("student_id")
+        .groupBy("student_id", "program_id")
         .agg(F.min("year").alias("entry_year"), F.collect_list("year").alias("years"))
     )
     enrolled = materialize(
-        with_matching(careers, records, "program")
-        .select(*cohort, F.explode("years").alias("year"))
-        .groupBy(*cohort, "year")
-        .count()
+        careers.select(*cohort, F.explode("years").alias("year")).groupBy(*cohort, "year").count()
     )
     all_years = enrolled.agg(F.collect_set("year")).scalar()
     return (
@@ -55,7 +52,7 @@ def time_to_degree(
     Only semesters in which the student was enrolled count towards the duration.
     """
     records = open_records(spark, source)
-    semesters = with_matching(student_semesters(records), records, "program")
+    semesters = student_semesters(records, "program")
     return (
         with_progress(semesters, graduation_credits)
         .groupBy("student_id", "program_id")
@@ -79,12 +76,11 @@ def study_breaks(spark: SparkSession, source: Source) -> DataFrame:
 
     Only Spring and Fall are regular, so summer study does not shorten a break.
     """
-    records = open_records(spark, source)
-    regular = student_semesters(records).where(F.col("semester").isin("Spring", "Fall"))
     number = 2 * F.col("year").cast("bigint") + (F.col("semester") == "Fall").cast("int")
     in_order = Window.partitionBy("student_id").orderBy("number")
     return (
-        with_matching(regular, records, "student")
+        student_semesters(open_records(spark, source))
+        .where(F.col("semester").isin("Spring", "Fall"))
         .withColumn("number", number)
         .withColumn("next", F.lead(F.struct("number", *SEMESTER, "gpa")).over(in_order))
         .select(

@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from rollbook.plans.dimensions import with_matching
 from rollbook.plans.semesters import SEMESTER, by_semester, student_semesters, with_progress
 from rollbook.policy import PROBATION_GPA
 from rollbook.sources.records import Source, open_records
@@ -60,5 +59,4 @@ def honor_roll(
 
 
 def _semesters(spark: SparkSession, source: Source) -> DataFrame:
-    records = open_records(spark, source)
-    return with_matching(student_semesters(records), records, "student")
+    return student_semesters(open_records(spark, source))

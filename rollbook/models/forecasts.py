@@ -93,7 +93,7 @@ def _yearly_moves(records: Records, observed_through: int) -> DataFrame:
     earned = F.sum("new_credits").over(so_far(by_year()))
     stage = clamp(F.floor(earned * _GRADUATED / GRADUATION_CREDITS), 0, _GRADUATED)
     return (
-        with_matching(student_years(records), records, "program")
+        student_years(records, "program")
         .withColumn("stage", stage)
         .withColumn("next_stage", F.lead("stage").over(by_year()))
         .where((F.col("year") <= observed_through) & (F.col("stage") < _GRADUATED))

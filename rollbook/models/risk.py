@@ -6,13 +6,12 @@ later periods can be scored without training again; use a new folder to retrain.
 
 from __future__ import annotations
 
-from pyspark.ml.functions import array_to_vector
-from pyspark.ml.regression import GeneralizedLinearRegression, GeneralizedLinearRegressionModel
+from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
+from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rollbook.functions.grading import is_low
-from rollbook.plans.dimensions import with_matching
 from rollbook.plans.semesters import (
     SEMESTER,
     before,
@@ -39,37 +38,25 @@ def probation_risk_model(
     The ``risk`` rests on the student's earlier grades and on how many courses they have registered
     for. One row is returned per graded semester after the training years, with what happened.
     """
-    records = open_records(spark, source)
-    semesters = student_semesters(records).where(F.col("graded_rows") > 0)
-    earlier = before(by_semester())
-    earlier_rows = F.sum("graded_rows").over(earlier)
-    margin = gpa_over(earlier) - PROBATION_GPA
-    # A margin counts for more the more grades it rests on, and the more the semester will average.
-    firm_margin = margin * earlier_rows / (earlier_rows + 2)
-    features = {
-        "margin": margin,
-        "firm_margin": firm_margin,
-        "firm_margin_by_load": firm_margin * F.log("enrollment_rows"),
-        "last_gpa": F.lag("gpa").over(by_semester()),
-        "pass_share": F.sum("passed_rows").over(earlier) / earlier_rows,
-        "inexperience": 2 / (earlier_rows + 2),
-        "log_load": F.log("enrollment_rows"),
-    }
+    signs = _probation_signs()
+    # An undated later semester sorts first, and must not reach the model as history.
+    is_known = F.max("year").over(so_far(by_semester())) <= train_through
     examples = materialize(
-        with_matching(semesters, records, "student")
+        student_semesters(open_records(spark, source))
+        .where(F.col("graded_rows") > 0)
         .select(
             "student_id",
             *SEMESTER,
             is_low("gpa").alias("low_gpa"),
-            # An undated later semester sorts first, and must not reach the model as history.
-            (F.max("year").over(so_far(by_semester())) <= train_through).alias("is_known"),
-            *_as_doubles(features),
+            is_known.alias("is_known"),
+            F.row_number().over(by_semester()).alias("semester_no"),
+            F.array(*signs).alias("signs"),
         )
-        .where(F.col("margin").isNotNull())
+        .where(F.col("semester_no") > 1)
     )
-    model = _stored_model(examples.where("is_known"), list(features), "low_gpa", output)
-    later = _with_vector(examples.where(F.col("year") > train_through), list(features))
-    return model.transform(later).select("student_id", *SEMESTER, "low_gpa", "risk")
+    model = _stored_model(examples.where("is_known"), "low_gpa", len(signs), output)
+    later = examples.where(F.col("year") > train_through)
+    return _with_risk(later, model).select("student_id", *SEMESTER, "low_gpa", "risk")
 
 
 def dropout_risk_model(
@@ -81,67 +68,70 @@ def dropout_risk_model(
     year. ``departed`` is what happened.
     """
     records = open_records(spark, source)
-    years = student_years(records, fall_rows=F.count_if(F.col("semester") == "Fall"))
-    through_now = so_far(by_year())
-    progress = F.sum("new_credits").over(through_now) / GRADUATION_CREDITS
-    rows = F.col("enrollment_rows")
-    record = {
-        "log_load": F.log(rows),
-        "in_fall": F.col("fall_rows") > 0,
-        "log_fall_load": F.log1p("fall_rows"),
-        "pass_share": F.col("passed_rows") / rows,
-        "gpa_so_far": F.coalesce(gpa_over(through_now), F.lit(PROBATION_GPA)),
-        "log_years": F.log(F.count("*").over(through_now)),
-        "progress": F.least(progress, F.lit(1.0)),
-        "has_degree_credits": progress >= 1,
-    }
-    # Degree students leave for other reasons than occasional ones, so each level gets own slopes.
-    features = dict(record)
-    for level in _DEGREE_LEVELS:
-        is_level = F.col("student_level").eqNullSafe(level).cast("double")
-        features[level] = is_level
-        features |= {f"{level}_{name}": is_level * v.cast("double") for name, v in record.items()}
-    returned = F.lead("year").over(by_year()).eqNullSafe(F.col("year") + 1)
+    levels = {name: F.bool_or(F.col("student_level").eqNullSafe(name)) for name in _DEGREE_LEVELS}
+    years = student_years(records, fall_rows=F.count_if(F.col("semester") == "Fall"), **levels)
+    signs = _dropout_signs()
+    departed = ~F.lead("year").over(by_year()).eqNullSafe(F.col("year") + 1)
     examples = materialize(
-        with_matching(years, records, "student")
-        .select("student_id", "year", (~returned).alias("departed"), *_as_doubles(features))
-        .where(F.col("year") <= year)
+        years.withColumns({"departed": departed, "signs": F.array(*signs)}).select(
+            "student_id", "year", "departed", "signs"
+        )
     )
-    model = _stored_model(examples.where(F.col("year") < year), list(features), "departed", output)
-    current = _with_vector(examples.where(F.col("year") == year), list(features))
-    return model.transform(current).select("student_id", "departed", "risk")
+    model = _stored_model(examples.where(F.col("year") < year), "departed", len(signs), output)
+    current = examples.where(F.col("year") == year)
+    return _with_risk(current, model).select("student_id", "departed", "risk")
 
 
-def _as_doubles(features: dict[str, Column]) -> list[Column]:
-    return [value.cast("double").alias(name) for name, value in features.items()]
+def _probation_signs() -> list[Column]:
+    earlier = before(by_semester())
+    earlier_rows = F.sum("graded_rows").over(earlier)
+    margin = gpa_over(earlier) - PROBATION_GPA
+    last_gpa = F.lag("gpa").over(by_semester())
+    pass_share = F.sum("passed_rows").over(earlier) / earlier_rows
+    load = F.log("enrollment_rows")
+    # A margin counts for more the more grades it rests on, and the more the semester will average.
+    trust = earlier_rows / (earlier_rows + 2)
+    return [margin, last_gpa, pass_share, load, trust, margin * trust, margin * trust * load]
 
 
-def _with_vector(examples: DataFrame, features: list[str]) -> DataFrame:
-    return examples.withColumn("features", array_to_vector(F.array(*features)))
+def _dropout_signs() -> list[Column]:
+    through_now = so_far(by_year())
+    load, fall_load = F.log("enrollment_rows"), F.log1p("fall_rows")
+    in_fall = (F.col("fall_rows") > 0).cast("double")
+    pass_share = F.col("passed_rows") / F.col("enrollment_rows")
+    gpa = F.coalesce(gpa_over(through_now), F.lit(PROBATION_GPA))
+    seniority = F.log(F.count("*").over(through_now))
+    progress = F.least(F.sum("new_credits").over(through_now) / GRADUATION_CREDITS, F.lit(1.0))
+    finished = (progress == 1).cast("double")
+    signs = [load, fall_load, in_fall, pass_share, gpa, seniority, progress, finished]
+    # Degree students leave for other reasons than occasional ones, so each level gets own slopes.
+    levels = [F.col(name).cast("double") for name in _DEGREE_LEVELS]
+    return [*signs, *levels, *(level * sign for level in levels for sign in signs)]
 
 
 def _stored_model(
-    examples: DataFrame, features: list[str], outcome: str, output: str | None
-) -> GeneralizedLinearRegressionModel:
+    examples: DataFrame, outcome: str, width: int, output: str | None
+) -> LogisticRegressionModel:
     spark = examples.sparkSession
     folder = Folder(spark, output or scratch_folder(spark, "risk-model"))
     if not folder.has("model"):
         with folder.draft_of("model") as draft:
-            _train(examples, features, outcome).save(draft)
-    return GeneralizedLinearRegressionModel.load(folder / "model")
+            _train(examples, outcome, width).save(draft)
+    return LogisticRegressionModel.load(folder / "model")
 
 
-def _train(
-    examples: DataFrame, features: list[str], outcome: str
-) -> GeneralizedLinearRegressionModel:
-    """Fit by reweighted least squares, which for so few features needs a handful of passes."""
+def _train(examples: DataFrame, outcome: str, width: int) -> LogisticRegressionModel:
     # One neutral example of each outcome keeps the fit defined when history is short or one-sided.
     neutral = examples.sparkSession.range(2, numPartitions=1).select(
-        array_to_vector(F.array_repeat(F.lit(0.0), len(features))).alias("features"),
-        F.col("id").cast("double").alias("label"),
+        F.lit([0.0] * width).alias("signs"), (F.col("id") == 1).alias(outcome)
     )
-    training = _with_vector(examples, features).select("features", F.col(outcome).cast("double"))
-    logistic = GeneralizedLinearRegression(
-        family="binomial", regParam=1e-3, tol=1e-3, predictionCol="risk"
+    training = neutral.unionByName(examples.select("signs", outcome)).select(
+        array_to_vector(F.col("signs")).alias("features"),
+        F.col(outcome).cast("double").alias("label"),
     )
-    return logistic.fit(neutral.union(training))
+    return LogisticRegression(regParam=1e-3, maxIter=25, tol=1e-4).fit(training)
+
+
+def _with_risk(examples: DataFrame, model: LogisticRegressionModel) -> DataFrame:
+    scored = model.transform(examples.withColumn("features", array_to_vector(F.col("signs"))))
+    return scored.withColumn("risk", vector_to_array(F.col("probability"))[1])

@@ -68,8 +68,8 @@ _DIMENSIONS = {
 
 ALL_DIMENSIONS = tuple(_DIMENSIONS)
 
-# A margin for the values that a joined branch repeats on many rows.
-_JOINED_EXPANSION = 4
+# An offering is only four ids, and becomes several times wider when its branch is joined to it.
+_OFFERING_EXPANSION = 4
 
 
 def enrollment_rows(records: Records, *dimensions: str, how: str = "inner") -> DataFrame:
@@ -137,7 +137,8 @@ def _is_small(records: Records, name: str, wanted: list[str]) -> bool:
     first table, so the sizes of its tables are a far better guide.
     """
     tables = [records[_DIMENSIONS[other].table] for other in wanted if name in _path(other)]
-    return can_broadcast(*tables, expansion=_JOINED_EXPANSION if len(tables) > 1 else 1)
+    widens = name == "offering" and len(tables) > 1
+    return can_broadcast(*tables, expansion=_OFFERING_EXPANSION if widens else 1)
 
 
 @lru_cache(maxsize=4)

@@ -6,6 +6,8 @@ student then holds no more rows than the calendar has periods, however many entr
 
 from __future__ import annotations
 
+from collections.abc import Mapping, Sequence
+
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
@@ -36,30 +38,23 @@ def semester_calendar(records: Records) -> DataFrame:
 
 
 def student_semesters(
-    records: Records, *, graded_only: bool = False, **more_totals: Column
+    records: Records, *dimensions: str, graded_only: bool = False, **more_totals: Column
 ) -> DataFrame:
-    """Total the rows with a matching grade and term per student id and semester.
+    """Total each student's rows per semester, keeping their ``program_id``.
 
-    Sub-terms are pooled, and terms without a year or semester are left out. Ids are not checked
-    against the students table; callers join it to these far fewer rows.
+    Rows need a matching student, grade and term, and any further ``dimensions``. Sub-terms are
+    pooled, and terms without a year or semester are left out.
     """
-    rows = enrollment_rows(records, "grade", "term")
+    rows = _student_rows(records, dimensions)
     if graded_only:
         rows = rows.where(is_graded())
-    totals = rows.groupBy("student_id", *SEMESTER).agg(
-        *_period_totals(), *(total.alias(name) for name, total in more_totals.items())
-    )
-    return totals.join(semester_calendar(records), list(SEMESTER))
+    return _totals(rows, SEMESTER, more_totals).join(semester_calendar(records), list(SEMESTER))
 
 
-def student_years(records: Records, **more_totals: Column) -> DataFrame:
+def student_years(records: Records, *dimensions: str, **more_totals: Column) -> DataFrame:
     """Like :func:`student_semesters`, per calendar year."""
-    return (
-        enrollment_rows(records, "grade", "term")
-        .where(F.col("year").isNotNull())
-        .groupBy("student_id", "year")
-        .agg(*_period_totals(), *(total.alias(name) for name, total in more_totals.items()))
-    )
+    rows = _student_rows(records, dimensions).where(F.col("year").isNotNull())
+    return _totals(rows, ["year"], more_totals)
 
 
 def with_progress(semesters: DataFrame, graduation_credits: int = GRADUATION_CREDITS) -> DataFrame:
@@ -104,13 +99,19 @@ def gpa_over(periods: WindowSpec) -> Column:
     return F.try_divide(F.sum("points").over(periods), F.sum("graded_rows").over(periods))
 
 
-def _period_totals() -> list[Column]:
+def _student_rows(records: Records, dimensions: Sequence[str]) -> DataFrame:
+    """Join the students last, so that the totals and their windows can reuse that shuffle."""
+    return enrollment_rows(records, "grade", "term", "student", *dimensions)
+
+
+def _totals(rows: DataFrame, period: Sequence[str], more: Mapping[str, Column]) -> DataFrame:
     points, graded_rows = F.sum("quality_point"), F.count("quality_point")
-    return [
+    return rows.groupBy("student_id", "program_id", *period).agg(
         F.count("*").alias("enrollment_rows"),
         graded_rows.alias("graded_rows"),
         F.count_if(is_pass()).alias("passed_rows"),
         points.alias("points"),
         F.try_divide(points, graded_rows).alias("gpa"),
         earned_credits().alias("new_credits"),
-    ]
+        *(total.alias(name) for name, total in more.items()),
+    )

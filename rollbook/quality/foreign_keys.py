@@ -4,40 +4,48 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rollbook.plans.dimensions import ALL_DIMENSIONS, enrollment_rows, matches
 from rollbook.reports.inputs import REPORT_DIMENSIONS
 from rollbook.sources.literals import literal_table
-from rollbook.sources.records import Records, Source, open_records
+from rollbook.sources.records import Source, open_records
 from rollbook.sources.schemas import TABLES
 from rollbook.sources.scratch import scratch_folder
 from rollbook.sources.stored import store
 
-# For each referring table, its foreign key columns and the tables that they point to.
-_FOREIGN_KEYS = {
-    "enrollments": {"student_id": "students", "offering_id": "offerings", "grade_id": "grades"},
-    "offerings": {"course_id": "courses", "term_id": "terms", "employee_id": "employees"},
-    "courses": {"subject_id": "subjects"},
-    "students": {"program_id": "programs"},
-    "programs": {"department_id": "departments"},
-    "subjects": {"department_id": "departments"},
-}
-_LINKS = [(table, column) for table, columns in _FOREIGN_KEYS.items() for column in columns]
+# Each foreign key: its table, its column and the table that it points to.
+_FOREIGN_KEYS = (
+    ("enrollments", "student_id", "students"),
+    ("enrollments", "offering_id", "offerings"),
+    ("enrollments", "grade_id", "grades"),
+    ("offerings", "course_id", "courses"),
+    ("offerings", "term_id", "terms"),
+    ("offerings", "employee_id", "employees"),
+    ("courses", "subject_id", "subjects"),
+    ("students", "program_id", "programs"),
+    ("programs", "department_id", "departments"),
+    ("subjects", "department_id", "departments"),
+)
 
 
 def broken_references(spark: SparkSession, source: Source) -> DataFrame:
     """Count the null and dangling values of each of the ten foreign keys.
 
-    Used values and existing keys meet in a single aggregation instead of ten joins, so the
-    enrollments are read once and a common value is reduced before the shuffle.
+    Used values and existing keys meet in a single aggregation instead of ten joins, so a common
+    value is reduced to a count before the shuffle.
     """
     records = open_records(spark, source)
-    values = reduce(DataFrame.unionByName, (_key_values(records, table) for table in _FOREIGN_KEYS))
+    columns = [
+        records[table].selectExpr(f"{link} AS link", f"{column} AS value", f"{is_key} AS is_key")
+        for link, (referring, column, target) in enumerate(_FOREIGN_KEYS)
+        for table, is_key in ((referring, False), (target, True))
+    ]
     is_null, dangles = F.col("value").isNull(), F.col("value").isNotNull() & ~F.col("exists")
     counts = (
-        values.groupBy("link", "value")
+        reduce(DataFrame.unionByName, columns)
+        .groupBy("link", "value")
         .agg(F.count_if(~F.col("is_key")).alias("uses"), F.bool_or("is_key").alias("exists"))
         .groupBy("link")
         .agg(
@@ -49,7 +57,7 @@ def broken_references(spark: SparkSession, source: Source) -> DataFrame:
     )
     links = literal_table(
         spark,
-        [(number, *link) for number, link in enumerate(_LINKS)],
+        [(link, table, column) for link, (table, column, _) in enumerate(_FOREIGN_KEYS)],
         {"link": "int", "table_name": "string", "column_name": "string"},
     )
     return links.join(counts, "link", "left").drop("link").fillna(0)
@@ -98,19 +106,3 @@ def report_coverage(spark: SparkSession, source: Source) -> DataFrame:
     ]
     rows = enrollment_rows(records, *ALL_DIMENSIONS, how="left")
     return rows.agg(F.array(*tallies).alias("tallies")).select(F.inline("tallies"))
-
-
-def _key_values(records: Records, table: str) -> DataFrame:
-    """List the values that a table's foreign keys use, and the keys that they could match."""
-
-    def tagged(column: str, is_key: bool) -> Column:
-        link = F.lit(_LINKS.index((table, column)))
-        return F.struct(
-            link.alias("link"), F.col(column).alias("value"), F.lit(is_key).alias("is_key")
-        )
-
-    targets = _FOREIGN_KEYS[table]
-    values = records[table].select(F.inline(F.array(*(tagged(c, False) for c in targets))))
-    for column, target in targets.items():
-        values = values.unionByName(records[target].select(F.inline(F.array(tagged(column, True)))))
-    return values

@@ -77,9 +77,9 @@ def gpa_restatements(
     records = open_records(spark, source)
     entry = F.struct(*ENTRY_ORDER, "quality_point")
     on_time = F.datediff(F.col("recorded_at").cast("date"), "end_date") <= deadline_days
-    restated = (
-        enrollment_rows(records, "grade", "term")
-        .dropna(subset=["student_id", "recorded_at", "end_date"])
+    return (
+        enrollment_rows(records, "grade", "term", "student")
+        .dropna(subset=["recorded_at", "end_date"])
         .groupBy(*SEAT, "term_id")
         .agg(F.max(F.when(on_time, entry)).alias("reported"), F.max(entry).alias("current"))
         .groupBy("student_id", "term_id")
@@ -90,4 +90,3 @@ def gpa_restatements(
         .where(~F.col("reported_gpa").eqNullSafe(F.col("current_gpa")))
         .withColumn("standing_changed", is_low("reported_gpa") != is_low("current_gpa"))
     )
-    return with_matching(restated, records, "student").select(restated.columns)

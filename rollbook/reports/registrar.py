@@ -8,8 +8,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rollbook.operators.skew import crowded_keys
 from rollbook.reports.inputs import report_rows
-from rollbook.sources.records import Source, open_records
+from rollbook.sources.records import Records, Source, open_records
 from rollbook.sources.scratch import scratch_folder
 from rollbook.sources.stored import store
 
@@ -43,15 +44,26 @@ def transcript_lines(spark: SparkSession, source: Source) -> DataFrame:
     Identical lines are shown once, so a double entry adds nothing while a changed grade adds a
     line. Courses in progress are included. A line needs its instructor and the student's level.
     """
-    rows = report_rows(open_records(spark, source), "transcripts")
-    return rows.where(F.col("student_level").isNotNull()).select(*_LINE).distinct()
+    return _repeated_lines(open_records(spark, source)).distinct()
 
 
 def transcripts(spark: SparkSession, source: Source, *, output: str | None = None) -> DataFrame:
-    """Write every student's transcript to a folder, each in term order, and return the lines."""
-    lines = transcript_lines(spark, source).orderBy(*_ORDER)
-    # The files are in order, but a scan takes them by size.
-    return store(lines, output or scratch_folder(spark, "transcripts")).orderBy(*_ORDER)
+    """Write every student's transcript to a folder, each in term order, and return the lines.
+
+    A student's lines lie together in one file. That needs no sort across students, so the shuffle
+    that joins the students also serves to merge and order the lines. Only a transcript too large
+    for one task is sorted across the cluster, into consecutive files.
+    """
+    records = open_records(spark, source)
+    output = output or scratch_folder(spark, "transcripts")
+    lines = _repeated_lines(records)
+    crowded = crowded_keys(records["enrollments"].dropna(subset="student_id"), ["student_id"])
+    if crowded is None:
+        return store(_student_by_student(lines), output)
+    large = lines.where(crowded).distinct().orderBy(*_ORDER)
+    stored = store(_student_by_student(lines.where(~crowded)).unionByName(large), output)
+    # A scan keeps the order within a file, but takes the files by size.
+    return stored.where(~crowded).unionByName(stored.where(crowded).orderBy(*_ORDER))
 
 
 def transcript_request(
@@ -68,6 +80,15 @@ def transcript_request(
     return transcript_lines(spark, records.replacing(**chosen)).orderBy("start_date", "end_date")
 
 
+def _repeated_lines(records: Records) -> DataFrame:
+    rows = report_rows(records, "transcripts")
+    return rows.where(F.col("student_level").isNotNull()).select(*_LINE)
+
+
+def _student_by_student(lines: DataFrame) -> DataFrame:
+    return lines.repartition("student_id").distinct().sortWithinPartitions(*_ORDER)
+
+
 def _parse_ids(requested: Sequence[str]) -> list[int]:
     ids = set()
     for text in [requested] if isinstance(requested, str) else requested:

@@ -14,16 +14,16 @@ _FILES_PER_BATCH = 4
 
 @dataclass(frozen=True)
 class Arrivals:
-    """A folder of Parquet files and how many of them make a batch."""
+    """A folder, the Parquet files in it and how many of them make a batch."""
 
-    folder: Folder
+    folder: str
+    files: list[str]
     files_per_batch: int
 
     def batches(self) -> list[list[str]]:
-        """Group the files into batches, in name order."""
-        files = [self.folder / name for name in self.folder.names()]
+        """Group the files into batches, the same way every time."""
         size = self.files_per_batch
-        return [files[start : start + size] for start in range(0, len(files), size)]
+        return [self.files[start : start + size] for start in range(0, len(self.files), size)]
 
 
 def replay(rows: DataFrame, workspace: str, batches: int) -> Arrivals:
@@ -37,5 +37,5 @@ def replay(rows: DataFrame, workspace: str, batches: int) -> Arrivals:
         rows_per_file = math.ceil(rows.count() / (batches * _FILES_PER_BATCH))
         with home.draft_of("arrivals") as draft:
             rows.write.option("maxRecordsPerFile", rows_per_file).parquet(draft)
-    folder = Folder(spark, home / "arrivals")
-    return Arrivals(folder, max(1, math.ceil(len(folder.names()) / batches)))
+    files = [home / f"arrivals/{name}" for name in sorted(home.names("arrivals"))]
+    return Arrivals(home / "arrivals", files, max(1, math.ceil(len(files) / batches)))

@@ -5,6 +5,7 @@ from __future__ import annotations
 import json
 import os
 import uuid
+from bisect import bisect_left
 from collections.abc import Iterator
 from contextlib import closing, contextmanager
 from typing import Any
@@ -27,13 +28,15 @@ class Folder:
     def has(self, name: str) -> bool:
         return self._files.exists(self._entry(name))
 
-    def names(self, subfolder: str = ".") -> list[str]:
-        """List the entries of a subfolder in name order, without hidden and marker files."""
+    def names(self, subfolder: str = ".") -> Iterator[str]:
+        """Yield the entries of a subfolder, if it exists, without hidden and marker files."""
         if not self.has(subfolder):
-            return []
-        entries = self._files.listStatus(self._entry(subfolder))
-        names = (entry.getPath().getName() for entry in entries)
-        return sorted(name for name in names if not name.startswith(("_", ".")))
+            return
+        entries = self._files.listStatusIterator(self._entry(subfolder))
+        while entries.hasNext():
+            name = entries.next().getPath().getName()
+            if not name.startswith(("_", ".")):
+                yield name
 
     def size_of(self, name: str) -> int:
         return self._files.getContentSummary(self._entry(name)).getLength()
@@ -79,12 +82,20 @@ class Manifest:
 
     def load(self) -> tuple[int, dict[str, Any]]:
         """Return the latest revision's number and content, or 0 and an empty document."""
-        revisions = self._folder.names()
-        if not revisions:
-            return 0, {}
-        latest = revisions[-1]
-        return int(latest.removesuffix(".json")), json.loads(self._folder.read_text(latest))
+        # Revisions are consecutive, so a few probes find the last one however many there are.
+        beyond = 1
+        while not self._lacks(beyond):
+            beyond *= 2
+        latest = bisect_left(range(beyond), True, lo=beyond // 2 + 1, key=self._lacks) - 1
+        return latest, json.loads(self._folder.read_text(_file_of(latest))) if latest else {}
 
     def save(self, revision: int, content: dict[str, Any]) -> None:
-        """Add a revision; this fails if another writer has taken that number."""
-        self._folder.create_text(f"{revision:010d}.json", json.dumps(content, indent=1))
+        """Add the next revision; this fails if another writer has taken that number."""
+        self._folder.create_text(_file_of(revision), json.dumps(content, indent=1))
+
+    def _lacks(self, revision: int) -> bool:
+        return not self._folder.has(_file_of(revision))
+
+
+def _file_of(revision: int) -> str:
+    return f"{revision:010d}.json"

@@ -85,7 +85,8 @@ class StoredTable:
     def unused_folders(self) -> list[str]:
         """List superseded and abandoned commits, for a retention job to clear between writes."""
         in_use = {name.partition("/")[0] for name in self._state().get("folders", [])}
-        return [self._folder / name for name in self._commits() if name not in in_use]
+        commits = {name for name in self._folder.names() if name.startswith(f"{_COMMIT}=")}
+        return [self._folder / name for name in sorted(commits - in_use)]
 
     def replace(self, rows: DataFrame, batch: Batch | None = None) -> None:
         """Make ``rows`` the whole table."""
@@ -134,21 +135,26 @@ class StoredTable:
             return state
         if self._layout["key"] and _REMOVED not in rows.columns:
             rows = rows.withColumn(_REMOVED, F.lit(False))
+        # A stopped write may have left folders under the next numbers.
+        number = state.get("commit", 0) + 1
+        while self._folder.has(f"{_COMMIT}={number}"):
+            number += 1
+        written = self._write_files(rows, f"{_COMMIT}={number}")
         state = {
             **self._layout,
+            "commit": number,
             "schema": rows.schema.toNullable().jsonValue(),
-            "folders": [*filter(keeps, state.get("folders", [])), *self._write_files(rows)],
+            "folders": [*filter(keeps, state.get("folders", [])), *written],
             "applied": state.get("applied", {}) | ({batch.feed: batch.number} if batch else {}),
         }
         self._manifest.save(revision + 1, state)
         return state
 
-    def _write_files(self, rows: DataFrame) -> list[str]:
-        number = 1 + max((int(name.partition("=")[2]) for name in self._commits()), default=0)
-        folders = [f"{_COMMIT}={number}"]
+    def _write_files(self, rows: DataFrame, folder: str) -> list[str]:
         file_format = FORMATS[self._layout["format"]]
         writer = rows.write.format(file_format.name).options(**file_format.write_options)
-        writer.partitionBy(*self._partition_by).save(self._folder / folders[0])
+        writer.partitionBy(*self._partition_by).save(self._folder / folder)
+        folders = [folder]
         for _ in self._partition_by:
             folders = [f"{top}/{name}" for top in folders for name in self._folder.names(top)]
         return folders
@@ -165,9 +171,6 @@ class StoredTable:
     def _state(self) -> dict:
         return self._manifest.load()[1]
 
-    def _commits(self) -> list[str]:
-        return [name for name in self._folder.names() if name.startswith(f"{_COMMIT}=")]
-
 
 def store(
     rows: DataFrame,

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from rollbook.functions.grading import is_fail, is_graded, is_pass
 from rollbook.functions.numbers import percent, zero_if_null
-from rollbook.plans.dimensions import enrollment_rows, offering_rows, with_matching
+from rollbook.plans.dimensions import enrollment_rows, offering_rows
 from rollbook.plans.seats import course_attempts
 from rollbook.plans.semesters import SEMESTER
 from rollbook.policy import BREAK_EVEN_STUDENTS, IN_PROGRESS_GRADE_ID, IN_PROGRESS_LABEL, PASS_MARK
@@ -86,10 +86,10 @@ def repeat_attempts(spark: SparkSession, source: Source) -> DataFrame:
     repeat, and neither is another course with the same title.
     """
     records = open_records(spark, source)
-    rows = enrollment_rows(records, "grade", "term", "course")
+    rows = enrollment_rows(records, "grade", "term", "course", "student")
     repeats = course_attempts(rows, *SEMESTER, "grade_id", "grade").where(F.col("attempts") > 1)
     in_progress = F.col("last.grade_id") == IN_PROGRESS_GRADE_ID
-    return with_matching(repeats, records, "student").select(
+    return repeats.select(
         "student_id",
         "course_id",
         "attempts",

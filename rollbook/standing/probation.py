@@ -6,7 +6,6 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rollbook.functions.grading import is_low
-from rollbook.plans.dimensions import with_matching
 from rollbook.plans.semesters import SEMESTER, by_semester, so_far, student_semesters, with_progress
 from rollbook.policy import PROBATION_GPA
 from rollbook.sources.records import Records, Source, open_records
@@ -52,7 +51,7 @@ def probation_recoveries(
 
 
 def _gpa_history(records: Records) -> DataFrame:
-    semesters = with_matching(student_semesters(records, graded_only=True), records, "student")
+    semesters = student_semesters(records, graded_only=True)
     previous_gpa = F.lag("cumulative_gpa").over(by_semester())
     return with_progress(semesters).withColumn("previous_gpa", previous_gpa)
 

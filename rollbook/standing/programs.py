@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from rollbook.functions.grading import gapless_range_counts, is_low
 from rollbook.functions.numbers import zero_if_null
 from rollbook.operators.bands import classify
-from rollbook.plans.dimensions import with_matching
 from rollbook.plans.semesters import (
     SEMESTER,
     before,
@@ -27,7 +26,7 @@ def classification_breakdown(spark: SparkSession, source: Source) -> DataFrame:
     The band goes by the credits earned in earlier years. Totals in no band form a null group.
     """
     records = open_records(spark, source)
-    years = with_matching(student_years(records), records, "program")
+    years = student_years(records, "program")
     opening_credits = zero_if_null(F.sum("new_credits").over(before(by_year())))
     return (
         classify(years, records["classifications"], classification=opening_credits)
@@ -43,7 +42,7 @@ def passed_all_courses(spark: SparkSession, source: Source) -> DataFrame:
     earned up to the semester's close.
     """
     records = open_records(spark, source)
-    semesters = with_progress(with_matching(student_semesters(records), records, "program"))
+    semesters = with_progress(student_semesters(records, "program"))
     return (
         classify(semesters, records["classifications"], classification=F.col("earned_credits"))
         .groupBy("program_id", *SEMESTER, "classification")
@@ -61,7 +60,7 @@ def gpa_distribution_by_semester(spark: SparkSession, source: Source) -> DataFra
     """
     records = open_records(spark, source)
     return (
-        with_matching(student_semesters(records, graded_only=True), records, "program")
+        student_semesters(records, "program", graded_only=True)
         .groupBy("program_id", *SEMESTER)
         .agg(F.count("*").alias("student_count"), *gapless_range_counts("gpa"))
     )
@@ -79,7 +78,7 @@ def program_scorecard_closing(
     The program's GPA is the mean of its students' cumulative GPAs. A student graduates once.
     """
     records = open_records(spark, source)
-    semesters = with_matching(student_semesters(records), records, "program")
+    semesters = student_semesters(records, "program")
     return (
         with_progress(semesters, graduation_credits)
         .groupBy("program_id", *SEMESTER)

@@ -56,7 +56,7 @@ def transcript_documents(
     summary = F.struct(*SEMESTER, "offering_ids", "gpa", "cumulative_gpa", "earned_credits")
     in_order = F.sort_array(F.collect_list(F.struct("semester_no", summary.alias("summary"))))
     histories = (
-        with_progress(semesters.where(F.col("student_id").isNotNull()))
+        with_progress(semesters)
         .groupBy("student_id")
         .agg(in_order["summary"].alias("semesters"))
     )

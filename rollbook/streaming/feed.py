@@ -30,11 +30,11 @@ def follow(
     """
     if inbox is None:
         arrivals = replay(records[table], output, BACKFILL_BATCHES.get(spark))
-        feed, inbox, files_per_batch = "backfill", arrivals.folder.path, arrivals.files_per_batch
+        feed, inbox, files_per_batch = "backfill", arrivals.folder, arrivals.files_per_batch
     else:
         feed, files_per_batch = "inbox", FILES_PER_BATCH.get(spark)
     schema = ddl(TABLES[table])
-    if not Folder(spark, inbox).names():
+    if not any(Folder(spark, inbox).names()):
         # Nothing has arrived yet; an empty batch gives the job's tables their columns.
         handle(spark.createDataFrame([], schema).limit(0), Batch("empty"))
         return

@@ -71,10 +71,11 @@ def test_reports_read_only_the_rows_and_columns_they_need(cluster, medium_sample
     assert "recorded_at" not in scan_of("enrollments", plan)
 
 
-def test_semester_windows_reuse_the_shuffle_of_the_student_join(cluster, medium_sample):
+def test_semester_totals_and_windows_reuse_the_shuffle_of_the_student_join(cluster, medium_sample):
     plan = plan_of(standing.probation_recoveries(cluster, medium_sample))
 
-    assert shuffle_keys(plan, carrying="graded_rows") == ["student_id"]
+    assert shuffle_keys(plan, carrying="quality_point") == ["offering_id", "student_id"]
+    assert shuffle_keys(plan, carrying="sum") == shuffle_keys(plan, carrying="graded_rows") == []
 
 
 def test_the_hardest_courses_are_limited_before_the_shuffle(cluster, medium_sample):

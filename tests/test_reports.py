@@ -3,12 +3,14 @@
 from __future__ import annotations
 
 from datetime import date
+from itertools import groupby
 from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
 
 from rollbook import listings, reports, standing
+from rollbook.session import MAX_GROUP_ROWS
 from tests.support.college import (
     APPLIED_COMPUTING,
     BEHAVIORAL_SCIENCE,
@@ -45,15 +47,23 @@ def test_transcript_request_refuses_ids_that_are_not_integers(spark, small_sampl
         reports.transcript_request(spark, small_sample, student_ids=["111", text])
 
 
-def test_transcript_files_keep_each_student_in_term_order(spark, small_sample, output):
-    returned = reports.transcripts(spark, small_sample, output=output)
-
+@pytest.mark.parametrize("max_group_rows", [40, 50_000])
+def test_each_transcript_is_in_one_piece_and_in_term_order(
+    session_with, small_sample, output, max_group_rows
+):
+    many_files = {"spark.sql.adaptive.coalescePartitions.enabled": "false"}
+    spark = session_with({MAX_GROUP_ROWS.key: max_group_rows, **many_files})
     order = ["student_id", "start_date", "end_date"]
-    files = sorted(Path(output).rglob("*.parquet"))
-    stored = [row for file in files for row in pq.ParquetFile(file).read(order).to_pylist()]
-    keys = [nulls_first(row.values()) for row in stored]
-    assert keys == sorted(keys)
-    assert len(keys) == returned.count() > 0
+
+    returned = reports.transcripts(spark, small_sample, output=output).select(order).collect()
+
+    files = [pq.ParquetFile(path).read(order) for path in sorted(Path(output).rglob("*.parquet"))]
+    stored = [tuple(row.values()) for file in files for row in file.to_pylist()]
+    assert len(stored) == len(returned) > 0
+    for lines in (stored, returned):
+        pieces = [list(piece) for _, piece in groupby(lines, key=lambda line: line[0])]
+        assert len(pieces) == len({line[0] for line in lines})
+        assert all(piece == sorted(piece, key=nulls_first) for piece in pieces)
 
 
 @pytest.mark.parametrize(

@@ -114,6 +114,15 @@ def test_folding_small_commits_spares_a_large_one(spark, output):
     assert table.read().count() == 50_000 - 4
 
 
+def test_the_manifest_is_its_latest_revision(spark, output):
+    manifest = Manifest(spark, output)
+    assert manifest.load() == (0, {})
+
+    for revision in range(1, 19):
+        manifest.save(revision, {"n": revision})
+        assert manifest.load() == (revision, {"n": revision})
+
+
 def test_two_writers_cannot_take_the_same_revision(spark, output):
     Manifest(spark, output).save(1, {"by": "first"})
 
