@@ -8,11 +8,12 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rollbook.functions.numbers import bitset_bit, bitset_word, zero_if_null
+from rollbook.functions.numbers import zero_if_null
 from rollbook.operators.coloring import first_fit_colors
 from rollbook.operators.components import connected_components
 from rollbook.operators.groups import OrderedGroups, with_group_totals
-from rollbook.operators.pairs import frequent_pairs, pair_up
+from rollbook.operators.neighbors import neighbor_counts
+from rollbook.operators.pairs import frequent_pairs
 from rollbook.plans.dimensions import enrollment_rows, offering_rows, with_matching
 from rollbook.plans.seats import SEAT
 from rollbook.plans.semesters import SEMESTER
@@ -117,10 +118,11 @@ def exam_slots(spark: SparkSession, source: Source) -> DataFrame:
     seats = _term_seats(records, exams=F.count("*"))
     seats = materialize(seats.where(F.col("exams") > 1).drop("exams"))
     members = seats.select("term_id", "student_id", "offering_id").toDF("part", "group", "node")
+    clashes = neighbor_counts(members, ["part", "group"])
     return (
         offering_rows(records, "term")
         .select("offering_id", "term_id")
-        .join(_clash_counts(seats), "offering_id", "left")
+        .join(clashes.toDF("offering_id", "clash_count"), "offering_id", "left")
         .join(first_fit_colors(members).toDF("offering_id", "slot"), "offering_id", "left")
         .fillna({"clash_count": 0, "slot": 1})
     )
@@ -132,20 +134,3 @@ def _term_seats(records: Records, **per_student_term: Column) -> DataFrame:
     return with_group_totals(
         seats, ["student_id"], per_student_term, within=["term_id"], sized_by=records["enrollments"]
     )
-
-
-def _clash_counts(seats: DataFrame) -> DataFrame:
-    """Size the union of each offering's students' schedules, held as bit sets of offering ids."""
-    schedule = ["student_id", "term_id"]
-    words = materialize(
-        seats.groupBy(*schedule, bitset_word("offering_id").alias("word")).agg(
-            F.bit_or(bitset_bit(F.col("offering_id"))).alias("bits")
-        )
-    )
-    return (
-        pair_up(seats, words, schedule)
-        .groupBy(F.col("offering_id_a").alias("offering_id"), "word_b")
-        .agg(F.bit_count(F.bit_or("bits_b")).alias("offerings"))
-        .groupBy("offering_id")
-        .agg((F.sum("offerings") - 1).alias("clash_count"))
-    )

@@ -10,12 +10,12 @@ from pyspark.sql import functions as F
 from rollbook.sources.scratch import materialize
 
 
-def can_broadcast(*tables: DataFrame, expansion: int = 1) -> bool:
+def can_broadcast(*tables: DataFrame) -> bool:
     """Whether the planner's sizes for the tables add up to no more than the broadcast threshold."""
     plans = (table._jdf.queryExecution().optimizedPlan() for table in tables)
     size = sum(int(str(plan.stats().sizeInBytes())) for plan in plans)
     settings = tables[0].sparkSession._jsparkSession.sessionState().conf()
-    return size * expansion <= settings.autoBroadcastJoinThreshold()
+    return size <= settings.autoBroadcastJoinThreshold()
 
 
 def keep_matching(rows: DataFrame, keys: DataFrame) -> DataFrame:

@@ -55,12 +55,10 @@ def frequent_pairs(
     small groups are looked up in the large ones. Only the remaining items are paired, in tiles.
     """
     keys = list(keys)
-    sample, tile_rows = _sample_for_sizing(members.select(*keys))
-    sizes = sample.groupBy(*keys).count()
-    large_keys, large_count = materialize_counted(sizes.where(F.col("count") > tile_rows))
-    small = members.join(large_keys, keys, "left_anti") if large_count else members
+    large_keys = large_groups(members, keys)
+    small = members if large_keys is None else members.join(large_keys, keys, "left_anti")
     pairs = _suffixed(small, keys, "a").join(_suffixed(small, keys, "b"), keys).where(condition)
-    if not large_count:
+    if large_keys is None:
         return pairs
 
     large = members.join(large_keys, keys, "left_semi")
@@ -81,6 +79,14 @@ def frequent_pairs(
     return pairs.unionByName(from_large.where(condition))
 
 
+def large_groups(members: DataFrame, keys: Sequence[str]) -> DataFrame | None:
+    """Return the keys of the groups that are larger than a tile, or None if there are none."""
+    sample, tile_rows = _sample_for_sizing(members.select(*keys))
+    sizes = sample.groupBy(*keys).count()
+    large, count = materialize_counted(sizes.where(F.col("count") > tile_rows).select(*keys))
+    return large if count else None
+
+
 def _sample_for_sizing(keys: DataFrame) -> tuple[DataFrame, float]:
     """Return a sample and how many of its rows stand for a tile. Sizes only pick the route."""
     tile_rows = PAIR_TILE_ROWS.get(keys.sparkSession)

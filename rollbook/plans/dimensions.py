@@ -11,10 +11,10 @@
 Foreign keys may be null or dangle, so each inner join is also a filter, and jobs differ on purpose
 in which ones they apply. Naming a dimension implies those on the way to it.
 
-Each branch is assembled on its own before it meets the enrollments. The large table is therefore
-shuffled at most twice, by student and by offering, however many dimensions are used, and the rows
-of a crowded student or offering are not shuffled by that key at all. Filters and column pruning
-applied to the result are pushed into the branches by the optimizer.
+A branch that is too large to broadcast is assembled on its own before it meets the enrollments.
+They are therefore shuffled at most twice, by student and by offering, however many dimensions are
+used, and the rows of a crowded student or offering are not shuffled by that key at all. Filters and
+column pruning applied to the result are pushed into the branches by the optimizer.
 """
 
 from __future__ import annotations
@@ -68,9 +68,6 @@ _DIMENSIONS = {
 
 ALL_DIMENSIONS = tuple(_DIMENSIONS)
 
-# An offering is only four ids, and becomes several times wider when its branch is joined to it.
-_OFFERING_EXPANSION = 4
-
 
 def enrollment_rows(records: Records, *dimensions: str, how: str = "inner") -> DataFrame:
     """Return the enrollment rows that match all the dimensions, with the dimensions' columns.
@@ -78,30 +75,29 @@ def enrollment_rows(records: Records, *dimensions: str, how: str = "inner") -> D
     Branches are joined in the order they are first named, so name the most selective one first.
     With ``how="left"`` every row is kept, and :func:`matches` tells which dimensions were found.
     """
-    wanted = _with_parents(dimensions)
-    rows = records["enrollments"]
-    for name in _children(None, wanted):
-        key, branch = _DIMENSIONS[name].key, _branch(records, name, wanted, how)
-        if _is_small(records, name, wanted):
-            rows = rows.join(F.broadcast(branch), key, how)
+    rows, star = records["enrollments"], _Star(records, dimensions, how)
+    for name in star.children(None):
+        if star.is_small(name):
+            rows = star.join_each(rows, name)
         else:
+            key, branch = _DIMENSIONS[name].key, star.branch(name)
             rows = join_around_crowds(rows, branch, key, _crowded(records, key, how), how)
     return rows
 
 
 def offering_rows(records: Records, *dimensions: str) -> DataFrame:
     """Return the offerings that match the dimensions of their branch, enrolled in or not."""
-    return _branch(records, "offering", _with_parents(dimensions), "inner")
+    return _Star(records, dimensions, "inner").branch("offering")
 
 
 def with_matching(rows: DataFrame, records: Records, *dimensions: str) -> DataFrame:
     """Inner-join rows that were already reduced, such as distinct entries or totals per student."""
-    return _join_children(rows, None, records, _with_parents(dimensions), "inner")
+    return _Star(records, dimensions, "inner").join_children(rows, None)
 
 
 def with_optional(rows: DataFrame, records: Records, *dimensions: str) -> DataFrame:
     """Like :func:`with_matching`, but keep every row and leave nulls for what is not found."""
-    return _join_children(rows, None, records, _with_parents(dimensions), "left")
+    return _Star(records, dimensions, "left").join_children(rows, None)
 
 
 def matches(*dimensions: str) -> Column:
@@ -109,36 +105,48 @@ def matches(*dimensions: str) -> Column:
     return reduce(operator.and_, (F.col(f"has_{name}").isNotNull() for name in dimensions))
 
 
-def _branch(records: Records, name: str, wanted: list[str], how: str) -> DataFrame:
-    dimension = _DIMENSIONS[name]
-    rows = records[dimension.table]
-    if dimension.renamed:
-        rows = rows.withColumnsRenamed(dimension.renamed)
-    if how == "left":
-        rows = rows.withColumn(f"has_{name}", F.lit(True))
-    return _join_children(rows, name, records, wanted, how)
-
-
-def _join_children(
-    rows: DataFrame, parent: str | None, records: Records, wanted: list[str], how: str
-) -> DataFrame:
-    for name in _children(parent, wanted):
-        branch = _branch(records, name, wanted, how)
-        if _is_small(records, name, wanted):
-            branch = F.broadcast(branch)
-        rows = rows.join(branch, _DIMENSIONS[name].key, how)
-    return rows
+class _Star:
+    """The dimensions that one job wants, and how they are joined."""
 
+    def __init__(self, records: Records, dimensions: Iterable[str], how: str):
+        self._records = records
+        self._wanted = list(dict.fromkeys(step for name in dimensions for step in _path(name)))
+        self._how = how
 
-def _is_small(records: Records, name: str, wanted: list[str]) -> bool:
-    """Check a branch against the session's broadcast threshold.
+    def children(self, parent: str | None) -> list[str]:
+        return [name for name in self._wanted if _DIMENSIONS[name].parent == parent]
 
-    Spark estimates a join's size as the product of its sides. A branch has no more rows than its
-    first table, so the sizes of its tables are a far better guide.
-    """
-    tables = [records[_DIMENSIONS[other].table] for other in wanted if name in _path(other)]
-    widens = name == "offering" and len(tables) > 1
-    return can_broadcast(*tables, expansion=_OFFERING_EXPANSION if widens else 1)
+    def is_small(self, root: str) -> bool:
+        """Whether a branch's tables together are within the session's broadcast threshold."""
+        return can_broadcast(*(self._records[_DIMENSIONS[n].table] for n in self._members(root)))
+
+    def join_each(self, rows: DataFrame, root: str) -> DataFrame:
+        """Join a small branch table by table; Spark broadcasts them all at once."""
+        for name in self._members(root):
+            rows = rows.join(self._table(name), _DIMENSIONS[name].key, self._how)
+        return rows
+
+    def branch(self, root: str) -> DataFrame:
+        """Assemble a branch into one table with a row per key of its root."""
+        return self.join_children(self._table(root), root)
+
+    def join_children(self, rows: DataFrame, parent: str | None) -> DataFrame:
+        for name in self.children(parent):
+            if self.is_small(name):
+                rows = self.join_each(rows, name)
+            else:
+                rows = rows.join(self.branch(name), _DIMENSIONS[name].key, self._how)
+        return rows
+
+    def _members(self, root: str) -> list[str]:
+        return [name for name in self._wanted if root in _path(name)]
+
+    def _table(self, name: str) -> DataFrame:
+        dimension = _DIMENSIONS[name]
+        rows = self._records[dimension.table]
+        if dimension.renamed:
+            rows = rows.withColumnsRenamed(dimension.renamed)
+        return rows.withColumn(f"has_{name}", F.lit(True)) if self._how == "left" else rows
 
 
 @lru_cache(maxsize=4)
@@ -148,14 +156,6 @@ def _crowded(records: Records, key: str, how: str) -> Column | None:
     return crowded_keys(entries.dropna(subset=key) if how == "inner" else entries, [key])
 
 
-def _children(parent: str | None, wanted: list[str]) -> list[str]:
-    return [name for name in wanted if _DIMENSIONS[name].parent == parent]
-
-
-def _with_parents(dimensions: Iterable[str]) -> list[str]:
-    return list(dict.fromkeys(step for name in dimensions for step in _path(name)))
-
-
 def _path(name: str) -> list[str]:
     parent = _DIMENSIONS[name].parent
     return [*_path(parent), name] if parent else [name]

@@ -23,22 +23,10 @@ from rollbook.reports.scorecard import program_scorecard
 from rollbook.sources.folders import Manifest
 from rollbook.sources.literals import literal_table
 from rollbook.sources.records import Records, Source, check_tables, open_records
+from rollbook.sources.schemas import ACADEMIC_TABLES
 from rollbook.sources.scratch import scratch_folder
 from rollbook.sources.stored import store
 
-_INPUT_TABLES = (
-    "enrollments",
-    "students",
-    "offerings",
-    "courses",
-    "employees",
-    "terms",
-    "grades",
-    "classifications",
-    "programs",
-    "subjects",
-    "departments",
-)
 _WRITE_THEIR_OWN_FILES = (transcripts, program_scorecard)
 
 Report = Callable[..., DataFrame]
@@ -59,7 +47,7 @@ def run_report_suite(
     that were finished with the same parameters and does the others, so use a new folder for new
     data. Up to ``at_once`` reports share the cluster.
     """
-    check_tables(spark, source, _INPUT_TABLES)
+    check_tables(spark, source, ACADEMIC_TABLES)
     output = output or scratch_folder(spark, "reports")
     manifest = Manifest(spark, f"{output}/_finished")
     revision, finished = manifest.load()

@@ -77,6 +77,9 @@ TABLES: dict[str, dict[str, str]] = {
     },
 }
 
+# The tables that the reports read; the others only come in through deliveries.
+ACADEMIC_TABLES = tuple(t for t in TABLES if t not in ("buildings", "rooms", "extract_lines"))
+
 
 def ddl(columns: Mapping[str, str]) -> str:
     """Render a mapping of column names to types as a Spark schema string."""

@@ -29,20 +29,19 @@ def assert_matches_sql(result: DataFrame, sql: str, folder: str | Path) -> None:
     expected = run_sql(sql, folder)
     expected_schema = from_arrow_schema(expected.schema, prefer_timestamp_ntz=True)
     assert result.schema.simpleString() == expected_schema.simpleString()
-    actual_rows, expected_rows = _sorted_rows(result.toArrow()), _sorted_rows(expected)
-    for actual, wanted in zip(actual_rows, expected_rows):
-        assert actual == wanted or _is_close(actual, wanted), f"{actual} != {wanted}"
-    assert len(actual_rows) == len(expected_rows)
-
-
-def _sorted_rows(table: pa.Table) -> list[tuple]:
-    rows = zip(*(column.to_pylist() for column in table.columns))
-
-    def exact_values_first(row: tuple) -> tuple:
-        exact = [repr(value) for value in row if not isinstance(value, float)]
-        return exact, [value for value in row if isinstance(value, float)]
-
-    return sorted(rows, key=exact_values_first)
+    actual, expected = _sorted(result.toArrow()), _sorted(expected)
+    assert actual.num_rows == expected.num_rows
+    for name in result.columns:
+        if not actual[name].equals(expected[name]):
+            for got, wanted in zip(actual[name].to_pylist(), expected[name].to_pylist()):
+                assert _is_close(got, wanted), f"{name} has {got!r} in place of {wanted!r}"
+
+
+def _sorted(table: pa.Table) -> pa.Table:
+    """Sort by exact columns before floating-point ones, whose last digits may differ."""
+    flat = [field for field in table.schema if not pa.types.is_nested(field.type)]
+    flat.sort(key=lambda field: pa.types.is_floating(field.type))
+    return table.sort_by([(field.name, "ascending") for field in flat])
 
 
 def _is_close(left, right) -> bool:

@@ -17,6 +17,7 @@ from rollbook.operators.components import connected_components
 from rollbook.operators.effects import fit_effects
 from rollbook.operators.groups import OrderedGroups, with_group_totals
 from rollbook.operators.latest import latest_rows
+from rollbook.operators.neighbors import neighbor_counts
 from rollbook.operators.page_rank import page_rank
 from rollbook.operators.pairs import frequent_pairs, pair_up
 from rollbook.operators.repeated_join import RepeatedJoin
@@ -177,6 +178,21 @@ def test_frequent_pairs_are_exact_without_expanding_a_few_large_groups(
     assert large_groups >= 3 or len(listed) < 50 * 49
 
 
+@pytest.mark.parametrize("tile_rows", [6, 500])
+def test_neighbors_are_counted_once_across_small_and_large_groups(session_with, rng, tile_rows):
+    spark = session_with({PAIR_TILE_ROWS.key: tile_rows})
+    nodes = [*range(-70, 130), 2**63 - 1, -(2**63)]
+    groups = [set(rng.sample(nodes, size)) for size in [1, 2, 3, 5] * 30 + [20, 90, 150]]
+    rows = [(number, node) for number, group in enumerate(groups) for node in group]
+
+    counts = neighbor_counts(table(spark, rows, "g int, node long"), ["g"])
+
+    assert values(counts) == [
+        (node, len(set().union(*(group for group in groups if node in group))) - 1)
+        for node in sorted(set().union(*groups))
+    ]
+
+
 def test_components_of_a_long_chain_a_star_and_a_loop(spark, rng):
     chain = rng.sample(range(100, 160), 60)
     star = [(-5, leaf) for leaf in range(20)]

@@ -7,8 +7,11 @@ import re
 import pytest
 
 from rollbook import Records, analytics, reports, standing
+from rollbook.catalog import equivalent_sql
 from rollbook.plans.dimensions import ALL_DIMENSIONS, enrollment_rows
 from rollbook.session import MAX_GROUP_ROWS
+from rollbook.sources.bucketing import save_bucketed
+from tests.support.comparison import assert_matches_sql
 
 
 @pytest.fixture(scope="module")
@@ -48,6 +51,17 @@ def test_rows_of_a_crowded_offering_are_not_shuffled(session_with, medium_sample
     assert "BroadcastHashJoin" in plan
 
 
+def test_bucketed_enrollments_meet_their_offerings_unshuffled(session_with, small_sample, tmp_path):
+    spark = session_with({"spark.sql.autoBroadcastJoinThreshold": 3000, MAX_GROUP_ROWS.key: 300})
+    spark.sql(f"CREATE DATABASE bucketed LOCATION '{tmp_path}'")
+
+    records = save_bucketed(spark, small_sample, "bucketed", buckets=8)
+
+    entries = standing.probation_entries(spark, records)
+    assert shuffle_keys(plan_of(entries), carrying="quality_point") == ["student_id"]
+    assert_matches_sql(entries, equivalent_sql(standing.probation_entries), small_sample)
+
+
 def test_small_branches_are_broadcast_instead(spark, medium_sample):
     rows = enrollment_rows(Records.from_folder(spark, medium_sample), *ALL_DIMENSIONS)
 
