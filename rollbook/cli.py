@@ -6,7 +6,7 @@ import argparse
 import dataclasses
 import inspect
 import json
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from datetime import date
 from typing import Any
 
@@ -25,7 +25,7 @@ def main(argv: Sequence[str] | None = None) -> None:
     parser = _parser()
     options = parser.parse_args(argv)
     if options.command == "list":
-        _print_jobs()
+        print("\n".join(_job_list()))
         return
 
     job = JOBS[options.job]
@@ -40,8 +40,10 @@ def main(argv: Sequence[str] | None = None) -> None:
     result = job(spark, _source(spark, options), **arguments)
     if options.output is None:
         result.show(truncate=40)
-    elif not stores_itself:
+        return
+    if not stores_itself:
         store(result, options.output, FORMATS[options.format])
+    print(f"{options.job} is stored in {options.output}")
 
 
 def job_arguments(job: Job, assignments: Sequence[str]) -> dict[str, Any]:
@@ -80,11 +82,11 @@ def _parser() -> argparse.ArgumentParser:
     return parser
 
 
-def _print_jobs() -> None:
+def _job_list() -> Iterator[str]:
     for package in PACKAGES:
-        print(f"\n{package.__name__}")
+        yield package.__name__
         for name in package.__all__:
-            print(f"  {name:<31}{inspect.getdoc(JOBS[name]).splitlines()[0]}")
+            yield f"  {name:<31}{inspect.getdoc(JOBS[name]).splitlines()[0]}"
 
 
 def _source(spark: SparkSession, options: argparse.Namespace) -> Source:

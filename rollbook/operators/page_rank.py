@@ -32,7 +32,7 @@ def page_rank(
     flow = [F.col("target").alias("node"), passed_on.alias("inflow")]
     received = damping * zero_if_null(F.sum("inflow"))
     with RepeatedJoin(edges, "node") as links:
-        for _ in range(iterations):
+        for _ in range(iterations if counted["nodes"] else 0):
             floor = (1 - damping + damping * stranded) * even_share
             scores, measured = materialize_measured(
                 nodes.unionByName(links.join(scores).select(flow), allowMissingColumns=True)

@@ -127,6 +127,8 @@ class StoredTable:
         rows = self._scan(state, recent)
         if state["key"]:
             rows = _resolve(rows, state)
+            if recent == state["folders"]:
+                rows = rows.where(~F.col(_REMOVED))
         self._commit(rows.drop(_COMMIT), None, keeps=lambda folder: folder not in recent)
 
     def _commit(self, rows: DataFrame, batch: Batch | None, keeps: Callable[[str], bool]) -> dict:

@@ -27,7 +27,7 @@ def stream_enrollment_intake(
     def take_in(arrived: DataFrame, batch: Batch) -> None:
         new = arrived.distinct()
         if entries.exists():
-            # Ids rise with time, so file statistics let this skip nearly all of the history.
+            # Ids rise with time, so file statistics let this skip the history before the batch.
             lowest, highest = arrived.agg(F.min("enrollment_id"), F.max("enrollment_id")).first()
             recent = entries.read().where(F.col("enrollment_id").between(lowest, highest))
             new = new.join(recent, "enrollment_id", "left_anti")
