@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from rollbook.operators.latest import latest_rows
 from rollbook.plans.seats import ENTRY_ORDER, SEAT, current_entries, has_seat
-from rollbook.session import BACKFILL_BATCHES
 from rollbook.sources.arrivals import replay
 from rollbook.sources.deliveries import FILE_FIELDS, accepted_rows, check_lines, rejected_lines
 from rollbook.sources.records import Source, open_records
@@ -78,10 +77,12 @@ def merge_enrollments(
     """
     entries = open_records(spark, source)["enrollments"]
     output = output or scratch_folder(spark, "seat-merge")
-    arrivals = replay(entries, output, BACKFILL_BATCHES.get(spark))
+    arrivals = replay(entries, output)
+    # A restart with another batch size numbers its batches differently, and so starts over.
+    feed = f"backfill by {arrivals.files_per_batch} files"
     for number, files in enumerate(arrivals.batches()):
         arrived = spark.read.schema(entries.schema).parquet(*files)
-        apply_entries(arrived, output, Batch("backfill", number))
+        apply_entries(arrived, output, Batch(feed, number))
     seats = stored_seats(spark, output).read()
     return seats.select(*SEAT, "enrollment_id", "grade_id", "credits", "recorded_at")
 

@@ -9,10 +9,10 @@ from rollbook.functions.grading import is_graded, mean_points
 from rollbook.functions.numbers import clamp, zero_if_null
 from rollbook.operators.effects import fit_effects
 from rollbook.operators.groups import OrderedGroups
-from rollbook.plans.dimensions import enrollment_rows, offering_rows, with_matching
+from rollbook.plans.dimensions import enrollment_rows, offering_rows
 from rollbook.policy import HIGHEST_POINTS, PASS_MARK
 from rollbook.sources.records import Records, Source, open_records
-from rollbook.sources.scratch import materialize
+from rollbook.sources.scratch import materialize, materialize_measured
 
 # A tenth of a point is well inside the error of any single prediction.
 _PREDICTION_TOLERANCE = 0.1
@@ -71,52 +71,60 @@ def course_recommendations(
     history = _history(records, year)
     offered = offering_rows(records, "term", "course").where(F.col("year") == year)
     rankings = _rankings(history, offered.select("course_id").distinct())
-
-    lists = (
+    # Next year's courses will on average be taken half a stage further on.
+    next_course_no = F.col("courses") + _COURSES_PER_STAGE // 2
+    students = (
         history.groupBy("student_id", "program_id")
         .agg(F.count("*").alias("courses"), F.max("last_year").alias("last_year"))
         .where(F.col("last_year") == year - 1)
-        .select("student_id", "courses", _audiences(F.col("courses") + _COURSES_PER_STAGE // 2))
-    )
-    key = ["student_id", "audience", "rank"]
-    taken = materialize(
-        lists.join(history.select("student_id", "course_id"), "student_id")
-        .join(rankings, ["audience", "course_id"])
-        .where(F.col("rank") <= F.col("courses") + places)
-        .select(*key)
-        .unionByName(lists.withColumn("rank", F.lit(0)).select(*key))
+        .select("student_id", "courses", _audiences(next_course_no))
     )
-    # The best open ranks each lie at most ``places`` behind a taken one or the top of the list.
-    # Trying only those is exact and avoids pairing every student with every course.
-    nearby = F.explode(F.sequence(F.col("rank") + 1, F.col("rank") + places))
+    own_rank = F.min(F.when(F.col("audience") != _EVERYONE, F.col("rank")))
     best_first = Window.partitionBy("student_id").orderBy(F.asc_nulls_last("own_rank"), "rank")
     return (
-        taken.withColumn("rank", nearby)
-        .join(taken, key, "left_anti")
-        .join(rankings, ["audience", "rank"])
+        _best_untaken(students, history, rankings, places)
         .groupBy("student_id", "course_id")
-        .agg(
-            F.min(F.when(F.col("audience") != _EVERYONE, F.col("rank"))).alias("own_rank"),
-            F.min("rank").alias("rank"),
-        )
+        .agg(own_rank.alias("own_rank"), F.min("rank").alias("rank"))
         .select("student_id", F.row_number().over(best_first).alias("place"), "course_id")
         .where(F.col("place") <= places)
     )
 
 
+def _best_untaken(
+    students: DataFrame, history: DataFrame, rankings: DataFrame, places: int
+) -> DataFrame:
+    """List at least the ``places`` best courses of each student's audiences that are new to them.
+
+    Each of those lies at most ``places`` behind a course they took or the top of the list. Trying
+    only such ranks is exact, and avoids pairing every student with every course.
+    """
+    students, longest = materialize_measured(students, record=F.max("courses"))
+    # Nobody can need a rank beyond this, which usually leaves few enough rows to broadcast.
+    rankings = materialize(rankings.where(F.col("rank") <= (longest["record"] or 0) + places))
+    key = ["student_id", "audience", "rank"]
+    taken = materialize(
+        students.join(history.select("student_id", "course_id"), "student_id")
+        .join(rankings, ["audience", "course_id"])
+        .where(F.col("rank") <= F.col("courses") + places)
+        .select(*key)
+        .unionByName(students.withColumn("rank", F.lit(0)).select(*key))
+    )
+    nearby = taken.withColumn("rank", F.explode(F.sequence("rank", F.col("rank") + places)))
+    return nearby.join(taken, key, "left_anti").join(rankings, ["audience", "rank"])
+
+
 def _history(records: Records, year: int) -> DataFrame:
     """Return each student's courses before ``year``, with how many they had taken by then."""
     courses = (
-        enrollment_rows(records, "term", "course")
+        enrollment_rows(records, "term", "course", "student")
         .where(F.col("year") < year)
-        .groupBy("student_id", "course_id")
+        .groupBy("student_id", "program_id", "course_id")
         .agg(
             F.min("year").alias("first_year"),
             F.min("start_date").alias("first_start"),
             F.max("year").alias("last_year"),
         )
     )
-    courses = with_matching(courses, records, "student").select(*courses.columns, "program_id")
     order = ["first_year", "first_start", "course_id"]
     return materialize(
         OrderedGroups.of(courses, ["student_id"], order, sized_by=records["enrollments"])
@@ -135,7 +143,7 @@ def _rankings(history: DataFrame, offered: DataFrame) -> DataFrame:
         .agg((-F.sum("takers")).alias("unpopularity"))
         .join(offered, "course_id", "left_semi")
     )
-    return materialize(
+    return (
         OrderedGroups.of(materialize(takers), ["audience"], ["unpopularity", "course_id"])
         .running_sums(rank=F.lit(1))
         .rows()

@@ -18,7 +18,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
     edges = edges.toDF("a", "b")
     merges = []
     while True:
-        leaders = materialize(_choose_leaders(edges, seed=len(merges)))
+        # Each hash serves two passes, so that a pass's winners go on to absorb their surroundings.
+        leaders = materialize(_choose_leaders(edges, seed=len(merges) // 2))
         merges.append(leaders)
         edges, remaining = materialize_counted(_contract(edges, leaders))
         if not remaining:

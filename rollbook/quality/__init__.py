@@ -3,7 +3,7 @@
 from rollbook.quality.duplicates import duplicate_students, repeated_enrollments
 from rollbook.quality.extracts import extract_reconciliation
 from rollbook.quality.foreign_keys import broken_references, quarantine_enrollments, report_coverage
-from rollbook.quality.linkage import link_student_records
+from rollbook.quality.linkage import link_student_records, person_transcripts
 from rollbook.quality.timeliness import gpa_restatements, overdue_grades, term_calendar_faults
 
 __all__ = [
@@ -14,6 +14,7 @@ __all__ = [
     "repeated_enrollments",
     "duplicate_students",
     "link_student_records",
+    "person_transcripts",
     "term_calendar_faults",
     "overdue_grades",
     "gpa_restatements",

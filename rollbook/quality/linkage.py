@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from rollbook.functions.text import folded_name, spelling_key
 from rollbook.operators.components import connected_components
 from rollbook.operators.groups import with_group_totals
+from rollbook.reports.registrar import transcript_lines
 from rollbook.sources.deliveries import FILE_FIELDS, accepted_rows, check_lines
 from rollbook.sources.records import Records, Source, open_records
 from rollbook.sources.scratch import materialize, materialize_counted
@@ -64,6 +65,18 @@ def link_student_records(
     )
 
 
+def person_transcripts(spark: SparkSession, source: Source) -> DataFrame:
+    """List all transcript lines by person, so that a readmitted student's transcript is complete.
+
+    Each line keeps the student id and the name of the record that it was earned under.
+    """
+    records = open_records(spark, source)
+    people = link_student_records(spark, records).where(F.col("record_count") > 1)
+    lines = transcript_lines(spark, records)
+    linked = lines.join(materialize(people.select("student_id", "person_id")), "student_id", "left")
+    return linked.select(F.coalesce("person_id", "student_id").alias("person_id"), *lines.columns)
+
+
 def _sightings(records: Records, placeholder_holders: int) -> DataFrame:
     """Return every normalized combination of name and card under which an id has been seen."""
     fields = FILE_FIELDS["students"]

@@ -7,9 +7,10 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
+from rollbook.session import BACKFILL_BATCHES, FILES_PER_BATCH
 from rollbook.sources.folders import Folder
 
-_FILES_PER_BATCH = 4
+_MIN_FILES_PER_BATCH = 4
 
 
 @dataclass(frozen=True)
@@ -26,16 +27,17 @@ class Arrivals:
         return [self.files[start : start + size] for start in range(0, len(self.files), size)]
 
 
-def replay(rows: DataFrame, workspace: str, batches: int) -> Arrivals:
+def replay(rows: DataFrame, workspace: str) -> Arrivals:
     """Copy all rows, unchanged and without a shuffle, to ``<workspace>/arrivals``.
 
     The copy is made once. A job that is restarted finds the same files and can resume.
     """
     spark = rows.sparkSession
-    home = Folder(spark, workspace)
+    home, batches = Folder(spark, workspace), BACKFILL_BATCHES.get(spark)
     if not home.has("arrivals"):
-        rows_per_file = math.ceil(rows.count() / (batches * _FILES_PER_BATCH))
+        rows_per_file = math.ceil(rows.count() / (batches * _MIN_FILES_PER_BATCH))
         with home.draft_of("arrivals") as draft:
             rows.write.option("maxRecordsPerFile", rows_per_file).parquet(draft)
     files = [home / f"arrivals/{name}" for name in sorted(home.names("arrivals"))]
-    return Arrivals(home / "arrivals", files, max(1, math.ceil(len(files) / batches)))
+    files_per_batch = min(math.ceil(len(files) / batches), FILES_PER_BATCH.get(spark))
+    return Arrivals(home / "arrivals", files, max(files_per_batch, 1))

@@ -8,9 +8,15 @@ has one program on file, so a change of major also moves their past semesters.
 from rollbook.standing.classes import (
     department_class_list,
     repeat_attempts,
+    section_mergers,
     under_enrolled_offerings,
 )
-from rollbook.standing.probation import probation_entries, probation_recoveries
+from rollbook.standing.probation import (
+    probation_entries,
+    probation_outcomes,
+    probation_recoveries,
+    probation_targets,
+)
 from rollbook.standing.programs import (
     classification_breakdown,
     gpa_distribution_by_semester,
@@ -29,9 +35,12 @@ __all__ = [
     "passed_all_courses",
     "department_class_list",
     "under_enrolled_offerings",
+    "section_mergers",
     "gpa_distribution_by_semester",
     "probation_entries",
     "probation_recoveries",
+    "probation_outcomes",
+    "probation_targets",
     "program_scorecard_closing",
     "repeat_attempts",
     "classify_students",

@@ -11,7 +11,7 @@ from rollbook.plans.dimensions import enrollment_rows, offering_rows
 from rollbook.plans.seats import course_attempts
 from rollbook.plans.semesters import SEMESTER
 from rollbook.policy import BREAK_EVEN_STUDENTS, IN_PROGRESS_GRADE_ID, IN_PROGRESS_LABEL, PASS_MARK
-from rollbook.sources.records import Source, open_records
+from rollbook.sources.records import Records, Source, open_records
 
 
 def department_class_list(
@@ -55,15 +55,8 @@ def under_enrolled_offerings(
     Everyone enrolled counts once, whatever their grade or program.
     """
     records = open_records(spark, source)
-    sizes = (
-        records["enrollments"]
-        .groupBy("offering_id")
-        .agg(F.count_distinct("student_id").alias("student_count"))
-    )
     return (
-        records["offerings"]
-        .join(sizes, "offering_id", "left")
-        .fillna({"student_count": 0})
+        _with_headcounts(records["offerings"], records)
         .where(F.col("student_count") < break_even)
         .join(records["courses"], "course_id", "left")
         .join(records["subjects"], "subject_id", "left")
@@ -79,6 +72,30 @@ def under_enrolled_offerings(
     )
 
 
+def section_mergers(
+    spark: SparkSession, source: Source, *, break_even: int = BREAK_EVEN_STUDENTS
+) -> DataFrame:
+    """Find courses with several sections in a term of which at least one does not break even.
+
+    ``sections_to_keep`` is how many their seats could fill to break-even size, and at least 1. If
+    that is all of them, moving students between sections is enough and none need be cancelled.
+    """
+    records = open_records(spark, source)
+    sections, seats = F.count("*"), F.sum("student_count")
+    fillable = F.greatest(F.floor(seats / break_even), F.lit(1))
+    return (
+        _with_headcounts(offering_rows(records, "term", "course"), records)
+        .groupBy("course_id", "term_id")
+        .agg(
+            sections.alias("sections"),
+            F.count_if(F.col("student_count") < break_even).alias("thin_sections"),
+            seats.alias("seats"),
+            F.least(sections, fillable).alias("sections_to_keep"),
+        )
+        .where((F.col("sections") > 1) & (F.col("thin_sections") > 0))
+    )
+
+
 def repeat_attempts(spark: SparkSession, source: Source) -> DataFrame:
     """Show the true first and last attempt of every student who repeated or is repeating a course.
 
@@ -100,3 +117,9 @@ def repeat_attempts(spark: SparkSession, source: Source) -> DataFrame:
         F.col("last.semester").alias("final_semester"),
         F.when(in_progress, IN_PROGRESS_LABEL).otherwise(F.col("last.grade")).alias("final_grade"),
     )
+
+
+def _with_headcounts(offerings: DataFrame, records: Records) -> DataFrame:
+    student_count = F.count_distinct("student_id").alias("student_count")
+    sizes = records["enrollments"].groupBy("offering_id").agg(student_count)
+    return offerings.join(sizes, "offering_id", "left").fillna({"student_count": 0})

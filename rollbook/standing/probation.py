@@ -2,12 +2,17 @@
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rollbook.functions.grading import is_low
+from rollbook.functions.grading import is_finished, is_low, mean_points
+from rollbook.plans.dimensions import enrollment_rows
+from rollbook.plans.seats import current_entries
 from rollbook.plans.semesters import SEMESTER, by_semester, so_far, student_semesters, with_progress
-from rollbook.policy import PROBATION_GPA
+from rollbook.policy import HIGHEST_POINTS, PROBATION_GPA
+from rollbook.reports.parameters import DEFAULTS
 from rollbook.sources.records import Records, Source, open_records
 
 
@@ -37,7 +42,7 @@ def probation_recoveries(
     return (
         _gpa_history(open_records(spark, source))
         .withColumn("entry", F.last(entry, ignorenulls=True).over(so_far(by_semester())))
-        .where(is_low("previous_gpa", threshold) & ~is_low("cumulative_gpa", threshold))
+        .where(_recovers(threshold))
         .select(
             "student_id",
             *SEMESTER,
@@ -50,6 +55,67 @@ def probation_recoveries(
     )
 
 
+def probation_outcomes(
+    spark: SparkSession, source: Source, *, threshold: float = PROBATION_GPA
+) -> DataFrame:
+    """Show what became of the students who first went on probation in a year, per program.
+
+    They have since ``recovered`` at least once, are ``still_low`` after further semesters, or have
+    ``no_later_grades``, which for earlier years means that they left.
+    """
+    entry = F.when(_enters(threshold), F.col("semester_no"))
+    recovered = F.col("has_recovered")
+    went_on = F.col("last_no") > F.col("entry_no")
+    return (
+        _gpa_history(open_records(spark, source))
+        .groupBy("student_id", "program_id")
+        .agg(
+            F.min(entry).alias("entry_no"),
+            F.min_by("year", entry).alias("entry_year"),
+            F.max("semester_no").alias("last_no"),
+            F.bool_or(_recovers(threshold)).alias("has_recovered"),
+        )
+        .where(F.col("entry_no").isNotNull())
+        .groupBy("program_id", "entry_year")
+        .agg(
+            F.count("*").alias("student_count"),
+            F.count_if(recovered).alias("recovered"),
+            F.count_if(went_on & ~recovered).alias("still_low"),
+            F.count_if(~went_on).alias("no_later_grades"),
+        )
+    )
+
+
+def probation_targets(
+    spark: SparkSession,
+    source: Source,
+    *,
+    current_term_end: date = DEFAULTS.current_term_end,
+    threshold: float = PROBATION_GPA,
+) -> DataFrame:
+    """Tell each student on probation what they must average in their current courses to leave it.
+
+    Only a seat's current entry counts. A target above the best grade is not ``attainable``.
+    """
+    rows = enrollment_rows(open_records(spark, source), "grade", "term", "student")
+    is_open = ~is_finished() & (F.col("end_date") == F.lit(current_term_end))
+    all_seats = F.col("graded_seats") + F.col("open_seats")
+    target = F.try_divide(threshold * all_seats - F.col("points"), F.col("open_seats"))
+    return (
+        current_entries(rows, "grade_id", "quality_point", "end_date")
+        .groupBy("student_id")
+        .agg(
+            mean_points().alias("gpa"),
+            F.sum("quality_point").alias("points"),
+            F.count("quality_point").alias("graded_seats"),
+            F.count_if(is_open).alias("open_seats"),
+        )
+        .where(is_low("gpa", threshold) & (F.col("open_seats") > 0))
+        .withColumns({"target_points": target, "attainable": target <= HIGHEST_POINTS})
+        .drop("points")
+    )
+
+
 def _gpa_history(records: Records) -> DataFrame:
     semesters = student_semesters(records, graded_only=True)
     previous_gpa = F.lag("cumulative_gpa").over(by_semester())
@@ -58,3 +124,7 @@ def _gpa_history(records: Records) -> DataFrame:
 
 def _enters(threshold: float) -> Column:
     return is_low("cumulative_gpa", threshold) & ~is_low("previous_gpa", threshold)
+
+
+def _recovers(threshold: float) -> Column:
+    return is_low("previous_gpa", threshold) & ~is_low("cumulative_gpa", threshold)

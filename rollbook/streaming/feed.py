@@ -6,7 +6,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from rollbook.session import BACKFILL_BATCHES, FILES_PER_BATCH
+from rollbook.session import FILES_PER_BATCH
 from rollbook.sources.arrivals import replay
 from rollbook.sources.folders import Folder
 from rollbook.sources.records import Records
@@ -29,12 +29,13 @@ def follow(
     The backfill and the inbox are numbered separately, so the one can be followed by the other.
     """
     if inbox is None:
-        arrivals = replay(records[table], output, BACKFILL_BATCHES.get(spark))
+        arrivals = replay(records[table], output)
         feed, inbox, files_per_batch = "backfill", arrivals.folder, arrivals.files_per_batch
     else:
         feed, files_per_batch = "inbox", FILES_PER_BATCH.get(spark)
     schema = ddl(TABLES[table])
-    if not any(Folder(spark, inbox).names()):
+    folder = Folder(spark, inbox)
+    if folder.has(".") and not any(folder.names()):
         # Nothing has arrived yet; an empty batch gives the job's tables their columns.
         handle(spark.createDataFrame([], schema).limit(0), Batch("empty"))
         return

@@ -69,6 +69,7 @@ def test_only_jobs_with_tests_of_their_own_lack_a_statement():
         "exam_slots",
         "grade_prediction",
         "link_student_records",
+        "person_transcripts",
         "probation_risk_model",
         "run_report_suite",
         "student_segments",

@@ -7,8 +7,8 @@ from itertools import combinations, product
 
 import pytest
 
-from rollbook.quality import link_student_records
-from tests.support.college import values
+from rollbook.quality import link_student_records, person_transcripts
+from tests.support.college import FALL_23, values
 
 _SYLLABLES = [consonant + vowel for consonant, vowel in product("bdgklmnprs", "aeiou")]
 
@@ -63,6 +63,17 @@ def test_each_rule_links_what_it_should_and_no_more(spark, crowd):
     ]
 
 
+def test_a_persons_transcript_spans_their_records(spark, college):
+    college.student(1, first_name="Ada", campus_id="C-1")
+    college.student(2, first_name="Ada", campus_id="c-1")
+    for student, grade in enumerate("ABC", start=1):
+        college.take(student, FALL_23, grade)
+
+    lines = values(person_transcripts(spark, college.save()), "person_id", "student_id", "grade")
+
+    assert lines == [(1, 1, "A"), (1, 2, "B"), (3, 3, "C")]
+
+
 def test_readmitted_people_are_found_with_few_false_links(spark, crowd):
     rng = random.Random(9)
     changes = [

@@ -167,6 +167,7 @@ def test_thin_courses_pool_sections_and_thin_offerings_do_not(spark, college):
         ("Split", 4),
         ("Split", 4),
     ]
+    assert values(standing.section_mergers(spark, records)) == [(split, FALL_23, 2, 2, 12, 1)]
 
 
 def test_published_gpa_ranges_have_gaps_and_count_each_sub_term(spark, college):
@@ -225,6 +226,25 @@ def test_exits_follow_term_ids_and_recoveries_the_calendar(spark, college):
     assert values(recoveries) == [(3, 2024, "Spring", 1.0, 2.0, 2023, "Spring", 2)]
 
 
+def test_probation_targets_and_outcomes(spark, college):
+    for student, grades in {1: "D", 2: "FFF", 3: "D", 4: "D"}.items():
+        college.take(student, SPRING_23, *grades)
+        college.take(student, FALL_24, "In Progress", "In Progress")
+    college.take(3, FALL_23, "A")
+    college.take(4, FALL_23, "C")
+    records = college.save()
+
+    targets = standing.probation_targets(spark, records)
+
+    assert values(targets, "student_id", "target_points", "attainable") == [
+        (1, 2.5, True),
+        (2, 5.0, False),
+        (4, 2.5, True),
+    ]
+    outcomes = standing.probation_outcomes(spark, records)
+    assert values(outcomes) == [(APPLIED_COMPUTING, 2023, 4, 1, 1, 2)]
+
+
 def test_scorecard_takes_the_peak_gpa_and_the_closing_one_does_not(spark, college, output):
     college.student(2, program_id=DATA_SYSTEMS)
     college.take(1, FALL_23, "A", "F")

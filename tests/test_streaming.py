@@ -21,6 +21,7 @@ class Inbox:
     """A folder in which files of one table arrive."""
 
     def __init__(self, folder: Path, table: str = "enrollments"):
+        folder.mkdir()
         self.path, self._table, self._files = str(folder), table, 0
 
     def receive(self, *rows: dict) -> None:
@@ -56,6 +57,11 @@ def test_a_stop_within_a_batch_of_shuffled_rows_changes_nothing(
     assert_matches_sql(result, equivalent_sql(job), small_sample)
 
 
+def test_a_missing_inbox_is_an_error_and_not_an_empty_feed(spark, college, tmp_path):
+    with pytest.raises(Exception, match="PATH_NOT_FOUND"):
+        streaming.stream_enrollment_intake(spark, college.save(), inbox=str(tmp_path / "mistyped"))
+
+
 def test_corrections_move_a_student_off_the_watch_list(spark, college, tmp_path, output):
     offering = college.offering(FALL_23)
     college.enroll(1, offering, "F", recorded_at=datetime(2023, 12, 1))
