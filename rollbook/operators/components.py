@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rollbook.sources.scratch import materialize, materialize_counted
+from rollbook.sources.scratch import materialize
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -21,8 +21,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
         # Each hash serves two passes, so that a pass's winners go on to absorb their surroundings.
         leaders = materialize(_choose_leaders(edges, seed=len(merges) // 2))
         merges.append(leaders)
-        edges, remaining = materialize_counted(_contract(edges, leaders))
-        if not remaining:
+        edges = materialize(_contract(edges, leaders))
+        if edges.isEmpty():
             break
 
     roots = merges.pop()

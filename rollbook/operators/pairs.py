@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rollbook.session import PAIR_TILE_ROWS, SHUFFLE_PARTITIONS
-from rollbook.sources.scratch import materialize, materialize_counted
+from rollbook.sources.scratch import materialize
 
 _SAMPLED_ROWS_PER_TILE = 25
 
@@ -26,7 +26,7 @@ def pair_up(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame
         right.select(*keys, F.lit(False).alias("is_left"))
     )
     sample, tile_rows = _sample_for_sizing(sides)
-    large, large_count = materialize_counted(
+    large = materialize(
         sample.groupBy(*keys)
         .agg(
             (F.floor(F.count_if("is_left") / tile_rows) + 1).alias("_tiles_a"),
@@ -34,7 +34,7 @@ def pair_up(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame
         )
         .where(F.greatest("_tiles_a", "_tiles_b") > 1)
     )
-    if not large_count:
+    if large.isEmpty():
         return a.join(b, keys)
     plain = a.join(large, keys, "left_anti").join(b.join(large, keys, "left_anti"), keys)
     cell = [*keys, "_tile_a", "_tile_b"]
@@ -83,8 +83,8 @@ def large_groups(members: DataFrame, keys: Sequence[str]) -> DataFrame | None:
     """Return the keys of the groups that are larger than a tile, or None if there are none."""
     sample, tile_rows = _sample_for_sizing(members.select(*keys))
     sizes = sample.groupBy(*keys).count()
-    large, count = materialize_counted(sizes.where(F.col("count") > tile_rows).select(*keys))
-    return large if count else None
+    large = materialize(sizes.where(F.col("count") > tile_rows).select(*keys))
+    return None if large.isEmpty() else large
 
 
 def _sample_for_sizing(keys: DataFrame) -> tuple[DataFrame, float]:

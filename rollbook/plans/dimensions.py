@@ -81,7 +81,7 @@ def enrollment_rows(records: Records, *dimensions: str, how: str = "inner") -> D
             rows = star.join_each(rows, name)
         else:
             key, branch = _DIMENSIONS[name].key, star.branch(name)
-            rows = join_around_crowds(rows, branch, key, _crowded(records, key, how), how)
+            rows = join_around_crowds(rows, branch, key, crowded_in(records, key, how), how)
     return rows
 
 
@@ -105,6 +105,13 @@ def matches(*dimensions: str) -> Column:
     return reduce(operator.and_, (F.col(f"has_{name}").isNotNull() for name in dimensions))
 
 
+@lru_cache(maxsize=4)
+def crowded_in(records: Records, key: str, how: str) -> Column | None:
+    """Find a foreign key's crowded values, once per bundle. Null counts only for a left join."""
+    entries = records["enrollments"]
+    return crowded_keys(entries.dropna(subset=key) if how == "inner" else entries, [key])
+
+
 class _Star:
     """The dimensions that one job wants, and how they are joined."""
 
@@ -149,13 +156,6 @@ class _Star:
         return rows.withColumn(f"has_{name}", F.lit(True)) if self._how == "left" else rows
 
 
-@lru_cache(maxsize=4)
-def _crowded(records: Records, key: str, how: str) -> Column | None:
-    """Look for hot keys once per bundle. An inner join drops null keys before it shuffles."""
-    entries = records["enrollments"]
-    return crowded_keys(entries.dropna(subset=key) if how == "inner" else entries, [key])
-
-
 def _path(name: str) -> list[str]:
     parent = _DIMENSIONS[name].parent
     return [*_path(parent), name] if parent else [name]

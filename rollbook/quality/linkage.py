@@ -15,7 +15,7 @@ from rollbook.operators.groups import with_group_totals
 from rollbook.reports.registrar import transcript_lines
 from rollbook.sources.deliveries import FILE_FIELDS, accepted_rows, check_lines
 from rollbook.sources.records import Records, Source, open_records
-from rollbook.sources.scratch import materialize, materialize_counted
+from rollbook.sources.scratch import materialize
 
 _NAME = ["first", "last"]
 
@@ -116,7 +116,7 @@ def _card_links(sightings: DataFrame) -> DataFrame:
 
 def _name_links(sightings: DataFrame, max_chance_namesakes: float) -> DataFrame:
     carded = with_group_totals(sightings, ["student_id"], {"card": F.min("card")})
-    bearers, population = materialize_counted(carded.dropna(subset=_NAME).distinct())
+    bearers = materialize(carded.dropna(subset=_NAME).distinct())
     student, cardless = F.col("student_id"), F.col("card").isNull()
     anchor = F.coalesce(F.min(F.when(~cardless, student)), F.min(student))
     is_linkable = (
@@ -132,7 +132,7 @@ def _name_links(sightings: DataFrame, max_chance_namesakes: float) -> DataFrame:
     )
     for part in _NAME:
         names = names.join(bearers.groupBy(part).agg(F.count("*").alias(f"same_{part}")), part)
-    by_chance = (F.col("same_first") - 1) / max(population, 1) * (F.col("same_last") - 1)
+    by_chance = (F.col("same_first") - 1) / max(bearers.count(), 1) * (F.col("same_last") - 1)
     rare = materialize(names.where(by_chance < max_chance_namesakes).select(*_NAME, "anchor_id"))
     # A record whose different names point to different people would join them, so it is left alone.
     return (

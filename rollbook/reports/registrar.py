@@ -8,7 +8,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rollbook.operators.skew import crowded_keys
+from rollbook.plans.dimensions import crowded_in
 from rollbook.reports.inputs import report_rows
 from rollbook.sources.records import Records, Source, open_records
 from rollbook.sources.scratch import scratch_folder
@@ -57,7 +57,7 @@ def transcripts(spark: SparkSession, source: Source, *, output: str | None = Non
     records = open_records(spark, source)
     output = output or scratch_folder(spark, "transcripts")
     lines = _repeated_lines(records)
-    crowded = crowded_keys(records["enrollments"].dropna(subset="student_id"), ["student_id"])
+    crowded = crowded_in(records, "student_id", "inner")
     if crowded is None:
         return store(_student_by_student(lines), output)
     large = lines.where(crowded).distinct().orderBy(*_ORDER)

@@ -9,8 +9,7 @@ from typing import Any
 from weakref import WeakKeyDictionary
 
 from pyspark import SparkContext
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import Column, DataFrame, SparkSession
 
 from rollbook.sources.folders import Folder
 
@@ -49,13 +48,7 @@ def materialize(rows: DataFrame) -> DataFrame:
 
 
 def materialize_measured(rows: DataFrame, **measures: Column) -> tuple[DataFrame, dict[str, Any]]:
-    """Materialize ``rows`` and take whole-table aggregates in the same pass."""
-    observation = Observation()
-    named = [measure.alias(name) for name, measure in measures.items()]
-    return materialize(rows.observe(observation, *named)), observation.get
-
-
-def materialize_counted(rows: DataFrame) -> tuple[DataFrame, int]:
-    """Materialize ``rows`` and count them in the same pass."""
-    table, measured = materialize_measured(rows, rows_written=F.count("*"))
-    return table, measured["rows_written"]
+    """Materialize ``rows`` and take whole-table aggregates of what was written."""
+    table = materialize(rows)
+    measured = table.agg(*(measure.alias(name) for name, measure in measures.items())).first()
+    return table, measured.asDict()
