@@ -11,6 +11,14 @@ from rollbook import build_session
 from tests.support.college import College
 
 
+@pytest.hookimpl(trylast=True)
+def pytest_collection_modifyitems(items) -> None:
+    """Start the background checks of all jobs first, and collect them after the other tests."""
+    background = [item for item in items if "checks" in item.fixturenames]
+    others = [item for item in items if "checks" not in item.fixturenames]
+    items[:] = [*background[:1], *others, *background[1:]]
+
+
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory) -> Iterator[SparkSession]:
     session = build_session(

@@ -13,7 +13,7 @@ from rollbook.sources.folders import Folder
 
 @contextmanager
 def stopping_at(table: str, commit: int = 1) -> Iterator[None]:
-    """Expect the job inside to stop after writing the table's files and before committing them."""
+    """Expect the job inside to stop between writing and committing the table at that path."""
     create_text = Folder.create_text
 
     def stop_or_create(folder: Folder, name: str, text: str) -> None:

@@ -26,7 +26,7 @@ _SETTINGS = {
 _UNWANTED_STEPS = re.compile("CartesianProduct|BroadcastNestedLoopJoin|BatchEvalPython")
 
 
-@pytest.fixture(scope="module")
+@pytest.fixture(scope="session")
 def checks(request, session_with, small_sample, tmp_path_factory):
     """Start the selected checks side by side; on tables this small each one mostly waits."""
     folders = {
@@ -44,7 +44,7 @@ def checks(request, session_with, small_sample, tmp_path_factory):
             assert result.collect() or tables == "empty"
 
     started: dict[tuple[str, str], Future] = {}
-    pool = ThreadPoolExecutor(6)
+    pool = ThreadPoolExecutor(4)
     for item in request.session.items:
         if "checks" in item.fixturenames:
             case = item.callspec.params["name"], item.callspec.params["tables"]

@@ -102,7 +102,7 @@ def test_student_merge_survives_a_stop_a_rerun_and_a_stale_delivery(spark, colle
         (4, "New", None, "Comer", "C-4", None, None, "inserted"),
     ]
 
-    with stopping_at("students", commit=2):
+    with stopping_at(f"{output}/students", commit=2):
         ingest.merge_students(spark, records, output=output)
     students, tables = stored_students(spark, output), Records.from_folder(spark, records)
     assert values(students.read(), *TABLES["students"]) == values(tables["students"])
@@ -115,7 +115,7 @@ def test_student_merge_survives_a_stop_a_rerun_and_a_stale_delivery(spark, colle
 
 
 def test_seat_merge_resumes_within_a_batch(spark, small_sample, output):
-    with stopping_at("seats", commit=2):
+    with stopping_at(f"{output}/seats", commit=2):
         ingest.merge_enrollments(spark, small_sample, output=output)
     partial = stored_seats(spark, output).read().count()
 
@@ -175,7 +175,7 @@ def test_refresh_touches_only_terms_with_new_grades_and_counts_them_once(spark,
         college.enroll(student, college.offering(term), grade, recorded_at=recorded_at)
     records = college.save()
 
-    with stopping_at("output", commit=2):
+    with stopping_at(output, commit=2):
         ingest.refresh_term_gpa(spark, records, output=output)
     for _ in range(2):
         assert values(ingest.refresh_term_gpa(spark, records, output=output)) == [

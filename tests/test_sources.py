@@ -61,7 +61,7 @@ def test_a_stopped_write_leaves_the_earlier_table(spark, output):
     table.replace(pairs(spark, ("a", 1)))
     first_files = file_times(output)
 
-    with stopping_at("output", commit=2):
+    with stopping_at(output, commit=2):
         table.replace(pairs(spark, ("b", 2)))
     assert values(table.read()) == [("a", 1)]
 

@@ -50,7 +50,7 @@ def test_a_stop_within_a_batch_of_shuffled_rows_changes_nothing(
     inbox.receive(*rows[::2])
     inbox.receive(*rows[1::2])
 
-    with stopping_at(written_last, commit=2):
+    with stopping_at(f"{output}/{written_last}", commit=2):
         job(spark, small_sample, output=output, inbox=inbox.path)
     result = job(spark, small_sample, output=output, inbox=inbox.path)
 

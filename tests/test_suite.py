@@ -31,7 +31,7 @@ def test_a_stopped_run_resumes_and_only_redoes_what_it_must(spark, small_sample,
         changed = file_times(output).items() - before.items()
         return summary, {path.relative_to(output).parts[0] for path, _ in changed} - {"_finished"}
 
-    with stopping_at("probation_exits"):
+    with stopping_at(f"{output}/probation_exits"):
         reports.run_report_suite(spark, records, output=output)
     summary, rewritten = rewritten_by()
 
