@@ -68,6 +68,15 @@ def octets(data: np.ndarray) -> np.ndarray:
     return np.ndarray(len(data), ">u8", padded, strides=(1,))
 
 
+def window_hashes(data: np.ndarray, length: int) -> np.ndarray:
+    """Hash every run of ``length`` bytes, at least eight, by repeatedly joining two shorter ones."""
+    hashes, covered = scramble(octets(data)[: max(len(data) - 7, 0)]), 8
+    while covered < length:
+        step = min(covered, length - covered)
+        hashes, covered = scramble(hashes[:-step] * np.uint64(3) + hashes[step:]), covered + step
+    return hashes
+
+
 @dataclass(frozen=True)
 class Ragged:
     """Lists or byte strings laid end to end: item i is ``values[bounds[i]:bounds[i + 1]]``."""
@@ -83,12 +92,21 @@ class Ragged:
         bounds = np.frombuffer(offsets, np.int64)[strings.offset :][: len(strings) + 1]
         return cls(np.frombuffer(data or b"", np.uint8)[bounds[0] : bounds[-1]], bounds - bounds[0])
 
+    @classmethod
+    def of_strings(cls, strings: Sequence[bytes]) -> Ragged:
+        sizes = np.fromiter(map(len, strings), np.int64)
+        return cls(np.frombuffer(b"".join(strings), np.uint8), bounds_of(sizes))
+
     @classmethod
     def of_lists(cls, lists: pa.Array) -> Ragged:
         """View an Arrow array of lists of numbers; a null list is empty."""
         sizes = lists.value_lengths().fill_null(0).to_numpy()
         return cls(lists.flatten().to_numpy(zero_copy_only=False), bounds_of(sizes))
 
+    @classmethod
+    def of_slices(cls, values: np.ndarray, starts: np.ndarray, sizes: np.ndarray) -> Ragged:
+        return cls(values[ranges(starts, sizes)], bounds_of(sizes))
+
     @classmethod
     def joined(cls, parts: Sequence[Ragged]) -> Ragged:
         values = np.concatenate([part.values for part in parts])
@@ -115,8 +133,8 @@ class Ragged:
         return np.repeat(np.arange(len(self)), self.sizes)
 
     def take(self, items: np.ndarray) -> Ragged:
-        sizes = self.sizes[items]
-        return Ragged(self.values[ranges(self.bounds[items], sizes)], bounds_of(sizes))
+        starts = self.bounds[items]
+        return Ragged.of_slices(self.values, starts, self.bounds[1:][items] - starts)
 
     def portions(self, limit: int) -> Iterator[Ragged]:
         """Yield whole items, at most ``limit`` values at a time unless one item has more."""
@@ -133,8 +151,8 @@ class Ragged:
         buffers = [None, pa.py_buffer(self.bounds), pa.py_buffer(self.values)]
         return pa.Array.from_buffers(pa.large_binary(), len(self), buffers).cast(pa.binary())
 
-    def as_lists(self) -> pa.Array:
-        return pa.ListArray.from_arrays(pa.array(self.bounds, pa.int32()), self.values)
+    def as_lists(self, nulls: pa.Array | None = None) -> pa.Array:
+        return pa.ListArray.from_arrays(pa.array(self.bounds, pa.int32()), self.values, mask=nulls)
 
 
 def numbers(rows: pa.RecordBatch, *columns: str) -> list[np.ndarray]:
@@ -142,7 +160,7 @@ def numbers(rows: pa.RecordBatch, *columns: str) -> list[np.ndarray]:
 
 
 def whole_groups(batches: Iterable[pa.RecordBatch], *keys: str) -> Iterator[pa.RecordBatch]:
-    """Recut batches that are sorted by numeric ``keys`` so that no group spans two of them."""
+    """Recut batches that are sorted by ``keys`` so that no group spans two of them."""
     held: list[pa.RecordBatch] = []
     open_key = None
     for batch in filter(len, batches):
@@ -159,7 +177,7 @@ def whole_groups(batches: Iterable[pa.RecordBatch], *keys: str) -> Iterator[pa.R
 
 
 def each_group(batches: Iterable[pa.RecordBatch], *keys: str) -> Iterator[pa.RecordBatch]:
-    """Yield the groups of batches that are sorted by numeric ``keys``, one at a time."""
+    """Yield the groups of batches that are sorted by ``keys``, one at a time."""
     for rows in whole_groups(batches, *keys):
         for start, stop in pairwise(run_bounds(*numbers(rows, *keys))):
             yield rows[start:stop]

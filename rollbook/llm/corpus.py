@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,7 +15,7 @@ WORD_PATTERN = r"[^\x20\x09-\x0D]+"
 _STEP_SETTINGS = {
     "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    "spark.sql.execution.arrow.maxBytesPerBatch": "8m",
+    "spark.sql.execution.arrow.maxBytesPerBatch": "8000k",
 }
 
 
@@ -51,6 +52,11 @@ def word_count(text: str) -> Column:
     return F.coalesce(F.regexp_count(text, F.lit(WORD_PATTERN)), F.lit(0)).cast("long")
 
 
+def computed_once(value: Column, use: Callable[[Column], Column]) -> Column:
+    """Bind a value for an expression that loops; Spark would recompute it on every turn."""
+    return F.transform(F.array(value), lambda bound: use(bound))[0]
+
+
 def total_bytes(rows: DataFrame, column: str) -> int:
     return rows.agg(F.sum(F.octet_length(column))).first()[0] or 0
 

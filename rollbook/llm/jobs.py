@@ -5,12 +5,22 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rollbook.llm.corpus import read_table
+from rollbook.llm.corpus import in_fold, one_row_per_id, read_table, settle
 from rollbook.llm.embedding_dedup import embedding_duplicates
+from rollbook.llm.jaccard import jaccard_groups
+from rollbook.llm.language_id import identify_languages, train_language_models
+from rollbook.llm.lm_scoring import score_texts, train_text_model
 from rollbook.llm.mixing import cycling_weights, plan_mix
 from rollbook.llm.nearest import nearest_neighbors
+from rollbook.llm.pieces import Vocabulary
+from rollbook.llm.repeats import remove_repeats
+from rollbook.llm.segmenter import load_segmenter
+from rollbook.llm.tokenizing import decoded, encode_documents
+from rollbook.llm.toxicity import train_toxicity_model
+from rollbook.llm.word_counts import count_words, unigram_scores
 
 SOURCE_WEIGHTS = (1, 2, 3)
+TOXIC_FROM = 0.7
 
 
 def duplicate_embeddings(spark: SparkSession, folder: str) -> DataFrame:
@@ -24,12 +34,68 @@ def nearest_embeddings(spark: SparkSession, folder: str) -> DataFrame:
     return nearest_neighbors(vectors, vectors.where("vec_id % 20 = 0"), k=20)
 
 
+def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """Say how much of each document lies in repeated 400-byte strings, and digest what is left."""
+    return remove_repeats(read_table(spark, folder, "documents"), length=400).select(
+        "doc_id",
+        "n_bytes",
+        (F.col("n_bytes") - F.octet_length("kept")).alias("n_removed"),
+        F.size("spans").cast("long").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )
+
+
+def document_languages(spark: SparkSession, folder: str, model: str | None = None) -> DataFrame:
+    """Predict each document's language, holding a quarter of them out of training."""
+    docs = read_table(spark, folder, "documents").withColumn("held_out", in_fold("doc_id", 4, 2))
+    models = train_language_models(docs.where("NOT held_out"), Vocabulary.load(model))
+    return identify_languages(docs, models).select("doc_id", "held_out", "lang_pred", "score")
+
+
+def document_likelihoods(spark: SparkSession, folder: str, model: str | None = None) -> DataFrame:
+    """Score each document by the attention model and by word counts, holding out a seventh."""
+    docs = one_row_per_id(read_table(spark, folder, "documents").select("doc_id", "text"), "doc_id")
+    docs = docs.withColumn("held_out", in_fold("doc_id", 7, 2))
+    training = docs.where("NOT held_out")
+    counts = count_words(training)
+    scored = score_texts(docs, train_text_model(training, counts, load_segmenter(model)))
+    baseline = unigram_scores(docs, counts)
+    both = baseline.join(settle(scored.drop("text")), "doc_id")
+    return both.select("doc_id", "held_out", *baseline.columns[1:], "score", "n_pieces")
+
+
 def source_mix(spark: SparkSession, folder: str) -> DataFrame:
     """Plan a mix as large as the corpus, with the sources weighing 1, 2 and 3 in turn."""
     docs = read_table(spark, folder, "documents")
     return plan_mix(docs, cycling_weights(SOURCE_WEIGHTS), rated_quality(spark, folder))
 
 
+def similar_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Group the documents whose three-word shingles have a Jaccard similarity of 0.9."""
+    return jaccard_groups(read_table(spark, folder, "documents"), words=3, threshold=0.9)
+
+
+def document_pieces(spark: SparkSession, folder: str, model: str | None = None) -> DataFrame:
+    """Encode each document as piece ids, and say whether they decode to its text."""
+    segmenter = load_segmenter(model)
+    docs = read_table(spark, folder, "documents")
+    docs = docs.select("doc_id", "text", F.sha2("text", 256).alias("digest"))
+    return encode_documents(docs, segmenter).select(
+        "doc_id",
+        "ids",
+        F.coalesce(F.array_size("ids"), F.lit(0)).cast("long").alias("n_pieces"),
+        F.sha2(decoded("ids", segmenter), 256).eqNullSafe(F.col("digest")).alias("round_trip"),
+    )
+
+
+def toxic_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Score each document's toxicity, holding a third of the labels out of training."""
+    docs, held_out = read_table(spark, folder, "documents"), in_fold("doc_id", 3, 1)
+    model = train_toxicity_model(docs, read_table(spark, folder, "labels").where(~held_out))
+    scored = docs.select("doc_id", held_out.alias("held_out"), model.score("text").alias("score"))
+    return scored.withColumn("predicted", (F.col("score") >= TOXIC_FROM).cast("int"))
+
+
 def rated_quality(spark: SparkSession, folder: str) -> DataFrame:
     """Weigh a document labelled good twice as much as an unlabelled one, and a poor one half."""
     weight = F.when(F.col("quality") == 1, 2.0).when(F.col("quality") == 0, 0.5)

@@ -17,7 +17,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rollbook.llm.corpus import settle
+from rollbook.llm.corpus import computed_once, settle
 
 ALLOW, BLOCK = "allow", "block"
 
@@ -147,7 +147,7 @@ def _features(host: Column, path: Column, buckets: int) -> Column:
 
         # Splitting once keeps a long URL linear; a substring would count from its start each time.
         characters = F.split(F.concat(F.lit("^"), text, F.lit("$")), "")
-        return F.flatten(F.transform(F.array(characters), all_lengths))
+        return computed_once(characters, all_lengths)
 
     return F.array_distinct(F.concat(grams("host", host), grams("path", path), F.lit([buckets])))
 
