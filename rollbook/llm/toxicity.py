@@ -30,6 +30,13 @@ _GRAM_LENGTHS = range(3, 7)
 _TEXT_AT_ONCE = 1 << 22
 _WORD_BYTES_AT_ONCE = 1 << 17
 
+# Blank n-grams added to every bag, so that one stray n-gram cannot decide a very short text.
+_PADDING = 256
+
+# A log-likelihood ratio that chance gives to about one n-gram in a million.
+_CONCLUSIVE = 12
+_RATE = 0.2
+
 # Letters, digits, the signs that commonly stand in for letters, and everything beyond ASCII.
 _IN_WORD = np.array([b > 127 or chr(b) in f"{ascii_letters}{digits}@$*" for b in range(256)])
 
@@ -58,7 +65,7 @@ class ToxicityModel:
             for grams in map(_grams, words.portions(_WORD_BYTES_AT_ONCE)):
                 by_word.append([grams.sums(odds[grams.values].astype(np.float64)), grams.sizes])
             total, count = (uses.sums(row[uses.values]) for row in np.concatenate(by_word, axis=1))
-            logit = total / np.maximum(count, 1) + self.bias[1] - self.bias[0]
+            logit = total / (count + _PADDING) + self.bias[1] - self.bias[0]
             scores.append(np.exp(-np.logaddexp(0, -logit)) * (count > 0))
         return pa.array(np.concatenate(scores))
 
@@ -69,7 +76,7 @@ def train_toxicity_model(
     max_examples: int = 4000,
     subwords: int = 2048,
     dimensions: int = 8,
-    epochs: int = 300,
+    epochs: int = 200,
     seed: int = 0,
 ) -> ToxicityModel:
     """Fit the model to the ``text`` of documents that ``labels`` marks ``toxic`` 1 or 0.
@@ -88,8 +95,8 @@ def train_toxicity_model(
     examples = examples.withColumn("toxic", F.col("toxic").cast("long"))
     examples = one_row_per_id(settle(examples.hint("rebalance")), "doc_id")
 
-    strongest = _label_strengths(examples).orderBy(F.desc("strength"), "bucket").limit(subwords)
-    buckets, strengths = (column.to_numpy() for column in strongest.toArrow().columns)
+    strongest = _label_ties(examples).orderBy(F.desc("evidence"), "bucket").limit(subwords)
+    buckets, evidence, contrast = (column.to_numpy() for column in strongest.toArrow().columns)
     bags = examples.mapInArrow(
         partial(_bags, buckets), "doc_id long, toxic long, subwords array<int>, shares array<float>"
     )
@@ -97,7 +104,7 @@ def train_toxicity_model(
     present, values = (Ragged.of_lists(bags[c].combine_chunks()) for c in ("subwords", "shares"))
     shares = np.zeros((len(present), len(buckets)), np.float32)
     shares[present.owners(), present.values] = values.values
-    paces = strengths / strengths.max(initial=1e-9)
+    paces = _RATE * (np.minimum(evidence / _CONCLUSIVE, 1) * contrast) ** 2
     random = np.random.default_rng(seed)
     return ToxicityModel(
         buckets, *_fit(shares, bags["toxic"].to_numpy(), paces, dimensions, epochs, random)
@@ -147,8 +154,12 @@ def _count_holders(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
     yield pa.record_batch({"bucket": seen, "clean": clean[seen], "toxic": toxic[seen]})
 
 
-def _label_strengths(examples: DataFrame) -> DataFrame:
-    """The log-likelihood ratio of a text's label depending on whether it holds each bucket."""
+def _label_ties(examples: DataFrame) -> DataFrame:
+    """Say how surely, and how strongly, a text's label depends on its holding each bucket.
+
+    ``evidence`` is the log-likelihood ratio of any dependence, and ``contrast`` the log ratio of the
+    shares of toxic and of clean texts that hold the bucket.
+    """
     n_clean, n_toxic = examples.agg(*(F.count_if(F.col("toxic") == side) for side in (0, 1))).first()
 
     def entropy(clean: Column, toxic: Column) -> Column:
@@ -160,7 +171,10 @@ def _label_strengths(examples: DataFrame) -> DataFrame:
     return (
         examples.mapInArrow(_count_holders, "bucket long, clean int, toxic int")
         .groupBy("bucket")
-        .agg(F.abs(entropy(F.lit(n_clean), F.lit(n_toxic)) - split).alias("strength"))
+        .agg(
+            (entropy(F.lit(n_clean), F.lit(n_toxic)) - split).alias("evidence"),
+            F.log((toxic + 0.5) / (clean + 0.5) * (n_clean + 1) / (n_toxic + 1)).alias("contrast"),
+        )
     )
 
 
@@ -169,7 +183,7 @@ def _bags(buckets: np.ndarray, batches: Iterator[pa.RecordBatch]) -> Iterator[pa
     subword_of = np.full(1 << _BUCKET_BITS, -1, np.int32)
     subword_of[buckets] = np.arange(len(buckets))
     for rows, row, bucket, counts in _gram_counts(batches):
-        shares = (counts / np.bincount(row, counts)[row]).astype(np.float32)
+        shares = (counts / (np.bincount(row, counts)[row] + _PADDING)).astype(np.float32)
         known = subword_of[bucket] >= 0
         bounds = bounds_of(np.bincount(row[known], minlength=len(rows)))
         yield pa.record_batch(
@@ -194,7 +208,7 @@ def _fit(
     vectors = np.zeros((shares.shape[1], dimensions), np.float32)
     output = random.standard_normal((dimensions, 2), np.float32)
     bias = np.zeros(2, np.float32)
-    parameters, rates = [vectors, output, bias], [paces[:, None], 0.05, 0.05]
+    parameters, rates = [vectors, output, bias], [paces[:, None], _RATE / 4, _RATE / 4]
     means, squares = ([np.zeros_like(values) for values in parameters] for _ in range(2))
     targets = np.eye(2, dtype=np.float32)[toxic]
     weights = (targets / np.maximum(targets.sum(axis=0), 1)).sum(axis=1, keepdims=True)
