@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rollbook.sources.scratch import materialize
+from rollbook.sources.scratch import materialize, release
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -21,17 +21,20 @@ def connected_components(edges: DataFrame) -> DataFrame:
         # Each hash serves two passes, so that a pass's winners go on to absorb their surroundings.
         leaders = materialize(_choose_leaders(edges, seed=len(merges) // 2))
         merges.append(leaders)
-        edges = materialize(_contract(edges, leaders))
+        contracted = materialize(_contract(edges, leaders))
+        release(edges)
+        edges = contracted
         if edges.isEmpty():
             break
 
-    roots = merges.pop()
-    for leaders in reversed(merges):
+    roots = merges[-1]
+    for leaders in reversed(merges[:-1]):
         onward = roots.toDF("leader", "root")
         roots = leaders.join(onward, "leader", "left").select(
             "node", F.coalesce("root", "leader").alias("leader")
         )
     roots = materialize(roots)
+    release(edges, *merges)
     least = materialize(roots.groupBy("leader").agg(F.min("node").alias("component")))
     return roots.join(least, "leader").select("node", "component")
 

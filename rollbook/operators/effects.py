@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rollbook.operators.repeated_join import RepeatedJoin
-from rollbook.sources.scratch import materialize, materialize_measured
+from rollbook.sources.scratch import materialize, materialize_measured, release
 
 _MAX_ITERATIONS = 1000
 
@@ -83,9 +83,12 @@ class _System:
             "overlap": F.sum(residual * image / weight),
             "image_size": F.sum(image * image / weight),
         }
-        state = self._start()
+        state = written = self._start()
         for _ in range(_MAX_ITERATIONS):
-            state, sums = materialize_measured(self._with_image(state), **measures)
+            shifts = materialize(self._row_shifts(state))
+            state, sums = materialize_measured(self._with_image(state, shifts), **measures)
+            release(written, shifts)
+            written = state
             if (sums["error"] or 0.0) <= tolerance:
                 return state
             step = sums["size"] / sums["curvature"]
@@ -113,12 +116,15 @@ class _System:
             .withColumns({"effect": F.lit(0.0), "direction": F.col("residual") / F.col("weight")})
         )
 
-    def _with_image(self, state: DataFrame) -> DataFrame:
-        """Set ``image`` to ``A`` times ``direction``."""
+    def _row_shifts(self, state: DataFrame) -> DataFrame:
+        """How far each row effect gives way when the column effects move by ``direction``."""
         moved = self.by_column.join(state.select("column", "direction"))
-        per_row = _shrunk_by_row(moved, self.penalty, shift=F.col("count") * F.col("direction"))
+        return _shrunk_by_row(moved, self.penalty, shift=F.col("count") * F.col("direction"))
+
+    def _with_image(self, state: DataFrame, shifts: DataFrame) -> DataFrame:
+        """Set ``image`` to ``A`` times ``direction``."""
         absorbed = (
-            self.by_row.join(materialize(per_row))
+            self.by_row.join(shifts)
             .groupBy("column")
             .agg(F.sum(F.col("count") * F.col("shift")).alias("absorbed"))
         )

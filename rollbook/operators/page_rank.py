@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from rollbook.functions.numbers import zero_if_null
 from rollbook.operators.repeated_join import RepeatedJoin
-from rollbook.sources.scratch import materialize, materialize_measured
+from rollbook.sources.scratch import materialize, materialize_measured, release
 
 
 def page_rank(
@@ -17,6 +17,7 @@ def page_rank(
 
     A node without outgoing edges divides its score evenly among all nodes. Each iteration is one
     join and one aggregation, and its scores are written, so a failure repeats only that iteration.
+    Only the latest scores are kept.
     """
     edges = materialize(edges.withColumnRenamed("source", "node"))
     outgoing = edges.groupBy("node").agg(F.sum("weight").alias("outgoing"))
@@ -33,6 +34,7 @@ def page_rank(
     received = damping * zero_if_null(F.sum("inflow"))
     with RepeatedJoin(edges, "node") as links:
         for _ in range(iterations if counted["nodes"] else 0):
+            previous = scores
             floor = (1 - damping + damping * stranded) * even_share
             scores, measured = materialize_measured(
                 nodes.unionByName(links.join(scores).select(flow), allowMissingColumns=True)
@@ -41,4 +43,6 @@ def page_rank(
                 stranded=F.sum(F.when(is_dead_end, F.col("score"))),
             )
             stranded = measured["stranded"] or 0.0
+            release(previous)
+    release(edges)
     return scores.select("node", "score")

@@ -70,6 +70,10 @@ class Folder:
         self._files.deleteOnExit(self._entry(name))
         return self / name
 
+    def remove_temporary(self) -> None:
+        """Remove this folder, which the caller must have made itself, ahead of the exit."""
+        self._files.delete(self._entry("."), True)
+
     def _entry(self, name: str):
         return self._hadoop_path(self / name)
 

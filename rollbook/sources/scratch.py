@@ -5,6 +5,9 @@ from __future__ import annotations
 import re
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 from typing import Any
 from weakref import WeakKeyDictionary
 
@@ -15,6 +18,8 @@ from rollbook.sources.folders import Folder
 
 _LOCAL_MASTER = re.compile(r"local(\[.*\])?")
 _homes: WeakKeyDictionary[SparkContext, str] = WeakKeyDictionary()
+_step_folders: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
+_temporary: ContextVar[list[DataFrame]] = ContextVar("temporary steps")
 
 
 def shared_root(spark: SparkSession) -> str:
@@ -42,9 +47,32 @@ def materialize(rows: DataFrame) -> DataFrame:
     also leaves the planner with the table's true size, by which it decides whether to broadcast.
     """
     spark = rows.sparkSession
-    path = f"{scratch_folder(spark, 'step')}/rows"
+    folder = scratch_folder(spark, "step")
+    path = f"{folder}/rows"
     rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false").parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    table = spark.read.schema(rows.schema).parquet(path)
+    _step_folders[table] = folder
+    _temporary.get([]).append(table)
+    return table
+
+
+def release(*tables: DataFrame) -> None:
+    """Free the space of materialized tables that nothing will read again; others are left alone."""
+    for table in tables:
+        if folder := _step_folders.pop(table, None):
+            Folder(table.sparkSession, folder).remove_temporary()
+
+
+@contextmanager
+def temporary_steps() -> Iterator[list[DataFrame]]:
+    """List the tables that this thread materializes in the block, and release those left in it."""
+    tables: list[DataFrame] = []
+    outer = _temporary.set(tables)
+    try:
+        yield tables
+    finally:
+        _temporary.reset(outer)
+        release(*tables)
 
 
 def materialize_measured(rows: DataFrame, **measures: Column) -> tuple[DataFrame, dict[str, Any]]:
