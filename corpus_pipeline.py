@@ -2,10 +2,14 @@
 
 from __future__ import annotations
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 
+from rollbook import build_session
 from rollbook.llm import stages
 from rollbook.llm.corpus import read_table, settle
+from rollbook.sources.scratch import release
 
 STAGES = [
     ("toxicity", stages.drop_toxic),
@@ -20,5 +24,19 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to a folder's documents. Each result is written as Parquet and read back."""
     docs = read_table(spark, sf_dir, "documents")
     for _, stage in STAGES:
-        docs = settle(stage(spark, docs, sf_dir))
+        kept = settle(stage(spark, docs, sf_dir))
+        release(docs)
+        docs = kept
     return docs
+
+
+def main() -> None:
+    parser = argparse.ArgumentParser(description=__doc__)
+    parser.add_argument("corpus", help="folder that holds documents.parquet and labels.parquet")
+    parser.add_argument("output", help="new folder for the encoded documents")
+    options = parser.parse_args()
+    run(build_session(), options.corpus).write.parquet(options.output)
+
+
+if __name__ == "__main__":
+    main()

@@ -1,4 +1,4 @@
-"""The command line: ``python -m rollbook list`` and ``python -m rollbook run JOB ...``."""
+"""The command line: ``python -m rollbook`` with ``list``, ``run JOB ...`` or ``load TABLE ...``."""
 
 from __future__ import annotations
 
@@ -13,10 +13,12 @@ from typing import Any
 from pyspark.sql import SparkSession
 
 from rollbook.catalog import JOBS, PACKAGES, Job
+from rollbook.ingest.mapped import load_csv_sets
 from rollbook.session import build_session
 from rollbook.sources.deliveries import read_delivery_files
 from rollbook.sources.formats import FORMATS
 from rollbook.sources.records import Records, Source, open_records
+from rollbook.sources.schemas import TABLES
 from rollbook.sources.stored import store
 
 
@@ -27,6 +29,11 @@ def main(argv: Sequence[str] | None = None) -> None:
     if options.command == "list":
         print("\n".join(_job_list()))
         return
+    if options.command == "load":
+        spark = SparkSession.getActiveSession() or build_session(options.master)
+        sets, headers = dict(options.files), dict(options.header)
+        load_csv_sets(spark, options.table, sets, headers, options.output).misfits.show(1000, False)
+        return
 
     job = JOBS[options.job]
     try:
@@ -79,9 +86,20 @@ def _parser() -> argparse.ArgumentParser:
         help="set a parameter of the job; repeat the name to give a list",
     )
     run.add_argument("--master", help="Spark master, if not given to spark-submit")
+    load = commands.add_parser("load", help="load CSV files under your own names as a table")
+    load.add_argument("table", choices=TABLES, metavar="TABLE")
+    for flag, form in (("--files", "SET=PATH"), ("--header", "HEADER=COLUMN")):
+        load.add_argument(flag, action="append", default=[], type=_pair, metavar=form)
+    load.add_argument("--output", required=True, help="folder to store the table in")
+    load.add_argument("--master", help="Spark master, if not given to spark-submit")
     return parser
 
 
+def _pair(text: str) -> tuple[str, str]:
+    name, value = text.split("=", 1)
+    return name, value
+
+
 def _job_list() -> Iterator[str]:
     for package in PACKAGES:
         yield package.__name__

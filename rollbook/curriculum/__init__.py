@@ -1,5 +1,6 @@
 """How courses relate through the students who take them: timetables and study paths."""
 
+from rollbook.curriculum.meetings import room_utilization, timetable_clashes
 from rollbook.curriculum.pathways import (
     course_sequence_outcomes,
     gateway_course_rank,
@@ -17,6 +18,8 @@ __all__ = [
     "courses_taken_together",
     "exam_blocks",
     "exam_slots",
+    "timetable_clashes",
+    "room_utilization",
     "course_sequence_outcomes",
     "gateway_course_rank",
     "similar_students",

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 import string
 import unicodedata
 from collections.abc import Iterable
@@ -24,6 +25,14 @@ def is_one_of(column: str, values: Iterable | str | int) -> Column:
     return F.col(column).isin([values] if isinstance(values, str | int) else list(values))
 
 
+def integer_text(text: str | int, meaning: str) -> str:
+    """Return an integer as someone typed it, without padding, or refuse what is not one."""
+    digits = str(text).strip()
+    if not re.fullmatch(r"[+-]?[0-9]+", digits):
+        raise ValueError(f"{meaning} {text!r} is not an integer")
+    return digits
+
+
 def trim_to_null(text: Column | str) -> Column:
     """The text without outer spaces, or null if nothing is left."""
     return F.nullif(F.trim(text), F.lit(""))

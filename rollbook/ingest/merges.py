@@ -73,16 +73,17 @@ def merge_enrollments(
 ) -> DataFrame:
     """Build the table of current seats in ``<output>/seats`` by upserting entries in batches.
 
-    A restart skips the batches that were finished. Later batches go to :func:`apply_entries`.
+    A later run skips the batches that were finished and merges what the source has gained since. A
+    batch that is known to be new can go straight to :func:`apply_entries`.
     """
     entries = open_records(spark, source)["enrollments"]
     output = output or scratch_folder(spark, "seat-merge")
-    arrivals = replay(entries, output)
-    # A restart with another batch size numbers its batches differently, and so starts over.
-    feed = f"backfill by {arrivals.files_per_batch} files"
-    for number, files in enumerate(arrivals.batches()):
-        arrived = spark.read.schema(entries.schema).parquet(*files)
-        apply_entries(arrived, output, Batch(feed, number))
+    for lot in replay(entries, output):
+        # A restart with another batch size numbers its batches differently, and so starts over.
+        feed = f"{lot.name} by {lot.files_per_batch} files"
+        for number, files in enumerate(lot.batches()):
+            arrived = spark.read.schema(entries.schema).parquet(*files)
+            apply_entries(arrived, output, Batch(feed, number))
     seats = stored_seats(spark, output).read()
     return seats.select(*SEAT, "enrollment_id", "grade_id", "credits", "recorded_at")
 

@@ -3,18 +3,21 @@
 from __future__ import annotations
 
 from datetime import datetime
+from typing import Any
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rollbook.functions.grading import is_graded
-from rollbook.functions.numbers import zero_if_null
 from rollbook.plans.dimensions import enrollment_rows
+from rollbook.plans.seats import SEAT
+from rollbook.sources.fingerprints import fingerprints
 from rollbook.sources.records import Records, Source, open_records
-from rollbook.sources.scratch import materialize_measured, scratch_folder
-from rollbook.sources.stored import Batch, StoredTable
+from rollbook.sources.scratch import materialize_measured, release, scratch_folder
+from rollbook.sources.stored import StoredTable
 
 _KEY = ["student_id", "term_id"]
+_SUMS = ["old_points", "old_rows", "points", "graded_rows"]
 
 
 def refresh_term_gpa(
@@ -26,70 +29,96 @@ def refresh_term_gpa(
 ) -> DataFrame:
     """Store the term GPAs as of a moment, then add the grades recorded since, of whatever term.
 
-    ``status`` tells whether the refresh ``added``, ``revised`` or ``kept`` a student's term. Rows
-    without a time count as old. Further batches of grades go to :func:`add_grades`.
+    ``status`` tells whether those grades ``added``, ``revised`` or ``kept`` a student's term. Rows
+    without a time count as old.
+
+    The sums of the old rows are stored apart, and those of the new rows are worked out afresh. The
+    job can thus be run whenever grades have arrived, with the same or a later ``new_since``, and
+    rewrites only the terms that have new grades. Should the old rows themselves have changed, it
+    starts over, so the result always equals a full rebuild.
     """
     records = open_records(spark, source)
-    output = output or scratch_folder(spark, "term-gpa")
-    moment = new_since.isoformat()
-    is_new = (F.col("recorded_at") >= F.lit(moment).cast("timestamp_ntz")).eqNullSafe(True)
-    build, refresh = f"before {moment}", f"since {moment}"
-    table = stored_term_gpas(spark, output)
-    if table.exists() and not table.has_applied(Batch(build)):
-        raise ValueError(f"the table in {output} was not built as of {moment}")
-    add_grades(records["enrollments"].where(~is_new), records, output, build)
-    add_grades(records["enrollments"].where(is_new), records, output, refresh)
+    table = stored_term_gpas(spark, output or scratch_folder(spark, "term-gpa"))
+    moment, basis = new_since.isoformat(), table.notes()
+    current = _basis(records, moment)
+    if not _still_holds(basis, current, records):
+        basis = current | {"refreshed": []}
+        table.replace(_for_storage(_sums(records, ~_is_since(moment), moment)), notes=basis)
+
+    recent, found = materialize_measured(
+        _sums(records, _is_since(basis["moment"]), moment), terms=F.collect_set("term_id")
+    )
+    terms = sorted({*found["terms"], *basis["refreshed"]})
+    as_before = {"points": F.col("old_points"), "graded_rows": F.col("old_rows")}
+    old = table.read().where(F.col("term_id").isin(terms) & (F.col("old_rows") > 0))
+    combined = (
+        old.withColumns(as_before)
+        .select(recent.columns)
+        .union(recent)
+        .groupBy(*_KEY)
+        .agg(*(F.sum(name).alias(name) for name in _SUMS))
+    )
+    notes = current | {"refreshed": found["terms"]}
+    table.replace_partitions(_for_storage(combined), [(term,) for term in terms], notes=notes)
+    release(recent)
+
     status = (
-        F.when(F.col("changed_by") != refresh, "kept")
-        .when(F.col("earlier_rows") == 0, "added")
+        F.when(F.col("old_rows") == F.col("graded_rows"), "kept")
+        .when(F.col("old_rows") == 0, "added")
         .otherwise("revised")
     )
     return table.read().select(*_KEY, "graded_rows", "gpa", status.alias("status"))
 
 
 def stored_term_gpas(spark: SparkSession, output: str) -> StoredTable:
-    """The GPAs by term, each with its sums, the batch that last changed it and its rows before."""
+    """The GPAs by term, each with the sums of all its rows and of its old ones."""
     return StoredTable(spark, output, partition_by=["term_id"])
 
 
-def add_grades(entries: DataFrame, records: Records, output: str, batch_name: str) -> None:
-    """Add a batch of enrollment rows to the stored sums, once per ``batch_name``.
+def _is_since(moment: str) -> Column:
+    recorded = F.col("recorded_at")
+    return recorded.isNotNull() & (recorded >= F.lit(moment).cast("timestamp_ntz"))
+
 
-    Only the terms that the batch has grades for are read and rewritten.
+def _basis(records: Records, moment: str) -> dict[str, Any]:
+    """Describe all that the sums of the rows before a moment rest on, by scans alone.
+
+    Students, offerings and terms beyond the ids that those rows lead to cannot affect them.
     """
-    table, batch = stored_term_gpas(entries.sparkSession, output), Batch(batch_name)
-    if table.has_applied(batch):
-        return
-    additions = (
-        enrollment_rows(records.replacing(enrollments=entries), "grade", "term", "student")
-        .where(is_graded())
-        .groupBy(*_KEY)
-        .agg(F.sum("quality_point").alias("points"), F.count("*").alias("graded_rows"))
-        .withColumns({"changed_by": F.lit(batch_name), "earlier_rows": F.lit(0).cast("bigint")})
+    old = records["enrollments"].where(~_is_since(moment)).select(*SEAT, "grade_id")
+    last_student, last_offering = old.agg(*map(F.max, SEAT)).first()
+    students = records["students"].where(F.col("student_id") <= last_student)
+    offerings = records["offerings"].where(F.col("offering_id") <= last_offering)
+    (last_term,) = offerings.agg(F.max("term_id")).first()
+    inputs = fingerprints(
+        enrollments=old,
+        students=students.select("student_id"),
+        offerings=offerings.select("offering_id", "term_id"),
+        terms=records["terms"].select("term_id").where(F.col("term_id") <= last_term),
+        grades=records["grades"].select("grade_id", "quality_point"),
     )
-    if not table.exists():
-        table.replace(_for_storage(additions), batch)
-        return
-    additions, touched = materialize_measured(additions, terms=F.collect_set("term_id"))
-    stored = table.read().where(F.col("term_id").isin(touched["terms"]))
-    partitions = [(term_id,) for term_id in touched["terms"]]
-    table.replace_partitions(_for_storage(_combine(stored, additions)), partitions, batch)
+    return {"moment": moment, "inputs": inputs}
 
 
-def _combine(stored: DataFrame, additions: DataFrame) -> DataFrame:
-    def total(name: str) -> Column:
-        return (zero_if_null(f"old.{name}") + zero_if_null(f"new.{name}")).alias(name)
+def _still_holds(basis: dict[str, Any], current: dict[str, Any], records: Records) -> bool:
+    if not basis or basis["moment"] > current["moment"]:
+        return False
+    then = current if basis["moment"] == current["moment"] else _basis(records, basis["moment"])
+    return basis["inputs"] == then["inputs"]
 
-    earlier_rows = F.nvl2("new.changed_by", zero_if_null("old.graded_rows"), "old.earlier_rows")
+
+def _sums(records: Records, chosen: Column, moment: str) -> DataFrame:
+    records = records.replacing(enrollments=records["enrollments"].where(chosen))
+    is_old = ~_is_since(moment)
     return (
-        stored.alias("old")
-        .join(additions.alias("new"), _KEY, "full")
-        .select(
-            *_KEY,
-            total("points"),
-            total("graded_rows"),
-            F.coalesce("new.changed_by", "old.changed_by").alias("changed_by"),
-            earlier_rows.alias("earlier_rows"),
+        enrollment_rows(records, "grade", "term", "student")
+        .where(is_graded())
+        .groupBy(*_KEY)
+        .agg(
+            F.sum(F.when(is_old, F.col("quality_point")).otherwise(0.0)).alias("old_points"),
+            F.count_if(is_old).alias("old_rows"),
+            F.sum("quality_point").alias("points"),
+            F.count("*").alias("graded_rows"),
         )
     )
 

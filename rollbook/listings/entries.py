@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rollbook.functions.grading import is_fail, is_finished, is_pass
-from rollbook.functions.text import is_one_of
+from rollbook.functions.text import integer_text, is_one_of
 from rollbook.plans.dimensions import ALL_DIMENSIONS, enrollment_rows
 from rollbook.plans.seats import SEAT, has_seat
 from rollbook.policy import PASS_MARK, PASSING_GRADES
@@ -112,8 +112,9 @@ def out_of_department_entries(spark: SparkSession, source: Source) -> DataFrame:
 
 def entries_of_year(spark: SparkSession, source: Source, *, year: str = "2021") -> DataFrame:
     """List the rows of a calendar year, given as typed; text that is no integer is refused."""
+    wanted = F.lit(integer_text(year, "year")).try_cast("int")
     rows = enrollment_rows(open_records(spark, source), "term")
-    return rows.where(F.col("year") == int(year)).select(*_ENTRY, "semester", "grade_id")
+    return rows.where(F.col("year") == wanted).select(*_ENTRY, "semester", "grade_id")
 
 
 def current_term_entries(

@@ -78,11 +78,21 @@ def students_in_bands(
 
 
 def attendance_spans(spark: SparkSession, source: Source) -> DataFrame:
-    """Give each student's dates of attendance, as asked for in enrollment verifications."""
+    """Give each student's dates of attendance, as asked for in enrollment verifications.
+
+    The lowest and highest course numbers, compared as text, show the levels that they studied at.
+    """
+    records = open_records(spark, source)
     return (
-        enrollment_rows(open_records(spark, source), "term", "student")
+        enrollment_rows(records, "term", "student")
+        .join(records["courses"], "course_id", "left")
         .groupBy("student_id")
-        .agg(F.min("start_date").alias("attended_from"), F.max("end_date").alias("attended_until"))
+        .agg(
+            F.min("start_date").alias("attended_from"),
+            F.max("end_date").alias("attended_until"),
+            F.min("course_number").alias("lowest_course_number"),
+            F.max("course_number").alias("highest_course_number"),
+        )
     )
 
 

@@ -69,7 +69,7 @@ def octets(data: np.ndarray) -> np.ndarray:
 
 
 def window_hashes(data: np.ndarray, length: int) -> np.ndarray:
-    """Hash every run of ``length`` bytes, at least eight, by repeatedly joining two shorter ones."""
+    """Hash every run of ``length`` bytes, at least eight, by joining shorter ones in pairs."""
     hashes, covered = scramble(octets(data)[: max(len(data) - 7, 0)]), 8
     while covered < length:
         step = min(covered, length - covered)

@@ -16,14 +16,16 @@ from typing import NamedTuple
 
 import numpy as np
 
-from rollbook.llm.arrays import Ragged, bounds_of, ranges, run_bounds, stable_order
+from rollbook.llm.arrays import Ragged, bounds_of, ranges, run_bounds, run_heads, stable_order
 from rollbook.llm.vectors import row_products
 
 NO_TARGET = -1
 
-_WINDOWS_AT_ONCE = 136
-# The largest exponent that single precision holds.
-_LARGEST_LOG_ODDS = 88
+_WINDOWS_PER_STEP = 136
+_WINDOWS_SCORED_AT_ONCE = 264
+
+# Single precision holds sums of exponentials up to here without any shifting.
+_LARGEST_EXPONENT = 80
 
 
 @dataclass(frozen=True)
@@ -111,35 +113,49 @@ class AttentionModel:
 
     def log_probabilities(self, texts: Ragged) -> np.ndarray:
         """Return the natural log of the probability of each list of ids and its end."""
-        _, inputs, targets = context_windows(texts, self.boundary, self.shape)
-        weights, scored = self.weights(), targets != NO_TARGET
-        finals = np.concatenate(
-            [_forward(weights, inputs[batch], scored[batch]).final for batch in _batches(inputs)]
-        )
-        # All uses of a symbol take the same path, so one matrix product makes their decisions.
-        against, bias = (
-            np.stack([values, -values], axis=1).reshape(2 * len(values), -1)
-            for values in (weights.fork, weights.fork_bias)
-        )
-        targets = targets[scored]
-        order, inverse_chances = stable_order(targets), np.empty(len(targets))
-        for start, stop in pairwise(run_bounds(targets[order]).tolist()):
-            uses = order[start:stop]
-            symbol = targets[uses[0]]
-            path = self.paths.values[self.paths.bounds[symbol] : self.paths.bounds[symbol + 1]]
-            log_odds = against.take(path, axis=0) @ finals.take(uses, axis=0).T + bias[path]
-            odds = np.exp(np.minimum(log_odds, _LARGEST_LOG_ODDS))
-            inverse_chances[uses] = (1 + odds).prod(axis=0, dtype=np.float64)
-        return -np.add.reduceat(np.log(inverse_chances), texts.starts + np.arange(len(texts)))
+        owners, inputs, targets = context_windows(texts, self.boundary, self.shape)
+        weights, opens = self.weights(), run_heads(owners)
+        # Only a text's first window predicts anything from within the overlap.
+        parts = [(opens, 0), (~opens, self.shape.overlap)]
+        symbols = np.concatenate([targets[part, skip:].ravel() for part, skip in parts])
+        order, places = stable_order(symbols), np.empty(len(symbols), np.int64)
+        places[order] = np.arange(len(order))
+        finals = np.empty((len(symbols), self.shape.width), self.state.dtype)
+        whole_rows = np.dtype((np.void, finals.strides[0]))
+        for part, skip in parts:
+            for batch in _batches(inputs[part], _WINDOWS_SCORED_AT_ONCE):
+                final = _forward(weights, batch, skip).final.view(whole_rows)
+                finals.view(whole_rows).put(places[: len(final)], final)
+                places = places[len(final) :]
+        owners = [np.repeat(owners[part], self.shape.window - skip) for part, skip in parts]
+        chances = self._log_chances(finals, symbols[order])
+        return np.bincount(np.concatenate(owners)[order], chances, len(texts))
+
+    def _log_chances(self, finals: np.ndarray, symbols: np.ndarray) -> np.ndarray:
+        """Score sorted symbols after their vectors. One product serves all uses of a symbol."""
+        uses = run_bounds(symbols)[int(symbols[0] == NO_TARGET) :]
+        weights, paths = self.weights(), self.paths.take(symbols[uses[:-1]])
+        forks, sides = np.divmod(paths.values, 2)
+        against, bias = weights.fork[forks], weights.fork_bias[forks]
+        against[sides == 1] *= -1
+        bias[sides == 1] *= -1
+        inverse_chances = np.ones(len(symbols))
+        for (first, last), (top, leaf) in zip(pairwise(uses.tolist()), pairwise(paths.bounds)):
+            odds = np.dot(against[top:leaf], finals[first:last].T)
+            odds += bias[top:leaf]
+            np.exp(np.minimum(odds, _LARGEST_EXPONENT, out=odds), out=odds)
+            odds += 1
+            np.multiply.reduce(odds, dtype=np.float64, out=inverse_chances[first:last])
+        return -np.log(inverse_chances)
 
     def trained_on(self, inputs: np.ndarray, targets: np.ndarray, rate: float) -> AttentionModel:
         """Return the model after one Adagrad step for each batch of the windows."""
         model = replace(self, state=self.state.copy())
-        weights, squares = model.weights(), model.weights(row=1)
-        for batch in _batches(inputs):
-            for name, (rows, slopes) in model.gradients(inputs[batch], targets[batch]).items():
-                getattr(squares, name)[rows] += slopes**2
-                getattr(weights, name)[rows] -= rate * slopes / np.sqrt(getattr(squares, name)[rows])
+        weights, squares = vars(model.weights()), vars(model.weights(row=1))
+        for batch in zip(_batches(inputs, _WINDOWS_PER_STEP), _batches(targets, _WINDOWS_PER_STEP)):
+            for name, (rows, slopes) in model.gradients(*batch).items():
+                squares[name][rows] += slopes**2
+                weights[name][rows] -= rate * slopes / np.sqrt(squares[name][rows])
         return model
 
     def gradients(
@@ -147,25 +163,25 @@ class AttentionModel:
     ) -> dict[str, tuple[np.ndarray | slice, np.ndarray]]:
         """Return for each matrix the rows that a batch's summed loss depends on, and its slopes."""
         weights, width = self.weights(), self.shape.width
-        seen = _forward(weights, inputs, targets != NO_TARGET)
-        paths = self.paths.take(targets.ravel()[seen.scored])
+        seen, scored = _forward(weights, inputs, skip=0), np.flatnonzero(targets != NO_TARGET)
+        paths = self.paths.take(targets.ravel()[scored])
         forks, sides = np.divmod(paths.values, 2)
-        asking, asked = np.repeat(seen.final, paths.sizes, axis=0), weights.fork.take(forks, axis=0)
+        asking = seen.final.take(np.repeat(scored, paths.sizes), axis=0)
+        asked = weights.fork.take(forks, axis=0)
         log_odds = row_products(asking, asked) + weights.fork_bias.take(forks)
         d_log_odds = ((np.tanh(log_odds / 2) + 1) / 2 - sides.astype(log_odds.dtype))[:, None]
 
-        d_final = paths.sums(d_log_odds * asked)
+        d_final = np.zeros_like(seen.final)
+        d_final[scored] = paths.sums(d_log_odds * asked)
         d_expanded = d_final @ weights.contract.T * (seen.expanded > 0)
         d_attended = d_final + d_expanded @ weights.expand.T
-        d_read = np.zeros_like(seen.read)
-        d_read.reshape(-1, width)[seen.scored] = d_attended
 
-        d_mixed = d_read @ weights.value.T
+        d_mixed = (d_attended @ weights.value.T).reshape(seen.read.shape)
         d_scores = d_mixed @ seen.read.mT
         d_scores = seen.attention * (d_scores - row_products(d_scores, seen.attention)[..., None])
         d_queries = d_scores @ seen.read * width**-0.5
+        d_read = d_attended.reshape(seen.read.shape) + d_queries @ weights.query.T
         d_read += seen.attention.mT @ d_mixed + d_scores.mT @ seen.queries
-        d_read += d_queries @ weights.query.T
 
         whole = slice(None)
         return {
@@ -181,45 +197,49 @@ class AttentionModel:
 
 
 class _Activations(NamedTuple):
-    """What a batch of windows gives; from ``mixed`` on, only for the ``scored`` positions."""
+    """What a batch gives: by window and position, and from ``mixed`` on one row per position."""
 
     read: np.ndarray
     queries: np.ndarray
     attention: np.ndarray
-    scored: np.ndarray
     mixed: np.ndarray
     attended: np.ndarray
     expanded: np.ndarray
     final: np.ndarray
 
 
-def _forward(weights: SimpleNamespace, inputs: np.ndarray, is_scored: np.ndarray) -> _Activations:
-    """Run the block. With one head, the key projection is folded into that of the queries."""
-    window, width = weights.position.shape
+def _forward(weights: SimpleNamespace, inputs: np.ndarray, skip: int) -> _Activations:
+    """Run the block for all but the first ``skip`` positions, which are only attended to.
+
+    With one head, the projection of the keys is folded into that of the queries.
+    """
+    width = weights.position.shape[1]
     read = weights.embedding.take(inputs, axis=0)
     read += weights.position
-    queries = (read.reshape(-1, width) @ (weights.query * width**-0.5)).reshape(read.shape)
-
-    # Laid out by key, query and window, so that the softmax works on long contiguous rows.
-    scores = (read @ queries.mT).transpose(1, 2, 0).copy()
-    scores[np.tri(window, k=-1, dtype=bool)] = -np.inf
-    scores -= scores.max(axis=0)
-    visible = np.tri(window, dtype=bool).T
-    attention = np.zeros_like(scores)
-    attention[visible] = np.exp(scores[visible])
-    attention *= 1 / attention.sum(axis=0)
-    attention = attention.transpose(2, 0, 1).copy().mT
-
-    scored = np.flatnonzero(is_scored)
-    mixed = (attention @ read).reshape(-1, width).take(scored, axis=0)
-    attended = read.reshape(-1, width).take(scored, axis=0) + mixed @ weights.value
-    expanded = np.maximum(attended @ weights.expand, 0)
+    asking = read[:, skip:].reshape(-1, width)
+    queries = (asking @ (weights.query * width**-0.5)).reshape(len(read), -1, width)
+
+    # With the windows innermost, only the unmasked scores need to be exponentiated.
+    scores = (queries @ read.mT).transpose(1, 2, 0).copy()
+    if max(scores.max(), -scores.min()) > _LARGEST_EXPONENT:
+        scores[~np.tri(*scores.shape[:2], skip, dtype=bool)] = -np.inf
+        scores -= scores.max(axis=1, keepdims=True)
+    for place, row in enumerate(scores, skip + 1):
+        np.exp(row[:place], out=row[:place])
+        row[place:] = 0
+    scores *= 1 / (np.ones((1, scores.shape[1]), scores.dtype) @ scores)
+    attention = scores.transpose(2, 0, 1).copy()
+
+    mixed = (attention @ read).reshape(-1, width)
+    attended = asking + mixed @ weights.value
+    expanded = attended @ weights.expand
+    np.maximum(expanded, np.zeros_like(expanded), out=expanded)
     final = attended + expanded @ weights.contract
-    return _Activations(read, queries, attention, scored, mixed, attended, expanded, final)
+    return _Activations(read, queries, attention, mixed, attended, expanded, final)
 
 
-def _batches(windows: np.ndarray) -> list[slice]:
-    return [slice(at, at + _WINDOWS_AT_ONCE) for at in range(0, len(windows), _WINDOWS_AT_ONCE)]
+def _batches(windows: np.ndarray, size: int) -> list[np.ndarray]:
+    return [windows[first : first + size] for first in range(0, len(windows), size)]
 
 
 def _sums_by_row(rows: np.ndarray, slopes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

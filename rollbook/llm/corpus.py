@@ -4,11 +4,12 @@ from __future__ import annotations
 
 import os
 from collections.abc import Callable
+from functools import wraps
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rollbook.sources.scratch import materialize
+from rollbook.sources.scratch import materialize, temporary_steps
 
 WORD_PATTERN = r"[^\x20\x09-\x0D]+"
 
@@ -79,3 +80,15 @@ def settle(rows: DataFrame) -> DataFrame:
                 conf.unset(key)
             else:
                 conf.set(key, value)
+
+
+def settled(compute: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
+    """Make a function settle its result, and free all the tables that it wrote on the way."""
+
+    @wraps(compute)
+    def compute_and_settle(*arguments, **options) -> DataFrame:
+        with temporary_steps() as steps:
+            settle(compute(*arguments, **options))
+            return steps.pop()
+
+    return compute_and_settle

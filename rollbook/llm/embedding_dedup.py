@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rollbook.llm.arrays import Ragged, numbers, portions, ranges, run_bounds, whole_groups
-from rollbook.llm.corpus import one_row_per_id, settle
+from rollbook.llm.corpus import one_row_per_id, settle, settled
 from rollbook.llm.links import LINK_SUMMARY, summarize_links, with_groups, with_representatives
 from rollbook.llm.vectors import as_matrix, is_usable, row_products
 
@@ -34,6 +34,7 @@ _NUMBERS_AT_ONCE = 1 << 21
 _TILE = ("bucket", "low_block", "high_block")
 
 
+@settled
 def embedding_duplicates(
     vectors: DataFrame,
     threshold: float = 0.98,
@@ -66,9 +67,10 @@ def embedding_duplicates(
     distinct = vectors.where(comparable).join(members.where("id = node"), "id")
 
     coder = Coder.for_table(members.count(), threshold, miss_chance, seed)
+    encode = F.arrow_udf(coder.encode, "code binary, bands array<long>")
     codes = settle(
         distinct.select("id", "copies", "scope", "embedding", F.size("embedding").alias("dims"))
-        .withColumn("coded", F.arrow_udf(coder.encode, "code binary, bands array<long>")("embedding"))
+        .withColumn("coded", encode("embedding"))
         .select("id", "copies", "scope", "embedding", "dims", "coded.*")
     )
     tiles = _tiles(codes, tile_rows)

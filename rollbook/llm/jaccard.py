@@ -2,8 +2,8 @@
 
 Order all shingles from rare to common. Two sets that are similar enough must share one of their
 first few; and if each prefix is made ``m - 1`` longer, they must share ``m``. Every document picks
-the ``m`` with the least estimated cost (Wang, Li and Feng, SIGMOD 2012), and a pair is verified only
-if it has as many prefix matches as the less demanding of the two asks for.
+the ``m`` with the least estimated cost (Wang, Li and Feng, SIGMOD 2012), and a pair is verified
+only if it has as many prefix matches as the less demanding of the two asks for.
 
 1. Documents with equal sets are collapsed. Those whose whole prefix occurs nowhere else are done.
 2. The others get their prefixes from exact counts.
@@ -35,7 +35,7 @@ from rollbook.llm.arrays import (
     run_heads,
     scramble,
 )
-from rollbook.llm.corpus import one_row_per_id, settle
+from rollbook.llm.corpus import one_row_per_id, settle, settled
 from rollbook.llm.links import LINK_SUMMARY, summarize_links, with_groups, with_representatives
 from rollbook.llm.parcels import deliver, pack, records_of, spread, unpack
 from rollbook.llm.singletons import BUCKET_RECORDS, Features, report_singletons
@@ -46,6 +46,7 @@ _SHINGLES_PER_SEAT = 1024
 _MATRIX_ENTRIES = 1 << 22
 
 
+@settled
 def jaccard_groups(
     docs: DataFrame,
     words: int = 5,
@@ -205,11 +206,12 @@ def _with_cells(prefixes: DataFrame, cell_rows: int) -> DataFrame:
     postings = prefixes.select("id", F.explode("prefix").alias("token"))
     listed = settle(postings.groupBy("token").count().where("count > 1"))
     most_listed = F.max(F.struct("count", "token"))["token"].alias("home")
-    housed = settle(prefixes.join(postings.join(listed, "token").groupBy("id").agg(most_listed), "id"))
-    seats = F.sum(F.ceil(F.col("size") / _SHINGLES_PER_SEAT))
-    crowded = housed.groupBy("home").agg(F.ceil(seats / cell_rows).alias("cells")).where("cells > 1")
+    homes = postings.join(listed, "token").groupBy("id").agg(most_listed)
+    housed = settle(prefixes.join(homes, "id"))
+    cells = F.ceil(F.sum(F.ceil(F.col("size") / _SHINGLES_PER_SEAT)) / cell_rows)
+    crowded = settle(housed.groupBy("home").agg(cells.alias("cells")).where("cells > 1"))
     cell = F.xxhash64("home", F.pmod(F.xxhash64("id"), "cells"))
-    return housed.join(settle(crowded), "home", "left").select(*prefixes.columns, cell.alias("cell"))
+    return housed.join(crowded, "home", "left").select(*prefixes.columns, cell.alias("cell"))
 
 
 def _tiles(prefixes: DataFrame, similarity: Fraction, cell_rows: int) -> DataFrame:
@@ -218,7 +220,11 @@ def _tiles(prefixes: DataFrame, similarity: Fraction, cell_rows: int) -> DataFra
     index = settle(
         seated.select("cell", "matches", "size", F.explode("prefix").alias("token"))
         .groupBy("token", "cell")
-        .agg(F.min("matches").alias("matches"), F.min("size").alias("least"), F.max("size").alias("most"))
+        .agg(
+            F.min("matches").alias("matches"),
+            F.min("size").alias("least"),
+            F.max("size").alias("most"),
+        )
     )
     top, bottom = similarity.as_integer_ratio()
     meetings = settle(
@@ -246,8 +252,8 @@ def _verify_tiles(
         ids, copies, matches, cell, low, high = numbers(
             tile, "id", "copies", "matches", "cell", "low", "high"
         )
-        candidates = _overlaps(Ragged.of_lists(tile["prefix"])) >= np.minimum.outer(matches, matches)
-        candidates = np.triu(candidates & np.logical_and.outer(cell == low, cell == high), 1)
+        enough = _overlaps(Ragged.of_lists(tile["prefix"])) >= np.minimum.outer(matches, matches)
+        candidates = np.triu(enough & np.logical_and.outer(cell == low, cell == high), 1)
         involved = np.flatnonzero(candidates.any(axis=0) | candidates.any(axis=1))
         if len(involved):
             sets = Ragged.of_lists(tile["shingles"]).take(involved)

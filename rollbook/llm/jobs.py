@@ -15,7 +15,7 @@ from rollbook.llm.nearest import nearest_neighbors
 from rollbook.llm.pieces import Vocabulary
 from rollbook.llm.repeats import remove_repeats
 from rollbook.llm.segmenter import load_segmenter
-from rollbook.llm.tokenizing import decoded, encode_documents
+from rollbook.llm.tokenizing import encode_documents, piece_count
 from rollbook.llm.toxicity import train_toxicity_model
 from rollbook.llm.word_counts import count_words, unigram_scores
 
@@ -77,15 +77,9 @@ def similar_documents(spark: SparkSession, folder: str) -> DataFrame:
 
 def document_pieces(spark: SparkSession, folder: str, model: str | None = None) -> DataFrame:
     """Encode each document as piece ids, and say whether they decode to its text."""
-    segmenter = load_segmenter(model)
-    docs = read_table(spark, folder, "documents")
-    docs = docs.select("doc_id", "text", F.sha2("text", 256).alias("digest"))
-    return encode_documents(docs, segmenter).select(
-        "doc_id",
-        "ids",
-        F.coalesce(F.array_size("ids"), F.lit(0)).cast("long").alias("n_pieces"),
-        F.sha2(decoded("ids", segmenter), 256).eqNullSafe(F.col("digest")).alias("round_trip"),
-    )
+    docs = read_table(spark, folder, "documents").select("doc_id", "text")
+    encoded = encode_documents(docs, load_segmenter(model), verify=True)
+    return encoded.select("doc_id", "ids", piece_count("ids").alias("n_pieces"), "round_trip")
 
 
 def toxic_documents(spark: SparkSession, folder: str) -> DataFrame:

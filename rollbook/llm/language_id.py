@@ -143,7 +143,8 @@ def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             texts = Ragged.of_bytes(batch["text"].filter(languages == language))
             for part in texts.portions(TEXT_AT_ONCE):
                 words, uses = distinct_words(*piece_words(with_leading_space(part)))
-                columns = [np.full(len(words), language), words.as_binary(), np.bincount(uses.values)]
+                counts = np.bincount(uses.values)
+                columns = [np.full(len(words), language), words.as_binary(), counts]
                 yield pa.record_batch(columns, ["language", "word", "uses"])
 
 

@@ -13,6 +13,7 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -21,6 +22,7 @@ from rollbook.llm.attention import AttentionModel, Shape, context_windows
 from rollbook.llm.corpus import settle, uniform
 from rollbook.llm.parcels import PARCELS, deliver, pack, records_of, unpack
 from rollbook.llm.segmenter import Segmenter
+from rollbook.llm.word_counts import commonest
 from rollbook.llm.words import TEXT_AT_ONCE, distinct_words, plain_words, spelled_out
 
 _WORDS_AT_ONCE = 1 << 17
@@ -29,17 +31,18 @@ _SHARD_PIECES = 1 << 18
 
 @dataclass(frozen=True)
 class TextModel:
-    """A trained attention model with the segmenter that feeds it."""
+    """A trained attention model, its segmenter, and the ready spellings of some common words."""
 
     segmenter: Segmenter
     network: AttentionModel
+    common_words: pa.Array
+    common_spellings: Ragged
 
     def scores(self, texts: pa.Array) -> pa.Array:
         """Return each text's log10 probability and the number of predictions that make it up."""
         scores, counts = [], []
         for part in Ragged.of_bytes(texts).portions(TEXT_AT_ONCE):
-            words, uses = distinct_words(*plain_words(part))
-            spellings = self.segmenter.encode(words)
+            uses, spellings = self._spell(*distinct_words(*plain_words(part)))
             for some in uses.portions(_WORDS_AT_ONCE):
                 ids = spelled_out(some, spellings)
                 scores.append(self.network.log_probabilities(ids) / np.log(10))
@@ -47,6 +50,14 @@ class TextModel:
         columns = [np.concatenate(scores), np.concatenate(counts)]
         return pa.StructArray.from_arrays(columns, ["score", "n_pieces"])
 
+    def _spell(self, words: Ragged, uses: Ragged) -> tuple[Ragged, Ragged]:
+        """Encode the words that are not common, and point all uses at their spellings."""
+        places = pc.index_in(words.as_binary(), self.common_words).fill_null(-1).to_numpy().copy()
+        rare = np.flatnonzero(places < 0)
+        places[rare] = len(self.common_words) + np.arange(len(rare))
+        spellings = Ragged.joined([self.common_spellings, self.segmenter.encode(words.take(rare))])
+        return Ragged(places.take(uses.values), uses.bounds), spellings
+
 
 def train_text_model(
     docs: DataFrame,
@@ -83,14 +94,15 @@ def train_text_model(
         state = network.state.copy()
         state.ravel()[totals[0].to_numpy()] += totals[1].to_numpy() / shards
         network = replace(network, state=state)
-    return TextModel(segmenter, network)
+    common = commonest(word_counts)["word"].combine_chunks()
+    return TextModel(segmenter, network, common, segmenter.encode(Ragged.of_bytes(common)))
 
 
 def score_texts(docs: DataFrame, model: TextModel) -> DataFrame:
-    """Add the log10 probability ``score`` of each whole ``text`` and its ``n_pieces``, with the end.
+    """Add the log10 probability ``score`` of each whole ``text``, and its ``n_pieces``.
 
-    A null or empty text is scored as an end alone. Every row is scored by itself, repeated or not.
-    Other columns stay, unless they bear one of the two added names.
+    Both include the text's end, and a null or empty text is an end alone. Every row is scored by
+    itself, repeated or not. Other columns stay, unless they bear one of the two added names.
     """
     scores = F.arrow_udf(model.scores, "score double, n_pieces long")
     return docs.withColumn("score", scores("text")).withColumns(
@@ -121,7 +133,8 @@ def _piece_counts(word_counts: DataFrame, segmenter: Segmenter) -> np.ndarray:
 
 
 def _window_type(shape: Shape) -> np.dtype:
-    return np.dtype([("key", "u8"), ("inputs", "i4", shape.window), ("targets", "i4", shape.window)])
+    ids = ("i4", (shape.window,))
+    return np.dtype([("key", "u8"), ("inputs", *ids), ("targets", *ids)])
 
 
 def _deal_windows(

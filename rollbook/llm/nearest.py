@@ -25,6 +25,8 @@ from rollbook.llm.corpus import one_row_per_id
 from rollbook.llm.vectors import as_matrix, is_usable, row_products
 
 _LEAF_POINTS = 64
+_GROWTH = 4
+_ROWS_IN_CACHE = 512
 
 
 def nearest_neighbors(
@@ -76,8 +78,8 @@ def nearest_neighbors(
 
     best_first = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
     return (
-        vectors.select("*", _each_of(blocks).alias("block"), F.lit(False).alias("asks"))
-        .unionByName(queries.select("*", _each_of(shards).alias("shard"), F.lit(True).alias("asks")))
+        vectors.withColumns({"block": _each_of(blocks), "asks": F.lit(False)})
+        .unionByName(queries.withColumns({"shard": _each_of(shards), "asks": F.lit(True)}))
         .repartition(4 * shards * blocks, *visit)
         .sortWithinPartitions(*visit, "vec_id")
         .mapInArrow(search, "query_id long, vec_id long, score double")
@@ -122,6 +124,7 @@ class KdTree:
         leaves = list(self._leaves(points, np.arange(len(points))))
         self._rows = np.concatenate(leaves)
         self._points = points[self._rows]
+        self._squares = row_products(self._points, self._points)
         self._sizes = np.array([len(leaf) for leaf in leaves])
         self._starts = bounds_of(self._sizes)[:-1]
         self._lows = np.minimum.reduceat(self._points, self._starts)
@@ -136,33 +139,49 @@ class KdTree:
         yield from self._leaves(points, rows[:half])
         yield from self._leaves(points, rows[half:])
 
-    def outward_from(self, centre: np.ndarray) -> Iterator[tuple[np.ndarray, float]]:
-        """Yield ever farther rows, each lot with the least squared distance of those to come.
-
-        Leaves are opened nearest box first, and a point is released once no closed leaf could
-        hold a nearer one. Lots double in size, so a long search takes few steps.
-        """
+    def box_distances(self, centre: np.ndarray) -> np.ndarray:
         outside = centre - np.clip(centre, self._lows, self._highs)
-        gaps = row_products(outside, outside)
-        leaves = np.argsort(gaps)
-        waiting, distances = np.zeros(0, np.int64), np.zeros(0)
-        opened, lot = 0, _LEAF_POINTS
-        while opened < len(leaves) or len(waiting):
-            frontier = gaps[leaves[opened]] if opened < len(leaves) else np.inf
-            ready = distances < frontier
-            if ready.sum() > lot:
-                ready = distances <= np.partition(distances, lot)[lot]
-                lot *= 2
-            if ready.any():
-                released, waiting, distances = waiting[ready], waiting[~ready], distances[~ready]
-                yield self._rows[released], distances.min(initial=frontier)
-            else:
-                fresh = leaves[opened : 2 * opened + 1]
-                opened += len(fresh)
-                places = ranges(self._starts[fresh], self._sizes[fresh])
-                offsets = self._points.take(places, axis=0) - centre
-                waiting = np.concatenate([waiting, places])
-                distances = np.concatenate([distances, row_products(offsets, offsets)])
+        return row_products(outside, outside)
+
+    def points_of(self, leaves: np.ndarray, centre: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Return the rows in some leaves and their squared distances from ``centre``."""
+        places = ranges(self._starts[leaves], self._sizes[leaves])
+        points = self._points.take(places, axis=0)
+        return self._rows[places], self._squares[places] - points @ (2 * centre) + centre @ centre
+
+
+class OutwardWalk:
+    """The points of a kd-tree by their distance from a centre, in growing lots.
+
+    Leaves are opened nearest box first, and a point is handed out only once no closed leaf could
+    hold a nearer one.
+    """
+
+    def __init__(self, tree: KdTree, centre: np.ndarray):
+        self._tree, self._centre = tree, centre
+        gaps = tree.box_distances(centre)
+        self._leaves = np.argsort(gaps)
+        self._gaps = np.append(gaps[self._leaves], np.inf)
+        self._opened, self._lot = 0, _LEAF_POINTS
+        self._rows, self._distances = np.zeros(0, np.int64), np.zeros(0)
+
+    def next_within(self, radius: float) -> np.ndarray:
+        """Return the next lot of rows within a squared ``radius``; none if all have been seen."""
+        self._lot *= _GROWTH
+        while self._opened < len(self._leaves) and (gap := self._gaps[self._opened]) <= radius:
+            if np.count_nonzero(self._distances < gap) > self._lot:
+                break
+            fresh = self._leaves[self._opened : _GROWTH * (self._opened + 1)]
+            rows, distances = self._tree.points_of(fresh, self._centre)
+            self._opened += len(fresh)
+            self._rows = np.concatenate([self._rows, rows])
+            self._distances = np.concatenate([self._distances, distances])
+        if len(self._rows) > self._lot:
+            radius = min(radius, np.partition(self._distances, self._lot)[self._lot])
+        is_near = self._distances <= radius
+        near, far = np.flatnonzero(is_near), np.flatnonzero(~is_near)
+        lot, self._rows, self._distances = self._rows[near], self._rows[far], self._distances[far]
+        return lot
 
 
 class ProjectedIndex:
@@ -183,17 +202,17 @@ class ProjectedIndex:
         """Return the best ids and scores; ``stretch`` is the quantile of the stopping test."""
         length = math.hypot(*query)
         ids, scores = np.zeros(0, np.int64), np.zeros(0)
-        for rows, next_distance in self._tree.outward_from(query / length @ self._axes):
-            exact = row_products(self._vectors.take(rows, axis=0), query)
-            to_beat = scores[-1] if len(ids) == k else -np.inf
-            contends = (exact >= to_beat) & (self._ids[rows] != query_id)
-            ids = np.concatenate([ids, self._ids[rows[contends]]])
-            scores = np.concatenate([scores, exact[contends]])
+        walk, radius = OutwardWalk(self._tree, query / length @ self._axes), np.inf
+        while len(rows := walk.next_within(radius)):
+            parts = np.split(rows, range(_ROWS_IN_CACHE, len(rows), _ROWS_IN_CACHE))
+            exact = np.concatenate([row_products(self._vectors.take(p, 0), query) for p in parts])
+            contenders = np.flatnonzero(exact >= (scores[-1] if len(ids) == k else -np.inf))
+            contenders = contenders[self._ids[rows[contenders]] != query_id]
+            ids = np.concatenate([ids, self._ids[rows[contenders]]])
+            scores = np.concatenate([scores, exact[contenders]])
             best = np.lexsort((ids, -scores))[:k]
             ids, scores = ids[best], scores[best]
             if len(ids) == k:
                 # The small allowance lets every copy of the query itself compete for a tie.
-                kth_distance = 2 - 2 * scores[-1] / length / self._radius + 1e-12
-                if next_distance > stretch * kth_distance:
-                    break
+                radius = stretch * (2 - 2 * scores[-1] / length / self._radius + 1e-12)
         return ids, scores

@@ -128,7 +128,7 @@ class Vocabulary:
         """Return the ids of all pieces but the byte and control pieces."""
         fallback = set(self.byte_ids.tolist())
         spellings = enumerate(self.spellings.as_binary().to_pylist())
-        return {text.decode(): number for number, text in spellings if text and number not in fallback}
+        return {text.decode(): at for at, text in spellings if text and at not in fallback}
 
     def _build_trie(self, spellings: Mapping[bytes, int]) -> None:
         """Lay out a trie in flat arrays: a node's child by a byte is ``base[node] + byte``."""

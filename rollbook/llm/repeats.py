@@ -30,10 +30,11 @@ from rollbook.llm.arrays import (
     scramble,
     window_hashes,
 )
-from rollbook.llm.corpus import computed_once, one_row_per_id, settle, total_bytes
+from rollbook.llm.corpus import computed_once, one_row_per_id, settle, settled, total_bytes
 from rollbook.llm.parcels import deliver, pack, records_of, spread, unpack
 from rollbook.llm.singletons import BUCKET_RECORDS, Features, report_singletons
 from rollbook.llm.suffix_array import SuffixArray
+from rollbook.sources.scratch import release
 
 _BYTES_AT_ONCE = 1 << 19
 _GROUP_BYTES = 1 << 16
@@ -84,6 +85,7 @@ def cut_repeats(docs: DataFrame, length: int, recount: str | None = None) -> Dat
     return rows.select("row.*")
 
 
+@settled
 def _repeated_spans(docs: DataFrame, length: int, shrink: bool) -> DataFrame:
     """Return the maximal repeated ``spans``, in order, of each document that has any."""
     if not 8 <= length <= _GROUP_BYTES:
@@ -92,7 +94,9 @@ def _repeated_spans(docs: DataFrame, length: int, shrink: bool) -> DataFrame:
     if shrink:
         marked = docs.join(settle(_open_stretches(docs, length)), "doc_id", "left")
         copied, undecided = _collapse_copies(_pieces(marked, length))
-        spans = SuffixArray(undecided, length).repeats().unionByName(copied)
+        suffixes = SuffixArray(undecided, length)
+        release(undecided)
+        spans = suffixes.repeats().unionByName(copied)
     else:
         pieces = _pieces(docs.withColumn("open", F.lit(None)), length)
         pieces = settle(pieces.withColumn("group", F.xxhash64("doc_id", "start")))
@@ -100,7 +104,7 @@ def _repeated_spans(docs: DataFrame, length: int, shrink: bool) -> DataFrame:
 
     in_order = Window.partitionBy("doc_id").orderBy("start", "end")
     reached = F.max("end").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
-    return settle(
+    return (
         spans.withColumn("opens", F.col("start") > reached)
         .withColumn("run", F.count_if("opens").over(in_order))
         .groupBy("doc_id", "run")
@@ -217,9 +221,11 @@ def _collapse_copies(pieces: DataFrame) -> tuple[DataFrame, DataFrame]:
     )
     group = F.xxhash64("landmark", F.pmod(F.xxhash64("digest"), "groups")).alias("group")
     chosen = kinds.join(open_landmarks, "landmark").select("doc_id", "start", group)
-    undecided = pieces.select("doc_id", "start", "bytes").join(chosen, ["doc_id", "start"])
+    undecided = settle(pieces.select("doc_id", "start", "bytes").join(chosen, ["doc_id", "start"]))
     copied = pieces.join(kinds.where("copies > 1"), "digest", "left_semi")
-    return copied.select("doc_id", "start", "end"), settle(undecided)
+    copied = settle(copied.select("doc_id", "start", "end"))
+    release(pieces, kinds, open_landmarks)
+    return copied, undecided
 
 
 def _without(text: Column, spans: Column) -> Column:

@@ -90,7 +90,7 @@ class Segmenter:
         flat = np.split(np.concatenate(weights), np.cumsum(np.prod(shapes, axis=1))[:-1])
         return [matrix.reshape(shape) for matrix, shape in zip(flat, shapes)]
 
-    def backtrace(self, chunks: Sequence[bytes], entries: list[State], exits: list[State]) -> Ragged:
+    def backtrace(self, chunks: list[bytes], entries: list[State], exits: list[State]) -> Ragged:
         """Return each chunk's pieces after its entry state, up to and including its exit state."""
         heads, rests = [], []
         for chunk, entry, exit in zip(chunks, entries, exits):
@@ -98,8 +98,9 @@ class Segmenter:
             first_word = _word_bounds(between)[1]
             heads.append(between[:first_word])
             rests.append(between[first_word:])
+        before = np.array([state.piece for state in entries])
         parts = [
-            self._best_paths(Ragged.of_strings(heads), np.array([state.piece for state in entries])),
+            self._best_paths(Ragged.of_strings(heads), before),
             self._encode_words(Ragged.of_strings(rests)),
             Ragged(np.array([state.piece for state in exits], np.int32), np.arange(len(exits) + 1)),
         ]

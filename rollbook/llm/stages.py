@@ -7,7 +7,6 @@ last return documents with all their columns, whatever those are called. No docu
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from rollbook.llm.corpus import one_row_per_id, read_table
 from rollbook.llm.jaccard import jaccard_groups
@@ -15,7 +14,7 @@ from rollbook.llm.jobs import SOURCE_WEIGHTS, TOXIC_FROM, rated_quality
 from rollbook.llm.mixing import apply_mix, cycling_weights, plan_mix
 from rollbook.llm.repeats import cut_repeats
 from rollbook.llm.segmenter import load_segmenter
-from rollbook.llm.tokenizing import encode_documents
+from rollbook.llm.tokenizing import encode_documents, piece_count
 from rollbook.llm.toxicity import train_toxicity_model
 
 # Fifty short words with their spaces, the usual size from which a repeat counts as copied text.
@@ -60,6 +59,9 @@ def mix_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 
 def encode_pieces(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Return ``doc_id``, ``source``, ``ids`` and ``n_pieces`` for every row; null ids for no text."""
+    """Return ``doc_id``, ``source``, ``ids`` and ``n_pieces`` for every row.
+
+    A null text has null ids. Repeated rows and rows without an id are encoded like any other.
+    """
     encoded = encode_documents(docs.select("doc_id", "source", "text"), load_segmenter())
-    return encoded.withColumn("n_pieces", F.coalesce(F.array_size("ids"), F.lit(0)).cast("long"))
+    return encoded.withColumn("n_pieces", piece_count("ids"))

@@ -17,6 +17,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass, replace
+from functools import cached_property
 from itertools import count
 
 import numpy as np
@@ -24,15 +25,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rollbook.llm.arrays import (
-    Ragged,
-    bounds_of,
-    numbers,
-    portions,
-    ranges,
-    run_bounds,
-    window_hashes,
-)
+from rollbook.llm.arrays import Ragged, numbers, portions, ranges, run_bounds, window_hashes
 from rollbook.llm.corpus import settle
 from rollbook.llm.parcels import PARCELS, deliver, pack, records_of, unpack
 from rollbook.llm.sample_sort import KEY_SAMPLE, KeyRanges, sample_keys, sort_keys
@@ -45,6 +38,7 @@ from rollbook.llm.suffix_blocks import (
     symbol_bytes,
     unsampled,
 )
+from rollbook.sources.scratch import release
 
 SPANS = "doc_id long, start long, end long"
 
@@ -79,8 +73,9 @@ class _Plan:
 
 @dataclass(frozen=True)
 class _Order:
-    """Suffixes sent to their key ranges, and the function that sorts what a bucket receives."""
+    """The suffixes of blocks, sent to their key ranges, and how a bucket sorts what it gets."""
 
+    blocks: DataFrame
     parcels: DataFrame
     key_ranges: KeyRanges
     sort: Callable[[pa.RecordBatch], np.ndarray]
@@ -91,7 +86,8 @@ class SuffixArray:
 
     ``pieces`` has ``doc_id``, the ``start`` of the piece in that document, its ``bytes`` and a
     ``group``. Pieces of a group share a task, so a group must be small beside ``block_bytes``; the
-    more they have in common, the less is shuffled. No suffix runs from one piece into another.
+    more they have in common, the less is shuffled. No suffix runs from one piece into another. The
+    pieces are copied at once, and sorted when a result is first asked for.
     """
 
     def __init__(
@@ -110,7 +106,10 @@ class SuffixArray:
         self._text = settle(
             deliver(pieces, lambda n, rows: [Block.of_pieces(n, rows, period).as_row()], BLOCKS)
         )
-        self._order = _sort_suffixes(self._plan, self._text, 0, np.dtype(np.uint16))
+
+    @cached_property
+    def _order(self) -> _Order:
+        return _sort_suffixes(self._plan, self._text, 0, np.dtype(np.uint16))
 
     def ranks(self) -> DataFrame:
         """Return ``doc_id``, ``start`` and a ``rank`` that rises, with gaps, in suffix order."""
@@ -165,8 +164,9 @@ def _sort_suffixes(plan: _Plan, blocks: DataFrame, level: int, symbol_type: np.d
         _, ranks = _ranks_by_place(plan, unpack(rows, ranked_type))
         yield replace(Block.load(rows), sample_ranks=ranks).as_row()
 
-    blocks = settle(deliver(_to_blocks(_send_ranks(plan, sample), blocks), attach, BLOCKS))
-    return _merge(plan, blocks, level, symbol_type, sample.key_ranges.rank_type)
+    ranked = settle(deliver(_to_blocks(_send_ranks(plan, sample), blocks), attach, BLOCKS))
+    release(*(table for table in (names, sample.blocks) if table is not blocks))
+    return _merge(plan, ranked, level, symbol_type, sample.key_ranges.rank_type)
 
 
 def _name_triples(
@@ -226,7 +226,7 @@ def _sort_directly(plan: _Plan, blocks: DataFrame, level: int, symbol_type: np.d
         records = unpack(rows, suffix)
         return records.take(sort_keys([*records["prefix"].T.copy(), records["address"]])[0])
 
-    return _Order(_from_blocks(blocks, send, PARCELS), key_ranges, sort)
+    return _Order(blocks, _from_blocks(blocks, send, PARCELS), key_ranges, sort)
 
 
 def _merge(
@@ -286,9 +286,10 @@ def _merge(
         splits = able[key_ranges.buckets([own_rank[able] + 1]) > buckets[able]]
         return pack(np.append(buckets, buckets[splits] + 1), np.append(records, records[splits]))
 
-    return _Order(
-        _from_blocks(blocks, send, PARCELS), key_ranges, lambda rows: _merged(unpack(rows, suffix))
-    )
+    def sort(rows: pa.RecordBatch) -> np.ndarray:
+        return _merged(unpack(rows, suffix))
+
+    return _Order(blocks, _from_blocks(blocks, send, PARCELS), key_ranges, sort)
 
 
 def _merged(suffixes: np.ndarray) -> np.ndarray:
@@ -318,7 +319,8 @@ def _send_ranks(plan: _Plan, order: _Order) -> DataFrame:
     def rank(bucket: int, rows: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
         address = sort(rows)["address"]
         ranks = key_ranges.ranks(bucket, np.arange(len(address)))
-        yield pack(plan.locate(address)[0], records_of(kind, len(ranks), address=address, rank=ranks))
+        blocks, _ = plan.locate(address)
+        yield pack(blocks, records_of(kind, len(ranks), address=address, rank=ranks))
 
     return deliver(order.parcels, rank, PARCELS)
 

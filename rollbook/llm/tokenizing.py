@@ -21,10 +21,10 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, IntegerType, StructType
+from pyspark.sql.types import StructType
 
 from rollbook.llm.arrays import Ragged, each_group, portions
-from rollbook.llm.corpus import settle
+from rollbook.llm.corpus import settle, settled
 from rollbook.llm.segmenter import Segmenter, State
 from rollbook.llm.words import TEXT_AT_ONCE
 
@@ -32,36 +32,44 @@ _CHUNKS = "digest binary, number int, before binary, body binary, after binary"
 _TRANSFERS = "digest binary, number int, body binary, exits array<array<int>>, matrix array<double>"
 _CROSSINGS = "digest binary, number int, entry array<int>, exit array<int>"
 _CHUNKS_AT_ONCE = 512
-_IDS_AT_ONCE = 1 << 18
+_IDS_AT_ONCE = 1 << 17
+
+Batches = Iterator[pa.RecordBatch]
 
 
 def encode_documents(
-    docs: DataFrame, segmenter: Segmenter, giant_bytes: int = 1 << 15, chunk_bytes: int = 1 << 12
+    docs: DataFrame,
+    segmenter: Segmenter,
+    giant_bytes: int = 1 << 15,
+    chunk_bytes: int = 1 << 12,
+    verify: bool = False,
 ) -> DataFrame:
     """Replace the column ``text`` by ``ids``, its pieces, with no begin or end mark.
 
     The ids are those of the SentencePiece library, except that a literal U+2581 is spelled in bytes
     instead of being taken for a space, so that every text decodes exactly. Texts over
     ``giant_bytes`` are encoded in chunks, and copies of them once. A unigram model with equally
-    good segmentations gives a fixed one of them.
+    good segmentations gives a fixed one of them. With ``verify``, the ids are also decoded, and
+    ``round_trip`` says whether that gave the text.
 
     A null text gives null and an empty one no ids. Every row is encoded by itself, repeated or not,
-    and other columns stay as they are, except that one called ``ids`` is replaced.
+    and other columns stay as they are, unless they bear one of the added names.
     """
     if not 2 * segmenter.reach <= chunk_bytes <= giant_bytes:
         raise ValueError(f"chunk_bytes must be from {2 * segmenter.reach} to giant_bytes")
-    others = docs.drop("text", "ids").columns
+    added = StructType.fromDDL("ids array<int>, round_trip boolean" if verify else "ids array<int>")
+    others = docs.drop("text", *added.names).columns
     carried = F.struct(F.lit(0), *(F.col(f"`{name}`") for name in others))
     rows = docs.select(carried.alias("others"), "text")
     is_giant = F.coalesce(F.octet_length("text") > giant_bytes, F.lit(False))
 
-    schema = StructType([rows.schema["others"]]).add("ids", ArrayType(IntegerType()))
-    ordinary = rows.where(~is_giant).mapInArrow(partial(_encode_whole, segmenter), schema)
-    giants = rows.where(is_giant).withColumn("digest", F.unhex(F.sha2("text", 256)))
+    schema = StructType([rows.schema["others"], *added])
+    ordinary = rows.where(~is_giant).mapInArrow(partial(_encode_whole, segmenter, verify), schema)
+    giants = rows.where(is_giant).withColumn("digest", _digest("text"))
     distinct = giants.select("digest", "text").dropDuplicates(["digest"])
-    giants = giants.join(_encode_in_chunks(distinct, segmenter, chunk_bytes), "digest")
-    encoded = ordinary.unionByName(giants.select("others", "ids"))
-    return encoded.select(*(F.col("others")[name].alias(name) for name in others), "ids")
+    giants = giants.join(_encode_in_chunks(distinct, segmenter, chunk_bytes, verify), "digest")
+    encoded = ordinary.unionByName(giants.select(schema.names))
+    return encoded.select(*(F.col("others")[name].alias(name) for name in others), *added.names)
 
 
 def decoded(ids: Column | str, segmenter: Segmenter) -> Column:
@@ -79,6 +87,11 @@ def decoded(ids: Column | str, segmenter: Segmenter) -> Column:
     return F.arrow_udf(decode, "string")(ids)
 
 
+def piece_count(ids: Column | str) -> Column:
+    """The number of pieces in a column of ids; 0 for null."""
+    return F.coalesce(F.array_size(ids), F.lit(0)).cast("long")
+
+
 def max_plus(left: np.ndarray, right: np.ndarray) -> np.ndarray:
     """Multiply two matrices with maximum for sum and sum for product."""
     return (left[:, :, None] + right[None, :, :]).max(axis=1)
@@ -98,15 +111,24 @@ def best_states(matrices: Sequence[np.ndarray]) -> list[int]:
     return states
 
 
-def _encode_whole(segmenter: Segmenter, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _encode_whole(segmenter: Segmenter, verify: bool, batches: Batches) -> Batches:
     for batch in batches:
         texts = Ragged.of_bytes(batch["text"])
         for rows in portions(texts.sizes, TEXT_AT_ONCE):
-            ids = segmenter.encode(texts[rows]).as_lists(nulls=batch["text"][rows].is_null())
-            yield pa.record_batch({"others": batch["others"][rows], "ids": ids})
-
-
-def _encode_in_chunks(texts: DataFrame, segmenter: Segmenter, chunk_bytes: int) -> DataFrame:
+            all_ids = segmenter.encode(texts[rows])
+            for some in portions(all_ids.sizes, _IDS_AT_ONCE):
+                ids, docs = all_ids[some], batch[rows][some]
+                columns = {"others": docs["others"], "ids": ids.as_lists(docs["text"].is_null())}
+                if verify:
+                    again = pa.array(segmenter.decode(ids))
+                    columns["round_trip"] = pc.equal(again, docs["text"]).fill_null(True)
+                yield pa.record_batch(columns)
+
+
+@settled
+def _encode_in_chunks(
+    texts: DataFrame, segmenter: Segmenter, chunk_bytes: int, verify: bool
+) -> DataFrame:
     chunks = settle(
         texts.mapInArrow(partial(_cut, chunk_bytes, segmenter.reach), _CHUNKS)
         .repartition("digest", "number")
@@ -119,7 +141,7 @@ def _encode_in_chunks(texts: DataFrame, segmenter: Segmenter, chunk_bytes: int)
         .mapInArrow(partial(_scan, segmenter.start), _CROSSINGS)
     )
     in_order = F.sort_array(F.collect_list(F.struct("number", "ids")))
-    return (
+    encoded = (
         chunks.select("digest", "number", "body")
         .join(crossings, ["digest", "number"])
         .mapInArrow(partial(_backtrace, segmenter), "digest binary, number int, ids array<int>")
@@ -127,9 +149,16 @@ def _encode_in_chunks(texts: DataFrame, segmenter: Segmenter, chunk_bytes: int)
         .groupBy("digest")
         .agg(F.flatten(in_order["ids"]).alias("ids"))
     )
+    if not verify:
+        return encoded
+    return encoded.withColumn("round_trip", _digest(decoded("ids", segmenter)) == F.col("digest"))
+
+
+def _digest(text: Column | str) -> Column:
+    return F.unhex(F.sha2(text, 256))
 
 
-def _cut(chunk_bytes: int, reach: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _cut(chunk_bytes: int, reach: int, batches: Batches) -> Batches:
     """Cut texts into chunks that know the bytes around them. The last takes what is left over."""
     for batch in batches:
         for digest, text in zip(batch["digest"], batch["text"].cast(pa.binary())):
@@ -148,7 +177,7 @@ def _cut(chunk_bytes: int, reach: int, batches: Iterator[pa.RecordBatch]) -> Ite
                 )
 
 
-def _transfer(segmenter: Segmenter, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _transfer(segmenter: Segmenter, batches: Batches) -> Batches:
     for rows in _few_at_a_time(batches):
         chunks = list(zip(*(rows[part].to_pylist() for part in ("before", "body", "after"))))
         # A long run of one character has many states, but few different chunks.
@@ -165,7 +194,7 @@ def _transfer(segmenter: Segmenter, batches: Iterator[pa.RecordBatch]) -> Iterat
         )
 
 
-def _scan(start: State, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _scan(start: State, batches: Batches) -> Batches:
     for rows in each_group(batches, "digest"):
         widths = rows["exits"].value_lengths().to_numpy()
         weights = Ragged.of_lists(rows["matrix"])
@@ -177,13 +206,14 @@ def _scan(start: State, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Record
         yield crossings.append_column("entry", entries).append_column("exit", exits)
 
 
-def _backtrace(segmenter: Segmenter, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _backtrace(segmenter: Segmenter, batches: Batches) -> Batches:
     for rows in _few_at_a_time(batches):
         entries, exits = ([State(*s) for s in rows[end].to_pylist()] for end in ("entry", "exit"))
         ids = segmenter.backtrace(rows["body"].to_pylist(), entries, exits)
         yield rows.select(["digest", "number"]).append_column("ids", ids.as_lists())
 
 
-def _few_at_a_time(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _few_at_a_time(batches: Batches) -> Batches:
     for batch in batches:
-        yield from (batch.slice(at, _CHUNKS_AT_ONCE) for at in range(0, len(batch), _CHUNKS_AT_ONCE))
+        for first in range(0, len(batch), _CHUNKS_AT_ONCE):
+            yield batch.slice(first, _CHUNKS_AT_ONCE)

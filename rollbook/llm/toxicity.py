@@ -134,14 +134,15 @@ def _grams(words: Ragged) -> Ragged:
     return Ragged(np.stack(buckets, axis=1)[np.stack(valid, axis=1)], bounds)
 
 
-def _gram_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, ...]]:
+def _gram_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
     """Yield some rows, and for each n-gram that they hold its row, its bucket and its count."""
     for batch in batches:
         texts = Ragged.of_bytes(batch["text"])
         for rows in portions(texts.sizes, 4 * _WORD_BYTES_AT_ONCE):
             words, uses = _words(texts[rows])
             grams = spelled_out(uses, _grams(words))
-            held, counts = np.unique(grams.owners() << _BUCKET_BITS | grams.values, return_counts=True)
+            holdings = grams.owners() << _BUCKET_BITS | grams.values
+            held, counts = np.unique(holdings, return_counts=True)
             yield batch[rows], *np.divmod(held, 1 << _BUCKET_BITS), counts
 
 
@@ -157,10 +158,11 @@ def _count_holders(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
 def _label_ties(examples: DataFrame) -> DataFrame:
     """Say how surely, and how strongly, a text's label depends on its holding each bucket.
 
-    ``evidence`` is the log-likelihood ratio of any dependence, and ``contrast`` the log ratio of the
-    shares of toxic and of clean texts that hold the bucket.
+    ``evidence`` is the log-likelihood ratio of any dependence, and ``contrast`` the log ratio of
+    the shares of toxic and of clean texts that hold the bucket.
     """
-    n_clean, n_toxic = examples.agg(*(F.count_if(F.col("toxic") == side) for side in (0, 1))).first()
+    is_toxic = F.col("toxic") == 1
+    n_clean, n_toxic = examples.agg(F.count_if(~is_toxic), F.count_if(is_toxic)).first()
 
     def entropy(clean: Column, toxic: Column) -> Column:
         terms = (F.when(n > 0, n * F.log((clean + toxic) / n)).otherwise(0) for n in (clean, toxic))

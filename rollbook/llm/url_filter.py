@@ -81,9 +81,9 @@ def train_url_model(
     count = max(examples.count(), 1)
 
     def loss_and_slopes(weights: np.ndarray) -> tuple[float, np.ndarray]:
-        margin = F.col("margin")
+        logit, margin = UrlModel(weights).logit(F.col("features")), F.col("margin")
         totals = (
-            examples.withColumn("margin", F.col("sign") * UrlModel(weights).logit(F.col("features")))
+            examples.withColumn("margin", F.col("sign") * logit)
             .select(F.explode("features").alias("feature"), "sign", "margin")
             .groupBy("feature")
             .agg(

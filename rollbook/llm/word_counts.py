@@ -19,6 +19,10 @@ from rollbook.llm.arrays import Ragged, bounds_of, portions
 from rollbook.llm.corpus import one_row_per_id, settle
 from rollbook.llm.words import TEXT_AT_ONCE, distinct_words, plain_words
 
+COMMON_WORDS = 1 << 18
+
+_COMMON_WORD_BYTES = 64
+
 
 def count_words(docs: DataFrame) -> DataFrame:
     """Return each ``word`` of the column ``text``, as bytes, with its number of ``uses``."""
@@ -33,7 +37,15 @@ def count_words(docs: DataFrame) -> DataFrame:
     return settle(counted.groupBy("word").agg(F.sum("uses").alias("uses")))
 
 
-def unigram_scores(docs: DataFrame, counts: DataFrame, common_words: int = 1 << 18) -> DataFrame:
+def commonest(counts: DataFrame, words: int = COMMON_WORDS) -> pa.Table:
+    """Collect the most used of the words that are short, which bounds the size of the table."""
+    short = counts.where(F.octet_length("word") <= _COMMON_WORD_BYTES)
+    return short.orderBy(F.desc("uses"), "word").limit(words).toArrow().combine_chunks()
+
+
+def unigram_scores(
+    docs: DataFrame, counts: DataFrame, common_words: int = COMMON_WORDS
+) -> DataFrame:
     """Score every whole ``text`` by add-one smoothed ``counts``; other columns are ignored.
 
     Returns ``doc_id``, ``n_tokens``, ``n_known`` (those that were counted), ``train_tokens`` and
@@ -43,10 +55,10 @@ def unigram_scores(docs: DataFrame, counts: DataFrame, common_words: int = 1 <<
     """
     docs = one_row_per_id(docs.select(F.col("doc_id").cast("long"), "text"), "doc_id")
     total, distinct = counts.agg(F.coalesce(F.sum("uses"), F.lit(0)), F.count("*")).first()
-    common = counts.orderBy(F.desc("uses"), "word").limit(common_words).toArrow().combine_chunks()
+    divisor = np.log10(total + distinct + 1)
     partly = settle(
         docs.mapInArrow(
-            partial(_score_common_words, common),
+            partial(_score_common_words, commonest(counts, common_words)),
             "doc_id long, n_tokens long, n_known long, gain double, rare array<binary>",
         )
     )
@@ -63,7 +75,7 @@ def unigram_scores(docs: DataFrame, counts: DataFrame, common_words: int = 1 <<
             F.sum("n_tokens").alias("n_tokens"),
             F.sum("n_known").alias("n_known"),
             F.lit(total).cast("long").alias("train_tokens"),
-            (F.sum("gain") - F.sum("n_tokens") * np.log10(total + distinct + 1)).alias("base_score"),
+            (F.sum("gain") - F.sum("n_tokens") * divisor).alias("base_score"),
         )
     )
 

@@ -8,6 +8,7 @@ from rollbook.llm.arrays import Ragged, bounds_of, octets, ranges, scramble
 
 TEXT_AT_ONCE = 1 << 23
 
+_USES_AT_ONCE = 1 << 16
 _ALL_BITS = np.uint64(2**64 - 1)
 
 
@@ -36,8 +37,11 @@ def distinct_words(words: Ragged, text_bounds: np.ndarray) -> tuple[Ragged, Ragg
 
 def spelled_out(uses: Ragged, spellings: Ragged) -> Ragged:
     """Replace every entry of each list by the values of the item that it points to."""
-    expanded = spellings.take(uses.values)
-    return Ragged(expanded.values, expanded.bounds[uses.bounds])
+    parts = [spellings[:0]]
+    for some in uses.portions(_USES_AT_ONCE):
+        expanded = spellings.take(some.values)
+        parts.append(Ragged(expanded.values, expanded.bounds[some.bounds]))
+    return Ragged.joined(parts)
 
 
 def word_hashes(words: Ragged) -> np.ndarray:

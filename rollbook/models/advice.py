@@ -14,16 +14,18 @@ from rollbook.policy import HIGHEST_POINTS, PASS_MARK
 from rollbook.sources.records import Records, Source, open_records
 from rollbook.sources.scratch import materialize, materialize_measured
 
-# A tenth of a point is well inside the error of any single prediction.
-_PREDICTION_TOLERANCE = 0.1
-
 _COURSES_PER_STAGE = 8
 _LAST_STAGE = 3
 _EVERYONE = "all"
 
 
 def grade_prediction(
-    spark: SparkSession, source: Source, *, year: int = 2024, penalty: float = 3.0
+    spark: SparkSession,
+    source: Source,
+    *,
+    year: int = 2024,
+    penalty: float = 3.0,
+    tolerance: float = 1e-6,
 ) -> DataFrame:
     """Predict the points that each student gets in each course of a year, from earlier years.
 
@@ -38,7 +40,7 @@ def grade_prediction(
         "course_id",
         "quality_point",
         penalty=penalty,
-        tolerance=_PREDICTION_TOLERANCE,
+        tolerance=tolerance,
     )
     strengths = materialize(model.rows.toDF("student_id", "strength"))
     leniencies = model.columns.select("course_id", F.col("effect").alias("leniency"))

@@ -1,13 +1,17 @@
 """Early warnings, by logistic regression on a student's record so far.
 
-The trained model is stored in ``<output>/model``. If one is there already it is used as it is, so
-later periods can be scored without training again; use a new folder to retrain.
+The trained model is stored in ``<output>/model.json``. If one is there already it is used as it is,
+so later periods can be scored without training again; use a new folder to retrain.
 """
 
 from __future__ import annotations
 
-from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
-from pyspark.ml.functions import array_to_vector, vector_to_array
+import json
+import math
+from typing import NamedTuple
+
+from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -28,6 +32,13 @@ from rollbook.sources.records import Source, open_records
 from rollbook.sources.scratch import materialize, scratch_folder
 
 _DEGREE_LEVELS = ("Undergraduate", "Graduate")
+_MODEL_FILE = "model.json"
+_MAX_ITERATIONS = 1000
+
+
+class _Model(NamedTuple):
+    intercept: float
+    weights: list[float]
 
 
 def probation_risk_model(
@@ -54,7 +65,7 @@ def probation_risk_model(
         )
         .where(F.col("semester_no") > 1)
     )
-    model = _stored_model(examples.where("is_known"), "low_gpa", len(signs), output)
+    model = _stored_model(examples.where("is_known"), "low_gpa", output)
     later = examples.where(F.col("year") > train_through)
     return _with_risk(later, model).select("student_id", *SEMESTER, "low_gpa", "risk")
 
@@ -77,7 +88,7 @@ def dropout_risk_model(
             "student_id", "year", "departed", "signs"
         )
     )
-    model = _stored_model(examples.where(F.col("year") < year), "departed", len(signs), output)
+    model = _stored_model(examples.where(F.col("year") < year), "departed", output)
     current = examples.where(F.col("year") == year)
     return _with_risk(current, model).select("student_id", "departed", "risk")
 
@@ -109,29 +120,29 @@ def _dropout_signs() -> list[Column]:
     return [*signs, *levels, *(level * sign for level in levels for sign in signs)]
 
 
-def _stored_model(
-    examples: DataFrame, outcome: str, width: int, output: str | None
-) -> LogisticRegressionModel:
+def _stored_model(examples: DataFrame, outcome: str, output: str | None) -> _Model:
     spark = examples.sparkSession
     folder = Folder(spark, output or scratch_folder(spark, "risk-model"))
-    if not folder.has("model"):
-        with folder.draft_of("model") as draft:
-            _train(examples, outcome, width).save(draft)
-    return LogisticRegressionModel.load(folder / "model")
+    if not folder.has(_MODEL_FILE):
+        folder.create_text(_MODEL_FILE, json.dumps(_train(examples, outcome)._asdict()))
+    return _Model(**json.loads(folder.read_text(_MODEL_FILE)))
 
 
-def _train(examples: DataFrame, outcome: str, width: int) -> LogisticRegressionModel:
-    # One neutral example of each outcome keeps the fit defined when history is short or one-sided.
-    neutral = examples.sparkSession.range(2, numPartitions=1).select(
-        F.lit([0.0] * width).alias("signs"), (F.col("id") == 1).alias(outcome)
-    )
-    training = neutral.unionByName(examples.select("signs", outcome)).select(
+def _train(examples: DataFrame, outcome: str) -> _Model:
+    """Fit until converged, or raise. A history that lacks either outcome gives one risk for all."""
+    happened, total = examples.agg(F.count_if(outcome), F.count("*")).first()
+    if happened in (0, total):
+        return _Model(math.log((happened + 1) / (total - happened + 1)), [])
+    training = examples.select(
         array_to_vector(F.col("signs")).alias("features"),
         F.col(outcome).cast("double").alias("label"),
     )
-    return LogisticRegression(regParam=1e-3, maxIter=25, tol=1e-4).fit(training)
+    fitted = LogisticRegression(regParam=1e-3, maxIter=_MAX_ITERATIONS, tol=1e-7).fit(training)
+    if fitted.summary.totalIterations >= _MAX_ITERATIONS:
+        raise ArithmeticError(f"the risk model did not converge in {_MAX_ITERATIONS} iterations")
+    return _Model(fitted.intercept, fitted.coefficients.toArray().tolist())
 
 
-def _with_risk(examples: DataFrame, model: LogisticRegressionModel) -> DataFrame:
-    scored = model.transform(examples.withColumn("features", array_to_vector(F.col("signs"))))
-    return scored.withColumn("risk", vector_to_array(F.col("probability"))[1])
+def _with_risk(examples: DataFrame, model: _Model) -> DataFrame:
+    terms = (F.col("signs")[place] * weight for place, weight in enumerate(model.weights))
+    return examples.withColumn("risk", 1 / (1 + F.exp(-sum(terms, F.lit(model.intercept)))))

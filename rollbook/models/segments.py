@@ -13,6 +13,7 @@ from rollbook.sources.records import Records, Source, open_records
 from rollbook.sources.scratch import materialize_measured
 
 _PROFILE = ("student_id", "graded_rows", "gpa", "grade_spread", "fail_share")
+_MAX_ITERATIONS = 1000
 _STARTS = 3
 
 
@@ -64,7 +65,9 @@ def _profiles(records: Records) -> DataFrame:
 def _fit(points: DataFrame, segments: int) -> KMeansModel:
     """Run k-means, and again from another start in the rare case that a segment ends up empty."""
     for seed in range(_STARTS):
-        model = KMeans(k=segments, seed=seed, maxIter=60, tol=0.01).fit(points)
+        model = KMeans(k=segments, seed=seed, maxIter=_MAX_ITERATIONS, tol=0.01).fit(points)
+        if model.summary.numIter >= _MAX_ITERATIONS:
+            raise ArithmeticError(f"the segments did not settle in {_MAX_ITERATIONS} iterations")
         if sum(size > 0 for size in model.summary.clusterSizes) == segments:
             break
     return model

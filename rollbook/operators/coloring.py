@@ -1,18 +1,24 @@
 """First-fit coloring of nodes that conflict when they share a group.
 
-The work is done on the memberships, so the conflicting pairs are never listed.
+All nodes take a color at once and then repair the result, pass by pass (after Gebremedhin and
+Manne, 2000). Of the nodes with one color in a group, the one that has held it longest keeps it, and
+a fixed hash decides among equals. The k-th in line behind it takes its own k-th free color, so even
+a large group sorts itself out in one pass. A node that has a free color below its own moves down.
+
+The work is done on the memberships, with the colors in use as bit sets, so the conflicting pairs
+are never listed. The result depends only on the memberships.
 """
 
 from __future__ import annotations
 
-from functools import reduce
+from itertools import count
 
-import pandas as pd
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from rollbook.session import MAX_TASK_ROWS
-from rollbook.sources.scratch import materialize
+from rollbook.functions.numbers import bitset_bit, bitset_word, zero_if_null
+from rollbook.operators.repeated_join import RepeatedJoin
+from rollbook.sources.scratch import materialize, materialize_measured, release
 
 _GROUP = ["part", "group"]
 
@@ -20,78 +26,52 @@ _GROUP = ["part", "group"]
 def first_fit_colors(members: DataFrame) -> DataFrame:
     """Give each ``node`` a ``color`` from 1, the lowest that no node sharing a group with it has.
 
-    ``members`` has distinct rows of ``part``, ``group`` and ``node``. Groups are told apart within
-    a part, and a node lies in one part.
-
-    While any part has more than ``spark.rollbook.maxTaskRows`` uncolored memberships, all nodes bid
-    for their lowest free color at once across the cluster, and those that nobody outbids keep it.
-    What then remains of each part is small enough to finish in a single task, node by node.
+    ``members`` is a written table with distinct rows of ``part``, ``group`` and ``node``. Groups
+    are told apart within a part. The passes end when no node moves, which must happen: of the nodes
+    that still move, the one with the least hash never loses and so only moves down.
     """
-    limit = MAX_TASK_ROWS.get(members.sparkSession)
-    blocked = members.select("node", _no_colors().alias("taken")).limit(0)
-    colored = []
-    while not members.groupBy("part").count().where(F.col("count") > limit).isEmpty():
-        winners = materialize(_winning_bids(members, blocked, seed=len(colored)))
-        colored.append(winners)
-        claims = members.join(winners, "node").select(*_GROUP, "color")
-        members = materialize(members.join(winners, "node", "left_anti"))
-        earlier = blocked.join(winners, "node", "left_anti").select("node", F.explode("taken"))
-        blocked = materialize(
-            members.join(claims, _GROUP)
-            .select("node", "color")
-            .union(earlier)
-            .groupBy("node")
-            .agg(F.collect_set("color").alias("taken"))
+    state = members.select("node").distinct().withColumns({"color": F.lit(1), "since": F.lit(0)})
+    state = materialize(state)
+    with RepeatedJoin(members, "node") as memberships:
+        for step in count(1):
+            previous = state
+            state, measured = materialize_measured(
+                _repaired(memberships.join(previous), step), last_move=F.max("since")
+            )
+            release(previous)
+            if measured["last_move"] != step:
+                return state.select("node", "color")
+
+
+def _repaired(placed: DataFrame, step: int) -> DataFrame:
+    """Return each node's next ``color``, and ``since`` which step it has had it."""
+    # Each window's keys begin with the next one's, so one shuffle and one sort serve all three.
+    in_line = Window.partitionBy(*_GROUP, "word", "color").orderBy("since", F.xxhash64("node"))
+    same_word, group = Window.partitionBy(*_GROUP, "word"), Window.partitionBy(*_GROUP)
+    views = (
+        placed.repartition(*_GROUP)
+        .withColumn("word", bitset_word("color"))
+        .withColumn("behind", F.row_number().over(in_line) - 1)
+        .withColumn("bits", F.bit_or(bitset_bit(F.col("color"))).over(same_word))
+        .withColumn("used", F.collect_set(F.struct("word", "bits")).over(group))
+        .select("node", "color", "since", "behind", F.inline("used"))
+        .groupBy("node", "color", "since", "word")
+        .agg(F.max("behind").alias("behind"), F.bit_or("bits").alias("bits"))
+        .groupBy("node", "color", "since")
+        .agg(
+            F.max("behind").alias("behind"),
+            F.map_from_entries(F.collect_list(F.struct("word", "bits"))).alias("used"),
+            F.sum(F.bit_count("bits")).cast("int").alias("n_used"),
         )
-    return reduce(DataFrame.unionByName, colored, _finish_parts(members, blocked))
-
-
-def _winning_bids(members: DataFrame, blocked: DataFrame, seed: int) -> DataFrame:
-    palette = F.sequence(F.lit(1), F.size("taken") + 1)
-    lowest_free = F.array_min(F.array_except(palette, "taken"))
-    nodes = _with_taken(members.select("node").distinct(), blocked)
-    bids = materialize(nodes.select("node", lowest_free.alias("color")))
-    placed = members.join(bids, "node")
-    luckiest = F.max_by("node", F.xxhash64(F.lit(seed), "node"))
-    contested = materialize(
-        placed.groupBy(*_GROUP, "color")
-        .agg(luckiest.alias("winner"), F.count("*").alias("bidders"))
-        .where(F.col("bidders") > 1)
-    )
-    outbid = placed.join(contested, [*_GROUP, "color"]).where(F.col("node") != F.col("winner"))
-    return bids.join(outbid.select("node").distinct(), "node", "left_anti")
-
-
-def _finish_parts(members: DataFrame, blocked: DataFrame) -> DataFrame:
-    # Defined here so that it is shipped by value and executors need not have this package.
-    def color_part(nodes: pd.DataFrame) -> pd.DataFrame:
-        """Color the nodes with the most groups first. Bit c of a mask stands for color c."""
-        nodes = nodes.sort_values(["size", "node"], ascending=[False, True])
-        used_in: dict[int, int] = {}
-        colors = []
-        for groups, taken in zip(nodes["groups"], nodes["taken"], strict=True):
-            groups = groups.tolist()
-            blocked = sum(1 << color for color in [0, *taken.tolist()])
-            for group in groups:
-                blocked |= used_in.get(group, 0)
-            lowest_free = ~blocked & (blocked + 1)
-            for group in groups:
-                used_in[group] = used_in.get(group, 0) | lowest_free
-            colors.append(lowest_free.bit_length() - 1)
-        return pd.DataFrame({"node": nodes["node"], "color": colors})
-
-    nodes = members.groupBy("part", "node").agg(
-        F.collect_list("group").alias("groups"), F.count("*").alias("size")
     )
-    parts = _with_taken(nodes, blocked).groupBy("part")
-    return parts.applyInPandas(color_part, "node bigint, color int")
-
-
-def _with_taken(nodes: DataFrame, blocked: DataFrame) -> DataFrame:
-    """Add the colors that each node's neighbors have already kept."""
-    joined = nodes.join(blocked, "node", "left")
-    return joined.withColumn("taken", F.coalesce("taken", _no_colors()))
 
+    def is_free(color: Column) -> Column:
+        bits = zero_if_null(F.try_element_at("used", bitset_word(color)))
+        return bits.bitwiseAND(bitset_bit(color)) == 0
 
-def _no_colors() -> Column:
-    return F.array().cast("array<int>")
+    behind = F.col("behind")
+    free = F.filter(F.sequence(F.lit(1), F.col("n_used") + behind + 1), is_free)
+    choice = F.element_at(free, F.greatest(behind, F.lit(1)))
+    chosen = views.withColumn("next", F.least(choice, F.when(behind == 0, F.col("color"))))
+    since = F.when(F.col("next") == F.col("color"), F.col("since")).otherwise(step)
+    return chosen.select("node", F.col("next").alias("color"), since.alias("since"))

@@ -103,8 +103,9 @@ class _System:
         """Begin at effects of 0, where the residual is ``b``."""
         count = F.col("count")
         per_row = _shrunk_by_row(self.cells, self.penalty, level=F.col("centered"), absorbs=count)
-        return materialize(
-            self.by_row.join(materialize(per_row))
+        per_row = materialize(per_row)
+        start = materialize(
+            self.by_row.join(per_row)
             .groupBy("column")
             .agg(
                 F.sum(count).alias("count"),
@@ -115,6 +116,8 @@ class _System:
             )
             .withColumns({"effect": F.lit(0.0), "direction": F.col("residual") / F.col("weight")})
         )
+        release(per_row)
+        return start
 
     def _row_shifts(self, state: DataFrame) -> DataFrame:
         """How far each row effect gives way when the column effects move by ``direction``."""

@@ -18,6 +18,12 @@ def can_broadcast(*tables: DataFrame) -> bool:
     return size <= settings.autoBroadcastJoinThreshold()
 
 
+def is_partitioned_by(rows: DataFrame, key: str) -> bool:
+    """Whether the planner could group the rows by a key without a shuffle, as when bucketed."""
+    plan = rows.groupBy(key).count()._jdf.queryExecution().executedPlan()
+    return "Exchange" not in plan.toString()
+
+
 def keep_matching(rows: DataFrame, keys: DataFrame) -> DataFrame:
     """Keep the rows that agree with some row of ``keys`` on its columns.
 

@@ -1,0 +1,39 @@
+"""Describe a set of integer keys by a few ranges, which a scan can use to skip the rest."""
+
+from __future__ import annotations
+
+from itertools import count, pairwise
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+_MAX_CELLS = 10_000
+_MAX_RANGES = 128
+
+
+def covering_ranges(keys: DataFrame, column: str) -> Column:
+    """Return a predicate that holds for every value of a column and for little else.
+
+    Values are summarized in cells, as coarse as keeps them few, and only the widest gaps between
+    the cells are left out. One stray value thus adds a range of its own and widens no other.
+    """
+    for shift in count(6, 6):
+        cells = keys.dropna(subset=column).groupBy(F.shiftright(column, shift).alias("cell"))
+        cells = cells.agg(F.min(column), F.max(column)).drop("cell").take(_MAX_CELLS + 1)
+        if len(cells) <= _MAX_CELLS:
+            break
+    if not cells:
+        return F.lit(False)
+    cells.sort()
+    by_gap = sorted(range(1, len(cells)), key=lambda at: cells[at - 1][1] - cells[at][0])
+    cuts = [0, *sorted(by_gap[: _MAX_RANGES - 1]), len(cells)]
+    return F.expr(_any_of(column, [(cells[a][0], cells[b - 1][1]) for a, b in pairwise(cuts)]))
+
+
+def _any_of(column: str, ranges: list[tuple[int, int]]) -> str:
+    """Join ranges as a balanced tree; a long chain is slow to plan and to push down."""
+    if len(ranges) == 1:
+        ((low, high),) = ranges
+        return f"(`{column}` >= {low} AND `{column}` <= {high})"
+    half = len(ranges) // 2
+    return f"({_any_of(column, ranges[:half])} OR {_any_of(column, ranges[half:])})"

@@ -1,4 +1,4 @@
-"""Find the keys that hold a large share of the rows, and keep them out of shuffled joins."""
+"""Find the keys that hold a large share of the rows, and keep them from crowding a join."""
 
 from __future__ import annotations
 
@@ -7,11 +7,12 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rollbook.session import MAX_GROUP_ROWS
+from rollbook.session import MAX_GROUP_ROWS, SHUFFLE_PARTITIONS
 
 # A group outside the heaviest 10,000 holds under 0.01% of the rows, which is a task's fair share.
 MAX_CROWDED_KEYS = 10_000
 _SAMPLED_ROWS_AT_LIMIT = 400
+_SHARE = "_share"
 
 
 def crowded_keys(rows: DataFrame, keys: Sequence[str]) -> Column | None:
@@ -20,26 +21,58 @@ def crowded_keys(rows: DataFrame, keys: Sequence[str]) -> Column | None:
     The predicate is never null. Sizes are estimated from a sample of the key columns, which only
     decides the route that a group takes and never its result.
     """
+    group = F.col(keys[0]) if len(keys) == 1 else F.xxhash64(*keys)
+    (values,) = crowded_values(rows.select(*keys), [group])
+    return is_among(group, values)
+
+
+def crowded_values(rows: DataFrame, groupings: Sequence[Column]) -> list[list]:
+    """List the crowded values of several columns of one type, from one pass over a sample."""
     limit = MAX_GROUP_ROWS.get(rows.sparkSession)
     fraction = min(1.0, _SAMPLED_ROWS_AT_LIMIT / limit)
-    group = F.col(keys[0]) if len(keys) == 1 else F.xxhash64(*keys)
-    sizes = rows.select(*keys).sample(fraction, seed=0).groupBy(group).count()
-    heaviest = sizes.where(F.col("count") > limit * fraction).orderBy(F.desc("count"))
-    values = [value for value, _ in heaviest.take(MAX_CROWDED_KEYS)]
+    heaviest = (
+        rows.sample(fraction, seed=0)
+        .select(F.posexplode(F.array(*groupings)).alias("grouping", "value"))
+        .groupBy("grouping", "value")
+        .count()
+        .where(F.col("count") > limit * fraction)
+        .orderBy(F.desc("count"))
+        .take(MAX_CROWDED_KEYS * len(groupings))
+    )
+    return [
+        [row.value for row in heaviest if row.grouping == place][:MAX_CROWDED_KEYS]
+        for place in range(len(groupings))
+    ]
+
+
+def is_among(group: Column, values: Sequence) -> Column | None:
+    """Return a predicate, never null, for values that may include null; None if there are none."""
     if not values:
         return None
     listed = group.isin([value for value in values if value is not None])
     return group.isNull() | listed if None in values else group.isNotNull() & listed
 
 
+def join_salted(
+    rows: DataFrame, lookup: DataFrame, key: str, crowded: Column, salt: Column, how: str = "inner"
+) -> DataFrame:
+    """Join a lookup with one row per key, dealing the rows of ``crowded`` keys out by ``salt``.
+
+    Both sides are read once. Each crowded row of the lookup goes to every shuffle partition.
+    """
+    shares = F.when(crowded, SHUFFLE_PARTITIONS.get(rows.sparkSession)).otherwise(1)
+    dealt = rows.withColumn(_SHARE, F.pmod(salt, shares).cast("int"))
+    copied = lookup.withColumn(_SHARE, F.explode(F.sequence(F.lit(0), shares - 1)))
+    return dealt.join(copied, [key, _SHARE], how).drop(_SHARE)
+
+
 def join_around_crowds(
     rows: DataFrame, lookup: DataFrame, key: str, crowded: Column | None, how: str = "inner"
 ) -> DataFrame:
     """Join a lookup with one row per key, leaving the rows of ``crowded`` keys where they are.
 
-    Those rows get their part of the lookup by broadcast: at most ``MAX_CROWDED_KEYS`` rows.
-    Adaptive execution would have to shuffle them before splitting them, and it goes by compressed
-    size, so it overlooks a flood of identical rows.
+    Those rows get their part of the lookup by broadcast: at most ``MAX_CROWDED_KEYS`` rows. This
+    reads both sides twice, but unlike a salt it needs no shuffle of rows that are bucketed by key.
     """
     if crowded is None:
         return rows.join(lookup, key, how)

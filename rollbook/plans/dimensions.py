@@ -12,8 +12,9 @@ Foreign keys may be null or dangle, so each inner join is also a filter, and job
 in which ones they apply. Naming a dimension implies those on the way to it.
 
 A branch that is too large to broadcast is assembled on its own before it meets the enrollments.
-They are therefore shuffled at most twice, by student and by offering, however many dimensions are
-used, and the rows of a crowded student or offering are not shuffled by that key at all. Filters and
+They are therefore read once and shuffled at most twice, by student and by offering, however many
+dimensions are used. The rows of a crowded student or offering are spread over all tasks; adaptive
+execution would overlook a flood of identical rows, since it goes by compressed size. Filters and
 column pruning applied to the result are pushed into the branches by the optimizer.
 """
 
@@ -24,11 +25,12 @@ from collections.abc import Iterable, Mapping
 from dataclasses import dataclass, field
 from functools import lru_cache, reduce
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rollbook.operators.joins import can_broadcast
-from rollbook.operators.skew import crowded_keys, join_around_crowds
+from rollbook.operators.joins import can_broadcast, is_partitioned_by
+from rollbook.operators.skew import crowded_values, is_among, join_around_crowds, join_salted
 from rollbook.sources.records import Records
 
 
@@ -68,6 +70,9 @@ _DIMENSIONS = {
 
 ALL_DIMENSIONS = tuple(_DIMENSIONS)
 
+_FOREIGN_KEYS = [dimension.key for dimension in _DIMENSIONS.values() if dimension.parent is None]
+_SALT = "_salt"
+
 
 def enrollment_rows(records: Records, *dimensions: str, how: str = "inner") -> DataFrame:
     """Return the enrollment rows that match all the dimensions, with the dimensions' columns.
@@ -76,13 +81,20 @@ def enrollment_rows(records: Records, *dimensions: str, how: str = "inner") -> D
     With ``how="left"`` every row is kept, and :func:`matches` tells which dimensions were found.
     """
     rows, star = records["enrollments"], _Star(records, dimensions, how)
+    large = {name: _DIMENSIONS[name].key for name in star.children(None) if not star.is_small(name)}
+    crowds = {key: crowded_in(records, key, how) for key in large.values()}
+    salted = [key for key in crowds if crowds[key] is not None and not is_partitioned_by(rows, key)]
+    if salted:
+        rows = rows.withColumn(_SALT, _row_hash(rows))
     for name in star.children(None):
-        if star.is_small(name):
+        key = large.get(name)
+        if key is None:
             rows = star.join_each(rows, name)
+        elif key in salted:
+            rows = join_salted(rows, star.branch(name), key, crowds[key], F.col(_SALT), how)
         else:
-            key, branch = _DIMENSIONS[name].key, star.branch(name)
-            rows = join_around_crowds(rows, branch, key, crowded_in(records, key, how), how)
-    return rows
+            rows = join_around_crowds(rows, star.branch(name), key, crowds[key], how)
+    return rows.drop(_SALT) if salted else rows
 
 
 def offering_rows(records: Records, *dimensions: str) -> DataFrame:
@@ -105,11 +117,27 @@ def matches(*dimensions: str) -> Column:
     return reduce(operator.and_, (F.col(f"has_{name}").isNotNull() for name in dimensions))
 
 
-@lru_cache(maxsize=4)
 def crowded_in(records: Records, key: str, how: str) -> Column | None:
-    """Find a foreign key's crowded values, once per bundle. Null counts only for a left join."""
-    entries = records["enrollments"]
-    return crowded_keys(entries.dropna(subset=key) if how == "inner" else entries, [key])
+    """Return a predicate for a foreign key's crowded values. Null counts only for a left join."""
+    values = _crowded_values(records)[key]
+    return is_among(F.col(key), [value for value in values if value is not None or how == "left"])
+
+
+@lru_cache(maxsize=4)
+def _crowded_values(records: Records) -> dict[str, list]:
+    """Size all foreign keys of the enrollments together, once per bundle."""
+    keys = records["enrollments"].select(_FOREIGN_KEYS)
+    return dict(zip(_FOREIGN_KEYS, crowded_values(keys, [F.col(key) for key in _FOREIGN_KEYS])))
+
+
+def _row_hash(entries: DataFrame) -> Column:
+    """A hash that a retry repeats. Where rows come from files, it differs even between copies."""
+    try:
+        place = entries.metadataColumn("_metadata")["row_index"]
+        entries.select(place)
+    except AnalysisException:
+        return F.xxhash64("enrollment_id")
+    return F.xxhash64("enrollment_id", place)
 
 
 class _Star:

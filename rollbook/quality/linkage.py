@@ -1,15 +1,16 @@
 """Link the student records that belong to one person.
 
 Records are never compared in pairs. Each states match keys, the holders of a key are tied to its
-least holder, and chains of such ties make up a person.
+least holder, and chains of such ties make up a person. Whether records link depends only on the
+records that share their keys, never on how many others there are.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rollbook.functions.text import folded_name, spelling_key
+from rollbook.functions.text import folded_name, spelling_key, trim_to_null
 from rollbook.operators.components import connected_components
 from rollbook.operators.groups import with_group_totals
 from rollbook.reports.registrar import transcript_lines
@@ -17,44 +18,58 @@ from rollbook.sources.deliveries import FILE_FIELDS, accepted_rows, check_lines
 from rollbook.sources.records import Records, Source, open_records
 from rollbook.sources.scratch import materialize
 
-_NAME = ["first", "last"]
+# Strongest first.
+_RULES = ["card", "application", "name"]
 
+# What people type when they have nothing to give.
+_STAND_IN_CARD = (
+    r"^(PENDING|NONE|NOCARD|NA|NULL|UNKNOWN|MISSING|LOST|TBA|TBD|TEMP|X+)$"
+    r"|^\D*(0+|(\d)\3{5,}|0?123456(7(8(90?)?)?)?)\D*$"
+)
+_STAND_IN_PHONE = r"^\d{0,6}$|(\d)\1{6}$"
+_STAND_IN_EMAIL = r"^[^@]*$|^(none|no-?e?mail|no-?reply|unknown|n/?a|test)@"
+_LAST_STAND_IN_YEAR = 1901
 
-def link_student_records(
-    spark: SparkSession,
-    source: Source,
-    *,
-    placeholder_holders: int = 20,
-    max_chance_namesakes: float = 0.01,
-) -> DataFrame:
+# One letter turns a shorter name into another name, and anything longer is hardly a name.
+_SLIP_LENGTHS = (5, 40)
+
+
+def link_student_records(spark: SparkSession, source: Source) -> DataFrame:
     """Give every student id, on file or only delivered, the id of the person that it belongs to.
 
-    All names and cards that an id ever had are used, ignoring case, accents, punctuation and common
-    spelling variants. Two rules link records:
+    All names and cards that an id ever had are used, and its admission forms if the source has
+    ``applications``. Case, accents, punctuation and common spelling variants are ignored. Three
+    rules link records:
 
     * ``card``: they share a card and a first or last name. This survives a change of name, and
-      keeps apart two people who were issued the same number. A number held by at least
-      ``placeholder_holders`` ids is a stand-in such as "PENDING" and counts as no card.
-    * ``name``: one has no card, and the full name is so rare that fewer than
-      ``max_chance_namesakes`` others would have it by chance. It must also be unambiguous: its
-      bearers have at most one card and one middle initial between them.
+      keeps apart two people who were issued the same number. A card counts as none if it looks like
+      a stand-in, such as "PENDING" or "000", or if its three or more holders mostly share no name.
+    * ``application``: their forms share an email address or phone number and either a full name or
+      a birth date, or else a birth date and a postcode. Relatives may do all that, so first names
+      must agree too; with a birth date and a way of contact, up to one slip of the pen.
+    * ``name``: one has no card, and they share their full name and either a birth date or a
+      program. The match must be unambiguous, if need be by middle initial: all who fit have at
+      most one card, one middle initial and one birth date between them.
 
     ``person_id`` is the person's least student id and ``record_count`` their number of ids.
-    ``linked_by`` is the stronger rule that applied to the id, and null if it stands alone.
+    ``linked_by`` is the strongest rule that applied to the id, and null if it stands alone.
     """
-    sightings = _sightings(open_records(spark, source), placeholder_holders)
+    records = open_records(spark, source)
+    sightings = _sightings(records)
+    forms = _forms(records, sightings)
     links = materialize(
-        _card_links(sightings).unionByName(_name_links(sightings, max_chance_namesakes))
+        _card_links(sightings)
+        .unionByName(_application_links(forms))
+        .unionByName(_name_links(sightings, forms, records["students"]))
     )
     people = connected_components(links.select("student_id", "anchor_id")).toDF(
         "student_id", "person_id"
     )
     people = with_group_totals(people, ["person_id"], {"record_count": F.count("*")})
-    stronger_rule = F.when(F.bool_or(F.col("rule") == "card"), "card").otherwise("name")
     rules = (
         links.select(F.explode(F.array("student_id", "anchor_id")).alias("student_id"), "rule")
         .groupBy("student_id")
-        .agg(stronger_rule.alias("linked_by"))
+        .agg(F.get(F.lit(_RULES), F.min("rule")).alias("linked_by"))
     )
     return (
         sightings.select("student_id")
@@ -77,70 +92,143 @@ def person_transcripts(spark: SparkSession, source: Source) -> DataFrame:
     return linked.select(F.coalesce("person_id", "student_id").alias("person_id"), *lines.columns)
 
 
-def _sightings(records: Records, placeholder_holders: int) -> DataFrame:
-    """Return every normalized combination of name and card under which an id has been seen."""
+def _sightings(records: Records) -> DataFrame:
+    """Return every normalized combination of name and real card under which an id has been seen."""
     fields = FILE_FIELDS["students"]
     delivered = accepted_rows(check_lines(records["extract_lines"], "students"), "students")
     seen = materialize(records["students"].select(*fields).unionByName(delivered.select(*fields)))
-    card = F.nullif(F.regexp_replace(F.upper("campus_id"), r"[^\p{L}\p{N}]+", ""), F.lit(""))
     sightings = materialize(
         seen.select(
             "student_id",
-            spelling_key(folded_name("first_name")).alias("first"),
-            spelling_key(folded_name("last_name")).alias("last"),
+            *_name_keys(),
             F.left(folded_name("middle_name"), F.lit(1)).alias("initial"),
-            card.alias("card"),
+            _unless(_letters_and_digits("campus_id"), _STAND_IN_CARD).alias("card"),
         ).distinct()
     )
-    placeholders = materialize(
-        sightings.groupBy("card")
-        .agg(F.count_distinct("student_id").alias("holders"))
-        .where(F.col("holders") >= placeholder_holders)
+    # Holders must agree more on a card without digits. All bear the empty name, which counts them.
+    names = F.when(F.col("card").rlike(r"\d"), F.array("first", "last"))
+    names = F.explode(F.array_append(names.otherwise(F.array(_full_name())), "")).alias("name")
+    commonest = F.max(F.when(F.col("name") != "", F.col("count")).otherwise(0))
+    shared_by_strangers = materialize(
+        sightings.select("student_id", "card", names)
+        .dropna()
+        .groupBy("card", "name")
+        .agg(F.count_distinct("student_id").alias("count"))
+        .groupBy("card")
+        .agg(((F.max("count") >= 3) & (2 * commonest <= F.max("count"))).alias("is_stand_in"))
+        .where("is_stand_in")
     )
     return (
-        sightings.join(placeholders, "card", "left")
-        .withColumn("card", F.when(F.col("holders").isNull(), F.col("card")))
-        .drop("holders")
+        sightings.join(shared_by_strangers, "card", "left")
+        .withColumn("card", F.when(F.col("is_stand_in").isNull(), F.col("card")))
+        .drop("is_stand_in")
+    )
+
+
+def _forms(records: Records, sightings: DataFrame) -> DataFrame:
+    """Return the normalized admission forms of known ids, with stand-ins as nulls."""
+    forms = records.optional("applications").join(sightings, "student_id", "left_semi")
+    return materialize(
+        forms.select(
+            "student_id",
+            *_name_keys(),
+            F.when(F.year("birth_date") > _LAST_STAND_IN_YEAR, F.col("birth_date")).alias("born"),
+            _unless(F.lower(trim_to_null("email")), _STAND_IN_EMAIL).alias("email"),
+            _unless(F.regexp_replace("phone", r"\D+", ""), _STAND_IN_PHONE).alias("phone"),
+            _letters_and_digits("postcode").alias("postcode"),
+        )
     )
 
 
 def _card_links(sightings: DataFrame) -> DataFrame:
     # Either name may match either, since first and last are sometimes entered the wrong way.
-    keys = sightings.select("student_id", "card", F.explode(F.array(*_NAME)).alias("name")).dropna()
-    return (
-        with_group_totals(keys, ["card", "name"], {"anchor_id": F.min("student_id")})
-        .where(F.col("student_id") != F.col("anchor_id"))
-        .select("student_id", "anchor_id", F.lit("card").alias("rule"))
+    named = sightings.withColumn("name", F.explode(F.array("first", "last")))
+    return _ties(_keyed(named, ("card", "name")), "card")
+
+
+def _application_links(forms: DataFrame) -> DataFrame:
+    exact = _keyed(
+        forms.withColumn("full_name", _full_name()),
+        ("full_name", "email"),
+        ("full_name", "phone"),
+        ("first", "born", "postcode"),
     )
+    # Names that are one slip apart become equal when at most one letter is left out of each.
+    first, length = F.col("first"), F.length("first")
+    places = F.sequence(F.when(length.between(*_SLIP_LENGTHS), 0).otherwise(length), length)
+    variants = F.transform(places, lambda at: F.overlay(first, F.lit(""), at + 1, 1))
+    loose = _keyed(
+        forms.withColumn("variant", F.explode(variants)),
+        ("variant", "born", "email"),
+        ("variant", "born", "phone"),
+    )
+    return _ties(exact.unionByName(loose, allowMissingColumns=True), "application")
 
 
-def _name_links(sightings: DataFrame, max_chance_namesakes: float) -> DataFrame:
-    carded = with_group_totals(sightings, ["student_id"], {"card": F.min("card")})
-    bearers = materialize(carded.dropna(subset=_NAME).distinct())
+def _name_links(sightings: DataFrame, forms: DataFrame, students: DataFrame) -> DataFrame:
+    bearers = (
+        with_group_totals(sightings, ["student_id"], {"card": F.min("card")})
+        .join(forms.groupBy("student_id").agg(F.min("born").alias("born")), "student_id", "left")
+        .join(students.select("student_id", "program_id"), "student_id", "left")
+        .withColumn("full_name", _full_name())
+    )
+    traits = ["card", "initial", "born"]
+    bearers = materialize(
+        _keyed(
+            bearers,
+            ("full_name", "born"),
+            ("full_name", "program_id"),
+            ("full_name", "program_id", "initial"),
+        ).select("student_id", "key", *traits)
+    )
     student, cardless = F.col("student_id"), F.col("card").isNull()
     anchor = F.coalesce(F.min(F.when(~cardless, student)), F.min(student))
-    is_linkable = (
-        F.bool_or(cardless)
-        & (F.min(student) != F.max(student))
-        & F.min("card").eqNullSafe(F.max("card"))
-        & F.min("initial").eqNullSafe(F.max("initial"))
+    is_linkable = F.bool_or(cardless) & (F.min(student) != F.max(student))
+    for trait in traits:
+        is_linkable &= F.min(trait).eqNullSafe(F.max(trait))
+    matches = materialize(
+        bearers.groupBy("key")
+        .agg(anchor.alias("anchor_id"), F.min("card").alias("held"), is_linkable.alias("fits"))
+        .where("fits")
     )
-    names = (
-        bearers.groupBy(*_NAME)
-        .agg(anchor.alias("anchor_id"), is_linkable.alias("is_linkable"))
-        .where("is_linkable")
+    # A record whose keys point to holders of different cards would join them, so it is left alone.
+    claims = materialize(bearers.where(cardless).join(matches, "key"))
+    claims = with_group_totals(claims, ["student_id"], {"low": F.min("held"), "top": F.max("held")})
+    return _links(claims.where("low <=> top"), "name")
+
+
+def _keyed(rows: DataFrame, *keys: tuple[str, ...]) -> DataFrame:
+    """Repeat each row with a ``key`` for each of the column lists in which it has no null."""
+    spelled = (
+        F.concat(*(F.concat(F.lit(f"|{name}="), F.col(name).cast("string")) for name in key))
+        for key in keys
     )
-    for part in _NAME:
-        names = names.join(bearers.groupBy(part).agg(F.count("*").alias(f"same_{part}")), part)
-    by_chance = (F.col("same_first") - 1) / max(bearers.count(), 1) * (F.col("same_last") - 1)
-    rare = materialize(names.where(by_chance < max_chance_namesakes).select(*_NAME, "anchor_id"))
-    # A record whose different names point to different people would join them, so it is left alone.
-    return (
-        bearers.where(cardless)
-        .join(rare, _NAME)
-        .groupBy("student_id")
-        .agg(F.min("anchor_id").alias("anchor_id"), F.max("anchor_id").alias("other_anchor_id"))
-        .where(F.col("anchor_id") == F.col("other_anchor_id"))
-        .where(F.col("student_id") != F.col("anchor_id"))
-        .select("student_id", "anchor_id", F.lit("name").alias("rule"))
+    return rows.withColumn("key", F.explode(F.array(*spelled))).dropna(subset="key")
+
+
+def _ties(keyed: DataFrame, rule: str) -> DataFrame:
+    holders = keyed.select("student_id", "key")
+    return _links(with_group_totals(holders, ["key"], {"anchor_id": F.min("student_id")}), rule)
+
+
+def _links(anchored: DataFrame, rule: str) -> DataFrame:
+    return anchored.where(F.col("student_id") != F.col("anchor_id")).select(
+        "student_id", "anchor_id", F.lit(_RULES.index(rule)).alias("rule")
     )
+
+
+def _name_keys() -> list[Column]:
+    return [spelling_key(folded_name(f"{part}_name")).alias(part) for part in ("first", "last")]
+
+
+def _full_name() -> Column:
+    """Both names, in whichever order they were entered; null if one is missing."""
+    return F.least(F.concat("first", F.lit(" "), "last"), F.concat("last", F.lit(" "), "first"))
+
+
+def _letters_and_digits(text: str) -> Column:
+    return F.nullif(F.regexp_replace(F.upper(text), r"[^\p{L}\p{N}]+", ""), F.lit(""))
+
+
+def _unless(value: Column, stand_in: str) -> Column:
+    return F.when(~value.rlike(stand_in), value)

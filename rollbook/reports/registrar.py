@@ -2,12 +2,12 @@
 
 from __future__ import annotations
 
-import re
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rollbook.functions.text import integer_text
 from rollbook.plans.dimensions import crowded_in
 from rollbook.reports.inputs import report_rows
 from rollbook.sources.records import Records, Source, open_records
@@ -90,9 +90,6 @@ def _student_by_student(lines: DataFrame) -> DataFrame:
 
 
 def _parse_ids(requested: Sequence[str]) -> list[int]:
-    ids = set()
-    for text in [requested] if isinstance(requested, str) else requested:
-        if not re.fullmatch(r"[+-]?[0-9]+", str(text).strip()):
-            raise ValueError(f"student id {text!r} is not an integer")
-        ids.add(int(text))
+    texts = [requested] if isinstance(requested, str) else requested
+    ids = {int(integer_text(text, "student id")) for text in texts}
     return sorted(number for number in ids if number in _POSSIBLE_IDS)

@@ -20,6 +20,7 @@ from rollbook.reports.parameters import DEFAULTS, ReportParameters
 from rollbook.reports.probation import probation_exits, probation_students
 from rollbook.reports.registrar import transcripts
 from rollbook.reports.scorecard import program_scorecard
+from rollbook.sources.fingerprints import fingerprints
 from rollbook.sources.folders import Manifest
 from rollbook.sources.literals import literal_table
 from rollbook.sources.records import Records, Source, check_tables, open_records
@@ -44,28 +45,35 @@ def run_report_suite(
 
     The input tables are checked first. Each report goes to ``<output>/<report>`` and is then noted
     in the manifest in ``<output>/_finished``. A later run into the same folder keeps the reports
-    that were finished with the same parameters and does the others, so use a new folder for new
-    data. Up to ``at_once`` reports share the cluster.
+    that were finished from the same rows with the same parameters, and does the others. Up to
+    ``at_once`` reports share the cluster.
     """
     check_tables(spark, source, ACADEMIC_TABLES)
     output = output or scratch_folder(spark, "reports")
     manifest = Manifest(spark, f"{output}/_finished")
     revision, finished = manifest.load()
+    records = open_records(spark, source)
+    inputs = fingerprints(**{table: records[table] for table in ACADEMIC_TABLES})
     reports = _arguments_by_report(parameters)
-    pending = {
-        report: arguments
+    bases = {
+        report.__name__: {"parameters": _as_json(arguments), "inputs": inputs}
         for report, arguments in reports.items()
-        if finished.get(report.__name__, {}).get("parameters") != _as_json(arguments)
     }
-    records = open_records(spark, source)
+    current = {name: entry for name, entry in finished.items() if entry.get("basis") == bases[name]}
+    if current != finished:
+        # A report is struck off before it is replaced, so that a stop cannot leave a false entry.
+        revision, finished = revision + 1, current
+        manifest.save(revision, finished)
+    pending = [job for job in reports.items() if job[0].__name__ not in finished]
     with ThreadPoolExecutor(at_once) as pool:
         running = [
             pool.submit(inheritable_thread_target(spark)(_produce), spark, records, output, *job)
-            for job in pending.items()
+            for job in pending
         ]
         for done in as_completed(running):
             if done.exception() is None:
-                finished |= done.result()
+                name, counts = done.result()
+                finished[name] = {**counts, "basis": bases[name]}
                 revision += 1
                 manifest.save(revision, finished)
     # A failure is raised only now, so that the reports that did finish are all on record.
@@ -106,19 +114,14 @@ def _arguments_by_report(chosen: ReportParameters) -> dict[Report, dict[str, Any
 
 def _produce(
     spark: SparkSession, records: Records, output: str, report: Report, arguments: dict[str, Any]
-) -> dict[str, dict[str, Any]]:
-    """Store one report and return its entry for the manifest."""
+) -> tuple[str, dict[str, int]]:
+    """Store one report and return its name and counts."""
     folder = f"{output}/{report.__name__}"
     if report in _WRITE_THEIR_OWN_FILES:
         stored = report(spark, records, output=folder, **arguments)
     else:
         stored = store(report(spark, records, **arguments), folder)
-    entry = {
-        "parameters": _as_json(arguments),
-        "row_count": stored.count(),
-        "column_count": len(stored.columns),
-    }
-    return {report.__name__: entry}
+    return report.__name__, {"row_count": stored.count(), "column_count": len(stored.columns)}
 
 
 def _as_json(arguments: dict[str, Any]) -> dict[str, Any]:

@@ -21,17 +21,15 @@ class Setting(NamedTuple):
 # These choose between plans that give the same answer. None of them drops or caps rows.
 MAX_GROUP_ROWS = Setting("spark.rollbook.maxGroupRows", 50_000)
 PAIR_TILE_ROWS = Setting("spark.rollbook.pairTileRows", 500)
-MAX_TASK_ROWS = Setting("spark.rollbook.maxTaskRows", 1_000_000)
 FILES_PER_BATCH = Setting("spark.rollbook.filesPerBatch", 1000)
 BACKFILL_BATCHES = Setting("spark.rollbook.backfillBatches", 3)
 SHUFFLE_PARTITIONS = Setting("spark.sql.shuffle.partitions", 200)
 
-_SPLIT_SKEWED_JOINS = "spark.sql.adaptive.forceOptimizeSkewedJoin"
-
 RECOMMENDED_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
-    _SPLIT_SKEWED_JOINS: "true",
+    # Most jobs join on a key and then group by it, and Spark would leave such a join skewed.
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Lets a shuffled join hash its dimension instead of sorting the enrollments, where it fits.
     "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
     # Beyond 2,000 partitions Spark averages shuffle block sizes, which would hide a hot key.
@@ -50,13 +48,3 @@ def build_session(
     if master:
         builder = builder.master(master)
     return builder.config(map={**RECOMMENDED_SETTINGS, **(settings or {})}).getOrCreate()
-
-
-def allow_skew_splitting(spark: SparkSession) -> None:
-    """Let adaptive execution split a hot join key, unless the session has decided otherwise.
-
-    By default Spark leaves a skewed join alone when the next step reuses its partitioning, and
-    most jobs here join on a student or an offering and then group by the same key.
-    """
-    if spark.conf.get(_SPLIT_SKEWED_JOINS, None) is None:
-        spark.conf.set(_SPLIT_SKEWED_JOINS, "true")

@@ -6,17 +6,21 @@ import math
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from rollbook.session import BACKFILL_BATCHES, FILES_PER_BATCH
+from rollbook.sources.fingerprints import fingerprints
 from rollbook.sources.folders import Folder
+from rollbook.sources.scratch import materialize_measured, temporary_steps
 
 _MIN_FILES_PER_BATCH = 4
 
 
 @dataclass(frozen=True)
 class Arrivals:
-    """A folder, the Parquet files in it and how many of them make a batch."""
+    """A named lot of Parquet files in a folder, and how many of them make a batch."""
 
+    name: str
     folder: str
     files: list[str]
     files_per_batch: int
@@ -27,17 +31,46 @@ class Arrivals:
         return [self.files[start : start + size] for start in range(0, len(self.files), size)]
 
 
-def replay(rows: DataFrame, workspace: str) -> Arrivals:
-    """Copy all rows, unchanged and without a shuffle, to ``<workspace>/arrivals``.
+def replay(rows: DataFrame, workspace: str) -> list[Arrivals]:
+    """Return lots of files under ``<workspace>/arrivals`` that together hold exactly ``rows``.
 
-    The copy is made once. A job that is restarted finds the same files and can resume.
+    A lot never changes, so a job that is restarted finds the same files and can resume. Rows that
+    the table has gained since become a further lot. If it has lost rows, which no feed can take
+    back, the workspace is refused.
     """
     spark = rows.sparkSession
-    home, batches = Folder(spark, workspace), BACKFILL_BATCHES.get(spark)
-    if not home.has("arrivals"):
-        rows_per_file = math.ceil(rows.count() / (batches * _MIN_FILES_PER_BATCH))
-        with home.draft_of("arrivals") as draft:
-            rows.write.option("maxRecordsPerFile", rows_per_file).parquet(draft)
-    files = [home / f"arrivals/{name}" for name in sorted(home.names("arrivals"))]
-    files_per_batch = min(math.ceil(len(files) / batches), FILES_PER_BATCH.get(spark))
-    return Arrivals(home / "arrivals", files, max(files_per_batch, 1))
+    home, batches = Folder(spark, f"{workspace}/arrivals"), BACKFILL_BATCHES.get(spark)
+    names = sorted(home.names(), key=int)
+
+    def add_lot(new: DataFrame, count: int) -> None:
+        names.append(str(len(names) + 1))
+        rows_per_file = math.ceil(count / (batches * _MIN_FILES_PER_BATCH))
+        with home.draft_of(names[-1]) as draft:
+            new.write.option("maxRecordsPerFile", rows_per_file).parquet(draft)
+
+    def lot(name: str) -> Arrivals:
+        files = [home / f"{name}/{file}" for file in sorted(home.names(name))]
+        files_per_batch = min(math.ceil(len(files) / batches), FILES_PER_BATCH.get(spark))
+        return Arrivals(f"backfill-{name}", home / name, files, max(files_per_batch, 1))
+
+    if not names:
+        add_lot(rows, rows.count())
+        return [lot(names[0])]
+    replayed = spark.read.schema(rows.schema).parquet(*(home / name for name in names))
+    if len(set(fingerprints(now=rows, before=replayed).values())) > 1:
+        with temporary_steps():
+            add_lot(*_gained(rows, replayed, workspace))
+    return [lot(name) for name in names]
+
+
+def _gained(rows: DataFrame, replayed: DataFrame, workspace: str) -> tuple[DataFrame, int]:
+    signed = rows.withColumn("gain", F.lit(1)).union(replayed.withColumn("gain", F.lit(-1)))
+    changes, measured = materialize_measured(
+        signed.groupBy(rows.columns).agg(F.sum("gain").alias("gain")).where("gain != 0"),
+        least=F.min("gain"),
+        count=F.sum("gain"),
+    )
+    if (measured["least"] or 0) < 0:
+        raise ValueError(f"the source lacks rows that {workspace} has taken in; use a new folder")
+    copies = F.explode(F.sequence(F.lit(1), "gain"))
+    return changes.withColumn("gain", copies).drop("gain"), measured["count"] or 0

@@ -6,11 +6,17 @@ Deliveries that may hold bad lines go through :mod:`rollbook.sources.deliveries`
 
 from __future__ import annotations
 
+import csv
+import re
+from collections.abc import Mapping, Sequence
+from functools import reduce
+from typing import NamedTuple
+from urllib.parse import unquote
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rollbook.functions.csv_text import BYTE_ORDER_MARK, clean_value
-from rollbook.sources.deliveries import FILE_FIELDS
 from rollbook.sources.records import SchemaError
 from rollbook.sources.schemas import TABLES, ddl, key_of
 
@@ -34,30 +40,113 @@ HEADER_NAMES = {
     "EmployeeLName": "instructor_last_name",
 }
 
+_MAX_LAYOUTS = 1000
+_GLOB_SIGNS = re.compile(r"[][{}*?\\]")
+
+
+class CsvLayout(NamedTuple):
+    """The files that start with the same header line."""
+
+    headers: list[str]
+    line_end: str
+    files: list[str]
+
+
+def read_csv_table(
+    spark: SparkSession,
+    path: str,
+    table: str,
+    headers: Mapping[str, str] | None = None,
+    multi_line: bool = True,
+) -> DataFrame:
+    """Read CSV files as the named table, each by its own header; see :func:`conform_table`.
+
+    Quoted line breaks are data, which makes each file one task. If there are none,
+    ``multi_line=False`` lets many tasks share a large file.
+    """
+    return read_layouts(spark, find_layouts(spark, path), table, headers, multi_line)
+
+
+def find_layouts(spark: SparkSession, path: str) -> list[CsvLayout]:
+    """Group the files at a path by their first lines, which the executors read."""
+    lines = spark.read.text(path, lineSep="\n").where("_metadata.file_block_start = 0")
+    groups = (
+        lines.select("_metadata.file_path", "value", F.monotonically_increasing_id().alias("place"))
+        .groupBy("file_path")
+        .agg(F.min_by("value", "place").alias("line"))
+        .groupBy("line")
+        .agg(F.collect_list("file_path"))
+        .take(_MAX_LAYOUTS + 1)
+    )
+    if len(groups) > _MAX_LAYOUTS:
+        raise SchemaError(f"the files at {path} have over {_MAX_LAYOUTS} different headers")
+    return [
+        CsvLayout(
+            next(csv.reader([line])),
+            "\r\n" if line.endswith("\r") else "\n",
+            [_GLOB_SIGNS.sub(r"\\\g<0>", unquote(file)) for file in sorted(files)],
+        )
+        for line, files in sorted(groups)
+    ]
+
 
-def read_csv_table(spark: SparkSession, path: str, table: str) -> DataFrame:
-    """Read CSV files with a header line as the named table, taking the fields by position."""
-    fields = FILE_FIELDS.get(table, TABLES[table])
-    as_text = ddl(dict.fromkeys(fields, "string"))
-    rows = spark.read.csv(path, schema=as_text, header=True, escape='"', mode="FAILFAST")
-    return conform_table(rows, table)
+def read_layouts(
+    spark: SparkSession,
+    layouts: Sequence[CsvLayout],
+    table: str,
+    headers: Mapping[str, str] | None = None,
+    multi_line: bool = True,
+) -> DataFrame:
+    """Read the files of some layouts as one table."""
+    parts = [spark.createDataFrame([], ddl(TABLES[table])).limit(0)] if not layouts else []
+    for layout in layouts:
+        rows = spark.read.csv(
+            layout.files,
+            schema=ddl({f"field_{place}": "string" for place in range(len(layout.headers))}),
+            header=True,
+            escape='"',
+            charToEscapeQuoteEscaping='"',
+            unescapedQuoteHandling="RAISE_ERROR",
+            multiLine=multi_line,
+            lineSep=layout.line_end,
+            mode="FAILFAST",
+        )
+        parts.append(conform_table(rows.toDF(*layout.headers), table, headers))
+    return reduce(DataFrame.union, parts)
+
+
+def match_headers(
+    found: Sequence[str], table: str, headers: Mapping[str, str] | None = None
+) -> list[str | None]:
+    """Name the table's column for each header, or None if it has none.
+
+    ``headers`` maps a caller's own names to columns and overrides the usual ones. Case, padding
+    and underscores are ignored. The key must be there, and no column may be there twice.
+    """
+    names = {**dict(zip(TABLES[table], TABLES[table])), **HEADER_NAMES, **(headers or {})}
+    known = {_plain(header): name for header, name in names.items() if name in TABLES[table]}
+    columns = [known.get(_plain(header)) for header in found]
+    if key_of(table) not in columns:
+        raise SchemaError(f"none of {found} is the key of {table}")
+    if repeated := [name for name in TABLES[table] if columns.count(name) > 1]:
+        raise SchemaError(f"{found} has {table}.{repeated[0]} more than once")
+    return columns
 
 
-def conform_table(rows: DataFrame, table: str) -> DataFrame:
-    """Give rows under any known header names the table's columns and types.
+def conform_table(
+    rows: DataFrame, table: str, headers: Mapping[str, str] | None = None
+) -> DataFrame:
+    """Give rows the table's columns and types, by the rules of :func:`match_headers`.
 
-    Text loses its padding, and is null if empty or the word ``NULL``. A column that is absent
-    becomes a typed null, except the key. A value unfit for its type fails the job.
+    Text loses its padding, and is null if empty or the word ``NULL``. An unknown column is dropped,
+    and one that is absent becomes a typed null. A value unfit for its type fails the job.
     """
-    known = {_plain(name): name for name in TABLES[table]}
-    known |= {_plain(header): name for header, name in HEADER_NAMES.items()}
     found = {
-        known[_plain(header)]: clean_value(rows[place]) if kind == "string" else rows[place]
-        for place, (header, kind) in enumerate(rows.dtypes)
-        if _plain(header) in known
+        name: clean_value(rows[place]) if kind == "string" else rows[place]
+        for place, (name, (_, kind)) in enumerate(
+            zip(match_headers(rows.columns, table, headers), rows.dtypes)
+        )
     }
-    if key_of(table) not in found:
-        raise SchemaError(f"none of {rows.columns} is the key of {table}")
     columns = [
         _checked_cast(found.get(name, F.lit(None)), kind, f"{table}.{name}").alias(name)
         for name, kind in TABLES[table].items()

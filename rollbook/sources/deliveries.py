@@ -9,7 +9,6 @@ from __future__ import annotations
 
 import operator
 from functools import reduce
-from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -22,8 +21,8 @@ from rollbook.functions.csv_text import (
     split_fields,
 )
 from rollbook.operators.groups import OrderedGroups
-from rollbook.sources.folders import Folder
 from rollbook.sources.schemas import TABLES
+from rollbook.sources.scratch import materialize
 
 LOOKUP_TABLES = ("departments", "programs", "subjects", "terms", "grades", "classifications")
 
@@ -42,11 +41,9 @@ def read_delivery_files(spark: SparkSession, folder: str) -> DataFrame:
     A large file is read and numbered by many tasks. A line's id depends only on its own delivery,
     so deliveries can be read separately and merged later.
     """
-    text = spark.read.text(f"{folder}/[0-9]*/*.csv")
-    path = F.col("_metadata.file_path")
-    lines = text.select(
-        F.regexp_extract(path, r"/([^/]+)/[^/]+$", 1).cast("bigint").alias("delivery_id"),
-        F.col("_metadata.file_name").alias("file_name"),
+    pattern = f"{folder}/[0-9]*/*.csv"
+    lines = spark.read.text(pattern).select(
+        *_file_columns(),
         F.col("_metadata.file_block_start").alias("block"),
         F.monotonically_increasing_id().alias("place_in_block"),
         F.col("value").alias("text"),
@@ -57,16 +54,14 @@ def read_delivery_files(spark: SparkSession, folder: str) -> DataFrame:
         .totals("file_name", header_position=F.min("position"))
         .rows()
     )
-    # The text reader swallows byte-order marks, which the reconciliation has to report.
-    marked = F.concat_ws("/", "delivery_id", "file_name").isin(_marked_files(spark, folder, text))
+    marks = materialize(_marked_files(spark, pattern))
     line_no = F.col("position") - F.col("header_position") + 1
-    mark = F.when(marked & (line_no == 1), BYTE_ORDER_MARK).otherwise("")
-    return numbered.select(
+    return numbered.join(marks, ["delivery_id", "file_name"], "left").select(
         (F.col("delivery_id") * _LINE_IDS_PER_DELIVERY + F.col("position")).alias("line_id"),
         "delivery_id",
         "file_name",
         line_no.cast("int").alias("line_no"),
-        F.concat(mark, "text").alias("raw_line"),
+        F.concat_ws("", F.when(line_no == 1, F.col("mark")), "text").alias("raw_line"),
     )
 
 
@@ -138,10 +133,16 @@ def _field(place: int) -> Column:
     return F.get("fields", place)
 
 
-def _marked_files(spark: SparkSession, folder: str, text: DataFrame) -> list[str]:
-    root, mark = Folder(spark, folder), BYTE_ORDER_MARK.encode()
-    return [
-        f"{int(delivery)}/{name}"
-        for *_, delivery, name in (path.split("/") for path in text.inputFiles())
-        if root.starts_with(f"{delivery}/{unquote(name)}", mark)
-    ]
+def _file_columns() -> list[Column]:
+    folder_name = F.regexp_extract("_metadata.file_path", r"/([^/]+)/[^/]+$", 1)
+    return [folder_name.cast("bigint").alias("delivery_id"), F.col("_metadata.file_name")]
+
+
+def _marked_files(spark: SparkSession, pattern: str) -> DataFrame:
+    """Find the files with a byte-order ``mark``, which the text reader swallows.
+
+    They are the ones that are longer than the lines and line feeds that it returns.
+    """
+    unread = F.max("_metadata.file_size") - F.sum(F.octet_length("value") + 1)
+    files = spark.read.text(pattern, lineSep="\n").groupBy(*_file_columns())
+    return files.agg(F.when(unread > 0, BYTE_ORDER_MARK).alias("mark")).dropna(subset="mark")

@@ -45,10 +45,6 @@ class Folder:
         with closing(self._files.open(self._entry(name))) as stream:
             return bytes(stream.readAllBytes()).decode()
 
-    def starts_with(self, name: str, prefix: bytes) -> bool:
-        with closing(self._files.open(self._entry(name))) as stream:
-            return bytes(stream.readNBytes(len(prefix))) == prefix
-
     def create_text(self, name: str, text: str) -> None:
         """Create a new file that readers see either whole or not at all."""
         with self.draft_of(name) as draft:
@@ -60,8 +56,12 @@ class Folder:
         """Yield a hidden path to write to, and on success give it ``name``, which must be free."""
         draft = f"_draft-{uuid.uuid4().hex}"
         yield self / draft
-        if self.has(name) or not self._files.rename(self._entry(draft), self._entry(name)):
-            raise FileExistsError(f"{self / name} was written by someone else")
+        self.rename(draft, name)
+
+    def rename(self, old: str, new: str) -> None:
+        """Give an entry another name, which must be free."""
+        if self.has(new) or not self._files.rename(self._entry(old), self._entry(new)):
+            raise FileExistsError(f"{self / new} was written by someone else")
 
     def make_temporary(self, label: str) -> str:
         """Create a uniquely named subfolder that is removed when the application exits."""

@@ -7,6 +7,8 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rollbook.sources.schemas import ddl
+
 
 def literal_table(
     spark: SparkSession, rows: Sequence[Sequence], columns: Mapping[str, str]
@@ -24,4 +26,5 @@ def literal_table(
         )
         for row in rows
     ]
-    return spark.range(1, numPartitions=1).select(F.inline(F.array(*structs)))
+    listed = F.array(*structs).cast(f"array<struct<{ddl(columns)}>>")
+    return spark.range(1, numPartitions=1).select(F.inline(listed))

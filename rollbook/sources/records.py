@@ -8,10 +8,12 @@ from functools import cache
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from rollbook.session import allow_skew_splitting
 from rollbook.sources.schemas import TABLES, ddl
 
+_NOT_FOUND = ("PATH_NOT_FOUND", "TABLE_OR_VIEW_NOT_FOUND")
+
 
 class SchemaError(ValueError):
     """An input table is missing, or lacks a declared column or type."""
@@ -26,6 +28,16 @@ class Records:
     def __getitem__(self, table: str) -> DataFrame:
         return self._open_table(table)
 
+    def optional(self, table: str) -> DataFrame:
+        """Return a table that a source may lack; it then has no rows."""
+        try:
+            return self[table]
+        except (AnalysisException, SchemaError) as error:
+            if isinstance(error, AnalysisException) and error.getCondition() not in _NOT_FOUND:
+                raise
+        nulls = (F.lit(None).cast(kind).alias(name) for name, kind in TABLES[table].items())
+        return self["students"].select(*nulls).limit(0)
+
     def replacing(self, **frames: DataFrame) -> Records:
         """Return the same records with some tables swapped for the given DataFrames."""
         return Records(lambda table: frames[table] if table in frames else self[table])
@@ -58,8 +70,7 @@ Source = str | os.PathLike | Records
 
 
 def open_records(spark: SparkSession, source: Source) -> Records:
-    """Resolve a job's source argument and prepare the session for skewed keys."""
-    allow_skew_splitting(spark)
+    """Resolve a job's source argument."""
     return source if isinstance(source, Records) else Records.from_folder(spark, source)
 
 

@@ -66,6 +66,42 @@ TABLES: dict[str, dict[str, str]] = {
         "department_code": "string",
         "department_name": "string",
     },
+    "applications": {
+        "application_id": "bigint",
+        "student_id": "bigint",
+        "first_name": "string",
+        "last_name": "string",
+        "birth_date": "date",
+        "email": "string",
+        "phone": "string",
+        "postcode": "string",
+    },
+    "program_history": {
+        "declaration_id": "bigint",
+        "student_id": "bigint",
+        "program_id": "bigint",
+        "declared_on": "date",
+    },
+    "requirement_courses": {
+        "option_id": "bigint",
+        "requirement_id": "bigint",
+        "course_id": "bigint",
+        "program_id": "bigint",
+        "requirement": "string",
+        "valid_from": "date",
+        "valid_to": "date",
+    },
+    "meetings": {
+        "meeting_id": "bigint",
+        "offering_id": "bigint",
+        "room_id": "bigint",
+        "weekday": "int",
+        "start_minute": "int",
+        "end_minute": "int",
+        "building_id": "bigint",
+        "room": "string",
+        "capacity": "int",
+    },
     "buildings": {"building_id": "bigint", "building": "string"},
     "rooms": {"room_id": "bigint", "building_id": "bigint", "room": "string"},
     "extract_lines": {
@@ -77,8 +113,20 @@ TABLES: dict[str, dict[str, str]] = {
     },
 }
 
-# The tables that the reports read; the others only come in through deliveries.
-ACADEMIC_TABLES = tuple(t for t in TABLES if t not in ("buildings", "rooms", "extract_lines"))
+# The tables that the semester reports read.
+ACADEMIC_TABLES = (
+    "enrollments",
+    "students",
+    "offerings",
+    "courses",
+    "employees",
+    "terms",
+    "grades",
+    "classifications",
+    "programs",
+    "subjects",
+    "departments",
+)
 
 
 def ddl(columns: Mapping[str, str]) -> str:

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import os
 from collections.abc import Callable, Iterable, Sequence
-from typing import NamedTuple
+from typing import Any, NamedTuple
 from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from rollbook.operators.joins import keep_matching
+from rollbook.operators.key_ranges import covering_ranges
 from rollbook.operators.latest import latest_rows
 from rollbook.sources.folders import Folder, Manifest
 from rollbook.sources.formats import FORMATS, PARQUET, FileFormat
@@ -25,6 +26,9 @@ _COMMIT = "commit"
 _REMOVED = "is_removed"
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
+# Parquet skips by the least and greatest key of each page, so small pages make lookups precise.
+_FINE_PAGES = {"parquet.page.row.count.limit": "1000"}
+
 
 class Batch(NamedTuple):
     """Identifies a write, so that repeating it has no effect. A feed's numbers must rise."""
@@ -39,6 +43,9 @@ class StoredTable:
     A table with a ``key`` takes upserts, which append and so cost only as much as their batch.
     Reading keeps each key's row with the greatest ``precedence`` columns, and among equals the one
     written last. Beyond ``max_commits`` appends, the recent ones are folded into one.
+
+    A table that is looked up by an integer column names it first in ``cluster_by``. Every commit is
+    then stored in that order, and a lookup reads only the pages on which its values could lie.
     """
 
     def __init__(
@@ -49,6 +56,7 @@ class StoredTable:
         key: Sequence[str] = (),
         precedence: Sequence[str] = (),
         partition_by: Sequence[str] = (),
+        cluster_by: Sequence[str] = (),
         file_format: FileFormat = PARQUET,
         max_commits: int = 16,
     ):
@@ -57,13 +65,15 @@ class StoredTable:
         self._manifest = Manifest(spark, self._folder / "_manifest")
         self._layout = {"format": file_format.name, "key": [*key], "precedence": [*precedence]}
         self._partition_by = partition_by
+        self._cluster_by = cluster_by
         self._max_commits = max_commits
 
     def exists(self) -> bool:
         return bool(self._state())
 
-    def has_applied(self, batch: Batch) -> bool:
-        return _is_applied(self._state(), batch)
+    def notes(self) -> dict[str, Any]:
+        """Return what the latest write recorded about itself."""
+        return self._state().get("notes", {})
 
     def read(self, matching: DataFrame | None = None) -> DataFrame:
         """Return the current rows, or those that agree with ``matching`` on its (key) columns."""
@@ -72,6 +82,8 @@ class StoredTable:
             raise FileNotFoundError(f"no table has been stored in {self._folder.path}")
         rows = self._scan(state, state["folders"])
         if matching is not None:
+            if self._cluster_by and self._cluster_by[0] in matching.columns:
+                rows = rows.where(covering_ranges(matching, self._cluster_by[0]))
             rows = keep_matching(rows, matching)
         if state["key"]:
             rows = _resolve(rows, state) if len(state["folders"]) > 1 else rows
@@ -88,19 +100,19 @@ class StoredTable:
         commits = {name for name in self._folder.names() if name.startswith(f"{_COMMIT}=")}
         return [self._folder / name for name in sorted(commits - in_use)]
 
-    def replace(self, rows: DataFrame, batch: Batch | None = None) -> None:
-        """Make ``rows`` the whole table."""
-        self._commit(rows, batch, keeps=lambda folder: False)
+    def replace(self, rows: DataFrame, notes: dict | None = None) -> None:
+        """Make ``rows`` the whole table. ``notes`` are recorded in the same step."""
+        self._commit(rows, None, lambda folder: False, notes)
 
     def replace_partitions(
-        self, rows: DataFrame, partitions: Iterable[Sequence], batch: Batch | None = None
+        self, rows: DataFrame, partitions: Iterable[Sequence], notes: dict | None = None
     ) -> None:
         """Swap the partitions with the given values for ``rows``; the others are not touched."""
         replaced = {
             tuple(_NULL_PARTITION if value in (None, "") else str(value) for value in values)
             for values in partitions
         }
-        self._commit(rows, batch, keeps=lambda folder: _partition_values(folder) not in replaced)
+        self._commit(rows, None, lambda folder: _partition_values(folder) not in replaced, notes)
 
     def append(self, rows: DataFrame, batch: Batch | None = None) -> None:
         """Add ``rows`` to the table."""
@@ -131,7 +143,13 @@ class StoredTable:
                 rows = rows.where(~F.col(_REMOVED))
         self._commit(rows.drop(_COMMIT), None, keeps=lambda folder: folder not in recent)
 
-    def _commit(self, rows: DataFrame, batch: Batch | None, keeps: Callable[[str], bool]) -> dict:
+    def _commit(
+        self,
+        rows: DataFrame,
+        batch: Batch | None,
+        keeps: Callable[[str], bool],
+        notes: dict | None = None,
+    ) -> dict:
         revision, state = self._manifest.load()
         if batch and _is_applied(state, batch):
             return state
@@ -148,13 +166,18 @@ class StoredTable:
             "schema": rows.schema.toNullable().jsonValue(),
             "folders": [*filter(keeps, state.get("folders", [])), *written],
             "applied": state.get("applied", {}) | ({batch.feed: batch.number} if batch else {}),
+            "notes": notes or {},
         }
         self._manifest.save(revision + 1, state)
         return state
 
     def _write_files(self, rows: DataFrame, folder: str) -> list[str]:
         file_format = FORMATS[self._layout["format"]]
-        writer = rows.write.format(file_format.name).options(**file_format.write_options)
+        options = dict(file_format.write_options)
+        if order := self._cluster_by:
+            rows = rows.repartitionByRange(*order).sortWithinPartitions(*order)
+            options |= _FINE_PAGES
+        writer = rows.write.format(file_format.name).options(**options)
         writer.partitionBy(*self._partition_by).save(self._folder / folder)
         folders = [folder]
         for _ in self._partition_by:

@@ -2,7 +2,8 @@
 
 Where :mod:`rollbook.reports` keeps the established figures, these jobs follow the calendar, judge a
 student by their cumulative GPA, count only earned credits and cover all programs at once. A student
-has one program on file, so a change of major also moves their past semesters.
+has one program on file, so a change of major also moves their past semesters; only the jobs in
+:mod:`rollbook.standing.majors` follow the history of declarations.
 """
 
 from rollbook.standing.classes import (
@@ -11,6 +12,7 @@ from rollbook.standing.classes import (
     section_mergers,
     under_enrolled_offerings,
 )
+from rollbook.standing.majors import degree_audit, program_flows, requirement_backlog
 from rollbook.standing.probation import (
     probation_entries,
     probation_outcomes,
@@ -47,4 +49,7 @@ __all__ = [
     "transcript_documents",
     "gpa_policy_comparison",
     "class_rank",
+    "degree_audit",
+    "requirement_backlog",
+    "program_flows",
 ]

@@ -77,12 +77,13 @@ def section_mergers(
 ) -> DataFrame:
     """Find courses with several sections in a term of which at least one does not break even.
 
-    ``sections_to_keep`` is how many their seats could fill to break-even size, and at least 1. If
-    that is all of them, moving students between sections is enough and none need be cancelled.
+    ``sections_to_keep`` is how many their seats could fill to break-even size. If that is all of
+    them, moving students between sections is enough and none need be cancelled. A course whose
+    seats could not fill even one is left out, as no merger would help it.
     """
     records = open_records(spark, source)
     sections, seats = F.count("*"), F.sum("student_count")
-    fillable = F.greatest(F.floor(seats / break_even), F.lit(1))
+    fillable = F.floor(seats / break_even)
     return (
         _with_headcounts(offering_rows(records, "term", "course"), records)
         .groupBy("course_id", "term_id")
@@ -93,6 +94,7 @@ def section_mergers(
             F.least(sections, fillable).alias("sections_to_keep"),
         )
         .where((F.col("sections") > 1) & (F.col("thin_sections") > 0))
+        .where(F.col("seats") >= break_even)
     )
 
 
@@ -104,18 +106,24 @@ def repeat_attempts(spark: SparkSession, source: Source) -> DataFrame:
     """
     records = open_records(spark, source)
     rows = enrollment_rows(records, "grade", "term", "course", "student")
-    repeats = course_attempts(rows, *SEMESTER, "grade_id", "grade").where(F.col("attempts") > 1)
+    repeats = course_attempts(rows, "term_id", "grade_id").where(F.col("attempts") > 1)
+    # Only ids go through the aggregates; the few repeats get their text afterwards.
+    for attempt, role in (("first", "initial"), ("last", "final")):
+        for table, key in (("terms", "term_id"), ("grades", "grade_id")):
+            same = F.col(f"{attempt}.{key}") == F.col(f"{role}_{table}.{key}")
+            repeats = repeats.join(records[table].alias(f"{role}_{table}"), same)
     in_progress = F.col("last.grade_id") == IN_PROGRESS_GRADE_ID
+    final_grade = F.when(in_progress, IN_PROGRESS_LABEL).otherwise(F.col("final_grades.grade"))
     return repeats.select(
         "student_id",
         "course_id",
         "attempts",
-        F.col("first.year").alias("initial_year"),
-        F.col("first.semester").alias("initial_semester"),
-        F.col("first.grade").alias("initial_grade"),
-        F.col("last.year").alias("final_year"),
-        F.col("last.semester").alias("final_semester"),
-        F.when(in_progress, IN_PROGRESS_LABEL).otherwise(F.col("last.grade")).alias("final_grade"),
+        F.col("initial_terms.year").alias("initial_year"),
+        F.col("initial_terms.semester").alias("initial_semester"),
+        F.col("initial_grades.grade").alias("initial_grade"),
+        F.col("final_terms.year").alias("final_year"),
+        F.col("final_terms.semester").alias("final_semester"),
+        final_grade.alias("final_grade"),
     )
 
 

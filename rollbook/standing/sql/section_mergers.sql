@@ -11,7 +11,7 @@ SELECT
     count(*) AS sections,
     count(*) FILTER (students < 10) AS thin_sections,
     CAST(sum(students) AS BIGINT) AS seats,
-    least(sections, greatest(seats // 10, 1)) AS sections_to_keep
+    least(sections, seats // 10) AS sections_to_keep
 FROM sizes
 GROUP BY course_id, term_id
-HAVING sections > 1 AND thin_sections > 0
+HAVING sections > 1 AND thin_sections > 0 AND seats >= 10

@@ -11,6 +11,7 @@ from rollbook.sources.arrivals import replay
 from rollbook.sources.folders import Folder
 from rollbook.sources.records import Records
 from rollbook.sources.schemas import TABLES, ddl
+from rollbook.sources.scratch import temporary_steps
 from rollbook.sources.stored import Batch
 
 
@@ -28,27 +29,32 @@ def follow(
     passes the :class:`Batch` on to each write, so that those it had completed are not repeated.
     The backfill and the inbox are numbered separately, so the one can be followed by the other.
     """
-    if inbox is None:
-        arrivals = replay(records[table], output)
-        feed, inbox, files_per_batch = "backfill", arrivals.folder, arrivals.files_per_batch
-    else:
-        feed, files_per_batch = "inbox", FILES_PER_BATCH.get(spark)
     schema = ddl(TABLES[table])
-    folder = Folder(spark, inbox)
-    if folder.has(".") and not any(folder.names()):
+
+    def drain(feed: str, folder: str, files_per_batch: int) -> None:
+        def handle_batch(rows: DataFrame, number: int) -> None:
+            with temporary_steps():
+                handle(rows, Batch(feed, number))
+
+        query = (
+            spark.readStream.schema(schema)
+            .option("maxFilesPerTrigger", files_per_batch)
+            .parquet(folder)
+            .writeStream.foreachBatch(handle_batch)
+            .option("checkpointLocation", f"{output}/progress/{feed}")
+            .trigger(availableNow=True)
+            .start()
+        )
+        try:
+            query.awaitTermination()
+        finally:
+            query.stop()
+
+    if inbox is None:
+        for lot in replay(records[table], output):
+            drain(lot.name, lot.folder, lot.files_per_batch)
+    elif Folder(spark, inbox).has(".") and not any(Folder(spark, inbox).names()):
         # Nothing has arrived yet; an empty batch gives the job's tables their columns.
         handle(spark.createDataFrame([], schema).limit(0), Batch("empty"))
-        return
-    query = (
-        spark.readStream.schema(schema)
-        .option("maxFilesPerTrigger", files_per_batch)
-        .parquet(inbox)
-        .writeStream.foreachBatch(lambda rows, number: handle(rows, Batch(feed, number)))
-        .option("checkpointLocation", f"{output}/progress/{feed}")
-        .trigger(availableNow=True)
-        .start()
-    )
-    try:
-        query.awaitTermination()
-    finally:
-        query.stop()
+    else:
+        drain("inbox", inbox, FILES_PER_BATCH.get(spark))

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from rollbook.functions.grading import is_finished
 from rollbook.operators.groups import OrderedGroups
+from rollbook.operators.joins import keep_matching
 from rollbook.plans.seats import ENTRY_ORDER, SEAT
 from rollbook.sources.deliveries import accepted_rows, check_lines, rejected_lines
 from rollbook.sources.records import Source, open_records
@@ -28,7 +29,7 @@ def stream_student_deliveries(
     records = open_records(spark, source)
     output = output or scratch_folder(spark, "student-history")
     quarantine = StoredTable(spark, f"{output}/quarantine", key=["line_id"])
-    lines = StoredTable(spark, f"{output}/lines")
+    lines = StoredTable(spark, f"{output}/lines", cluster_by=["student_id", "line_id"])
     history = StoredTable(spark, f"{output}/history", key=["student_id", "version"])
 
     def update(arrived: DataFrame, batch: Batch) -> None:
@@ -36,9 +37,9 @@ def stream_student_deliveries(
         quarantine.upsert(rejected_lines(checked).distinct(), batch)
         accepted = accepted_rows(checked, "students")
         lines.append(accepted.select("student_id", "line_id", "delivery_id", *_DETAILS), batch)
-        touched = lines.read(matching=accepted.select("student_id"))
+        touched = materialize(lines.read(matching=accepted.select("student_id")))
         # More lines never mean fewer versions, so these overwrite all that the students had.
-        history.upsert(_versions(touched, sized_by=lines.read()), batch)
+        history.upsert(_versions(touched), batch)
 
     follow(spark, records, "extract_lines", update, output, inbox)
     return history.read()
@@ -53,32 +54,32 @@ def stream_grade_changes(
     """
     records = open_records(spark, source)
     output = output or scratch_folder(spark, "grade-changes")
-    entries = StoredTable(spark, f"{output}/entries")
+    entries = StoredTable(spark, f"{output}/entries", cluster_by=[*SEAT, "enrollment_id"])
     changes = StoredTable(spark, f"{output}/changes", key=["enrollment_id"])
 
     def update(arrived: DataFrame, batch: Batch) -> None:
         finished = arrived.select(*SEAT, *ENTRY_ORDER, "grade_id").dropna().where(is_finished())
         entries.append(finished.distinct(), batch)
+        touched = materialize(entries.read(matching=finished.select(*SEAT)))
         # Nearly every seat has one grade throughout, and needs no ordering to rule out a change.
         regraded = (
-            entries.read(matching=finished.select(*SEAT))
-            .groupBy(*SEAT)
+            touched.groupBy(*SEAT)
             .agg((F.min("grade_id") != F.max("grade_id")).alias("is_regraded"))
             .where("is_regraded")
         )
-        affected = entries.read(matching=materialize(regraded.select(*SEAT))).distinct()
+        affected = keep_matching(touched, regraded.select(*SEAT)).distinct()
         # A late entry can also show that a stored change was none.
         same_grade = F.col("old_grade_id") == F.col("new_grade_id")
-        changes.upsert(_successions(affected, entries.read()), batch, remove_if=same_grade)
+        changes.upsert(_successions(affected, sized_by=touched), batch, remove_if=same_grade)
 
     follow(spark, records, "enrollments", update, output, inbox)
     return changes.read()
 
 
-def _versions(lines: DataFrame, sized_by: DataFrame) -> DataFrame:
+def _versions(lines: DataFrame) -> DataFrame:
     details = F.struct(*_DETAILS)
     return (
-        OrderedGroups.of(lines, ["student_id"], ["line_id"], sized_by=sized_by)
+        OrderedGroups.of(lines, ["student_id"], ["line_id"])
         .previous(details_before=details)
         .transform(lambda rows: rows.where(~details.eqNullSafe(F.col("details_before"))))
         .running_sums(version=F.lit(1))

@@ -3,8 +3,8 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
+from rollbook.operators.key_ranges import covering_ranges
 from rollbook.plans.dimensions import with_optional
 from rollbook.sources.records import Source, open_records
 from rollbook.sources.schemas import TABLES
@@ -22,15 +22,13 @@ def stream_enrollment_intake(
     """
     records = open_records(spark, source)
     output = output or scratch_folder(spark, "intake")
-    entries = StoredTable(spark, f"{output}/entries")
+    entries = StoredTable(spark, f"{output}/entries", cluster_by=["enrollment_id"])
 
     def take_in(arrived: DataFrame, batch: Batch) -> None:
         new = arrived.distinct()
         if entries.exists():
-            # Ids rise with time, so file statistics let this skip the history before the batch.
-            lowest, highest = arrived.agg(F.min("enrollment_id"), F.max("enrollment_id")).first()
-            recent = entries.read().where(F.col("enrollment_id").between(lowest, highest))
-            new = new.join(recent, "enrollment_id", "left_anti")
+            nearby = entries.read().where(covering_ranges(arrived, "enrollment_id"))
+            new = new.join(nearby, "enrollment_id", "left_anti")
         described = with_optional(new, records, "offering")
         entries.append(described.select(*TABLES["enrollments"], "course_id", "term_id"), batch)
 

@@ -25,17 +25,18 @@ def stream_break_even_monitor(
     """
     records = open_records(spark, source)
     output = output or scratch_folder(spark, "break-even")
-    seats = StoredTable(spark, f"{output}/seats")
-    headcounts = StoredTable(spark, f"{output}/headcounts", key=["offering_id"])
+    seats = StoredTable(spark, f"{output}/seats", cluster_by=SEAT)
+    offering = ["offering_id"]
+    headcounts = StoredTable(spark, f"{output}/headcounts", key=offering, cluster_by=offering)
 
     def update(arrived: DataFrame, batch: Batch) -> None:
         seen = arrived.where(has_seat()).groupBy(*SEAT).agg(F.min("recorded_at").alias("moment"))
         seen = with_matching(seen, records, "offering").select(*SEAT, "moment")
-        touched = arrived.select("offering_id")
+        touched = arrived.select(*SEAT)
         known = seats.read(matching=touched) if seats.exists() else seen.select(*SEAT).limit(0)
         seen = seen.join(known.withColumn("added", F.lit(0)), list(SEAT), "left")
         seen = materialize(seen.fillna({"added": 1}))
-        stored = headcounts.read(matching=touched) if headcounts.exists() else None
+        stored = headcounts.read(matching=seen.select(offering)) if headcounts.exists() else None
         # The counts go first: until the seats are stored too, a retry finds the same ones new.
         headcounts.upsert(_headcounts(seen, stored), batch)
         seats.append(seen.where(F.col("added") == 1).select(*SEAT), batch)
@@ -53,7 +54,7 @@ def stream_probation_watch(
     """
     records = open_records(spark, source)
     output = output or scratch_folder(spark, "probation-watch")
-    seats = StoredTable(spark, f"{output}/seats", key=SEAT, precedence=ENTRY_ORDER)
+    seats = StoredTable(spark, f"{output}/seats", key=SEAT, precedence=ENTRY_ORDER, cluster_by=SEAT)
     watch_list = StoredTable(spark, f"{output}/watch_list", key=["student_id"])
 
     def update(arrived: DataFrame, batch: Batch) -> None:

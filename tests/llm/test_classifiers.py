@@ -23,13 +23,14 @@ from tests.support.college import values
 LABELLED = "doc_id long, text string, lang string"
 LABELS = "doc_id long, toxic int"
 URLS = "url string, blocked boolean"
-TINY_PIECES = {piece: 256 + n for n, piece in enumerate([" ", "a", "b", "ab", " a", "ba", "aba", "  "])}
+TINY_PIECES = dict(zip([" ", "a", "b", "ab", " a", "ba", "aba", "  "], range(256, 264)))
 
 
 def spellings(text: str) -> list[list[int]]:
     if not text:
         return [[]]
-    starts = [(p, n) for p, n in TINY_PIECES.items() if text.startswith(p)] or [(text[0], ord(text[0]))]
+    starts = [(piece, n) for piece, n in TINY_PIECES.items() if text.startswith(piece)]
+    starts = starts or [(text[0], ord(text[0]))]
     return [[n, *rest] for piece, n in starts for rest in spellings(text[len(piece) :])]
 
 
@@ -123,7 +124,7 @@ def test_the_url_model_carries_over_to_unseen_hosts_without_python(spark, rng):
     def url(blocked: bool) -> str:
         host, path = prose(rng, 2, "ba de ki lo mu ra so vi").split()
         word = rng.choice(["jackpot", "slots", "pillz"] if blocked else ["news", "docs", ""])
-        return rng.choice([f"https://{host}-{word}.test/{path}", f"http://{host}.test/{word}/{path}"])
+        return rng.choice([f"https://{host}-{word}.test/", f"http://{host}.test/{word}/"]) + path
 
     labelled, unseen = ([(url(n % 3 == 0), n % 3 == 0) for n in range(450)] for _ in range(2))
     model = train_url_model(frame(spark, [*labelled, (None, True), ("x", None)], URLS))

@@ -37,7 +37,8 @@ def test_groups_and_links_equal_brute_force(spark, rng, size, percent, cell_rows
         *chain,
         *(prose(rng, rng.randint(1, 9), "a b") for _ in range(120)),
         *(f"{prose(rng, rng.randint(0, 30))} {crowd[:400]}" for _ in range(30)),
-        *[None, None, "", " \t\n", "One", " oNE\x0b", "É", "é", "a\xa0b", "x y", "x y z", "x\0", "x"],
+        *[None, None, "", " \t\n", "One", " oNE\x0b", "É", "é", "a\xa0b"],
+        *["x y", "x y z", "x\0", "x"],
         *([giant, edited(rng, giant, 50)] if size == 3 else []),
     ]
     rng.shuffle(texts)
@@ -59,7 +60,8 @@ def test_a_prefix_grows_only_while_that_is_cheap(spark):
     rare, common = list(range(100, 120)), list(range(17))
     rows = [(1, rare), (2, rare), (3, [200, 201, 202, *common]), (4, [200, 201, 202])]
     rows += [(n, common) for n in range(5, 300)]
-    sets = frame(spark, [(n, len(s), s) for n, s in rows], "id long, size long, shingles array<long>")
+    sets = frame(spark, rows, "id long, shingles array<long>")
+    sets = sets.selectExpr("*", "size(shingles) AS size")
 
     prefixes = by_id(adaptive_prefixes(sets, Fraction(9, 10), 8), "matches", "prefix")
 

@@ -90,7 +90,8 @@ def test_gradients_equal_finite_differences(network, rng):
     def loss(shift: np.ndarray) -> float:
         return -replace(network, state=network.state + shift).log_probabilities(texts).sum()
 
-    differences = [(loss(step) - loss(-step)) / 2e-6 for step in 1e-6 * np.eye(slopes.state.shape[1])]
+    steps = 1e-6 * np.eye(slopes.state.shape[1])
+    differences = [(loss(step) - loss(-step)) / 2e-6 for step in steps]
     np.testing.assert_allclose(slopes.state[0], differences, atol=1e-5)
 
 
@@ -113,7 +114,8 @@ def test_training_learns_word_order_and_scores_odd_rows(spark, segmenter, rng):
 
 @pytest.mark.parametrize("common_words", [0, 5, 10_000])
 def test_the_baseline_is_the_same_however_words_are_looked_up(spark, rng, common_words):
-    texts = [prose(rng, rng.randint(1, 60)) for _ in range(40)] + [None, "", "Ba\x0cBA É é", "x" * 9999]
+    texts = [prose(rng, rng.randint(1, 60)) for _ in range(40)]
+    texts += [None, "", "Ba\x0cBA É é", "x" * 9999]
     rows = list(enumerate(texts))
     docs = with_clashing_columns(frame(spark, [*rows, rows[0], (None, "lost")]))
 

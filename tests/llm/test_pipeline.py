@@ -32,7 +32,7 @@ def test_each_stage_catches_its_cases_and_leaves_the_rest(spark, segmenter, rng,
     before, after = prose(rng, 150), prose(rng, 150)
     texts += [texts[1], edited(rng, texts[2], 1), f"{before}:{passage}", f"{passage}!{after}"]
     texts += [None, "", prose(rng, 30_000)]
-    documents = [(n, t, None, [None, "a", "b"][n % 3], t and len(t) or 0) for n, t in enumerate(texts)]
+    documents = [(n, t, None, [None, "a", "b"][n % 3], len(t or "")) for n, t in enumerate(texts)]
     documents += [documents[3], (None, "no id", None, None, None)]
     labels = [(n, n % 2, int(n in TOXIC)) for n in range(170)] + [(None, None, None)]
     folder = write_corpus(spark, tmp_path, documents, labels)

@@ -61,7 +61,7 @@ def test_suffixes_are_sorted_and_matched_across_many_blocks_and_buckets(spark, r
 @pytest.mark.parametrize(("length", "shrink"), [(400, True), (400, False), (50, True), (8, True)])
 def test_removal_equals_counting_every_string(spark, rng, length, shrink):
     passage, article, own = prose(rng, 100), prose(rng, 600), prose(rng, 90)
-    exact, nearly, split = (rng.randbytes(length).hex()[:size] for size in (length, length - 1, length))
+    exact, nearly, split = (rng.randbytes(length).hex()[: length - less] for less in (0, 1, 0))
     texts = [
         *(f"{prose(rng, rng.randint(0, 80))} {passage}{prose(rng, n % 3)}" for n in range(30)),
         *(edited(rng, article, rng.randint(0, 6)) for _ in range(12)),
@@ -83,8 +83,8 @@ def test_removal_equals_counting_every_string(spark, rng, length, shrink):
 def test_cutting_keeps_whole_characters_and_the_other_columns(spark):
     passage = "0123456789abcdefghij"
     texts = [f"é{passage}é", f"©{passage}è", passage, None, "", "untouched"]
-    docs = frame(spark, [(n, t, -1) for n, t in enumerate(texts)], "doc_id long, text string, n long")
-    docs = with_clashing_columns(docs)
+    rows = [(n, text, -1) for n, text in enumerate(texts)]
+    docs = with_clashing_columns(frame(spark, rows, "doc_id long, text string, n long"))
 
     kept = cut_repeats(docs, 20, recount="n")
 

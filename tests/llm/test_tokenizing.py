@@ -32,18 +32,19 @@ def test_ids_are_the_librarys_and_decode_exactly(spark, segmenter, rng, giant_by
     rows = [*enumerate(texts), (None, "no id"), (900, None), *[(901, texts[-1])] * 2]
     docs = with_clashing_columns(frame(spark, rows))
 
-    encoded = encode_documents(docs, segmenter, giant_bytes, chunk_bytes)
+    encoded = encode_documents(docs, segmenter, giant_bytes, chunk_bytes, verify=True)
 
     library = SentencePieceProcessor(model_file=default_model_path())
-    expected = [(n, text, None if text is None else library.encode(text)) for n, text in rows]
-    found = encoded.select("doc_id", decoded("ids", segmenter), "ids")
+    expected = [(n, text, None if text is None else library.encode(text), True) for n, text in rows]
+    found = encoded.select("doc_id", decoded("ids", segmenter), "ids", "round_trip")
     assert values(found) == sorted(expected, key=nulls_first)
-    assert set(encoded.columns) == set(docs.columns) - {"text"}
+    assert set(encoded.columns) == set(docs.columns) - {"text"} | {"round_trip"}
 
 
 def test_the_space_mark_survives_and_stray_ids_spell_nothing(spark, segmenter):
     marked = encode_documents(frame(spark, [(1, "a▁b ▁")]), segmenter)
-    stray = frame(spark, [(2, [1, None, -4, 10**6, 2]), (3, [3 + 0xFF])], "doc_id long, ids array<int>")
+    rows = [(2, [1, None, -4, 10**6, 2]), (3, [3 + 0xFF])]
+    stray = frame(spark, rows, "doc_id long, ids array<int>")
 
     texts = marked.union(stray).select("doc_id", decoded("ids", segmenter))
 

@@ -5,15 +5,17 @@ The delivered lines, sound and broken, are made up for the tests.
 
 from __future__ import annotations
 
+import csv
 from datetime import date, datetime
+from functools import partial
 from pathlib import Path
 
 import pytest
 
 from rollbook import Records, ingest, quality
 from rollbook.catalog import equivalent_sql
+from rollbook.ingest.mapped import load_csv_sets
 from rollbook.ingest.merges import apply_entries, apply_student_lines, stored_seats, stored_students
-from rollbook.ingest.term_gpa import add_grades, stored_term_gpas
 from rollbook.sources.schemas import TABLES
 from rollbook.sources.stored import StoredTable
 from tests.support.college import (
@@ -186,28 +188,106 @@ def test_refresh_touches_only_terms_with_new_grades_and_counts_them_once(spark,
         ]
 
     assert f"commit=1/term_id={SPRING_23}" in current_folders(spark, output)
-    with pytest.raises(ValueError, match="was not built as of"):
-        ingest.refresh_term_gpa(spark, records, output=output, new_since=OLD)
-    tables = Records.from_folder(spark, records)
-    add_grades(tables["enrollments"].where("enrollment_id = 1"), tables, output, "a later batch")
-    spring = stored_term_gpas(spark, output).read().where(f"term_id = {SPRING_23}")
-    assert values(spring, "graded_rows", "gpa") == [(2, 4.0)]
 
 
-def test_a_second_export_replaces_the_first(spark, college, output):
+def test_every_refresh_equals_a_full_rebuild(spark, college, output):
+    spring, fall = college.offering(SPRING_23), college.offering(FALL_23)
+    later = datetime(2024, 9, 1)
+    college.enroll(1, spring, "A", recorded_at=OLD)
+    college.enroll(1, fall, "C", recorded_at=NEW)
+
+    def refreshed(**options):
+        records = college.save()
+        rows = values(ingest.refresh_term_gpa(spark, records, output=output, **options))
+        assert rows == values(ingest.refresh_term_gpa(spark, records, **options))
+        return rows
+
+    refreshed()
+    college.enroll(1, fall, "F", recorded_at=later)
+    college.enroll(2, college.offering(SPRING_24), "B", recorded_at=NEW)
+    assert refreshed()[0] == (1, FALL_23, 2, 1.0, "added")
+    assert refreshed(new_since=later) == [
+        (1, FALL_23, 2, 1.0, "revised"),
+        (1, SPRING_23, 1, 4.0, "kept"),
+        (2, SPRING_24, 1, 3.0, "kept"),
+    ]
+    assert f"commit=1/term_id={SPRING_23}" in current_folders(spark, output)
+    college.enroll(1, spring, "C", recorded_at=None)
+    assert refreshed(new_since=later)[1] == (1, SPRING_23, 2, 3.0, "kept")
+
+
+def test_a_rerun_merges_the_rows_that_the_source_has_gained(spark, college, output):
+    offering = college.offering(FALL_23)
+    college.enroll(1, offering, "F", recorded_at=OLD)
+    first = college.save()
+    ingest.merge_enrollments(spark, first, output=output)
+    regraded, added = college.enroll(1, offering, "B", recorded_at=NEW), college.enroll(2, offering)
+
+    seats = ingest.merge_enrollments(spark, college.save(), output=output)
+
+    assert values(seats, "student_id", "enrollment_id") == [(1, regraded), (2, added)]
+    with pytest.raises(ValueError, match="lacks rows"):
+        ingest.merge_enrollments(spark, first, output=output)
+
+
+def test_a_second_export_replaces_the_first_for_a_plain_reader(spark, college, output):
     other_subject = college.add("subjects", department_id=2)
     college.take(1, FALL_23, "A")
     college.enroll(1, college.offering(FALL_23, college.course(subject_id=other_subject)), "B")
     ingest.export_grade_sheets(spark, college.save(), output=output)
-    assert current_folders(spark, output) == {f"commit=1/department_id={n}" for n in (1, 2)}
+    plain_read = partial(spark.read.csv, output, header=True)
+    assert values(plain_read(), "department_id", "grade") == [(1, "A"), (2, "B")]
     college.tables["enrollments"].pop()
 
     sheets = ingest.export_grade_sheets(spark, college.save(), output=output)
 
-    assert values(sheets, "department_id", "grade") == [(1, "A")]
-    (folder,) = current_folders(spark, output)
-    (sheet,) = Path(output, folder).glob("*.csv")
+    for rows in (sheets, plain_read()):
+        assert values(rows, "department_id", "grade") == [(1, "A")]
+    (sheet,) = Path(output, "current").glob("*/*.csv")
     assert sheet.read_text().startswith("enrollment_id,term_id,course_number,")
+    assert len(list(Path(output, "_earlier-1").glob("*/*.csv"))) == 2
+
+
+def test_an_export_leaves_a_folder_that_it_did_not_make_alone(spark, college, output):
+    Path(output, "current").mkdir(parents=True)
+
+    with pytest.raises(FileExistsError, match="not an export"):
+        ingest.export_grade_sheets(spark, college.save(), output=output)
+
+
+def test_the_probation_list_is_in_name_order_across_its_files(session_with, college, output):
+    spark = session_with({"spark.sql.adaptive.enabled": "false"})
+    names = [(last, first) for last in "DBCA" for first in "yx"]
+    for student, (last, first) in enumerate(names, start=1):
+        college.student(student, last_name=last, first_name=first)
+        college.take(student, FALL_23, "D")
+
+    ingest.export_probation_list(spark, college.save(), output=output)
+
+    files = sorted(Path(output, "current").glob("*.csv"))
+    lines = [line for file in files for line in csv.DictReader(file.read_text().splitlines())]
+    assert len(files) > 1
+    assert [(line["last_name"], line["first_name"]) for line in lines] == sorted(names)
+
+
+def test_mapped_sets_load_as_one_table_with_their_misfits(spark, tmp_path, output):
+    (tmp_path / "RoomList.csv").write_text('Label,Note,No\n"007\nB",x,1\n')
+    (tmp_path / "Annex.csv").write_text("RoomID,BuildingID,Room\n2,NULL, 12 \n")
+    sets = {name: str(tmp_path / f"{name}.csv") for name in ("RoomList", "Annex")}
+
+    load_csv_sets(spark, "rooms", sets, {"No": "room_id", "Label": "room"}, output)
+
+    assert values(stored(spark, output, "rooms")) == [
+        (1, None, "007\nB", "RoomList"),
+        (2, None, "12", "Annex"),
+    ]
+    assert values(stored(spark, output, "misfits")) == [
+        ("RoomList", "Note", "unmapped"),
+        ("RoomList", "building_id", "absent"),
+    ]
+    assert load_csv_sets(spark, "rooms", {"Annex": sets["Annex"]}).misfits.isEmpty()
+    with pytest.raises(ValueError, match="has no columns"):
+        load_csv_sets(spark, "rooms", sets, {"No": "room_no"})
 
 
 def test_screening_keeps_every_row_on_one_side(spark, small_sample, output):

@@ -3,10 +3,14 @@
 from __future__ import annotations
 
 import random
+from datetime import date
 from itertools import combinations, product
 
+import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
+from rollbook import Records
 from rollbook.quality import link_student_records, person_transcripts
 from tests.support.college import FALL_23, values
 
@@ -97,3 +101,75 @@ def test_readmitted_people_are_found_with_few_false_links(spark, crowd):
     found = {pair for ids in records for pair in combinations(ids, 2)}
     assert len(found & truth) >= 0.8 * len(truth)
     assert len(found & truth) >= 0.98 * len(found)
+
+
+def test_any_number_of_records_link_and_stand_in_cards_never_do(spark, college):
+    for size in (19, 20, 200):
+        for student in range(1000 * size, 1001 * size):
+            college.student(student, first_name="Ada", last_name="Roe", campus_id=f"C-{size}")
+    strangers = product(["PENDING", "ASK DESK", "000", "X-999999"], _SYLLABLES[:19])
+    for student, (card, family) in enumerate(strangers, start=1):
+        family += _SYLLABLES[student // 19]
+        college.student(student, first_name="Mara", last_name=family, campus_id=card)
+    for student, (first, last) in enumerate(zip(["ba", *_SYLLABLES[:5]], _SYLLABLES[9:]), 500):
+        college.student(student, first_name=first, last_name=last, campus_id="TEMP-47")
+
+    people = link_student_records(spark, college.save()).where("record_count > 1")
+
+    assert values(people.groupBy("person_id").count()) == [(1000 * n, n) for n in (19, 20, 200)]
+
+
+def test_admission_forms_link_a_person_and_keep_relatives_apart(spark, college):
+    born, home, nobody = date(2001, 2, 3), "+999 555 0101", "none@mail.example"
+    forms = [
+        ("Ada", "Roe", born, None, home),
+        ("Adá", "Married", born, None, "999-555-0101"),
+        ("Twin", "Roe", born, None, home),
+        ("Ada", "Roe", date(1970, 5, 5), nobody, None),
+        ("Ada", "Roe", date(1900, 1, 1), nobody, "+999 0000000"),
+        ("Bo", "Poe", None, "BO@mail.example", None),
+        ("Poe", "Bo", None, "bo@mail.example ", None),
+        ("Cy", "Doe", born, None, None),
+        ("Cy", "Doe", date(1999, 9, 9), None, None),
+    ]
+    for student, form in enumerate(forms, start=1):
+        details = dict(zip(["first_name", "last_name", "birth_date", "email", "phone"], form))
+        college.add("applications", student_id=student, **details)
+        college.student(student, **details, campus_id=f"C-{student}" if student < 9 else None)
+
+    people = link_student_records(spark, college.save()).where("record_count > 1")
+
+    assert values(people, "student_id", "person_id") == [(1, 1), (2, 1), (6, 6), (7, 6)]
+
+
+def test_a_cardless_readmission_links_among_a_hundred_times_as_many(spark, medium_sample):
+    records = Records.from_folder(spark, medium_sample)
+    names = pq.read_table(f"{medium_sample}/students.parquet").to_pandas().dropna()
+    chosen = names.drop_duplicates("last_name", keep=False).query("campus_id != ''").head(50)
+    originals = records["students"].where(F.col("student_id").isin(chosen.student_id.tolist()))
+    again = originals.withColumns({"student_id": -F.col("student_id"), "campus_id": F.lit("")})
+
+    def readmitted(students):
+        no_lines = records["extract_lines"].limit(0)
+        source = Records.from_frames(students=students.union(again), extract_lines=no_lines)
+        people = link_student_records(spark, source)
+        return values(people.where("person_id = -student_id"), "student_id")
+
+    assert records["students"].count() > 100 * 50
+    for students in (originals, records["students"]):
+        assert readmitted(students) == values(originals, "student_id")
+
+
+def test_sample_people_are_found_again_with_their_cards_hidden(spark, medium_sample):
+    records = Records.from_folder(spark, medium_sample)
+    by_card = link_student_records(spark, records).where("linked_by = 'card'")
+    hidden = records.replacing(
+        students=records["students"].withColumn("campus_id", F.lit("")),
+        extract_lines=records["extract_lines"].limit(0),
+    )
+
+    person_of = dict(values(link_student_records(spark, hidden), "student_id", "person_id"))
+
+    pairs = values(by_card.where("student_id != person_id"), "student_id", "person_id")
+    pairs = [(student, person) for student, person in pairs if student in person_of]
+    assert sum(person_of[a] == person_of[b] for a, b in pairs) >= 0.85 * len(pairs) > 20

@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 import random
+import threading
 from collections import Counter, defaultdict
 from itertools import combinations, permutations, product
+from pathlib import Path
 
 import numpy as np
 import pytest
@@ -16,14 +18,16 @@ from rollbook.operators.coloring import first_fit_colors
 from rollbook.operators.components import connected_components
 from rollbook.operators.effects import fit_effects
 from rollbook.operators.groups import OrderedGroups, with_group_totals
+from rollbook.operators.key_ranges import covering_ranges
 from rollbook.operators.latest import latest_rows
 from rollbook.operators.neighbors import neighbor_counts
 from rollbook.operators.page_rank import page_rank
 from rollbook.operators.pairs import frequent_pairs, pair_up
 from rollbook.operators.repeated_join import RepeatedJoin
 from rollbook.operators.similar_sets import similar_sets
-from rollbook.operators.skew import crowded_keys, join_around_crowds
-from rollbook.session import MAX_GROUP_ROWS, MAX_TASK_ROWS, PAIR_TILE_ROWS
+from rollbook.operators.skew import crowded_keys, join_around_crowds, join_salted
+from rollbook.session import MAX_GROUP_ROWS, PAIR_TILE_ROWS
+from rollbook.sources import scratch
 from rollbook.sources.records import Records
 from rollbook.sources.scratch import materialize
 from tests.support.college import values
@@ -207,13 +211,28 @@ def test_components_of_a_long_chain_a_star_and_a_loop(spark, rng):
     }
 
 
-@pytest.mark.parametrize("task_rows", [0, 25, 10_000])
-def test_coloring_is_proper_and_first_fit_on_every_route(session_with, rng, task_rows):
-    spark = session_with({MAX_TASK_ROWS.key: task_rows})
+@pytest.fixture
+def written_steps(monkeypatch):
+    """The folders of the intermediate tables that this thread writes."""
+    folders, name_folder, thread = [], scratch.scratch_folder, threading.current_thread()
+
+    def recording(spark, label):
+        folder = name_folder(spark, label)
+        if threading.current_thread() is thread:
+            folders.append(Path(folder.removeprefix("file:")))
+        return folder
+
+    monkeypatch.setattr(scratch, "scratch_folder", recording)
+    return folders
+
+
+@pytest.mark.parametrize("largest_group", [3, 500])
+def test_coloring_is_proper_and_first_fit_in_few_passes(spark, rng, written_steps, largest_group):
     groups = {
         (part, group): [100 * part + node for node in rng.sample(range(30), rng.randint(1, 3))]
         for part, group in product((1, 2), range(25))
     }
+    groups[2, 99] = list(range(220, 220 + largest_group))
     rows = [(*key, node) for key, nodes in groups.items() for node in nodes]
     neighbors = defaultdict(set)
     for nodes in groups.values():
@@ -226,6 +245,50 @@ def test_coloring_is_proper_and_first_fit_on_every_route(session_with, rng, task
     for node, color in colored:
         around = {other_color for other, other_color in colored if other in neighbors[node]}
         assert color == min(set(range(1, len(around) + 2)) - around)
+    assert len(written_steps) < 25
+
+
+def test_coloring_does_not_depend_on_the_route(spark, session_with, rng):
+    rows = [(1, group, node) for group in range(40) for node in {0, *rng.sample(range(30), 3)}]
+    cluster = session_with({"spark.sql.autoBroadcastJoinThreshold": -1, MAX_GROUP_ROWS.key: 10})
+
+    here, there = (
+        values(first_fit_colors(table(session, rows, "part long, group long, node long")))
+        for session in (spark, cluster)
+    )
+
+    assert here == there
+
+
+def test_iterations_leave_no_superseded_steps_behind(spark, written_steps):
+    edges = spark.range(6).selectExpr("id AS source", "id * id % 6 AS target", "id AS weight")
+
+    scores = page_rank(spark.range(6).toDF("node"), edges.where("weight > 0"), iterations=8)
+    effects = fit_effects(edges, "source", "target", "weight", penalty=1.0, tolerance=1e-9)
+
+    assert len(written_steps) > 14 and sum(folder.exists() for folder in written_steps) <= 4
+    assert scores.count() == effects.rows.count() == 6
+
+
+def test_ranges_cover_scattered_keys_and_leave_out_the_widest_gaps(spark):
+    strays = table(spark, [(-(2**63),), (2**62,), (None,)], "id long")
+    keys = spark.range(0, 3_000_000, 100).union(strays)
+    between = table(spark, [(-5_000_000,), (9_000_000,)], "id long")
+
+    covered = covering_ranges(keys, "id")
+
+    assert keys.where(covered).count() == 30_002 and between.where(covered).isEmpty()
+    assert keys.where(covering_ranges(keys.limit(0), "id")).isEmpty()
+
+
+@pytest.mark.parametrize("how", ["inner", "left"])
+def test_a_salted_join_equals_a_plain_one(spark, how):
+    rows = spark.range(300).selectExpr("id", "if(id > 40, 1, if(id > 20, id, NULL)) AS key")
+    lookup = spark.range(30).selectExpr("id AS key", "-id AS value")
+
+    joined = join_salted(rows, lookup, "key", F.expr("key <=> 1 OR key IS NULL"), F.col("id"), how)
+
+    assert values(joined) == values(rows.join(lookup, "key", how))
 
 
 def test_page_rank_equals_the_matrix_iteration(spark, rng):

@@ -5,12 +5,14 @@ from __future__ import annotations
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
 from rollbook import Records, analytics, reports, standing
 from rollbook.catalog import equivalent_sql
 from rollbook.plans.dimensions import ALL_DIMENSIONS, enrollment_rows
 from rollbook.session import MAX_GROUP_ROWS
 from rollbook.sources.bucketing import save_bucketed
+from tests.support.college import FALL_23
 from tests.support.comparison import assert_matches_sql
 
 
@@ -41,14 +43,26 @@ def test_enrollments_are_shuffled_twice_for_all_ten_dimensions(cluster, medium_s
     assert shuffle_keys(plan_of(rows), carrying="enrollment_id") == ["offering_id", "student_id"]
 
 
-def test_rows_of_a_crowded_offering_are_not_shuffled(session_with, medium_sample):
-    spark = session_with({"spark.sql.autoBroadcastJoinThreshold": -1, MAX_GROUP_ROWS.key: 1000})
-
-    plan = plan_of(enrollment_rows(Records.from_folder(spark, medium_sample), "offering"))
-
-    assert "Not(EqualTo(offering_id,1))" in scan_of("enrollments", plan)
-    assert shuffle_keys(plan, carrying="enrollment_id") == ["offering_id"]
-    assert "BroadcastHashJoin" in plan
+def test_enrollments_are_read_once_and_spread_when_both_keys_are_crowded(session_with, college):
+    spark = session_with(
+        {
+            "spark.sql.autoBroadcastJoinThreshold": -1,
+            "spark.sql.adaptive.enabled": "false",
+            MAX_GROUP_ROWS.key: 100,
+        }
+    )
+    college.take(1, FALL_23, "A", "B")
+    college.tables["enrollments"] += college.tables["enrollments"][:1] * 4000
+
+    rows = enrollment_rows(Records.from_folder(spark, college.save()), "offering", "student")
+
+    plan = plan_of(rows.where("credits = 3 AND term_id = 1"))
+    assert plan.count("enrollments.parquet]") == 1
+    assert "EqualTo(credits,3)" in scan_of("enrollments", plan)
+    assert "EqualTo(term_id,1)" in scan_of("offerings", plan)
+    assert shuffle_keys(plan, carrying="enrollment_id") == ["offering_id", "student_id"]
+    per_task = [size for _, size in rows.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(per_task) == 4002 and len(per_task) > 3 and max(per_task) < 2000
 
 
 def test_bucketed_enrollments_meet_their_offerings_unshuffled(session_with, small_sample, tmp_path):

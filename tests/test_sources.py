@@ -16,13 +16,13 @@ from pyspark.sql import functions as F
 
 from rollbook.session import MAX_GROUP_ROWS
 from rollbook.sources.csv_tables import conform_table, read_csv_table
-from rollbook.sources.deliveries import check_lines, read_delivery_files
+from rollbook.sources.deliveries import FILE_FIELDS, check_lines, read_delivery_files
 from rollbook.sources.folders import Manifest
 from rollbook.sources.formats import CSV, FORMATS
 from rollbook.sources.literals import literal_table
 from rollbook.sources.records import Records, SchemaError
 from rollbook.sources.schemas import TABLES
-from rollbook.sources.scratch import materialize, shared_root
+from rollbook.sources.scratch import materialize, release, shared_root, temporary_steps
 from rollbook.sources.stored import Batch, StoredTable, store
 from tests.support.college import values
 from tests.support.stops import file_times, stopping_at
@@ -137,6 +137,16 @@ def test_scratch_tables_lie_in_the_shared_folder(spark):
     assert shared_root(spark).removeprefix("file:") in file
 
 
+def test_only_scratch_tables_are_ever_released(spark, output):
+    stored, lasting = store(spark.range(3), output), materialize(spark.range(2))
+    with temporary_steps():
+        (file,) = materialize(spark.range(1, numPartitions=1)).inputFiles()
+    release(stored)
+
+    assert not Path(file.removeprefix("file:")).exists()
+    assert (stored.count(), lasting.count()) == (3, 2)
+
+
 @pytest.mark.parametrize("master", ["yarn", "local-cluster[2,1,1024]"])
 def test_a_cluster_must_name_its_shared_folder(master):
     context = SimpleNamespace(master=master, getCheckpointDir=lambda: None)
@@ -202,7 +212,8 @@ def test_delivered_files_are_numbered_across_tasks(session_with, tmp_path):
 )
 def test_exported_tables_are_read_clean_and_typed(spark, tmp_path, table, line, expected):
     path = tmp_path / "export.csv"
-    path.write_text(f"\ufeffAny,Header\n{line}\n", encoding="utf-8")
+    header = ",".join(name.title().replace("_", "") for name in FILE_FIELDS[table])
+    path.write_text(f"\ufeff{header}\n{line}\n", encoding="utf-8")
 
     rows = read_csv_table(spark, str(path), table)
 
@@ -210,6 +221,51 @@ def test_exported_tables_are_read_clean_and_typed(spark, tmp_path, table, line,
     assert values(rows) == [expected]
 
 
+def test_each_file_is_read_by_its_own_header(spark, tmp_path):
+    files = {
+        "plain.csv": 'student_id,first_name,middle_name,last_name\n1,Ada,Q,"Roe\r\nJr.\\"\n',
+        "odd [name] 100%.csv": '\ufeff"StudentLName",Note,StudentID\r\n"Doe,\n""D""",x,2\r\n',
+        "own.csv": "Badge,Nr\nC-3,3",
+    }
+    for name, text in files.items():
+        (tmp_path / name).write_bytes(text.encode())
+    own_headers = {"Badge": "campus_id", "nr": "student_id"}
+
+    rows = read_csv_table(spark, str(tmp_path), "students", own_headers)
+
+    assert [row[:5] for row in values(rows)] == [
+        (1, "Ada", "Q", "Roe\r\nJr.\\", None),
+        (2, None, None, 'Doe,\n"D"', None),
+        (3, None, None, None, "C-3"),
+    ]
+
+
+def test_a_file_without_line_breaks_can_be_shared_by_tasks(session_with, tmp_path):
+    spark, path = session_with({"spark.sql.files.maxPartitionBytes": 500}), tmp_path / "big.csv"
+    lines = ["Building,BuildingID", *(f"B{n},{n}" for n in range(300))]
+    path.write_bytes("\r\n".join(lines).encode())
+
+    rows = read_csv_table(spark, str(path), "buildings", multi_line=False)
+
+    assert values(rows) == [(n, f"B{n}") for n in range(300)]
+    assert rows.select(F.spark_partition_id()).distinct().count() > 1
+
+
+@pytest.mark.parametrize(
+    ("text", "complaint"),
+    [
+        ("Any,Header\n1,A\n", "is the key of buildings"),
+        ("BuildingID,building_id\n1,1\n", "more than once"),
+        ("BuildingID,Building\n1,A,B\n", "MALFORMED"),
+    ],
+)
+def test_unknown_headers_and_bad_records_are_refused(spark, tmp_path, text, complaint):
+    (tmp_path / "export.csv").write_text(text)
+
+    with pytest.raises(Exception, match=complaint):
+        read_csv_table(spark, str(tmp_path), "buildings").collect()
+
+
 def test_conforming_goes_by_header_and_refuses_unfit_input(session_with):
     spark = session_with({"spark.sql.ansi.enabled": "false"})
     headers = dict.fromkeys(["Programs", "Remarks", "\ufeffProgramID"], "string")

@@ -9,13 +9,20 @@ from pathlib import Path
 import pyarrow.parquet as pq
 import pytest
 
-from rollbook import streaming
+from rollbook import Records, streaming
 from rollbook.catalog import equivalent_sql
-from rollbook.session import FILES_PER_BATCH
+from rollbook.operators.key_ranges import covering_ranges
+from rollbook.session import BACKFILL_BATCHES, FILES_PER_BATCH
+from rollbook.sources import stored
+from rollbook.sources.schemas import TABLES
+from rollbook.streaming import intake
 from tests.support.college import FALL_23, GRADE_IDS, values, write_table
 from tests.support.comparison import assert_matches_sql
 from tests.support.stops import stopping_at
 
+# Marks a test's own session, since other jobs run beside it.
+TAG = "spark.rollbook.test.owner"
+
 
 class Inbox:
     """A folder in which files of one table arrive."""
@@ -57,6 +64,67 @@ def test_a_stop_within_a_batch_of_shuffled_rows_changes_nothing(
     assert_matches_sql(result, equivalent_sql(job), small_sample)
 
 
+@pytest.mark.parametrize("name", streaming.__all__)
+def test_a_second_backfill_takes_in_what_the_source_has_gained(session_with, college, output, name):
+    spark, job = session_with({BACKFILL_BATCHES.key: 1}), getattr(streaming, name)
+    offering = college.offering(FALL_23)
+    for day, grade in enumerate("BF", start=1):
+        for student in range(1, day + 1):
+            college.enroll(student, offering, grade, recorded_at=datetime(2023, 12, day))
+        college.tables["enrollments"].append(college.tables["enrollments"][0])
+        college.deliver(day, "students.csv", f"1,Ada,{grade},,C-1")
+        records = college.save()
+
+        assert_matches_sql(job(spark, records, output=output), equivalent_sql(job), records)
+
+
+def rows_scanned(query) -> int:
+    """Run a query and count the rows that its scan could not skip."""
+    query.collect()
+    scan = query._jdf.queryExecution().executedPlan().collectLeaves().head()
+    return scan.metrics().apply("numOutputRows").value()
+
+
+@pytest.mark.parametrize(
+    ("job", "feed", "state"),
+    [
+        (streaming.stream_enrollment_intake, "enrollments", "entries"),
+        (streaming.stream_student_deliveries, "extract_lines", "lines"),
+        (streaming.stream_break_even_monitor, "enrollments", "seats"),
+        (streaming.stream_probation_watch, "enrollments", "seats"),
+        (streaming.stream_grade_changes, "enrollments", "entries"),
+    ],
+)
+def test_a_small_batch_reads_little_of_a_large_history(
+    session_with, college, tmp_path, output, monkeypatch, job, feed, state
+):
+    spark, size = session_with({BACKFILL_BATCHES.key: 1}), 100_000
+    student = f"id * 7919 % {size}"
+    columns = {
+        "enrollments": [student, f"{college.offering(FALL_23)}L", "1L", "3", "localtimestamp()"],
+        "extract_lines": ["1L", "'students.csv'", "2", f"concat({student}, ',Ada,Roe,,')"],
+    }
+    history = spark.range(size).selectExpr("id", *columns[feed]).toDF(*TABLES[feed])
+    records = Records.from_folder(spark, college.save()).replacing(**{feed: history})
+    job(spark, records, output=output)
+    inbox, lookups = Inbox(tmp_path / "inbox", feed), []
+    inbox.receive(*history.where(history[0].isin(3, size // 2, size - 1)).toArrow().to_pylist())
+
+    def recording(keys, column):
+        ranges = covering_ranges(keys, column)
+        if keys.sparkSession.conf.get(TAG, "") == output:
+            lookups.append((column, ranges))
+        return ranges
+
+    spark.conf.set(TAG, output)
+    for module in (stored, intake):
+        monkeypatch.setattr(module, "covering_ranges", recording)
+    job(spark, records, output=output, inbox=inbox.path)
+
+    (lookup,) = [ranges for column, ranges in lookups if column != "offering_id"]
+    assert 0 < rows_scanned(spark.read.parquet(f"{output}/{state}").where(lookup)) < size / 20
+
+
 def test_a_missing_inbox_is_an_error_and_not_an_empty_feed(spark, college, tmp_path):
     with pytest.raises(Exception, match="PATH_NOT_FOUND"):
         streaming.stream_enrollment_intake(spark, college.save(), inbox=str(tmp_path / "mistyped"))

@@ -45,6 +45,16 @@ def test_a_stopped_run_resumes_and_only_redoes_what_it_must(spark, small_sample,
     assert rewritten_by(parameters=ReportParameters(years=[2022]))[1] == {"gpa_distribution"}
 
 
+def test_a_run_on_other_rows_does_not_keep_the_earlier_reports(spark, college, output):
+    counts = []
+    for student in (1, 2):
+        college.take(student, FALL_23, "D")
+        summary = reports.run_report_suite(spark, college.save(), output=output)
+        counts.append(dict(values(summary, "report", "row_count")))
+
+    assert [(run["transcripts"], run["probation_students"]) for run in counts] == [(1, 1), (2, 2)]
+
+
 def test_the_run_names_every_fault_of_its_input_before_writing(spark, college, output):
     records = Path(college.save())
     pq.write_table(pa.table({"grade_id": ["1"], "grade": ["A"]}), records / "grades.parquet")
@@ -86,6 +96,16 @@ def test_the_command_line_loads_delivered_files(spark, college, tmp_path, output
     assert values(loaded, "delivery_id", "student_id", "last_name") == [(7, 1, "Roe")]
 
 
+def test_the_command_line_loads_files_under_their_own_names(spark, tmp_path, output, capsys):
+    (tmp_path / "Halls.csv").write_text("Floors,No\n3,7\n")
+    options = ["--files", f"Halls={tmp_path}/Halls.csv", "--header", "No=building_id"]
+
+    main(["load", "buildings", *options, "--output", output])
+
+    assert values(StoredTable(spark, f"{output}/buildings").read()) == [(7, None, "Halls")]
+    assert "Floors" in capsys.readouterr().out
+
+
 def test_parameters_are_typed_like_their_defaults():
     settings = ["years=2022", "years=2023", "current_term_end=2025-04-29", "at_once=2"]
 
