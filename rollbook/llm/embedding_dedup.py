@@ -76,7 +76,7 @@ def embedding_duplicates(
     tiles = _tiles(codes, tile_rows)
     suspects = settle(_by_tile(tiles).mapInArrow(coder.screen, tiles.schema))
     in_full = suspects.join(codes.select("id", "copies", "embedding"), "id")
-    groups = with_groups(members, _by_tile(in_full).mapInArrow(coder.verify, LINK_SUMMARY))
+    groups = with_groups(members, settle(_by_tile(in_full).mapInArrow(coder.verify, LINK_SUMMARY)))
     return groups.select(F.col("id").alias("vec_id"), "n_links", "component_id", "kept")
 
 

@@ -7,9 +7,10 @@ only if it has as many prefix matches as the less demanding of the two asks for.
 
 1. Documents with equal sets are collapsed. Those whose whole prefix occurs nowhere else are done.
 2. The others get their prefixes from exact counts.
-3. Documents are put in bounded cells by their most listed prefix shingle, which brings near copies
-   together. The prefix index is joined between cells, so no pair of documents is ever shuffled.
-4. Each cell, and each pair of cells with enough in common, counts matches and verifies in a task.
+3. Documents are put in bounded cells. Each cell, and each pair of cells whose prefixes have enough
+   in common, counts matches and verifies in a task.
+4. A crowd of near copies fills many cells. These are first linked in a chain, and then only the
+   documents that this has not connected are compared, so the crowd costs linear time.
 """
 
 from __future__ import annotations
@@ -35,14 +36,20 @@ from rollbook.llm.arrays import (
     run_heads,
     scramble,
 )
+from rollbook.llm.cells import candidate_tiles, chain_tiles, reseat_by_clan, seat
 from rollbook.llm.corpus import one_row_per_id, settle, settled
-from rollbook.llm.links import LINK_SUMMARY, summarize_links, with_groups, with_representatives
+from rollbook.llm.links import (
+    LINK_SUMMARY,
+    components_of,
+    summarize_links,
+    with_groups,
+    with_representatives,
+)
 from rollbook.llm.parcels import deliver, pack, records_of, spread, unpack
 from rollbook.llm.singletons import BUCKET_RECORDS, Features, report_singletons
 from rollbook.llm.words import plain_words, word_hashes
 
 _TEXT_AT_ONCE = 1 << 20
-_SHINGLES_PER_SEAT = 1024
 _MATRIX_ENTRIES = 1 << 22
 
 
@@ -51,6 +58,7 @@ def jaccard_groups(
     docs: DataFrame,
     words: int = 5,
     threshold: float = 0.8,
+    count_links: bool = False,
     max_matches: int = 8,
     cell_rows: int = 512,
 ) -> DataFrame:
@@ -59,8 +67,9 @@ def jaccard_groups(
     Takes ``doc_id`` and ``text``; other columns are ignored. A shingle is a run of ``words`` words,
     split at ASCII white space with A-Z in lower case, and is compared by a 64-bit hash. A shorter
     text is one shingle. Returns for each document ``doc_id``, ``n_shingles``, ``component_id`` (the
-    least id that links lead to), ``n_links`` and ``kept``. No link is lost, whatever
-    ``max_matches`` and ``cell_rows`` are.
+    least id that links lead to) and ``kept``. The groups are exact, whatever ``max_matches`` and
+    ``cell_rows`` are. ``count_links`` adds ``n_links``, for which all the pairs within a crowd of
+    near copies have to be verified.
 
     A text that is null or has no words links with nothing, and a long one is compared whole. Rows
     without an id are left out, rows that share one count once, and an empty table gives no rows.
@@ -79,18 +88,27 @@ def jaccard_groups(
         .join(hopeful, "id")
         .select("id", "copies", "size", shingles("text").alias("shingles"))
     )
-    prefixes = settle(adaptive_prefixes(sets, similarity, max_matches))
-    summaries = (
-        _tiles(prefixes, similarity, cell_rows)
-        .join(sets, "id")
-        .repartition("low", "high")
-        .sortWithinPartitions("low", "high", "cell")
-        .mapInArrow(partial(_verify_tiles, similarity), LINK_SUMMARY)
-    )
-    groups = with_groups(members, summaries)
-    return groups.withColumnsRenamed({"id": "doc_id", "size": "n_shingles"}).select(
-        "doc_id", "n_shingles", "component_id", "n_links", "kept"
+    seated = seat(settle(adaptive_prefixes(sets, similarity, max_matches)), cell_rows)
+
+    def links_in(tiles: DataFrame) -> DataFrame:
+        return settle(
+            tiles.join(sets, "id")
+            .repartition("low", "high")
+            .sortWithinPartitions("low", "high", "cell")
+            .mapInArrow(partial(_verify_tiles, similarity), LINK_SUMMARY)
+        )
+
+    if count_links or seated.where("turn > 0").isEmpty():
+        links = links_in(candidate_tiles(seated, similarity))
+    else:
+        first_cells = candidate_tiles(seated.where("turn = 0"), similarity)
+        links = links_in(first_cells.union(chain_tiles(seated)))
+        remaining = reseat_by_clan(seated, components_of(links), cell_rows)
+        links = links.union(links_in(candidate_tiles(remaining, similarity)))
+    groups = with_groups(members, links).selectExpr(
+        "id AS doc_id", "size AS n_shingles", "component_id", "n_links", "kept"
     )
+    return groups if count_links else groups.drop("n_links")
 
 
 def shingle_sets(texts: Ragged, words: int) -> Ragged:
@@ -174,7 +192,8 @@ def adaptive_prefixes(sets: DataFrame, similarity: Fraction, max_matches: int) -
 
     Probing a prefix costs one step per other holder of each of its shingles. At most one in ``m``
     of those steps can yield a candidate with ``m`` matches, and verifying one costs about the size
-    of the set. Shingles that no other set holds count towards the prefix but are not listed.
+    of the set. Shingles that no other set holds count towards the prefix but are not listed, and
+    ``shared`` is the number of the others.
     """
     holdings = sets.select("id", "size", F.explode("shingles").alias("token"))
     shared = holdings.groupBy("token").agg((F.count("*") - 1).alias("others")).where("others > 0")
@@ -183,7 +202,8 @@ def adaptive_prefixes(sets: DataFrame, similarity: Fraction, max_matches: int) -
         .repartition("id")
         .groupBy("id", "size")
         .agg(F.sort_array(F.collect_list(F.struct("others", "token"))).alias("ranked"))
-        .withColumn("spare", (F.size("ranked") - _least_overlap(similarity)).cast("int"))
+        .withColumn("shared", F.size("ranked").cast("long"))
+        .withColumn("spare", (F.col("shared") - _least_overlap(similarity)).cast("int"))
         .where("spare >= 0")
     )
 
@@ -197,52 +217,8 @@ def adaptive_prefixes(sets: DataFrame, similarity: Fraction, max_matches: int) -
     most = F.least(_least_overlap(similarity), F.lit(max_matches)).cast("int")
     cheapest = F.array_min(F.transform(F.sequence(F.lit(1), most), cost))["matches"]
     return ranked.withColumn("matches", cheapest).select(
-        "id", "size", "matches", prefix(F.col("matches"))["token"].alias("prefix")
-    )
-
-
-def _with_cells(prefixes: DataFrame, cell_rows: int) -> DataFrame:
-    """Add each set's ``cell``; a set goes if no other prefix lists any of its shingles."""
-    postings = prefixes.select("id", F.explode("prefix").alias("token"))
-    listed = settle(postings.groupBy("token").count().where("count > 1"))
-    most_listed = F.max(F.struct("count", "token"))["token"].alias("home")
-    homes = postings.join(listed, "token").groupBy("id").agg(most_listed)
-    housed = settle(prefixes.join(homes, "id"))
-    cells = F.ceil(F.sum(F.ceil(F.col("size") / _SHINGLES_PER_SEAT)) / cell_rows)
-    crowded = settle(housed.groupBy("home").agg(cells.alias("cells")).where("cells > 1"))
-    cell = F.xxhash64("home", F.pmod(F.xxhash64("id"), "cells"))
-    return housed.join(crowded, "home", "left").select(*prefixes.columns, cell.alias("cell"))
-
-
-def _tiles(prefixes: DataFrame, similarity: Fraction, cell_rows: int) -> DataFrame:
-    """List the sets of each tile: a cell alone, or two cells ``low`` and ``high``."""
-    seated = settle(_with_cells(prefixes, cell_rows))
-    index = settle(
-        seated.select("cell", "matches", "size", F.explode("prefix").alias("token"))
-        .groupBy("token", "cell")
-        .agg(
-            F.min("matches").alias("matches"),
-            F.min("size").alias("least"),
-            F.max("size").alias("most"),
-        )
-    )
-    top, bottom = similarity.as_integer_ratio()
-    meetings = settle(
-        index.alias("a")
-        .join(index.alias("b"), "token")
-        .where("a.cell < b.cell")
-        .where(f"a.least * {top} <= b.most * {bottom} AND b.least * {top} <= a.most * {bottom}")
-        .groupBy(F.col("a.cell").alias("low"), F.col("b.cell").alias("high"))
-        .agg(
-            F.collect_list("token").alias("common"),
-            F.min(F.least("a.matches", "b.matches")).alias("asked"),
-        )
-        .where(F.size("common") >= F.col("asked"))
-        .withColumn("cell", F.explode(F.array("low", "high")))
+        "id", "size", "shared", "matches", prefix(F.col("matches"))["token"].alias("prefix")
     )
-    at_home = seated.withColumns({"low": F.col("cell"), "high": F.col("cell")})
-    visiting = seated.join(meetings, "cell").where(F.arrays_overlap("prefix", "common"))
-    return at_home.unionByName(visiting.drop("common", "asked")).drop("size")
 
 
 def _verify_tiles(

@@ -58,13 +58,16 @@ def with_representatives(items: DataFrame) -> DataFrame:
     return settle(items.join(copied, "digest", "left").withColumns(alone).drop("digest"))
 
 
+def components_of(summaries: DataFrame) -> DataFrame:
+    """Return ``node`` and ``component`` for the nodes of a written table of link summaries."""
+    return connected_components(summaries.where("node != root").select("node", "root"))
+
+
 def with_groups(members: DataFrame, summaries: DataFrame) -> DataFrame:
     """Add ``n_links``, ``component_id`` and ``kept`` to rows that have their representatives."""
-    summaries = settle(summaries)
     counts = summaries.groupBy("node").agg(F.sum("n_links").alias("n_links"))
-    components = connected_components(summaries.where("node != root").select("node", "root"))
     return (
-        members.join(settle(counts.join(components, "node")), "node", "left")
+        members.join(settle(counts.join(components_of(summaries), "node")), "node", "left")
         .withColumn("n_links", F.coalesce("n_links", F.lit(0)) + F.col("copies") - 1)
         .withColumn("component_id", F.coalesce("component", "node"))
         .withColumn("kept", F.col("id") == F.col("component_id"))

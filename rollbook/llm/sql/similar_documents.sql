@@ -39,11 +39,6 @@ reached AS (
     UNION
     SELECT reached.doc_id, links.other_id FROM reached JOIN links ON reached.other_id = links.doc_id
 )
-SELECT
-    doc_id,
-    n_shingles,
-    min(other_id) AS component_id,
-    (SELECT count(*) FROM links WHERE links.doc_id = sizes.doc_id) AS n_links,
-    doc_id = component_id AS kept
+SELECT doc_id, n_shingles, min(other_id) AS component_id, doc_id = component_id AS kept
 FROM sizes JOIN reached USING (doc_id)
 GROUP BY doc_id, n_shingles

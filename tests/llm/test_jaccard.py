@@ -8,6 +8,7 @@ import pytest
 
 from rollbook.catalog import equivalent_sql
 from rollbook.llm import jobs
+from rollbook.llm.cells import candidate_tiles, chain_tiles, reseat_by_clan, seat
 from rollbook.llm.jaccard import adaptive_prefixes, jaccard_groups
 from tests.llm.support import (
     by_id,
@@ -27,8 +28,9 @@ def shingles(text: str | None, size: int) -> set[tuple]:
     return {tuple(words[at : at + size]) for at in range(max(len(words) - size + 1, bool(words)))}
 
 
+@pytest.mark.parametrize("count_links", [False, True])
 @pytest.mark.parametrize(("size", "percent", "cell_rows"), [(3, 90, 16), (5, 80, 512), (1, 50, 4)])
-def test_groups_and_links_equal_brute_force(spark, rng, size, percent, cell_rows):
+def test_groups_and_links_equal_brute_force(spark, rng, size, percent, cell_rows, count_links):
     crowd, chain, giant = prose(rng, 120), [prose(rng, 150)], prose(rng, 200_000)
     for _ in range(25):
         chain.append(edited(rng, chain[-1], 1))
@@ -45,15 +47,32 @@ def test_groups_and_links_equal_brute_force(spark, rng, size, percent, cell_rows
     rows = list(enumerate(texts, start=-5))
     docs = with_clashing_columns(frame(spark, [*rows, rows[9], (None, crowd)]))
 
-    found = jaccard_groups(docs, size, percent / 100, cell_rows=cell_rows)
+    found = jaccard_groups(docs, size, percent / 100, count_links, cell_rows=cell_rows)
 
     sets = {doc_id: shingles(text, size) for doc_id, text in rows}
     groups = link_all(
         sets, lambda a, b: a and (100 + percent) * len(a & b) >= percent * (len(a) + len(b))
     )
-    assert by_id(found, "n_shingles", "n_links", "component_id", "kept") == {
-        doc_id: (len(sets[doc_id]), *group, group[1] == doc_id) for doc_id, group in groups.items()
+    assert by_id(found, "n_shingles", "component_id", "kept") == {
+        doc_id: (len(sets[doc_id]), least, least == doc_id) for doc_id, (_, least) in groups.items()
     }
+    assert ("n_links" in found.columns) == count_links
+    if count_links:
+        assert by_id(found, "n_links") == {doc_id: n for doc_id, (n, _) in groups.items()}
+
+
+def test_a_connected_crowd_is_compared_only_with_outsiders(spark):
+    crowd, outsider = range(600), 600
+    rows = [(n, 20, 20, 1, [7, 8, 9]) for n in [*crowd, outsider]]
+    prefixes = frame(spark, rows, "id long, size long, shared long, matches int, prefix array<long>")
+    components = frame(spark, [(n, 0) for n in crowd], "node long, component long")
+
+    seated = seat(prefixes, cell_rows=20)
+    remaining = candidate_tiles(reseat_by_clan(seated, components, 20), Fraction(9, 10))
+
+    assert set(by_id(chain_tiles(seated).groupBy("id").count(), "count").values()) == {1, 2}
+    visits = by_id(remaining.groupBy("id").count(), "count")
+    assert visits == dict.fromkeys(crowd, 1) | {outsider: 1 + len(crowd) // 20}
 
 
 def test_a_prefix_grows_only_while_that_is_cheap(spark):
