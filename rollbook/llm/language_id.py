@@ -3,7 +3,8 @@
 Every language has its own probabilities for the pieces of one fixed vocabulary. The likelihood of a
 text is the sum over all ways to spell it, which the forward algorithm computes, and the
 probabilities are fitted by expectation maximisation over the same lattices. No piece reaches across
-words, so each distinct word of a batch is worked out once.
+words, so each distinct word of a batch is worked out once. A run of over 512 bytes without a space
+is read as several words.
 """
 
 from __future__ import annotations
@@ -19,7 +20,7 @@ from pyspark.sql import functions as F
 from rollbook.llm.arrays import Ragged
 from rollbook.llm.corpus import settle, uniform
 from rollbook.llm.pieces import LATTICE_BYTES, Lattice, Vocabulary, piece_words, with_leading_space
-from rollbook.llm.words import TEXT_AT_ONCE, distinct_words
+from rollbook.llm.words import TEXT_AT_ONCE, broken_up, distinct_words
 
 UNDETERMINED = "und"
 MAX_LANGUAGES = 500
@@ -38,7 +39,7 @@ class LanguageModels:
 
     def log_likelihoods(self, texts: Ragged) -> np.ndarray:
         """Return, by text and language, the log of the summed probability of all spellings."""
-        words, uses = distinct_words(*piece_words(with_leading_space(texts)))
+        words, uses = _words(texts)
         totals = np.zeros((len(texts), len(self.languages)))
         for first in range(0, len(self.languages) if len(words) else 0, _LANGUAGES_AT_ONCE):
             weights = self.log_probabilities[:, first : first + _LANGUAGES_AT_ONCE].copy()
@@ -82,8 +83,8 @@ def train_language_models(
     """Fit piece probabilities to rows of ``text`` and ``lang``; rows with a null are skipped.
 
     A language with more than ``texts_per_language`` texts gives about that many, chosen by hash and
-    used whole. The fit starts from equal probabilities and makes exactly ``passes`` passes; each
-    adds ``smoothing`` to every piece's expected count.
+    used whole, and copies count once. The fit starts from equal probabilities and makes exactly
+    ``passes`` passes; each adds ``smoothing`` to every piece's expected count.
     """
     labelled = labelled.select("text", "lang").dropna()
     sizes = dict(labelled.groupBy("lang").count().orderBy("lang").take(MAX_LANGUAGES + 1))
@@ -103,6 +104,7 @@ def train_language_models(
     words = settle(
         labelled.withColumn("language", language)
         .where(uniform("text", seed=0) < rate)
+        .distinct()
         .mapInArrow(_count_words, "language int, word binary, uses long")
         .groupBy("language", "word")
         .agg(F.sum("uses").alias("uses"))
@@ -136,13 +138,19 @@ def identify_languages(docs: DataFrame, models: LanguageModels) -> DataFrame:
     )
 
 
+def _words(texts: Ragged) -> tuple[Ragged, Ragged]:
+    words, text_bounds = piece_words(with_leading_space(texts))
+    parts, word_bounds = broken_up(words)
+    return distinct_words(parts, word_bounds[text_bounds])
+
+
 def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         languages = batch["language"].to_numpy()
         for language in np.unique(languages):
             texts = Ragged.of_bytes(batch["text"].filter(languages == language))
             for part in texts.portions(TEXT_AT_ONCE):
-                words, uses = distinct_words(*piece_words(with_leading_space(part)))
+                words, uses = _words(part)
                 counts = np.bincount(uses.values)
                 columns = [np.full(len(words), language), words.as_binary(), counts]
                 yield pa.record_batch(columns, ["language", "word", "uses"])

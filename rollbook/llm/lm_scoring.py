@@ -1,6 +1,8 @@
 """Train the attention model across a cluster, and score whole texts with it.
 
 The model reads a text as the subword pieces of its words, with A-Z in lower case, and then an end.
+A word of over 512 bytes is spelled as several.
+
 Training is local gradient descent with averaging: shards of fixed size each improve a copy of the
 model, Spark averages the changes, and the next cycle goes on with fresh shards.
 """
@@ -23,7 +25,7 @@ from rollbook.llm.corpus import settle, uniform
 from rollbook.llm.parcels import PARCELS, deliver, pack, records_of, unpack
 from rollbook.llm.segmenter import Segmenter
 from rollbook.llm.word_counts import commonest
-from rollbook.llm.words import TEXT_AT_ONCE, distinct_words, plain_words, spelled_out
+from rollbook.llm.words import TEXT_AT_ONCE, broken_up, distinct_words, plain_words, spelled_out
 
 _WORDS_AT_ONCE = 1 << 17
 _SHARD_PIECES = 1 << 18
@@ -55,8 +57,8 @@ class TextModel:
         places = pc.index_in(words.as_binary(), self.common_words).fill_null(-1).to_numpy().copy()
         rare = np.flatnonzero(places < 0)
         places[rare] = len(self.common_words) + np.arange(len(rare))
-        spellings = Ragged.joined([self.common_spellings, self.segmenter.encode(words.take(rare))])
-        return Ragged(places.take(uses.values), uses.bounds), spellings
+        spellings = [self.common_spellings, _spellings(self.segmenter, words.take(rare))]
+        return Ragged(places.take(uses.values), uses.bounds), Ragged.joined(spellings)
 
 
 def train_text_model(
@@ -95,7 +97,7 @@ def train_text_model(
         state.ravel()[totals[0].to_numpy()] += totals[1].to_numpy() / shards
         network = replace(network, state=state)
     common = commonest(word_counts)["word"].combine_chunks()
-    return TextModel(segmenter, network, common, segmenter.encode(Ragged.of_bytes(common)))
+    return TextModel(segmenter, network, common, _spellings(segmenter, Ragged.of_bytes(common)))
 
 
 def score_texts(docs: DataFrame, model: TextModel) -> DataFrame:
@@ -110,9 +112,15 @@ def score_texts(docs: DataFrame, model: TextModel) -> DataFrame:
     )
 
 
+def _spellings(segmenter: Segmenter, words: Ragged) -> Ragged:
+    parts, word_bounds = broken_up(words)
+    ids = segmenter.encode(parts)
+    return Ragged(ids.values, ids.bounds[word_bounds])
+
+
 def _piece_ids(segmenter: Segmenter, texts: Ragged) -> Ragged:
     words, uses = distinct_words(*plain_words(texts))
-    return spelled_out(uses, segmenter.encode(words))
+    return spelled_out(uses, _spellings(segmenter, words))
 
 
 def _piece_counts(word_counts: DataFrame, segmenter: Segmenter) -> np.ndarray:
@@ -122,7 +130,8 @@ def _piece_counts(word_counts: DataFrame, segmenter: Segmenter) -> np.ndarray:
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts = np.zeros(size + 1)
         for batch in batches:
-            ids, uses = segmenter.encode(Ragged.of_bytes(batch["word"])), batch["uses"].to_numpy()
+            ids = _spellings(segmenter, Ragged.of_bytes(batch["word"]))
+            uses = batch["uses"].to_numpy()
             counts += np.bincount(ids.values, np.repeat(uses, ids.sizes), size + 1)
             counts[size] += uses[ids.sizes == 0].sum()
         seen = np.flatnonzero(counts)

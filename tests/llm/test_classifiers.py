@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import math
 import zlib
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -17,6 +18,7 @@ from rollbook.llm.language_id import LanguageModels, identify_languages, train_l
 from rollbook.llm.pieces import Vocabulary
 from rollbook.llm.toxicity import train_toxicity_model
 from rollbook.llm.url_filter import ALLOW, BLOCK, Rule, UrlModel, judge_urls, train_url_model
+from rollbook.llm.words import broken_up
 from tests.llm.support import by_id, frame, prose, with_clashing_columns
 from tests.support.college import values
 
@@ -51,6 +53,16 @@ def test_likelihoods_sum_over_every_spelling(tiny_models):
         np.testing.assert_allclose(likelihoods, np.logaddexp.reduce(each))
 
 
+def test_endless_words_are_broken_between_characters_and_lose_nothing():
+    words = ["a" * 512, "", "b" * 513, "x" + "\U0001f9ff日" * 400, "short"]
+
+    parts, bounds = broken_up(Ragged.of_strings([word.encode() for word in words]))
+
+    spelled = [part.decode() for part in parts.as_binary().to_pylist()]
+    assert ["".join(spelled[start:stop]) for start, stop in pairwise(bounds)] == words
+    assert np.diff(bounds).tolist() == [1, 1, 2, 6, 1]
+
+
 def test_expected_counts_weigh_every_spelling(tiny_models):
     words = pa.record_batch({"language": [2], "word": [b" ababa"], "uses": [3]})
 
@@ -68,7 +80,7 @@ def test_languages_of_odd_rows(spark, segmenter, rng):
     labelled += [(None, None, "zz"), (7, "unlabelled", None)]
     models = train_language_models(frame(spark, labelled, LABELLED), segmenter.vocabulary, 30)
     rows = [(1, None), (2, ""), (3, "12 ?!"), (4, "kati"), (4, "kati"), (None, "ornung")]
-    rows += [(5, "ka " * 500 + prose(rng, 100_000, sounds["yy"])), (6, "kiku" * 5000)]
+    rows += [(5, "ka " * 500 + prose(rng, 100_000, sounds["yy"])), (6, "kiku" * 500_000)]
 
     found = identify_languages(with_clashing_columns(frame(spark, rows)), models)
 

@@ -64,7 +64,7 @@ def test_groups_and_links_equal_brute_force(spark, rng, size, percent, cell_rows
 def test_a_connected_crowd_is_compared_only_with_outsiders(spark):
     crowd, outsider = range(600), 600
     rows = [(n, 20, 20, 1, [7, 8, 9]) for n in [*crowd, outsider]]
-    prefixes = frame(spark, rows, "id long, size long, shared long, matches int, prefix array<long>")
+    prefixes = frame(spark, rows, "id long, size int, shared int, matches int, prefix array<long>")
     components = frame(spark, [(n, 0) for n in crowd], "node long, component long")
 
     seated = seat(prefixes, cell_rows=20)

@@ -102,7 +102,7 @@ def test_training_learns_word_order_and_scores_odd_rows(spark, segmenter, rng):
     model = train_text_model(docs, count_words(docs), segmenter)
     usual = " ".join(rng.choices(phrases, k=20))
     jumbled = " ".join(rng.sample(usual.split(), 80))
-    rows = [usual, usual.upper(), jumbled, None, "", f"{usual} " * 3000]
+    rows = [usual, usual.upper(), jumbled, None, "", f"{usual} " * 3000, "7" * 512_000]
 
     found = score_texts(with_clashing_columns(frame(spark, enumerate(rows))), model)
 
@@ -110,6 +110,7 @@ def test_training_learns_word_order_and_scores_odd_rows(spark, segmenter, rng):
     assert scores[1] == pytest.approx(scores[0]) and scores[2] < 2 * scores[0] < 0
     assert scores[3] == pytest.approx(scores[4]) and sizes[3] == sizes[4] == 1
     assert sizes[5] == 3000 * (sizes[0] - 1) + 1 and scores[5] < 1000 * scores[0]
+    assert sizes[6] == 513 * 1000 + 1 and math.isfinite(scores[6])
 
 
 @pytest.mark.parametrize("common_words", [0, 5, 10_000])
