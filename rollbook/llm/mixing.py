@@ -102,9 +102,11 @@ def _with_targets(sources: DataFrame, share: float, max_epochs: int) -> DataFram
     weight = F.greatest(F.col("weight").cast("double"), F.lit(0.0))
     capacity = F.col("source_size") * max_epochs
     everything = Window.partitionBy()
-    filling = Window.orderBy(F.try_divide(capacity, weight).asc_nulls_last(), "source")
-    full = F.sum(capacity).over(filling.rowsBetween(Window.unboundedPreceding, 0)) - capacity
-    open_weight = F.sum(weight).over(filling.rowsBetween(0, Window.unboundedFollowing))
+    so_far = everything.rowsBetween(Window.unboundedPreceding, 0)
+    turn = F.struct(weight == 0, F.try_divide(capacity, weight), "source")
+    full = F.sum(capacity).over(so_far.orderBy(turn)) - capacity
+    # Spark would add up a frame that runs to the last row afresh for every source.
+    open_weight = F.sum(weight).over(so_far.orderBy(turn.desc()))
     budget = F.sum("source_size").over(everything) * float(share)
     rate = F.coalesce(F.max("rate").over(everything), F.lit(0.0))
     return (
