@@ -14,6 +14,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from rollbook.llm.arrays import Ragged, each_group, run_bounds, scramble, stable_order
+from rollbook.llm.workers import tidy
 
 PARCELS = "bucket long, parcel binary"
 
@@ -59,4 +60,4 @@ def deliver(
             yield from receive(rows["bucket"][0].as_py(), rows)
 
     by_bucket = parcels.repartition("bucket").sortWithinPartitions("bucket")
-    return by_bucket.mapInArrow(receive_all, schema)
+    return by_bucket.mapInArrow(tidy(receive_all), schema)

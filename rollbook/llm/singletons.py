@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame
 
 from rollbook.llm.arrays import Ragged, run_heads
 from rollbook.llm.parcels import PARCELS, deliver, pack, records_of, unpack
+from rollbook.llm.workers import tidy
 
 BUCKET_RECORDS = 1 << 20
 
@@ -48,7 +49,7 @@ def report_singletons(
         _, only = _first_and_only(np.ascontiguousarray(records["key"]))
         yield report(records.compress(only & ~records["shared"]))
 
-    return deliver(docs.select("doc_id", "text").mapInArrow(send, PARCELS), receive, PARCELS)
+    return deliver(docs.select("doc_id", "text").mapInArrow(tidy(send), PARCELS), receive, PARCELS)
 
 
 def _first_and_only(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

@@ -27,6 +27,7 @@ from rollbook.llm.arrays import Ragged, each_group, portions
 from rollbook.llm.corpus import settle, settled
 from rollbook.llm.segmenter import Segmenter, State
 from rollbook.llm.words import TEXT_AT_ONCE
+from rollbook.llm.workers import tidy
 
 _CHUNKS = "digest binary, number int, before binary, body binary, after binary"
 _TRANSFERS = "digest binary, number int, body binary, exits array<array<int>>, matrix array<double>"
@@ -64,7 +65,8 @@ def encode_documents(
     is_giant = F.coalesce(F.octet_length("text") > giant_bytes, F.lit(False))
 
     schema = StructType([rows.schema["others"], *added])
-    ordinary = rows.where(~is_giant).mapInArrow(partial(_encode_whole, segmenter, verify), schema)
+    encode_whole = tidy(partial(_encode_whole, segmenter, verify))
+    ordinary = rows.where(~is_giant).mapInArrow(encode_whole, schema)
     giants = rows.where(is_giant).withColumn("digest", _digest("text"))
     distinct = giants.select("digest", "text").dropDuplicates(["digest"])
     giants = giants.join(_encode_in_chunks(distinct, segmenter, chunk_bytes, verify), "digest")
