@@ -26,6 +26,7 @@ from rollbook.llm.parcels import PARCELS, deliver, pack, records_of, unpack
 from rollbook.llm.segmenter import Segmenter
 from rollbook.llm.word_counts import commonest
 from rollbook.llm.words import TEXT_AT_ONCE, broken_up, distinct_words, plain_words, spelled_out
+from rollbook.llm.workers import tidy
 
 _WORDS_AT_ONCE = 1 << 17
 _SHARD_PIECES = 1 << 18
@@ -137,8 +138,9 @@ def _piece_counts(word_counts: DataFrame, segmenter: Segmenter) -> np.ndarray:
         seen = np.flatnonzero(counts)
         yield pa.record_batch({"piece": seen, "uses": counts[seen]})
 
-    totals = word_counts.mapInArrow(count, "piece long, uses double").groupBy("piece").sum("uses")
-    return np.bincount(*(column.to_numpy() for column in totals.toArrow().columns), size + 1)
+    counted = word_counts.mapInArrow(tidy(count), "piece long, uses double")
+    totals = counted.groupBy("piece").sum("uses").toArrow()
+    return np.bincount(*(column.to_numpy() for column in totals.columns), size + 1)
 
 
 def _window_type(shape: Shape) -> np.dtype:

@@ -18,10 +18,12 @@ from pyspark.sql import functions as F
 from rollbook.llm.arrays import Ragged, bounds_of, portions
 from rollbook.llm.corpus import one_row_per_id, settle
 from rollbook.llm.words import TEXT_AT_ONCE, distinct_words, plain_words
+from rollbook.llm.workers import tidy
 
 COMMON_WORDS = 1 << 18
 
 _COMMON_WORD_BYTES = 64
+_LEVELS_PER_DOUBLING = 16
 
 
 def count_words(docs: DataFrame) -> DataFrame:
@@ -33,14 +35,22 @@ def count_words(docs: DataFrame) -> DataFrame:
                 words, uses = _tokens(texts)
                 yield pa.record_batch({"word": words.as_binary(), "uses": np.bincount(uses.values)})
 
-    counted = docs.select("text").mapInArrow(count, "word binary, uses long")
+    counted = docs.select("text").mapInArrow(tidy(count), "word binary, uses long")
     return settle(counted.groupBy("word").agg(F.sum("uses").alias("uses")))
 
 
 def commonest(counts: DataFrame, words: int = COMMON_WORDS) -> pa.Table:
-    """Collect the most used of the words that are short, which bounds the size of the table."""
+    """Collect at most ``words`` of the most used short words, which bounds the size of the table.
+
+    The cut is read off a histogram. A top-k would send that many words from every task to one.
+    """
     short = counts.where(F.octet_length("word") <= _COMMON_WORD_BYTES)
-    return short.orderBy(F.desc("uses"), "word").limit(words).toArrow().combine_chunks()
+    level = F.floor(F.log2("uses") * _LEVELS_PER_DOUBLING)
+    for height, size in sorted(short.groupBy(level).count().collect(), reverse=True):
+        if (words := words - size) < 0:
+            short = short.where(level > height)
+            break
+    return short.toArrow().combine_chunks()
 
 
 def unigram_scores(
@@ -58,7 +68,7 @@ def unigram_scores(
     divisor = np.log10(total + distinct + 1)
     partly = settle(
         docs.mapInArrow(
-            partial(_score_common_words, commonest(counts, common_words)),
+            tidy(partial(_score_common_words, commonest(counts, common_words))),
             "doc_id long, n_tokens long, n_known long, gain double, rare array<binary>",
         )
     )

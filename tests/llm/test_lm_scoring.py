@@ -14,7 +14,7 @@ from rollbook.llm import jobs
 from rollbook.llm.arrays import Ragged, bounds_of
 from rollbook.llm.attention import NO_TARGET, AttentionModel, Shape, context_windows
 from rollbook.llm.lm_scoring import score_texts, train_text_model
-from rollbook.llm.word_counts import count_words, unigram_scores
+from rollbook.llm.word_counts import commonest, count_words, unigram_scores
 from tests.llm.support import by_id, frame, prose, sql_rows, with_clashing_columns, words_of
 from tests.support.college import values
 
@@ -125,6 +125,15 @@ def test_the_baseline_is_the_same_however_words_are_looked_up(spark, rng, common
     assert by_id(found, *BASE_COLUMNS) == baseline(dict(rows), texts[::2])
 
 
+@pytest.mark.parametrize(("limit", "expected"), [(0, b""), (2, b"a"), (3, b"abc"), (9, b"abcd")])
+def test_the_commonest_short_words_stay_within_their_limit(spark, limit, expected):
+    uses = {b"a": 50, b"b": 7, b"c": 7, b"d": 1, b"e" * 65: 900}
+
+    found = commonest(frame(spark, uses.items(), "word binary, uses long"), limit)
+
+    assert b"".join(sorted(found["word"].to_pylist())) == expected
+
+
 def test_the_job_learns_only_from_its_training_folds(spark, small_sample):
     texts = dict(sql_rows("SELECT doc_id, text FROM documents", small_sample))
     held_out = {doc_id: zlib.crc32(str(doc_id).encode()) % 7 == 2 for doc_id in texts}
