@@ -20,13 +20,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rollbook.llm.arrays import Ragged, portions, scramble
-from rollbook.llm.attention import AttentionModel, Shape, context_windows
-from rollbook.llm.corpus import settle, uniform
+from rollbook.llm.attention import NO_TARGET, AttentionModel, Shape, context_windows
+from rollbook.llm.corpus import settle
 from rollbook.llm.parcels import PARCELS, deliver, pack, records_of, unpack
 from rollbook.llm.segmenter import Segmenter
 from rollbook.llm.word_counts import commonest
 from rollbook.llm.words import TEXT_AT_ONCE, broken_up, distinct_words, plain_words, spelled_out
 from rollbook.llm.workers import tidy
+from rollbook.sources.scratch import release
 
 _WORDS_AT_ONCE = 1 << 17
 _SHARD_PIECES = 1 << 18
@@ -67,25 +68,20 @@ def train_text_model(
     word_counts: DataFrame,
     segmenter: Segmenter,
     shape: Shape = Shape(),
-    base_pieces: int = 1 << 20,
-    share: float = 1 / 32,
     cycles: int = 4,
     rate: float = 0.2,
     seed: int = 0,
 ) -> TextModel:
     """Fit a model to the column ``text``, whose words ``word_counts`` has counted.
 
-    The output tree and its biases come from the piece counts of all texts. Gradient steps read
-    whole texts, chosen by hash, that hold about ``base_pieces`` plus ``share`` of all pieces; a
-    share of 1 reads every text. Copies are read once. Without texts, all pieces are equally likely.
+    The output tree and its biases come from the piece counts of all texts, and gradient steps read
+    every text whole. Copies are read once. Without texts, all pieces are equally likely.
     """
     counts = _piece_counts(word_counts, segmenter)
     network = AttentionModel.from_counts(counts + 1, shape, seed)
-    chosen = min(1.0, share + base_pieces / max(counts.sum(), 1))
-    shards = int(chosen * counts.sum() / cycles / _SHARD_PIECES) + 1
+    shards = int(counts.sum() / cycles / _SHARD_PIECES) + 1
     windows = settle(
         docs.select(F.coalesce("text", F.lit("")).alias("text"))
-        .where(uniform("text", seed) < chosen)
         .withColumn("key", F.xxhash64("text"))
         .distinct()
         .mapInArrow(partial(_deal_windows, segmenter, shape, shards * cycles), PARCELS)
@@ -97,6 +93,7 @@ def train_text_model(
         state = network.state.copy()
         state.ravel()[totals[0].to_numpy()] += totals[1].to_numpy() / shards
         network = replace(network, state=state)
+    release(windows)
     common = commonest(word_counts)["word"].combine_chunks()
     return TextModel(segmenter, network, common, _spellings(segmenter, Ragged.of_bytes(common)))
 
@@ -143,33 +140,39 @@ def _piece_counts(word_counts: DataFrame, segmenter: Segmenter) -> np.ndarray:
     return np.bincount(*(column.to_numpy() for column in totals.columns), size + 1)
 
 
-def _window_type(shape: Shape) -> np.dtype:
-    ids = ("i4", (shape.window,))
-    return np.dtype([("key", "u8"), ("inputs", *ids), ("targets", *ids)])
+def _window_type(shape: Shape, boundary: int) -> np.dtype:
+    """Targets are the inputs moved on by one, so a window travels as one run of ids and a mask."""
+    ids = ("ids", np.min_scalar_type(boundary), (shape.window + 1,))
+    return np.dtype([("key", "u8"), ids, ("scored", "u1", (-(-shape.window // 8),))])
 
 
 def _deal_windows(
     segmenter: Segmenter, shape: Shape, buckets: int, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
     """Send each window to a shard by a key that depends only on its text and its place there."""
+    boundary = len(segmenter.vocabulary)
+    kind = _window_type(shape, boundary)
     for batch in batches:
         texts, text_keys = Ragged.of_bytes(batch["text"]), batch["key"].to_numpy()
         for rows in portions(texts.sizes, TEXT_AT_ONCE // 4):
             ids = _piece_ids(segmenter, texts[rows])
-            owners, inputs, targets = context_windows(ids, len(segmenter.vocabulary), shape)
+            owners, inputs, targets = context_windows(ids, boundary, shape)
             places = np.arange(len(owners)) - np.searchsorted(owners, owners)
             keys = scramble((text_keys[rows][owners] + places).astype(np.uint64))
-            kind = _window_type(shape)
-            windows = records_of(kind, len(keys), key=keys, inputs=inputs, targets=targets)
+            runs = np.hstack([inputs, np.maximum(targets[:, -1:], 0)])
+            scored = np.packbits(targets != NO_TARGET, axis=1)
+            windows = records_of(kind, len(keys), key=keys, ids=runs, scored=scored)
             yield pack(keys % buckets, windows)
 
 
 def _train_shard(
     network: AttentionModel, rate: float, _: int, rows: pa.RecordBatch
 ) -> Iterator[pa.RecordBatch]:
-    windows = unpack(rows, _window_type(network.shape))
+    windows = unpack(rows, _window_type(network.shape, network.boundary))
     windows = windows.take(np.argsort(windows["key"]))
-    trained = network.trained_on(windows["inputs"], windows["targets"], rate)
+    ids = windows["ids"].astype(np.int32)
+    scored = np.unpackbits(windows["scored"], axis=1, count=network.shape.window)
+    trained = network.trained_on(ids[:, :-1], np.where(scored, ids[:, 1:], NO_TARGET), rate)
     changes = (trained.state - network.state).ravel()
     places = np.flatnonzero(changes)
     yield pa.record_batch({"place": places, "change": changes[places]})

@@ -113,6 +113,20 @@ def test_training_learns_word_order_and_scores_odd_rows(spark, segmenter, rng):
     assert sizes[6] == 513 * 1000 + 1 and math.isfinite(scores[6])
 
 
+def test_every_text_of_a_large_corpus_takes_part_in_training(spark, segmenter):
+    words = "red fox blue bird old dog house tree river stone night bread".split()
+    docs = frame(spark, enumerate([*words, *(f"{n}{' the' * 1000}" for n in range(2500))]))
+
+    model = train_text_model(docs, count_words(docs), segmenter)
+
+    # A piece's vector moves only if a gradient step reads a text that holds the piece.
+    network = model.network
+    start = AttentionModel.from_counts(np.ones(len(network.paths)), network.shape, seed=0)
+    moved = (network.weights().embedding != start.weights().embedding).any(axis=1)
+    pieces = segmenter.encode(Ragged.of_strings([word.encode() for word in words]))
+    assert moved[pieces.values].all()
+
+
 @pytest.mark.parametrize("common_words", [0, 5, 10_000])
 def test_the_baseline_is_the_same_however_words_are_looked_up(spark, rng, common_words):
     texts = [prose(rng, rng.randint(1, 60)) for _ in range(40)]
