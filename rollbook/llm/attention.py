@@ -21,8 +21,8 @@ from rollbook.llm.vectors import row_products
 
 NO_TARGET = -1
 
-_WINDOWS_PER_STEP = 136
-_WINDOWS_SCORED_AT_ONCE = 264
+_PIECES_PER_STEP = 1632
+_PIECES_SCORED_AT_ONCE = 3168
 
 # Single precision holds sums of exponentials up to here without any shifting.
 _LARGEST_EXPONENT = 80
@@ -34,13 +34,17 @@ class Shape:
 
     width: int = 16
     hidden: int = 32
-    window: int = 16
-    overlap: int = 4
+    window: int = 64
+    overlap: int = 32
 
     def __post_init__(self):
         if not 0 <= self.overlap < self.window:
             raise ValueError("the overlap must be shorter than the window")
 
+    def windows_for(self, pieces: int) -> int:
+        """The number of windows that it takes to move on by so many pieces."""
+        return -(-pieces // (self.window - self.overlap))
+
     def parameters(self, symbols: int) -> dict[str, tuple[int, int]]:
         return {
             "embedding": (symbols, self.width),
@@ -123,7 +127,7 @@ class AttentionModel:
         finals = np.empty((len(symbols), self.shape.width), self.state.dtype)
         whole_rows = np.dtype((np.void, finals.strides[0]))
         for part, skip in parts:
-            for batch in _batches(inputs[part], _WINDOWS_SCORED_AT_ONCE):
+            for batch in _batches(inputs[part], self.shape.windows_for(_PIECES_SCORED_AT_ONCE)):
                 final = _forward(weights, batch, skip).final.view(whole_rows)
                 finals.view(whole_rows).put(places[: len(final)], final)
                 places = places[len(final) :]
@@ -152,7 +156,8 @@ class AttentionModel:
         """Return the model after one Adagrad step for each batch of the windows."""
         model = replace(self, state=self.state.copy())
         weights, squares = vars(model.weights()), vars(model.weights(row=1))
-        for batch in zip(_batches(inputs, _WINDOWS_PER_STEP), _batches(targets, _WINDOWS_PER_STEP)):
+        size = self.shape.windows_for(_PIECES_PER_STEP)
+        for batch in zip(_batches(inputs, size), _batches(targets, size)):
             for name, (rows, slopes) in model.gradients(*batch).items():
                 squares[name][rows] += slopes**2
                 weights[name][rows] -= rate * slopes / np.sqrt(squares[name][rows])
@@ -163,36 +168,30 @@ class AttentionModel:
     ) -> dict[str, tuple[np.ndarray | slice, np.ndarray]]:
         """Return for each matrix the rows that a batch's summed loss depends on, and its slopes."""
         weights, width = self.weights(), self.shape.width
-        seen, scored = _forward(weights, inputs, skip=0), np.flatnonzero(targets != NO_TARGET)
-        paths = self.paths.take(targets.ravel()[scored])
-        forks, sides = np.divmod(paths.values, 2)
-        asking = seen.final.take(np.repeat(scored, paths.sizes), axis=0)
-        asked = weights.fork.take(forks, axis=0)
-        log_odds = row_products(asking, asked) + weights.fork_bias.take(forks)
-        d_log_odds = ((np.tanh(log_odds / 2) + 1) / 2 - sides.astype(log_odds.dtype))[:, None]
-
-        d_final = np.zeros_like(seen.final)
-        d_final[scored] = paths.sums(d_log_odds * asked)
-        d_expanded = d_final @ weights.contract.T * (seen.expanded > 0)
-        d_attended = d_final + d_expanded @ weights.expand.T
-
-        d_mixed = (d_attended @ weights.value.T).reshape(seen.read.shape)
-        d_scores = d_mixed @ seen.read.mT
-        d_scores = seen.attention * (d_scores - row_products(d_scores, seen.attention)[..., None])
-        d_queries = d_scores @ seen.read * width**-0.5
-        d_read = d_attended.reshape(seen.read.shape) + d_queries @ weights.query.T
-        d_read += seen.attention.mT @ d_mixed + d_scores.mT @ seen.queries
+        opens = targets[:, 0] != NO_TARGET
+        parts = [(opens, 0), (~opens, self.shape.overlap)]
+        parts = [(part, skip) for part, skip in parts if part.any()]
+        passes = [_forward(weights, inputs[part], skip) for part, skip in parts]
+        final = np.concatenate([seen.final for seen in passes])
+        symbols = np.concatenate([targets[part, skip:].ravel() for part, skip in parts])
+        scored = np.flatnonzero(symbols != NO_TARGET)
+        scored = scored[stable_order(self.paths.sizes[symbols[scored]])]
+        paths = self.paths.take(symbols[scored])
+        d_final = np.zeros_like(final)
+        d_final[scored], tree = _tree_slopes(weights, final[scored], paths)
+
+        d_read, blocks = np.empty((*inputs.shape, width), final.dtype), []
+        for (part, _), seen in zip(parts, passes):
+            d_read[part], block = _backward(weights, seen, d_final[: len(seen.final)])
+            d_final = d_final[len(seen.final) :]
+            blocks.append(block)
 
         whole = slice(None)
         return {
             "embedding": _sums_by_row(inputs.ravel(), d_read.reshape(-1, width)),
             "position": (whole, d_read.sum(axis=0)),
-            "query": (whole, seen.read.reshape(-1, width).T @ d_queries.reshape(-1, width)),
-            "value": (whole, seen.mixed.T @ d_attended),
-            "expand": (whole, seen.attended.T @ d_expanded),
-            "contract": (whole, seen.expanded.T @ d_final),
-            "fork": _sums_by_row(forks, d_log_odds * asking),
-            "fork_bias": _sums_by_row(forks, d_log_odds),
+            **{name: (whole, sum(block[name] for block in blocks)) for name in blocks[0]},
+            **tree,
         }
 
 
@@ -219,16 +218,14 @@ def _forward(weights: SimpleNamespace, inputs: np.ndarray, skip: int) -> _Activa
     asking = read[:, skip:].reshape(-1, width)
     queries = (asking @ (weights.query * width**-0.5)).reshape(len(read), -1, width)
 
-    # With the windows innermost, only the unmasked scores need to be exponentiated.
-    scores = (queries @ read.mT).transpose(1, 2, 0).copy()
+    scores = queries @ read.mT.copy()
+    visible = np.tri(*scores.shape[1:], skip, dtype=scores.dtype)
     if max(scores.max(), -scores.min()) > _LARGEST_EXPONENT:
-        scores[~np.tri(*scores.shape[:2], skip, dtype=bool)] = -np.inf
-        scores -= scores.max(axis=1, keepdims=True)
-    for place, row in enumerate(scores, skip + 1):
-        np.exp(row[:place], out=row[:place])
-        row[place:] = 0
-    scores *= 1 / (np.ones((1, scores.shape[1]), scores.dtype) @ scores)
-    attention = scores.transpose(2, 0, 1).copy()
+        scores[:, visible == 0] = -np.inf
+        scores -= scores.max(axis=2, keepdims=True)
+    attention = np.exp(scores, out=scores)
+    attention *= visible
+    attention *= 1 / (attention @ np.ones((scores.shape[2], 1), scores.dtype))
 
     mixed = (attention @ read).reshape(-1, width)
     attended = asking + mixed @ weights.value
@@ -238,6 +235,57 @@ def _forward(weights: SimpleNamespace, inputs: np.ndarray, skip: int) -> _Activa
     return _Activations(read, queries, attention, mixed, attended, expanded, final)
 
 
+def _backward(
+    weights: SimpleNamespace, seen: _Activations, d_final: np.ndarray
+) -> tuple[np.ndarray, dict[str, np.ndarray]]:
+    """Return the slopes of the vectors that the block read, and those of its own matrices."""
+    width, skip = seen.read.shape[2], seen.read.shape[1] - seen.queries.shape[1]
+    d_expanded = d_final @ weights.contract.T * (seen.expanded > 0)
+    d_attended = d_final + d_expanded @ weights.expand.T
+
+    d_mixed = (d_attended @ weights.value.T).reshape(seen.queries.shape)
+    d_scores = d_mixed @ seen.read.mT.copy()
+    d_scores -= row_products(d_mixed, seen.mixed.reshape(d_mixed.shape))[..., None]
+    d_scores *= seen.attention
+    d_queries = (d_scores @ seen.read).reshape(-1, width) * width**-0.5
+    d_read = seen.attention.mT @ d_mixed + d_scores.mT @ seen.queries
+    d_read[:, skip:] += (d_attended + d_queries @ weights.query.T).reshape(d_mixed.shape)
+    return d_read, {
+        "query": seen.read[:, skip:].reshape(-1, width).T @ d_queries,
+        "value": seen.mixed.T @ d_attended,
+        "expand": seen.attended.T @ d_expanded,
+        "contract": seen.expanded.T @ d_final,
+    }
+
+
+def _tree_slopes(
+    weights: SimpleNamespace, final: np.ndarray, paths: Ragged
+) -> tuple[np.ndarray, dict[str, tuple[np.ndarray, np.ndarray]]]:
+    """Return the slopes of the vectors that go down ``paths``, and those of the forks on the way.
+
+    Neighbouring paths of equal length share one product, so they should come sorted by length.
+    """
+    forks, sides = np.divmod(paths.values, 2)
+    d_final, d_log_odds = np.empty_like(final), (0.5 - sides).astype(final.dtype)
+    for first, last in pairwise(run_bounds(paths.sizes).tolist()):
+        steps = slice(paths.bounds[first], paths.bounds[last])
+        own, errors = (values[steps].reshape(last - first, -1) for values in (forks, d_log_odds))
+        asked = weights.fork.take(own, axis=0)
+        log_odds = (asked @ final[first:last, :, None])[..., 0] + weights.fork_bias.take(own)
+        errors += np.tanh(log_odds / 2) / 2
+        d_final[first:last] = (errors[:, None] @ asked)[:, 0]
+
+    order = stable_order(forks)
+    firsts, d_log_odds = run_bounds(forks[order])[:-1], d_log_odds[order]
+    asking = final.T.copy().take(paths.owners()[order], axis=1)
+    asking *= d_log_odds
+    rows = forks[order[firsts]]
+    return d_final, {
+        "fork": (rows, np.add.reduceat(asking, firsts, axis=1).T),
+        "fork_bias": (rows, np.add.reduceat(d_log_odds, firsts)[:, None]),
+    }
+
+
 def _batches(windows: np.ndarray, size: int) -> list[np.ndarray]:
     return [windows[first : first + size] for first in range(0, len(windows), size)]
 

@@ -81,6 +81,18 @@ def test_batched_scores_equal_normalised_predictions_made_one_by_one(network, rn
         assert score == pytest.approx(expected)
 
 
+@pytest.mark.parametrize("size", range(100, 132, 5))
+def test_a_piece_is_predicted_from_at_least_the_32_before_it(rng, size):
+    model = AttentionModel.from_counts(np.arange(1.0, END + 2), Shape(), seed=0)
+    model = replace(model, state=np.random.default_rng(8).normal(0, 0.3, model.state.shape))
+    opening, between = rng.choices(range(END), k=size), rng.choices(range(END), k=31)
+    texts = [[*opening, cue, *between, last] for cue in (0, 1) for last in (2, 3)]
+
+    scores = model.log_probabilities(ragged(texts))
+
+    assert scores[0] - scores[1] != pytest.approx(scores[2] - scores[3], abs=1e-6)
+
+
 def test_gradients_equal_finite_differences(network, rng):
     texts = ragged([rng.choices(range(END), k=size) for size in (0, 4, 11)])
     slopes = replace(network, state=np.zeros_like(network.state))
