@@ -5,15 +5,15 @@ and the softmax are trained together. A misspelling that training never saw stil
 and so vectors, with the word that it comes from.
 
 Abuse is often a few words in a long text, which a mean dilutes, while rare harmless n-grams can
-tell any two training sets apart. Vectors are therefore given to the n-grams that are most strongly
-tied to the label, and each learns at a rate that follows that strength.
+tell any two training sets apart. Every n-gram of the examples has a vector, but each learns at a rate
+that follows how strongly it is tied to the label.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import partial
+from itertools import pairwise
 from string import ascii_letters, digits
 
 import numpy as np
@@ -21,7 +21,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rollbook.llm.arrays import Ragged, bounds_of, portions, scramble
+from rollbook.llm.arrays import Ragged, bounds_of, portions, run_bounds, scramble, stable_order
 from rollbook.llm.corpus import one_row_per_id, settle
 from rollbook.llm.words import distinct_words, runs_of, spelled_out
 
@@ -43,7 +43,7 @@ _IN_WORD = np.array([b > 127 or chr(b) in f"{ascii_letters}{digits}@$*" for b in
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """A vector for each of some hash buckets, and the softmax over clean and toxic."""
+    """A vector for each hash bucket seen in training, and the softmax over clean and toxic."""
 
     buckets: np.ndarray
     vectors: np.ndarray
@@ -74,7 +74,6 @@ def train_toxicity_model(
     docs: DataFrame,
     labels: DataFrame,
     max_examples: int = 4000,
-    subwords: int = 2048,
     dimensions: int = 8,
     epochs: int = 200,
     seed: int = 0,
@@ -82,8 +81,8 @@ def train_toxicity_model(
     """Fit the model to the ``text`` of documents that ``labels`` marks ``toxic`` 1 or 0.
 
     Each class gives at most ``max_examples`` whole documents, chosen by a hash of ``doc_id``, and
-    the two classes weigh the same. Training holds one number per example and subword, however long
-    the texts are. Null ids and labels are skipped, and a document labelled both ways is toxic.
+    the two classes weigh the same. Training holds the distinct words of each example with their
+    counts. Null ids and labels are skipped, and a document labelled both ways is toxic.
     Without examples every text with words scores one half; with one class, it leans to that class.
     """
     labels = labels.where("toxic IN (0, 1)").groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
@@ -95,20 +94,16 @@ def train_toxicity_model(
     examples = examples.withColumn("toxic", F.col("toxic").cast("long"))
     examples = one_row_per_id(settle(examples.hint("rebalance")), "doc_id")
 
-    strongest = _label_ties(examples).orderBy(F.desc("evidence"), "bucket").limit(subwords)
-    buckets, evidence, contrast = (column.to_numpy() for column in strongest.toArrow().columns)
-    bags = examples.mapInArrow(
-        partial(_bags, buckets), "doc_id long, toxic long, subwords array<int>, shares array<float>"
+    ties = _label_ties(examples).toArrow().sort_by("bucket")
+    buckets, evidence, contrast = (column.to_numpy() for column in ties.columns)
+    counted = examples.mapInArrow(
+        _count_words, "doc_id long, toxic long, words array<binary>, uses array<int>"
     )
-    bags = bags.toArrow().sort_by("doc_id")
-    present, values = (Ragged.of_lists(bags[c].combine_chunks()) for c in ("subwords", "shares"))
-    shares = np.zeros((len(present), len(buckets)), np.float32)
-    shares[present.owners(), present.values] = values.values
+    counted = counted.toArrow().sort_by("doc_id")
+    bags, toxic = _Bags(counted, buckets), counted["toxic"].to_numpy()
     paces = _RATE * (np.minimum(evidence / _CONCLUSIVE, 1) * contrast) ** 2
     random = np.random.default_rng(seed)
-    return ToxicityModel(
-        buckets, *_fit(shares, bags["toxic"].to_numpy(), paces, dimensions, epochs, random)
-    )
+    return ToxicityModel(buckets, *_fit(bags, toxic, paces, dimensions, epochs, random))
 
 
 def _words(texts: Ragged) -> tuple[Ragged, Ragged]:
@@ -180,26 +175,65 @@ def _label_ties(examples: DataFrame) -> DataFrame:
     )
 
 
-def _bags(buckets: np.ndarray, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Describe each text by the share of its n-grams that fall in each of ``buckets``."""
-    subword_of = np.full(1 << _BUCKET_BITS, -1, np.int32)
-    subword_of[buckets] = np.arange(len(buckets))
-    for rows, row, bucket, counts in _gram_counts(batches):
-        shares = (counts / (np.bincount(row, counts)[row] + _PADDING)).astype(np.float32)
-        known = subword_of[bucket] >= 0
-        bounds = bounds_of(np.bincount(row[known], minlength=len(rows)))
-        yield pa.record_batch(
-            {
-                "doc_id": rows["doc_id"].cast(pa.int64()),
-                "toxic": rows["toxic"],
-                "subwords": Ragged(subword_of[bucket[known]], bounds).as_lists(),
-                "shares": Ragged(shares[known], bounds).as_lists(),
-            }
-        )
+def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """List the distinct words of each text, and how often it uses them."""
+    for batch in batches:
+        texts = Ragged.of_bytes(batch["text"])
+        for rows in portions(texts.sizes, _TEXT_AT_ONCE):
+            words, uses = _words(texts[rows])
+            held, counts = np.unique(uses.owners() << 32 | uses.values, return_counts=True)
+            row, word = np.divmod(held, 1 << 32)
+            bounds = bounds_of(np.bincount(row, minlength=len(uses)))
+            yield pa.record_batch(
+                {
+                    "doc_id": batch["doc_id"][rows].cast(pa.int64()),
+                    "toxic": batch["toxic"][rows],
+                    "words": pa.ListArray.from_arrays(bounds, words.as_binary().take(word)),
+                    "uses": Ragged(counts.astype(np.int32), bounds).as_lists(),
+                }
+            )
+
+
+class _Bags:
+    """The share of each text's n-grams that falls in each of ``buckets``, as a sparse matrix.
+
+    It is kept as texts by words times words by buckets, so a word's n-grams are listed only once.
+    Words with equally many n-grams form dense blocks, with a column for each word.
+    """
+
+    def __init__(self, counted: pa.Table, buckets: np.ndarray):
+        uses = Ragged.of_lists(counted["uses"].combine_chunks())
+        words = Ragged.of_bytes(counted["words"].combine_chunks().flatten())
+        words, self._texts = distinct_words(words, uses.bounds)
+        self._n_words, self._n_buckets = len(words), len(buckets)
+        grams = Ragged.joined([uses[:0], *map(_grams, words.portions(_WORD_BYTES_AT_ONCE))])
+        totals = uses.sums(uses.values * grams.sizes[self._texts.values]) + _PADDING
+        self._shares = (uses.values / np.repeat(totals, uses.sizes)).astype(np.float32)
+        subword_of = np.zeros(1 << _BUCKET_BITS, np.intp)
+        subword_of[buckets] = np.arange(len(buckets))
+        order, self._blocks = stable_order(grams.sizes), []
+        for first, last in pairwise(run_bounds(grams.sizes[order])):
+            block = subword_of[grams.take(order[first:last]).values].reshape(last - first, -1)
+            self._blocks.append((order[first:last], block.T.copy()))
+
+    def by_text(self, per_bucket: np.ndarray) -> np.ndarray:
+        """Average a number of each bucket over the n-grams of every text."""
+        per_word = np.empty(self._n_words, np.float32)
+        for words, block in self._blocks:
+            per_word[words] = per_bucket.take(block).sum(axis=0)
+        return self._texts.sums(per_word.take(self._texts.values) * self._shares)
+
+    def by_bucket(self, per_text: np.ndarray) -> np.ndarray:
+        """Share out a number of each text among the buckets of its n-grams."""
+        per_word, totals = (np.zeros(n, np.float32) for n in (self._n_words, self._n_buckets))
+        np.add.at(per_word, self._texts.values, per_text.repeat(self._texts.sizes) * self._shares)
+        for words, block in self._blocks:
+            np.add.at(totals, block.ravel(), np.tile(per_word[words], len(block)))
+        return totals
 
 
 def _fit(
-    shares: np.ndarray,
+    bags: _Bags,
     toxic: np.ndarray,
     paces: np.ndarray,
     dimensions: int,
@@ -207,18 +241,22 @@ def _fit(
     random: np.random.Generator,
 ) -> list[np.ndarray]:
     """Minimise the cross entropy over vectors, output layer and bias together, with Adam."""
-    vectors = np.zeros((shares.shape[1], dimensions), np.float32)
+    vectors = np.zeros((len(paces), dimensions), np.float32, order="F")
     output = random.standard_normal((dimensions, 2), np.float32)
     bias = np.zeros(2, np.float32)
-    parameters, rates = [vectors, output, bias], [paces[:, None], _RATE / 4, _RATE / 4]
+    parameters, sides = [vectors, output, bias], np.array([-1, 1], np.float32)
+    rates = [paces.astype(np.float32)[:, None], _RATE / 4, _RATE / 4]
     means, squares = ([np.zeros_like(values) for values in parameters] for _ in range(2))
     targets = np.eye(2, dtype=np.float32)[toxic]
     weights = (targets / np.maximum(targets.sum(axis=0), 1)).sum(axis=1, keepdims=True)
     for epoch in range(1, epochs + 1):
-        hidden = shares @ vectors
-        logits = hidden @ output + bias
-        errors = (np.exp(logits - np.logaddexp(logits[:, :1], logits[:, 1:])) - targets) * weights
-        slopes = [((errors @ output.T).T @ shares).T, hidden.T @ errors, errors.sum(axis=0)]
+        # Only the difference of the two logits counts, so the bags carry one number a bucket.
+        direction = output @ sides
+        logit = bags.by_text(vectors @ direction) + bias @ sides
+        errors = (np.exp(-np.logaddexp(0, -logit)) - targets[:, 1]) * weights[:, 0]
+        pulls = bags.by_bucket(errors)
+        d_vectors, d_output = np.outer(direction, pulls).T, np.outer(pulls @ vectors, sides)
+        slopes = [d_vectors, d_output, errors.sum() * sides]
         schedule = (1 - (epoch - 1) / epochs) * (1 - 0.99**epoch) ** 0.5 / (1 - 0.9**epoch)
         for values, rate, slope, mean, square in zip(parameters, rates, slopes, means, squares):
             mean += 0.1 * (slope - mean)

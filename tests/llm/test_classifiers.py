@@ -5,6 +5,7 @@ from __future__ import annotations
 import math
 import zlib
 from itertools import pairwise
+from string import ascii_lowercase
 
 import numpy as np
 import pyarrow as pa
@@ -121,6 +122,20 @@ def test_unseen_misspellings_are_toxic_wherever_they_stand(spark, rng):
     assert [scores[n] for n in range(9, 12)] == [0.0] * 3
 
 
+def test_every_labelled_insult_of_a_large_vocabulary_is_learned(spark, rng):
+    # Random letters stand in for insults, made up for the test: 100 common ones and 100 rarer.
+    insults = ["".join(rng.choices(ascii_lowercase, k=10)) for _ in range(200)]
+    texts = [f"{prose(rng, 20)} {word}" for word in insults[:100] * 12 + insults[100:] * 8]
+    labels = [(n, int(n < len(texts))) for n in range(2 * len(texts))]
+    texts += [prose(rng, 22) for _ in texts]
+    model = train_toxicity_model(frame(spark, enumerate(texts)), frame(spark, labels, LABELS))
+
+    toxic = model.probabilities(pa.array([f"{prose(rng, 20)} {word}" for word in insults]))
+    clean = model.probabilities(pa.array([prose(rng, 22) for _ in insults]))
+
+    assert clean.to_numpy().max() < 0.7 <= toxic.to_numpy().min()
+
+
 def test_the_toxicity_job_is_right_on_held_out_documents(spark, medium_sample):
     labels = read_table(spark, medium_sample, "labels")
 
