@@ -34,6 +34,7 @@ from rollbook.llm.corpus import computed_once, one_row_per_id, settle, settled,
 from rollbook.llm.parcels import deliver, pack, records_of, spread, unpack
 from rollbook.llm.singletons import BUCKET_RECORDS, Features, report_singletons
 from rollbook.llm.suffix_array import SuffixArray
+from rollbook.llm.words import runs_of
 from rollbook.sources.scratch import release
 
 _BYTES_AT_ONCE = 1 << 19
@@ -63,19 +64,23 @@ def remove_repeats(docs: DataFrame, length: int = 400, shrink: bool = True) -> D
     )
 
 
-def cut_repeats(docs: DataFrame, length: int, recount: str | None = None) -> DataFrame:
+def cut_repeats(
+    docs: DataFrame, length: int, recount: str | None = None, words: int | None = None
+) -> DataFrame:
     """Return the documents, with all their columns, without what :func:`remove_repeats` removes.
 
+    If ``words`` is given, every repeated run of so many words goes too, however few bytes it has.
     A character that a cut would split stays whole. A document that is cut away entirely goes, and
     in one that is shortened the column ``recount`` gets the new number of characters.
     """
     docs = one_row_per_id(docs, "doc_id")
+    found = _repeated_spans(docs, length, shrink=True, words=words)
     text, spans = F.col("docs.text"), F.col("found.spans")
     shortened = _without(text, _between_characters(text, spans)).cast("string")
     row = F.struct("docs.*").withField("text", shortened)
     rows = (
         docs.alias("docs")
-        .join(_repeated_spans(docs, length, shrink=True).alias("found"), "doc_id", "left")
+        .join(found.alias("found"), "doc_id", "left")
         .select(row.alias("row"), spans.isNotNull().alias("is_cut"))
         .where("NOT is_cut OR row.text != ''")
     )
@@ -86,10 +91,14 @@ def cut_repeats(docs: DataFrame, length: int, recount: str | None = None) -> Dat
 
 
 @settled
-def _repeated_spans(docs: DataFrame, length: int, shrink: bool) -> DataFrame:
+def _repeated_spans(
+    docs: DataFrame, length: int, shrink: bool, words: int | None = None
+) -> DataFrame:
     """Return the maximal repeated ``spans``, in order, of each document that has any."""
     if not 8 <= length <= _GROUP_BYTES:
         raise ValueError(f"length must be from 8 to {_GROUP_BYTES} bytes")
+    if words is not None and words < 1:
+        raise ValueError("words must be at least 1")
     docs = docs.select(F.col("doc_id").cast("long"), "text")
     if shrink:
         marked = docs.join(settle(_open_stretches(docs, length)), "doc_id", "left")
@@ -101,6 +110,8 @@ def _repeated_spans(docs: DataFrame, length: int, shrink: bool) -> DataFrame:
         pieces = _pieces(docs.withColumn("open", F.lit(None)), length)
         pieces = settle(pieces.withColumn("group", F.xxhash64("doc_id", "start")))
         spans = SuffixArray(pieces, length).repeats()
+    if words:
+        spans = spans.unionByName(_short_repeats(docs, words, length))
 
     in_order = Window.partitionBy("doc_id").orderBy("start", "end")
     reached = F.max("end").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
@@ -114,6 +125,41 @@ def _repeated_spans(docs: DataFrame, length: int, shrink: bool) -> DataFrame:
     )
 
 
+def _short_repeats(docs: DataFrame, words: int, length: int) -> DataFrame:
+    """Return the spans of the repeated runs of ``words`` words that have under ``length`` bytes."""
+    runs = docs.mapInArrow(
+        partial(_short_runs, words, length), "doc_id long, start long, end long, bytes binary"
+    )
+    runs = settle(runs.withColumn("digest", _digest("bytes")).drop("bytes"))
+    repeated = settle(runs.groupBy("digest").count().where("count > 1"))
+    return settle(runs.join(repeated, "digest", "left_semi").drop("digest"))
+
+
+def _short_runs(
+    words: int, length: int, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        ids, texts = batch["doc_id"].to_numpy(), Ragged.of_bytes(batch["text"])
+        for rows in portions(texts.sizes, _BYTES_AT_ONCE):
+            data, bounds = texts[rows].values, texts[rows].bounds
+            inside = (data != ord(" ")) & (data - ord("\t") > 4)
+            places, by_text = runs_of(Ragged(np.arange(len(data), dtype=np.int32), bounds), inside)
+            counts = np.maximum(np.diff(by_text) - words + 1, 0)
+            firsts, owners = ranges(by_text[:-1], counts), np.repeat(np.arange(len(counts)), counts)
+            starts = places.values[places.bounds[firsts]]
+            sizes = places.values[places.bounds[firsts + words] - 1] + 1 - starts
+            owners, starts, sizes = (values[sizes < length] for values in (owners, starts, sizes))
+            for part in portions(sizes, _BYTES_AT_ONCE):
+                offsets = starts[part] - bounds[owners[part]]
+                runs = Ragged.of_slices(data, starts[part], sizes[part]).as_binary()
+                columns = [ids[rows][owners[part]], offsets, offsets + sizes[part], runs]
+                yield pa.record_batch(columns, ["doc_id", "start", "end", "bytes"])
+
+
+def _digest(column: str) -> Column:
+    return F.unhex(F.substring(F.sha2(column, 256), 1, 32))
+
+
 def _open_stretches(docs: DataFrame, length: int) -> DataFrame:
     """For documents with a unique anchor, list starts and ends of the long parts that hold none."""
     anchor_bytes, spacing = 8 * max(1, length // 32), max(2, length // 12)
@@ -204,8 +250,7 @@ def _split_by_landmark(
 def _collapse_copies(pieces: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Return the spans of the pieces that have copies, and one of each piece to be sorted."""
     end = F.col("start") + F.octet_length("bytes")
-    digest = F.unhex(F.substring(F.sha2("bytes", 256), 1, 32))
-    pieces = settle(pieces.withColumns({"end": end, "digest": digest}))
+    pieces = settle(pieces.withColumns({"end": end, "digest": _digest("bytes")}))
     kinds = settle(
         pieces.groupBy("digest", "landmark")
         .agg(F.count("*").alias("copies"), F.min(F.struct("doc_id", "start", "end")).alias("first"))

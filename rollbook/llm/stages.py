@@ -17,7 +17,8 @@ from rollbook.llm.segmenter import load_segmenter
 from rollbook.llm.tokenizing import encode_documents, piece_count
 from rollbook.llm.toxicity import train_toxicity_model
 
-# Fifty short words with their spaces, the usual size from which a repeat counts as copied text.
+# A repeat counts as copied text once it reaches either of these sizes.
+PASSAGE_WORDS = 50
 PASSAGE_BYTES = 250
 
 
@@ -45,7 +46,7 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, folder: str) ->
 
     Null and empty texts stay. Rows without an id go, and of rows that share one, one stays.
     """
-    return cut_repeats(docs, PASSAGE_BYTES, recount="n_chars")
+    return cut_repeats(docs, PASSAGE_BYTES, recount="n_chars", words=PASSAGE_WORDS)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

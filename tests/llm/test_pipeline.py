@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+from string import ascii_lowercase
+
 import pyarrow.parquet as pq
 import pytest
 
 import corpus_pipeline
 from rollbook.llm.corpus import read_table, settle
+from rollbook.llm.stages import cut_repeated_passages
 from rollbook.llm.tokenizing import decoded
 from tests.llm.support import by_id, edited, frame, prose, with_clashing_columns
 from tests.support.college import values
@@ -56,5 +59,23 @@ def test_each_stage_catches_its_cases_and_leaves_the_rest(spark, segmenter, rng,
     assert values(encoded.select("doc_id", decoded("ids", segmenter))) == taken
 
 
+def test_fifty_shared_words_are_cut_however_short_they_are(spark, rng, tmp_path):
+    def passage(words: int, letters: int) -> str:
+        return " ".join("".join(rng.choices(ascii_lowercase, k=letters)) for _ in range(words))
+
+    copied = [passage(51, 3), passage(50, 1), passage(70, 2).replace(" ", "\né", 5), passage(30, 9)]
+    left = {**dict.fromkeys(copied, ""), (too_few := passage(49, 3)): too_few}
+    cases = [(f"A{n} {text}\tB{n}", f"A{n} {left[text]}\tB{n}") for n, text in enumerate(left)]
+    cases += [(f"{text}\nC{n}", f"{left[text]}\nC{n}") for n, text in enumerate(left)]
+    once = passage(80, 2)
+    cases += [(text, text) for text in (once, once[:120], once[120:], None, "")]
+    cases += [("so" + " of" * 51, "so ")]
+    texts, expected = zip(*cases)
+
+    cut = cut_repeated_passages(spark, frame(spark, enumerate(texts)).coalesce(1), str(tmp_path))
+
+    assert by_id(cut, "text") == dict(enumerate(expected))
+
+
 def test_an_empty_corpus_gives_no_rows(spark, tmp_path):
     assert corpus_pipeline.run(spark, write_corpus(spark, tmp_path, [], [])).isEmpty()
