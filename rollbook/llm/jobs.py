@@ -15,6 +15,7 @@ from rollbook.llm.nearest import nearest_neighbors
 from rollbook.llm.pieces import Vocabulary
 from rollbook.llm.repeats import remove_repeats
 from rollbook.llm.segmenter import load_segmenter
+from rollbook.llm.substrings import drop_later_repeats
 from rollbook.llm.tokenizing import encode_documents, piece_count
 from rollbook.llm.toxicity import train_toxicity_model
 from rollbook.llm.word_counts import count_words, unigram_scores
@@ -22,6 +23,9 @@ from rollbook.llm.word_counts import count_words, unigram_scores
 SOURCE_WEIGHTS = (1, 2, 3)
 TOXIC_FROM = 0.7
 
+# Any run of ASCII white space but a single space.
+_ODD_SPACING = r"[\x20\x09-\x0D]{2,}|[\x09-\x0D]"
+
 
 def duplicate_embeddings(spark: SparkSession, folder: str) -> DataFrame:
     """Group the embeddings of each label at a cosine of 0.98, and keep the first of each group."""
@@ -90,6 +94,19 @@ def toxic_documents(spark: SparkSession, folder: str) -> DataFrame:
     return scored.withColumn("predicted", (F.col("score") >= TOXIC_FROM).cast("int"))
 
 
+def first_occurrences(spark: SparkSession, folder: str) -> DataFrame:
+    """Keep only the first occurrence of any 20 words in a row, and digest the words that stay."""
+    words = F.trim(F.regexp_replace("kept", _ODD_SPACING, " "))
+    return drop_later_repeats(read_table(spark, folder, "documents"), window=20).select(
+        "doc_id",
+        "n_words",
+        "n_removed",
+        F.sha2(words, 256).alias("kept_sha256"),
+        (F.col("n_removed") > 0).alias("is_cut"),
+        F.col("kept").alias("text"),
+    )
+
+
 def rated_quality(spark: SparkSession, folder: str) -> DataFrame:
     """Weigh a document labelled good twice as much as an unlabelled one, and a poor one half."""
     weight = F.when(F.col("quality") == 1, 2.0).when(F.col("quality") == 0, 0.5)

@@ -13,11 +13,16 @@ _USES_AT_ONCE = 1 << 16
 _ALL_BITS = np.uint64(2**64 - 1)
 
 
+def in_word(data: np.ndarray) -> np.ndarray:
+    """Mark the bytes that are not ASCII white space."""
+    return (data != ord(" ")) & (data - ord("\t") > 4)
+
+
 def plain_words(texts: Ragged) -> tuple[Ragged, np.ndarray]:
     """Split at ASCII white space and lower-case A-Z."""
     data = texts.values
     lowered = data | ((data - ord("A") < 26).view(np.uint8) << 5)
-    return runs_of(Ragged(lowered, texts.bounds), (data != ord(" ")) & (data - ord("\t") > 4))
+    return runs_of(Ragged(lowered, texts.bounds), in_word(data))
 
 
 def runs_of(texts: Ragged, inside: np.ndarray) -> tuple[Ragged, np.ndarray]:
