@@ -3,10 +3,3 @@
 Each operator module states its method and what it does with odd rows. :mod:`rollbook.llm.jobs`
 applies them to a folder of tables. Nothing else in the library depends on this package.
 """
-
-import sys
-
-from pyspark import cloudpickle
-
-# Tasks carry the code they need from this package, so executors need not have it installed.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])

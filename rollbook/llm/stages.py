@@ -2,6 +2,7 @@
 
 Each takes a session, the documents that the stage before kept, and the corpus folder. All but the
 last return documents with all their columns, whatever those are called. No documents give none.
+Every stage reads even a very long text whole, and judges it by the same rule as any other.
 """
 
 from __future__ import annotations
@@ -53,6 +54,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drop and repeat whole documents until the sources have their target weights.
 
     A repeated document keeps its id. Rows without an id go, and rows that share one count once.
+    Null and empty texts weigh nothing, and equal sampling keys go to the smaller id.
     """
     docs = one_row_per_id(docs, "doc_id")
     plan = plan_mix(docs, cycling_weights(SOURCE_WEIGHTS), rated_quality(spark, folder))

@@ -5,27 +5,43 @@ and the softmax are trained together. A misspelling that training never saw stil
 and so vectors, with the word that it comes from.
 
 Abuse is often a few words in a long text, which a mean dilutes, while rare harmless n-grams can
-tell any two training sets apart. Every n-gram of the examples has a vector, but each learns at a rate
-that follows how strongly it is tied to the label.
+tell any two training sets apart. Every n-gram of the examples has a vector, but each learns at a
+rate that follows how strongly it is tied to the label, over all the examples.
+
+The examples stay on the executors, in shards of bounded bytes that each fit the model. Mean and
+softmax are both linear, so a shard sends back one log odds per hash bucket, and those are averaged.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import partial
 from itertools import pairwise
 from string import ascii_letters, digits
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rollbook.llm.arrays import Ragged, bounds_of, portions, run_bounds, scramble, stable_order
-from rollbook.llm.corpus import one_row_per_id, settle
+from rollbook.llm.arrays import (
+    Ragged,
+    bounds_of,
+    each_group,
+    portions,
+    run_bounds,
+    scramble,
+    stable_order,
+)
+from rollbook.llm.corpus import one_row_per_id, settle, total_bytes
 from rollbook.llm.words import distinct_words, runs_of, spelled_out
+from rollbook.llm.workers import tidy
+from rollbook.sources.scratch import temporary_steps
 
 _BUCKET_BITS = 22
+_BIAS = -1
 _GRAM_LENGTHS = range(3, 7)
 _TEXT_AT_ONCE = 1 << 22
 _WORD_BYTES_AT_ONCE = 1 << 17
@@ -37,27 +53,31 @@ _PADDING = 256
 _CONCLUSIVE = 12
 _RATE = 0.2
 
+# Of the logits of clean and toxic only the difference counts.
+_SIDES = np.array([-1, 1], np.float32)
+
 # Letters, digits, the signs that commonly stand in for letters, and everything beyond ASCII.
 _IN_WORD = np.array([b > 127 or chr(b) in f"{ascii_letters}{digits}@$*" for b in range(256)])
 
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """A vector for each hash bucket seen in training, and the softmax over clean and toxic."""
+    """The log ``odds`` of toxic that the softmax gives to the vector of each hash bucket seen."""
 
     buckets: np.ndarray
-    vectors: np.ndarray
-    output: np.ndarray
-    bias: np.ndarray
+    odds: np.ndarray
+    bias: float
 
     def score(self, text: Column | str) -> Column:
-        """The probability that a whole text is toxic. One without words, or null, scores 0."""
+        """The probability that a text of any length is toxic. One without words, or null, has 0.
+
+        Each row is scored by itself, repeated or not, and no other column is read.
+        """
         return F.arrow_udf(self.probabilities, "double")(text)
 
     def probabilities(self, texts: pa.Array) -> pa.Array:
-        # Mean and output layer are both linear, so each vector is reduced to its log odds first.
         odds = np.zeros(1 << _BUCKET_BITS, np.float32)
-        odds[self.buckets] = self.vectors @ (self.output[:, 1] - self.output[:, 0])
+        odds[self.buckets] = self.odds
         scores = []
         for part in Ragged.of_bytes(texts).portions(_TEXT_AT_ONCE):
             words, uses = _words(part)
@@ -65,7 +85,7 @@ class ToxicityModel:
             for grams in map(_grams, words.portions(_WORD_BYTES_AT_ONCE)):
                 by_word.append([grams.sums(odds[grams.values].astype(np.float64)), grams.sizes])
             total, count = (uses.sums(row[uses.values]) for row in np.concatenate(by_word, axis=1))
-            logit = total / (count + _PADDING) + self.bias[1] - self.bias[0]
+            logit = total / (count + _PADDING) + self.bias
             scores.append(np.exp(-np.logaddexp(0, -logit)) * (count > 0))
         return pa.array(np.concatenate(scores))
 
@@ -76,14 +96,18 @@ def train_toxicity_model(
     max_examples: int = 4000,
     dimensions: int = 8,
     epochs: int = 200,
+    shard_bytes: int = 1 << 23,
     seed: int = 0,
 ) -> ToxicityModel:
     """Fit the model to the ``text`` of documents that ``labels`` marks ``toxic`` 1 or 0.
 
     Each class gives at most ``max_examples`` whole documents, chosen by a hash of ``doc_id``, and
-    the two classes weigh the same. Training holds the distinct words of each example with their
-    counts. Null ids and labels are skipped, and a document labelled both ways is toxic.
-    Without examples every text with words scores one half; with one class, it leans to that class.
+    the two classes weigh the same. A task holds the distinct words of some ``shard_bytes`` of text.
+    Spark's driver holds two numbers for each of the 2**22 buckets at most, however long the texts.
+
+    Null ids and labels are skipped, rows that share an id count once, a document labelled both ways
+    is toxic, and other columns are ignored. Without examples every text with words scores one half;
+    with one class, it leans to that class.
     """
     labels = labels.where("toxic IN (0, 1)").groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
     clean, toxic = (
@@ -92,18 +116,25 @@ def train_toxicity_model(
     )
     examples = docs.select("doc_id", "text").join(F.broadcast(clean.union(toxic)), "doc_id")
     examples = examples.withColumn("toxic", F.col("toxic").cast("long"))
-    examples = one_row_per_id(settle(examples.hint("rebalance")), "doc_id")
+    with temporary_steps():
+        examples = one_row_per_id(settle(examples.hint("rebalance")), "doc_id")
+        shards = total_bytes(examples, "text") // shard_bytes + 1
+        fit = partial(_fit_shards, *_by_bucket(_paces(examples)), dimensions, epochs, seed)
+        buckets, odds = _by_bucket(
+            examples.withColumn("shard", F.pmod(F.xxhash64(F.lit(seed), "doc_id"), F.lit(shards)))
+            .repartition(shards, "shard")
+            .sortWithinPartitions("shard", "doc_id")
+            .mapInArrow(tidy(fit), "bucket int, odds float, weight float")
+            .groupBy("bucket")
+            .agg(F.sum(F.col("odds") * F.col("weight")) / F.sum("weight"))
+        )
+    return ToxicityModel(buckets[1:], odds[1:], float(odds[:1].sum()))
 
-    ties = _label_ties(examples).toArrow().sort_by("bucket")
-    buckets, evidence, contrast = (column.to_numpy() for column in ties.columns)
-    counted = examples.mapInArrow(
-        _count_words, "doc_id long, toxic long, words array<binary>, uses array<int>"
-    )
-    counted = counted.toArrow().sort_by("doc_id")
-    bags, toxic = _Bags(counted, buckets), counted["toxic"].to_numpy()
-    paces = _RATE * (np.minimum(evidence / _CONCLUSIVE, 1) * contrast) ** 2
-    random = np.random.default_rng(seed)
-    return ToxicityModel(buckets, *_fit(bags, toxic, paces, dimensions, epochs, random))
+
+def _by_bucket(numbers: DataFrame) -> list[np.ndarray]:
+    """Collect a table of buckets and one number for each, in the order of the buckets."""
+    narrow = numbers.toDF("bucket", "number").selectExpr("int(bucket) AS bucket", "float(number)")
+    return [column.to_numpy() for column in narrow.toArrow().sort_by("bucket").columns]
 
 
 def _words(texts: Ragged) -> tuple[Ragged, Ragged]:
@@ -129,31 +160,35 @@ def _grams(words: Ragged) -> Ragged:
     return Ragged(np.stack(buckets, axis=1)[np.stack(valid, axis=1)], bounds)
 
 
-def _gram_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
-    """Yield some rows, and for each n-gram that they hold its row, its bucket and its count."""
-    for batch in batches:
-        texts = Ragged.of_bytes(batch["text"])
-        for rows in portions(texts.sizes, 4 * _WORD_BYTES_AT_ONCE):
-            words, uses = _words(texts[rows])
-            grams = spelled_out(uses, _grams(words))
-            holdings = grams.owners() << _BUCKET_BITS | grams.values
-            held, counts = np.unique(holdings, return_counts=True)
-            yield batch[rows], *np.divmod(held, 1 << _BUCKET_BITS), counts
+def _held_buckets(texts: Ragged) -> tuple[np.ndarray, np.ndarray]:
+    """Pair texts with each bucket that they hold. A long one comes alone, and is read in parts."""
+    words, uses = _words(texts)
+    if len(texts) > 1:
+        grams = spelled_out(uses, _grams(words))
+        holdings = np.sort(grams.owners() << _BUCKET_BITS | grams.values)
+        return np.divmod(holdings[run_bounds(holdings)[:-1]], 1 << _BUCKET_BITS)
+    is_held = np.zeros((1, 1 << _BUCKET_BITS), bool)
+    for some in words.portions(_WORD_BYTES_AT_ONCE):
+        is_held[0, _grams(some).values] = True
+    return np.nonzero(is_held)
 
 
 def _count_holders(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     holders = np.zeros(2 << _BUCKET_BITS, np.int32)
-    for rows, row, bucket, _ in _gram_counts(batches):
-        np.add.at(holders, 2 * bucket + rows["toxic"].to_numpy()[row], np.int32(1))
+    for batch in batches:
+        texts, toxic = Ragged.of_bytes(batch["text"]), batch["toxic"].to_numpy()
+        for rows in portions(texts.sizes, 4 * _WORD_BYTES_AT_ONCE):
+            row, bucket = _held_buckets(texts[rows])
+            np.add.at(holders, 2 * bucket + toxic[rows][row], np.int32(1))
     clean, toxic = holders[::2], holders[1::2]
     seen = np.flatnonzero(clean | toxic)
     yield pa.record_batch({"bucket": seen, "clean": clean[seen], "toxic": toxic[seen]})
 
 
-def _label_ties(examples: DataFrame) -> DataFrame:
-    """Say how surely, and how strongly, a text's label depends on its holding each bucket.
+def _paces(examples: DataFrame) -> DataFrame:
+    """Give each bucket a rate by how surely, and how strongly, holding it bears on the label.
 
-    ``evidence`` is the log-likelihood ratio of any dependence, and ``contrast`` the log ratio of
+    The evidence is the log-likelihood ratio of any dependence, and the contrast the log ratio of
     the shares of toxic and of clean texts that hold the bucket.
     """
     is_toxic = F.col("toxic") == 1
@@ -165,48 +200,51 @@ def _label_ties(examples: DataFrame) -> DataFrame:
 
     clean, toxic = F.sum("clean"), F.sum("toxic")
     split = entropy(clean, toxic) + entropy(n_clean - clean, n_toxic - toxic)
-    return (
-        examples.mapInArrow(_count_holders, "bucket long, clean int, toxic int")
-        .groupBy("bucket")
-        .agg(
-            (entropy(F.lit(n_clean), F.lit(n_toxic)) - split).alias("evidence"),
-            F.log((toxic + 0.5) / (clean + 0.5) * (n_clean + 1) / (n_toxic + 1)).alias("contrast"),
+    evidence = entropy(F.lit(n_clean), F.lit(n_toxic)) - split
+    contrast = F.log((toxic + 0.5) / (clean + 0.5) * (n_clean + 1) / (n_toxic + 1))
+    pace = _RATE * F.least(evidence / _CONCLUSIVE, F.lit(1.0)) ** 4 * contrast**2
+    holders = examples.mapInArrow(tidy(_count_holders), "bucket long, clean int, toxic int")
+    return holders.groupBy("bucket").agg(pace)
+
+
+def _fit_shards(
+    buckets: np.ndarray,
+    paces: np.ndarray,
+    dimensions: int,
+    epochs: int,
+    seed: int,
+    batches: Iterator[pa.RecordBatch],
+) -> Iterator[pa.RecordBatch]:
+    """Fit each shard. Its say in a bucket's odds is how much of its texts the bucket makes up."""
+    for rows in each_group(batches, "shard"):
+        bags, toxic = Bags(Ragged.of_bytes(rows["text"])), rows["toxic"].to_numpy()
+        network = Network.untrained(len(bags.buckets), dimensions, seed)
+        network.fit(bags, toxic, paces[np.searchsorted(buckets, bags.buckets)], epochs)
+        shares = bags.by_bucket(np.ones(len(toxic), np.float32))
+        yield pa.record_batch(
+            {
+                "bucket": np.append(bags.buckets, _BIAS).astype(np.int32),
+                "odds": np.append(network.odds(), network.bias @ _SIDES),
+                "weight": np.append(shares, np.float32(len(toxic))),
+            }
         )
-    )
 
 
-def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """List the distinct words of each text, and how often it uses them."""
-    for batch in batches:
-        texts = Ragged.of_bytes(batch["text"])
-        for rows in portions(texts.sizes, _TEXT_AT_ONCE):
-            words, uses = _words(texts[rows])
-            held, counts = np.unique(uses.owners() << 32 | uses.values, return_counts=True)
-            row, word = np.divmod(held, 1 << 32)
-            bounds = bounds_of(np.bincount(row, minlength=len(uses)))
-            yield pa.record_batch(
-                {
-                    "doc_id": batch["doc_id"][rows].cast(pa.int64()),
-                    "toxic": batch["toxic"][rows],
-                    "words": pa.ListArray.from_arrays(bounds, words.as_binary().take(word)),
-                    "uses": Ragged(counts.astype(np.int32), bounds).as_lists(),
-                }
-            )
-
-
-class _Bags:
+class Bags:
     """The share of each text's n-grams that falls in each of ``buckets``, as a sparse matrix.
 
     It is kept as texts by words times words by buckets, so a word's n-grams are listed only once.
     Words with equally many n-grams form dense blocks, with a column for each word.
     """
 
-    def __init__(self, counted: pa.Table, buckets: np.ndarray):
-        uses = Ragged.of_lists(counted["uses"].combine_chunks())
-        words = Ragged.of_bytes(counted["words"].combine_chunks().flatten())
-        words, self._texts = distinct_words(words, uses.bounds)
-        self._n_words, self._n_buckets = len(words), len(buckets)
-        grams = Ragged.joined([uses[:0], *map(_grams, words.portions(_WORD_BYTES_AT_ONCE))])
+    def __init__(self, texts: Ragged):
+        words, in_order = _words(texts)
+        held, counts = np.unique(in_order.owners() << 32 | in_order.values, return_counts=True)
+        text, word = np.divmod(held, 1 << 32)
+        uses = Ragged(counts, bounds_of(np.bincount(text, minlength=len(texts))))
+        grams = Ragged.joined([in_order[:0], *map(_grams, words.portions(_WORD_BYTES_AT_ONCE))])
+        self.buckets = buckets = np.flatnonzero(np.bincount(grams.values))
+        self._texts, self._n_words = Ragged(word, uses.bounds), len(words)
         totals = uses.sums(uses.values * grams.sizes[self._texts.values]) + _PADDING
         self._shares = (uses.values / np.repeat(totals, uses.sizes)).astype(np.float32)
         subword_of = np.zeros(1 << _BUCKET_BITS, np.intp)
@@ -225,41 +263,49 @@ class _Bags:
 
     def by_bucket(self, per_text: np.ndarray) -> np.ndarray:
         """Share out a number of each text among the buckets of its n-grams."""
-        per_word, totals = (np.zeros(n, np.float32) for n in (self._n_words, self._n_buckets))
+        per_word, totals = (np.zeros(n, np.float32) for n in (self._n_words, len(self.buckets)))
         np.add.at(per_word, self._texts.values, per_text.repeat(self._texts.sizes) * self._shares)
         for words, block in self._blocks:
             np.add.at(totals, block.ravel(), np.tile(per_word[words], len(block)))
         return totals
 
 
-def _fit(
-    bags: _Bags,
-    toxic: np.ndarray,
-    paces: np.ndarray,
-    dimensions: int,
-    epochs: int,
-    random: np.random.Generator,
-) -> list[np.ndarray]:
-    """Minimise the cross entropy over vectors, output layer and bias together, with Adam."""
-    vectors = np.zeros((len(paces), dimensions), np.float32, order="F")
-    output = random.standard_normal((dimensions, 2), np.float32)
-    bias = np.zeros(2, np.float32)
-    parameters, sides = [vectors, output, bias], np.array([-1, 1], np.float32)
-    rates = [paces.astype(np.float32)[:, None], _RATE / 4, _RATE / 4]
-    means, squares = ([np.zeros_like(values) for values in parameters] for _ in range(2))
-    targets = np.eye(2, dtype=np.float32)[toxic]
-    weights = (targets / np.maximum(targets.sum(axis=0), 1)).sum(axis=1, keepdims=True)
-    for epoch in range(1, epochs + 1):
-        # Only the difference of the two logits counts, so the bags carry one number a bucket.
-        direction = output @ sides
-        logit = bags.by_text(vectors @ direction) + bias @ sides
-        errors = (np.exp(-np.logaddexp(0, -logit)) - targets[:, 1]) * weights[:, 0]
-        pulls = bags.by_bucket(errors)
-        d_vectors, d_output = np.outer(direction, pulls).T, np.outer(pulls @ vectors, sides)
-        slopes = [d_vectors, d_output, errors.sum() * sides]
-        schedule = (1 - (epoch - 1) / epochs) * (1 - 0.99**epoch) ** 0.5 / (1 - 0.9**epoch)
-        for values, rate, slope, mean, square in zip(parameters, rates, slopes, means, squares):
-            mean += 0.1 * (slope - mean)
-            square += 0.01 * (slope**2 - square)
-            values -= schedule * rate * mean / (np.sqrt(square) + 1e-9)
-    return parameters
+class Network(NamedTuple):
+    """A vector for each bucket of some bags, and the softmax over clean and toxic."""
+
+    vectors: np.ndarray
+    output: np.ndarray
+    bias: np.ndarray
+
+    @classmethod
+    def untrained(cls, buckets: int, dimensions: int, seed: int) -> Network:
+        output = np.random.default_rng(seed).standard_normal((dimensions, 2), np.float32)
+        vectors = np.zeros((buckets, dimensions), np.float32, order="F")
+        return cls(vectors, output, np.zeros(2, np.float32))
+
+    def odds(self) -> np.ndarray:
+        return self.vectors @ (self.output @ _SIDES)
+
+    def slopes(self, bags: Bags, toxic: np.ndarray) -> list[np.ndarray]:
+        """The slopes of the cross entropy by each bucket's odds, the output layer and the bias.
+
+        A vector's slope is that of its odds times ``output @ [-1, 1]``.
+        """
+        logit = bags.by_text(self.odds()) + self.bias @ _SIDES
+        errors = (np.exp(-np.logaddexp(0, -logit)) - toxic) / np.bincount(toxic)[toxic]
+        pulls = bags.by_bucket(errors.astype(np.float32))
+        return [pulls, np.outer(pulls @ self.vectors, _SIDES), float(errors.sum()) * _SIDES]
+
+    def fit(self, bags: Bags, toxic: np.ndarray, paces: np.ndarray, epochs: int) -> None:
+        """Move all three together by Adam. The components of a vector share their moments."""
+        means, squares = ([0 * slope for slope in self.slopes(bags, toxic)] for _ in range(2))
+        for epoch in range(1, epochs + 1):
+            schedule = (1 - (epoch - 1) / epochs) * (1 - 0.99**epoch) ** 0.5 / (1 - 0.9**epoch)
+            steps = []
+            for slope, mean, square in zip(self.slopes(bags, toxic), means, squares):
+                mean += 0.1 * (slope - mean)
+                square += 0.01 * (slope**2 - square)
+                steps.append(schedule * mean / (np.sqrt(square) + 1e-9))
+            self.vectors[:] -= np.outer(np.sign(self.output @ _SIDES), paces * steps[0]).T
+            self.output[:] -= _RATE / 4 * steps[1]
+            self.bias[:] -= _RATE / 4 * steps[2]
