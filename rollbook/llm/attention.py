@@ -23,6 +23,7 @@ NO_TARGET = -1
 
 _PIECES_PER_STEP = 1632
 _PIECES_SCORED_AT_ONCE = 3168
+_VECTORS_HELD = 1 << 19
 
 # Single precision holds sums of exponentials up to here without any shifting.
 _LARGEST_EXPONENT = 80
@@ -117,7 +118,16 @@ class AttentionModel:
 
     def log_probabilities(self, texts: Ragged) -> np.ndarray:
         """Return the natural log of the probability of each list of ids and its end."""
-        owners, inputs, targets = context_windows(texts, self.boundary, self.shape)
+        windows = context_windows(texts, self.boundary, self.shape)
+        totals, size = np.zeros(len(texts)), self.shape.windows_for(_VECTORS_HELD)
+        for some in zip(*(_batches(column, size) for column in windows)):
+            totals += np.bincount(*self._predictions(*some), len(texts))
+        return totals
+
+    def _predictions(
+        self, owners: np.ndarray, inputs: np.ndarray, targets: np.ndarray
+    ) -> tuple[np.ndarray, np.ndarray]:
+        """Return for each position of some windows its text and its target's log probability."""
         weights, opens = self.weights(), run_heads(owners)
         # Only a text's first window predicts anything from within the overlap.
         parts = [(opens, 0), (~opens, self.shape.overlap)]
@@ -132,8 +142,7 @@ class AttentionModel:
                 finals.view(whole_rows).put(places[: len(final)], final)
                 places = places[len(final) :]
         owners = [np.repeat(owners[part], self.shape.window - skip) for part, skip in parts]
-        chances = self._log_chances(finals, symbols[order])
-        return np.bincount(np.concatenate(owners)[order], chances, len(texts))
+        return np.concatenate(owners)[order], self._log_chances(finals, symbols[order])
 
     def _log_chances(self, finals: np.ndarray, symbols: np.ndarray) -> np.ndarray:
         """Score sorted symbols after their vectors. One product serves all uses of a symbol."""

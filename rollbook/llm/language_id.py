@@ -3,8 +3,8 @@
 Every language has its own probabilities for the pieces of one fixed vocabulary. The likelihood of a
 text is the sum over all ways to spell it, which the forward algorithm computes, and the
 probabilities are fitted by expectation maximisation over the same lattices. No piece reaches across
-words, so each distinct word of a batch is worked out once. A run of over 512 bytes without a space
-is read as several words.
+words, so each distinct word of a batch is worked out once. A very long word is summed in chunks,
+together with every piece that crosses from one to the next.
 """
 
 from __future__ import annotations
@@ -19,11 +19,11 @@ from pyspark.sql import functions as F
 
 from rollbook.llm.arrays import Ragged
 from rollbook.llm.corpus import settle, uniform
+from rollbook.llm.outline import CHUNK_BYTES, Outline
 from rollbook.llm.pieces import LATTICE_BYTES, Lattice, Vocabulary, piece_words, with_leading_space
-from rollbook.llm.words import TEXT_AT_ONCE, broken_up, distinct_words
+from rollbook.llm.words import TEXT_AT_ONCE, distinct_words
 
 UNDETERMINED = "und"
-MAX_LANGUAGES = 500
 
 _LANGUAGES_AT_ONCE = 8
 
@@ -43,8 +43,8 @@ class LanguageModels:
         totals = np.zeros((len(texts), len(self.languages)))
         for first in range(0, len(self.languages) if len(words) else 0, _LANGUAGES_AT_ONCE):
             weights = self.log_probabilities[:, first : first + _LANGUAGES_AT_ONCE].copy()
-            lattices = map(self.vocabulary.lattice, words.portions(LATTICE_BYTES))
-            by_word = np.concatenate([_forward(each, weights)[each.lasts] for each in lattices])
+            parts = words.portions(LATTICE_BYTES)
+            by_word = np.concatenate([self._word_likelihoods(part, weights) for part in parts])
             for language, scores in enumerate(by_word.T.copy(), first):
                 totals[:, language] = uses.sums(scores[uses.values])
         return totals
@@ -66,12 +66,32 @@ class LanguageModels:
                 weights = self.log_probabilities[:, language].astype(np.float64)
                 uses, counts = rows["uses"].to_numpy(), np.zeros(len(weights))
                 for words in Ragged.of_bytes(rows["word"]).portions(LATTICE_BYTES):
-                    counts += _expected_counts(self.vocabulary.lattice(words), weights, uses)
+                    counts += self._piece_counts(words, weights, uses[: len(words)])
                     uses = uses[len(words) :]
                 seen = np.flatnonzero(counts)
                 columns = [np.full(len(seen), language), seen, counts[seen]]
                 yield pa.record_batch(columns, ["language", "piece", "expected"])
 
+    def _word_likelihoods(self, words: Ragged, weights: np.ndarray) -> np.ndarray:
+        if words.sizes.max() < 2 * CHUNK_BYTES:
+            lattice = self.vocabulary.lattice(words)
+        else:
+            outline = Outline(self.vocabulary, words)
+            lattice, weights = outline.lattice, _with_stretches(outline, weights)
+        return _forward(lattice, weights)[lattice.lasts]
+
+    def _piece_counts(self, words: Ragged, weights: np.ndarray, uses: np.ndarray) -> np.ndarray:
+        if words.sizes.max() < 2 * CHUNK_BYTES:
+            lattice = self.vocabulary.lattice(words)
+            return _expected_counts(lattice, weights, lattice.lasts, uses)
+        outline = Outline(self.vocabulary, words)
+        upper = outline.lattice
+        counts = _expected_counts(upper, _with_stretches(outline, weights), upper.lasts, uses)
+        counts, by_stretch = np.split(counts, [len(weights)])
+        for lattice, stretches, ends in outline.stretches():
+            counts += _expected_counts(lattice, weights, ends, by_stretch[stretches])
+        return counts
+
 
 def train_language_models(
     labelled: DataFrame,
@@ -79,17 +99,19 @@ def train_language_models(
     texts_per_language: int = 2000,
     passes: int = 3,
     smoothing: float = 0.01,
+    max_languages: int = 500,
 ) -> LanguageModels:
     """Fit piece probabilities to rows of ``text`` and ``lang``; rows with a null are skipped.
 
     A language with more than ``texts_per_language`` texts gives about that many, chosen by hash and
     used whole, and copies count once. The fit starts from equal probabilities and makes exactly
-    ``passes`` passes; each adds ``smoothing`` to every piece's expected count.
+    ``passes`` passes; each adds ``smoothing`` to every piece's expected count. Every task holds a
+    number per piece and language, so more than ``max_languages`` labels are refused.
     """
     labelled = labelled.select("text", "lang").dropna()
-    sizes = dict(labelled.groupBy("lang").count().orderBy("lang").take(MAX_LANGUAGES + 1))
-    if len(sizes) > MAX_LANGUAGES:
-        raise ValueError(f"there are more than {MAX_LANGUAGES} languages")
+    sizes = dict(labelled.groupBy("lang").count().orderBy("lang").take(max_languages + 1))
+    if len(sizes) > max_languages:
+        raise ValueError(f"there are more than {max_languages} languages; raise max_languages")
     counts = np.ones((len(vocabulary), len(sizes)))
 
     def models() -> LanguageModels:
@@ -126,7 +148,8 @@ def identify_languages(docs: DataFrame, models: LanguageModels) -> DataFrame:
 
     A text that is null or has no letter is ``und`` with score 0, and so is every text if no
     language was learned. Of equally likely languages the first by name wins. Every row is judged by
-    itself, repeated or not. Other columns stay, unless they bear one of the two added names.
+    itself, repeated or not. Other columns stay, unless they bear one of the two added names. An
+    empty table gives no rows.
     """
     undetermined = F.struct(F.lit(UNDETERMINED).alias("language"), F.lit(0.0).alias("posterior"))
     found = undetermined
@@ -139,9 +162,7 @@ def identify_languages(docs: DataFrame, models: LanguageModels) -> DataFrame:
 
 
 def _words(texts: Ragged) -> tuple[Ragged, Ragged]:
-    words, text_bounds = piece_words(with_leading_space(texts))
-    parts, word_bounds = broken_up(words)
-    return distinct_words(parts, word_bounds[text_bounds])
+    return distinct_words(*piece_words(with_leading_space(texts)))
 
 
 def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -166,10 +187,21 @@ def _forward(lattice: Lattice, weights: np.ndarray) -> np.ndarray:
     return totals
 
 
-def _expected_counts(lattice: Lattice, weights: np.ndarray, uses: np.ndarray) -> np.ndarray:
-    before = _forward(lattice, weights)
-    after = np.full(lattice.nodes, -np.inf)
-    after[lattice.lasts] = np.log(uses[: len(lattice.lasts)]) - before[lattice.lasts]
+def _with_stretches(outline: Outline, weights: np.ndarray) -> np.ndarray:
+    """Follow the weights of the pieces with the log probability of each stretch."""
+    stretch_weights = np.empty((len(outline), *weights.shape[1:]))
+    for lattice, stretches, ends in outline.stretches():
+        stretch_weights[stretches] = _forward(lattice, weights)[ends]
+    return np.concatenate([weights, stretch_weights])
+
+
+def _expected_counts(
+    lattice: Lattice, weights: np.ndarray, ends: np.ndarray, uses: np.ndarray
+) -> np.ndarray:
+    """Count the pieces of the spellings that lead to the nodes ``ends``, each used so often."""
+    before, uses = _forward(lattice, weights), np.bincount(ends, uses, lattice.nodes)
+    after, used = np.full(lattice.nodes, -np.inf), np.flatnonzero(uses)
+    after[used] = np.log(uses[used]) - before[used]
     for sources, targets, pieces in lattice.steps(backwards=True):
         np.logaddexp.at(after, sources, after[targets] + weights[pieces])
     shares = np.exp(before[lattice.sources] + weights[lattice.pieces] + after[lattice.targets])

@@ -1,10 +1,10 @@
 """Train the attention model across a cluster, and score whole texts with it.
 
 The model reads a text as the subword pieces of its words, with A-Z in lower case, and then an end.
-A word of over 512 bytes is spelled as several.
 
 Training is local gradient descent with averaging: shards of fixed size each improve a copy of the
-model, Spark averages the changes, and the next cycle goes on with fresh shards.
+model, Spark averages the changes, and the next cycle goes on with fresh texts. A cycle cuts its own
+windows and frees them when it ends, so no more than one cycle's are ever on disk.
 """
 
 from __future__ import annotations
@@ -24,8 +24,9 @@ from rollbook.llm.attention import NO_TARGET, AttentionModel, Shape, context_win
 from rollbook.llm.corpus import settle
 from rollbook.llm.parcels import PARCELS, deliver, pack, records_of, unpack
 from rollbook.llm.segmenter import Segmenter
+from rollbook.llm.tokenizing import encode_in_task
 from rollbook.llm.word_counts import commonest
-from rollbook.llm.words import TEXT_AT_ONCE, broken_up, distinct_words, plain_words, spelled_out
+from rollbook.llm.words import TEXT_AT_ONCE, distinct_words, plain_words, spelled_out
 from rollbook.llm.workers import tidy
 from rollbook.sources.scratch import release
 
@@ -59,7 +60,7 @@ class TextModel:
         places = pc.index_in(words.as_binary(), self.common_words).fill_null(-1).to_numpy().copy()
         rare = np.flatnonzero(places < 0)
         places[rare] = len(self.common_words) + np.arange(len(rare))
-        spellings = [self.common_spellings, _spellings(self.segmenter, words.take(rare))]
+        spellings = [self.common_spellings, encode_in_task(self.segmenter, words.take(rare))]
         return Ragged(places.take(uses.values), uses.bounds), Ragged.joined(spellings)
 
 
@@ -75,34 +76,32 @@ def train_text_model(
     """Fit a model to the column ``text``, whose words ``word_counts`` has counted.
 
     The output tree and its biases come from the piece counts of all texts, and gradient steps read
-    every text whole. Copies are read once. Without texts, all pieces are equally likely.
+    every row's text whole, copies too; a ``doc_id``, if there is one, spreads those over the
+    shards. Without texts, all pieces are equally likely.
     """
     counts = _piece_counts(word_counts, segmenter)
     network = AttentionModel.from_counts(counts + 1, shape, seed)
     shards = int(counts.sum() / cycles / _SHARD_PIECES) + 1
-    windows = settle(
-        docs.select(F.coalesce("text", F.lit("")).alias("text"))
-        .withColumn("key", F.xxhash64("text"))
-        .distinct()
-        .mapInArrow(partial(_deal_windows, segmenter, shape, shards * cycles), PARCELS)
-    )
+    texts = docs.select("text", F.xxhash64("text", *({"doc_id"} & set(docs.columns))).alias("key"))
+    deal = tidy(partial(_deal_windows, segmenter, shape, shards))
     for cycle in range(cycles):
-        own = windows.where(F.col("bucket") % cycles == cycle)
-        changes = deliver(own, partial(_train_shard, network, rate), "place long, change float")
-        totals = changes.groupBy("place").sum("change").toArrow()
-        state = network.state.copy()
-        state.ravel()[totals[0].to_numpy()] += totals[1].to_numpy() / shards
-        network = replace(network, state=state)
-    release(windows)
+        windows = texts.where(F.pmod("key", F.lit(cycles)) == cycle).mapInArrow(deal, PARCELS)
+        changes = deliver(windows, partial(_train_shard, network, rate), "place long, change float")
+        totals = settle(changes.groupBy("place").agg(F.sum("change").alias("change")))
+        places, sums = (column.to_numpy() for column in totals.toArrow().columns)
+        release(totals)
+        network = replace(network, state=network.state.copy())
+        network.state.ravel()[places] += sums / shards
     common = commonest(word_counts)["word"].combine_chunks()
-    return TextModel(segmenter, network, common, _spellings(segmenter, Ragged.of_bytes(common)))
+    return TextModel(segmenter, network, common, encode_in_task(segmenter, Ragged.of_bytes(common)))
 
 
 def score_texts(docs: DataFrame, model: TextModel) -> DataFrame:
     """Add the log10 probability ``score`` of each whole ``text``, and its ``n_pieces``.
 
     Both include the text's end, and a null or empty text is an end alone. Every row is scored by
-    itself, repeated or not. Other columns stay, unless they bear one of the two added names.
+    itself, repeated or not. Other columns stay, unless they bear one of the two added names. An
+    empty table gives no rows.
     """
     scores = F.arrow_udf(model.scores, "score double, n_pieces long")
     return docs.withColumn("score", scores("text")).withColumns(
@@ -110,15 +109,9 @@ def score_texts(docs: DataFrame, model: TextModel) -> DataFrame:
     )
 
 
-def _spellings(segmenter: Segmenter, words: Ragged) -> Ragged:
-    parts, word_bounds = broken_up(words)
-    ids = segmenter.encode(parts)
-    return Ragged(ids.values, ids.bounds[word_bounds])
-
-
 def _piece_ids(segmenter: Segmenter, texts: Ragged) -> Ragged:
     words, uses = distinct_words(*plain_words(texts))
-    return spelled_out(uses, _spellings(segmenter, words))
+    return spelled_out(uses, encode_in_task(segmenter, words))
 
 
 def _piece_counts(word_counts: DataFrame, segmenter: Segmenter) -> np.ndarray:
@@ -128,7 +121,7 @@ def _piece_counts(word_counts: DataFrame, segmenter: Segmenter) -> np.ndarray:
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts = np.zeros(size + 1)
         for batch in batches:
-            ids = _spellings(segmenter, Ragged.of_bytes(batch["word"]))
+            ids = encode_in_task(segmenter, Ragged.of_bytes(batch["word"]))
             uses = batch["uses"].to_numpy()
             counts += np.bincount(ids.values, np.repeat(uses, ids.sizes), size + 1)
             counts[size] += uses[ids.sizes == 0].sum()

@@ -99,6 +99,7 @@ class Vocabulary:
         for byte, number in enumerate(byte_ids):
             spellings[number] = bytes([byte])
         self.spellings = Ragged.of_strings(spellings)
+        self.reach = max(4, int(self.spellings.sizes.max()))
         self._is_character = np.zeros(len(scores), bool)
         self._is_character[[number for piece, number in pieces.items() if len(piece) == 1]] = True
 
@@ -185,6 +186,18 @@ class Vocabulary:
             run_bounds(offsets[order]),
         )
 
+    def crossings(self, around: Ragged, cuts: np.ndarray | int) -> np.ndarray:
+        """Find the pieces that hold the last byte before a cut in each of some texts.
+
+        The texts go on for ``reach`` bytes to either side, where they can. Returns four rows: each
+        piece's text, its id, and its numbers of bytes before and after the cut.
+        """
+        lattice = self.lattice(around)
+        text = np.searchsorted(lattice.firsts, lattice.sources, "right") - 1
+        node = (lattice.firsts + cuts)[text]
+        edges = np.stack([text, lattice.pieces, node - lattice.sources, lattice.targets - node])
+        return edges[:, (edges[2] > 0) & (edges[3] >= 0)]
+
 
 def _is_unigram(model: SentencePieceProcessor) -> bool:
     """Tell the kinds of model apart: only a unigram model can rank several segmentations."""

@@ -39,7 +39,7 @@ class Segmenter:
 
     def __init__(self, vocabulary: Vocabulary):
         self.vocabulary = vocabulary
-        self.reach = max(4, int(vocabulary.spellings.sizes.max()))
+        self.reach = vocabulary.reach
         self.start = State(len(vocabulary), 0, 0)
         self._merges = None if vocabulary.is_unigram else MergeRules(vocabulary)
         self._weights = (
@@ -59,12 +59,10 @@ class Segmenter:
 
     def states(self, surroundings: Sequence[tuple[bytes, bytes]]) -> list[list[State]]:
         """List the states at cuts, given ``reach`` bytes before and after each where they exist."""
-        lattice = self.vocabulary.lattice(Ragged.of_strings([b"".join(s) for s in surroundings]))
-        cut = np.searchsorted(lattice.firsts, lattice.sources, "right") - 1
-        node = (lattice.firsts + [len(before) for before, _ in surroundings])[cut]
-        edges = np.stack([cut, lattice.pieces, node - lattice.sources, lattice.targets - node], 1)
+        around = Ragged.of_strings([before + after for before, after in surroundings])
+        edges = self.vocabulary.crossings(around, [len(before) for before, _ in surroundings])
         states = [[] if before else [self.start] for before, _ in surroundings]
-        for at, *state in sorted(edges[(edges[:, 2] > 0) & (edges[:, 3] >= 0)].tolist()):
+        for at, *state in sorted(edges.T.tolist()):
             states[at].append(State(*state))
         return states
 

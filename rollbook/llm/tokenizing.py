@@ -23,7 +23,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from rollbook.llm.arrays import Ragged, each_group, portions
+from rollbook.llm.arrays import Ragged, each_group, portions, run_bounds
 from rollbook.llm.corpus import settle, settled
 from rollbook.llm.segmenter import Segmenter, State
 from rollbook.llm.words import TEXT_AT_ONCE
@@ -54,14 +54,17 @@ def encode_documents(
     ``round_trip`` says whether that gave the text.
 
     A null text gives null and an empty one no ids. Every row is encoded by itself, repeated or not,
-    and other columns stay as they are, unless they bear one of the added names.
+    and other columns stay as they are, unless they bear one of the added names. An empty table
+    gives no rows.
     """
     if not 2 * segmenter.reach <= chunk_bytes <= giant_bytes:
         raise ValueError(f"chunk_bytes must be from {2 * segmenter.reach} to giant_bytes")
     added = StructType.fromDDL("ids array<int>, round_trip boolean" if verify else "ids array<int>")
-    others = docs.drop("text", *added.names).columns
-    carried = F.struct(F.lit(0), *(F.col(f"`{name}`") for name in others))
-    rows = docs.select(carried.alias("others"), "text")
+    # The other columns travel by position, since their names may be anything.
+    docs = docs.drop(*added.names)
+    places = [name if name == "text" else f"_{n}" for n, name in enumerate(docs.columns)]
+    others = {place: name for place, name in zip(places, docs.columns) if name != "text"}
+    rows = docs.toDF(*places).select(F.struct(F.lit(0), *others).alias("others"), "text")
     is_giant = F.coalesce(F.octet_length("text") > giant_bytes, F.lit(False))
 
     schema = StructType([rows.schema["others"], *added])
@@ -71,7 +74,25 @@ def encode_documents(
     distinct = giants.select("digest", "text").dropDuplicates(["digest"])
     giants = giants.join(_encode_in_chunks(distinct, segmenter, chunk_bytes, verify), "digest")
     encoded = ordinary.unionByName(giants.select(schema.names))
-    return encoded.select(*(F.col("others")[name].alias(name) for name in others), *added.names)
+    carried = (F.col("others")[place].alias(name) for place, name in others.items())
+    return encoded.select(*carried, *added.names)
+
+
+def encode_in_task(segmenter: Segmenter, texts: Ragged, chunk_bytes: int = 256) -> Ragged:
+    """Encode texts where they are. Long ones take the same scan, with all chunks side by side."""
+    chunk_bytes = max(chunk_bytes, 2 * segmenter.reach)
+    is_long = texts.sizes >= 2 * chunk_bytes
+    if not is_long.any():
+        return segmenter.encode(texts)
+    short, long = np.flatnonzero(~is_long), np.flatnonzero(is_long)
+    whole = pa.record_batch({"digest": long, "text": texts.take(long).as_binary()})
+    chunks = pa.concat_batches(list(_cut(chunk_bytes, segmenter.reach, [whole])))
+    crossings = pa.concat_batches(list(_scan(segmenter.start, _transfer(segmenter, [chunks]))))
+    paths = _backtrace(segmenter, [crossings.append_column("body", chunks["body"])])
+    ids = Ragged.joined([Ragged.of_lists(rows["ids"]) for rows in paths])
+    ids = Ragged(ids.values, ids.bounds[run_bounds(chunks["digest"].to_numpy())])
+    both = Ragged.joined([segmenter.encode(texts.take(short)), ids])
+    return both.take(np.argsort(np.append(short, long)))
 
 
 def decoded(ids: Column | str, segmenter: Segmenter) -> Column:

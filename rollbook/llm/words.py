@@ -7,7 +7,6 @@ import numpy as np
 from rollbook.llm.arrays import Ragged, bounds_of, octets, ranges, scramble
 
 TEXT_AT_ONCE = 1 << 23
-LONGEST_WORD = 512
 
 _USES_AT_ONCE = 1 << 16
 _ALL_BITS = np.uint64(2**64 - 1)
@@ -35,21 +34,6 @@ def runs_of(texts: Ragged, inside: np.ndarray) -> tuple[Ragged, np.ndarray]:
     return Ragged(texts.values[inside], bounds_of(sizes)), np.searchsorted(starts, texts.bounds)
 
 
-def broken_up(words: Ragged) -> tuple[Ragged, np.ndarray]:
-    """Break words between characters about every ``LONGEST_WORD`` bytes.
-
-    Returns the parts and the bounds of each word's. A lattice advances one byte at a time in all
-    its words together, so a single endless word would leave it nothing to do in parallel.
-    """
-    breaks = np.maximum(words.sizes - 1, 0) // LONGEST_WORD
-    long = np.flatnonzero(breaks)
-    owners = np.repeat(long, breaks[long])
-    places = words.bounds[owners] + ranges(1, breaks[long]) * LONGEST_WORD
-    for _ in range(3):
-        places -= words.values[places] >> 6 == 0b10
-    return Ragged(words.values, np.insert(words.bounds, owners + 1, places)), bounds_of(breaks + 1)
-
-
 def distinct_words(words: Ragged, text_bounds: np.ndarray) -> tuple[Ragged, Ragged]:
     """Return each word once, and every text as a list of positions among those."""
     encoded = words.as_binary().dictionary_encode()

@@ -19,8 +19,8 @@ DOCUMENTS = "doc_id long, text string"
 
 # Names that the operators use for their own results and intermediate columns.
 CLASHING_NAMES = (
-    "id node size copies digest score ids others spans row bucket key kept rank host a.b".split()
-)
+    "id node size copies digest score ids others spans row bucket key kept rank host a.b col1 c`d"
+).split()
 
 
 def frame(spark: SparkSession, rows: Iterable[tuple], schema: str = DOCUMENTS) -> DataFrame:

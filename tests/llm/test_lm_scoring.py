@@ -8,12 +8,16 @@ from collections import Counter
 from dataclasses import replace
 
 import numpy as np
+import pyarrow as pa
 import pytest
+from sentencepiece import SentencePieceProcessor
 
 from rollbook.llm import jobs
 from rollbook.llm.arrays import Ragged, bounds_of
 from rollbook.llm.attention import NO_TARGET, AttentionModel, Shape, context_windows
 from rollbook.llm.lm_scoring import score_texts, train_text_model
+from rollbook.llm.pieces import default_model_path
+from rollbook.llm.tokenizing import encode_in_task
 from rollbook.llm.word_counts import commonest, count_words, unigram_scores
 from tests.llm.support import by_id, frame, prose, sql_rows, with_clashing_columns, words_of
 from tests.support.college import values
@@ -122,7 +126,30 @@ def test_training_learns_word_order_and_scores_odd_rows(spark, segmenter, rng):
     assert scores[1] == pytest.approx(scores[0]) and scores[2] < 2 * scores[0] < 0
     assert scores[3] == pytest.approx(scores[4]) and sizes[3] == sizes[4] == 1
     assert sizes[5] == 3000 * (sizes[0] - 1) + 1 and scores[5] < 1000 * scores[0]
-    assert sizes[6] == 513 * 1000 + 1 and math.isfinite(scores[6])
+    assert sizes[6] == 1 + 512_000 + 1 and math.isfinite(scores[6])
+
+
+def test_long_words_are_read_as_the_library_spells_them(spark, segmenter, rng):
+    endless = prose(rng, 1000).replace(" ", "")
+    words = [endless, "short", "-" * 5000, "", "日本語\U0001f9ff" * 400, endless[:600]]
+    docs = frame(spark, enumerate(words))
+    model = train_text_model(docs, count_words(docs), segmenter, cycles=1)
+
+    ids = encode_in_task(segmenter, Ragged.of_strings([word.encode() for word in words]))
+
+    expected = SentencePieceProcessor(model_file=default_model_path()).encode(words)
+    assert ids.as_lists().to_pylist() == expected
+    scores = model.network.log_probabilities(ragged(expected)) / math.log(10)
+    np.testing.assert_allclose(model.scores(pa.array(words)).field("score"), scores)
+
+
+def test_copies_of_a_text_are_all_trained_on(spark, segmenter):
+    def squared_slopes(copies: int) -> float:
+        docs = frame(spark, enumerate(["the red fox runs"] * copies))
+        model = train_text_model(docs, count_words(frame(spark, [])), segmenter, cycles=1)
+        return (model.network.weights(row=1).fork_bias - 1).sum()
+
+    assert squared_slopes(3) == pytest.approx(9 * squared_slopes(1), rel=1e-3)
 
 
 def test_every_text_of_a_large_corpus_takes_part_in_training(spark, segmenter):
