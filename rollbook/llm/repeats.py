@@ -33,8 +33,8 @@ from rollbook.llm.arrays import (
 from rollbook.llm.corpus import computed_once, one_row_per_id, settle, settled, total_bytes
 from rollbook.llm.parcels import deliver, pack, records_of, spread, unpack
 from rollbook.llm.singletons import BUCKET_RECORDS, Features, report_singletons
-from rollbook.llm.suffix_array import SuffixArray
-from rollbook.llm.words import runs_of
+from rollbook.llm.suffix_array import BUCKET_ROWS, SuffixArray
+from rollbook.llm.words import in_word, runs_of
 from rollbook.sources.scratch import release
 
 _BYTES_AT_ONCE = 1 << 19
@@ -44,19 +44,22 @@ _PLACE_BITS = 24
 _END_OF_TEXT = 1 << 40
 
 
-def remove_repeats(docs: DataFrame, length: int = 400, shrink: bool = True) -> DataFrame:
+def remove_repeats(
+    docs: DataFrame, length: int = 400, shrink: bool = True, bucket_rows: int = BUCKET_ROWS
+) -> DataFrame:
     """Cut each byte that lies in a ``length``-byte string that also starts somewhere else.
 
     Takes ``doc_id`` and ``text``, as UTF-8; other columns are ignored. All occurrences go, within
     one document too and overlapping ones included; no string crosses documents. Returns ``doc_id``,
     ``n_bytes``, the maximal removed ``spans`` as byte offsets, and the ``kept`` bytes.
-    ``shrink=False`` sorts every suffix of the corpus, with the same result.
+    ``shrink=False`` sorts every suffix of the corpus, with the same result. A task sorts about
+    ``bucket_rows`` suffixes at a time, and a sort has at most 2**20 such buckets.
 
     A null text counts as empty, and texts of any length are searched whole. Rows without an id are
     left out, rows that share one count once, and an empty table gives no rows.
     """
     docs = one_row_per_id(docs.select("doc_id", "text"), "doc_id")
-    return docs.join(_repeated_spans(docs, length, shrink), "doc_id", "left").select(
+    return docs.join(_repeated_spans(docs, length, shrink, bucket_rows), "doc_id", "left").select(
         "doc_id",
         F.coalesce(F.octet_length("text"), F.lit(0)).cast("long").alias("n_bytes"),
         F.coalesce("spans", F.array()).alias("spans"),
@@ -65,7 +68,11 @@ def remove_repeats(docs: DataFrame, length: int = 400, shrink: bool = True) -> D
 
 
 def cut_repeats(
-    docs: DataFrame, length: int, recount: str | None = None, words: int | None = None
+    docs: DataFrame,
+    length: int,
+    recount: str | None = None,
+    words: int | None = None,
+    bucket_rows: int = BUCKET_ROWS,
 ) -> DataFrame:
     """Return the documents, with all their columns, without what :func:`remove_repeats` removes.
 
@@ -74,7 +81,7 @@ def cut_repeats(
     in one that is shortened the column ``recount`` gets the new number of characters.
     """
     docs = one_row_per_id(docs, "doc_id")
-    found = _repeated_spans(docs, length, shrink=True, words=words)
+    found = _repeated_spans(docs, length, shrink=True, bucket_rows=bucket_rows, words=words)
     text, spans = F.col("docs.text"), F.col("found.spans")
     shortened = _without(text, _between_characters(text, spans)).cast("string")
     row = F.struct("docs.*").withField("text", shortened)
@@ -92,7 +99,7 @@ def cut_repeats(
 
 @settled
 def _repeated_spans(
-    docs: DataFrame, length: int, shrink: bool, words: int | None = None
+    docs: DataFrame, length: int, shrink: bool, bucket_rows: int, words: int | None = None
 ) -> DataFrame:
     """Return the maximal repeated ``spans``, in order, of each document that has any."""
     if not 8 <= length <= _GROUP_BYTES:
@@ -103,13 +110,13 @@ def _repeated_spans(
     if shrink:
         marked = docs.join(settle(_open_stretches(docs, length)), "doc_id", "left")
         copied, undecided = _collapse_copies(_pieces(marked, length))
-        suffixes = SuffixArray(undecided, length)
+        suffixes = SuffixArray(undecided, length, bucket_rows=bucket_rows)
         release(undecided)
         spans = suffixes.repeats().unionByName(copied)
     else:
         pieces = _pieces(docs.withColumn("open", F.lit(None)), length)
         pieces = settle(pieces.withColumn("group", F.xxhash64("doc_id", "start")))
-        spans = SuffixArray(pieces, length).repeats()
+        spans = SuffixArray(pieces, length, bucket_rows=bucket_rows).repeats()
     if words:
         spans = spans.unionByName(_short_repeats(docs, words, length))
 
@@ -142,7 +149,7 @@ def _short_runs(
         ids, texts = batch["doc_id"].to_numpy(), Ragged.of_bytes(batch["text"])
         for rows in portions(texts.sizes, _BYTES_AT_ONCE):
             data, bounds = texts[rows].values, texts[rows].bounds
-            inside = (data != ord(" ")) & (data - ord("\t") > 4)
+            inside = in_word(data)
             places, by_text = runs_of(Ragged(np.arange(len(data), dtype=np.int32), bounds), inside)
             counts = np.maximum(np.diff(by_text) - words + 1, 0)
             firsts, owners = ranges(by_text[:-1], counts), np.repeat(np.arange(len(counts)), counts)

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 import numpy as np
 import pyarrow as pa
@@ -47,6 +47,7 @@ class KeyRanges:
 
     splitters: np.ndarray
     capacity: int
+    _sorted_parts: dict = field(default_factory=dict, repr=False)
 
     @classmethod
     def from_sample(cls, sample: DataFrame, bucket_rows: int) -> KeyRanges:
@@ -67,9 +68,12 @@ class KeyRanges:
         keys = _comparable(columns)
         if not len(self.splitters):
             return np.zeros(len(keys), np.int64)
-        parts = self.splitters.view(np.uint8).reshape(len(self.splitters), -1)
-        parts = parts[:, skipped_bytes : skipped_bytes + keys.itemsize].copy()
-        return np.searchsorted(np.sort(parts.view(keys.dtype).ravel(), kind="stable"), keys)
+        part = skipped_bytes, skipped_bytes + keys.itemsize
+        if part not in self._sorted_parts:
+            spelled = self.splitters.view(np.uint8).reshape(len(self.splitters), -1)
+            parts = spelled[:, slice(*part)].copy().view(keys.dtype).ravel()
+            self._sorted_parts[part] = np.sort(parts, kind="stable")
+        return np.searchsorted(self._sorted_parts[part], keys)
 
     def ranks(self, bucket: int, places: np.ndarray) -> np.ndarray:
         """Turn places within a bucket into ranks that order keys across all buckets."""

@@ -41,6 +41,7 @@ from rollbook.llm.suffix_blocks import (
 from rollbook.sources.scratch import release
 
 SPANS = "doc_id long, start long, end long"
+BUCKET_ROWS = 1 << 19
 
 _NAMES_SORTED_DIRECTLY = 8
 _EXCERPTS = "bucket long, place long, doc_id long, start long, bytes binary"
@@ -91,7 +92,11 @@ class SuffixArray:
     """
 
     def __init__(
-        self, pieces: DataFrame, depth: int, block_bytes: int = 1 << 19, bucket_rows: int = 1 << 19
+        self,
+        pieces: DataFrame,
+        depth: int,
+        block_bytes: int = 1 << 19,
+        bucket_rows: int = BUCKET_ROWS,
     ):
         if depth < 8:
             raise ValueError("depth must be at least 8 bytes")
