@@ -7,8 +7,8 @@ bias and with a known error. Only pairs whose confidence bound reaches the thres
 
 1. Exact copies are collapsed into one vector with a count.
 2. Bands of random hyperplanes deal the codes into buckets, and crowded buckets into tiles.
-3. Each tile screens its pairs on codes alone and names the vectors that it needs in full.
-4. Only those are fetched. Their pairs get an exact cosine, in the first band that they share.
+3. Each tile screens its pairs on ids and codes alone, and names the vectors that it needs in full.
+4. Only those are fetched, with their bands. A pair gets its exact cosine in the first one shared.
 """
 
 from __future__ import annotations
@@ -49,13 +49,15 @@ def embedding_duplicates(
     ``vec_id``, ``n_links``, ``component_id`` (the least id that links lead to) and ``kept``.
 
     No pair below the threshold is linked. One at the threshold is missed with probability at most
-    ``miss_chance`` at every table size, and closer pairs far less often. A vector links with
-    nothing if it is null, empty or zero, has a null or non-finite component, or its ``within`` is
-    null. Vectors of different lengths never link. Rows without an id are left out, rows that share
-    one count once, and an empty table gives no rows.
+    ``miss_chance`` at every table size, and closer pairs far less often. With 0, nothing is left
+    to chance: all pairs of a scope are recomputed, tile by tile, in quadratic time.
+
+    A vector links with nothing if it is null, empty or zero, has a null or non-finite component, or
+    its ``within`` is null. Vectors of different lengths never link. Rows without an id are left
+    out, rows that share one count once, and an empty table gives no rows.
     """
-    if not 0 < threshold < 1:
-        raise ValueError("threshold must lie strictly between 0 and 1")
+    if not (0 < threshold < 1 and 0 <= miss_chance < 1):
+        raise ValueError("threshold must lie strictly between 0 and 1, and miss_chance from 0 to 1")
     scope = F.col(within) if within else F.lit(0)
     vectors = one_row_per_id(
         vectors.select(F.col("vec_id").cast("long").alias("id"), "embedding", scope.alias("scope")),
@@ -75,7 +77,7 @@ def embedding_duplicates(
     )
     tiles = _tiles(codes, tile_rows)
     suspects = settle(_by_tile(tiles).mapInArrow(coder.screen, tiles.schema))
-    in_full = suspects.join(codes.select("id", "copies", "embedding"), "id")
+    in_full = suspects.join(codes.select("id", "copies", "embedding", "bands"), "id")
     groups = with_groups(members, settle(_by_tile(in_full).mapInArrow(coder.verify, LINK_SUMMARY)))
     return groups.select(F.col("id").alias("vec_id"), "n_links", "component_id", "kept")
 
@@ -86,7 +88,6 @@ def _tiles(codes: DataFrame, tile_rows: int) -> DataFrame:
         "id",
         "dims",
         "code",
-        "bands",
         F.xxhash64("scope").alias("scope"),
         F.posexplode("bands").alias("band", "side_bits"),
     ).withColumn("bucket", F.xxhash64("scope", "dims", "band", "side_bits"))
@@ -102,7 +103,7 @@ def _tiles(codes: DataFrame, tile_rows: int) -> DataFrame:
         .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
         .withColumn("low_block", F.least("block", "other"))
         .withColumn("high_block", F.greatest("block", "other"))
-        .select(*_TILE, "block", "band", "scope", "dims", "id", "code", "bands")
+        .select(*_TILE, "block", "band", "scope", "dims", "id", "code")
     )
 
 
@@ -123,6 +124,8 @@ class Coder:
     @classmethod
     def for_table(cls, rows: int, threshold: float, miss_chance: float, seed: int) -> Coder:
         """Widen the bands with the table, and take as many as hold the chance of a miss."""
+        if not miss_chance:
+            return cls(threshold, math.inf, 0, 1, seed)
         band_bits = max(_MIN_BAND_BITS, (rows // _STRANGERS_PER_BUCKET).bit_length())
         same_bucket = (1 - math.acos(threshold) / math.pi) ** band_bits
         allowance = math.log(miss_chance / 2)
@@ -168,7 +171,8 @@ class Coder:
         dims = units.shape[1]
         random = np.random.default_rng([self.seed, dims, 1])
         sides = units @ random.standard_normal((dims, self.bands * self.band_bits)) > 0
-        return sides.reshape(len(units), self.bands, -1) @ (1 << np.arange(self.band_bits))
+        sides = sides.reshape(len(units), self.bands, self.band_bits)
+        return sides @ (1 << np.arange(self.band_bits))
 
     def estimates(self, left: np.ndarray, right: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Estimate cosines, and how far below the truth they may lie for a pair that links."""
@@ -191,22 +195,22 @@ class Coder:
     def verify(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Recompute those pairs exactly and summarize the ones that link."""
         for rows in _whole_tiles(batches):
-            units = _unit_rows(rows["embedding"])
+            units, band = _unit_rows(rows["embedding"]), rows["band"].to_numpy()
+            bands = rows["bands"].flatten().to_numpy().reshape(len(rows), -1)
             for left, right in self._open_pairs(rows):
+                first_meeting = (bands[left] == bands[right]).argmax(axis=1) == band[left]
+                left, right = left[first_meeting], right[first_meeting]
                 close = row_products(units[left], units[right]) >= self.threshold
                 yield summarize_links(*numbers(rows, "id", "copies"), left[close], right[close])
 
     def _open_pairs(self, rows: pa.RecordBatch) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         dims = rows["dims"][0].as_py()
         codes = Ragged.of_bytes(rows["code"]).values.view(_code_type(dims))
-        bands = rows["bands"].flatten().to_numpy().reshape(len(rows), -1)
-        band, scope = numbers(rows, "band", "scope")
+        scope = rows["scope"].to_numpy()
         for left, right in _pairs_in_tiles(rows, _NUMBERS_AT_ONCE // max(dims, self.bands)):
             estimate, margin = self.estimates(codes.take(left), codes.take(right))
             possible = (estimate + margin >= self.threshold) & (scope[left] == scope[right])
-            left, right = left[possible], right[possible]
-            first_meeting = (bands[left] == bands[right]).argmax(axis=1) == band[left]
-            yield left[first_meeting], right[first_meeting]
+            yield left[possible], right[possible]
 
 
 def _code_type(dims: int) -> np.dtype:
