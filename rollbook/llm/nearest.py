@@ -5,30 +5,46 @@ Under ``m`` Gaussian projections, a squared distance is multiplied by a chi-squa
 of projected distance and scores each exactly. It stops once the next point is so far away that one
 better than its current k-th would, with the stated confidence, have turned up already.
 
-Every vector is indexed, in shards of bounded size. Each block of queries visits every shard, and
-the shards' best are merged. One extra coordinate gives all of a shard's vectors the same length,
-which makes the largest inner product the smallest distance (Bachrach et al., RecSys 2014).
+Every vector is indexed, in shards of bounded size that each cover a region of the projected space.
+A query searches its nearest shard first. With its k-th score from there it goes on only to the
+shards whose box passes the same kind of test, so the vectors move twice however many queries there
+are. One extra coordinate gives all of a shard's vectors the same length, which makes the largest
+inner product the smallest distance (Bachrach et al., RecSys 2014).
 """
 
 from __future__ import annotations
 
 import math
 from collections.abc import Iterator
+from functools import partial
+from itertools import groupby, pairwise
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from rollbook.llm.arrays import bounds_of, each_group, numbers, ranges
-from rollbook.llm.corpus import one_row_per_id
+from rollbook.llm.arrays import Ragged, bounds_of, numbers, ranges, run_bounds
+from rollbook.llm.corpus import one_row_per_id, settle, settled
+from rollbook.llm.regions import Regions, shard_by_region
 from rollbook.llm.vectors import as_matrix, is_usable, row_products
 
 _LEAF_POINTS = 64
 _GROWTH = 4
 _ROWS_IN_CACHE = 512
+_BOXES_AT_ONCE = 1 << 18
+_VISITS_AT_ONCE = 4096
 
+# The share of the chance of a miss that is spent on passing over whole shards.
+_ROUTING_SHARE = 0.1
 
+_ANSWERS = "query_id long, vec_id long, score double"
+_VISITS = "vec_id long, embedding array<double>, dims int, floor double, shard long"
+
+Batches = Iterator[pa.RecordBatch]
+
+
+@settled
 def nearest_neighbors(
     vectors: DataFrame,
     queries: DataFrame,
@@ -36,7 +52,6 @@ def nearest_neighbors(
     confidence: float = 0.97,
     projections: int = 12,
     shard_numbers: int = 1 << 21,
-    block_numbers: int = 1 << 16,
     seed: int = 0,
 ) -> DataFrame:
     """Find for each query the ``k`` vectors with the largest inner product, its own id aside.
@@ -44,8 +59,7 @@ def nearest_neighbors(
     Both tables have ``vec_id`` and ``embedding``; other columns are ignored. Returns ``query_id``,
     ``rank`` from 1, ``vec_id`` and the exact ``score``; ties go to the smaller id. Each true
     neighbour is found with probability at least ``confidence``, and no search is cut short in any
-    other way. A task holds about ``shard_numbers`` components of vectors and ``block_numbers`` of
-    queries.
+    other way. A task holds about ``shard_numbers`` components of vectors, and queries stream by.
 
     Vectors that are null, empty or zero, or have a null or non-finite component, take no part. A
     query meets only vectors of its own length, and gets all of them if there are fewer than ``k``.
@@ -54,53 +68,102 @@ def nearest_neighbors(
     """
     if k < 1 or not 0 < confidence < 1:
         raise ValueError("k must be positive and confidence strictly between 0 and 1")
-    vectors, shards = _dealt(vectors, "shard", shard_numbers)
-    queries, blocks = _dealt(queries, "block", block_numbers)
-    stretch = chi_square_quantile(confidence, projections)
-    visit = ("dims", "shard", "block")
-
-    def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for rows in each_group(batches, *visit):
-            ids, asks = numbers(rows, "vec_id", "asks")
-            if asks.all() or not asks.any():
-                continue
-            matrix = as_matrix(rows["embedding"])
-            index = ProjectedIndex(ids[~asks], matrix[~asks], projections, seed)
-            answers = [index.search(*query, k, stretch) for query in zip(ids[asks], matrix[asks])]
-            found, scores = zip(*answers)
-            yield pa.record_batch(
-                {
-                    "query_id": np.repeat(ids[asks], list(map(len, found))),
-                    "vec_id": np.concatenate(found),
-                    "score": np.concatenate(scores),
-                }
-            )
-
-    best_first = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
-    return (
-        vectors.withColumns({"block": _each_of(blocks), "asks": F.lit(False)})
-        .unionByName(queries.withColumns({"shard": _each_of(shards), "asks": F.lit(True)}))
-        .repartition(4 * shards * blocks, *visit)
-        .sortWithinPartitions(*visit, "vec_id")
-        .mapInArrow(search, "query_id long, vec_id long, score double")
-        .select("query_id", F.row_number().over(best_first).alias("rank"), "vec_id", "score")
-        .where(F.col("rank") <= k)
+    vectors, queries = (_with_points(table, projections, seed) for table in (vectors, queries))
+    if vectors.isEmpty():
+        return _best(vectors.sparkSession.createDataFrame([], _ANSWERS).limit(0), k)
+    sharded, regions = shard_by_region(vectors, shard_numbers)
+    in_shard, between_shards = (
+        chi_square_quantile(1 - (1 - confidence) * share, projections)
+        for share in (1 - _ROUTING_SHARE, _ROUTING_SHARE)
     )
 
-
-def _dealt(vectors: DataFrame, part: str, part_numbers: int) -> tuple[DataFrame, int]:
-    """Deal the usable vectors into even parts by id, so that copies do not crowd any of them."""
-    vectors = (
-        one_row_per_id(vectors.select(F.col("vec_id").cast("long"), "embedding"), "vec_id")
-        .where(is_usable("embedding"))
-        .withColumn("dims", F.size("embedding"))
+    def search(asking: DataFrame, stretch: float | None) -> DataFrame:
+        visits = asking.mapInArrow(partial(_visit_shards, regions, stretch), _VISITS)
+        return (
+            sharded.select("vec_id", "embedding", "dims", "shard")
+            .unionByName(visits, allowMissingColumns=True)
+            .withColumn("asks", F.col("floor").isNotNull())
+            .repartitionById(int(regions.bounds[-1]), F.col("shard").cast("int"))
+            .sortWithinPartitions("shard", "dims", "asks", "vec_id")
+            .mapInArrow(partial(_search_shards, k, in_shard, projections, seed), _ANSWERS)
+        )
+
+    nearby = settle(_best(search(queries.withColumn("floor", F.lit(-math.inf)), None), k))
+    floors = nearby.where(F.col("rank") == k).selectExpr("query_id AS vec_id", "score AS floor")
+    floored = queries.join(floors, "vec_id", "left").fillna({"floor": -math.inf})
+    return _best(search(floored, between_shards).union(nearby.drop("rank")), k)
+
+
+def _with_points(vectors: DataFrame, projections: int, seed: int) -> DataFrame:
+    """Give each usable vector its ``point``: its projected direction and its log length."""
+
+    def project(embeddings: pa.Array) -> pa.Array:
+        sizes = embeddings.value_lengths().to_numpy()
+        points = np.empty((len(sizes), projections + 1))
+        for dims in np.unique(sizes):
+            matrix = as_matrix(embeddings.filter(sizes == dims))
+            lengths = np.hypot.reduce(matrix, axis=1, initial=0.0, keepdims=True)
+            directions = matrix / lengths @ _axes(dims, projections, seed)[:-1]
+            points[sizes == dims] = np.hstack([directions, np.log(lengths)])
+        return Ragged(points.ravel(), np.arange(len(sizes) + 1) * (projections + 1)).as_lists()
+
+    vectors = vectors.select(F.col("vec_id").cast("long"), F.col("embedding").cast("array<double>"))
+    usable = one_row_per_id(vectors, "vec_id").where(is_usable("embedding"))
+    point = F.arrow_udf(project, "array<double>")("embedding")
+    return settle(usable.withColumns({"dims": F.size("embedding"), "point": point}))
+
+
+def _axes(dims: int, projections: int, seed: int) -> np.ndarray:
+    return np.random.default_rng(seed).standard_normal((dims + 1, projections))
+
+
+def _visit_shards(regions: Regions, stretch: float | None, batches: Batches) -> Batches:
+    """Address queries to their nearest shard, or given a ``stretch`` to all other open ones."""
+    size = _BOXES_AT_ONCE // len(regions.lows)
+    for rows in (batch.slice(at, size) for batch in batches for at in range(0, len(batch), size)):
+        points, (ids, floors) = as_matrix(rows["point"]), numbers(rows, "vec_id", "floor")
+        asking, shards = np.arange(len(rows)), regions.nearest_shards(points, ids)
+        if stretch is not None:
+            asking, others = regions.open_shards(points, floors, stretch)
+            is_new = others != shards[asking]
+            asking, shards = asking[is_new], others[is_new]
+        rows = rows.select(["vec_id", "embedding", "dims", "floor"])
+        for at in range(0, len(asking), _VISITS_AT_ONCE):
+            some = slice(at, at + _VISITS_AT_ONCE)
+            yield rows.take(asking[some]).append_column("shard", pa.array(shards[some]))
+
+
+def _search_shards(
+    k: int, stretch: float, projections: int, seed: int, batches: Batches
+) -> Batches:
+    """Index each shard's vectors of one length, which come first, and then answer its queries."""
+    keys, index, indexed = ("shard", "dims", "asks"), None, None
+    runs = (
+        batch[start:stop]
+        for batch in batches
+        for start, stop in pairwise(run_bounds(*numbers(batch, *keys)))
     )
-    parts = math.ceil((vectors.agg(F.sum("dims")).first()[0] or 1) / part_numbers)
-    return vectors.withColumn(part, F.pmod(F.xxhash64("vec_id"), F.lit(parts))), parts
+    for (*shard, asks), own in groupby(runs, lambda rows: [rows[key][0].as_py() for key in keys]):
+        if not asks:
+            rows, indexed = pa.concat_batches(list(own)), shard
+            ids, matrix = rows["vec_id"].to_numpy(), as_matrix(rows["embedding"])
+            index = ProjectedIndex(ids, matrix, projections, seed)
+        elif shard == indexed:
+            yield from (_answers(index, queries, k, stretch) for queries in own)
+
+
+def _answers(index: ProjectedIndex, rows: pa.RecordBatch, k: int, stretch: float) -> pa.RecordBatch:
+    ids, floors = numbers(rows, "vec_id", "floor")
+    queries = zip(ids, as_matrix(rows["embedding"]), floors)
+    found, scores = zip(*(index.search(*query, k, stretch, floor) for *query, floor in queries))
+    columns = [np.repeat(ids, list(map(len, found))), np.concatenate(found), np.concatenate(scores)]
+    return pa.record_batch(columns, ["query_id", "vec_id", "score"])
 
 
-def _each_of(count: int) -> Column:
-    return F.explode(F.sequence(F.lit(0), F.lit(count - 1)))
+def _best(answers: DataFrame, k: int) -> DataFrame:
+    rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
+    ranked = answers.select("query_id", rank.alias("rank"), "vec_id", "score")
+    return ranked.where(F.col("rank") <= k)
 
 
 def chi_square_quantile(probability: float, degrees: int) -> float:
@@ -192,27 +255,27 @@ class ProjectedIndex:
         lengths = np.hypot.reduce(vectors, axis=1, initial=0.0)
         self._radius = lengths.max()
         lift = np.sqrt(1 - (lengths / self._radius) ** 2)
-        axes = np.random.default_rng(seed).standard_normal((vectors.shape[1] + 1, projections))
+        axes = _axes(vectors.shape[1], projections, seed)
         self._axes = axes[:-1]
         self._tree = KdTree(vectors / self._radius @ self._axes + np.outer(lift, axes[-1]))
 
     def search(
-        self, query_id: int, query: np.ndarray, k: int, stretch: float
+        self, query_id: int, query: np.ndarray, k: int, stretch: float, floor: float = -np.inf
     ) -> tuple[np.ndarray, np.ndarray]:
-        """Return the best ids and scores; ``stretch`` is the quantile of the stopping test."""
+        """Return the best ids and scores from ``floor`` up; ``stretch`` is the test's quantile."""
         length = math.hypot(*query)
         ids, scores = np.zeros(0, np.int64), np.zeros(0)
-        walk, radius = OutwardWalk(self._tree, query / length @ self._axes), np.inf
-        while len(rows := walk.next_within(radius)):
+        walk, most = OutwardWalk(self._tree, query / length @ self._axes), length * self._radius
+        # The small allowance lets every copy of the query itself compete for a tie.
+        while len(rows := walk.next_within(stretch * (2 - 2 * floor / most + 1e-12))):
             parts = np.split(rows, range(_ROWS_IN_CACHE, len(rows), _ROWS_IN_CACHE))
             exact = np.concatenate([row_products(self._vectors.take(p, 0), query) for p in parts])
-            contenders = np.flatnonzero(exact >= (scores[-1] if len(ids) == k else -np.inf))
+            contenders = np.flatnonzero(exact >= floor)
             contenders = contenders[self._ids[rows[contenders]] != query_id]
             ids = np.concatenate([ids, self._ids[rows[contenders]]])
             scores = np.concatenate([scores, exact[contenders]])
             best = np.lexsort((ids, -scores))[:k]
             ids, scores = ids[best], scores[best]
             if len(ids) == k:
-                # The small allowance lets every copy of the query itself compete for a tie.
-                radius = stretch * (2 - 2 * scores[-1] / length / self._radius + 1e-12)
+                floor = scores[-1]
         return ids, scores

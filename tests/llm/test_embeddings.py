@@ -18,6 +18,7 @@ from rollbook.llm.nearest import (
     chi_square_quantile,
     nearest_neighbors,
 )
+from rollbook.llm.regions import shard_by_region
 from tests.llm.support import by_id, frame, link_all, sql_rows, with_clashing_columns
 from tests.support.college import values
 
@@ -48,11 +49,12 @@ def is_close(a: tuple, b: tuple) -> bool:
     return len(x) == len(y) and units(np.array(x)) @ units(np.array(y)) >= 0.98
 
 
-def test_duplicates_equal_brute_force_across_tiles(spark):
+@pytest.mark.parametrize("miss_chance", [1e-7, 0])
+def test_duplicates_equal_brute_force_across_tiles(spark, miss_chance):
     rows = clustered_rows()
-    table = frame(spark, [*rows, rows[5], (None, *rows[6][1:])], VECTORS)
+    table = with_clashing_columns(frame(spark, [*rows, rows[5], (None, *rows[6][1:])], VECTORS))
 
-    found = embedding_duplicates(with_clashing_columns(table), tile_rows=20)
+    found = embedding_duplicates(table, miss_chance=miss_chance, tile_rows=20)
 
     expected = link_all({row[0]: row[1:] for row in rows}, is_close)
     assert by_id(found, "n_links", "component_id", "kept") == {
@@ -91,10 +93,9 @@ def test_neighbours_have_exact_scores_and_high_recall_across_shards(spark):
     table = frame(spark, enumerate(matrix.tolist()), "vec_id long, embedding array<float>")
     scores = matrix.astype(np.float64) @ matrix.T
     np.fill_diagonal(scores, -np.inf)
+    queries = table.where("vec_id % 20 = 0")
 
-    found = nearest_neighbors(
-        table, table.where("vec_id % 20 = 0"), shard_numbers=16_000, block_numbers=1000
-    ).toPandas()
+    found = nearest_neighbors(table, queries, shard_numbers=16_000).toPandas()
 
     assert len(found) == 150 * 20
     np.testing.assert_allclose(found.score, scores[found.query_id, found.vec_id], rtol=1e-12)
@@ -120,12 +121,13 @@ def test_the_neighbours_job_reaches_its_recall(spark, medium_sample):
     assert len(set(found) & set(expected)) >= 0.9 * len(expected)
 
 
-def test_neighbours_break_ties_by_id_and_skip_odd_rows(spark):
+@pytest.mark.parametrize("options", [{}, {"shard_numbers": 100}])
+def test_neighbours_break_ties_by_id_and_skip_odd_rows(spark, options):
     rows = [(n, [0.3, 0.7]) for n in range(400)] + list(enumerate(UNUSABLE, start=500))
     rows += [(600, [1.0]), (601, [-2.0]), (601, [-2.0]), (None, [5.0])]
     table = with_clashing_columns(frame(spark, rows, "vec_id long, embedding array<float>"))
 
-    found = nearest_neighbors(table, table.where("vec_id = 1 OR vec_id >= 500"), k=3)
+    found = nearest_neighbors(table, table.where("vec_id = 1 OR vec_id >= 500"), 3, **options)
 
     assert values(found, "query_id", "rank", "vec_id") == [
         *[(1, rank, vec_id) for rank, vec_id in enumerate([0, 2, 3], start=1)],
@@ -164,6 +166,24 @@ def test_the_stopping_test_spares_most_of_a_clustered_index(monkeypatch):
     assert sum(map(len, verified)) < 400
 
 
+def test_a_query_passes_over_most_shards_of_clustered_vectors(spark):
+    random = np.random.default_rng(5)
+    centres = np.repeat(random.normal(size=(100, 32)), 60, axis=0)
+    matrix = units(centres + random.normal(0, 0.1, (6000, 32)))
+    points = np.pad(matrix @ random.normal(size=(32, 12)), [(0, 0), (0, 1)])
+    rows = [(n, 32, point) for n, point in enumerate(points.tolist())]
+    vectors = frame(spark, rows, "vec_id long, dims int, point array<double>")
+    scores = matrix[::20] @ matrix.T
+
+    sharded, regions = shard_by_region(vectors, shard_numbers=3000)
+    floors = np.sort(scores)[:, -20]
+    visits = set(zip(*regions.open_shards(points[::20], floors, chi_square_quantile(0.997, 12))))
+
+    shard_of = by_id(sharded, "shard")
+    needed = {(query, shard_of[n]) for query, n in np.argwhere(scores >= floors[:, None])}
+    assert needed <= visits and len(visits) < 0.1 * len(scores) * regions.bounds[-1]
+
+
 def test_chi_square_quantiles_match_known_values():
     assert chi_square_quantile(0.95, 1) == pytest.approx(1.959964**2, rel=1e-6)
     assert chi_square_quantile(0.99, 2) == pytest.approx(-2 * math.log(0.01))
