@@ -18,10 +18,18 @@ from rollbook.llm.segmenter import load_segmenter
 from rollbook.llm.substrings import drop_later_repeats
 from rollbook.llm.tokenizing import encode_documents, piece_count
 from rollbook.llm.toxicity import train_toxicity_model
+from rollbook.llm.url_filter import ALLOW, BLOCK, Rule, judge_urls, starter_labels, train_url_model
 from rollbook.llm.word_counts import count_words, unigram_scores
 
 SOURCE_WEIGHTS = (1, 2, 3)
 TOXIC_FROM = 0.7
+URL_RULES = (
+    Rule(ALLOW, "org", "/"),
+    Rule(BLOCK, "example.org", "/es/"),
+    Rule(BLOCK, "example.org", "/en/1"),
+    Rule(ALLOW, "com", "/fr/"),
+    Rule(BLOCK, "com", "/de/"),
+)
 
 # Any run of ASCII white space but a single space.
 _ODD_SPACING = r"[\x20\x09-\x0D]{2,}|[\x09-\x0D]"
@@ -39,13 +47,18 @@ def nearest_embeddings(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
-    """Say how much of each document lies in repeated 400-byte strings, and digest what is left."""
+    """Cut the repeated 400-byte strings out of each document, and digest the bytes that are left.
+
+    In the remaining ``text``, what a cut has left of a character is shown as U+FFFD.
+    """
     return remove_repeats(read_table(spark, folder, "documents"), length=400).select(
         "doc_id",
         "n_bytes",
         (F.col("n_bytes") - F.octet_length("kept")).alias("n_removed"),
         F.size("spans").cast("long").alias("n_spans"),
         F.sha2("kept", 256).alias("kept_sha256"),
+        (F.size("spans") > 0).alias("is_cut"),
+        F.make_valid_utf8(F.col("kept").cast("string")).alias("text"),
     )
 
 
@@ -94,6 +107,16 @@ def toxic_documents(spark: SparkSession, folder: str) -> DataFrame:
     return scored.withColumn("predicted", (F.col("score") >= TOXIC_FROM).cast("int"))
 
 
+def judged_pages(spark: SparkSession, folder: str, labelled: DataFrame | None = None) -> DataFrame:
+    """Give every page the verdict of the longest rule that fits its URL, or else the model's.
+
+    The model learns from ``labelled``, rows of ``url`` and ``blocked``, or from the starter table.
+    """
+    model = train_url_model(starter_labels(spark) if labelled is None else labelled)
+    judged = judge_urls(read_table(spark, folder, "pages"), model, URL_RULES)
+    return judged.select("page_id", "host", "path", "rule", "verdict", "block_chance")
+
+
 def first_occurrences(spark: SparkSession, folder: str) -> DataFrame:
     """Keep only the first occurrence of any 20 words in a row, and digest the words that stay."""
     words = F.trim(F.regexp_replace("kept", _ODD_SPACING, " "))

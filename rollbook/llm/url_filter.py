@@ -10,11 +10,12 @@ import json
 from collections import deque
 from collections.abc import Callable, Iterable
 from dataclasses import dataclass
+from importlib import resources
 from string import ascii_lowercase, ascii_uppercase
 from typing import NamedTuple
 
 import numpy as np
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rollbook.llm.corpus import computed_once, settle
@@ -56,6 +57,17 @@ class UrlModel:
         return 1 / (1 + F.exp(-self.logit(_features(host, path, len(self.weights) - 1))))
 
 
+def starter_labels(spark: SparkSession) -> DataFrame:
+    """Return a small table of ``url`` and ``blocked``, to train on until there is a better one.
+
+    Its addresses are invented and labelled by hand. Gambling, adult, pill, advertising and spam
+    pages are blocked, some for their host and some for their path.
+    """
+    _, *lines = (resources.files(__package__) / "labelled_urls.csv").read_text().splitlines()
+    rows = spark.range(1, numPartitions=1).select(F.explode(F.lit(lines)).alias("line"))
+    return rows.select(F.inline(F.array(F.from_csv("line", "url string, blocked boolean"))))
+
+
 def train_url_model(
     labelled: DataFrame,
     max_examples: int = 2000,
@@ -111,6 +123,7 @@ def judge_urls(
     evidence. The longest rule that fits decides, and of equally long ones a blocking one. Otherwise
     a URL is blocked if its chance exceeds ``threshold``. Every row is judged by itself, whatever
     its length and repeated or not. Other columns stay, unless they bear one of the added names.
+    An empty table gives no rows.
     """
     host, path = F.col("host"), F.col("path")
     rules = sorted(rules, key=lambda rule: (-len(rule.name), rule.verdict != BLOCK, rule.name))

@@ -3,29 +3,30 @@
 from __future__ import annotations
 
 import math
+import re
 import zlib
-from itertools import pairwise
 from string import ascii_lowercase
+from urllib.parse import urlsplit
 
 import numpy as np
 import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from rollbook.llm import jobs
-from rollbook.llm.arrays import Ragged
+from rollbook.llm import jobs, url_filter
+from rollbook.llm.arrays import Ragged, scramble
 from rollbook.llm.corpus import read_table
 from rollbook.llm.language_id import LanguageModels, identify_languages, train_language_models
 from rollbook.llm.pieces import Vocabulary
-from rollbook.llm.toxicity import train_toxicity_model
+from rollbook.llm.toxicity import Bags, Network, ToxicityModel, train_toxicity_model
 from rollbook.llm.url_filter import ALLOW, BLOCK, Rule, UrlModel, judge_urls, train_url_model
-from rollbook.llm.words import broken_up
 from tests.llm.support import by_id, frame, prose, with_clashing_columns
 from tests.support.college import values
 
 LABELLED = "doc_id long, text string, lang string"
 LABELS = "doc_id long, toxic int"
 URLS = "url string, blocked boolean"
+UNWANTED_HOSTS = re.compile("casino|bets|adult|pills|ads|spam")
 TINY_PIECES = dict(zip([" ", "a", "b", "ab", " a", "ba", "aba", "  "], range(256, 264)))
 
 
@@ -54,14 +55,43 @@ def test_likelihoods_sum_over_every_spelling(tiny_models):
         np.testing.assert_allclose(likelihoods, np.logaddexp.reduce(each))
 
 
-def test_endless_words_are_broken_between_characters_and_lose_nothing():
-    words = ["a" * 512, "", "b" * 513, "x" + "\U0001f9ff日" * 400, "short"]
+def forward_sum(text: str, pieces: dict, weights: np.ndarray, byte_ids=range(256)) -> np.ndarray:
+    """Add up all spellings of a text, character by character and without any cut."""
+    totals = [0 * weights[0]]
+    for end, last in enumerate(text, start=1):
+        starts = [start for start in range(max(end - 16, 0), end) if text[start:end] in pieces]
+        ways = [totals[start] + weights[pieces[text[start:end]]] for start in starts]
+        if last not in pieces:
+            ways.append(totals[-1] + sum(weights[byte_ids[byte]] for byte in last.encode()))
+        totals.append(np.logaddexp.reduce(ways))
+    return totals[-1]
 
-    parts, bounds = broken_up(Ragged.of_strings([word.encode() for word in words]))
 
-    spelled = [part.decode() for part in parts.as_binary().to_pylist()]
-    assert ["".join(spelled[start:stop]) for start, stop in pairwise(bounds)] == words
-    assert np.diff(bounds).tolist() == [1, 1, 2, 6, 1]
+def test_endless_words_keep_every_spelling(segmenter, rng):
+    vocabulary, endless = segmenter.vocabulary, prose(rng, 1000).replace(" ", "")
+    weights = -np.random.default_rng(6).uniform(2, 9, (len(vocabulary), 2))
+    models = LanguageModels(vocabulary, ["xx", "yy"], np.zeros(2), weights)
+    texts = [endless, f"a {endless[:700]} b", "-" * 5000, "x" + "\U0001f9ff日" * 400, "a" * 511]
+
+    found = models.log_likelihoods(Ragged.of_strings([text.encode() for text in texts]))
+
+    pieces = vocabulary.pieces()
+    expected = [forward_sum(f" {text}", pieces, weights, vocabulary.byte_ids) for text in texts]
+    np.testing.assert_allclose(found, expected, rtol=1e-10)
+
+
+def test_an_endless_word_is_counted_as_if_it_were_not_cut(tiny_models, rng):
+    text = " " + "".join(rng.choices("aab", k=1500))
+    words = pa.record_batch({"language": [2, 2], "word": [text.encode(), b"?"], "uses": [3, 1]})
+    weights = tiny_models.log_probabilities[:, 2]
+
+    (found,) = tiny_models.expected_counts([words])
+
+    # A piece's expected count is the slope of the log likelihood by its weight.
+    nudged = forward_sum(text, TINY_PIECES, weights[:, None] + 1e-6 * np.eye(264))
+    slopes = (nudged - forward_sum(text, TINY_PIECES, weights)) / 1e-6
+    counts = np.bincount(found["piece"], found["expected"], 264)
+    np.testing.assert_allclose(counts, 3 * slopes + np.eye(264)[ord("?")], rtol=1e-4, atol=1e-3)
 
 
 def test_expected_counts_weigh_every_spelling(tiny_models):
@@ -105,10 +135,49 @@ def test_the_language_job_is_right_on_held_out_documents(spark, medium_sample):
     assert np.mean([found[doc_id][1] == truth[doc_id] for doc_id in held_out]) >= 0.97
 
 
+def subword_buckets(text: str) -> list[int]:
+    """Hash every 3 to 6 characters of each word, with its marks, one at a time."""
+    buckets = []
+    for word in re.findall(r"[A-Za-z0-9@$*\x80-\U0010ffff]+", text):
+        marked = f" {word.lower()} "
+        for length in range(3, 7):
+            for start in range(len(marked) - length + 1):
+                hashed = np.zeros(1, np.uint64)
+                for character in marked[start : start + length]:
+                    hashed = scramble(hashed + ord(character))
+                buckets.append(int(hashed[0]) >> 42)
+    return buckets
+
+
+def test_toxicity_scores_and_slopes_equal_a_plain_mean_and_softmax():
+    texts, toxic = ["You DUNDERhead, dunderhead!", "a café", "$o 3asy, easy", "you"], [1, 0, 0, 0]
+    bags, random = Bags(Ragged.of_bytes(pa.array(texts))), np.random.default_rng(2)
+    network = Network(*(random.normal(0, 2, size) for size in [(len(bags.buckets), 3), (3, 2), 2]))
+    rows = [np.searchsorted(bags.buckets, subword_buckets(text)) for text in texts]
+
+    def chances(vectors, output, bias) -> np.ndarray:
+        means = np.array([vectors[own].sum(axis=0) / (len(own) + 256) for own in rows])
+        powers = np.exp(means @ output + bias)
+        return powers / powers.sum(axis=1, keepdims=True)
+
+    def loss(*parameters) -> float:
+        return -np.log(chances(*parameters)[range(4), toxic]) @ [1, 1 / 3, 1 / 3, 1 / 3]
+
+    model = ToxicityModel(bags.buckets, network.odds(), network.bias @ [-1, 1])
+    np.testing.assert_allclose(model.probabilities(pa.array(texts)), chances(*network)[:, 1], 1e-5)
+    by_odds, *others = network.slopes(bags, np.array(toxic))
+    for part, slopes in enumerate([np.outer(by_odds, network.output @ [-1, 1]), *others]):
+        for place, slope in np.ndenumerate(slopes):
+            nudged = [values.copy() for values in network]
+            nudged[part][place] += 1e-6
+            assert slope == pytest.approx((loss(*nudged) - loss(*network)) / 1e-6, abs=1e-5)
+
+
 def test_unseen_misspellings_are_toxic_wherever_they_stand(spark, rng):
     insults = ["wretchface", "dunderhead", "gormless"]
     texts = [f"{prose(rng, 50)} {rng.choice(insults) * (n % 4 == 0)}" for n in range(400)]
     labels = [(n, int(n % 4 == 0)) for n in range(400)] + [(None, 1), (1, None), (0, 0), (400, 0)]
+    texts[5] = prose(rng, 200_000)
     docs = with_clashing_columns(frame(spark, [*enumerate(texts), (400, None), (3, texts[3])]))
     model = train_toxicity_model(docs, with_clashing_columns(frame(spark, labels, LABELS)))
     toxic = [f"{prose(rng, 30)} {word}" for word in ("WRETCHFAACE!", "dunderh3ad", "gormles")]
@@ -122,13 +191,15 @@ def test_unseen_misspellings_are_toxic_wherever_they_stand(spark, rng):
     assert [scores[n] for n in range(9, 12)] == [0.0] * 3
 
 
-def test_every_labelled_insult_of_a_large_vocabulary_is_learned(spark, rng):
+@pytest.mark.parametrize("shard_bytes", [200_000, 1 << 23])
+def test_every_labelled_insult_of_a_large_vocabulary_is_learned(spark, rng, shard_bytes):
     # Random letters stand in for insults, made up for the test: 100 common ones and 100 rarer.
     insults = ["".join(rng.choices(ascii_lowercase, k=10)) for _ in range(200)]
     texts = [f"{prose(rng, 20)} {word}" for word in insults[:100] * 12 + insults[100:] * 8]
     labels = [(n, int(n < len(texts))) for n in range(2 * len(texts))]
     texts += [prose(rng, 22) for _ in texts]
-    model = train_toxicity_model(frame(spark, enumerate(texts)), frame(spark, labels, LABELS))
+    docs, labels = frame(spark, enumerate(texts)), frame(spark, labels, LABELS)
+    model = train_toxicity_model(docs, labels, shard_bytes=shard_bytes)
 
     toxic = model.probabilities(pa.array([f"{prose(rng, 20)} {word}" for word in insults]))
     clean = model.probabilities(pa.array([prose(rng, 22) for _ in insults]))
@@ -136,14 +207,15 @@ def test_every_labelled_insult_of_a_large_vocabulary_is_learned(spark, rng):
     assert clean.to_numpy().max() < 0.7 <= toxic.to_numpy().min()
 
 
-def test_the_toxicity_job_is_right_on_held_out_documents(spark, medium_sample):
-    labels = read_table(spark, medium_sample, "labels")
+def test_the_toxicity_job_is_right_on_held_out_documents(spark, data_root):
+    sample = str(data_root / "sf0.1")
+    labels = read_table(spark, sample, "labels")
 
-    found = jobs.toxic_documents(spark, medium_sample).join(labels, "doc_id").toPandas()
+    found = jobs.toxic_documents(spark, sample).join(labels, "doc_id").toPandas()
 
     assert found.score.between(0, 1).all() and (found.predicted == (found.score >= 0.7)).all()
     held_out = found[found.held_out]
-    assert held_out.predicted[held_out.toxic == 1].mean() >= 0.7
+    assert held_out.predicted[held_out.toxic == 1].mean() >= 0.9
     assert held_out.predicted[held_out.toxic == 0].mean() <= 0.02
 
 
@@ -162,6 +234,53 @@ def test_the_url_model_carries_over_to_unseen_hosts_without_python(spark, rng):
     assert "Python" not in judged._jdf.queryExecution().executedPlan().toString()
 
 
+def test_the_url_model_is_a_plain_logistic_regression(spark):
+    labelled, buckets, penalty = url_filter.starter_labels(spark), 256, 0.1
+    model = train_url_model(labelled, buckets=buckets, penalty=penalty, tolerance=1e-5)
+    features = url_filter._features(F.col("host"), F.col("path"), buckets).alias("features")
+
+    rows = judge_urls(labelled, model).select(features, "blocked", "block_chance").toPandas()
+
+    holds = np.array([np.bincount(own, minlength=buckets + 1) for own in rows.features])
+    weights, ridge = np.zeros(buckets + 1), penalty * len(rows) * np.eye(buckets + 1)
+    for _ in range(20):
+        chances = 1 / (1 + np.exp(-holds @ weights))
+        slopes = holds.T @ (chances - rows.blocked) + ridge @ weights
+        weights -= np.linalg.solve(holds.T * (chances - chances**2) @ holds + ridge, slopes)
+    np.testing.assert_allclose(model.weights, weights, atol=1e-3)
+    np.testing.assert_allclose(rows.block_chance, chances, atol=1e-3)
+
+
+def test_the_starter_labels_carry_over_to_held_out_hosts(spark):
+    labelled = url_filter.starter_labels(spark)
+    is_held_out = F.crc32(F.split("url", "/")[2].cast("binary")) % 4 == 0
+
+    judged = judge_urls(labelled.where(is_held_out), train_url_model(labelled.where(~is_held_out)))
+
+    assert judged.where("blocked = (verdict = 'block')").count() >= 0.8 * judged.count() > 20
+
+
+def test_in_the_url_job_rules_decide_first_and_then_the_model(spark, medium_sample):
+    urls = by_id(read_table(spark, medium_sample, "pages"), "url")
+
+    judged = jobs.judged_pages(spark, medium_sample).collect()
+
+    assert sorted(row.page_id for row in judged) == sorted(urls)
+    for row in judged:
+        _, host, path, *_ = urlsplit(urls[row.page_id])
+        fitting = {
+            rule.name: rule.verdict
+            for rule in jobs.URL_RULES
+            if f".{host}".endswith(f".{rule.host}") and path.startswith(rule.path)
+        }
+        rule = max(fitting, key=len, default=None)
+        verdict = fitting.get(rule, BLOCK if row.block_chance > 0.5 else ALLOW)
+        assert row[1:5] == (host, path, rule, verdict)
+    unwanted = np.array([bool(UNWANTED_HOSTS.search(row.host)) for row in judged])
+    blocked = np.array([row.block_chance > 0.5 for row in judged])
+    assert blocked[unwanted].mean() >= 0.9 and blocked[~unwanted].mean() <= 0.05
+
+
 def test_the_longest_rule_wins_on_whole_labels_and_odd_urls(spark):
     rules = [Rule(ALLOW, "test"), Rule(BLOCK, "b.test", "/x"), Rule(ALLOW, "a.b.test", "/x/1")]
     rules += [Rule(ALLOW, "tie.test"), Rule(BLOCK, "tie.test")]

@@ -75,9 +75,9 @@ def test_removal_equals_counting_every_string(spark, rng, length, shrink):
     rows = list(enumerate(texts))
     docs = with_clashing_columns(frame(spark, [*rows, rows[50], (None, texts[51])]))
 
-    found = by_id(remove_repeats(docs, length, shrink), "n_bytes", "spans", "kept")
+    found = remove_repeats(docs, length, shrink, bucket_rows=20_000)
 
-    assert found == removal(dict(rows), length)
+    assert by_id(found, "n_bytes", "spans", "kept") == removal(dict(rows), length)
 
 
 def test_cutting_keeps_whole_characters_and_the_other_columns(spark):
@@ -103,6 +103,7 @@ def test_the_job_digests_what_is_left(spark, small_sample):
 
     assert values(jobs.repeated_passages(spark, small_sample)) == [
         (doc_id, size, size - len(kept), len(spans), sha256(kept).hexdigest())
+        + (bool(spans), kept.decode(errors="replace"))
         for doc_id, (size, spans, kept) in expected.items()
     ]
 
