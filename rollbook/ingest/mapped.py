@@ -9,7 +9,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rollbook.sources.csv_tables import CsvLayout, find_layouts, match_headers, read_layouts
+from rollbook.sources.csv_tables import find_layouts, misfits, read_layouts
 from rollbook.sources.literals import literal_table
 from rollbook.sources.schemas import TABLES
 from rollbook.sources.scratch import scratch_folder
@@ -31,6 +31,7 @@ def load_csv_sets(
     sets: Mapping[str, str],
     headers: Mapping[str, str] | None = None,
     output: str | None = None,
+    max_layouts: int = 1000,
 ) -> Loaded:
     """Load named sets of CSV files as one typed table in ``<output>/<table>``.
 
@@ -43,22 +44,12 @@ def load_csv_sets(
     if strays := sorted(set((headers or {}).values()) - set(TABLES[table])):
         raise ValueError(f"{table} has no columns {strays}")
     output = output or scratch_folder(spark, "mapped-load")
-    parts, misfits = [], set()
+    parts, unfit = [], set()
     for name, path in sets.items():
-        layouts = find_layouts(spark, path)
+        layouts = find_layouts(spark, path, max_layouts)
         parts.append(read_layouts(spark, layouts, table, headers).withColumn("source", F.lit(name)))
-        misfits |= {(name, *one) for layout in layouts for one in _misfits(layout, table, headers)}
+        unfit |= {(name, *one) for each in layouts for one in misfits(each.headers, table, headers)}
     return Loaded(
         store(reduce(DataFrame.union, parts), f"{output}/{table}"),
-        store(literal_table(spark, sorted(misfits), _MISFIT), f"{output}/misfits"),
+        store(literal_table(spark, sorted(unfit), _MISFIT), f"{output}/misfits"),
     )
-
-
-def _misfits(
-    layout: CsvLayout, table: str, headers: Mapping[str, str] | None
-) -> list[tuple[str, str]]:
-    columns = match_headers(layout.headers, table, headers)
-    return [
-        *((header, "unmapped") for header, name in zip(layout.headers, columns) if name is None),
-        *((name, "absent") for name in TABLES[table] if name not in columns),
-    ]

@@ -1,13 +1,14 @@
 """Whole tables exported as CSV by the student information system.
 
 This is the direct route for files that are expected to be sound: any bad line stops the read.
-Deliveries that may hold bad lines go through :mod:`rollbook.sources.deliveries` instead.
+Deliveries that may hold bad lines go through :mod:`rollbook.ingest.population` instead.
 """
 
 from __future__ import annotations
 
 import csv
 import re
+import warnings
 from collections.abc import Mapping, Sequence
 from functools import reduce
 from typing import NamedTuple
@@ -17,8 +18,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rollbook.functions.csv_text import BYTE_ORDER_MARK, clean_value
+from rollbook.sources.first_lines import first_lines
 from rollbook.sources.records import SchemaError
 from rollbook.sources.schemas import TABLES, ddl, key_of
+from rollbook.sources.scratch import temporary_steps
 
 # Header names in use that differ from a column's by more than case and underscores.
 HEADER_NAMES = {
@@ -40,16 +43,20 @@ HEADER_NAMES = {
     "EmployeeLName": "instructor_last_name",
 }
 
-_MAX_LAYOUTS = 1000
 _GLOB_SIGNS = re.compile(r"[][{}*?\\]")
 
 
+class LayoutWarning(UserWarning):
+    """A file or one of its columns has no place in the tables, or a column is missing from it."""
+
+
 class CsvLayout(NamedTuple):
-    """The files that start with the same header line."""
+    """The files that start with the same header line: those at ``paths`` but the ``excluded``."""
 
     headers: list[str]
     line_end: str
-    files: list[str]
+    paths: list[str]
+    excluded: list[str]
 
 
 def read_csv_table(
@@ -58,36 +65,39 @@ def read_csv_table(
     table: str,
     headers: Mapping[str, str] | None = None,
     multi_line: bool = True,
+    max_layouts: int = 1000,
 ) -> DataFrame:
     """Read CSV files as the named table, each by its own header; see :func:`conform_table`.
 
     Quoted line breaks are data, which makes each file one task. If there are none,
-    ``multi_line=False`` lets many tasks share a large file.
+    ``multi_line=False`` lets many tasks share a large file. Beyond their headers, the files are
+    read once.
     """
-    return read_layouts(spark, find_layouts(spark, path), table, headers, multi_line)
-
-
-def find_layouts(spark: SparkSession, path: str) -> list[CsvLayout]:
-    """Group the files at a path by their first lines, which the executors read."""
-    lines = spark.read.text(path, lineSep="\n").where("_metadata.file_block_start = 0")
-    groups = (
-        lines.select("_metadata.file_path", "value", F.monotonically_increasing_id().alias("place"))
-        .groupBy("file_path")
-        .agg(F.min_by("value", "place").alias("line"))
-        .groupBy("line")
-        .agg(F.collect_list("file_path"))
-        .take(_MAX_LAYOUTS + 1)
-    )
-    if len(groups) > _MAX_LAYOUTS:
-        raise SchemaError(f"the files at {path} have over {_MAX_LAYOUTS} different headers")
-    return [
-        CsvLayout(
-            next(csv.reader([line])),
-            "\r\n" if line.endswith("\r") else "\n",
-            [_GLOB_SIGNS.sub(r"\\\g<0>", unquote(file)) for file in sorted(files)],
-        )
-        for line, files in sorted(groups)
-    ]
+    return read_layouts(spark, find_layouts(spark, path, max_layouts), table, headers, multi_line)
+
+
+def find_layouts(spark: SparkSession, path: str, max_layouts: int = 1000) -> list[CsvLayout]:
+    """Group the files at a path by their first lines, the commonest layout first.
+
+    That layout is described by the path itself, so only the files that depart from it are listed.
+    Over ``max_layouts`` different first lines are taken to mean that the files have no headers.
+    """
+    with temporary_steps():
+        heads = first_lines(spark, path)
+        counted = heads.groupBy("line").count().orderBy(F.desc("count"), "line")
+        lines = [line for line, _ in counted.take(max_layouts + 1)]
+        if len(lines) > max_layouts:
+            raise SchemaError(f"the files at {path} have over {max_layouts} different headers")
+        departing = heads.where(F.col("line").isin(lines[1:])).collect() if lines[1:] else []
+
+    def layout(line: str) -> CsvLayout:
+        header = next(csv.reader([line])) or [""], "\r\n" if line.endswith("\r") else "\n"
+        if line == lines[0]:
+            return CsvLayout(*header, [path], sorted(head.file for head in departing))
+        files = sorted(unquote(head.file) for head in departing if head.line == line)
+        return CsvLayout(*header, [_GLOB_SIGNS.sub(r"\\\g<0>", file) for file in files], [])
+
+    return list(map(layout, lines))
 
 
 def read_layouts(
@@ -100,9 +110,10 @@ def read_layouts(
     """Read the files of some layouts as one table."""
     parts = [spark.createDataFrame([], ddl(TABLES[table])).limit(0)] if not layouts else []
     for layout in layouts:
+        fields = {f"field_{place}": "string" for place in range(len(layout.headers))}
         rows = spark.read.csv(
-            layout.files,
-            schema=ddl({f"field_{place}": "string" for place in range(len(layout.headers))}),
+            layout.paths,
+            schema=ddl(fields),
             header=True,
             escape='"',
             charToEscapeQuoteEscaping='"',
@@ -111,7 +122,9 @@ def read_layouts(
             lineSep=layout.line_end,
             mode="FAILFAST",
         )
-        parts.append(conform_table(rows.toDF(*layout.headers), table, headers))
+        if layout.excluded:
+            rows = rows.where(~F.col("_metadata.file_path").isin(layout.excluded))
+        parts.append(conform_table(rows.select(*fields).toDF(*layout.headers), table, headers))
     return reduce(DataFrame.union, parts)
 
 
@@ -133,14 +146,30 @@ def match_headers(
     return columns
 
 
+def misfits(
+    found: Sequence[str], table: str, headers: Mapping[str, str] | None = None
+) -> list[tuple[str, str]]:
+    """List each header that is ``unmapped``, and each column of the table that is ``absent``."""
+    columns = match_headers(found, table, headers)
+    return [
+        *((header, "unmapped") for header, name in zip(found, columns) if name is None),
+        *((name, "absent") for name in TABLES[table] if name not in columns),
+    ]
+
+
 def conform_table(
     rows: DataFrame, table: str, headers: Mapping[str, str] | None = None
 ) -> DataFrame:
     """Give rows the table's columns and types, by the rules of :func:`match_headers`.
 
     Text loses its padding, and is null if empty or the word ``NULL``. An unknown column is dropped,
-    and one that is absent becomes a typed null. A value unfit for its type fails the job.
+    and one that is absent becomes a typed null; either raises a :class:`LayoutWarning`. A value
+    unfit for its type fails the job.
     """
+    for column, problem in misfits(rows.columns, table, headers):
+        outcome = "dropped" if problem == "unmapped" else "null"
+        message = f"{table}: column {column!r} is {problem}, and so {outcome}"
+        warnings.warn(message, LayoutWarning, stacklevel=2)
     found = {
         name: clean_value(rows[place]) if kind == "string" else rows[place]
         for place, (name, (_, kind)) in enumerate(

@@ -6,7 +6,10 @@ All names and all the deliberately broken text here are made up for the tests.
 from __future__ import annotations
 
 import csv
+import gzip
 import random
+import warnings
+import zlib
 from datetime import date
 from pathlib import Path
 from types import SimpleNamespace
@@ -15,9 +18,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from rollbook.session import MAX_GROUP_ROWS
-from rollbook.sources.csv_tables import conform_table, read_csv_table
+from rollbook.sources.csv_tables import LayoutWarning, conform_table, find_layouts, read_csv_table
 from rollbook.sources.deliveries import FILE_FIELDS, check_lines, read_delivery_files
-from rollbook.sources.folders import Manifest
+from rollbook.sources.exports import export
+from rollbook.sources.folders import Folder, Manifest
 from rollbook.sources.formats import CSV, FORMATS
 from rollbook.sources.literals import literal_table
 from rollbook.sources.records import Records, SchemaError
@@ -240,6 +244,91 @@ def test_each_file_is_read_by_its_own_header(spark, tmp_path):
     ]
 
 
+def bytes_scanned(query) -> int:
+    """Run a query without shuffles, and add up the sizes of the files that its scans opened."""
+    query.collect()
+    scans = query._jdf.queryExecution().executedPlan().collectLeaves()
+    return sum(scans.apply(n).metrics().apply("filesSize").value() for n in range(scans.size()))
+
+
+def building_lines(first: int, count: int) -> bytes:
+    return "".join(f"{n},B{n * 7919 % 10007}\n" for n in range(first, first + count)).encode()
+
+
+def test_headers_are_found_without_reading_the_data(spark, tmp_path):
+    # Each archive is cut off on purpose, so reading one to its end fails.
+    whole = gzip.compress(b"BuildingID,Building\n" + building_lines(0, 100_000))
+    for number in range(40):
+        (tmp_path / f"{number}.csv.gz").write_bytes(whole[: len(whole) // 4])
+
+    layouts = find_layouts(spark, str(tmp_path))
+
+    assert layouts == [(["BuildingID", "Building"], "\n", [str(tmp_path)], [])]
+
+
+@pytest.mark.parametrize("departing", [0, 2])
+def test_many_files_are_scanned_once_and_only_departing_ones_listed(spark, tmp_path, departing):
+    for number in range(200):
+        content = b"BuildingID,Building\n" + building_lines(50 * number, 50)
+        (tmp_path / f"{number}.csv").write_bytes(b"\xef\xbb\xbf" * (number % 2) + content)
+    for number in range(departing):
+        (tmp_path / f"odd {number}.csv").write_text(f"Building,BuildingID\nX,-{number + 1}\n")
+
+    usual, *others = find_layouts(spark, str(tmp_path))
+    rows = read_csv_table(spark, str(tmp_path), "buildings")
+
+    assert usual.paths == [str(tmp_path)] and len(usual.excluded) == departing
+    assert sum(len(layout.paths) for layout in others) == departing
+    assert bytes_scanned(rows) == sum(file.stat().st_size for file in tmp_path.iterdir())
+    assert values(rows, "building_id") == [(n,) for n in range(-departing, 10_000)]
+
+
+def test_files_that_only_spark_can_open_are_still_read_by_their_headers(spark, tmp_path):
+    (tmp_path / "a.csv.deflate").write_bytes(zlib.compress(b"Building,BuildingID\nWEST,1\n"))
+    (tmp_path / "b.csv").write_bytes(b"BuildingID,Building\n2,EAST\n")
+    (tmp_path / "empty.csv").touch()
+
+    assert values(read_csv_table(spark, str(tmp_path), "buildings")) == [(1, "WEST"), (2, "EAST")]
+
+
+def test_files_without_headers_are_refused_at_a_limit_that_can_be_set(spark, tmp_path):
+    for number in range(3):
+        (tmp_path / f"{number}.csv").write_bytes(building_lines(number, 2))
+
+    with pytest.raises(SchemaError, match="over 2 different headers"):
+        read_csv_table(spark, str(tmp_path), "buildings", max_layouts=2)
+
+
+def test_a_dropped_or_absent_column_is_warned_of(spark, tmp_path):
+    (tmp_path / "rooms.csv").write_text("RoomID,BuildingID,Label\n1,2,214B\n")
+
+    with pytest.warns(LayoutWarning) as caught:
+        assert values(read_csv_table(spark, str(tmp_path), "rooms")) == [(1, 2, None)]
+    with warnings.catch_warnings(action="error", category=LayoutWarning):
+        read_csv_table(spark, str(tmp_path), "rooms", {"Label": "room"})
+
+    assert [str(warning.message) for warning in caught if warning.category is LayoutWarning] == [
+        "rooms: column 'Label' is unmapped, and so dropped",
+        "rooms: column 'room' is absent, and so null",
+    ]
+
+
+def test_an_export_that_fails_between_its_renames_leaves_the_earlier_one(spark, output):
+    export(pairs(spark, ("a", 1)), output, CSV)
+    rename = Folder.rename
+
+    def stop_at_the_draft(folder: Folder, old: str, new: str) -> None:
+        if folder.path.endswith(output) and old.startswith("_draft"):
+            raise InterruptedError("stopped by the test")
+        rename(folder, old, new)
+
+    with pytest.MonkeyPatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(Folder, "rename", stop_at_the_draft)
+        export(pairs(spark, ("b", 2)), output, CSV)
+
+    assert values(spark.read.csv(f"{output}/current", header=True)) == [("a", "1")]
+
+
 def test_a_file_without_line_breaks_can_be_shared_by_tasks(session_with, tmp_path):
     spark, path = session_with({"spark.sql.files.maxPartitionBytes": 500}), tmp_path / "big.csv"
     lines = ["Building,BuildingID", *(f"B{n},{n}" for n in range(300))]
