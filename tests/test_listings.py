@@ -152,3 +152,30 @@ def test_a_typed_year_is_compared_as_a_number(spark, records):
 def test_a_year_that_is_no_integer_is_refused(spark, records, year):
     with pytest.raises(ValueError, match="not an integer"):
         listings.entries_of_year(spark, records, year=year)
+
+
+def test_the_directory_renames_its_columns_and_shows_no_card(spark, college):
+    college.student(1, first_name="Ada", middle_name="Q", last_name="Roe", campus_id="C-1")
+    college.student(2, first_name=" bo ", last_name=None, student_level=None, campus_id="C-2")
+    college.student(3, first_name="Ada", last_name="Roe", student_level="Graduate")
+
+    directory = listings.student_directory(spark, college.save())
+
+    assert directory.columns == ["student_id", "family_name", "given_name", "level"]
+    assert values(directory) == [
+        (1, "Roe", "Ada", "Undergraduate"),
+        (2, None, " bo ", None),
+        (3, "Roe", "Ada", "Graduate"),
+    ]
+    assert "campus_id" not in directory._jdf.queryExecution().executedPlan().toString()
+
+
+def test_an_overall_gpa_is_unweighted_and_skips_grades_without_points(spark, college):
+    college.take(1, FALL_23, "A", credits=1)
+    college.take(1, SPRING_23, "F", "C+", "B+", "W", credits=6)
+    college.take(2, FALL_24, "In Progress")
+    college.student(3)
+
+    gpas = listings.overall_gpas(spark, college.save())
+
+    assert values(gpas, "student_id", "gpa") == [(1, 2.5), (2, None)]
