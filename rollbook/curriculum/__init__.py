@@ -1,5 +1,6 @@
 """How courses relate through the students who take them: timetables and study paths."""
 
+from rollbook.curriculum.cancellations import cancellation_impact
 from rollbook.curriculum.meetings import room_utilization, timetable_clashes
 from rollbook.curriculum.pathways import (
     course_sequence_outcomes,
@@ -20,6 +21,7 @@ __all__ = [
     "exam_slots",
     "timetable_clashes",
     "room_utilization",
+    "cancellation_impact",
     "course_sequence_outcomes",
     "gateway_course_rank",
     "similar_students",

@@ -1,29 +1,34 @@
 """The weekly timetable: how rooms are used, and what is booked twice at once.
 
-A meeting counts if it has a weekday and lasts a positive time within that day; it ends just before
-its ``end_minute``. Meetings that are entered twice count once.
+:mod:`rollbook.plans.timetable` says which meetings count.
 """
 
 from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from rollbook.functions.numbers import percent, zero_if_null
 from rollbook.operators.joins import join_null_safe
 from rollbook.operators.latest import latest_rows
 from rollbook.operators.pairs import pair_up
-from rollbook.plans.dimensions import with_matching
+from rollbook.plans.dimensions import join_seats
 from rollbook.plans.seats import SEAT
 from rollbook.plans.semesters import before
+from rollbook.plans.timetable import (
+    DATES,
+    TIME,
+    dated_meetings,
+    held_meetings,
+    overlap_in_period,
+    periods,
+    share_a_date,
+)
 from rollbook.sources.records import Records, Source, open_records
 from rollbook.sources.scratch import materialize
 
-_TIME = ("weekday", "start_minute", "end_minute")
-_MINUTES_PER_DAY = 1440
-_PERIOD_MINUTES = 120
 _USE = ("meeting_count", "busy_minutes", "taken", "offered", "overfull_count")
 
 
@@ -71,16 +76,10 @@ def timetable_clashes(spark: SparkSession, source: Source) -> DataFrame:
     terms are set against each other.
     """
     bookings = materialize(_bookings(open_records(spark, source)))
-    later_start = F.greatest("start_minute_a", "start_minute_b")
-    collide = (
-        (F.col("offering_id_a") < F.col("offering_id_b"))
-        & (later_start < F.least("end_minute_a", "end_minute_b"))
-        & (F.greatest("start_date_a", "start_date_b") <= F.least("end_date_a", "end_date_b"))
-        & (_period_of(later_start) == F.col("period"))
-    )
+    in_order = F.col("offering_id_a") < F.col("offering_id_b")
     return (
         pair_up(bookings, bookings, ["kind", "holder", "season", "weekday", "period"])
-        .where(collide)
+        .where(in_order & overlap_in_period() & share_a_date())
         .withColumnsRenamed({"offering_id_a": "offering_id", "offering_id_b": "other_offering_id"})
         .select("offering_id", "other_offering_id", "kind", "holder")
         .distinct()
@@ -93,15 +92,6 @@ def timetable_clashes(spark: SparkSession, source: Source) -> DataFrame:
     )
 
 
-def _held_meetings(records: Records) -> DataFrame:
-    """The meetings that count, with their offering and term."""
-    start, end = F.col("start_minute"), F.col("end_minute")
-    is_timed = F.col("weekday").between(1, 7) & (start >= 0) & (start < end)
-    meetings = records["meetings"].where(is_timed & (end <= _MINUTES_PER_DAY))
-    distinct = meetings.select("offering_id", "room_id", *_TIME).distinct()
-    return with_matching(distinct, records, "term")
-
-
 def _room_terms(records: Records, rooms: DataFrame) -> DataFrame:
     """Total each room's use per term; ``taken`` and ``offered`` are minutes times seats."""
     headcounts = records["enrollments"].groupBy("offering_id")
@@ -113,7 +103,7 @@ def _room_terms(records: Records, rooms: DataFrame) -> DataFrame:
     earlier = before(Window.partitionBy(*place, "weekday").orderBy("start_minute"))
     free_from = F.greatest("start_minute", F.max("end_minute").over(earlier))
     return (
-        _held_meetings(records)
+        held_meetings(records)
         .join(rooms, "room_id")
         .join(headcounts, "offering_id", "left")
         .groupBy(*place, "weekday", "start_minute")
@@ -133,36 +123,17 @@ def _room_terms(records: Records, rooms: DataFrame) -> DataFrame:
 def _bookings(records: Records) -> DataFrame:
     """List each room's, instructor's and student's meetings, once per period that they touch."""
     meetings = materialize(
-        _held_meetings(records)
-        .join(_seasons(records), "term_id")
-        .select("offering_id", "room_id", "employee_id", "season", "start_date", "end_date", *_TIME)
+        dated_meetings(records).select("offering_id", "room_id", "employee_id", *DATES, *TIME)
     )
     times = meetings.drop("room_id", "employee_id")
     seats = records["enrollments"].select(*SEAT).distinct()
     holders = {
         "room_id": meetings,
         "employee_id": meetings,
-        "student_id": times.distinct().join(seats, "offering_id"),
+        "student_id": join_seats(seats, times.distinct(), ["offering_id"], records),
     }
     booked = (
         rows.select(F.lit(kind).alias("kind"), F.col(kind).alias("holder"), *times.columns)
         for kind, rows in holders.items()
     )
-    periods = F.sequence(_period_of(F.col("start_minute")), _period_of(F.col("end_minute") - 1))
-    booked = reduce(DataFrame.union, booked).dropna(subset="holder")
-    return booked.withColumn("period", F.explode(periods))
-
-
-def _seasons(records: Records) -> DataFrame:
-    """Number the stretches of overlapping terms. The window is over the calendar alone."""
-    in_order = Window.orderBy("start_date", "term_id")
-    return (
-        records["terms"]
-        .where("start_date <= end_date")
-        .withColumn("opens", F.col("start_date") > F.max("end_date").over(before(in_order)))
-        .select("term_id", F.count_if("opens").over(in_order).alias("season"))
-    )
-
-
-def _period_of(minute: Column) -> Column:
-    return F.floor(minute / _PERIOD_MINUTES)
+    return reduce(DataFrame.union, booked).dropna(subset="holder").withColumn("period", periods())

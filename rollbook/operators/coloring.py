@@ -6,7 +6,8 @@ a fixed hash decides among equals. The k-th in line behind it takes its own k-th
 a large group sorts itself out in one pass. A node that has a free color below its own moves down.
 
 The work is done on the memberships, with the colors in use as bit sets, so the conflicting pairs
-are never listed. The result depends only on the memberships.
+are never listed. Once few nodes move, a pass looks only at those that a move can have unsettled,
+and at their groups. The result depends only on the memberships.
 """
 
 from __future__ import annotations
@@ -18,10 +19,13 @@ from pyspark.sql import functions as F
 
 from rollbook.functions.numbers import bitset_bit, bitset_word, zero_if_null
 from rollbook.operators.repeated_join import RepeatedJoin
-from rollbook.sources.scratch import materialize, materialize_measured, release
+from rollbook.sources.scratch import materialize, materialize_measured, release, temporary_steps
 
 _GROUP = ["part", "group"]
 
+# Above this share of moving nodes, finding the unsettled ones costs more than it saves.
+_FEW_MOVES = 0.02
+
 
 def first_fit_colors(members: DataFrame) -> DataFrame:
     """Give each ``node`` a ``color`` from 1, the lowest that no node sharing a group with it has.
@@ -31,20 +35,40 @@ def first_fit_colors(members: DataFrame) -> DataFrame:
     that still move, the one with the least hash never loses and so only moves down.
     """
     state = members.select("node").distinct().withColumns({"color": F.lit(1), "since": F.lit(0)})
-    state = materialize(state)
-    with RepeatedJoin(members, "node") as memberships:
+    state, moving = materialize(state), 1.0
+    members = members.withColumn("cell", F.xxhash64(*_GROUP))
+    with RepeatedJoin(members, "node") as by_node, RepeatedJoin(members, "cell") as by_group:
         for step in count(1):
             previous = state
-            state, measured = materialize_measured(
-                _repaired(memberships.join(previous), step), last_move=F.max("since")
-            )
+            with temporary_steps() as steps:
+                if moving > _FEW_MOVES:
+                    repaired = _repaired(by_node.join(previous), step)
+                else:
+                    repaired = _repaired_near_moves(previous, by_node, by_group, step)
+                has_moved = (F.col("since") == step).cast("int")
+                state, measured = materialize_measured(repaired, moving=F.avg(has_moved))
+                steps.pop()
             release(previous)
-            if measured["last_move"] != step:
+            if not (moving := measured["moving"]):
                 return state.select("node", "color")
 
 
+def _repaired_near_moves(
+    state: DataFrame, by_node: RepeatedJoin, by_group: RepeatedJoin, step: int
+) -> DataFrame:
+    """Repair the nodes that just moved, and their neighbors above a color that one of them left."""
+    has_moved = F.col("since") == step - 1
+    left = by_node.join(state.where(has_moved)).groupBy("cell").agg(F.min("last").alias("left"))
+    around = by_group.join(materialize(left)).join(state, "node")
+    unsettled = around.where(has_moved | (F.col("color") > F.col("left"))).select("node").distinct()
+    unsettled = materialize(unsettled)
+    watched = materialize(by_node.join(unsettled).select("cell").distinct())
+    repaired = _repaired(by_group.join(watched).join(state, "node"), step)
+    return repaired.join(unsettled, "node", "semi").union(state.join(unsettled, "node", "anti"))
+
+
 def _repaired(placed: DataFrame, step: int) -> DataFrame:
-    """Return each node's next ``color``, and ``since`` which step it has had it."""
+    """Return each node's next ``color``, ``since`` which step it has had it, and its ``last``."""
     # Each window's keys begin with the next one's, so one shuffle and one sort serve all three.
     in_line = Window.partitionBy(*_GROUP, "word", "color").orderBy("since", F.xxhash64("node"))
     same_word, group = Window.partitionBy(*_GROUP, "word"), Window.partitionBy(*_GROUP)
@@ -74,4 +98,4 @@ def _repaired(placed: DataFrame, step: int) -> DataFrame:
     choice = F.element_at(free, F.greatest(behind, F.lit(1)))
     chosen = views.withColumn("next", F.least(choice, F.when(behind == 0, F.col("color"))))
     since = F.when(F.col("next") == F.col("color"), F.col("since")).otherwise(step)
-    return chosen.select("node", F.col("next").alias("color"), since.alias("since"))
+    return chosen.select("node", "next", since, "color").toDF("node", "color", "since", "last")

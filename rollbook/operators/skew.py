@@ -54,16 +54,21 @@ def is_among(group: Column, values: Sequence) -> Column | None:
 
 
 def join_salted(
-    rows: DataFrame, lookup: DataFrame, key: str, crowded: Column, salt: Column, how: str = "inner"
+    rows: DataFrame,
+    lookup: DataFrame,
+    keys: Sequence[str],
+    crowded: Column,
+    salt: Column,
+    how: str = "inner",
 ) -> DataFrame:
-    """Join a lookup with one row per key, dealing the rows of ``crowded`` keys out by ``salt``.
+    """Join a lookup with few rows per key, dealing the rows of ``crowded`` keys out by ``salt``.
 
     Both sides are read once. Each crowded row of the lookup goes to every shuffle partition.
     """
     shares = F.when(crowded, SHUFFLE_PARTITIONS.get(rows.sparkSession)).otherwise(1)
     dealt = rows.withColumn(_SHARE, F.pmod(salt, shares).cast("int"))
     copied = lookup.withColumn(_SHARE, F.explode(F.sequence(F.lit(0), shares - 1)))
-    return dealt.join(copied, [key, _SHARE], how).drop(_SHARE)
+    return dealt.join(copied, [*keys, _SHARE], how).drop(_SHARE)
 
 
 def join_around_crowds(

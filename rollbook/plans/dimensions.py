@@ -21,7 +21,7 @@ column pruning applied to the result are pushed into the branches by the optimiz
 from __future__ import annotations
 
 import operator
-from collections.abc import Iterable, Mapping
+from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass, field
 from functools import lru_cache, reduce
 
@@ -31,6 +31,7 @@ from pyspark.sql import functions as F
 
 from rollbook.operators.joins import can_broadcast, is_partitioned_by
 from rollbook.operators.skew import crowded_values, is_among, join_around_crowds, join_salted
+from rollbook.plans.seats import SEAT
 from rollbook.sources.records import Records
 
 
@@ -91,7 +92,7 @@ def enrollment_rows(records: Records, *dimensions: str, how: str = "inner") -> D
         if key is None:
             rows = star.join_each(rows, name)
         elif key in salted:
-            rows = join_salted(rows, star.branch(name), key, crowds[key], F.col(_SALT), how)
+            rows = join_salted(rows, star.branch(name), [key], crowds[key], F.col(_SALT), how)
         else:
             rows = join_around_crowds(rows, star.branch(name), key, crowds[key], how)
     return rows.drop(_SALT) if salted else rows
@@ -103,7 +104,10 @@ def offering_rows(records: Records, *dimensions: str) -> DataFrame:
 
 
 def with_matching(rows: DataFrame, records: Records, *dimensions: str) -> DataFrame:
-    """Inner-join rows that were already reduced, such as distinct entries or totals per student."""
+    """Inner-join rows other than the stored enrollments, such as a feed, seats or totals.
+
+    Rows that still name a student and an offering are joined as by :func:`join_seats`.
+    """
     return _Star(records, dimensions, "inner").join_children(rows, None)
 
 
@@ -112,6 +116,19 @@ def with_optional(rows: DataFrame, records: Records, *dimensions: str) -> DataFr
     return _Star(records, dimensions, "left").join_children(rows, None)
 
 
+def join_seats(
+    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], records: Records, how: str = "inner"
+) -> DataFrame:
+    """Join rows of seats or entries to a lookup, whose first key is the student or the offering.
+
+    Unless the lookup can be broadcast, the values that crowd the enrollments are salted.
+    """
+    crowded = None if can_broadcast(lookup) else crowded_in(records, keys[0], how)
+    if crowded is None:
+        return rows.join(lookup, list(keys), how)
+    return join_salted(rows, lookup, keys, crowded, F.xxhash64(*rows.columns), how)
+
+
 def matches(*dimensions: str) -> Column:
     """Whether a left-joined row found all the given dimensions; never null."""
     return reduce(operator.and_, (F.col(f"has_{name}").isNotNull() for name in dimensions))
@@ -126,7 +143,7 @@ def crowded_in(records: Records, key: str, how: str) -> Column | None:
 @lru_cache(maxsize=4)
 def _crowded_values(records: Records) -> dict[str, list]:
     """Size all foreign keys of the enrollments together, once per bundle."""
-    keys = records["enrollments"].select(_FOREIGN_KEYS)
+    keys = records.optional("enrollments").select(_FOREIGN_KEYS)
     return dict(zip(_FOREIGN_KEYS, crowded_values(keys, [F.col(key) for key in _FOREIGN_KEYS])))
 
 
@@ -167,10 +184,13 @@ class _Star:
 
     def join_children(self, rows: DataFrame, parent: str | None) -> DataFrame:
         for name in self.children(parent):
+            key = _DIMENSIONS[name].key
             if self.is_small(name):
                 rows = self.join_each(rows, name)
+            elif set(SEAT) <= set(rows.columns):
+                rows = join_seats(rows, self.branch(name), [key], self._records, self._how)
             else:
-                rows = rows.join(self.branch(name), _DIMENSIONS[name].key, self._how)
+                rows = rows.join(self.branch(name), key, self._how)
         return rows
 
     def _members(self, root: str) -> list[str]:

@@ -1,5 +1,6 @@
 """The academic rules that the jobs share."""
 
+from datetime import date
 from typing import NamedTuple
 
 PASS_MARK = 2.0
@@ -9,6 +10,9 @@ GRADUATION_CREDITS = 120
 BREAK_EVEN_STUDENTS = 10
 GRADE_DEADLINE_DAYS = 14
 
+# The day whose requirements bind a student who has no declaration on record.
+AUDIT_DATE = date(2024, 11, 20)
+
 IN_PROGRESS_GRADE_ID = 9
 IN_PROGRESS_LABEL = "In Progress"
 

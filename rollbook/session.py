@@ -48,3 +48,13 @@ def build_session(
     if master:
         builder = builder.master(master)
     return builder.config(map={**RECOMMENDED_SETTINGS, **(settings or {})}).getOrCreate()
+
+
+def session_like(spark: SparkSession, settings: Mapping[str, str]) -> SparkSession:
+    """Return a separate session with the settings of ``spark`` and some more."""
+    session = spark.newSession()
+    inherited = session.conf.getAll
+    for key, value in {**spark.conf.getAll, **settings}.items():
+        if inherited.get(key) != value:
+            session.conf.set(key, value)
+    return session

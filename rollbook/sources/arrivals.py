@@ -18,10 +18,9 @@ _MIN_FILES_PER_BATCH = 4
 
 @dataclass(frozen=True)
 class Arrivals:
-    """A named lot of Parquet files in a folder, and how many of them make a batch."""
+    """A named lot of Parquet files, and how many of them make a batch."""
 
     name: str
-    folder: str
     files: list[str]
     files_per_batch: int
 
@@ -51,7 +50,7 @@ def replay(rows: DataFrame, workspace: str) -> list[Arrivals]:
     def lot(name: str) -> Arrivals:
         files = [home / f"{name}/{file}" for file in sorted(home.names(name))]
         files_per_batch = min(math.ceil(len(files) / batches), FILES_PER_BATCH.get(spark))
-        return Arrivals(f"backfill-{name}", home / name, files, max(files_per_batch, 1))
+        return Arrivals(f"backfill-{name}", files, max(files_per_batch, 1))
 
     if not names:
         add_lot(rows, rows.count())
@@ -63,6 +62,11 @@ def replay(rows: DataFrame, workspace: str) -> list[Arrivals]:
     return [lot(name) for name in names]
 
 
+def arrivals_pattern(workspace: str) -> str:
+    """A glob that matches the finished lots of a workspace, present and future."""
+    return f"{workspace}/arrivals/[0-9]*"
+
+
 def _gained(rows: DataFrame, replayed: DataFrame, workspace: str) -> tuple[DataFrame, int]:
     signed = rows.withColumn("gain", F.lit(1)).union(replayed.withColumn("gain", F.lit(-1)))
     changes, measured = materialize_measured(

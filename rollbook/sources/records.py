@@ -8,8 +8,8 @@ from functools import cache
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
+from rollbook.sources.literals import literal_table
 from rollbook.sources.schemas import TABLES, ddl
 
 _NOT_FOUND = ("PATH_NOT_FOUND", "TABLE_OR_VIEW_NOT_FOUND")
@@ -35,8 +35,7 @@ class Records:
         except (AnalysisException, SchemaError) as error:
             if isinstance(error, AnalysisException) and error.getCondition() not in _NOT_FOUND:
                 raise
-        nulls = (F.lit(None).cast(kind).alias(name) for name, kind in TABLES[table].items())
-        return self["students"].select(*nulls).limit(0)
+        return literal_table(SparkSession.active(), [], TABLES[table]).limit(0)
 
     def replacing(self, **frames: DataFrame) -> Records:
         """Return the same records with some tables swapped for the given DataFrames."""
@@ -46,7 +45,7 @@ class Records:
     def from_folder(cls, spark: SparkSession, folder: str | os.PathLike) -> Records:
         """Read ``<folder>/<table>.parquet``, a file or a folder, with the declared schema."""
         return cls(
-            lambda table: spark.read.schema(ddl(TABLES[table])).parquet(_path(folder, table))
+            lambda table: spark.read.schema(ddl(TABLES[table])).parquet(table_path(folder, table))
         )
 
     @classmethod
@@ -99,8 +98,9 @@ def check_tables(spark: SparkSession, source: Source, tables: Iterable[str]) ->
 def _as_stored(spark: SparkSession, source: Source, table: str) -> DataFrame:
     if isinstance(source, Records):
         return source[table]
-    return spark.read.parquet(_path(source, table))
+    return spark.read.parquet(table_path(source, table))
 
 
-def _path(folder: str | os.PathLike, table: str) -> str:
+def table_path(folder: str | os.PathLike, table: str) -> str:
+    """Name the file or folder that holds a table of a source folder."""
     return f"{os.fspath(folder)}/{table}.parquet"

@@ -9,14 +9,14 @@ from pyspark.sql import functions as F
 
 from rollbook.functions.grading import is_finished, is_pass
 from rollbook.operators.latest import latest_rows
-from rollbook.plans.dimensions import enrollment_rows, with_matching, with_optional
+from rollbook.plans.dimensions import enrollment_rows, join_seats, offering_rows, with_optional
+from rollbook.plans.requirements import applies, requirement_options, with_catalog_dates
 from rollbook.plans.seats import SEAT, current_entries
 from rollbook.plans.semesters import SEMESTER, so_far
-from rollbook.sources.records import Records, Source, open_records
+from rollbook.policy import AUDIT_DATE
+from rollbook.sources.records import Source, open_records
 from rollbook.sources.scratch import materialize
 
-AUDIT_DATE = date(2024, 11, 20)
-
 _DUTY = ["student_id", "requirement_id"]
 _VERSION = ["program_id", "requirement_id", "valid_from", "valid_to"]
 
@@ -30,23 +30,23 @@ def degree_audit(spark: SparkSession, source: Source, *, today: date = AUDIT_DAT
     taken towards it, and ``in_progress`` tells whether one of them is still running.
     """
     records = open_records(spark, source)
-    students = materialize(_with_catalog_dates(records, today))
-    options = records["requirement_courses"].dropna(subset="requirement_id")
-    day = F.col("catalog_date")
-    applies = day.between(F.coalesce("valid_from", day), F.coalesce("valid_to", day))
+    students = materialize(with_catalog_dates(records, today))
+    options = requirement_options(records)
 
     # A requirement lists ever more courses as the catalog grows, but has only a few versions.
     named = options.select(*_VERSION, "option_id", "requirement")
     versions = materialize(latest_rows(named, _VERSION, ["option_id"]))
-    duties = students.join(versions, "program_id").where(applies).drop("valid_from", "valid_to")
+    duties = students.join(versions, "program_id").where(applies()).drop("valid_from", "valid_to")
     duties = latest_rows(duties, [*_DUTY, "program_id", "catalog_date"], ["option_id"])
 
-    seats = with_matching(current_entries(records["enrollments"], "grade_id"), records, "course")
+    seats = current_entries(records["enrollments"], "grade_id").select(*SEAT, "grade_id")
+    seats = join_seats(with_optional(seats, records, "grade"), students, ["student_id"], records)
+    # Options are spelled out by offering, so that no course has to gather all of its seats.
+    serving = offering_rows(records, "course").select("offering_id", "course_id")
+    serving = serving.join(options.select(*_VERSION, "course_id").distinct(), "course_id")
     progress = (
-        with_optional(seats.select(*SEAT, "course_id", "grade_id"), records, "grade")
-        .join(students, "student_id")
-        .join(options.select(*_VERSION, "course_id").distinct(), ["program_id", "course_id"])
-        .where(applies)
+        join_seats(seats, materialize(serving), ["offering_id", "program_id"], records)
+        .where(applies())
         .groupBy(*_DUTY)
         .agg(
             F.count_distinct("offering_id").alias("attempts"),
@@ -125,14 +125,3 @@ def program_flows(spark: SparkSession, source: Source) -> DataFrame:
         .groupBy(*SEMESTER, "entering", "from_program_id", "program_id")
         .agg(F.count("*").alias("student_count"))
     )
-
-
-def _with_catalog_dates(records: Records, today: date) -> DataFrame:
-    major = ["student_id", "program_id"]
-    declared = records["program_history"].groupBy(*major).agg(F.max("declared_on").alias("day"))
-    return (
-        records["students"]
-        .join(records["programs"], "program_id", "left_semi")
-        .join(declared, major, "left")
-        .select(*major, F.coalesce("day", F.lit(today)).alias("catalog_date"))
-    )

@@ -5,9 +5,9 @@ Started again with the same ``output``, it continues where it stopped. Without a
 backfills from the source's own table, replayed as several batches.
 
 Entries can be a year late and none may be dropped, so there are no watermarks and state never
-expires. State therefore lives in stored tables rather than in executor memory. A batch appends its
-changes and recomputes only the keys it touches. The outcome does not depend on how the rows are
-split into batches or on the order in which they come.
+expires. It lives in Spark's state store on RocksDB, with its changes logged to the checkpoint, so a
+batch looks up only the keys that it touches. The stored tables are written and never read back. The
+outcome does not depend on how the rows are split into batches or on the order in which they come.
 """
 
 from rollbook.streaming.histories import stream_grade_changes, stream_student_deliveries

@@ -1,4 +1,4 @@
-"""Run a batch handler over arriving files."""
+"""A table's arriving files as one stream, and the running of a stateful query over it."""
 
 from __future__ import annotations
 
@@ -6,55 +6,70 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from rollbook.session import FILES_PER_BATCH
-from rollbook.sources.arrivals import replay
+from rollbook.session import FILES_PER_BATCH, session_like
+from rollbook.sources.arrivals import arrivals_pattern, replay
 from rollbook.sources.folders import Folder
 from rollbook.sources.records import Records
 from rollbook.sources.schemas import TABLES, ddl
-from rollbook.sources.scratch import temporary_steps
+from rollbook.sources.scratch import materialize, temporary_steps
 from rollbook.sources.stored import Batch
 
+_STATE_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+}
 
-def follow(
-    spark: SparkSession,
-    records: Records,
-    table: str,
-    handle: Callable[[DataFrame, Batch], None],
-    output: str,
-    inbox: str | None,
-) -> None:
-    """Pass every batch of the table's feed that has not been finished yet to ``handle``.
+# By default Spark skips a file that is a week older than the newest one that it has seen.
+_ANY_FILE_AGE = "365000d"
 
-    After a stop Spark offers the unfinished batch again, with the same rows and number. A handler
-    passes the :class:`Batch` on to each write, so that those it had completed are not repeated.
-    The backfill and the inbox are numbered separately, so the one can be followed by the other.
+
+def arriving(
+    spark: SparkSession, records: Records, table: str, output: str, inbox: str | None
+) -> DataFrame:
+    """Stream the files in ``inbox``, or without one the rows that the source's table has gained.
+
+    Backfill and inbox are two sources of one query, whichever is in use. They thus share one
+    checkpoint and one state, and either may follow the other.
+    """
+    session, batch_files = session_like(spark, _STATE_SETTINGS), FILES_PER_BATCH.get(spark)
+
+    def files(path: str, per_batch: int) -> DataFrame:
+        reader = session.readStream.schema(ddl(TABLES[table]))
+        return reader.options(maxFilesPerTrigger=per_batch, maxFileAge=_ANY_FILE_AGE).parquet(path)
+
+    backfill_files = batch_files if inbox else replay(records[table], output)[-1].files_per_batch
+    backfill = files(arrivals_pattern(output), backfill_files)
+    return backfill.union(files(inbox or f"{output}/no-inbox/*", batch_files))
+
+
+def follow(changes: DataFrame, publish: Callable[[DataFrame, Batch], None], output: str) -> None:
+    """Run a streaming query until it has caught up, and ``publish`` what each batch changes.
+
+    After a stop Spark restores the state and offers the unfinished batch again, under its number.
+    ``publish`` passes the :class:`Batch` on to each write, so that none is made twice.
     """
-    schema = ddl(TABLES[table])
-
-    def drain(feed: str, folder: str, files_per_batch: int) -> None:
-        def handle_batch(rows: DataFrame, number: int) -> None:
-            with temporary_steps():
-                handle(rows, Batch(feed, number))
-
-        query = (
-            spark.readStream.schema(schema)
-            .option("maxFilesPerTrigger", files_per_batch)
-            .parquet(folder)
-            .writeStream.foreachBatch(handle_batch)
-            .option("checkpointLocation", f"{output}/progress/{feed}")
-            .trigger(availableNow=True)
-            .start()
-        )
-        try:
-            query.awaitTermination()
-        finally:
-            query.stop()
-
-    if inbox is None:
-        for lot in replay(records[table], output):
-            drain(lot.name, lot.folder, lot.files_per_batch)
-    elif Folder(spark, inbox).has(".") and not any(Folder(spark, inbox).names()):
+
+    def publish_batch(rows: DataFrame, number: int) -> None:
+        # Computing the rows is what commits the state, so it happens once and for all of them.
+        with temporary_steps():
+            publish(materialize(rows), Batch("feed", number))
+
+    spark = changes.sparkSession
+    checkpoint = Folder(spark, f"{output}/checkpoint")
+    query = (
+        changes.writeStream.outputMode("update")
+        .foreachBatch(publish_batch)
+        .option("checkpointLocation", checkpoint.path)
+        .trigger(availableNow=True)
+        .start()
+    )
+    try:
+        query.awaitTermination()
+    finally:
+        query.stop()
+    if not any(checkpoint.names("commits")):
         # Nothing has arrived yet; an empty batch gives the job's tables their columns.
-        handle(spark.createDataFrame([], schema).limit(0), Batch("empty"))
-    else:
-        drain("inbox", inbox, FILES_PER_BATCH.get(spark))
+        publish(spark.createDataFrame([], changes.schema).limit(0), Batch("empty"))

@@ -2,18 +2,18 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from functools import partial
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rollbook.functions.grading import is_finished
-from rollbook.operators.groups import OrderedGroups
-from rollbook.operators.joins import keep_matching
 from rollbook.plans.seats import ENTRY_ORDER, SEAT
 from rollbook.sources.deliveries import accepted_rows, check_lines, rejected_lines
 from rollbook.sources.records import Source, open_records
-from rollbook.sources.scratch import materialize, scratch_folder
+from rollbook.sources.scratch import scratch_folder
 from rollbook.sources.stored import Batch, StoredTable
-from rollbook.streaming.feed import follow
+from rollbook.streaming.feed import arriving, follow
 
 _DETAILS = ("first_name", "middle_name", "last_name", "campus_id")
 
@@ -24,24 +24,23 @@ def stream_student_deliveries(
     """Keep a history of each student's names and card in ``<output>/history``.
 
     A new version starts with each delivered line that differs from the student's line before it,
-    and lasts until the delivery of the next. Rejected lines go to ``<output>/quarantine``.
+    and lasts until the delivery of the next. Rejected lines go to ``<output>/quarantine``. The
+    state is each student's accepted lines.
     """
     records = open_records(spark, source)
     output = output or scratch_folder(spark, "student-history")
     quarantine = StoredTable(spark, f"{output}/quarantine", key=["line_id"])
-    lines = StoredTable(spark, f"{output}/lines", cluster_by=["student_id", "line_id"])
     history = StoredTable(spark, f"{output}/history", key=["student_id", "version"])
 
-    def update(arrived: DataFrame, batch: Batch) -> None:
-        checked = materialize(check_lines(arrived, "students"))
-        quarantine.upsert(rejected_lines(checked).distinct(), batch)
-        accepted = accepted_rows(checked, "students")
-        lines.append(accepted.select("student_id", "line_id", "delivery_id", *_DETAILS), batch)
-        touched = materialize(lines.read(matching=accepted.select("student_id")))
+    def publish(changes: DataFrame, batch: Batch) -> None:
+        quarantine.upsert(changes.dropna(subset="rejected").select("rejected.*").distinct(), batch)
         # More lines never mean fewer versions, so these overwrite all that the students had.
-        history.upsert(_versions(touched), batch)
+        history.upsert(changes.select("student_id", F.inline("versions")), batch)
 
-    follow(spark, records, "extract_lines", update, output, inbox)
+    checked = check_lines(arriving(spark, records, "extract_lines", output, inbox), "students")
+    rejected = rejected_lines(checked).select(F.struct("*").alias("rejected"))
+    versions = _versions(accepted_rows(checked, "students"))
+    follow(versions.unionByName(rejected, allowMissingColumns=True), publish, output)
     return history.read()
 
 
@@ -51,58 +50,58 @@ def stream_grade_changes(
     """Keep a trail in ``<output>/changes`` of entries that changed a seat's finished grade.
 
     The first grade after "in progress" is not a change. Entries without a time cannot be placed.
+    The state is each seat's distinct finished entries.
     """
     records = open_records(spark, source)
     output = output or scratch_folder(spark, "grade-changes")
-    entries = StoredTable(spark, f"{output}/entries", cluster_by=[*SEAT, "enrollment_id"])
     changes = StoredTable(spark, f"{output}/changes", key=["enrollment_id"])
 
-    def update(arrived: DataFrame, batch: Batch) -> None:
-        finished = arrived.select(*SEAT, *ENTRY_ORDER, "grade_id").dropna().where(is_finished())
-        entries.append(finished.distinct(), batch)
-        touched = materialize(entries.read(matching=finished.select(*SEAT)))
-        # Nearly every seat has one grade throughout, and needs no ordering to rule out a change.
-        regraded = (
-            touched.groupBy(*SEAT)
-            .agg((F.min("grade_id") != F.max("grade_id")).alias("is_regraded"))
-            .where("is_regraded")
-        )
-        affected = keep_matching(touched, regraded.select(*SEAT)).distinct()
-        # A late entry can also show that a stored change was none.
-        same_grade = F.col("old_grade_id") == F.col("new_grade_id")
-        changes.upsert(_successions(affected, sized_by=touched), batch, remove_if=same_grade)
-
-    follow(spark, records, "enrollments", update, output, inbox)
+    arrived = arriving(spark, records, "enrollments", output, inbox)
+    finished = arrived.select(*SEAT, *ENTRY_ORDER, "grade_id").dropna().where(is_finished())
+    # A late entry can also show that a stored change was none.
+    same_grade = F.col("old_grade_id") == F.col("new_grade_id")
+    follow(_successions(finished), partial(changes.upsert, remove_if=same_grade), output)
     return changes.read()
 
 
 def _versions(lines: DataFrame) -> DataFrame:
-    details = F.struct(*_DETAILS)
+    """List all ``versions`` of each student."""
+
+    def is_change(line: Column, place: Column) -> Column:
+        return ~line["details"].eqNullSafe(F.get("lines", place - 1)["details"])
+
+    def version(line: Column, place: Column) -> Column:
+        return F.struct(
+            (place + 1).cast("long").alias("version"),
+            *(line["details"][name].alias(name) for name in _DETAILS),
+            line["delivery_id"].alias("from_delivery_id"),
+            F.get("changes", place + 1)["delivery_id"].alias("to_delivery_id"),
+        )
+
+    line = F.struct("line_id", "delivery_id", F.struct(*_DETAILS).alias("details"))
     return (
-        OrderedGroups.of(lines, ["student_id"], ["line_id"])
-        .previous(details_before=details)
-        .transform(lambda rows: rows.where(~details.eqNullSafe(F.col("details_before"))))
-        .running_sums(version=F.lit(1))
-        .following(to_delivery_id=F.col("delivery_id"))
-        .rows()
-        .withColumnRenamed("delivery_id", "from_delivery_id")
-        .select("student_id", "version", *_DETAILS, "from_delivery_id", "to_delivery_id")
+        lines.groupBy("student_id")
+        .agg(F.sort_array(F.collect_set(line)).alias("lines"))
+        .withColumn("changes", F.filter("lines", is_change))
+        .select("student_id", F.transform("changes", version).alias("versions"))
     )
 
 
-def _successions(entries: DataFrame, sized_by: DataFrame) -> DataFrame:
-    """Put each entry beside the one directly before it in its seat."""
+def _successions(entries: DataFrame) -> DataFrame:
+    """Put each entry beside the one directly before it, in the seats that have several grades."""
+    steps = F.size("entries") - 1
+    neighbors = F.arrays_zip(F.slice("entries", 1, steps), F.slice("entries", 2, steps))
     return (
-        OrderedGroups.of(entries, SEAT, ENTRY_ORDER, sized_by=sized_by)
-        .previous(previous_enrollment_id=F.col("enrollment_id"), old_grade_id=F.col("grade_id"))
-        .rows()
-        .where(F.col("previous_enrollment_id").isNotNull())
+        entries.groupBy(*SEAT)
+        .agg(F.sort_array(F.collect_set(F.struct(*ENTRY_ORDER, "grade_id"))).alias("entries"))
+        .where(F.array_min("entries.grade_id") != F.array_max("entries.grade_id"))
+        .select(*SEAT, F.inline(neighbors).alias("old", "new"))
         .select(
-            "enrollment_id",
+            "new.enrollment_id",
             *SEAT,
-            "previous_enrollment_id",
-            "old_grade_id",
-            F.col("grade_id").alias("new_grade_id"),
-            F.col("recorded_at").alias("changed_at"),
+            F.col("old.enrollment_id").alias("previous_enrollment_id"),
+            F.col("old.grade_id").alias("old_grade_id"),
+            F.col("new.grade_id").alias("new_grade_id"),
+            F.col("new.recorded_at").alias("changed_at"),
         )
     )

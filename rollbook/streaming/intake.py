@@ -4,13 +4,12 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from rollbook.operators.key_ranges import covering_ranges
 from rollbook.plans.dimensions import with_optional
 from rollbook.sources.records import Source, open_records
 from rollbook.sources.schemas import TABLES
 from rollbook.sources.scratch import scratch_folder
 from rollbook.sources.stored import Batch, StoredTable
-from rollbook.streaming.feed import follow
+from rollbook.streaming.feed import arriving, follow
 
 
 def stream_enrollment_intake(
@@ -18,19 +17,16 @@ def stream_enrollment_intake(
 ) -> DataFrame:
     """Store each entry of the feed once in ``<output>/entries``, with its course and term.
 
-    A redelivered copy is dropped however long after the original it comes.
+    A redelivered copy is dropped however long after the original it comes. The state is the ids.
     """
     records = open_records(spark, source)
     output = output or scratch_folder(spark, "intake")
-    entries = StoredTable(spark, f"{output}/entries", cluster_by=["enrollment_id"])
-
-    def take_in(arrived: DataFrame, batch: Batch) -> None:
-        new = arrived.distinct()
-        if entries.exists():
-            nearby = entries.read().where(covering_ranges(arrived, "enrollment_id"))
-            new = new.join(nearby, "enrollment_id", "left_anti")
-        described = with_optional(new, records, "offering")
+    entries = StoredTable(spark, f"{output}/entries")
+
+    def take_in(new: DataFrame, batch: Batch) -> None:
+        described = with_optional(new, records.replacing(enrollments=new), "offering")
         entries.append(described.select(*TABLES["enrollments"], "course_id", "term_id"), batch)
 
-    follow(spark, records, "enrollments", take_in, output, inbox)
+    arrived = arriving(spark, records, "enrollments", output, inbox)
+    follow(arrived.dropDuplicates(["enrollment_id"]), take_in, output)
     return entries.read()

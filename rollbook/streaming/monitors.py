@@ -2,17 +2,18 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rollbook.functions.grading import is_fail, is_graded, is_low, mean_points
+from rollbook.functions.grading import is_fail, is_graded, is_low
 from rollbook.plans.dimensions import with_matching
-from rollbook.plans.seats import ENTRY_ORDER, SEAT, current_entries, has_seat
+from rollbook.plans.seats import ENTRY_ORDER, has_seat
 from rollbook.policy import BREAK_EVEN_STUDENTS, GRADE_DEADLINE_DAYS
 from rollbook.sources.records import Source, open_records
-from rollbook.sources.scratch import materialize, scratch_folder
+from rollbook.sources.scratch import scratch_folder
 from rollbook.sources.stored import Batch, StoredTable
-from rollbook.streaming.feed import follow
+from rollbook.streaming.feed import arriving, follow
+from rollbook.streaming.headcounts import running_headcounts
 
 
 def stream_break_even_monitor(
@@ -25,24 +26,20 @@ def stream_break_even_monitor(
     """
     records = open_records(spark, source)
     output = output or scratch_folder(spark, "break-even")
-    seats = StoredTable(spark, f"{output}/seats", cluster_by=SEAT)
-    offering = ["offering_id"]
-    headcounts = StoredTable(spark, f"{output}/headcounts", key=offering, cluster_by=offering)
-
-    def update(arrived: DataFrame, batch: Batch) -> None:
-        seen = arrived.where(has_seat()).groupBy(*SEAT).agg(F.min("recorded_at").alias("moment"))
-        seen = with_matching(seen, records, "offering").select(*SEAT, "moment")
-        touched = arrived.select(*SEAT)
-        known = seats.read(matching=touched) if seats.exists() else seen.select(*SEAT).limit(0)
-        seen = seen.join(known.withColumn("added", F.lit(0)), list(SEAT), "left")
-        seen = materialize(seen.fillna({"added": 1}))
-        stored = headcounts.read(matching=seen.select(offering)) if headcounts.exists() else None
-        # The counts go first: until the seats are stored too, a retry finds the same ones new.
-        headcounts.upsert(_headcounts(seen, stored), batch)
-        seats.append(seen.where(F.col("added") == 1).select(*SEAT), batch)
-
-    follow(spark, records, "enrollments", update, output, inbox)
-    return headcounts.read().drop("earliest")
+    headcounts = StoredTable(spark, f"{output}/headcounts", key=["offering_id"])
+
+    def publish(counted: DataFrame, batch: Batch) -> None:
+        known = with_matching(counted, records, "offering").select(
+            "offering_id",
+            "student_count",
+            (F.col("student_count") >= BREAK_EVEN_STUDENTS).alias("breaks_even"),
+            F.col("reached").alias("break_even_at"),
+        )
+        headcounts.upsert(known, batch)
+
+    arrived = arriving(spark, records, "enrollments", output, inbox)
+    follow(running_headcounts(arrived, BREAK_EVEN_STUDENTS), publish, output)
+    return headcounts.read()
 
 
 def stream_probation_watch(
@@ -51,26 +48,20 @@ def stream_probation_watch(
     """Keep a list in ``<output>/watch_list`` of students whose GPA is below the threshold.
 
     The GPA is over each seat's current entry, so a corrected grade can take a student off the list.
+    The state is each student's distinct entries.
     """
     records = open_records(spark, source)
     output = output or scratch_folder(spark, "probation-watch")
-    seats = StoredTable(spark, f"{output}/seats", key=SEAT, precedence=ENTRY_ORDER, cluster_by=SEAT)
     watch_list = StoredTable(spark, f"{output}/watch_list", key=["student_id"])
 
-    def update(arrived: DataFrame, batch: Batch) -> None:
-        entries = with_matching(arrived, records, "grade")
-        seats.upsert(current_entries(entries, "quality_point"), batch)
-        gpas = (
-            seats.read(matching=arrived.select("student_id"))
-            .groupBy("student_id")
-            .agg(F.count("quality_point").alias("graded_seats"), mean_points().alias("gpa"))
-        )
+    def publish(gpas: DataFrame, batch: Batch) -> None:
         standings = with_matching(gpas, records, "student").select(
             "student_id", "program_id", "graded_seats", "gpa"
         )
         watch_list.upsert(standings, batch, remove_if=~is_low("gpa"))
 
-    follow(spark, records, "enrollments", update, output, inbox)
+    arrived = arriving(spark, records, "enrollments", output, inbox)
+    follow(_running_gpas(with_matching(arrived, records, "grade")), publish, output)
     return watch_list.read()
 
 
@@ -80,60 +71,42 @@ def stream_daily_grade_postings(
     """Count in ``<output>/postings`` the grades that each teaching department posts per day.
 
     ``failing`` counts those below the pass mark and ``overdue`` those past the term's deadline.
+    The state is those counts.
     """
     records = open_records(spark, source)
     output = output or scratch_folder(spark, "grade-postings")
-    day, counts = ["department_id", "posting_date"], ["posted", "failing", "overdue"]
-    postings = StoredTable(spark, f"{output}/postings", key=day)
-
-    def update(arrived: DataFrame, batch: Batch) -> None:
-        per_offering = (
-            with_matching(arrived, records, "grade")
-            .where(is_graded() & F.col("recorded_at").isNotNull())
-            .groupBy("offering_id", F.col("recorded_at").cast("date").alias("posting_date"))
-            .agg(F.count("*").alias("posted"), F.count_if(is_fail()).alias("failing"))
+    postings = StoredTable(spark, f"{output}/postings", key=["department_id", "posting_date"])
+
+    arrived = arriving(spark, records, "enrollments", output, inbox)
+    day = F.col("recorded_at").cast("date")
+    totals = (
+        with_matching(arrived, records, "grade", "term", "teaching_department")
+        .where(is_graded() & day.isNotNull())
+        .groupBy(F.col("teaching_department_id").alias("department_id"), day.alias("posting_date"))
+        .agg(
+            F.count("*").alias("posted"),
+            F.count_if(is_fail()).alias("failing"),
+            F.count_if(F.datediff(day, "end_date") > GRADE_DEADLINE_DAYS).alias("overdue"),
         )
-        is_late = F.datediff("posting_date", "end_date") > GRADE_DEADLINE_DAYS
-        amounts = (
-            with_matching(per_offering, records, "term", "teaching_department")
-            .withColumnRenamed("teaching_department_id", "department_id")
-            .withColumn("overdue", F.when(is_late, F.col("posted")).otherwise(0))
-            .select(*day, *counts, F.lit(True).alias("is_new"))
-        )
-        if postings.exists():
-            amounts = amounts.unionByName(postings.read().withColumn("is_new", F.lit(False)))
-        totals = amounts.groupBy(*day).agg(
-            *(F.sum(name).alias(name) for name in counts), F.bool_or("is_new").alias("is_new")
-        )
-        postings.upsert(totals.where("is_new").drop("is_new"), batch)
-
-    follow(spark, records, "enrollments", update, output, inbox)
+    )
+    follow(totals, postings.upsert, output)
     return postings.read()
 
 
-def _headcounts(seen: DataFrame, stored: DataFrame | None) -> DataFrame:
-    """Bring the stored rows of the offerings in a batch up to date with the batch's seats."""
-    counts = seen.select("offering_id", F.col("added").alias("student_count"))
-    moments = seen.select(*SEAT, "moment").dropna()
-    if stored is not None:
-        counts = counts.unionByName(stored.select("offering_id", "student_count"))
-        moments = (
-            moments.unionByName(stored.select("offering_id", F.inline("earliest")))
-            .groupBy(*SEAT)
-            .agg(F.min("moment").alias("moment"))
-        )
-    # Spark applies this limit in every task before the shuffle, so no large offering is gathered.
-    place = F.row_number().over(Window.partitionBy("offering_id").orderBy("moment", "student_id"))
-    earliest = (
-        moments.withColumn("place", place)
-        .where(F.col("place") <= BREAK_EVEN_STUDENTS)
-        .groupBy("offering_id")
-        .agg(F.sort_array(F.collect_list(F.struct("moment", "student_id"))).alias("earliest"))
-    )
+def _running_gpas(entries: DataFrame) -> DataFrame:
+    def is_current(entry: Column, place: Column) -> Column:
+        return ~entry["offering_id"].eqNullSafe(F.get("entries", place + 1)["offering_id"])
+
+    entry = F.struct("offering_id", *ENTRY_ORDER, "quality_point")
+    total, seats = F.aggregate("points", F.lit(0.0), lambda a, b: a + b), F.size("points")
     return (
-        counts.groupBy("offering_id")
-        .agg(F.sum("student_count").alias("student_count"))
-        .withColumn("breaks_even", F.col("student_count") >= BREAK_EVEN_STUDENTS)
-        .join(earliest, "offering_id", "left")
-        .withColumn("break_even_at", F.get("earliest", BREAK_EVEN_STUDENTS - 1)["moment"])
+        entries.where(has_seat())
+        .groupBy("student_id")
+        .agg(F.sort_array(F.collect_set(entry)).alias("entries"))
+        .withColumn("points", F.array_compact(F.filter("entries", is_current)["quality_point"]))
+        .select(
+            "student_id",
+            seats.cast("long").alias("graded_seats"),
+            F.try_divide(total, seats).alias("gpa"),
+        )
     )

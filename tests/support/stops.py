@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import os
 from collections.abc import Iterator
 from contextlib import contextmanager
 from pathlib import Path
@@ -27,6 +28,26 @@ def stopping_at(table: str, commit: int = 1) -> Iterator[None]:
             yield
 
 
+@contextmanager
+def unreadable(*paths: str | Path) -> Iterator[None]:
+    """Blank the Parquet files at the paths for a while, so that whoever opens one fails."""
+    files = [file for path in map(Path, paths) for file in [path, *path.rglob("*.parquet")]]
+    contents = {file: file.read_bytes() for file in files if file.is_file()}
+
+    def overwrite(file: Path, content: bytes) -> None:
+        written = file.stat().st_mtime_ns
+        file.write_bytes(content)
+        os.utime(file, ns=(written, written))
+
+    for file, content in contents.items():
+        overwrite(file, bytes(len(content)))
+    try:
+        yield
+    finally:
+        for file, content in contents.items():
+            overwrite(file, content)
+
+
 def file_times(folder: str | Path) -> dict[Path, int]:
     """Map every file under a folder to when it was last written."""
     return {path: path.stat().st_mtime_ns for path in Path(folder).rglob("*") if path.is_file()}

@@ -5,7 +5,7 @@ from __future__ import annotations
 import random
 import threading
 from collections import Counter, defaultdict
-from itertools import combinations, permutations, product
+from itertools import combinations, permutations, permutations, product
 from pathlib import Path
 
 import numpy as np
@@ -13,12 +13,12 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from rollbook.operators import coloring
 from rollbook.operators.bands import classify, define_band_function
 from rollbook.operators.coloring import first_fit_colors
 from rollbook.operators.components import connected_components
 from rollbook.operators.effects import fit_effects
 from rollbook.operators.groups import OrderedGroups, with_group_totals
-from rollbook.operators.key_ranges import covering_ranges
 from rollbook.operators.latest import latest_rows
 from rollbook.operators.neighbors import neighbor_counts
 from rollbook.operators.page_rank import page_rank
@@ -226,8 +226,22 @@ def written_steps(monkeypatch):
     return folders
 
 
+@pytest.fixture
+def passes(monkeypatch):
+    """The number of memberships that each coloring pass of this thread works on."""
+    sizes, repair, thread = [], coloring._repaired, threading.current_thread()
+
+    def recording(placed, step):
+        if threading.current_thread() is thread:
+            sizes.append(placed.count())
+        return repair(placed, step)
+
+    monkeypatch.setattr(coloring, "_repaired", recording)
+    return sizes
+
+
 @pytest.mark.parametrize("largest_group", [3, 500])
-def test_coloring_is_proper_and_first_fit_in_few_passes(spark, rng, written_steps, largest_group):
+def test_coloring_is_proper_and_first_fit_in_few_passes(spark, rng, passes, largest_group):
     groups = {
         (part, group): [100 * part + node for node in rng.sample(range(30), rng.randint(1, 3))]
         for part, group in product((1, 2), range(25))
@@ -245,7 +259,21 @@ def test_coloring_is_proper_and_first_fit_in_few_passes(spark, rng, written_step
     for node, color in colored:
         around = {other_color for other, other_color in colored if other in neighbors[node]}
         assert color == min(set(range(1, len(around) + 2)) - around)
-    assert len(written_steps) < 25
+    assert len(passes) < 24
+
+
+def test_late_coloring_passes_look_at_few_memberships(spark, rng, passes):
+    groups = [rng.sample(range(3000), 3) for _ in range(3000)]
+    rows = [(1, group, node) for group, nodes in enumerate(groups) for node in nodes]
+
+    color = dict(values(first_fit_colors(table(spark, rows, "part long, group long, node long"))))
+
+    around = defaultdict(set)
+    for nodes in groups:
+        for node, other in permutations(nodes, 2):
+            around[node].add(color[other])
+    assert all(color[node] == min(set(range(1, 99)) - used) for node, used in around.items())
+    assert passes[0] == len(rows) and max(passes[-3:]) < 0.1 * len(rows)
 
 
 def test_coloring_does_not_depend_on_the_route(spark, session_with, rng):
@@ -270,23 +298,13 @@ def test_iterations_leave_no_superseded_steps_behind(spark, written_steps):
     assert scores.count() == effects.rows.count() == 6
 
 
-def test_ranges_cover_scattered_keys_and_leave_out_the_widest_gaps(spark):
-    strays = table(spark, [(-(2**63),), (2**62,), (None,)], "id long")
-    keys = spark.range(0, 3_000_000, 100).union(strays)
-    between = table(spark, [(-5_000_000,), (9_000_000,)], "id long")
-
-    covered = covering_ranges(keys, "id")
-
-    assert keys.where(covered).count() == 30_002 and between.where(covered).isEmpty()
-    assert keys.where(covering_ranges(keys.limit(0), "id")).isEmpty()
-
-
 @pytest.mark.parametrize("how", ["inner", "left"])
 def test_a_salted_join_equals_a_plain_one(spark, how):
     rows = spark.range(300).selectExpr("id", "if(id > 40, 1, if(id > 20, id, NULL)) AS key")
     lookup = spark.range(30).selectExpr("id AS key", "-id AS value")
 
-    joined = join_salted(rows, lookup, "key", F.expr("key <=> 1 OR key IS NULL"), F.col("id"), how)
+    crowded = F.expr("key <=> 1 OR key IS NULL")
+    joined = join_salted(rows, lookup, ["key"], crowded, F.col("id"), how)
 
     assert values(joined) == values(rows.join(lookup, "key", how))
 

@@ -3,11 +3,13 @@
 from __future__ import annotations
 
 import re
+import threading
 
 import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
-from rollbook import Records, analytics, reports, standing
+from rollbook import Records, analytics, curriculum, reports, standing
 from rollbook.catalog import equivalent_sql
 from rollbook.plans.dimensions import ALL_DIMENSIONS, enrollment_rows
 from rollbook.session import MAX_GROUP_ROWS
@@ -110,3 +112,30 @@ def test_the_hardest_courses_are_limited_before_the_shuffle(cluster, medium_samp
     plan = plan_of(analytics.hardest_courses(cluster, medium_sample))
 
     assert re.search(r"WindowGroupLimit\n.*\n.*Partial", plan)
+
+
+@pytest.mark.parametrize(
+    "job",
+    [
+        standing.degree_audit,
+        standing.requirement_backlog,
+        curriculum.timetable_clashes,
+        curriculum.cancellation_impact,
+    ],
+)
+def test_no_join_gathers_a_crowded_offering(session_with, small_sample, monkeypatch, job):
+    spark = session_with({"spark.sql.autoBroadcastJoinThreshold": -1, MAX_GROUP_ROWS.key: 300})
+    plans, write, thread = [], DataFrameWriter.parquet, threading.current_thread()
+
+    def recording(writer, path):
+        if threading.current_thread() is thread:
+            plans.append(plan_of(writer._df))
+        write(writer, path)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", recording)
+    plans.append(plan_of(job(spark, small_sample)))
+
+    shuffles = re.findall(r"Exchange\nInput (.*)\nArguments: hashpartitioning(.*)", "".join(plans))
+    of_seats = [re.findall(r"(\w+)#", keys) for rows, keys in shuffles if "student_id#" in rows]
+    assert ["offering_id"] not in of_seats and ["course_id"] not in of_seats
+    assert any(keys[0] == "offering_id" and keys[-1] == "_share" for keys in of_seats)

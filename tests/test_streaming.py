@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import os
 import random
 from datetime import datetime
 from pathlib import Path
@@ -11,17 +12,11 @@ import pytest
 
 from rollbook import Records, streaming
 from rollbook.catalog import equivalent_sql
-from rollbook.operators.key_ranges import covering_ranges
 from rollbook.session import BACKFILL_BATCHES, FILES_PER_BATCH
-from rollbook.sources import stored
-from rollbook.sources.schemas import TABLES
-from rollbook.streaming import intake
+from rollbook.sources.stored import StoredTable
 from tests.support.college import FALL_23, GRADE_IDS, values, write_table
 from tests.support.comparison import assert_matches_sql
-from tests.support.stops import stopping_at
-
-# Marks a test's own session, since other jobs run beside it.
-TAG = "spark.rollbook.test.owner"
+from tests.support.stops import stopping_at, unreadable
 
 
 class Inbox:
@@ -31,9 +26,10 @@ class Inbox:
         folder.mkdir()
         self.path, self._table, self._files = str(folder), table, 0
 
-    def receive(self, *rows: dict) -> None:
+    def receive(self, *rows: dict) -> Path:
         self._files += 1
-        write_table(Path(self.path, f"{self._files}.parquet"), self._table, rows)
+        write_table(file := Path(self.path, f"{self._files}.parquet"), self._table, rows)
+        return file
 
 
 @pytest.mark.parametrize(
@@ -41,7 +37,7 @@ class Inbox:
     [
         (streaming.stream_enrollment_intake, "enrollments", "entries"),
         (streaming.stream_student_deliveries, "extract_lines", "history"),
-        (streaming.stream_break_even_monitor, "enrollments", "seats"),
+        (streaming.stream_break_even_monitor, "enrollments", "headcounts"),
         (streaming.stream_probation_watch, "enrollments", "watch_list"),
         (streaming.stream_daily_grade_postings, "enrollments", "postings"),
         (streaming.stream_grade_changes, "enrollments", "changes"),
@@ -78,51 +74,68 @@ def test_a_second_backfill_takes_in_what_the_source_has_gained(session_with, col
         assert_matches_sql(job(spark, records, output=output), equivalent_sql(job), records)
 
 
-def rows_scanned(query) -> int:
-    """Run a query and count the rows that its scan could not skip."""
-    query.collect()
-    scan = query._jdf.queryExecution().executedPlan().collectLeaves().head()
-    return scan.metrics().apply("numOutputRows").value()
-
-
-@pytest.mark.parametrize(
-    ("job", "feed", "state"),
-    [
-        (streaming.stream_enrollment_intake, "enrollments", "entries"),
-        (streaming.stream_student_deliveries, "extract_lines", "lines"),
-        (streaming.stream_break_even_monitor, "enrollments", "seats"),
-        (streaming.stream_probation_watch, "enrollments", "seats"),
-        (streaming.stream_grade_changes, "enrollments", "entries"),
-    ],
-)
-def test_a_small_batch_reads_little_of_a_large_history(
-    session_with, college, tmp_path, output, monkeypatch, job, feed, state
+@pytest.mark.parametrize("name", streaming.__all__)
+def test_scattered_arrivals_meet_the_backfill_without_reading_any_history(
+    session_with, small_sample, tmp_path, output, name
 ):
-    spark, size = session_with({BACKFILL_BATCHES.key: 1}), 100_000
-    student = f"id * 7919 % {size}"
-    columns = {
-        "enrollments": [student, f"{college.offering(FALL_23)}L", "1L", "3", "localtimestamp()"],
-        "extract_lines": ["1L", "'students.csv'", "2", f"concat({student}, ',Ada,Roe,,')"],
-    }
-    history = spark.range(size).selectExpr("id", *columns[feed]).toDF(*TABLES[feed])
-    records = Records.from_folder(spark, college.save()).replacing(**{feed: history})
+    spark, job = session_with({BACKFILL_BATCHES.key: 1}), getattr(streaming, name)
+    feed = "extract_lines" if job is streaming.stream_student_deliveries else "enrollments"
+    rows = pq.read_table(f"{small_sample}/{feed}.parquet").to_pylist()
+    random.Random(4).shuffle(rows)
+    late = min(1000, len(rows) // 2)
+    earlier, inbox = Inbox(tmp_path / "earlier", feed), Inbox(tmp_path / "inbox", feed)
+    earlier.receive(*rows[late:])
+    inbox.receive(*rows[:late])
+    history = {feed: spark.read.parquet(earlier.path)}
+    records = Records.from_folder(spark, small_sample).replacing(**history)
     job(spark, records, output=output)
-    inbox, lookups = Inbox(tmp_path / "inbox", feed), []
-    inbox.receive(*history.where(history[0].isin(3, size // 2, size - 1)).toArrow().to_pylist())
-
-    def recording(keys, column):
-        ranges = covering_ranges(keys, column)
-        if keys.sparkSession.conf.get(TAG, "") == output:
-            lookups.append((column, ranges))
-        return ranges
-
-    spark.conf.set(TAG, output)
-    for module in (stored, intake):
-        monkeypatch.setattr(module, "covering_ranges", recording)
-    job(spark, records, output=output, inbox=inbox.path)
-
-    (lookup,) = [ranges for column, ranges in lookups if column != "offering_id"]
-    assert 0 < rows_scanned(spark.read.parquet(f"{output}/{state}").where(lookup)) < size / 20
+
+    with unreadable(earlier.path, output):
+        result = job(spark, records, output=output, inbox=inbox.path)
+
+    assert_matches_sql(result, equivalent_sql(job), small_sample)
+    assert list(Path(output, "checkpoint", "state").rglob("*.changelog"))
+    assert "RocksDB" not in spark.conf.get("spark.sql.streaming.stateStore.providerClass")
+
+
+def test_a_file_is_taken_in_however_old_and_its_copies_are_not(spark, college, tmp_path, output):
+    college.take(1, FALL_23, "A", "B")
+    first, second = college.tables["enrollments"]
+    records, inbox = college.save(), Inbox(tmp_path / "inbox")
+    inbox.receive(first)
+    streaming.stream_enrollment_intake(spark, records, output=output, inbox=inbox.path)
+    os.utime(inbox.receive(first, second), (1, 1))
+
+    entries = streaming.stream_enrollment_intake(spark, records, output=output, inbox=inbox.path)
+
+    assert values(entries, "enrollment_id") == [(1,), (2,)]
+
+
+def test_a_late_entry_moves_the_moment_of_breaking_even(spark, college, tmp_path, output):
+    offering, inbox = college.offering(FALL_23), Inbox(tmp_path / "inbox")
+    records = college.save()
+
+    def headcount_after(*entries):
+        for student, day in entries:
+            college.enroll(student, offering, recorded_at=day and datetime(2023, 8, day))
+        inbox.receive(*college.tables["enrollments"][-len(entries) :])
+        rows = streaming.stream_break_even_monitor(spark, records, output=output, inbox=inbox.path)
+        return values(rows, "student_count", "breaks_even", "break_even_at")
+
+    assert headcount_after((10, None), *((n, 10 + n) for n in range(1, 10))) == [(10, True, None)]
+    assert headcount_after((10, 25), (11, 28), (1, 30)) == [(11, True, datetime(2023, 8, 25))]
+    assert headcount_after((11, 2)) == [(11, True, datetime(2023, 8, 19))]
+
+
+def test_rejected_student_lines_are_quarantined(spark, college, output):
+    # The broken lines are made up for the test.
+    college.deliver(1, "students.csv", "1,Ada,Roe,,C-1", "x,No,Id,,C-2", '3,"Open')
+
+    history = streaming.stream_student_deliveries(spark, college.save(), output=output)
+
+    quarantined = StoredTable(spark, f"{output}/quarantine").read()
+    assert values(history, "student_id", "version") == [(1, 1)]
+    assert values(quarantined, "line_no", "fault") == [(3, "bad_id"), (4, "broken_quoting")]
 
 
 def test_a_missing_inbox_is_an_error_and_not_an_empty_feed(spark, college, tmp_path):

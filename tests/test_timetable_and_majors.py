@@ -115,3 +115,48 @@ def test_sections_are_merged_only_if_that_breaks_even(spark, college):
         (2, 2, 10, 1),
         (3, 1, 20, 2),
     ]
+
+
+def test_cancelling_strands_those_who_fit_no_other_section(spark, college):
+    course = college.course()
+    thin, same_time, afternoon = (college.offering(FALL_23, course) for _ in range(3))
+    all_day, lunch, next_year = (college.offering(term) for term in (FALL_23, FALL_23, FALL_24))
+    for offering, start, end in [
+        (thin, 540, 600),
+        (same_time, 540, 600),
+        (afternoon, 780, 900),
+        (all_day, 599, 781),
+        (lunch, 600, 800),
+        (next_year, 0, 1440),
+    ]:
+        meet(college, offering, start, end)
+    schedules = {1: [all_day], 2: [all_day], 3: [lunch], 4: [all_day, afternoon], 5: [next_year]}
+    for student, others in schedules.items():
+        for offering in [thin, thin, *others]:
+            college.enroll(student, offering)
+    rule = {"requirement_id": 1, "course_id": course, "program_id": 1}
+    college.add("requirement_courses", **rule, valid_from=date(2020, 1, 1))
+    college.add("program_history", student_id=2, program_id=1, declared_on=date(2019, 12, 31))
+
+    impact = values(curriculum.cancellation_impact(spark, college.save()))
+
+    assert [(row[0], *row[3:]) for row in impact] == [
+        (thin, 5, 2, 2, 4, 1),
+        (same_time, 0, 2, 0, 0, 0),
+        (afternoon, 1, 2, 0, 1, 0),
+        (all_day, 3, 0, 3, 0, 0),
+        (lunch, 1, 0, 1, 0, 0),
+        (next_year, 1, 0, 1, 0, 0),
+    ]
+
+
+def test_a_section_that_never_meets_takes_everyone_and_a_full_one_is_not_listed(spark, college):
+    course = college.course()
+    thin, online = college.offering(FALL_23, course), college.offering(FALL_23, course)
+    meet(college, busy := college.offering(FALL_23), 0, 1440)
+    for student, offering in [(1, thin), (1, busy), (2, busy), (2, online), (3, online)]:
+        college.enroll(student, offering)
+
+    impact = curriculum.cancellation_impact(spark, college.save(), min_size=2)
+
+    assert values(impact, "offering_id", "other_sections", "stranded_count") == [(thin, 1, 0)]
