@@ -1,8 +1,8 @@
 """Link the student records that belong to one person.
 
-Records are never compared in pairs. Each states match keys, the holders of a key are tied to its
-least holder, and chains of such ties make up a person. Whether records link depends only on the
-records that share their keys, never on how many others there are.
+Only students who share an email address or a phone number are compared in pairs, and one that many
+give belongs to none of them. All other rules are match keys, whose holders are tied to the least
+of them. Chains of such links make up a person, so the work grows linearly with the students.
 """
 
 from __future__ import annotations
@@ -10,75 +10,70 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rollbook.functions.text import folded_name, spelling_key, trim_to_null
+from rollbook.functions.text import card_number, folded_name, spelling_key, trim_to_null
 from rollbook.operators.components import connected_components
 from rollbook.operators.groups import with_group_totals
+from rollbook.plans.dimensions import join_seats
 from rollbook.reports.registrar import transcript_lines
-from rollbook.sources.deliveries import FILE_FIELDS, accepted_rows, check_lines
+from rollbook.sources.deliveries import accepted_rows, check_lines
 from rollbook.sources.records import Records, Source, open_records
 from rollbook.sources.scratch import materialize
 
-# Strongest first.
-_RULES = ["card", "application", "name"]
-
 # What people type when they have nothing to give.
-_STAND_IN_CARD = (
-    r"^(PENDING|NONE|NOCARD|NA|NULL|UNKNOWN|MISSING|LOST|TBA|TBD|TEMP|X+)$"
-    r"|^\D*(0+|(\d)\3{5,}|0?123456(7(8(90?)?)?)?)\D*$"
-)
+_STAND_IN_NAME = r"^null$"
 _STAND_IN_PHONE = r"^\d{0,6}$|(\d)\1{6}$"
 _STAND_IN_EMAIL = r"^[^@]*$|^(none|no-?e?mail|no-?reply|unknown|n/?a|test)@"
 _LAST_STAND_IN_YEAR = 1901
 
-# One letter turns a shorter name into another name, and anything longer is hardly a name.
-_SLIP_LENGTHS = (5, 40)
+# One letter turns a shorter name into another name.
+_SHORTEST_MISSPELLED_NAME = 5
+_MISTYPED_BIRTH_DAYS = 366
 
 
-def link_student_records(spark: SparkSession, source: Source) -> DataFrame:
-    """Give every student id, on file or only delivered, the id of the person that it belongs to.
+def link_student_records(
+    spark: SparkSession, source: Source, *, max_holders: int = 20, max_coincidence: float = 0.01
+) -> DataFrame:
+    """Give every student the id of the person that the record belongs to.
 
-    All names and cards that an id ever had are used, and its admission forms if the source has
-    ``applications``. Case, accents, punctuation and common spelling variants are ignored. Three
-    rules link records:
+    ``match_id`` is the least id among the students who match on their names, as stored, delivered
+    or typed on admission forms, and on those forms' details. It never depends on a card. Case,
+    accents, punctuation, common spelling variants and swapped names are seen through. Two match:
 
-    * ``card``: they share a card and a first or last name. This survives a change of name, and
-      keeps apart two people who were issued the same number. A card counts as none if it looks like
-      a stand-in, such as "PENDING" or "000", or if its three or more holders mostly share no name.
-    * ``application``: their forms share an email address or phone number and either a full name or
-      a birth date, or else a birth date and a postcode. Relatives may do all that, so first names
-      must agree too; with a birth date and a way of contact, up to one slip of the pen.
-    * ``name``: one has no card, and they share their full name and either a birth date or a
-      program. The match must be unambiguous, if need be by middle initial: all who fit have at
-      most one card, one middle initial and one birth date between them.
+    * if they share an email address or phone number and a first name, and are not known to be born
+      over a year apart. That survives a change of surname and keeps twins apart, as well as a
+      parent and child of one name. With both birth dates known, the first name may have one slip.
+    * if they share a birth date and either a full name, or a first name and a postcode. The details
+      must be so rare that at most ``max_coincidence`` other students would have them by chance.
 
-    ``person_id`` is the person's least student id and ``record_count`` their number of ids.
-    ``linked_by`` is the strongest rule that applied to the id, and null if it stands alone.
+    Names alone never match, and missing values and placeholders never agree. ``person_id`` is the
+    least id that matches and equal cards lead to. A ``card``, email address or phone number with
+    over ``max_holders`` students counts as none.
     """
     records = open_records(spark, source)
-    sightings = _sightings(records)
-    forms = _forms(records, sightings)
-    links = materialize(
-        _card_links(sightings)
-        .unionByName(_application_links(forms))
-        .unionByName(_name_links(sightings, forms, records["students"]))
-    )
-    people = connected_components(links.select("student_id", "anchor_id")).toDF(
-        "student_id", "person_id"
-    )
-    people = with_group_totals(people, ["person_id"], {"record_count": F.count("*")})
-    rules = (
-        links.select(F.explode(F.array("student_id", "anchor_id")).alias("student_id"), "rule")
-        .groupBy("student_id")
-        .agg(F.get(F.lit(_RULES), F.min("rule")).alias("linked_by"))
+    students = materialize(
+        records["students"].select("student_id", *_names(), card_number("campus_id").alias("card"))
     )
-    return (
-        sightings.select("student_id")
+    forms = materialize(_forms(records, students))
+    lines = check_lines(records.optional("extract_lines"), "students")
+    delivered = materialize(accepted_rows(lines, "students")).join(students, "student_id", "semi")
+    named = ["student_id", "first", "last"]
+    names = materialize(
+        delivered.select("student_id", *_names())
+        .union(students.select(named))
+        .union(forms.select(named))
+        .dropna(subset="first")
         .distinct()
-        .join(people.join(rules, "student_id"), "student_id", "left")
-        .withColumn("person_id", F.coalesce("person_id", "student_id"))
-        .fillna({"record_count": 1})
     )
 
+    by_contact = _contact_links(forms, names, max_holders)
+    matches = by_contact.union(_detail_links(forms, names, max_coincidence))
+    cards = _unless_widespread(students.select("student_id", "card").dropna(), "card", max_holders)
+    matched = students.select("student_id").join(cards, "student_id", "left")
+    matched = materialize(_with_least_linked(matched, "student_id", matches, "match_id"))
+    same_card = _ties(matched.select("match_id", "card").dropna(), "match_id", "card")
+    people = _with_least_linked(matched, "match_id", same_card, "person_id")
+    return people.select("student_id", "card", "match_id", "person_id")
+
 
 def person_transcripts(spark: SparkSession, source: Source) -> DataFrame:
     """List all transcript lines by person, so that a readmitted student's transcript is complete.
@@ -86,148 +81,105 @@ def person_transcripts(spark: SparkSession, source: Source) -> DataFrame:
     Each line keeps the student id and the name of the record that it was earned under.
     """
     records = open_records(spark, source)
-    people = link_student_records(spark, records).where(F.col("record_count") > 1)
+    people = link_student_records(spark, records).where("person_id != student_id")
     lines = transcript_lines(spark, records)
-    linked = lines.join(materialize(people.select("student_id", "person_id")), "student_id", "left")
+    later_ids = materialize(people.select("student_id", "person_id"))
+    linked = join_seats(lines, later_ids, ["student_id"], records, "left")
     return linked.select(F.coalesce("person_id", "student_id").alias("person_id"), *lines.columns)
 
 
-def _sightings(records: Records) -> DataFrame:
-    """Return every normalized combination of name and real card under which an id has been seen."""
-    fields = FILE_FIELDS["students"]
-    delivered = accepted_rows(check_lines(records["extract_lines"], "students"), "students")
-    seen = materialize(records["students"].select(*fields).unionByName(delivered.select(*fields)))
-    sightings = materialize(
-        seen.select(
-            "student_id",
-            *_name_keys(),
-            F.left(folded_name("middle_name"), F.lit(1)).alias("initial"),
-            _unless(_letters_and_digits("campus_id"), _STAND_IN_CARD).alias("card"),
-        ).distinct()
+def _forms(records: Records, students: DataFrame) -> DataFrame:
+    """Return the students' normalized admission forms, with swapped names turned back."""
+    postcode = F.regexp_replace(F.upper("postcode"), r"[^\p{L}\p{N}]+", "")
+    forms = records.optional("applications").select(
+        "student_id",
+        *_names(),
+        F.when(F.year("birth_date") > _LAST_STAND_IN_YEAR, F.col("birth_date")).alias("born"),
+        _unless(F.lower(trim_to_null("email")), _STAND_IN_EMAIL).alias("email"),
+        _unless(F.regexp_replace("phone", r"\D+", ""), _STAND_IN_PHONE).alias("phone"),
+        trim_to_null(postcode).alias("postcode"),
     )
-    # Holders must agree more on a card without digits. All bear the empty name, which counts them.
-    names = F.when(F.col("card").rlike(r"\d"), F.array("first", "last"))
-    names = F.explode(F.array_append(names.otherwise(F.array(_full_name())), "")).alias("name")
-    commonest = F.max(F.when(F.col("name") != "", F.col("count")).otherwise(0))
-    shared_by_strangers = materialize(
-        sightings.select("student_id", "card", names)
-        .dropna()
-        .groupBy("card", "name")
-        .agg(F.count_distinct("student_id").alias("count"))
-        .groupBy("card")
-        .agg(((F.max("count") >= 3) & (2 * commonest <= F.max("count"))).alias("is_stand_in"))
-        .where("is_stand_in")
+    on_file = students.drop("card").toDF("student_id", "given", "family")
+    is_swapped = F.expr("(first = family OR last = given) AND NOT first <=> given")
+    turned = {
+        own: F.when(is_swapped, F.col(other)).otherwise(F.col(own))
+        for own, other in [("first", "last"), ("last", "first")]
+    }
+    return forms.join(on_file, "student_id").withColumns(turned).select(forms.columns)
+
+
+def _contact_links(forms: DataFrame, names: DataFrame, max_holders: int) -> DataFrame:
+    contacts = forms.select("student_id", F.explode(F.array("email", "phone")).alias("contact"))
+    contacts = _unless_widespread(materialize(contacts.dropna().distinct()), "contact", max_holders)
+    shared = materialize(
+        contacts.where("holders > 1")
+        .join(names.select("student_id", "first").distinct(), "student_id")
+        .join(forms.select("student_id", "born").dropna().distinct(), "student_id", "left")
     )
+    days_apart = F.abs(F.datediff("a.born", "b.born"))
+    is_long = F.least(F.length("a.first"), F.length("b.first")) >= _SHORTEST_MISSPELLED_NAME
+    has_slip = is_long & (F.levenshtein("a.first", "b.first", threshold=1) == 1)
     return (
-        sightings.join(shared_by_strangers, "card", "left")
-        .withColumn("card", F.when(F.col("is_stand_in").isNull(), F.col("card")))
-        .drop("is_stand_in")
+        shared.alias("a")
+        .join(shared.alias("b"), "contact")
+        .where("a.student_id < b.student_id")
+        .where(days_apart.isNull() | (days_apart <= _MISTYPED_BIRTH_DAYS))
+        .where((F.col("a.first") == F.col("b.first")) | (has_slip & days_apart.isNotNull()))
+        .select("a.student_id", F.col("b.student_id").alias("other_id"))
     )
 
 
-def _forms(records: Records, sightings: DataFrame) -> DataFrame:
-    """Return the normalized admission forms of known ids, with stand-ins as nulls."""
-    forms = records.optional("applications").join(sightings, "student_id", "left_semi")
-    return materialize(
-        forms.select(
-            "student_id",
-            *_name_keys(),
-            F.when(F.year("birth_date") > _LAST_STAND_IN_YEAR, F.col("birth_date")).alias("born"),
-            _unless(F.lower(trim_to_null("email")), _STAND_IN_EMAIL).alias("email"),
-            _unless(F.regexp_replace("phone", r"\D+", ""), _STAND_IN_PHONE).alias("phone"),
-            _letters_and_digits("postcode").alias("postcode"),
-        )
-    )
-
-
-def _card_links(sightings: DataFrame) -> DataFrame:
-    # Either name may match either, since first and last are sometimes entered the wrong way.
-    named = sightings.withColumn("name", F.explode(F.array("first", "last")))
-    return _ties(_keyed(named, ("card", "name")), "card")
-
-
-def _application_links(forms: DataFrame) -> DataFrame:
-    exact = _keyed(
-        forms.withColumn("full_name", _full_name()),
-        ("full_name", "email"),
-        ("full_name", "phone"),
-        ("first", "born", "postcode"),
-    )
-    # Names that are one slip apart become equal when at most one letter is left out of each.
-    first, length = F.col("first"), F.length("first")
-    places = F.sequence(F.when(length.between(*_SLIP_LENGTHS), 0).otherwise(length), length)
-    variants = F.transform(places, lambda at: F.overlay(first, F.lit(""), at + 1, 1))
-    loose = _keyed(
-        forms.withColumn("variant", F.explode(variants)),
-        ("variant", "born", "email"),
-        ("variant", "born", "phone"),
-    )
-    return _ties(exact.unionByName(loose, allowMissingColumns=True), "application")
-
+def _detail_links(forms: DataFrame, names: DataFrame, max_coincidence: float) -> DataFrame:
+    def details(*columns: str) -> Column:
+        return F.array(*(F.concat(F.lit(f"{c}="), F.col(c).cast("string")) for c in columns))
 
-def _name_links(sightings: DataFrame, forms: DataFrame, students: DataFrame) -> DataFrame:
-    bearers = (
-        with_group_totals(sightings, ["student_id"], {"card": F.min("card")})
-        .join(forms.groupBy("student_id").agg(F.min("born").alias("born")), "student_id", "left")
-        .join(students.select("student_id", "program_id"), "student_id", "left")
-        .withColumn("full_name", _full_name())
-    )
-    traits = ["card", "initial", "born"]
-    bearers = materialize(
-        _keyed(
-            bearers,
-            ("full_name", "born"),
-            ("full_name", "program_id"),
-            ("full_name", "program_id", "initial"),
-        ).select("student_id", "key", *traits)
+    keys = F.array(details("name", "born"), details("first", "born", "postcode"))
+    keyed = materialize(
+        forms.select("student_id", "born", "postcode")
+        .distinct()
+        .join(names.withColumn("name", F.concat("first", F.lit(" "), "last")), "student_id")
+        .select("student_id", F.explode(keys).alias("key"))
+        .where(F.forall("key", F.isnotnull))
+        .distinct()
     )
-    student, cardless = F.col("student_id"), F.col("card").isNull()
-    anchor = F.coalesce(F.min(F.when(~cardless, student)), F.min(student))
-    is_linkable = F.bool_or(cardless) & (F.min(student) != F.max(student))
-    for trait in traits:
-        is_linkable &= F.min(trait).eqNullSafe(F.max(trait))
-    matches = materialize(
-        bearers.groupBy("key")
-        .agg(anchor.alias("anchor_id"), F.min("card").alias("held"), is_linkable.alias("fits"))
-        .where("fits")
+    detail = F.explode("key").alias("detail")
+    bearers = keyed.select("student_id", detail).distinct().groupBy("detail").count()
+    (population,) = keyed.agg(F.count_distinct("student_id")).first()
+    # A key's own holders say nothing about how common its details are among everyone else.
+    others = F.greatest(population - F.col("holders"), F.lit(1))
+    share = (F.col("count") - F.col("holders")) / others
+    telling = materialize(
+        keyed.groupBy("key")
+        .agg(F.count("*").alias("holders"), F.min("student_id").alias("other_id"))
+        .where("holders > 1")
+        .select("*", detail)
+        .join(bearers, "detail")
+        .groupBy("key", "holders", "other_id")
+        .agg(F.product(share).alias("chance"))
+        .where(others * F.col("chance") <= max_coincidence)
     )
-    # A record whose keys point to holders of different cards would join them, so it is left alone.
-    claims = materialize(bearers.where(cardless).join(matches, "key"))
-    claims = with_group_totals(claims, ["student_id"], {"low": F.min("held"), "top": F.max("held")})
-    return _links(claims.where("low <=> top"), "name")
+    return keyed.join(telling, "key").select("student_id", "other_id")
 
 
-def _keyed(rows: DataFrame, *keys: tuple[str, ...]) -> DataFrame:
-    """Repeat each row with a ``key`` for each of the column lists in which it has no null."""
-    spelled = (
-        F.concat(*(F.concat(F.lit(f"|{name}="), F.col(name).cast("string")) for name in key))
-        for key in keys
-    )
-    return rows.withColumn("key", F.explode(F.array(*spelled))).dropna(subset="key")
-
-
-def _ties(keyed: DataFrame, rule: str) -> DataFrame:
-    holders = keyed.select("student_id", "key")
-    return _links(with_group_totals(holders, ["key"], {"anchor_id": F.min("student_id")}), rule)
-
-
-def _links(anchored: DataFrame, rule: str) -> DataFrame:
-    return anchored.where(F.col("student_id") != F.col("anchor_id")).select(
-        "student_id", "anchor_id", F.lit(_RULES.index(rule)).alias("rule")
-    )
+def _unless_widespread(holdings: DataFrame, value: str, max_holders: int) -> DataFrame:
+    """Count the ``holders`` of each value, given once per student, and drop those with too many."""
+    counted = with_group_totals(holdings, [value], {"holders": F.count("*")})
+    return counted.where(F.col("holders") <= max_holders)
 
 
-def _name_keys() -> list[Column]:
-    return [spelling_key(folded_name(f"{part}_name")).alias(part) for part in ("first", "last")]
+def _ties(holdings: DataFrame, holder: str, value: str) -> DataFrame:
+    anchored = with_group_totals(holdings, [value], {"anchor": F.min(holder)})
+    return anchored.where(F.col(holder) != F.col("anchor")).select(holder, "anchor")
 
 
-def _full_name() -> Column:
-    """Both names, in whichever order they were entered; null if one is missing."""
-    return F.least(F.concat("first", F.lit(" "), "last"), F.concat("last", F.lit(" "), "first"))
+def _with_least_linked(rows: DataFrame, node: str, links: DataFrame, name: str) -> DataFrame:
+    groups = connected_components(materialize(links)).toDF(node, name)
+    return rows.join(groups, node, "left").withColumn(name, F.coalesce(name, node))
 
 
-def _letters_and_digits(text: str) -> Column:
-    return F.nullif(F.regexp_replace(F.upper(text), r"[^\p{L}\p{N}]+", ""), F.lit(""))
+def _names() -> list[Column]:
+    folded = {part: folded_name(f"{part}_name") for part in ("first", "last")}
+    return [spelling_key(_unless(name, _STAND_IN_NAME)).alias(n) for n, name in folded.items()]
 
 
 def _unless(value: Column, stand_in: str) -> Column:

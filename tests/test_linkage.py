@@ -3,10 +3,10 @@
 from __future__ import annotations
 
 import random
-from datetime import date
+from collections import defaultdict
+from datetime import date, timedelta
 from itertools import combinations, product
 
-import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -15,56 +15,108 @@ from rollbook.quality import link_student_records, person_transcripts
 from tests.support.college import FALL_23, values
 
 _SYLLABLES = [consonant + vowel for consonant, vowel in product("bdgklmnprs", "aeiou")]
+BORN, HOME = date(2001, 2, 3), "+999 555 0101"
+
+
+def apply(college, first, last, birth_date=None, card=None, typed=None, **details) -> int:
+    """Add a student with one admission form, on which they may have ``typed`` other names."""
+    student = college.add("students", first_name=first, last_name=last, campus_id=card)
+    names = dict(zip(["first_name", "last_name"], typed or (first, last)))
+    college.add("applications", student_id=student, birth_date=birth_date, **names, **details)
+    return student
+
+
+def groups(people, column: str) -> list[list[int]]:
+    members = defaultdict(list)
+    for student, group in values(people.dropna(subset=column), "student_id", column):
+        members[group].append(student)
+    return sorted(own for own in members.values() if len(own) > 1)
+
+
+def pairs(people, column: str) -> set[tuple[int, int]]:
+    return {pair for members in groups(people, column) for pair in combinations(members, 2)}
+
+
+def test_a_contact_links_a_person_and_keeps_relatives_apart(spark, college):
+    endless = "".join(_SYLLABLES)
+    apply(college, "Phillipa", "Roe", BORN, phone=HOME)
+    apply(college, "FÍLIPPA ", "Married", date(2001, 3, 2), phone="999-555-0101")
+    apply(college, "Twin", "Roe", BORN, phone=HOME, typed=("Roe", "Twin"))
+    apply(college, "Triplet", "Roe", BORN, phone=HOME, typed=("Roe", "Triplet"))
+    apply(college, "Phillipa", "Roe", date(1970, 5, 5), phone=HOME)
+    apply(college, "Bo", "Poe", email="BO@mail.example")
+    apply(college, "Bo", "Poe", date(1900, 1, 1), email="bo@mail.example ", typed=("Poe", "Bo"))
+    apply(college, endless, "Long", BORN, email="long@mail.example")
+    apply(college, endless[:50] + endless[51:], "Other", BORN, email="long@mail.example")
+    apply(college, "Ida", "Short", BORN, email="short@mail.example")
+    apply(college, "Ada", "Short", BORN, email="short@mail.example")
+    apply(college, "Before", "Quill", BORN, email="quill@mail.example")
+    apply(college, "After", "Quill", BORN, email="quill@mail.example")
+    college.deliver(1, "students.csv", "12,After,Quill,,", "99,After,Quill,,")
+    college.tables["applications"] *= 2
+
+    people = link_student_records(spark, college.save())
+
+    assert people.count() == 13
+    assert groups(people, "match_id") == [[1, 2], [6, 7], [8, 9], [12, 13]]
+
+
+def test_names_alone_placeholders_and_office_contacts_link_nobody(spark, college):
+    for _ in range(2):
+        apply(college, "Ann", "Lee")
+        apply(college, "Ann", "Lee", date(1900, 1, 1), email="none@mail.example", phone="0000000")
+        apply(college, "Ann", "Lee", email="desk@office.example", phone=HOME)
+        apply(college, None, None, BORN, email="blank@mail.example", postcode="Q1")
+        apply(college, "NULL", "NULL", BORN, postcode="")
+    for syllable in _SYLLABLES[:19]:
+        apply(college, syllable, "Visitor", email="desk@office.example", phone=HOME)
+    for year in (1970, 1985, 2000):
+        apply(college, "Ann", "Lee", date(year, 1, 1), email="small@office.example")
+
+    assert groups(link_student_records(spark, college.save()), "person_id") == []
+
+
+def test_details_link_only_where_they_are_too_rare_for_a_coincidence(spark, college):
+    apply(college, "Uvo", "Xant", date(1990, 1, 2))
+    apply(college, "uvo", "Xánt", date(1990, 1, 2))
+    apply(college, "Ixa", "Before", date(1991, 3, 4), postcode="Q00-17")
+    apply(college, "Ixa", "After", date(1991, 3, 4), postcode="q00 17")
+    apply(college, "Ixa", "Elsewhere", date(1991, 3, 4), postcode="Q00-18")
+    for days, syllable in enumerate(_SYLLABLES[:10]):
+        apply(college, "Mara", "Nilo", BORN + timedelta(max(days - 1, 0)))
+        apply(college, syllable, "Peer", BORN)
+
+    assert groups(link_student_records(spark, college.save()), "match_id") == [[1, 2], [3, 4]]
+
+
+def test_cards_and_matches_chain_into_a_person_unless_a_card_is_widespread(spark, college):
+    apply(college, "Ada", "Roe", card=" c-é1")
+    apply(college, "Bea", "Doe", BORN, card="C-é1 ", phone=HOME)
+    apply(college, "Bea", "Poe", BORN, card="C-3", phone=HOME)
+    apply(college, "Cy", "Lee", card="c-3")
+    apply(college, "Di", "Lee", card="C-É1")
+    apply(college, "Di", "Lee", card=" ")
+    for size in (20, 21):
+        for student in range(100 * size, 101 * size):
+            college.student(student, campus_id=f"K-{size}")
+
+    assert values(link_student_records(spark, college.save())) == [
+        (1, "C-é1", 1, 1),
+        (2, "C-é1", 2, 1),
+        (3, "C-3", 2, 1),
+        (4, "C-3", 4, 1),
+        (5, "C-É1", 5, 5),
+        (6, None, 6, 6),
+        *((student, "K-20", student, 2000) for student in range(2000, 2020)),
+        *((student, None, student, student) for student in range(2100, 2121)),
+    ]
 
 
-@pytest.fixture
-def crowd(college):
-    """A college of different people, a fifth of whom have one of a few common names."""
-    rng = random.Random(8)
-
-    def name() -> str:
-        common = rng.choice(["Mara", "Nilo", "Bode"])
-        return common if rng.random() < 0.2 else "".join(rng.sample(_SYLLABLES, 4)).title()
+def test_any_number_of_records_can_be_one_person(spark, college):
+    for _ in range(200):
+        apply(college, "Ada", "Roe", BORN, phone=HOME)
 
-    for student in range(1000, 2500):
-        college.student(student, first_name=name(), last_name=name(), campus_id=f"K-{student}")
-    return college
-
-
-def test_each_rule_links_what_it_should_and_no_more(spark, crowd):
-    def add(student, first, last, card, middle=None):
-        crowd.student(student, first_name=first, middle_name=middle, last_name=last, campus_id=card)
-
-    add(1, "Zoë", "Quill", "c-1 ")
-    add(2, "ZOË", "Married", "C1")
-    add(3, "Married", "Zoe", "C-1")
-    add(4, "Other", "Holder", "C-1")
-    add(5, "Phillipa", "D'Ørsay", "C-5")
-    add(6, "Filippa", "Dorsai", None)
-    add(7, "Mara", "Nilo", None)
-    add(8, "Uvo", "Xant", "C-8", middle="A")
-    add(9, "Uvo", "Xant", "", middle="B")
-    add(10, "Evo", "Twin", "C-10")
-    add(11, "Evo", "Twin", "C-11")
-    add(12, "Evo", "Twin", None)
-    add(13, "Ixa", "Before", "C-13")
-    add(14, None, None, None)
-    crowd.deliver(1, "students.csv", "13,Ixa,After,,C-NEW", "15,Renamed,After,,C-NEW")
-    for student in range(100, 130):
-        add(student, "Mara", f"Family{_SYLLABLES[student - 100]}", "PENDING")
-
-    people = link_student_records(spark, crowd.save())
-
-    assert people.count() == len(crowd.tables["students"]) + 1
-    assert values(people.where("record_count > 1 OR linked_by IS NOT NULL")) == [
-        (1, 1, 3, "card"),
-        (2, 1, 3, "card"),
-        (3, 1, 3, "card"),
-        (5, 5, 2, "name"),
-        (6, 5, 2, "name"),
-        (13, 13, 2, "card"),
-        (15, 13, 2, "card"),
-    ]
+    assert groups(link_student_records(spark, college.save()), "match_id") == [[*range(1, 201)]]
 
 
 def test_a_persons_transcript_spans_their_records(spark, college):
@@ -78,98 +130,55 @@ def test_a_persons_transcript_spans_their_records(spark, college):
     assert lines == [(1, 1, "A"), (1, 2, "B"), (3, 3, "C")]
 
 
-def test_readmitted_people_are_found_with_few_false_links(spark, crowd):
+def test_readmitted_people_are_found_with_few_false_links(spark, college):
     rng = random.Random(9)
-    changes = [
-        lambda row: {"campus_id": f" {row['campus_id'].lower()}"},
-        lambda row: {"last_name": "Newname"},
-        lambda row: {"first_name": row["first_name"].replace("i", "y").replace("e", "é")},
-        lambda row: {"campus_id": None},
-        lambda row: {"campus_id": "", "last_name": row["last_name"].replace("k", "ck").upper()},
+
+    def name() -> str:
+        common = rng.choice(["Mara", "Nilo", "Bode"])
+        return common if rng.random() < 0.2 else "".join(rng.sample(_SYLLABLES, 4)).title()
+
+    people = [
+        {
+            "first": name(),
+            "last": name(),
+            "birth_date": BORN + timedelta(rng.randrange(4000)),
+            "email": f"{number}@mail.example",
+            "postcode": f"Q{rng.randrange(50)}",
+        }
+        for number in range(1500)
     ]
-    chosen = rng.sample(crowd.tables["students"], 400)
-    for row in chosen[200:]:
-        row["campus_id"] = None
-    truth = set()
-    for new_id, row in enumerate(chosen[:200], start=5000):
-        crowd.add("students", **row | rng.choice(changes)(row) | {"student_id": new_id})
-        truth.add((row["student_id"], new_id))
-
-    people = link_student_records(spark, crowd.save()).toPandas()
-
-    records = people.groupby("person_id").student_id.agg(sorted)
-    found = {pair for ids in records for pair in combinations(ids, 2)}
-    assert len(found & truth) >= 0.8 * len(truth)
-    assert len(found & truth) >= 0.98 * len(found)
-
-
-def test_any_number_of_records_link_and_stand_in_cards_never_do(spark, college):
-    for size in (19, 20, 200):
-        for student in range(1000 * size, 1001 * size):
-            college.student(student, first_name="Ada", last_name="Roe", campus_id=f"C-{size}")
-    strangers = product(["PENDING", "ASK DESK", "000", "X-999999"], _SYLLABLES[:19])
-    for student, (card, family) in enumerate(strangers, start=1):
-        family += _SYLLABLES[student // 19]
-        college.student(student, first_name="Mara", last_name=family, campus_id=card)
-    for student, (first, last) in enumerate(zip(["ba", *_SYLLABLES[:5]], _SYLLABLES[9:]), 500):
-        college.student(student, first_name=first, last_name=last, campus_id="TEMP-47")
-
-    people = link_student_records(spark, college.save()).where("record_count > 1")
-
-    assert values(people.groupBy("person_id").count()) == [(1000 * n, n) for n in (19, 20, 200)]
-
-
-def test_admission_forms_link_a_person_and_keep_relatives_apart(spark, college):
-    born, home, nobody = date(2001, 2, 3), "+999 555 0101", "none@mail.example"
-    forms = [
-        ("Ada", "Roe", born, None, home),
-        ("Adá", "Married", born, None, "999-555-0101"),
-        ("Twin", "Roe", born, None, home),
-        ("Ada", "Roe", date(1970, 5, 5), nobody, None),
-        ("Ada", "Roe", date(1900, 1, 1), nobody, "+999 0000000"),
-        ("Bo", "Poe", None, "BO@mail.example", None),
-        ("Poe", "Bo", None, "bo@mail.example ", None),
-        ("Cy", "Doe", born, None, None),
-        ("Cy", "Doe", date(1999, 9, 9), None, None),
+    changes = [
+        lambda person: {"email": None},
+        lambda person: {"last": "Newname", "postcode": "Q99"},
+        lambda person: {"last": "Newname", "email": None},
+        lambda person: {"first": person["first"].replace("i", "y").replace("e", "é")},
+        lambda person: {"birth_date": None, "last": person["last"].replace("k", "ck").upper()},
     ]
-    for student, form in enumerate(forms, start=1):
-        details = dict(zip(["first_name", "last_name", "birth_date", "email", "phone"], form))
-        college.add("applications", student_id=student, **details)
-        college.student(student, **details, campus_id=f"C-{student}" if student < 9 else None)
+    ids = [apply(college, **person) for person in people]
+    again = [apply(college, **person | rng.choice(changes)(person)) for person in people[:200]]
 
-    people = link_student_records(spark, college.save()).where("record_count > 1")
+    found = pairs(link_student_records(spark, college.save()), "match_id")
 
-    assert values(people, "student_id", "person_id") == [(1, 1), (2, 1), (6, 6), (7, 6)]
+    assert len(found & set(zip(ids, again))) >= 0.98 * max(len(again), len(found))
 
 
-def test_a_cardless_readmission_links_among_a_hundred_times_as_many(spark, medium_sample):
-    records = Records.from_folder(spark, medium_sample)
-    names = pq.read_table(f"{medium_sample}/students.parquet").to_pandas().dropna()
-    chosen = names.drop_duplicates("last_name", keep=False).query("campus_id != ''").head(50)
-    originals = records["students"].where(F.col("student_id").isin(chosen.student_id.tolist()))
-    again = originals.withColumns({"student_id": -F.col("student_id"), "campus_id": F.lit("")})
+@pytest.fixture(scope="module")
+def sample_people(spark, medium_sample):
+    return link_student_records(spark, medium_sample)
+
+
+def test_matches_agree_with_the_cards_of_the_sample(sample_people):
+    holders = sample_people.dropna(subset="card")
 
-    def readmitted(students):
-        no_lines = records["extract_lines"].limit(0)
-        source = Records.from_frames(students=students.union(again), extract_lines=no_lines)
-        people = link_student_records(spark, source)
-        return values(people.where("person_id = -student_id"), "student_id")
+    true, found = pairs(holders, "card"), pairs(holders, "match_id")
 
-    assert records["students"].count() > 100 * 50
-    for students in (originals, records["students"]):
-        assert readmitted(students) == values(originals, "student_id")
+    assert len(true & found) >= 0.95 * len(found) and len(true & found) >= 0.85 * len(true) > 20
 
 
-def test_sample_people_are_found_again_with_their_cards_hidden(spark, medium_sample):
+def test_matches_do_not_depend_on_cards(spark, medium_sample, sample_people):
     records = Records.from_folder(spark, medium_sample)
-    by_card = link_student_records(spark, records).where("linked_by = 'card'")
-    hidden = records.replacing(
-        students=records["students"].withColumn("campus_id", F.lit("")),
-        extract_lines=records["extract_lines"].limit(0),
-    )
+    hidden = records.replacing(students=records["students"].withColumn("campus_id", F.lit("")))
 
-    person_of = dict(values(link_student_records(spark, hidden), "student_id", "person_id"))
+    people = link_student_records(spark, hidden)
 
-    pairs = values(by_card.where("student_id != person_id"), "student_id", "person_id")
-    pairs = [(student, person) for student, person in pairs if student in person_of]
-    assert sum(person_of[a] == person_of[b] for a, b in pairs) >= 0.85 * len(pairs) > 20
+    assert groups(people, "person_id") == groups(sample_people, "match_id")
