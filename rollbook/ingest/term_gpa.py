@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from datetime import datetime
-from typing import Any
+from typing import Any, NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,8 +11,8 @@ from pyspark.sql import functions as F
 from rollbook.functions.grading import is_graded
 from rollbook.plans.dimensions import enrollment_rows
 from rollbook.plans.seats import SEAT
-from rollbook.sources.fingerprints import fingerprints
-from rollbook.sources.records import Records, Source, open_records
+from rollbook.sources.fingerprints import fingerprints, list_files, row_hash, written_at
+from rollbook.sources.records import Records, Source, open_records, table_path
 from rollbook.sources.scratch import materialize_measured, release, scratch_folder
 from rollbook.sources.stored import StoredTable
 
@@ -20,6 +20,53 @@ _KEY = ["student_id", "term_id"]
 _SUMS = ["old_points", "old_rows", "points", "graded_rows"]
 
 
+class _OldRows(NamedTuple):
+    """What is remembered of the rows whose sums are stored. It can be added to without them."""
+
+    digest: int
+    last_student: int
+    last_offering: int
+
+    @classmethod
+    def of(cls, rows: DataFrame) -> _OldRows:
+        totals = rows.agg(F.sum(row_hash([*SEAT, "grade_id"])), *map(F.max, SEAT)).first()
+        return cls(*(int(total or 0) for total in totals))
+
+    def plus(self, more: _OldRows) -> _OldRows:
+        return _OldRows(self.digest + more.digest, *map(max, self[1:], more[1:]))
+
+
+class _Feed:
+    """The enrollments with when each row's file was ``written_at``, if the source is a folder."""
+
+    def __init__(self, spark: SparkSession, source: Source):
+        self.records, self._files = open_records(spark, source), None
+        if isinstance(source, Records):
+            self.entries = source["enrollments"].withColumn("written_at", F.lit(0))
+            return
+        # The files are listed first, and one that is written later is left to the next refresh.
+        self._files = list_files(spark, table_path(source, "enrollments"))
+        self._until = self._files.agg(F.max("written_at")).first()[0] or 0
+        stamped = self.records["enrollments"].withColumn("written_at", written_at())
+        self.entries = stamped.where(F.col("written_at") <= self._until)
+
+    def describe_files(self, new_from: int | None) -> dict[str, Any] | None:
+        """Record the files, of which none that was written before ``new_from`` has new rows."""
+        if self._files is None:
+            return None
+        new_from = self._until + 1 if new_from is None else new_from
+        return {"until": self._until, "new_from": new_from, "digest": self._digest(self._until)}
+
+    def still_has(self, files: dict[str, Any] | None) -> bool:
+        """Whether the recorded files are untouched, and all others were written after them."""
+        if self._files is None or files is None:
+            return False
+        return files["digest"] == self._digest(files["until"])
+
+    def _digest(self, until: int) -> str:
+        return fingerprints(files=self._files.where(F.col("written_at") <= until))["files"]
+
+
 def refresh_term_gpa(
     spark: SparkSession,
     source: Source,
@@ -36,17 +83,29 @@ def refresh_term_gpa(
     job can thus be run whenever grades have arrived, with the same or a later ``new_since``, and
     rewrites only the terms that have new grades. Should the old rows themselves have changed, it
     starts over, so the result always equals a full rebuild.
+
+    A source folder that has only gained files is not read again up to its first file with new rows,
+    and late old rows in the gained files are folded in. Any other source is checked by one scan.
     """
-    records = open_records(spark, source)
     table = stored_term_gpas(spark, output or scratch_folder(spark, "term-gpa"))
     moment, basis = new_since.isoformat(), table.notes()
-    current = _basis(records, moment)
-    if not _still_holds(basis, current, records):
-        basis = current | {"refreshed": []}
-        table.replace(_for_storage(_sums(records, ~_is_since(moment), moment)), notes=basis)
+    feed = _Feed(spark, source)
+    records, is_new = feed.records, _is_since(moment)
+
+    pending = _unsummed(feed, basis) if "old" in basis and basis["moment"] <= moment else None
+    if pending is None:
+        summed, pending = feed.entries.where(~is_new), feed.entries.where(is_new)
+        basis = _basis(records, moment, _OldRows.of(summed)) | {"refreshed": []}
+        table.replace(_for_storage(_sums(records, summed, moment)), notes=basis)
 
+    pending, arrived = materialize_measured(
+        pending, new_from=F.min(F.when(is_new, F.col("written_at"))), aged=F.count_if(~is_new)
+    )
+    if arrived["aged"]:
+        aged = _OldRows.of(pending.where(~is_new))
+        basis |= _basis(records, moment, aged.plus(_OldRows(*basis["old"])))
     recent, found = materialize_measured(
-        _sums(records, _is_since(basis["moment"]), moment), terms=F.collect_set("term_id")
+        _sums(records, pending, moment), terms=F.collect_set("term_id")
     )
     terms = sorted({*found["terms"], *basis["refreshed"]})
     as_before = {"points": F.col("old_points"), "graded_rows": F.col("old_rows")}
@@ -58,9 +117,10 @@ def refresh_term_gpa(
         .groupBy(*_KEY)
         .agg(*(F.sum(name).alias(name) for name in _SUMS))
     )
-    notes = current | {"refreshed": found["terms"]}
+    files = feed.describe_files(arrived["new_from"])
+    notes = basis | {"moment": moment, "refreshed": found["terms"], "files": files}
     table.replace_partitions(_for_storage(combined), [(term,) for term in terms], notes=notes)
-    release(recent)
+    release(pending, recent)
 
     status = (
         F.when(F.col("old_rows") == F.col("graded_rows"), "kept")
@@ -80,35 +140,37 @@ def _is_since(moment: str) -> Column:
     return recorded.isNotNull() & (recorded >= F.lit(moment).cast("timestamp_ntz"))
 
 
-def _basis(records: Records, moment: str) -> dict[str, Any]:
-    """Describe all that the sums of the rows before a moment rest on, by scans alone.
+def _basis(records: Records, moment: str, old: _OldRows) -> dict[str, Any]:
+    """Describe all that the sums of the rows before a moment rest on.
 
     Students, offerings and terms beyond the ids that those rows lead to cannot affect them.
     """
-    old = records["enrollments"].where(~_is_since(moment)).select(*SEAT, "grade_id")
-    last_student, last_offering = old.agg(*map(F.max, SEAT)).first()
-    students = records["students"].where(F.col("student_id") <= last_student)
-    offerings = records["offerings"].where(F.col("offering_id") <= last_offering)
+    students = records["students"].where(F.col("student_id") <= old.last_student)
+    offerings = records["offerings"].where(F.col("offering_id") <= old.last_offering)
     (last_term,) = offerings.agg(F.max("term_id")).first()
-    inputs = fingerprints(
-        enrollments=old,
+    lookups = fingerprints(
         students=students.select("student_id"),
         offerings=offerings.select("offering_id", "term_id"),
         terms=records["terms"].select("term_id").where(F.col("term_id") <= last_term),
         grades=records["grades"].select("grade_id", "quality_point"),
     )
-    return {"moment": moment, "inputs": inputs}
+    return {"moment": moment, "old": old, "lookups": lookups}
 
 
-def _still_holds(basis: dict[str, Any], current: dict[str, Any], records: Records) -> bool:
-    if not basis or basis["moment"] > current["moment"]:
-        return False
-    then = current if basis["moment"] == current["moment"] else _basis(records, basis["moment"])
-    return basis["inputs"] == then["inputs"]
+def _unsummed(feed: _Feed, basis: dict[str, Any]) -> DataFrame | None:
+    """Return the rows that the stored sums of old rows lack, or None if those no longer hold."""
+    old, was_new = _OldRows(*basis["old"]), _is_since(basis["moment"])
+    if basis["lookups"] != _basis(feed.records, basis["moment"], old)["lookups"]:
+        return None
+    if feed.still_has(files := basis.get("files")):
+        written = F.col("written_at")
+        unread = feed.entries.where(written >= files["new_from"])
+        return unread.where(was_new | (written > files["until"]))
+    return feed.entries.where(was_new) if _OldRows.of(feed.entries.where(~was_new)) == old else None
 
 
-def _sums(records: Records, chosen: Column, moment: str) -> DataFrame:
-    records = records.replacing(enrollments=records["enrollments"].where(chosen))
+def _sums(records: Records, entries: DataFrame, moment: str) -> DataFrame:
+    records = records.replacing(enrollments=entries)
     is_old = ~_is_since(moment)
     return (
         enrollment_rows(records, "grade", "term", "student")

@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
@@ -12,10 +13,25 @@ def fingerprints(**tables: DataFrame) -> dict[str, str]:
     """Digest each table's rows, however they are ordered or stored, in one scan of them all."""
 
     def hashed(name: str, rows: DataFrame) -> DataFrame:
-        # The hash skips nulls, so it also has to be told where they are.
-        row = F.xxhash64(*rows.columns, *(F.isnull(column) for column in rows.columns))
-        return rows.select(F.lit(name).alias("name"), row.cast("decimal(20)").alias("hash"))
+        return rows.select(F.lit(name).alias("name"), row_hash(rows.columns).alias("hash"))
 
     hashes = reduce(DataFrame.union, (hashed(*table) for table in tables.items()))
     digests = hashes.groupBy("name").agg(F.concat_ws(":", F.count("*"), F.sum("hash")))
     return dict.fromkeys(tables, "0") | dict(digests.collect())
+
+
+def row_hash(columns: Sequence[str]) -> Column:
+    """A hash that can be summed over any number of rows."""
+    # The hash skips nulls, so it also has to be told where they are.
+    return F.xxhash64(*columns, *map(F.isnull, columns)).cast("decimal(20)")
+
+
+def written_at() -> Column:
+    """When a row's file was last written, in milliseconds. A filter on it skips whole files."""
+    return F.unix_millis("_metadata.file_modification_time")
+
+
+def list_files(spark: SparkSession, path: str) -> DataFrame:
+    """Return the ``path``, ``length`` and ``written_at`` of the files there now, opening none."""
+    files = spark.read.format("binaryFile").load(path)
+    return files.select("path", "length", written_at().alias("written_at"))

@@ -6,6 +6,7 @@ The delivered lines, sound and broken, are made up for the tests.
 from __future__ import annotations
 
 import csv
+import os
 from datetime import date, datetime
 from functools import partial
 from pathlib import Path
@@ -25,9 +26,10 @@ from tests.support.college import (
     SPRING_23,
     SPRING_24,
     values,
+    write_table,
 )
 from tests.support.comparison import assert_matches_sql
-from tests.support.stops import stopping_at
+from tests.support.stops import stopping_at, unreadable
 
 OLD, NEW = datetime(2024, 5, 31, 23, 59), datetime(2024, 6, 1)
 
@@ -216,6 +218,36 @@ def test_every_refresh_equals_a_full_rebuild(spark, college, output):
     assert refreshed(new_since=later)[1] == (1, SPRING_23, 2, 3.0, "kept")
 
 
+def test_a_refresh_opens_no_file_that_it_has_summed_up(spark, college, output):
+    spring, fall = college.offering(SPRING_23), college.offering(FALL_23)
+    college.student(1)
+    records, later = college.save(), datetime(2024, 9, 1)
+    feed = Path(records, "enrollments.parquet")
+    feed.unlink()
+
+    def deliver(number, offering, grade, recorded_at):
+        college.enroll(1, offering, grade, recorded_at=recorded_at)
+        file = feed / f"{number}.parquet"
+        write_table(file, "enrollments", college.tables["enrollments"][-1:])
+        os.utime(file, (0, len(college.tables["enrollments"])))
+        return file
+
+    def refreshed(**options):
+        return values(ingest.refresh_term_gpa(spark, records, output=output, **options))
+
+    old, new = deliver(1, spring, "A", OLD), deliver(2, fall, "C", NEW)
+    refreshed()
+    with unreadable(old):
+        undated = deliver(3, spring, "C", None)
+        assert refreshed() == [(1, FALL_23, 1, 2.0, "added"), (1, SPRING_23, 2, 3.0, "kept")]
+        assert refreshed(new_since=later)[0] == (1, FALL_23, 1, 2.0, "kept")
+    with unreadable(old, new, undated):
+        deliver(4, fall, "A", later)
+        assert refreshed(new_since=later)[0] == (1, FALL_23, 2, 3.0, "revised")
+    deliver(1, spring, "F", OLD)
+    assert refreshed(new_since=later)[1] == (1, SPRING_23, 2, 1.0, "kept")
+
+
 def test_a_rerun_merges_the_rows_that_the_source_has_gained(spark, college, output):
     offering = college.offering(FALL_23)
     college.enroll(1, offering, "F", recorded_at=OLD)
