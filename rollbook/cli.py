@@ -1,4 +1,4 @@
-"""The command line: ``python -m rollbook`` with ``list``, ``run JOB ...`` or ``load TABLE ...``."""
+"""The command line: ``python -m rollbook`` with ``list``, ``run``, ``load`` or ``populate``."""
 
 from __future__ import annotations
 
@@ -8,12 +8,14 @@ import inspect
 import json
 from collections.abc import Iterator, Mapping, Sequence
 from datetime import date
+from pathlib import Path
 from typing import Any
 
 from pyspark.sql import SparkSession
 
 from rollbook.catalog import JOBS, PACKAGES, Job
 from rollbook.ingest.mapped import load_csv_sets
+from rollbook.ingest.population import FileKind, populate_tables, populated_records
 from rollbook.session import build_session
 from rollbook.sources.deliveries import read_delivery_files
 from rollbook.sources.formats import FORMATS
@@ -34,6 +36,12 @@ def main(argv: Sequence[str] | None = None) -> None:
         sets, headers = dict(options.files), dict(options.header)
         load_csv_sets(spark, options.table, sets, headers, options.output).misfits.show(1000, False)
         return
+    if options.command == "populate":
+        mapping = json.loads(options.mapping.read_text(encoding="utf-8"))
+        kinds = {name: FileKind.usual(**kind) for name, kind in mapping.items()}
+        spark = SparkSession.getActiveSession() or build_session(options.master)
+        populate_tables(spark, options.folder, options.output, kinds).show(1000, False)
+        return
 
     job = JOBS[options.job]
     try:
@@ -75,6 +83,7 @@ def _parser() -> argparse.ArgumentParser:
     tables = run.add_mutually_exclusive_group(required=True)
     tables.add_argument("--input", help="folder that holds <table>.parquet")
     tables.add_argument("--database", help="catalog database that holds the tables")
+    tables.add_argument("--populated", help="output folder of the populate command")
     run.add_argument("--deliveries", help="read extract_lines from <folder>/<number>/<table>.csv")
     run.add_argument("--output", help="folder to store the result in; without it, show a preview")
     run.add_argument("--format", choices=FORMATS, default="parquet", help="unless the job has one")
@@ -92,6 +101,16 @@ def _parser() -> argparse.ArgumentParser:
         load.add_argument(flag, action="append", default=[], type=_pair, metavar=form)
     load.add_argument("--output", required=True, help="folder to store the table in")
     load.add_argument("--master", help="Spark master, if not given to spark-submit")
+    populate = commands.add_parser("populate", help="load a folder of CSV files into the tables")
+    populate.add_argument("folder", help="folder of files, or of numbered deliveries of files")
+    populate.add_argument(
+        "--mapping",
+        required=True,
+        type=Path,
+        help='JSON file of {FILE_NAME: {"table": TABLE, "headers": {HEADER: COLUMN}}}',
+    )
+    populate.add_argument("--output", required=True, help="folder to store the tables in")
+    populate.add_argument("--master", help="Spark master, if not given to spark-submit")
     return parser
 
 
@@ -108,7 +127,10 @@ def _job_list() -> Iterator[str]:
 
 
 def _source(spark: SparkSession, options: argparse.Namespace) -> Source:
-    source = options.input or Records.from_catalog(spark, options.database)
+    if options.populated:
+        source = populated_records(spark, options.populated)
+    else:
+        source = options.input or Records.from_catalog(spark, options.database)
     if options.deliveries:
         lines = read_delivery_files(spark, options.deliveries)
         return open_records(spark, source).replacing(extract_lines=lines)

@@ -22,6 +22,7 @@ _NOTATIONS = {
     "int": r"[0-9]+",
     "double": r"[0-9]+(\.[0-9]+)?",
     "date": r"(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}",
+    "timestamp_ntz": r"(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}([ T][0-9:]{5,8}(\.[0-9]+)?)?",
 }
 _ID_NOTATION = r"[0-9]{1,18}"
 
@@ -31,11 +32,15 @@ def is_well_quoted(line: Column) -> Column:
     return ~line.contains('"') | _matches(line, _RECORD)
 
 
+def split_raw(line: Column) -> Column:
+    """The unquoted fields of a well-quoted line."""
+    quoted = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(f"({_FIELD}),"))
+    return F.when(line.contains('"'), F.transform(quoted, _unquote)).otherwise(F.split(line, ","))
+
+
 def split_fields(line: Column) -> Column:
     """The unquoted and cleaned fields of a well-quoted line."""
-    quoted = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(f"({_FIELD}),"))
-    fields = F.when(line.contains('"'), F.transform(quoted, _unquote)).otherwise(F.split(line, ","))
-    return F.transform(fields, clean_value)
+    return F.transform(split_raw(line), clean_value)
 
 
 def clean_value(text: Column) -> Column:

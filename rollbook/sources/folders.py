@@ -59,7 +59,8 @@ class Folder:
         self.rename(draft, name)
 
     def rename(self, old: str, new: str) -> None:
-        """Give an entry another name, which must be free."""
+        """Give an entry another name, which must be free and may lie in a new subfolder."""
+        self._files.mkdirs(self._entry(new).getParent())
         if self.has(new) or not self._files.rename(self._entry(old), self._entry(new)):
             raise FileExistsError(f"{self / new} was written by someone else")
 
