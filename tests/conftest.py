@@ -59,7 +59,7 @@ def session_with(spark) -> Callable[[dict], SparkSession]:
 def data_root() -> Path:
     """The folder that holds the sample tables at several scales."""
     if "TEST_DATA_DIR" not in os.environ:
-        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.001 and sf0.01", pytrace=False)
+        pytest.fail("set TEST_DATA_DIR to the folder of the sample tables", pytrace=False)
     return Path(os.environ["TEST_DATA_DIR"])
 
 

@@ -12,13 +12,19 @@ import pytest
 
 from rollbook import Records, streaming
 from rollbook.catalog import equivalent_sql
-from rollbook.session import BACKFILL_BATCHES, FILES_PER_BATCH
+from rollbook.session import BACKFILL_BATCHES, FILES_PER_BATCH, SHUFFLE_PARTITIONS, session_like
 from rollbook.sources.stored import StoredTable
 from tests.support.college import FALL_23, GRADE_IDS, values, write_table
 from tests.support.comparison import assert_matches_sql
 from tests.support.stops import stopping_at, unreadable
 
 
+@pytest.fixture(scope="module")
+def spark(spark):
+    """A session with few partitions, since each of them opens a state store of its own."""
+    return session_like(spark, {SHUFFLE_PARTITIONS.key: "2", BACKFILL_BATCHES.key: "1"})
+
+
 class Inbox:
     """A folder in which files of one table arrive."""
 
@@ -44,9 +50,9 @@ class Inbox:
     ],
 )
 def test_a_stop_within_a_batch_of_shuffled_rows_changes_nothing(
-    session_with, small_sample, tmp_path, output, job, feed, written_last
+    spark, small_sample, tmp_path, output, job, feed, written_last
 ):
-    spark = session_with({FILES_PER_BATCH.key: 1})
+    spark = session_like(spark, {FILES_PER_BATCH.key: "1"})
     rows = pq.read_table(f"{small_sample}/{feed}.parquet").to_pylist()
     random.Random(2).shuffle(rows)
     inbox = Inbox(tmp_path / "inbox", feed)
@@ -61,9 +67,8 @@ def test_a_stop_within_a_batch_of_shuffled_rows_changes_nothing(
 
 
 @pytest.mark.parametrize("name", streaming.__all__)
-def test_a_second_backfill_takes_in_what_the_source_has_gained(session_with, college, output, name):
-    spark, job = session_with({BACKFILL_BATCHES.key: 1}), getattr(streaming, name)
-    offering = college.offering(FALL_23)
+def test_a_second_backfill_takes_in_what_the_source_has_gained(spark, college, output, name):
+    job, offering = getattr(streaming, name), college.offering(FALL_23)
     for day, grade in enumerate("BF", start=1):
         for student in range(1, day + 1):
             college.enroll(student, offering, grade, recorded_at=datetime(2023, 12, day))
@@ -76,9 +81,9 @@ def test_a_second_backfill_takes_in_what_the_source_has_gained(session_with, col
 
 @pytest.mark.parametrize("name", streaming.__all__)
 def test_scattered_arrivals_meet_the_backfill_without_reading_any_history(
-    session_with, small_sample, tmp_path, output, name
+    spark, small_sample, tmp_path, output, name
 ):
-    spark, job = session_with({BACKFILL_BATCHES.key: 1}), getattr(streaming, name)
+    job = getattr(streaming, name)
     feed = "extract_lines" if job is streaming.stream_student_deliveries else "enrollments"
     rows = pq.read_table(f"{small_sample}/{feed}.parquet").to_pylist()
     random.Random(4).shuffle(rows)
