@@ -61,7 +61,8 @@ def starter_labels(spark: SparkSession) -> DataFrame:
     """Return a small table of ``url`` and ``blocked``, to train on until there is a better one.
 
     Its addresses are invented and labelled by hand. Gambling, adult, pill, advertising and spam
-    pages are blocked, some for their host and some for their path.
+    pages are blocked, some for their host and some for their path. Each is followed by a harmless
+    twin, so that nothing else about its address looks suspect.
     """
     _, *lines = (resources.files(__package__) / "labelled_urls.csv").read_text().splitlines()
     rows = spark.range(1, numPartitions=1).select(F.explode(F.lit(lines)).alias("line"))
@@ -145,14 +146,16 @@ def _with_parts(pages: DataFrame) -> DataFrame:
 
 
 def _features(host: Column, path: Column, buckets: int) -> Column:
-    """The distinct buckets of the n-grams, and the intercept's own, which every URL has."""
+    """The distinct buckets of the n-grams, and the intercept's own, which every URL has.
 
-    def grams(field: str, text: Column) -> Column:
+    Host and path share their buckets, so a word that was labelled in one counts in the other.
+    """
+
+    def grams(text: Column) -> Column:
         def hashed(characters: Column, length: int) -> Column:
             starts = F.sequence(F.lit(1), F.greatest(F.size(characters) - length + 1, F.lit(1)))
             return F.transform(
-                starts,
-                lambda at: F.pmod(F.hash(F.lit(field), F.slice(characters, at, length)), buckets),
+                starts, lambda at: F.pmod(F.hash(F.slice(characters, at, length)), buckets)
             )
 
         def all_lengths(characters: Column) -> Column:
@@ -162,7 +165,7 @@ def _features(host: Column, path: Column, buckets: int) -> Column:
         characters = F.split(F.concat(F.lit("^"), text, F.lit("$")), "")
         return computed_once(characters, all_lengths)
 
-    return F.array_distinct(F.concat(grams("host", host), grams("path", path), F.lit([buckets])))
+    return F.array_distinct(F.concat(grams(host), grams(path), F.lit([buckets])))
 
 
 def _minimize(
