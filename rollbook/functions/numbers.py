@@ -32,3 +32,10 @@ def bitset_word(number: Column | str) -> Column:
 def bitset_bit(number: Column) -> Column:
     """A 64-bit word in which only the integer's own bit is set."""
     return F.call_function("shiftleft", F.lit(1).cast("bigint"), number.bitwiseAND(63).cast("int"))
+
+
+def bitset_below(number: Column, word: Column) -> Column:
+    """One 64-bit word of the bit set of all integers below a number."""
+    ones, own = F.lit(-1).cast("bigint"), bitset_word(number)
+    partly = F.bitwise_not(F.call_function("shiftleft", ones, number.bitwiseAND(63).cast("int")))
+    return F.when(word < own, ones).when(word == own, partly).otherwise(0)

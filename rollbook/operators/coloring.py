@@ -5,26 +5,25 @@ Manne, 2000). Of the nodes with one color in a group, the one that has held it l
 a fixed hash decides among equals. The k-th in line behind it takes its own k-th free color, so even
 a large group sorts itself out in one pass. A node that has a free color below its own moves down.
 
+A node is final once it keeps its color and final neighbors hold all lower ones. It shows itself for
+one more pass, its neighbors remember its color, and then its memberships are shuffled no more.
+
 The work is done on the memberships, with the colors in use as bit sets, so the conflicting pairs
-are never listed. Once few nodes move, a pass looks only at those that a move can have unsettled,
-and at their groups. The result depends only on the memberships.
+are never listed. The result depends only on the memberships.
 """
 
 from __future__ import annotations
 
-from itertools import count
-
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from rollbook.functions.numbers import bitset_bit, bitset_word, zero_if_null
+from rollbook.functions.numbers import bitset_below, bitset_bit, bitset_word, zero_if_null
 from rollbook.operators.repeated_join import RepeatedJoin
-from rollbook.sources.scratch import materialize, materialize_measured, release, temporary_steps
+from rollbook.sources.scratch import materialize, materialize_measured, release
 
 _GROUP = ["part", "group"]
-
-# Above this share of moving nodes, finding the unsettled ones costs more than it saves.
-_FEW_MOVES = 0.02
+_HOLDER = ["node", "color", "age"]
+_OPEN, _FINAL, _GONE = range(3)
 
 
 def first_fit_colors(members: DataFrame) -> DataFrame:
@@ -34,58 +33,61 @@ def first_fit_colors(members: DataFrame) -> DataFrame:
     are told apart within a part. The passes end when no node moves, which must happen: of the nodes
     that still move, the one with the least hash never loses and so only moves down.
     """
-    state = members.select("node").distinct().withColumns({"color": F.lit(1), "since": F.lit(0)})
-    state, moving = materialize(state), 1.0
-    members = members.withColumn("cell", F.xxhash64(*_GROUP))
-    with RepeatedJoin(members, "node") as by_node, RepeatedJoin(members, "cell") as by_group:
-        for step in count(1):
-            previous = state
-            with temporary_steps() as steps:
-                if moving > _FEW_MOVES:
-                    repaired = _repaired(by_node.join(previous), step)
-                else:
-                    repaired = _repaired_near_moves(previous, by_node, by_group, step)
-                has_moved = (F.col("since") == step).cast("int")
-                state, measured = materialize_measured(repaired, moving=F.avg(has_moved))
-                steps.pop()
+    start = {
+        "color": F.lit(1),
+        "age": F.lit(0),
+        "phase": F.lit(_OPEN),
+        "barred": F.create_map().cast("map<int,bigint>"),
+    }
+    state = materialize(members.select("node").distinct().withColumns(start))
+    phase = F.col("phase")
+    with RepeatedJoin(members, "node") as memberships:
+        while True:
+            previous, shown = state, state.where(phase != _GONE).drop("barred")
+            seen = _seen_in_groups(memberships.join(shown))
+            gone = state.where(phase != _OPEN).withColumn("phase", F.lit(_GONE))
+            state, measured = materialize_measured(
+                _repaired(state.where(phase == _OPEN), seen).union(gone), youngest=F.min("age")
+            )
             release(previous)
-            if not (moving := measured["moving"]):
+            if measured["youngest"] != 0:
                 return state.select("node", "color")
 
 
-def _repaired_near_moves(
-    state: DataFrame, by_node: RepeatedJoin, by_group: RepeatedJoin, step: int
-) -> DataFrame:
-    """Repair the nodes that just moved, and their neighbors above a color that one of them left."""
-    has_moved = F.col("since") == step - 1
-    left = by_node.join(state.where(has_moved)).groupBy("cell").agg(F.min("last").alias("left"))
-    around = by_group.join(materialize(left)).join(state, "node")
-    unsettled = around.where(has_moved | (F.col("color") > F.col("left"))).select("node").distinct()
-    unsettled = materialize(unsettled)
-    watched = materialize(by_node.join(unsettled).select("cell").distinct())
-    repaired = _repaired(by_group.join(watched).join(state, "node"), step)
-    return repaired.join(unsettled, "node", "semi").union(state.join(unsettled, "node", "anti"))
-
-
-def _repaired(placed: DataFrame, step: int) -> DataFrame:
-    """Return each node's next ``color``, ``since`` which step it has had it, and its ``last``."""
+def _seen_in_groups(placed: DataFrame) -> DataFrame:
+    """Tell open nodes how far ``behind`` they are, which ``bits`` are used and which ``fixed``."""
     # Each window's keys begin with the next one's, so one shuffle and one sort serve all three.
-    in_line = Window.partitionBy(*_GROUP, "word", "color").orderBy("since", F.xxhash64("node"))
+    seniority = F.desc("age"), F.xxhash64("node")
+    in_line = Window.partitionBy(*_GROUP, "word", "color").orderBy(*seniority)
     same_word, group = Window.partitionBy(*_GROUP, "word"), Window.partitionBy(*_GROUP)
-    views = (
+    bit, is_open = bitset_bit(F.col("color")), F.col("phase") == _OPEN
+    bits, fixed = (F.bit_or(own).over(same_word) for own in (bit, F.when(~is_open, bit)))
+    return (
         placed.repartition(*_GROUP)
         .withColumn("word", bitset_word("color"))
         .withColumn("behind", F.row_number().over(in_line) - 1)
-        .withColumn("bits", F.bit_or(bitset_bit(F.col("color"))).over(same_word))
-        .withColumn("used", F.collect_set(F.struct("word", "bits")).over(group))
-        .select("node", "color", "since", "behind", F.inline("used"))
-        .groupBy("node", "color", "since", "word")
-        .agg(F.max("behind").alias("behind"), F.bit_or("bits").alias("bits"))
-        .groupBy("node", "color", "since")
+        .withColumns({"bits": bits, "fixed": fixed})
+        .withColumn("used", F.collect_set(F.struct("word", "bits", "fixed")).over(group))
+        .where(is_open)
+        .select(*_HOLDER, "behind", F.inline("used"))
+    )
+
+
+def _repaired(nodes: DataFrame, seen: DataFrame) -> DataFrame:
+    """Return the next state of the open nodes, with the colors of final neighbors ``barred``."""
+    remembered = nodes.select(*_HOLDER, F.lit(0), F.explode("barred").alias("word", "bits"))
+    fixed_below = F.col("fixed").bitwiseAND(bitset_below(F.col("color"), F.col("word")))
+    views = (
+        seen.union(remembered.withColumn("fixed", F.col("bits")))
+        .groupBy(*_HOLDER, "word")
+        .agg(F.max("behind").alias("behind"), *(F.bit_or(n).alias(n) for n in ("bits", "fixed")))
+        .groupBy(*_HOLDER)
         .agg(
             F.max("behind").alias("behind"),
             F.map_from_entries(F.collect_list(F.struct("word", "bits"))).alias("used"),
+            F.map_from_entries(F.collect_list(F.struct("word", "fixed"))).alias("barred"),
             F.sum(F.bit_count("bits")).cast("int").alias("n_used"),
+            zero_if_null(F.sum(F.bit_count(fixed_below))).alias("n_below"),
         )
     )
 
@@ -93,9 +95,14 @@ def _repaired(placed: DataFrame, step: int) -> DataFrame:
         bits = zero_if_null(F.try_element_at("used", bitset_word(color)))
         return bits.bitwiseAND(bitset_bit(color)) == 0
 
-    behind = F.col("behind")
+    behind, color = F.col("behind"), F.col("color")
     free = F.filter(F.sequence(F.lit(1), F.col("n_used") + behind + 1), is_free)
     choice = F.element_at(free, F.greatest(behind, F.lit(1)))
-    chosen = views.withColumn("next", F.least(choice, F.when(behind == 0, F.col("color"))))
-    since = F.when(F.col("next") == F.col("color"), F.col("since")).otherwise(step)
-    return chosen.select("node", "next", since, "color").toDF("node", "color", "since", "last")
+    is_final = (behind == 0) & (F.col("n_below") == color - 1)
+    return views.withColumn("next", F.least(choice, F.when(behind == 0, color))).select(
+        "node",
+        F.col("next").alias("color"),
+        F.when(F.col("next") == color, F.col("age") + 1).otherwise(0).alias("age"),
+        F.when(is_final, _FINAL).otherwise(_OPEN).alias("phase"),
+        "barred",
+    )

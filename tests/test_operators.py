@@ -229,14 +229,14 @@ def written_steps(monkeypatch):
 @pytest.fixture
 def passes(monkeypatch):
     """The number of memberships that each coloring pass of this thread works on."""
-    sizes, repair, thread = [], coloring._repaired, threading.current_thread()
+    sizes, look, thread = [], coloring._seen_in_groups, threading.current_thread()
 
-    def recording(placed, step):
+    def recording(placed):
         if threading.current_thread() is thread:
             sizes.append(placed.count())
-        return repair(placed, step)
+        return look(placed)
 
-    monkeypatch.setattr(coloring, "_repaired", recording)
+    monkeypatch.setattr(coloring, "_seen_in_groups", recording)
     return sizes
 
 
