@@ -21,6 +21,7 @@ from rollbook.functions.csv_text import (
     split_fields,
 )
 from rollbook.operators.groups import OrderedGroups
+from rollbook.sources.first_lines import first_lines
 from rollbook.sources.schemas import TABLES
 from rollbook.sources.scratch import materialize
 
@@ -38,23 +39,25 @@ _LINE_IDS_PER_DELIVERY = 10**10
 def read_delivery_files(spark: SparkSession, folder: str) -> DataFrame:
     """Read ``<folder>/<delivery_id>/<table>.csv`` as rows of ``extract_lines``.
 
-    A large file is read and numbered by many tasks. A line's id depends only on its own delivery,
-    so deliveries can be read separately and merged later.
+    The files are scanned once, a large one by many tasks. A line's id depends only on its own
+    delivery, so deliveries can be read separately and merged later.
     """
     pattern = f"{folder}/[0-9]*/*.csv"
     lines = spark.read.text(pattern).select(
-        *_file_columns(),
+        *_file_columns("_metadata.file_path"),
         F.col("_metadata.file_block_start").alias("block"),
         F.monotonically_increasing_id().alias("place_in_block"),
         F.col("value").alias("text"),
     )
+    lines = materialize(lines)
     numbered = (
         OrderedGroups.of(lines, ["delivery_id"], ["file_name", "block", "place_in_block"])
         .running_sums(position=F.lit(1))
         .totals("file_name", header_position=F.min("position"))
         .rows()
     )
-    marks = materialize(_marked_files(spark, pattern))
+    marked = first_lines(spark, pattern).where("is_marked")
+    marks = marked.select(*_file_columns("file"), F.lit(BYTE_ORDER_MARK).alias("mark"))
     line_no = F.col("position") - F.col("header_position") + 1
     return numbered.join(marks, ["delivery_id", "file_name"], "left").select(
         (F.col("delivery_id") * _LINE_IDS_PER_DELIVERY + F.col("position")).alias("line_id"),
@@ -133,16 +136,6 @@ def _field(place: int) -> Column:
     return F.get("fields", place)
 
 
-def _file_columns() -> list[Column]:
-    folder_name = F.regexp_extract("_metadata.file_path", r"/([^/]+)/[^/]+$", 1)
-    return [folder_name.cast("bigint").alias("delivery_id"), F.col("_metadata.file_name")]
-
-
-def _marked_files(spark: SparkSession, pattern: str) -> DataFrame:
-    """Find the files with a byte-order ``mark``, which the text reader swallows.
-
-    They are the ones that are longer than the lines and line feeds that it returns.
-    """
-    unread = F.max("_metadata.file_size") - F.sum(F.octet_length("value") + 1)
-    files = spark.read.text(pattern, lineSep="\n").groupBy(*_file_columns())
-    return files.agg(F.when(unread > 0, BYTE_ORDER_MARK).alias("mark")).dropna(subset="mark")
+def _file_columns(path: str) -> list[Column]:
+    folder, name = (F.regexp_extract(path, r"/([^/]+)/([^/]+)$", part) for part in (1, 2))
+    return [folder.cast("bigint").alias("delivery_id"), name.alias("file_name")]

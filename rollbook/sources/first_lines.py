@@ -8,37 +8,43 @@ from functools import cache
 from urllib.parse import unquote, urlsplit
 
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyarrow.fs import FileSystem
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rollbook.functions.csv_text import BYTE_ORDER_MARK
 from rollbook.sources.scratch import materialize, release
 
 # Hadoop's names for file systems that Arrow knows by another, and codecs that only Hadoop reads.
 _ARROW_SCHEMES = {"s3a": "s3"}
 _HADOOP_CODECS = (".deflate", ".lz4", ".snappy")
 
+_FIRST_LINES = "file string, size long, line string, is_marked boolean"
+
 
 def first_lines(spark: SparkSession, path: str, recursive: bool = False) -> DataFrame:
     """Return each non-empty ``file`` as a URI, with its ``size`` and first ``line``.
 
-    The line has neither a byte-order mark nor its line feed, but keeps a carriage return. Tasks
-    open the files with Arrow and stop at that line. Only where Arrow cannot reach one of them, or
-    cannot unpack it, does Spark's text reader go through the files instead.
+    The line has no line feed, but keeps a carriage return. ``is_marked`` says whether a byte-order
+    mark stood before it. Tasks open the files with Arrow and stop at that line. Only where Arrow
+    cannot reach one of them, or cannot unpack it, does Spark's text reader scan the files instead.
     """
     reader = spark.read.option("recursiveFileLookup", recursive)
     file = [F.col("_metadata.file_path").alias("file"), F.col("_metadata.file_size").alias("size")]
     listed = reader.format("binaryFile").load(path).where("length > 0").select(file)
-    peeked = materialize(listed.mapInArrow(_peek, "file string, size long, line string"))
+    peeked = materialize(listed.mapInArrow(_peek, _FIRST_LINES))
     if peeked.where("line IS NULL").isEmpty():
         return peeked
     release(peeked)
+    place = F.when(F.col("_metadata.file_block_start") == 0, F.monotonically_increasing_id())
+    # The text reader swallows a mark, which leaves the file longer than its lines and line feeds.
+    is_marked = F.col("size") > F.sum(F.octet_length("value") + 1)
     return materialize(
         reader.text(path, lineSep="\n")
-        .where("_metadata.file_block_start = 0")
-        .select(*file, "value", F.monotonically_increasing_id().alias("place"))
+        .select(*file, "value", place.alias("place"))
         .groupBy("file", "size")
-        .agg(F.min_by("value", "place").alias("line"))
+        .agg(F.min_by("value", "place").alias("line"), is_marked.alias("is_marked"))
     )
 
 
@@ -46,7 +52,9 @@ def _peek(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     connect = cache(_connect)
     for batch in batches:
         lines = [_first_line(file, connect) for file in batch["file"].to_pylist()]
-        yield batch.append_column("line", pa.array(lines, pa.string()))
+        lines = pa.array(lines, pa.string())
+        batch = batch.append_column("line", pc.utf8_ltrim(lines, BYTE_ORDER_MARK))
+        yield batch.append_column("is_marked", pc.starts_with(lines, BYTE_ORDER_MARK))
 
 
 def _connect(scheme: str, host: str) -> tuple[FileSystem | None, str]:
@@ -63,6 +71,6 @@ def _first_line(file: str, connect: Callable) -> str | None:
         return None
     try:
         with io.BufferedReader(files.open_input_stream(root.rstrip("/") + unquote(path))) as stream:
-            return stream.readline().removesuffix(b"\n").decode("utf-8-sig", errors="replace")
+            return stream.readline().removesuffix(b"\n").decode(errors="replace")
     except OSError:
         return None

@@ -34,6 +34,8 @@ def arriving(
     Backfill and inbox are two sources of one query, whichever is in use. They thus share one
     checkpoint and one state, and either may follow the other.
     """
+    if Folder(spark, output).has("progress"):
+        raise ValueError(f"{output} holds the state of a version before 0.3; use a new folder")
     session, batch_files = session_like(spark, _STATE_SETTINGS), FILES_PER_BATCH.get(spark)
 
     def files(path: str, per_batch: int) -> DataFrame:

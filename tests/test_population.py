@@ -36,7 +36,7 @@ def stored(spark, output: str, name: str):
 
 def test_every_line_is_loaded_or_quarantined_and_every_misfit_warned_of(spark, tmp_path, output):
     files = {
-        "1/People.csv": '﻿Nr,N,Card\n1," Roe, Jr ",C-1\n\n2,"Open,C-2\n3,Poe\nx,Doe,C-4\n',
+        "1/People.csv": '\ufeffNr,N,Card\n1," Roe, Jr ",C-1\n\n2,"Open,C-2\n3,Poe\nx,Doe,C-4\n',
         "2/People.csv": 'N,"Id",Nr\r\nNULL,1,9\r\nNULL,1,9\r\nN,"Id",Nr\r\nLee,,5',
         "3/People.csv": "nr,N\n7,Case\n",
         "1/Rooms + keys.csv": "Label,RoomID,BuildingID\n037,1,2\n214B,2,two\n",

@@ -21,6 +21,7 @@ from rollbook.session import MAX_GROUP_ROWS
 from rollbook.sources.csv_tables import LayoutWarning, conform_table, find_layouts, read_csv_table
 from rollbook.sources.deliveries import FILE_FIELDS, check_lines, read_delivery_files
 from rollbook.sources.exports import export
+from rollbook.sources.first_lines import first_lines
 from rollbook.sources.folders import Folder, Manifest
 from rollbook.sources.formats import CSV, FORMATS
 from rollbook.sources.literals import literal_table
@@ -284,11 +285,16 @@ def test_many_files_are_scanned_once_and_only_departing_ones_listed(spark, tmp_p
 
 
 def test_files_that_only_spark_can_open_are_still_read_by_their_headers(spark, tmp_path):
-    (tmp_path / "a.csv.deflate").write_bytes(zlib.compress(b"Building,BuildingID\nWEST,1\n"))
+    marked = "\ufeffBuilding,BuildingID\nWEST,1\n"
+    (tmp_path / "a.csv.deflate").write_bytes(zlib.compress(marked.encode()))
     (tmp_path / "b.csv").write_bytes(b"BuildingID,Building\n2,EAST\n")
     (tmp_path / "empty.csv").touch()
 
     assert values(read_csv_table(spark, str(tmp_path), "buildings")) == [(1, "WEST"), (2, "EAST")]
+    assert values(first_lines(spark, str(tmp_path)), "line", "is_marked") == [
+        ("Building,BuildingID", True),
+        ("BuildingID,Building", False),
+    ]
 
 
 def test_files_without_headers_are_refused_at_a_limit_that_can_be_set(spark, tmp_path):
