@@ -12,7 +12,6 @@ thirty bytes. Two different phrases that leave the same node are confused once i
 from __future__ import annotations
 
 from collections.abc import Iterator
-from dataclasses import dataclass
 from functools import partial, reduce
 from itertools import pairwise
 
@@ -24,7 +23,7 @@ from pyspark.sql import functions as F
 from rollbook.llm.arrays import Ragged, bounds_of, numbers, portions, run_bounds
 from rollbook.llm.corpus import one_row_per_id, settle, settled
 from rollbook.llm.parcels import PARCELS, deliver, pack, records_of, spread, unpack
-from rollbook.llm.suffix_groups import PrefixPlan, suffixes_of
+from rollbook.llm.suffix_groups import PrefixPlan, plan_groups, suffixes_of
 from rollbook.llm.suffix_tree import Subtree
 from rollbook.llm.words import in_word
 from rollbook.llm.workers import tidy
@@ -77,74 +76,70 @@ def maximal_repeats(
     if min(window, phrase_words, group_suffixes, waves) < 1:
         raise ValueError("window, phrase_words, group_suffixes and waves must be positive")
     docs = one_row_per_id(docs.select(F.col("doc_id").cast("long"), "text"), "doc_id")
-    plan = PrefixPlan.of(docs, window, group_suffixes, max_prefixes)
-    forest = _Forest(plan, phrase_words, min(waves, plan.groups))
-    links = [settle(forest.links(docs, wave)) for wave in range(forest.waves)]
+    plan = plan_groups(docs, window, group_suffixes, max_prefixes)
+    waves = min(waves, plan.groups)
+    links = [settle(_links(docs, plan, phrase_words, wave, waves)) for wave in range(waves)]
     if plan.has_crowded_windows:
-        links.append(forest.crowded_links(docs))
+        links.append(_crowded_links(docs, plan))
     return deliver(reduce(DataFrame.union, links), partial(_join_links, window), _REPEATS)
 
 
-@dataclass(frozen=True)
-class _Forest:
-    """Builds the subtrees, and addresses the links that they give to the later documents."""
-
-    plan: PrefixPlan
-    phrase_words: int
-    waves: int
-
-    def links(self, docs: DataFrame, wave: int) -> DataFrame:
-        """Link the leaves of the deep nodes in one wave's share of the groups."""
-        plan = self.plan
-        phrases = list(pairwise([*range(0, plan.depth, self.phrase_words), plan.depth]))
-        kind = np.dtype([("symbols", "u8", (len(phrases),)), ("start", "u4"), ("doc_id", "i8")])
-
-        def send(batches: Batches) -> Batches:
-            for suffixes in suffixes_of(batches, plan.depth):
-                prefixes, crowded = plan.prefixes(suffixes)
-                groups = ((prefixes >> 32) * np.uint64(plan.groups) >> 32).astype(np.uint32)
-                is_due = groups % self.waves == wave
-                is_due[crowded] = False
-                due = suffixes.take(np.flatnonzero(is_due))
-                records = records_of(kind, len(due), start=due.starts, doc_id=due.doc_ids)
-                for level, phrase in enumerate(phrases):
-                    records["symbols"][:, level] = due.fingerprints(*phrase)
-                yield pack(groups[is_due], records)
-
-        def build(_: int, rows: pa.RecordBatch) -> Batches:
-            records = unpack(rows, kind)
-            nodes = Subtree.of(records["symbols"]).deep_nodes(len(phrases))
-            ids, starts = records["doc_id"][nodes.values], records["start"][nodes.values]
-            first_id = _least_of_node(nodes, ids)
-            first_start = _least_of_node(nodes, np.where(ids == first_id, starts, 2**32 - 1))
-            yield self._to_documents(starts, ids, first_start, first_id)
-
-        return deliver(docs.mapInArrow(tidy(send), PARCELS), build, PARCELS)
-
-    def crowded_links(self, docs: DataFrame) -> DataFrame:
-        """Link the leaves of prefixes as long as a window. Each is a deep node in itself."""
-
-        def list_leaves(batches: Batches) -> Batches:
-            for suffixes in suffixes_of(batches, self.plan.depth):
-                prefixes, crowded = self.plan.prefixes(suffixes)
-                leaves, nodes = suffixes.take(crowded), prefixes[crowded].view(np.int64)
-                yield pa.record_batch({"node": nodes, "id": leaves.doc_ids, "start": leaves.starts})
-
-        def address(batches: Batches) -> Batches:
-            return (self._to_documents(*numbers(batch, *_LINK.names)) for batch in batches)
-
-        leaves = settle(docs.mapInArrow(tidy(list_leaves), "node long, id long, start long"))
-        firsts = leaves.groupBy("node").agg(F.min(F.struct("id", "start")).alias("first"))
-        # There is one row for each listed prefix at most.
-        linked = leaves.join(F.broadcast(firsts), "node")
-        linked = linked.select("start", "id", "first.start", "first.id").toDF(*_LINK.names)
-        return linked.mapInArrow(address, PARCELS)
-
-    def _to_documents(self, *columns: np.ndarray) -> pa.RecordBatch:
-        links = records_of(_LINK, len(columns[0]), **dict(zip(_LINK.names, columns)))
-        later = (links["doc_id"] != links["source_id"]) | (links["start"] != links["source_start"])
-        links = links.compress(later)
-        return pack(spread(links["doc_id"], self.plan.groups), links)
+def _links(
+    docs: DataFrame, plan: PrefixPlan, phrase_words: int, wave: int, waves: int
+) -> DataFrame:
+    """Link the leaves of the deep nodes in one wave's share of the groups."""
+    phrases = list(pairwise([*range(0, plan.depth, phrase_words), plan.depth]))
+    kind = np.dtype([("symbols", "u8", (len(phrases),)), ("start", "u4"), ("doc_id", "i8")])
+
+    def send(batches: Batches) -> Batches:
+        for suffixes in suffixes_of(batches, plan.depth):
+            prefixes, crowded = plan.prefixes(suffixes)
+            groups = ((prefixes >> 32) * np.uint64(plan.groups) >> 32).astype(np.uint32)
+            is_due = groups % waves == wave
+            is_due[crowded] = False
+            due = suffixes.take(np.flatnonzero(is_due))
+            records = records_of(kind, len(due), start=due.starts, doc_id=due.doc_ids)
+            for level, phrase in enumerate(phrases):
+                records["symbols"][:, level] = due.fingerprints(*phrase)
+            yield pack(groups[is_due], records)
+
+    def build(_: int, rows: pa.RecordBatch) -> Batches:
+        records = unpack(rows, kind)
+        nodes = Subtree.of(records["symbols"]).deep_nodes(len(phrases))
+        ids, starts = records["doc_id"][nodes.values], records["start"][nodes.values]
+        first_id = _least_of_node(nodes, ids)
+        first_start = _least_of_node(nodes, np.where(ids == first_id, starts, 2**32 - 1))
+        yield _to_documents(plan.groups, starts, ids, first_start, first_id)
+
+    return deliver(docs.mapInArrow(tidy(send), PARCELS), build, PARCELS)
+
+
+def _crowded_links(docs: DataFrame, plan: PrefixPlan) -> DataFrame:
+    """Link the leaves of prefixes as long as a window. Each is a deep node in it"""
+
+    def list_leaves(batches: Batches) -> Batches:
+        for suffixes in suffixes_of(batches, plan.depth):
+            prefixes, crowded = plan.prefixes(suffixes)
+            leaves, nodes = suffixes.take(crowded), prefixes[crowded].view(np.int64)
+            yield pa.record_batch({"node": nodes, "id": leaves.doc_ids, "start": leaves.starts})
+
+    def address(batches: Batches) -> Batches:
+        return (_to_documents(plan.groups, *numbers(batch, *_LINK.names)) for batch in batches)
+
+    leaves = settle(docs.mapInArrow(tidy(list_leaves), "node long, id long, start long"))
+    firsts = leaves.groupBy("node").agg(F.min(F.struct("id", "start")).alias("first"))
+    # There is one row for each listed prefix at most.
+    linked = leaves.join(F.broadcast(firsts), "node")
+    linked = linked.select("start", "id", "first.start", "first.id").toDF(*_LINK.names)
+    return linked.mapInArrow(address, PARCELS)
+
+
+def _to_documents(buckets: int, *columns: np.ndarray) -> pa.RecordBatch:
+    """Address the links to their documents, but for those of the earliest leaves themselves."""
+    links = records_of(_LINK, len(columns[0]), **dict(zip(_LINK.names, columns)))
+    later = (links["doc_id"] != links["source_id"]) | (links["start"] != links["source_start"])
+    links = links.compress(later)
+    return pack(spread(links["doc_id"], plan.groups), links)
 
 
 def _least_of_node(nodes: Ragged, values: np.ndarray) -> np.ndarray:

@@ -78,34 +78,6 @@ class PrefixPlan:
     groups: int
     has_crowded_windows: bool
 
-    @classmethod
-    def of(cls, docs: DataFrame, depth: int, group_suffixes: int, max_prefixes: int) -> PrefixPlan:
-        """Find the crowded prefixes of all lengths in one pass.
-
-        At most ``max_prefixes`` are listed. Where there are more, no prefix is left so short that
-        the rest would have to be known.
-        """
-        rate = min(1.0, _SAMPLES_PER_PREFIX * _PREFIXES_PER_GROUP / group_suffixes)
-        drawn = docs.mapInArrow(tidy(partial(_draw, depth, rate)), "words long, prefix long")
-        sizes = settle(drawn.groupBy("words", "prefix").agg((F.count("*") / rate).alias("size")))
-        is_crowded = F.col("size") > group_suffixes / _PREFIXES_PER_GROUP
-        by_length = sizes.groupBy("words").agg(F.count_if(is_crowded), F.sum("size")).collect()
-
-        shortest, listed = depth, 0
-        for words, count, _ in sorted(by_length, reverse=True):
-            if (listed := listed + count) <= max_prefixes:
-                shortest = words
-        wanted = sizes.where(is_crowded & (F.col("words") >= shortest))
-        crowded = wanted.orderBy(F.desc("size"), "prefix").limit(max_prefixes).toArrow()
-        release(sizes)
-        return cls(
-            shortest,
-            depth,
-            np.sort(crowded["prefix"].to_numpy().view(np.uint64)),
-            math.ceil(max((total for *_, total in by_length), default=1) / group_suffixes),
-            depth in crowded["words"].to_numpy(),
-        )
-
     def prefixes(self, suffixes: Suffixes) -> tuple[np.ndarray, np.ndarray]:
         """Return each suffix's prefix, and those suffixes that even the longest leaves crowded."""
         prefixes = suffixes.fingerprints(0, self.shortest)
@@ -122,6 +94,34 @@ class PrefixPlan:
         return self.crowded.take(np.searchsorted(self.crowded, prefixes), mode="clip") == prefixes
 
 
+def plan_groups(docs: DataFrame, depth: int, group_suffixes: int, max_prefixes: int) -> PrefixPlan:
+    """Find the crowded prefixes of all lengths in one pass.
+
+    At most ``max_prefixes`` are listed. Where there are more, no prefix is left so short that
+    the rest would have to be known.
+    """
+    rate = min(1.0, _SAMPLES_PER_PREFIX * _PREFIXES_PER_GROUP / group_suffixes)
+    drawn = docs.mapInArrow(tidy(partial(_draw, depth, rate)), "words long, prefix long")
+    sizes = settle(drawn.groupBy("words", "prefix").agg((F.count("*") / rate).alias("size")))
+    is_crowded = F.col("size") > group_suffixes / _PREFIXES_PER_GROUP
+    by_length = sizes.groupBy("words").agg(F.count_if(is_crowded), F.sum("size")).collect()
+
+    shortest, listed = depth, 0
+    for words, count, _ in sorted(by_length, reverse=True):
+        if (listed := listed + count) <= max_prefixes:
+            shortest = words
+    wanted = sizes.where(is_crowded & (F.col("words") >= shortest))
+    crowded = wanted.orderBy(F.desc("size"), "prefix").limit(max_prefixes).toArrow()
+    release(sizes)
+    return PrefixPlan(
+        shortest,
+        depth,
+        np.sort(crowded["prefix"].to_numpy().view(np.uint64)),
+        math.ceil(max((total for *_, total in by_length), default=1) / group_suffixes),
+        depth in crowded["words"].to_numpy(),
+    )
+
+
 def _draw(depth: int, rate: float, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """List the prefixes of every length of the suffixes that a hash of their place picks."""
     for suffixes in suffixes_of(batches, depth):

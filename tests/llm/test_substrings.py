@@ -12,7 +12,7 @@ import pytest
 from rollbook.catalog import equivalent_sql
 from rollbook.llm import jobs
 from rollbook.llm.substrings import drop_later_repeats, maximal_repeats
-from rollbook.llm.suffix_groups import PrefixPlan, suffixes_of
+from rollbook.llm.suffix_groups import plan_groups, suffixes_of
 from rollbook.llm.suffix_tree import Subtree
 from tests.llm.support import by_id, edited, frame, prose, sql_rows, with_clashing_columns
 from tests.support.college import values
@@ -65,7 +65,7 @@ def test_prefixes_grow_until_the_groups_are_even(spark, rng, max_prefixes):
     texts = [" ".join(f"of the {rng.random()}" for _ in range(100)) for _ in range(100)]
     batch = pa.record_batch({"doc_id": range(100), "text": texts})
 
-    plan = PrefixPlan.of(frame(spark, enumerate(texts)), 20, 2000, max_prefixes)
+    plan = plan_groups(frame(spark, enumerate(texts)), 20, 2000, max_prefixes)
 
     (suffixes,) = suffixes_of([batch], 20)
     prefixes, still_crowded = plan.prefixes(suffixes)
