@@ -139,7 +139,7 @@ def _to_documents(buckets: int, *columns: np.ndarray) -> pa.RecordBatch:
     links = records_of(_LINK, len(columns[0]), **dict(zip(_LINK.names, columns)))
     later = (links["doc_id"] != links["source_id"]) | (links["start"] != links["source_start"])
     links = links.compress(later)
-    return pack(spread(links["doc_id"], plan.groups), links)
+    return pack(spread(links["doc_id"], buckets), links)
 
 
 def _least_of_node(nodes: Ragged, values: np.ndarray) -> np.ndarray:
