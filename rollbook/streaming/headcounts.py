@@ -1,15 +1,13 @@
 """Running headcounts of offerings, with the moment at which each reached a given size.
 
 Two states work together, and neither grows with an offering: one row per seat tells a new student
-from a known one, and one per offering holds the count and the few students who came earliest.
+from a known one, and one per small block of offerings holds their counts and earliest students.
 """
 
 from __future__ import annotations
 
-import heapq
 from collections.abc import Iterator
 from functools import partial
-from operator import itemgetter
 
 import pandas as pd
 from pyspark.sql import DataFrame
@@ -22,6 +20,10 @@ from rollbook.plans.seats import SEAT, has_seat
 _NEVER = 2**63 - 1
 _EPOCH = "TIMESTAMP_NTZ '1970-01-01 00:00:00'"
 
+# Offerings with neighboring ids tend to fill together, and 64 of them share a call into Python.
+_BLOCK_BITS = 6
+_SIGHTING = [*SEAT, "moment", "added"]
+
 Frames = Iterator[pd.DataFrame]
 
 
@@ -30,42 +32,43 @@ def running_headcounts(entries: DataFrame, size: int) -> DataFrame:
 
     That is the ``size``-th earliest of its students' first recorded times, or null.
     """
-    time = F.timestamp_diff("MICROSECOND", F.expr(_EPOCH), F.col("recorded_at"))
+    # Unlike timestamp_diff, a subtraction does not go through the session's time zone.
+    time = ((F.col("recorded_at") - F.expr(_EPOCH)).cast("decimal(20, 6)") * 10**6).cast("long")
     seen = entries.where(has_seat()).select(*SEAT, F.coalesce(time, F.lit(_NEVER)).alias("moment"))
     first_seen = seen.dropDuplicates(list(SEAT)).withColumn("added", F.lit(1).cast("long"))
     sightings = first_seen.union(seen.withColumn("added", F.lit(0)))
+    # Each task thins its rows out before the shuffle, so that no offering is a hot key.
     counted = (
-        sightings.mapInPandas(partial(_thin_out, size), sightings.schema)
-        .groupBy("offering_id")
+        sightings.mapInPandas(lambda lots: (_earliest(size, lot) for lot in lots), sightings.schema)
+        .withColumn("block", F.shiftright("offering_id", _BLOCK_BITS))
+        .groupBy("block")
         .applyInPandasWithState(
             partial(_count_on, size),
             outputStructType="offering_id long, student_count long, moment long",
-            stateStructType="count long, students array<long>, moments array<long>",
+            stateStructType=", ".join(f"{name} array<long>" for name in _SIGHTING),
             outputMode="update",
             timeoutConf=GroupStateTimeout.NoTimeout,
         )
     )
-    reached = F.timestamp_add("MICROSECOND", F.nullif("moment", F.lit(_NEVER)), F.expr(_EPOCH))
+    moment = F.when(F.col("student_count") >= size, F.nullif("moment", F.lit(_NEVER)))
+    reached = F.timestamp_add("MICROSECOND", moment, F.expr(_EPOCH))
     return counted.select("offering_id", "student_count", reached.alias("reached"))
 
 
-def _thin_out(size: int, lots: Frames) -> Frames:
-    """Keep only each offering's earliest students before the shuffle, so none is a hot key."""
-    for lot in lots:
-        added = lot.groupby("offering_id")["added"].transform("sum")
-        students = lot.assign(added=added).sort_values("moment").drop_duplicates(list(SEAT))
-        earliest = students.groupby("offering_id").head(size)
-        yield earliest.assign(added=earliest["added"].mask(earliest.duplicated("offering_id"), 0))
+def _earliest(size: int, sightings: pd.DataFrame) -> pd.DataFrame:
+    """Keep each offering's earliest students, with all that were ``added`` put on the first."""
+    added = sightings.groupby("offering_id")["added"].transform("sum")
+    students = sightings.assign(added=added).sort_values("moment").drop_duplicates(list(SEAT))
+    earliest = students.groupby("offering_id").head(size)
+    return earliest.assign(added=earliest["added"].mask(earliest.duplicated("offering_id"), 0))
 
 
-def _count_on(size: int, key: tuple, lots: Frames, state: GroupState) -> Frames:
-    count, students, moments = state.get if state.exists else (0, [], [])
-    earliest = dict(zip(students, moments))
+def _count_on(size: int, _: tuple, lots: Frames, state: GroupState) -> Frames:
+    stored = state.get if state.exists else [[]] * len(_SIGHTING)
+    held, touched = pd.DataFrame(dict(zip(_SIGHTING, stored)), dtype="int64"), set()
     for lot in lots:
-        for student, _, moment, added in lot.to_numpy().tolist():
-            earliest[student] = min(moment, earliest.get(student, moment))
-            count += added
-        earliest = dict(heapq.nsmallest(size, earliest.items(), key=itemgetter(1)))
-    state.update((count, list(earliest), list(earliest.values())))
-    reached = max(earliest.values()) if len(earliest) == size else _NEVER
-    yield pd.DataFrame({"offering_id": key, "student_count": [count], "moment": [reached]})
+        held = _earliest(size, pd.concat([held, lot[_SIGHTING]], ignore_index=True))
+        touched.update(lot["offering_id"])
+    state.update(tuple(held[name].tolist() for name in _SIGHTING))
+    changed = held[held["offering_id"].isin(touched)].groupby("offering_id", as_index=False)
+    yield changed.agg(student_count=("added", "sum"), moment=("moment", "max"))

@@ -132,6 +132,17 @@ def test_a_late_entry_moves_the_moment_of_breaking_even(spark, college, tmp_path
     assert headcount_after((11, 2)) == [(11, True, datetime(2023, 8, 19))]
 
 
+def test_a_moment_that_the_sessions_clocks_skip_stays_as_recorded(spark, college):
+    spark = session_like(spark, {"spark.sql.session.timeZone": "Europe/Berlin"})
+    offering, skipped = college.offering(FALL_23), datetime(2023, 3, 26, 2, 30, 0, 7)
+    for student in range(10):
+        college.enroll(student, offering, recorded_at=skipped)
+
+    headcounts = streaming.stream_break_even_monitor(spark, college.save())
+
+    assert values(headcounts, "break_even_at") == [(skipped,)]
+
+
 def test_rejected_student_lines_are_quarantined(spark, college, output):
     # The broken lines are made up for the test.
     college.deliver(1, "students.csv", "1,Ada,Roe,,C-1", "x,No,Id,,C-2", '3,"Open')
