@@ -6,8 +6,9 @@ Sorting a suffix moves dozens of bytes, so two lossless steps first shrink what
    content are counted over the whole corpus, and only the text between unique ones goes on.
 2. That text is cut into overlapping pieces by content: every string has a landmark, its stretch
    with the least hash, and neighbours with the same landmark form a piece. Equal strings have equal
-   landmarks. Copies of a piece are collapsed, and a landmark is sorted unless it has nothing left
-   to decide, because it has a single piece or only pieces that have copies.
+   landmarks. Of equal pieces two are sorted, and the others take over what is matched in those.
+
+Neither step removes anything by itself: each removed byte lies in a match of adjacent suffixes.
 """
 
 from __future__ import annotations
@@ -17,7 +18,7 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rollbook.llm.arrays import (
@@ -32,16 +33,17 @@ from rollbook.llm.arrays import (
 )
 from rollbook.llm.corpus import computed_once, one_row_per_id, settle, settled, total_bytes
 from rollbook.llm.parcels import deliver, pack, records_of, spread, unpack
+from rollbook.llm.representatives import GROUP_BYTES, matched_spans, maximal_spans
 from rollbook.llm.singletons import BUCKET_RECORDS, Features, report_singletons
 from rollbook.llm.suffix_array import BUCKET_ROWS, SuffixArray
 from rollbook.llm.words import in_word, runs_of
-from rollbook.sources.scratch import release
 
 _BYTES_AT_ONCE = 1 << 19
-_GROUP_BYTES = 1 << 16
+_LEAST_WAVE_BYTES = 1 << 26
 _LANDMARK_BYTES = 32
 _PLACE_BITS = 24
 _END_OF_TEXT = 1 << 40
+_NEVER_IN_UTF8 = b"\xff"
 
 
 def remove_repeats(
@@ -102,44 +104,33 @@ def _repeated_spans(
     docs: DataFrame, length: int, shrink: bool, bucket_rows: int, words: int | None = None
 ) -> DataFrame:
     """Return the maximal repeated ``spans``, in order, of each document that has any."""
-    if not 8 <= length <= _GROUP_BYTES:
-        raise ValueError(f"length must be from 8 to {_GROUP_BYTES} bytes")
+    if not 8 <= length <= GROUP_BYTES:
+        raise ValueError(f"length must be from 8 to {GROUP_BYTES} bytes")
     if words is not None and words < 1:
         raise ValueError("words must be at least 1")
     docs = docs.select(F.col("doc_id").cast("long"), "text")
     if shrink:
-        marked = docs.join(settle(_open_stretches(docs, length)), "doc_id", "left")
-        copied, undecided = _collapse_copies(_pieces(marked, length))
-        suffixes = SuffixArray(undecided, length, bucket_rows=bucket_rows)
-        release(undecided)
-        spans = suffixes.repeats().unionByName(copied)
+        size = total_bytes(docs, "text")
+        marked = docs.join(settle(_open_stretches(docs, length, size)), "doc_id", "left")
+        pieces = _pieces(marked, length).withColumn("end", F.col("start") + F.octet_length("bytes"))
+        if words:
+            pieces = pieces.unionByName(_padded_runs(docs, words, length))
+        spans = matched_spans(pieces, length, max(size // 2, _LEAST_WAVE_BYTES), bucket_rows)
     else:
         pieces = _pieces(docs.withColumn("open", F.lit(None)), length)
         pieces = settle(pieces.withColumn("group", F.xxhash64("doc_id", "start")))
         spans = SuffixArray(pieces, length, bucket_rows=bucket_rows).repeats()
-    if words:
-        spans = spans.unionByName(_short_repeats(docs, words, length))
-
-    in_order = Window.partitionBy("doc_id").orderBy("start", "end")
-    reached = F.max("end").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
-    return (
-        spans.withColumn("opens", F.col("start") > reached)
-        .withColumn("run", F.count_if("opens").over(in_order))
-        .groupBy("doc_id", "run")
-        .agg(F.min("start").alias("start"), F.max("end").alias("end"))
-        .groupBy("doc_id")
-        .agg(F.sort_array(F.collect_list(F.struct("start", "end"))).alias("spans"))
-    )
+    listed = F.sort_array(F.collect_list(F.struct("start", "end")))
+    return maximal_spans(spans).groupBy("doc_id").agg(listed.alias("spans"))
 
 
-def _short_repeats(docs: DataFrame, words: int, length: int) -> DataFrame:
-    """Return the spans of the repeated runs of ``words`` words that have under ``length`` bytes."""
+def _padded_runs(docs: DataFrame, words: int, length: int) -> DataFrame:
+    """Fill up each run of ``words`` words and under ``length`` bytes to a piece of one string."""
     runs = docs.mapInArrow(
         partial(_short_runs, words, length), "doc_id long, start long, end long, bytes binary"
     )
-    runs = settle(runs.withColumn("digest", _digest("bytes")).drop("bytes"))
-    repeated = settle(runs.groupBy("digest").count().where("count > 1"))
-    return settle(runs.join(repeated, "digest", "left_semi").drop("digest"))
+    padded = F.rpad("bytes", length, F.lit(_NEVER_IN_UTF8))
+    return runs.withColumns({"landmark": F.xxhash64("bytes"), "bytes": padded})
 
 
 def _short_runs(
@@ -163,14 +154,10 @@ def _short_runs(
                 yield pa.record_batch(columns, ["doc_id", "start", "end", "bytes"])
 
 
-def _digest(column: str) -> Column:
-    return F.unhex(F.substring(F.sha2(column, 256), 1, 32))
-
-
-def _open_stretches(docs: DataFrame, length: int) -> DataFrame:
+def _open_stretches(docs: DataFrame, length: int, corpus_bytes: int) -> DataFrame:
     """For documents with a unique anchor, list starts and ends of the long parts that hold none."""
     anchor_bytes, spacing = 8 * max(1, length // 32), max(2, length // 12)
-    expected = total_bytes(docs, "text") // spacing
+    expected = corpus_bytes // spacing
     fields = [("offset", "u4"), ("doc_id", "i8")]
 
     def anchors(ids: np.ndarray, texts: Ragged) -> Iterator[Features]:
@@ -248,38 +235,17 @@ def _split_by_landmark(
     strings = stretches.sizes - length + 1
     places, owners = ranges(stretches.starts, strings), np.repeat(np.arange(len(strings)), strings)
     runs = run_bounds(least[places])
+    # Periodic text has its landmark again in every period, and several of those make one piece.
+    # The first stays apart, so that a landmark with a single piece is sure to hold no repeat.
+    heads, sizes = runs[:-1], np.diff(runs)
+    periods = np.diff(run_bounds(owners[heads], least[places[heads]] >> _PLACE_BITS, sizes))
+    runs = runs[np.append(ranges(-1, periods).clip(0) % (choices // sizes) == 0, True)]
     first, stretch = places[runs[:-1]], owners[runs[:-1]]
     pieces = Ragged.of_slices(stretches.values, first, np.diff(runs) + length - 1)
     landmarks = (least[first] >> _PLACE_BITS).astype(np.int64)
     return stretch, first - stretches.bounds[stretch], landmarks, pieces
 
 
-def _collapse_copies(pieces: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Return the spans of the pieces that have copies, and one of each piece to be sorted."""
-    end = F.col("start") + F.octet_length("bytes")
-    pieces = settle(pieces.withColumns({"end": end, "digest": _digest("bytes")}))
-    kinds = settle(
-        pieces.groupBy("digest", "landmark")
-        .agg(F.count("*").alias("copies"), F.min(F.struct("doc_id", "start", "end")).alias("first"))
-        .select("digest", "landmark", "copies", "first.*")
-    )
-    open_landmarks = settle(
-        kinds.groupBy("landmark")
-        .agg(
-            F.ceil(F.sum(F.col("end") - F.col("start")) / _GROUP_BYTES).alias("groups"),
-            ((F.count("*") > 1) & (F.min("copies") == 1)).alias("undecided"),
-        )
-        .where("undecided")
-    )
-    group = F.xxhash64("landmark", F.pmod(F.xxhash64("digest"), "groups")).alias("group")
-    chosen = kinds.join(open_landmarks, "landmark").select("doc_id", "start", group)
-    undecided = settle(pieces.select("doc_id", "start", "bytes").join(chosen, ["doc_id", "start"]))
-    copied = pieces.join(kinds.where("copies > 1"), "digest", "left_semi")
-    copied = settle(copied.select("doc_id", "start", "end"))
-    release(pieces, kinds, open_landmarks)
-    return copied, undecided
-
-
 def _without(text: Column, spans: Column) -> Column:
     """The bytes of a text outside ordered spans; all of them if the spans are null."""
     data = text.cast("binary")

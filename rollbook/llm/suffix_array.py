@@ -88,7 +88,8 @@ class SuffixArray:
     ``pieces`` has ``doc_id``, the ``start`` of the piece in that document, its ``bytes`` and a
     ``group``. Pieces of a group share a task, so a group must be small beside ``block_bytes``; the
     more they have in common, the less is shuffled. No suffix runs from one piece into another. The
-    pieces are copied at once, and sorted when a result is first asked for.
+    pieces are copied at once, and sorted when a result is first asked for. With a column ``step``,
+    only those suffixes of a piece take part that start at multiples of it.
     """
 
     def __init__(
@@ -100,6 +101,8 @@ class SuffixArray:
     ):
         if depth < 8:
             raise ValueError("depth must be at least 8 bytes")
+        if "step" not in pieces.columns:
+            pieces = pieces.withColumn("step", F.lit(1))
         size = F.sum(F.octet_length("bytes")).alias("size")
         blocks = (pieces.agg(size).first()[0] or 0) // block_bytes + 1
         pieces = pieces.withColumn("bucket", F.pmod(F.xxhash64("group"), F.lit(blocks)))

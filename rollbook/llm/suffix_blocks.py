@@ -22,7 +22,7 @@ BLOCKS = "bucket long, block binary"
 # The symbols of levels 0 and 1, of two and six bytes, fit an integer and are their own names.
 PACKED_LEVELS = 2
 
-_PIECE = np.dtype([("doc_id", "i8"), ("start", "i8"), ("offset", "i8"), ("size", "i8")])
+_PIECE = np.dtype([(name, "i8") for name in ("doc_id", "start", "offset", "size", "step")])
 
 
 def symbol_bytes(level: int) -> int:
@@ -40,12 +40,11 @@ class Block:
 
     @classmethod
     def of_pieces(cls, number: int, rows: pa.RecordBatch, period: int) -> Block:
-        """Lay out rows of ``doc_id``, ``start`` and ``bytes``, padded to whole periods."""
+        """Lay out pieces, padded to whole periods. Those of a group lie together, and compress."""
+        rows = rows.sort_by("group")
         text = Ragged.of_bytes(rows["bytes"])
-        ids, starts = numbers(rows, "doc_id", "start")
-        pieces = records_of(
-            _PIECE, len(text), doc_id=ids, start=starts, offset=text.starts, size=text.sizes
-        )
+        given = {name: rows[name].to_numpy() for name in ("doc_id", "start", "step")}
+        pieces = records_of(_PIECE, len(text), offset=text.starts, size=text.sizes, **given)
         padding = _padded_length(pieces, period) - len(text.values)
         return cls(number, pieces, np.pad(text.values, (0, padding)), np.zeros(0, np.uint8))
 
@@ -70,7 +69,9 @@ class Block:
     def needed(self, level: int, depth: int, period: int) -> np.ndarray:
         """Mark the positions whose rank matters for the suffixes of ``depth`` bytes or more."""
         needed = np.zeros(_padded_length(self.pieces, period), bool)
-        needed[ranges(self.pieces["offset"], np.maximum(self.pieces["size"] - depth + 1, 0))] = True
+        counts = np.maximum((self.pieces["size"] - depth) // self.pieces["step"] + 1, 0)
+        offsets, steps = (np.repeat(self.pieces[name], counts) for name in ("offset", "step"))
+        needed[offsets + ranges(0, counts) * steps] = True
         for above in range(level):
             row = 2**above
             needed = sampled(needed | np.roll(needed, row) | np.roll(needed, 2 * row), above)

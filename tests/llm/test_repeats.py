@@ -8,9 +8,9 @@ from hashlib import sha256
 import numpy as np
 import pytest
 
-from rollbook.llm import jobs
+from rollbook.llm import jobs, repeats
 from rollbook.llm.repeats import cut_repeats, remove_repeats
-from rollbook.llm.suffix_array import SuffixArray
+from rollbook.llm.suffix_array import SPANS, SuffixArray
 from tests.llm.support import by_id, edited, frame, prose, sql_rows, with_clashing_columns
 from tests.support.college import values
 
@@ -80,6 +80,41 @@ def test_removal_equals_counting_every_string(spark, rng, length, shrink):
     assert by_id(found, "n_bytes", "spans", "kept") == removal(dict(rows), length)
 
 
+def test_pairs_crowds_and_periodic_texts_are_matched_in_several_waves(spark, rng, monkeypatch):
+    first, second, third = (prose(rng, 1500) for _ in range(3))
+    texts = [
+        *[first, first],
+        *[f"{prose(rng, 7)}|{second}", edited(rng, second, 5), second[3000:3900]],
+        *[f"{third[:3000]}|{third[:3000]}", *[third[4000:6000]] * 5],
+        *(f"<{period * (size // len(period))}>" for period, size in [("of ", 2000), ("no", 401)]),
+        *(f"{n}{'spam and ' * (44 + n)}" for n in range(4)),
+    ]
+    sorts, match = [], SuffixArray.repeats
+    monkeypatch.setattr(SuffixArray, "repeats", lambda own: sorts.append(own) or match(own))
+    monkeypatch.setattr(repeats, "_LEAST_WAVE_BYTES", sum(map(len, texts)))
+
+    found = remove_repeats(frame(spark, list(enumerate(texts))))
+
+    assert len(sorts) > 1
+    assert by_id(found, "n_bytes", "spans", "kept") == removal(dict(enumerate(texts)), 400)
+
+
+def test_nothing_is_cut_unless_the_suffix_array_matches_it(spark, rng, monkeypatch):
+    rows = list(enumerate([prose(rng, 300), "a b c d e f"] * 3))
+    monkeypatch.setattr(SuffixArray, "repeats", lambda _: frame(spark, [], SPANS))
+
+    assert values(cut_repeats(frame(spark, rows), 400, words=5)) == rows
+
+
+def test_short_runs_of_words_are_cut_to_their_last_word_and_no_further(spark):
+    texts = ["x a b c y", "a b c", "z a b c d", "b c d!", "a  b c", "p q r p q r s", "p q"]
+
+    kept = cut_repeats(frame(spark, list(enumerate(texts))), 40, words=3)
+
+    untouched = {n: texts[n] for n in (3, 4, 6)}
+    assert dict(values(kept)) == {0: "x  y", 2: "z  d", 5: "  s", **untouched}
+
+
 def test_cutting_keeps_whole_characters_and_the_other_columns(spark):
     passage = "0123456789abcdefghij"
     texts = [f"é{passage}é", f"©{passage}è", passage, None, "", "untouched"]
