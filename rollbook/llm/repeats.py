@@ -39,7 +39,7 @@ from rollbook.llm.suffix_array import BUCKET_ROWS, SuffixArray
 from rollbook.llm.words import in_word, runs_of
 
 _BYTES_AT_ONCE = 1 << 19
-_LEAST_WAVE_BYTES = 1 << 26
+_LEAST_WAVE_BYTES = 1 << 25
 _LANDMARK_BYTES = 32
 _PLACE_BITS = 24
 _END_OF_TEXT = 1 << 40
@@ -115,7 +115,8 @@ def _repeated_spans(
         pieces = _pieces(marked, length).withColumn("end", F.col("start") + F.octet_length("bytes"))
         if words:
             pieces = pieces.unionByName(_padded_runs(docs, words, length))
-        spans = matched_spans(pieces, length, max(size // 2, _LEAST_WAVE_BYTES), bucket_rows)
+        # A sort takes about eight times its input in scratch space.
+        spans = matched_spans(pieces, length, max(size // 3, _LEAST_WAVE_BYTES), bucket_rows)
     else:
         pieces = _pieces(docs.withColumn("open", F.lit(None)), length)
         pieces = settle(pieces.withColumn("group", F.xxhash64("doc_id", "start")))
