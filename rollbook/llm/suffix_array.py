@@ -38,7 +38,7 @@ from rollbook.llm.suffix_blocks import (
     symbol_bytes,
     unsampled,
 )
-from rollbook.sources.scratch import release
+from rollbook.sources.scratch import release, temporary_steps
 
 SPANS = "doc_id long, start long, end long"
 BUCKET_ROWS = 1 << 19
@@ -381,7 +381,10 @@ def _key_ranges(
     def draw(block: Block) -> pa.RecordBatch:
         return sample_keys(keys(block), plan.bucket_rows * share, block.number)
 
-    return KeyRanges.from_sample(_from_blocks(blocks, draw, KEY_SAMPLE), plan.bucket_rows)
+    # Sorting the sample reads it twice, and drawing it takes a pass over all blocks.
+    with temporary_steps():
+        sample = settle(_from_blocks(blocks, draw, KEY_SAMPLE))
+        return KeyRanges.from_sample(sample, plan.bucket_rows)
 
 
 def _from_blocks(
