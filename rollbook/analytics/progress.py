@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from rollbook.functions.numbers import percent, zero_if_null
+from rollbook.operators.partitions import spread
 from rollbook.plans.dimensions import enrollment_rows
 from rollbook.plans.seats import SEAT
 from rollbook.plans.semesters import SEMESTER, student_semesters, with_progress
@@ -121,7 +122,8 @@ def peak_credit_load(spark: SparkSession, source: Source) -> DataFrame:
     student = Window.partitionBy("student_id")
     by_day = student.orderBy("day")
     return (
-        changes.withColumns(
+        spread(changes, "student_id")
+        .withColumns(
             {
                 "load": F.sum("change").over(by_day),
                 "days": F.datediff(F.lead("day").over(by_day), "day"),

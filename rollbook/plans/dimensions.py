@@ -16,6 +16,9 @@ They are therefore read once and shuffled at most twice, by student and by offer
 dimensions are used. The rows of a crowded student or offering are spread over all tasks; adaptive
 execution would overlook a flood of identical rows, since it goes by compressed size. Filters and
 column pruning applied to the result are pushed into the branches by the optimizer.
+
+Both shuffles have as many tasks as the size of the enrollments calls for. Totals and windows by the
+key that was joined last run in those same tasks.
 """
 
 from __future__ import annotations
@@ -30,6 +33,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rollbook.operators.joins import can_broadcast, is_partitioned_by
+from rollbook.operators.partitions import spread
 from rollbook.operators.skew import crowded_values, is_among, join_around_crowds, join_salted
 from rollbook.plans.seats import SEAT
 from rollbook.sources.records import Records
@@ -93,6 +97,8 @@ def enrollment_rows(records: Records, *dimensions: str, how: str = "inner") -> D
             rows = star.join_each(rows, name)
         elif key in salted:
             rows = join_salted(rows, star.branch(name), [key], crowds[key], F.col(_SALT), how)
+        elif crowds[key] is None:
+            rows = spread(rows, key).join(star.branch(name), key, how)
         else:
             rows = join_around_crowds(rows, star.branch(name), key, crowds[key], how)
     return rows.drop(_SALT) if salted else rows
