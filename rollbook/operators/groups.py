@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from rollbook.operators.joins import join_null_safe
+from rollbook.operators.partitions import spread
 from rollbook.operators.skew import crowded_keys
 from rollbook.session import SHUFFLE_PARTITIONS
 from rollbook.sources.scratch import materialize
@@ -38,8 +39,8 @@ def with_group_totals(
     crowded = crowded_keys(rows if sized_by is None else sized_by, keys)
     parts = [*keys, *within]
     if crowded is None:
-        return _totals_by_window(rows, parts, aggregates)
-    return _totals_by_window(rows.where(~crowded), parts, aggregates).unionByName(
+        return _totals_by_window(spread(rows, *keys), parts, aggregates)
+    return _totals_by_window(spread(rows.where(~crowded), *keys), parts, aggregates).unionByName(
         _totals_by_join(rows.where(crowded), parts, aggregates)
     )
 
@@ -70,14 +71,14 @@ class OrderedGroups:
         """Group ``rows``; ``sized_by`` is as in :func:`with_group_totals`."""
         crowded = crowded_keys(rows if sized_by is None else sized_by, keys)
         if crowded is None:
-            return cls(keys, order, rows)
+            return cls(keys, order, spread(rows, *keys))
         # The tie-breaker lets a run of identical rows span slices. It and the slice numbers depend
         # on how tasks happen to run, so each is written down before anything relies on it.
         unique = materialize(rows.where(crowded).withColumn(_TIE, F.monotonically_increasing_id()))
         slices = SHUFFLE_PARTITIONS.get(rows.sparkSession)
         ranges = unique.repartitionByRange(slices, *keys, *order, _TIE)
         sliced = materialize(ranges.withColumn(_SLICE, F.spark_partition_id()))
-        return cls(keys, order, rows.where(~crowded), sliced)
+        return cls(keys, order, spread(rows.where(~crowded), *keys), sliced)
 
     def running_sums(self, **values: Column) -> OrderedGroups:
         """Add each value's sum up to and including the row; it is null before the first value."""

@@ -9,9 +9,12 @@ from pathlib import Path
 
 import pytest
 from pyspark.sql import DataFrameWriter
+from pyspark.sql import functions as F
 
 from rollbook.catalog import JOBS, equivalent_sql
+from rollbook.operators.components import connected_components
 from rollbook.session import MAX_GROUP_ROWS, TASK_BYTES
+from rollbook.sources.scratch import materialize
 from tests.support.college import FALL_23, FALL_24, SPRING_21, SPRING_23, SPRING_24, values
 from tests.support.comparison import assert_matches_sql
 
@@ -95,3 +98,11 @@ def test_a_crowded_student_leaves_the_others_divided(cluster, records):
     assert tasks_due(records) in stated_tasks([plan_of(loads)], "student_id", "_share")
     assert loads.rdd.getNumPartitions() == tasks_due(records)
     assert_matches_sql(loads, equivalent_sql(JOBS["peak_credit_load"]), records)
+
+
+def test_contraction_divides_the_edges_even_around_a_hub(cluster, plans):
+    cluster.conf.set(MAX_GROUP_ROWS.key, 100)
+    edges = materialize(cluster.range(2, 600).select((F.col("id") % 2).alias("hub"), "id"))
+
+    assert values(connected_components(edges)) == [(node, node % 2) for node in range(600)]
+    assert max(stated_tasks(plans, "a", "_share")) > 2 and max(stated_tasks(plans, "b")) > 2
