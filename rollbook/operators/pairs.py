@@ -12,9 +12,12 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from rollbook.operators.partitions import spread, task_count
 from rollbook.session import PAIR_TILE_ROWS, SHUFFLE_PARTITIONS
 from rollbook.sources.scratch import materialize
 
+# About how many partners a row has in an ordinary group. It only sizes the shuffles of pairs.
+PAIRS_PER_ROW = 4
 _SAMPLED_ROWS_PER_TILE = 25
 
 
@@ -35,8 +38,8 @@ def pair_up(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame
         .where(F.greatest("_tiles_a", "_tiles_b") > 1)
     )
     if large.isEmpty():
-        return a.join(b, keys)
-    plain = a.join(large, keys, "left_anti").join(b.join(large, keys, "left_anti"), keys)
+        return _join_small(a, b, keys)
+    plain = _join_small(a.join(large, keys, "left_anti"), b.join(large, keys, "left_anti"), keys)
     cell = [*keys, "_tile_a", "_tile_b"]
     tiled = _tiles(a, large, keys, "a", "b").join(_tiles(b, large, keys, "b", "a"), cell)
     return plain.unionByName(tiled.drop("_tile_a", "_tile_b"))
@@ -57,9 +60,9 @@ def frequent_pairs(
     keys = list(keys)
     large_keys = large_groups(members, keys)
     small = members if large_keys is None else members.join(large_keys, keys, "left_anti")
-    pairs = _suffixed(small, keys, "a").join(_suffixed(small, keys, "b"), keys).where(condition)
+    pairs = _join_small(*(_suffixed(small, keys, side) for side in "ab"), keys).where(condition)
     if large_keys is None:
-        return pairs
+        return spread(pairs, f"{item}_a", f"{item}_b", growth=PAIRS_PER_ROW)
 
     large = members.join(large_keys, keys, "left_semi")
     common_items = materialize(large.groupBy(item).count().where(F.col("count") >= min_groups))
@@ -76,7 +79,8 @@ def frequent_pairs(
         .unionByName(look_up("a", large, "b"))
         .unionByName(look_up("b", common, "a"))
     )
-    return pairs.unionByName(from_large.where(condition))
+    listed = pairs.unionByName(from_large.where(condition))
+    return spread(listed, f"{item}_a", f"{item}_b", growth=PAIRS_PER_ROW)
 
 
 def large_groups(members: DataFrame, keys: Sequence[str]) -> DataFrame | None:
@@ -94,12 +98,17 @@ def _sample_for_sizing(keys: DataFrame) -> tuple[DataFrame, float]:
     return keys.sample(fraction, seed=0), tile_rows * fraction
 
 
+def _join_small(a: DataFrame, b: DataFrame, keys: list[str]) -> DataFrame:
+    return spread(a, *keys).join(spread(b, *keys), keys)
+
+
 def _suffixed(rows: DataFrame, keys: Sequence[str], side: str) -> DataFrame:
     return rows.toDF(*(name if name in keys else f"{name}_{side}" for name in rows.columns))
 
 
 def _tiles(rows: DataFrame, large: DataFrame, keys: list[str], own: str, other: str) -> DataFrame:
     """Put each row of a large group in one of its side's tiles, and send it to all facing tiles."""
+    tasks = max(task_count(rows) or 0, SHUFFLE_PARTITIONS.get(rows.sparkSession))
     return (
         rows.join(large, keys)
         .select(
@@ -107,5 +116,5 @@ def _tiles(rows: DataFrame, large: DataFrame, keys: list[str], own: str, other:
             F.pmod(F.xxhash64(*rows.columns), F.col(f"_tiles_{own}")).alias(f"_tile_{own}"),
             F.explode(F.sequence(F.lit(0), F.col(f"_tiles_{other}") - 1)).alias(f"_tile_{other}"),
         )
-        .repartition(SHUFFLE_PARTITIONS.get(rows.sparkSession), *keys, "_tile_a", "_tile_b")
+        .repartition(tasks, *keys, "_tile_a", "_tile_b")
     )

@@ -106,3 +106,12 @@ def test_contraction_divides_the_edges_even_around_a_hub(cluster, plans):
 
     assert values(connected_components(edges)) == [(node, node % 2) for node in range(600)]
     assert max(stated_tasks(plans, "a", "_share")) > 2 and max(stated_tasks(plans, "b")) > 2
+
+
+def test_course_pairs_get_more_tasks_than_the_schedules(cluster, records):
+    pairs = JOBS["courses_taken_together"](cluster, records)
+
+    plan = [plan_of(pairs)]
+    for_schedules = max(stated_tasks(plan, "student_id", "year", "semester"))
+    assert min(stated_tasks(plan, "course_id_a", "course_id_b")) > for_schedules > 2
+    assert_matches_sql(pairs, equivalent_sql(JOBS["courses_taken_together"]), records)
