@@ -18,6 +18,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from rollbook.functions.numbers import bitset_below, bitset_bit, bitset_word, zero_if_null
+from rollbook.operators.partitions import gather
 from rollbook.operators.repeated_join import RepeatedJoin
 from rollbook.sources.scratch import materialize, materialize_measured, release
 
@@ -63,7 +64,7 @@ def _seen_in_groups(placed: DataFrame) -> DataFrame:
     bit, is_open = bitset_bit(F.col("color")), F.col("phase") == _OPEN
     bits, fixed = (F.bit_or(own).over(same_word) for own in (bit, F.when(~is_open, bit)))
     return (
-        placed.repartition(*_GROUP)
+        gather(placed, *_GROUP)
         .withColumn("word", bitset_word("color"))
         .withColumn("behind", F.row_number().over(in_line) - 1)
         .withColumns({"bits": bits, "fixed": fixed})

@@ -13,7 +13,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rollbook.functions.numbers import bitset_bit, bitset_word, zero_if_null
-from rollbook.operators.pairs import large_groups, pair_up
+from rollbook.operators.pairs import PAIRS_PER_ROW, large_groups, pair_up
+from rollbook.operators.partitions import spread
 from rollbook.sources.scratch import materialize
 
 
@@ -22,7 +23,9 @@ def neighbor_counts(members: DataFrame, keys: Sequence[str]) -> DataFrame:
     keys = list(keys)
     large = large_groups(members, keys)
     small = members if large is None else members.join(large, keys, "left_anti")
-    reach = _united(small.join(_words(small, keys), keys), "node")
+    small = spread(small, *keys)
+    met = small.join(_words(small, keys), keys)
+    reach = _united(spread(met, "node", "word", growth=PAIRS_PER_ROW), "node")
     if large is None:
         counts = reach.select("node", F.bit_count("bits").alias("reached"))
     else:

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from rollbook.catalog import JOBS, equivalent_sql
+from rollbook.operators.coloring import first_fit_colors
 from rollbook.operators.components import connected_components
 from rollbook.session import MAX_GROUP_ROWS, TASK_BYTES
 from rollbook.sources.scratch import materialize
@@ -108,6 +109,15 @@ def test_contraction_divides_the_edges_even_around_a_hub(cluster, plans):
     assert max(stated_tasks(plans, "a", "_share")) > 2 and max(stated_tasks(plans, "b")) > 2
 
 
+def test_coloring_divides_the_memberships_by_size(cluster, plans):
+    members = materialize(cluster.range(600).selectExpr("0 part", "id DIV 2 `group`", "id node"))
+
+    colors = dict(values(first_fit_colors(members)))
+
+    assert all({colors[node], colors[node + 1]} == {1, 2} for node in range(0, 600, 2))
+    assert min(stated_tasks(plans, "part", "group")) > 2
+
+
 def test_course_pairs_get_more_tasks_than_the_schedules(cluster, records):
     pairs = JOBS["courses_taken_together"](cluster, records)
 
