@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rollbook.operators.joins import can_broadcast
+from rollbook.operators.partitions import task_count
 from rollbook.operators.skew import crowded_keys
 from rollbook.session import SHUFFLE_PARTITIONS
 
@@ -46,5 +47,6 @@ class RepeatedJoin:
     def _partition(self) -> None:
         self._crowded = crowded_keys(self._rows, [self._key])
         ordinary = self._rows if self._crowded is None else self._rows.where(~self._crowded)
-        spread = ordinary.repartition(SHUFFLE_PARTITIONS.get(ordinary.sparkSession), self._key)
+        tasks = task_count(ordinary) or SHUFFLE_PARTITIONS.get(ordinary.sparkSession)
+        spread = ordinary.repartition(tasks, self._key)
         self._partitioned = spread.sortWithinPartitions(self._key).persist()

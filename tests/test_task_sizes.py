@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from rollbook.catalog import JOBS, equivalent_sql
 from rollbook.operators.coloring import first_fit_colors
 from rollbook.operators.components import connected_components
+from rollbook.operators.repeated_join import RepeatedJoin
 from rollbook.session import MAX_GROUP_ROWS, TASK_BYTES
 from rollbook.sources.scratch import materialize
 from tests.support.college import FALL_23, FALL_24, SPRING_21, SPRING_23, SPRING_24, values
@@ -109,6 +110,15 @@ def test_contraction_divides_the_edges_even_around_a_hub(cluster, plans):
     assert max(stated_tasks(plans, "a", "_share")) > 2 and max(stated_tasks(plans, "b")) > 2
 
 
+def test_a_repeated_join_divides_its_table_by_size(cluster):
+    rows = materialize(cluster.range(1000).selectExpr("id % 500 AS key", "id"))
+
+    with RepeatedJoin(rows, "key") as repeated:
+        joined = repeated.join(cluster.range(500).toDF("key"))
+        assert max(stated_tasks([plan_of(joined)], "key")) > 2
+        assert values(joined) == values(rows)
+
+
 def test_coloring_divides_the_memberships_by_size(cluster, plans):
     members = materialize(cluster.range(600).selectExpr("0 part", "id DIV 2 `group`", "id node"))
 
