@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from rollbook.functions.grading import earned_credits, is_graded, is_pass
+from rollbook.operators.partitions import spread
 from rollbook.plans.dimensions import enrollment_rows
 from rollbook.policy import GRADUATION_CREDITS
 from rollbook.sources.records import Records
@@ -106,7 +107,7 @@ def _student_rows(records: Records, dimensions: Sequence[str]) -> DataFrame:
 
 def _totals(rows: DataFrame, period: Sequence[str], more: Mapping[str, Column]) -> DataFrame:
     points, graded_rows = F.sum("quality_point"), F.count("quality_point")
-    return rows.groupBy("student_id", "program_id", *period).agg(
+    totals = rows.groupBy("student_id", "program_id", *period).agg(
         F.count("*").alias("enrollment_rows"),
         graded_rows.alias("graded_rows"),
         F.count_if(is_pass()).alias("passed_rows"),
@@ -115,3 +116,5 @@ def _totals(rows: DataFrame, period: Sequence[str], more: Mapping[str, Column])
         earned_credits().alias("new_credits"),
         *(total.alias(name) for name, total in more.items()),
     )
+    # This adds no shuffle unless the students were broadcast or salted.
+    return spread(totals, "student_id")
