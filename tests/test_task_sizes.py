@@ -83,6 +83,7 @@ def tasks_due(records: str) -> int:
     [
         "peak_credit_load",
         "program_scorecard_closing",
+        "honor_roll",
     ],
 )
 def test_work_by_student_is_divided_by_the_size_of_the_enrollments(cluster, records, plans, name):
