@@ -85,6 +85,7 @@ def tasks_due(records: str) -> int:
         "program_scorecard_closing",
         "honor_roll",
         "probation_risk_model",
+        "study_breaks",
     ],
 )
 def test_work_by_student_is_divided_by_the_size_of_the_enrollments(cluster, records, plans, name):
