@@ -14,6 +14,8 @@ from pyspark.sql import functions as F
 from rollbook.functions.numbers import bitset_bit, bitset_word
 from rollbook.operators.groups import OrderedGroups
 from rollbook.operators.pairs import pair_up
+from rollbook.operators.partitions import spread
+from rollbook.operators.skew import join_spread
 from rollbook.sources.scratch import materialize
 
 _SIGNATURE = [f"signature_{word}" for word in range(4)]
@@ -31,10 +33,9 @@ def similar_sets(members: DataFrame, threshold: float, min_size: int = 1) -> Dat
     if not 0 < threshold <= 1:
         raise ValueError("the threshold must be above 0 and at most 1")
     popularity = materialize(members.groupBy("item").agg(F.count("*").alias("popularity")))
+    rated = join_spread(members, popularity, "item")
     ranked = materialize(
-        OrderedGroups.of(
-            members.join(popularity, "item"), ["owner"], ["popularity", "item"], sized_by=members
-        )
+        OrderedGroups.of(rated, ["owner"], ["popularity", "item"], sized_by=members)
         .running_sums(place=F.lit(1))
         .totals(size=F.count("*"), **_signature())
         .rows()
@@ -57,9 +58,11 @@ def similar_sets(members: DataFrame, threshold: float, min_size: int = 1) -> Dat
         .select("owner_a", "owner_b", sizes.alias("sizes"))
         .distinct()
     )
+    items_a = spread(members.withColumnRenamed("owner", "owner_a"), "owner_a")
+    items_b = spread(members.withColumnRenamed("owner", "owner_b"), "owner_b", "item")
     return (
-        candidates.join(members.withColumnRenamed("owner", "owner_a"), "owner_a")
-        .join(members.withColumnRenamed("owner", "owner_b"), ["owner_b", "item"], "left_semi")
+        candidates.join(items_a, "owner_a")
+        .join(items_b, ["owner_b", "item"], "left_semi")
         .groupBy("owner_a", "owner_b", "sizes")
         .agg(F.count("*").alias("shared"))
         .select(

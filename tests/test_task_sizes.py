@@ -132,6 +132,14 @@ def test_coloring_divides_the_memberships_by_size(cluster, plans):
     assert min(stated_tasks(plans, "part", "group")) > 2
 
 
+def test_similar_students_are_ranked_and_verified_in_sized_tasks(cluster, records, plans):
+    pairs = JOBS["similar_students"](cluster, records)
+
+    assert min(stated_tasks(plans, "owner")) > 2
+    assert max(stated_tasks([plan_of(pairs)], "owner_b", "item")) > 2
+    assert_matches_sql(pairs, equivalent_sql(JOBS["similar_students"]), records)
+
+
 def test_course_pairs_get_more_tasks_than_the_schedules(cluster, records):
     pairs = JOBS["courses_taken_together"](cluster, records)
 
