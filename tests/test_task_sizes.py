@@ -88,6 +88,7 @@ def tasks_due(records: str) -> int:
         "study_breaks",
         "best_semester_gpas",
         "next_semester_gpas",
+        "cumulative_gpas",
     ],
 )
 def test_work_by_student_is_divided_by_the_size_of_the_enrollments(cluster, records, plans, name):
