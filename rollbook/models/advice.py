@@ -9,6 +9,7 @@ from rollbook.functions.grading import is_graded, mean_points
 from rollbook.functions.numbers import clamp, zero_if_null
 from rollbook.operators.effects import fit_effects
 from rollbook.operators.groups import OrderedGroups
+from rollbook.operators.partitions import spread
 from rollbook.plans.dimensions import enrollment_rows, offering_rows
 from rollbook.policy import HIGHEST_POINTS, PASS_MARK
 from rollbook.sources.records import Records, Source, open_records
@@ -104,15 +105,17 @@ def _best_untaken(
     # Nobody can need a rank beyond this, which usually leaves few enough rows to broadcast.
     rankings = materialize(rankings.where(F.col("rank") <= (longest["record"] or 0) + places))
     key = ["student_id", "audience", "rank"]
+    took = spread(history.select("student_id", "course_id"), "student_id")
     taken = materialize(
-        students.join(history.select("student_id", "course_id"), "student_id")
+        students.join(took, "student_id")
         .join(rankings, ["audience", "course_id"])
         .where(F.col("rank") <= F.col("courses") + places)
         .select(*key)
         .unionByName(students.withColumn("rank", F.lit(0)).select(*key))
     )
     nearby = taken.withColumn("rank", F.explode(F.sequence("rank", F.col("rank") + places)))
-    return nearby.join(taken, key, "left_anti").join(rankings, ["audience", "rank"])
+    untaken = spread(nearby, *key, growth=places + 1).join(taken, key, "left_anti")
+    return spread(untaken.join(rankings, ["audience", "rank"]), "student_id", growth=places + 1)
 
 
 def _history(records: Records, year: int) -> DataFrame:

@@ -152,3 +152,10 @@ def test_course_pairs_get_more_tasks_than_the_schedules(cluster, records):
     for_schedules = max(stated_tasks(plan, "student_id", "year", "semester"))
     assert min(stated_tasks(plan, "course_id_a", "course_id_b")) > for_schedules > 2
     assert_matches_sql(pairs, equivalent_sql(JOBS["courses_taken_together"]), records)
+
+
+def test_recommendations_are_chosen_in_sized_tasks(spark, cluster, records):
+    chosen = JOBS["course_recommendations"](cluster, records)
+
+    assert min(stated_tasks([plan_of(chosen)], "student_id")) > 2
+    assert values(chosen) == values(JOBS["course_recommendations"](spark, records))
