@@ -92,6 +92,7 @@ def tasks_due(records: str) -> int:
         "cumulative_credits",
         "passed_all_courses",
         "running_gpa_ledger",
+        "time_to_degree",
     ],
 )
 def test_work_by_student_is_divided_by_the_size_of_the_enrollments(cluster, records, plans, name):
