@@ -7,9 +7,10 @@ from pyspark.sql import functions as F
 
 from rollbook.functions.grading import is_graded, is_pass
 from rollbook.functions.numbers import percent
-from rollbook.operators.groups import with_group_totals
+from rollbook.operators.groups import OrderedGroups
 from rollbook.operators.page_rank import page_rank
-from rollbook.operators.pairs import frequent_pairs, pair_up
+from rollbook.operators.pairs import PAIRS_PER_ROW, frequent_pairs, pair_up
+from rollbook.operators.partitions import spread
 from rollbook.operators.similar_sets import similar_sets
 from rollbook.plans.dimensions import enrollment_rows
 from rollbook.plans.semesters import SEMESTER, semester_calendar
@@ -71,16 +72,18 @@ def gateway_course_rank(
         .select("student_id", "semester_seq", "course_id")
         .distinct()
     )
-    attended = {"attended": F.collect_set("semester_seq")}
-    preceding = F.array_max(F.filter("attended", lambda seq: seq < F.col("semester_seq")))
+    opens_semester = ~F.col("previous_seq").eqNullSafe(F.col("semester_seq"))
     steps = materialize(
-        with_group_totals(taken, ["student_id"], attended, sized_by=records["enrollments"]).select(
-            "student_id", "course_id", "semester_seq", preceding.alias("preceding_seq")
-        )
+        OrderedGroups.of(taken, ["student_id"], ["semester_seq"], sized_by=records["enrollments"])
+        .previous(previous_seq=F.col("semester_seq"))
+        .running_sums(step=opens_semester.cast("int"))
+        .rows()
+        .select("student_id", "step", "course_id")
     )
-    later = steps.select("student_id", F.col("preceding_seq").alias("semester_seq"), "course_id")
+    later = steps.where(F.col("step") > 1).withColumn("step", F.col("step") - 1)
+    pairs = pair_up(later, steps, ["student_id", "step"])
     edges = (
-        pair_up(later.dropna(), steps.drop("preceding_seq"), ["student_id", "semester_seq"])
+        spread(pairs, "course_id_a", "course_id_b", growth=PAIRS_PER_ROW)
         .where(F.col("course_id_a") != F.col("course_id_b"))
         .groupBy(F.col("course_id_a").alias("source"), F.col("course_id_b").alias("target"))
         .agg(F.count_distinct("student_id").alias("weight"))

@@ -1,13 +1,28 @@
-"""Weighted PageRank (Page, Brin, Motwani and Winograd, 1999)."""
+"""Weighted PageRank (Page, Brin, Motwani and Winograd, 1999).
+
+Nodes are hashed into stripes, and the edges from one stripe to another form a tile. The edges are
+stored by tile and never move again. In each iteration a tile receives the scores of one stripe, as
+an array, and adds up its flow for the nodes of one stripe, so only those sums are shuffled.
+"""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+import math
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from rollbook.functions.numbers import zero_if_null
-from rollbook.operators.repeated_join import RepeatedJoin
-from rollbook.sources.scratch import materialize, materialize_measured, release
+from rollbook.operators.joins import can_broadcast
+from rollbook.operators.partitions import task_count
+from rollbook.sources.scratch import (
+    materialize,
+    materialize_bucketed,
+    materialize_measured,
+    release,
+)
+
+_MAX_STRIPE_NODES = 500_000
 
 
 def page_rank(
@@ -15,34 +30,79 @@ def page_rank(
 ) -> DataFrame:
     """Score each ``node`` over edges of ``source``, ``target`` and ``weight``; scores sum to 1.
 
-    A node without outgoing edges divides its score evenly among all nodes. Each iteration is one
-    join and one aggregation, and its scores are written, so a failure repeats only that iteration.
-    Only the latest scores are kept.
+    A node without outgoing edges divides its score evenly among all nodes. Each iteration's scores
+    are written, so a failure repeats only that iteration. Only the latest scores are kept.
     """
-    edges = materialize(edges.withColumnRenamed("source", "node"))
-    outgoing = edges.groupBy("node").agg(F.sum("weight").alias("outgoing"))
+    listed, counted = materialize_measured(nodes, nodes=F.count("*"))
+    tasks = task_count(edges) or nodes.sparkSession.sparkContext.defaultParallelism
+    stripes = math.ceil(max(math.sqrt(tasks), counted["nodes"] / _MAX_STRIPE_NODES))
+    in_stripe = Window.partitionBy(_stripe("node", stripes)).orderBy("node")
+    places = materialize(listed.select("node", F.row_number().over(in_stripe).alias("place")))
+    tiles = _tiles(edges, places, stripes)
+
     is_dead_end = F.col("outgoing").isNull()
-    nodes, counted = materialize_measured(
-        nodes.join(outgoing, "node", "left"), nodes=F.count("*"), dead_ends=F.count_if(is_dead_end)
+    nodes, found = materialize_measured(
+        _with_outgoing(places, tiles, stripes), dead_ends=F.count_if(is_dead_end)
     )
+    release(listed, places)
     even_share = 1 / max(counted["nodes"], 1)
     scores = nodes.withColumn("score", F.lit(even_share))
-    stranded = counted["dead_ends"] * even_share
+    stranded = found["dead_ends"] * even_share
 
-    passed_on = F.col("score") * F.col("weight") / F.col("outgoing")
-    flow = [F.col("target").alias("node"), passed_on.alias("inflow")]
+    kept = [F.max(name).alias(name) for name in ("place", "outgoing")]
     received = damping * zero_if_null(F.sum("inflow"))
-    with RepeatedJoin(edges, "node") as links:
-        for _ in range(iterations if counted["nodes"] else 0):
-            previous = scores
-            floor = (1 - damping + damping * stranded) * even_share
-            scores, measured = materialize_measured(
-                nodes.unionByName(links.join(scores).select(flow), allowMissingColumns=True)
-                .groupBy("node")
-                .agg(F.max("outgoing").alias("outgoing"), (floor + received).alias("score")),
-                stranded=F.sum(F.when(is_dead_end, F.col("score"))),
-            )
-            stranded = measured["stranded"] or 0.0
-            release(previous)
-    release(edges)
+    for _ in range(iterations if counted["nodes"] else 0):
+        previous = scores
+        floor = (1 - damping + damping * stranded) * even_share
+        scores, measured = materialize_measured(
+            nodes.unionByName(_flows(tiles, scores, stripes), allowMissingColumns=True)
+            .groupBy("node")
+            .agg(*kept, (floor + received).alias("score")),
+            stranded=F.sum(F.when(is_dead_end, F.col("score"))),
+        )
+        stranded = measured["stranded"] or 0.0
+        release(previous)
+    release(tiles)
     return scores.select("node", "score")
+
+
+def _stripe(node: str, stripes: int) -> Column:
+    return F.pmod(F.xxhash64(node), F.lit(stripes))
+
+
+def _tiles(edges: DataFrame, places: DataFrame, stripes: int) -> DataFrame:
+    """Store the edges by ``tile``, naming each source by its ``place`` in its stripe."""
+    sources = places.select(
+        F.col("node").alias("source"), _stripe("node", stripes).alias("stripe"), "place"
+    )
+    # Either way the nodes are hashed, so that the far more numerous edges need no sort.
+    sources = sources.hint("broadcast" if can_broadcast(places) else "shuffle_hash")
+    tile = _stripe("target", stripes) * stripes + F.col("stripe")
+    placed = edges.join(sources, "source").select(tile.alias("tile"), "place", "target", "weight")
+    return materialize_bucketed(placed, "tile", stripes**2)
+
+
+def _with_outgoing(places: DataFrame, tiles: DataFrame, stripes: int) -> DataFrame:
+    outgoing = tiles.groupBy((F.col("tile") % stripes).alias("stripe"), "place").agg(
+        F.sum("weight").alias("outgoing")
+    )
+    striped = places.withColumn("stripe", _stripe("node", stripes))
+    return striped.join(outgoing, ["stripe", "place"], "left").drop("stripe")
+
+
+def _flows(tiles: DataFrame, scores: DataFrame, stripes: int) -> DataFrame:
+    """Return the ``inflow`` that each ``node`` receives from each tile."""
+    entry = F.struct("place", (F.col("score") / F.col("outgoing")).alias("share"))
+    its_tiles = F.sequence("stripe", F.lit(stripes**2 - 1), F.lit(stripes))
+    shares = (
+        scores.where(F.col("place").isNotNull())
+        .groupBy(_stripe("node", stripes).alias("stripe"))
+        .agg(F.sort_array(F.collect_list(entry))["share"].alias("shares"))
+        .select(F.explode(its_tiles).alias("tile"), "shares")
+    )
+    return (
+        tiles.join(shares.hint("shuffle_hash"), "tile")
+        .groupBy("tile", F.col("target").alias("node"))
+        .agg(F.sum(F.element_at("shares", F.col("place")) * F.col("weight")).alias("inflow"))
+        .drop("tile")
+    )

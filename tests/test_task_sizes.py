@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from rollbook.catalog import JOBS, equivalent_sql
 from rollbook.operators.coloring import first_fit_colors
 from rollbook.operators.components import connected_components
+from rollbook.operators.page_rank import page_rank
 from rollbook.operators.repeated_join import RepeatedJoin
 from rollbook.session import MAX_GROUP_ROWS, TASK_BYTES
 from rollbook.sources.scratch import materialize
@@ -121,6 +122,16 @@ def test_contraction_divides_the_edges_even_around_a_hub(cluster, plans):
     assert max(stated_tasks(plans, "a", "_share")) > 2 and max(stated_tasks(plans, "b")) > 2
 
 
+def test_page_rank_iterations_leave_the_edges_where_they_are(cluster, plans):
+    edges = cluster.range(40).selectExpr("id AS source", "(id + 1) % 40 AS target", "id + 1 weight")
+
+    scores = page_rank(cluster.range(40).toDF("node"), edges, iterations=2)
+
+    assert [score for _, score in values(scores)] == pytest.approx([1 / 40] * 40, rel=1e-12)
+    join_to_edges = re.search(r"ShuffledHashJoin \[tile#.*?FileScan[^\n]*", plans[-1], re.S).group()
+    assert "Bucketed: true" in join_to_edges and "Exchange" not in join_to_edges
+
+
 def test_a_repeated_join_divides_its_table_by_size(cluster):
     rows = materialize(cluster.range(1000).selectExpr("id % 500 AS key", "id"))
 
