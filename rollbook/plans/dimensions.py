@@ -74,6 +74,7 @@ _DIMENSIONS = {
 }
 
 ALL_DIMENSIONS = tuple(_DIMENSIONS)
+GROWING_DIMENSIONS = ("offering", "course", "instructor", "student")
 
 _FOREIGN_KEYS = [dimension.key for dimension in _DIMENSIONS.values() if dimension.parent is None]
 _SALT = "_salt"
@@ -122,6 +123,11 @@ def with_optional(rows: DataFrame, records: Records, *dimensions: str) -> DataFr
     return _Star(records, dimensions, "left").join_children(rows, None)
 
 
+def with_lookups(rows: DataFrame, records: Records, *dimensions: str) -> DataFrame:
+    """Like :func:`enrollment_rows`, for rows already left-joined to ``GROWING_DIMENSIONS``."""
+    return _Star(records, dimensions, "inner").join_lookups(rows)
+
+
 def join_seats(
     rows: DataFrame, lookup: DataFrame, keys: Sequence[str], records: Records, how: str = "inner"
 ) -> DataFrame:
@@ -184,6 +190,15 @@ class _Star:
             rows = rows.join(self._table(name), _DIMENSIONS[name].key, self._how)
         return rows
 
+    def join_lookups(self, rows: DataFrame) -> DataFrame:
+        """Join the tables of fixed size, and require a match in those that the rows have met."""
+        for name in self._wanted:
+            if name in GROWING_DIMENSIONS:
+                rows = rows.where(matches(name))
+            else:
+                rows = rows.join(self._table(name), _DIMENSIONS[name].key, self._how)
+        return rows
+
     def branch(self, root: str) -> DataFrame:
         """Assemble a branch into one table with a row per key of its root."""
         return self.join_children(self._table(root), root)

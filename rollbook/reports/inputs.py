@@ -4,8 +4,17 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from rollbook.plans.dimensions import enrollment_rows
+from rollbook.operators.partitions import task_count
+from rollbook.plans.dimensions import (
+    GROWING_DIMENSIONS,
+    crowded_in,
+    enrollment_rows,
+    matches,
+    with_lookups,
+)
+from rollbook.session import SHUFFLE_PARTITIONS
 from rollbook.sources.records import Records
+from rollbook.sources.scratch import materialize, materialize_bucketed
 
 REPORT_DIMENSIONS = {
     "transcripts": ("grade", "term", "subject", "instructor", "program"),
@@ -20,7 +29,38 @@ REPORT_DIMENSIONS = {
     "repeated_courses": ("grade", "term", "course", "student"),
 }
 
+_UNREPORTED = ("recorded_at", "offering_id", "employee_id", "campus_id")
+
+
+class JoinedRecords(Records):
+    """Records for several reports, whose enrollments meet the other large tables only once.
+
+    The ``joined`` rows are written in buckets by student, so no report shuffles them again. If a
+    student has too many rows for one task, they are written as they are.
+    """
+
+    def __init__(self, records: Records):
+        super().__init__(records.__getitem__)
+        entries = records["enrollments"].dropna(subset="student_id")
+        named = records.replacing(enrollments=entries)
+        rows = enrollment_rows(named, *GROWING_DIMENSIONS, how="left")
+        rows = rows.where(matches("student")).drop(*_UNREPORTED)
+        if crowded_in(named, "student_id", "left") is None:
+            self.joined = materialize_bucketed(rows, "student_id", _bucket_count(entries))
+        else:
+            self.joined = materialize(rows)
+
 
 def report_rows(records: Records, report: str) -> DataFrame:
     """Return the joined enrollment rows that a report starts from, before its own filters."""
+    if isinstance(records, JoinedRecords):
+        return with_lookups(records.joined, records, *REPORT_DIMENSIONS[report])
     return enrollment_rows(records, *REPORT_DIMENSIONS[report])
+
+
+def _bucket_count(entries: DataFrame) -> int:
+    """As many buckets as the join with the students has tasks, so that each task writes one."""
+    spark, tasks = entries.sparkSession, task_count(entries)
+    if tasks is None:
+        return spark.sparkContext.defaultParallelism
+    return max(tasks, SHUFFLE_PARTITIONS.get(spark))

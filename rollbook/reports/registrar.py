@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rollbook.functions.text import integer_text
+from rollbook.operators.partitions import gather
 from rollbook.plans.dimensions import crowded_in
 from rollbook.reports.inputs import report_rows
 from rollbook.sources.records import Records, Source, open_records
@@ -86,7 +87,7 @@ def _repeated_lines(records: Records) -> DataFrame:
 
 
 def _student_by_student(lines: DataFrame) -> DataFrame:
-    return lines.repartition("student_id").distinct().sortWithinPartitions(*_ORDER)
+    return gather(lines, "student_id").distinct().sortWithinPartitions(*_ORDER)
 
 
 def _parse_ids(requested: Sequence[str]) -> list[int]:

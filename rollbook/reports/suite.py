@@ -16,6 +16,7 @@ from rollbook.reports.headcounts import (
     gpa_distribution,
     passing_students_by_term,
 )
+from rollbook.reports.inputs import JoinedRecords
 from rollbook.reports.parameters import DEFAULTS, ReportParameters
 from rollbook.reports.probation import probation_exits, probation_students
 from rollbook.reports.registrar import transcripts
@@ -25,7 +26,7 @@ from rollbook.sources.folders import Manifest
 from rollbook.sources.literals import literal_table
 from rollbook.sources.records import Records, Source, check_tables, open_records
 from rollbook.sources.schemas import ACADEMIC_TABLES
-from rollbook.sources.scratch import scratch_folder
+from rollbook.sources.scratch import scratch_folder, temporary_steps
 from rollbook.sources.stored import store
 
 _WRITE_THEIR_OWN_FILES = (transcripts, program_scorecard)
@@ -46,7 +47,7 @@ def run_report_suite(
     The input tables are checked first. Each report goes to ``<output>/<report>`` and is then noted
     in the manifest in ``<output>/_finished``. A later run into the same folder keeps the reports
     that were finished from the same rows with the same parameters, and does the others. Up to
-    ``at_once`` reports share the cluster.
+    ``at_once`` reports share the cluster, and all share one join of the large tables.
     """
     check_tables(spark, source, ACADEMIC_TABLES)
     output = output or scratch_folder(spark, "reports")
@@ -65,7 +66,9 @@ def run_report_suite(
         revision, finished = revision + 1, current
         manifest.save(revision, finished)
     pending = [job for job in reports.items() if job[0].__name__ not in finished]
-    with ThreadPoolExecutor(at_once) as pool:
+    with temporary_steps(), ThreadPoolExecutor(at_once) as pool:
+        if len(pending) > 1:
+            records = JoinedRecords(records)
         running = [
             pool.submit(inheritable_thread_target(spark)(_produce), spark, records, output, *job)
             for job in pending

@@ -18,6 +18,7 @@ from rollbook.operators.page_rank import page_rank
 from rollbook.operators.repeated_join import RepeatedJoin
 from rollbook.session import MAX_GROUP_ROWS, TASK_BYTES
 from rollbook.sources.scratch import materialize
+from rollbook.sources.stored import StoredTable
 from tests.support.college import FALL_23, FALL_24, SPRING_21, SPRING_23, SPRING_24, values
 from tests.support.comparison import assert_matches_sql
 
@@ -158,6 +159,27 @@ def test_similar_students_are_ranked_and_verified_in_sized_tasks(cluster, record
     assert_matches_sql(pairs, equivalent_sql(JOBS["similar_students"]), records)
 
 
+@pytest.mark.parametrize("max_group_rows", [40, 1000])
+def test_the_semester_run_joins_the_enrollments_once(
+    session_with, records, output, monkeypatch, max_group_rows
+):
+    spark = session_with({MAX_GROUP_ROWS.key: max_group_rows})
+    read, replace = [], StoredTable.replace
+
+    def recording(table, rows, *more, **named):
+        if rows.sparkSession is spark:
+            read.extend(rows.inputFiles())
+        return replace(table, rows, *more, **named)
+
+    monkeypatch.setattr(StoredTable, "replace", recording)
+    summary = JOBS["run_report_suite"](spark, records, output=output)
+
+    assert read and not any(path.endswith("enrollments.parquet") for path in read)
+    for (report,) in values(summary, "report"):
+        stored = StoredTable(spark, f"{output}/{report}").read()
+        assert_matches_sql(stored, equivalent_sql(JOBS[report]), records)
+
+
 def test_course_pairs_get_more_tasks_than_the_schedules(cluster, records):
     pairs = JOBS["courses_taken_together"](cluster, records)
 
