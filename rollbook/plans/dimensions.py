@@ -17,8 +17,8 @@ dimensions are used. The rows of a crowded student or offering are spread over a
 execution would overlook a flood of identical rows, since it goes by compressed size. Filters and
 column pruning applied to the result are pushed into the branches by the optimizer.
 
-Both shuffles have as many tasks as the size of the enrollments calls for. Totals and windows by the
-key that was joined last run in those same tasks.
+The scan and both shuffles have as many tasks as the size of the enrollments calls for. Totals and
+windows by the key that was joined last run in the tasks of that join.
 """
 
 from __future__ import annotations
@@ -33,7 +33,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rollbook.operators.joins import can_broadcast, is_partitioned_by
-from rollbook.operators.partitions import spread
+from rollbook.operators.partitions import scan_task_count, spread
 from rollbook.operators.skew import crowded_values, is_among, join_around_crowds, join_salted
 from rollbook.plans.seats import SEAT
 from rollbook.sources.records import Records
@@ -90,8 +90,12 @@ def enrollment_rows(records: Records, *dimensions: str, how: str = "inner") -> D
     large = {name: _DIMENSIONS[name].key for name in star.children(None) if not star.is_small(name)}
     crowds = {key: crowded_in(records, key, how) for key in large.values()}
     salted = [key for key in crowds if crowds[key] is not None and not is_partitioned_by(rows, key)]
-    if salted:
-        rows = rows.withColumn(_SALT, _row_hash(rows))
+    if large:
+        rows = records.divided(
+            "enrollments",
+            scan_task_count(rows),
+            lambda entries: entries.withColumn(_SALT, _row_hash(entries)) if salted else entries,
+        )
     for name in star.children(None):
         key = large.get(name)
         if key is None:

@@ -23,6 +23,7 @@ from tests.support.college import FALL_23, FALL_24, SPRING_21, SPRING_23, SPRING
 from tests.support.comparison import assert_matches_sql
 
 _TASK_BYTES = 700
+_SCAN_BYTES = 2400
 _SETTINGS = {
     TASK_BYTES.key: _TASK_BYTES,
     "spark.sql.shuffle.partitions": 2,
@@ -105,6 +106,58 @@ def test_work_by_student_is_divided_by_the_size_of_the_enrollments(cluster, reco
         assert_matches_sql(result, sql, records)
 
 
+@pytest.fixture
+def one_reader(session_with):
+    """A session that reads a table in one task unless it is told otherwise."""
+    files = {"spark.sql.files.minPartitionNum": 1, "spark.sql.files.openCostInBytes": 0}
+    return session_with({**_SETTINGS, **files, TASK_BYTES.key: _SCAN_BYTES // 8})
+
+
+def enrollment_scan_tasks(rows) -> list[int]:
+    leaves = rows._jdf.queryExecution().sparkPlan().collectLeaves()
+    scans = [leaves.apply(place) for place in range(leaves.size())]
+    return [
+        scan.inputRDD().getNumPartitions()
+        for scan in scans
+        if {"student_id", "offering_id"} <= set(scan.schema().fieldNames())
+    ]
+
+
+@pytest.mark.parametrize(
+    "name",
+    [
+        "honor_roll",
+    ],
+)
+def test_the_scan_is_divided_by_the_size_of_the_enrollments(one_reader, records, monkeypatch, name):
+    scans, write = [], DataFrameWriter.parquet
+
+    def recording(writer, path):
+        if writer._spark is one_reader:
+            scans.extend(enrollment_scan_tasks(writer._df))
+        write(writer, path)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", recording)
+    result = JOBS[name](one_reader, records)
+
+    size = Path(records, "enrollments.parquet").stat().st_size
+    assert min(scans + enrollment_scan_tasks(result)) >= size / _SCAN_BYTES > 1
+    if sql := equivalent_sql(JOBS[name]):
+        assert_matches_sql(result, sql, records)
+
+
+def test_a_divided_scan_salts_copies_and_leaves_the_session_as_it_is(one_reader, records):
+    one_reader.conf.set(MAX_GROUP_ROWS.key, 40)
+    settings = one_reader.conf.getAll
+
+    gpas = JOBS["cumulative_gpas"](one_reader, records)
+
+    (tasks,) = enrollment_scan_tasks(gpas)
+    assert tasks > 1 and "row_index" in plan_of(gpas)
+    assert gpas.sparkSession is one_reader and one_reader.conf.getAll == settings
+    assert_matches_sql(gpas, equivalent_sql(JOBS["cumulative_gpas"]), records)
+
+
 def test_a_crowded_student_leaves_the_others_divided(cluster, records):
     cluster.conf.set(MAX_GROUP_ROWS.key, 40)
 
