@@ -128,6 +128,7 @@ def enrollment_scan_tasks(rows) -> list[int]:
     [
         "honor_roll",
         "probation_risk_model",
+        "study_breaks",
     ],
 )
 def test_the_scan_is_divided_by_the_size_of_the_enrollments(one_reader, records, monkeypatch, name):
