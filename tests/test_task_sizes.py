@@ -131,6 +131,7 @@ def enrollment_scan_tasks(rows) -> list[int]:
         "study_breaks",
         "best_semester_gpas",
         "next_semester_gpas",
+        "cumulative_gpas",
     ],
 )
 def test_the_scan_is_divided_by_the_size_of_the_enrollments(one_reader, records, monkeypatch, name):
