@@ -135,6 +135,7 @@ def enrollment_scan_tasks(rows) -> list[int]:
         "cumulative_credits",
         "passed_all_courses",
         "running_gpa_ledger",
+        "time_to_degree",
     ],
 )
 def test_the_scan_is_divided_by_the_size_of_the_enrollments(one_reader, records, monkeypatch, name):
