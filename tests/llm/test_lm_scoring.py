@@ -6,17 +6,19 @@ import math
 import zlib
 from collections import Counter
 from dataclasses import replace
+from types import SimpleNamespace
 
 import numpy as np
 import pyarrow as pa
 import pytest
 from sentencepiece import SentencePieceProcessor
 
-from rollbook.llm import jobs
+from rollbook.llm import jobs, lm_scoring
 from rollbook.llm.arrays import Ragged, bounds_of
 from rollbook.llm.attention import NO_TARGET, AttentionModel, Shape, context_windows
 from rollbook.llm.lm_scoring import score_texts, train_text_model
 from rollbook.llm.pieces import default_model_path
+from rollbook.llm.segmenter import Segmenter
 from rollbook.llm.tokenizing import encode_in_task
 from rollbook.llm.word_counts import commonest, count_words, unigram_scores
 from tests.llm.support import by_id, frame, prose, sql_rows, with_clashing_columns, words_of
@@ -111,6 +113,22 @@ def test_gradients_equal_finite_differences(network, rng):
     np.testing.assert_allclose(slopes.state[0], differences, atol=1e-5)
 
 
+def test_training_takes_plain_adagrad_steps(network, rng, monkeypatch):
+    monkeypatch.setattr("rollbook.llm.attention._PIECES_PER_STEP", 12)
+    texts = ragged([rng.choices(range(END), k=size) for size in (0, 4, 41, 1, 0, 2, 0)])
+    _, inputs, targets = context_windows(texts, END, SHAPE)
+    network.state[1] = 1
+    expected = replace(network, state=network.state.copy())
+    weights, squares = vars(expected.weights()), vars(expected.weights(row=1))
+    for at in range(0, len(inputs), 4):
+        slopes = expected.gradients(inputs[at : at + 4], targets[at : at + 4])
+        for name, (rows, slope) in slopes.items():
+            squares[name][rows] += slope**2
+            weights[name][rows] -= 0.2 * slope / np.sqrt(squares[name][rows])
+
+    np.testing.assert_array_equal(network.trained_on(inputs, targets, 0.2).state, expected.state)
+
+
 def test_training_learns_word_order_and_scores_odd_rows(spark, segmenter, rng):
     phrases = ["the red fox runs", "a blue bird sings", "one old dog sleeps"]
     texts = [" ".join(rng.choices(phrases, k=60)) for _ in range(300)]
@@ -166,6 +184,45 @@ def test_every_text_of_a_large_corpus_takes_part_in_training(spark, segmenter):
     assert moved[pieces.values].all()
 
 
+class CountingSegmenter(Segmenter):
+    """Counts how often the word "fox" is encoded, in any process."""
+
+    def __init__(self, vocabulary, encodings):
+        super().__init__(vocabulary)
+        self.encodings = encodings
+
+    def encode(self, texts: Ragged) -> Ragged:
+        self.encodings.add(texts.as_binary().to_pylist().count(b"fox"))
+        return super().encode(texts)
+
+
+def test_training_does_not_encode_a_common_word_again_in_its_texts(spark, segmenter):
+    encodings = spark.sparkContext.accumulator(0)
+    counting = CountingSegmenter(segmenter.vocabulary, encodings)
+    docs = frame(spark, [(n, f"fox {n}") for n in range(40)]).coalesce(2)
+
+    train_text_model(docs, count_words(docs), counting, cycles=2)
+
+    # Once to count its pieces, and once for the spelling that all tasks share.
+    assert encodings.value == 2
+
+
+def test_a_task_sends_each_weight_once_however_many_shards_it_trains(rng):
+    network = AttentionModel.from_counts(np.arange(1.0, END + 2), SHAPE, seed=0)
+    texts = [bytes(rng.choices(range(END), k=50)) for _ in range(8)]
+    rows = pa.record_batch({"text": texts, "key": 1000 * np.arange(8)})
+    by_byte = ragged([[piece] for piece in range(END)])
+    spell = SimpleNamespace(value=lambda part: (part, by_byte))
+    (shards,) = lm_scoring._deal_windows(spell, END, SHAPE, 3, [rows])
+
+    def changes(parcels: pa.RecordBatch) -> np.ndarray:
+        sent = pa.concat_batches(list(lm_scoring._train_shards(network, 0.2, [parcels])))
+        assert len(sent) == len(sent["place"].unique()) > 0
+        return np.bincount(sent["place"], sent["change"], network.state.size)
+
+    np.testing.assert_array_equal(changes(shards), sum(changes(shards[n:][:1]) for n in range(3)))
+
+
 @pytest.mark.parametrize("common_words", [0, 5, 10_000])
 def test_the_baseline_is_the_same_however_words_are_looked_up(spark, rng, common_words):
     texts = [prose(rng, rng.randint(1, 60)) for _ in range(40)]
